@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dunlin.operators.joins import join_on, lookup_join
+from dunlin.operators.joins import VALID_UNTIL, as_of_terms, join_on, lookup_join
 from dunlin.operators.ranking import Ordering
 from dunlin.operators.sizing import crowded_group_rows, is_light
 from dunlin.sources.scratch import materialize
@@ -45,7 +45,7 @@ class Groups:
         return self.ordinary if self.crowded is None else self.ordinary.unionByName(self.crowded)
 
     def map(self, transform: Callable[[DataFrame], DataFrame]) -> Groups:
-        """Apply a row-by-row transform that keeps the keys."""
+        """Apply a transform that keeps the keys and is safe on skewed rows, such as a projection or an aggregate."""
         return Groups(self.keys, transform(self.ordinary), None if self.crowded is None else transform(self.crowded))
 
     def numbered(self, name: str, order: Ordering, within: Sequence[str] = ()) -> Groups:
@@ -65,10 +65,15 @@ class Groups:
         totals = self.crowded.groupBy(*self.keys).agg(*(value.alias(name) for name, value in aggregates.items()))
         return Groups(self.keys, ordinary, join_on(self.crowded, F.broadcast(totals), self.keys))
 
-    def join(self, lookup: DataFrame, where: Column | None = None) -> Groups:
-        """Inner join on the group keys, without shuffling the ordinary groups again."""
-        crowded = None if self.crowded is None else lookup_join(self.crowded, lookup, self.keys, "inner", where)
-        return Groups(self.keys, join_on(self.ordinary, lookup, self.keys, "inner", where), crowded)
+    def join(self, lookup: DataFrame, how: str = "inner", where: Column | None = None) -> Groups:
+        """Join on the group keys, without shuffling the ordinary groups again."""
+        crowded = None if self.crowded is None else lookup_join(self.crowded, lookup, self.keys, how, where)
+        return Groups(self.keys, join_on(self.ordinary, lookup, self.keys, how, where), crowded)
+
+    def as_of_join(self, history: DataFrame, day: Column, since: str) -> Groups:
+        """`joins.as_of_join` on the group keys."""
+        versions, valid = as_of_terms(history, self.keys, day, since)
+        return self.join(versions, "left", valid).map(lambda rows: rows.drop(VALID_UNTIL))
 
 
 def number_rows(

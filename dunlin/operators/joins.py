@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from dunlin.operators.sizing import worth_broadcasting
 
+VALID_UNTIL = "_valid_until"
+
 
 def join_on(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", where: Column | None = None
@@ -38,9 +40,21 @@ def lookup_join(
 def as_of_join(rows: DataFrame, history: DataFrame, on: Sequence[str], day: Column, since: str) -> DataFrame:
     """Give each row the latest version of its key that dates from `day` or before; nulls if there is none.
 
-    `history` holds at most one version per key and date `since`, so the calendar bounds the versions of a key. Each
-    is valid until the next begins, and a row therefore matches at most one.
+    `history` holds at most one version per key and date `since`, so the calendar bounds the versions of a key.
+    """
+    versions, valid = as_of_terms(history, on, day, since)
+    return lookup_join(rows, versions, on, where=valid).drop(VALID_UNTIL)
+
+
+def as_of_terms(history: DataFrame, on: Sequence[str], day: Column, since: str) -> tuple[DataFrame, Column]:
+    """The lookup and condition of an as-of join. Each version ends as the next begins, so at most one matches."""
+    versions = history.withColumn(VALID_UNTIL, F.lead(since).over(Window.partitionBy(*on).orderBy(since)))
+    return versions, (F.col(since) <= day) & (F.isnull(VALID_UNTIL) | (day < F.col(VALID_UNTIL)))
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows whose key isn't among the wanted ones, if those are few enough to do it without a shuffle.
+
+    This lets a small batch skip most of a long history. Unwanted rows may remain, so it is only a first cut.
     """
-    versions = history.withColumn("_until", F.lead(since).over(Window.partitionBy(*on).orderBy(since)))
-    valid = (F.col(since) <= day) & (F.isnull("_until") | (day < F.col("_until")))
-    return lookup_join(rows, versions, on, where=valid).drop("_until")
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if worth_broadcasting(wanted, rows) else rows

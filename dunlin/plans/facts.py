@@ -54,11 +54,11 @@ class Facts:
     @cached_property
     def debts(self) -> DataFrame:
         """One assessed row per debt key."""
-        return debts.assess(debts.current_debts(self.listings), self.assignments, self.calendar)
+        return debts.stage_debts(self.raw["tran_deuda_raw"], self.assignments, self.calendar, numbered=False)
 
     def debt_sightings(self, period: Period = EVERYTHING) -> DataFrame:
         """The assessed debts dated in a period, possibly repeated."""
-        return debts.assess(self.listings.filter(period.holds("fecha_deuda")), self.assignments, self.calendar)
+        return debts.assess_listings(self.listings.filter(period.holds("fecha_deuda")), self.assignments, self.calendar)
 
     @cached_property
     def calls(self) -> DataFrame:
@@ -72,7 +72,7 @@ class Facts:
     @cached_property
     def contacts(self) -> DataFrame:
         """One row per call and portfolio in force."""
-        return contacts.with_portfolios(self.calls, self.cases)
+        return contacts.calls_by_portfolio(self.calls, self.cases)
 
     def flagged_contacts(self, period: Period = EVERYTHING) -> DataFrame:
         """A period's contacts with all staged columns except the monthly figures."""
@@ -83,13 +83,13 @@ class Facts:
     @cached_property
     def contact_days(self) -> DataFrame:
         """Totals of the contacts per client, day, channel and portfolio, and whether they are measurable."""
-        days = contacts.with_portfolios(contacts.call_days(self.calls), self.cases)
+        days = contacts.days_by_portfolio(contacts.call_days(self.calls), self.cases)
         return contacts.with_measurability(days, self.debt_sightings())
 
-    def closing_calls(self, until: date | None = None) -> DataFrame:
-        """Each client's last call of each day."""
+    def call_history(self, until: date | None = None) -> payments.CallHistory:
+        """The calls that payments up to a day can be attributed to."""
         selected = self.calls.filter(Period(last=until).holds_instant("timestamp_gestion"))
-        return payments.closing_calls(selected, calls.CALL_ORDER)
+        return payments.CallHistory(selected, calls.SIMULTANEOUS_ORDER)
 
     @cached_property
     def bills(self) -> DataFrame:
@@ -109,7 +109,7 @@ class Facts:
     @cached_property
     def payments(self) -> DataFrame:
         """The traced payments, attributed and scored."""
-        return payments.attribute_payments(self.traced_payments, self.closing_calls())
+        return payments.attribute_payments(self.traced_payments, self.call_history().last_per_day())
 
 
 class StagedFacts(Facts):
@@ -155,8 +155,8 @@ class StagedFacts(Facts):
         flags = [F.bool_or(name).alias(name) for name in ("tiene_asignacion", "es_gestion_medible")]
         return self.contacts.groupBy(*keys).agg(*contacts.day_totals(), *flags)
 
-    def closing_calls(self, until: date | None = None) -> DataFrame:
-        return payments.closing_calls(self.warehouse.contacts.read(Period(last=until)), ["secuencia_gestion"])
+    def call_history(self, until: date | None = None) -> payments.CallHistory:
+        return payments.CallHistory(self.warehouse.contacts.read(Period(last=until)), ["secuencia_gestion"])
 
     @cached_property
     def bills(self) -> DataFrame:

@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from dunlin.functions.dates import EVERYTHING, Period, utc_day
 from dunlin.functions.labels import first_match
+from dunlin.operators.joins import narrow_to
 from dunlin.operators.merge import take
+from dunlin.operators.sizing import is_light
 from dunlin.plans.facts import Facts, StagedFacts
 from dunlin.plans.run_log import Outcome, RunLog
 from dunlin.sources.raw import RawInputs
+from dunlin.sources.scratch import materialize
 from dunlin.sources.table import Changes, Table
 from dunlin.sources.warehouse import Warehouse
 from dunlin.stages.assignments import delivered_name, stage_assignments
 from dunlin.stages.calls import selected_channels
 from dunlin.stages.contacts import stage_contacts, stage_contacts_lite
-from dunlin.stages.debts import replay_debts, stage_debts
+from dunlin.stages.debts import stage_debts
 from dunlin.stages.payments import attribute_payments, bill_claims, daily_payments, trace_payments
 
 # The stages as logs and reports name them, in the order in which they run.
@@ -80,8 +83,8 @@ class Loader:
             listings = self.raw["tran_deuda_raw"].filter(period.holds_instant("creado_el"))
             if file_filter:
                 listings = listings.filter(F.col("archivo").contains(file_filter))
-            stage = stage_debts if self.hindsight else replay_debts
-            rows = _stamped(stage(listings, facts.assignments, facts.calendar), F.col("fecha_proceso"))
+            debts = stage_debts(listings, facts.assignments, facts.calendar, hindsight=self.hindsight)
+            rows = _stamped(debts, F.col("fecha_proceso"))
             if period.is_everything and not file_filter:
                 outcome.changes = self.warehouse.debts.merge(rows)
             else:
@@ -121,8 +124,17 @@ class Loader:
         with self.step(PAYMENT_STAGE, period) as outcome:
             facts = self.facts
             received = daily_payments(self.raw["pagos_raw"].filter(period.holds_instant("fecha_pago")))
-            traced = trace_payments(received, bill_claims(facts.bills, facts.assignments, hindsight=self.hindsight))
-            rows = _stamped(attribute_payments(traced, facts.closing_calls(period.last)), F.col("fecha_pago"))
+            bills, history = facts.bills, facts.call_history(period.last)
+            # A period's payments concern a small part of a long history. Writing them out shows how small.
+            is_selective = period.first is not None and not is_light(history.calls)
+            if is_selective:
+                received = materialize(received)
+                bills = narrow_to(bills, received.select("nro_documento"))
+            traced = trace_payments(received, bill_claims(bills, facts.assignments, hindsight=self.hindsight))
+            if is_selective:
+                traced = materialize(traced)
+                history = history.of_payers(traced)
+            rows = _stamped(attribute_payments(traced, history.last_per_day()), F.col("fecha_pago"))
             outcome.changes = self.warehouse.payments.merge(rows, within=period)
         return outcome.changes
 

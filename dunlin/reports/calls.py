@@ -11,7 +11,7 @@ from dunlin.functions.numbers import WIDE_INTEGER, exact_mean, exact_sum, money_
 from dunlin.functions.text import is_integer
 from dunlin.operators.joins import lookup_join
 from dunlin.sources.scratch import materialize
-from dunlin.stages.calls import AGENT, BOT, CALL_ORDER, CHANNELS, CLIENT_DAY, call_counts
+from dunlin.stages.calls import AGENT, BOT, CHANNELS, CLIENT_DAY, SIMULTANEOUS_ORDER, call_counts
 from dunlin.stages.contacts import with_opening_files
 from dunlin.stages.homologation import OUTCOME
 
@@ -168,7 +168,7 @@ def feed_days(feeds: DataFrame) -> DataFrame:
 
 def spot_check(calls: DataFrame, calendar: DataFrame, day: date, size: int) -> DataFrame:
     """A day's first calls, each with the portfolio files that open that day."""
-    order = [F.asc_nulls_last(name) for name in ["timestamp_gestion", "canal_origen", "cod_luna", *CALL_ORDER[1:]]]
+    order = ["timestamp_gestion", "canal_origen", "cod_luna", *map(F.asc_nulls_last, SIMULTANEOUS_ORDER)]
     sample = calls.filter(Period.day(day).holds_instant("timestamp_gestion")).orderBy(*order).limit(size)
     numbered = sample.withColumn("posicion", F.row_number().over(Window.orderBy(*order)).cast("long"))
     return with_opening_files(numbered, calendar).select(

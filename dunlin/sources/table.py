@@ -27,6 +27,7 @@ class TableSpec:
         schema: Its columns, as DDL.
         partition: The date column that it is partitioned by; never null.
         keys: The columns that identify a row; never null.
+        dated_by: If the partition column is no key, the key that decides its value.
         insert_only: Columns that a merge leaves alone unless told otherwise, such as the time of the first load.
     """
 
@@ -34,6 +35,7 @@ class TableSpec:
     schema: str
     partition: str
     keys: tuple[str, ...] = ()
+    dated_by: str | None = None
     insert_only: tuple[str, ...] = ()
 
 
@@ -96,7 +98,7 @@ class Table:
             within: The period that the batch lies in. If given, it spares a pass over the batch to find its days.
         """
         days = self.days(within or EVERYTHING)
-        if days and (within is None or self.spec.partition not in self.spec.keys):
+        if days and (within is None or self.spec.dated_by):
             batch = materialize(self._conform(batch))
             days = self._days_touched(batch, days)
         if not days:
@@ -147,10 +149,11 @@ class Table:
 
     def _days_touched(self, batch: DataFrame, days: list[date]) -> list[date]:
         """Those of the stored days that the batch adds rows to or finds its keys in."""
-        partition, keys = self.spec.partition, list(self.spec.keys)
+        partition, dated_by = self.spec.partition, self.spec.dated_by
         touched = batch.select(partition)
-        if partition not in keys:
-            touched = touched.union(self._read_days(days).join(batch, keys, "left_semi").select(partition))
+        if dated_by:
+            stored = self._read_days(days).select(dated_by, partition).distinct()
+            touched = touched.union(stored.join(batch.select(dated_by).distinct(), dated_by).select(partition))
         return sorted({day for (day,) in touched.distinct().collect()}.intersection(days))
 
     def _overwrite(self, rows: DataFrame, **measures: Column) -> dict:

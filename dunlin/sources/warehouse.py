@@ -14,9 +14,9 @@ from dunlin.sources.table import Table, TableSpec
 AUDIT_TIMES = ("fecha_carga", "fecha_actualizacion")
 
 
-def _staged(name: str, columns: str, partition: str, keys: tuple[str, ...]) -> TableSpec:
+def _staged(name: str, columns: str, partition: str, keys: tuple[str, ...], dated_by: str | None = None) -> TableSpec:
     schema = f"{columns}, fecha_carga timestamp, fecha_actualizacion timestamp"
-    return TableSpec(name, schema, partition, keys, insert_only=("fecha_carga",))
+    return TableSpec(name, schema, partition, keys, dated_by, insert_only=("fecha_carga",))
 
 
 CALENDAR = TableSpec(
@@ -27,6 +27,7 @@ CALENDAR = TableSpec(
     densidad_clientes double, rango_vencimiento string, tipo_cartera string, estado_cartera string""",
     partition="fecha_asignacion",
     keys=("archivo",),
+    dated_by="archivo",
     insert_only=("fecha_creacion",),
 )
 
@@ -39,6 +40,7 @@ ASSIGNMENTS = _staged(
     saldo_dia double, fecha_proceso date""",
     partition="fecha_asignacion",
     keys=("cod_luna", "cod_cuenta", "archivo"),
+    dated_by="archivo",
 )
 
 DEBTS = _staged(

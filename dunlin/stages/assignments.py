@@ -27,6 +27,7 @@ DUE_CATEGORIES = [NO_DUE_DATE, *DUE_LIMITS, DUE_LATER]
 RECOVERY_TARGETS = {"AL VCTO": 0.15, "ENTRE 4 Y 15D": 0.25}
 DEFAULT_RECOVERY_TARGET = 0.2
 
+_PORTFOLIO = ["archivo", "fecha_asignacion", "fecha_cierre", "fecha_trandeuda", "tipo_cartera"]
 _DELIVERED_VALUES = ["cliente", "telefono", "negocio", "tramo_gestion", "zona", "min_vto", "fraccionamiento"]
 
 
@@ -38,14 +39,8 @@ def delivered_name() -> Column:
 def match_calendar(deliveries: DataFrame, calendar: DataFrame, how: str = "inner") -> DataFrame:
     """Add each row's portfolio. `archivo` becomes the calendar's name and `archivo_entregado` the delivered one."""
     types = {label: mentions(F.col("archivo"), word) for label, word in PORTFOLIO_TYPES.items()}
-    portfolios = calendar.select(
-        delivered_name().alias("archivo_entregado"),
-        "archivo",
-        "fecha_asignacion",
-        "fecha_cierre",
-        "fecha_trandeuda",
-        first_match(types, "OTRAS").alias("tipo_cartera"),
-    )
+    typed = calendar.withColumn("tipo_cartera", first_match(types, "OTRAS"))
+    portfolios = typed.select(delivered_name().alias("archivo_entregado"), *_PORTFOLIO)
     rows = deliveries.withColumnsRenamed({"archivo": "archivo_entregado", "cuenta": "cod_cuenta"})
     return lookup_join(rows, portfolios, ["archivo_entregado"], how)
 
@@ -72,12 +67,12 @@ def classify(deliveries: DataFrame, today: date) -> DataFrame:
 
 def assigned_accounts(deliveries: DataFrame, calendar: DataFrame, today: date) -> DataFrame:
     """One classified row per client, account and portfolio: the version that was delivered first."""
-    return _first_delivered(deliveries, calendar, today, per=["cod_cuenta", "cod_luna", "archivo"])
+    return _first_delivered(deliveries, calendar, today, per=["cod_cuenta", "cod_luna"])
 
 
 def client_cases(deliveries: DataFrame, calendar: DataFrame, today: date) -> DataFrame:
     """One row per client and portfolio: the account that the stage numbers 1, found without numbering the others."""
-    return _first_delivered(deliveries, calendar, today, per=["cod_luna", "archivo"])
+    return _first_delivered(deliveries, calendar, today, per=["cod_luna"])
 
 
 def stage_assignments(deliveries: DataFrame, calendar: DataFrame, today: date) -> DataFrame:
@@ -99,6 +94,9 @@ def _usable(deliveries: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def _first_delivered(deliveries: DataFrame, calendar: DataFrame, today: date, per: list[str]) -> DataFrame:
-    # The values break ties, so that the choice never depends on the order of the rows.
-    order = [F.asc_nulls_last(name) for name in ["creado_el", "cod_cuenta", *_DELIVERED_VALUES]]
-    return classify(keep_first(_usable(deliveries, calendar), per, order), today)
+    # The values break ties, nulls last, so that the choice never depends on the order of the rows.
+    values = [name for name in ["creado_el", "cod_cuenta", *_DELIVERED_VALUES] if name not in per]
+    version = ", ".join(f"{name} IS NULL, {name}" for name in values)
+    # For a reader that uses none of the values, Spark prunes this aggregate to a plain distinct.
+    first = _usable(deliveries, calendar).groupBy(*per, *_PORTFOLIO).agg(F.expr(f"min(struct({version})) AS first"))
+    return classify(first.select(*per, *_PORTFOLIO, *(f"first.{name}" for name in values)), today)

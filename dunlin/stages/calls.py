@@ -19,9 +19,8 @@ PLAUSIBLE_DAYS = Period(first=date(2025, 1, 1))
 
 CLIENT_DAY = ["cod_luna", "fecha_gestion"]
 
-# The order of a client's calls: by time, and simultaneous ones by what the feed says about them.
-CALL_ORDER = [
-    "timestamp_gestion",
+# What the feed says about a client's simultaneous calls on one channel decides their order.
+SIMULTANEOUS_ORDER = [
     "document",
     "nombre_agente",
     "management",
@@ -96,12 +95,13 @@ def sequence_calls(calls: DataFrame) -> Groups:
     """
     labels = _outcome_labels()
     channel, number = F.col("canal_origen"), F.col("secuencia_gestion")
+    in_time = ["timestamp_gestion", *map(F.asc_nulls_last, SIMULTANEOUS_ORDER)]
     arrival = F.struct("timestamp_gestion", channel)
     merit = F.struct("weight_original", "monto_compromiso", -number)
     # The labels are cheaper to derive a second time than to shuffle.
     days = (
         Groups.of(calls.drop(*labels), CLIENT_DAY)
-        .numbered("secuencia_gestion", [F.asc_nulls_last(name) for name in CALL_ORDER], within=["canal_origen"])
+        .numbered("secuencia_gestion", in_time, within=["canal_origen"])
         .with_aggregates(
             {
                 "_first_channel": F.min_by(channel, F.when(number == 1, arrival)),

@@ -5,6 +5,8 @@ partial aggregate, and a client has no more of them than the calendar has days,
 group from there on. The calls themselves meet the result in a single join.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,8 +40,17 @@ PORTFOLIO_DEFAULTS = {
 LEAGUE = ["archivo_cartera", "canal_origen", "mes"]
 
 
-def with_portfolios(rows: DataFrame, cases: DataFrame) -> DataFrame:
-    """Repeat each row for every portfolio in force for its client on its day; without any, keep it once."""
+def calls_by_portfolio(calls: DataFrame, cases: DataFrame) -> DataFrame:
+    """Repeat each call for every portfolio in force for its client on its day; without any, keep it once."""
+    return _by_portfolio(calls, cases, lookup_join)
+
+
+def days_by_portfolio(client_days: DataFrame, cases: DataFrame) -> DataFrame:
+    """`calls_by_portfolio` for rows per client and day, which aren't skewed and can stay partitioned by client."""
+    return _by_portfolio(client_days.repartition("cod_luna"), cases, join_on)
+
+
+def _by_portfolio(rows: DataFrame, cases: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     portfolios = cases.withColumn("cod_luna", plain_integer(F.col("cod_luna"))).selectExpr(
         "cod_luna",
         "fecha_asignacion",
@@ -53,13 +64,13 @@ def with_portfolios(rows: DataFrame, cases: DataFrame) -> DataFrame:
         "'CICLICA_' || lpad(string(day(fecha_vencimiento)), 2, '0') AS ciclica_vencimiento",
         "true AS tiene_asignacion",
     )
-    held = lookup_join(rows, portfolios, ["cod_luna"], where=in_force(F.col("fecha_gestion")))
+    held = join(rows, portfolios, ["cod_luna"], where=in_force(F.col("fecha_gestion")))
     defaults = {name: value for name, value in PORTFOLIO_DEFAULTS.items() if value is not None}
     return held.drop("fecha_asignacion", "fecha_cierre").fillna(defaults)
 
 
 def with_measurability(rows: DataFrame, debts: DataFrame) -> DataFrame:
-    """Add to the result of `with_portfolios` whether the client had debt that day, and so whether its calls count."""
+    """Add to the result of `days_by_portfolio` whether the client had debt that day, and so whether its calls count."""
     debt_days = debts.select(plain_integer(F.col("cod_luna")), "fecha_deuda").toDF(*CLIENT_DAY).distinct()
     assigned, indebted = F.col("tiene_asignacion"), F.isnotnull("_indebted")
     kinds = {"ASIGNACION_Y_DEUDA": assigned & indebted, "SOLO_ASIGNACION": assigned, "SOLO_DEUDA": indebted}
@@ -73,7 +84,7 @@ def with_measurability(rows: DataFrame, debts: DataFrame) -> DataFrame:
 
 def portfolio_context(calls: DataFrame, cases: DataFrame, debts: DataFrame) -> DataFrame:
     """One row per client, day with calls and portfolio then in force."""
-    return with_measurability(with_portfolios(calls.select(*CLIENT_DAY).distinct(), cases), debts)
+    return with_measurability(days_by_portfolio(calls.select(*CLIENT_DAY).distinct(), cases), debts)
 
 
 def call_days(calls: DataFrame) -> DataFrame:
@@ -121,7 +132,7 @@ def stage_contacts(
         hindsight: If false, every day gets the figures and rank of its own evening instead of the month's final ones.
     """
     in_months = calls.filter(period.whole_months().holds_instant("timestamp_gestion"))
-    days = with_portfolios(call_days(in_months), cases).withColumn("mes", month_start("fecha_gestion"))
+    days = days_by_portfolio(call_days(in_months), cases).withColumn("mes", month_start("fecha_gestion"))
     figures = _final_figures(days) if hindsight else _figures_to_date(days, period)
     figures = with_measurability(figures.filter(period.holds("fecha_gestion")), debts)
     successes = F.col("contactos_efectivos_mes_canal") + F.col("compromisos_mes_canal")
@@ -169,27 +180,36 @@ def stage_contacts_lite(calls: DataFrame, calendar: DataFrame) -> DataFrame:
 def _join_calls(calls: DataFrame, figures: DataFrame) -> DataFrame:
     # As an equality the channel would become a join key, and Spark would shuffle the calls a second time.
     same_channel = F.expr("canal_origen BETWEEN _channel AND _channel")
-    return sequence_calls(calls).join(figures.withColumnRenamed("canal_origen", "_channel"), same_channel).rows
-
-
-def _client_month() -> Window:
-    return Window.partitionBy("cod_luna", *LEAGUE).orderBy("fecha_gestion")
+    return sequence_calls(calls).join(figures.withColumnRenamed("canal_origen", "_channel"), where=same_channel).rows
 
 
 def _final_figures(days: DataFrame) -> DataFrame:
-    """Give every day its month's totals and rank. The days, 31 at most, travel through the ranking as an array."""
-    totals = month_totals()
-    running = days.withColumn("weight_hasta_hoy", totals["weight_mes"].over(_client_month()))
-    months = running.groupBy("cod_luna", *LEAGUE, *(name for name in PORTFOLIO_DEFAULTS if name not in LEAGUE)).agg(
-        *(total.alias(name) for name, total in totals.items()),
-        F.collect_list(F.struct("fecha_gestion", "weight_hasta_hoy")).alias("_days"),
+    """Give every day its month's totals and rank.
+
+    The days travel through the ranking inside their month's row, as a bit each and an array of running weights.
+    Unlike a window and a collected list, those come from the same hash aggregate as the totals, without a sort.
+    """
+    running_weights = ", ".join(f"sum(if(_day <= {day}, _weight, 0))" for day in range(1, 32))
+    months = (
+        days.selectExpr("*", "day(fecha_gestion) AS _day", "zeroifnull(mejor_weight) AS _weight")
+        .groupBy("cod_luna", "canal_origen", "mes", *PORTFOLIO_DEFAULTS)
+        .agg(
+            *(total.alias(name) for name, total in month_totals().items()),
+            F.expr("bit_or(shiftleft(1, _day - 1)) AS _called"),
+            F.expr(f"array({running_weights}) AS _running"),
+        )
+    )
+    return (
+        _ranked(_computed_once(months), LEAGUE)
+        .selectExpr("*", "posexplode(_running) AS (_offset, weight_hasta_hoy)")
+        .filter("bit_get(_called, _offset) = 1")
+        .selectExpr("* EXCEPT (_called, _running, _offset)", "date_add(mes, _offset) AS fecha_gestion")
     )
-    return _ranked(_computed_once(months), LEAGUE).select("*", F.inline("_days")).drop("_days")
 
 
 def _figures_to_date(days: DataFrame, period: Period) -> DataFrame:
     """Give every day the totals up to it, and the client's rank among all clients called so far that month."""
-    month = _client_month()
+    month = Window.partitionBy("cod_luna", *LEAGUE).orderBy("fecha_gestion")
     running = days.withColumns({name: total.over(month) for name, total in month_totals().items()})
     # A client's totals compete on every day until its next call, but only the day of the call keeps a rank.
     until = F.least(F.date_sub(F.lead("fecha_gestion").over(month), 1), F.last_day("mes"), F.lit(period.last))

@@ -4,12 +4,14 @@ A debt is manageable if its account has been assigned. It is measurable, that is
 results, only in the file of the portfolio's measuring day.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import utc_day
 from dunlin.functions.labels import first_match
-from dunlin.operators.groups import number_rows
+from dunlin.operators.groups import Groups
 from dunlin.operators.joins import as_of_join
 from dunlin.operators.ranking import keep_first
 
@@ -60,21 +62,49 @@ def latest_version() -> Column:
     return F.max(F.struct("creado_el", "monto_exigible"))
 
 
-def current_debts(listings: DataFrame) -> DataFrame:
-    """One row per debt key of the usable listings, as last delivered."""
-    latest = listings.groupBy(*DEBT_KEY).agg(latest_version().alias("latest"))
-    return latest.select(*DEBT_KEY, "latest.*", utc_day("latest.creado_el").alias("fecha_proceso"))
+def account_holders(assignments: DataFrame) -> DataFrame:
+    """One assignment per account and opening day, for accounts that were assigned more than once that day."""
+    return keep_first(assignments, ["cod_cuenta", "fecha_asignacion"], ["archivo", "cod_luna"])
+
+
+def assess_listings(listings: DataFrame, assignments: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Usable listings with the assignment and flags that the stage would give them, without dropping repeats."""
+    held = as_of_join(listings, _holders(assignments), ["cod_cuenta"], F.col("fecha_deuda"), since="fecha_asignacion")
+    return _with_flags(held, calendar)
 
 
-def assess(debts: DataFrame, assignments: DataFrame, calendar: DataFrame, *, hindsight: bool = True) -> DataFrame:
-    """Add the assignment that each debt falls under and the flags and amounts that follow from it.
+def stage_debts(
+    listings: DataFrame, assignments: DataFrame, calendar: DataFrame, *, hindsight: bool = True, numbered: bool = True
+) -> DataFrame:
+    """The rows of the staged table: one per debt key, under the account's latest assignment up to the debt's date.
 
-    That is the account's latest assignment up to the debt's date. Without hindsight, a debt dated after its own
-    load can't fall under a portfolio that opened in between.
+    Args:
+        listings: Raw rows of debt files.
+        hindsight: If false, the result is what merging the listings load day by load day would leave. A debt then
+            keeps the load time of its first day and can't fall under a portfolio that opened after that; later
+            corrections change only its amounts and process date.
+        numbered: Whether to add `secuencia_activacion`, which numbers an account's debts among these listings.
     """
-    load_day = utc_day("creado_el")
-    as_of = F.col("fecha_deuda") if hindsight else F.least("fecha_deuda", load_day)
-    holders = account_holders(assignments).selectExpr(
+    accounts = Groups.of(usable_listings(listings), ["cod_cuenta"], sized_by=listings.filter("cod_cuenta IS NOT NULL"))
+    debts = accounts.map(partial(_fold_versions, hindsight=hindsight))
+    if numbered:
+        debts = debts.numbered("secuencia_activacion", ["fecha_deuda", "creado_el", "nro_documento", "archivo"])
+    as_of = F.col("fecha_deuda") if hindsight else F.least("fecha_deuda", utc_day("creado_el"))
+    return _with_flags(debts.as_of_join(_holders(assignments), as_of, since="fecha_asignacion").rows, calendar)
+
+
+def _fold_versions(listings: DataFrame, hindsight: bool) -> DataFrame:
+    latest = latest_version()
+    first_day_latest = F.max_by("creado_el", F.struct(-F.unix_date("fecha_proceso"), "creado_el"))
+    return listings.groupBy(*DEBT_KEY).agg(
+        latest["monto_exigible"].alias("monto_exigible"),
+        (latest["creado_el"] if hindsight else first_day_latest).alias("creado_el"),
+        utc_day(latest["creado_el"]).alias("fecha_proceso"),
+    )
+
+
+def _holders(assignments: DataFrame) -> DataFrame:
+    return account_holders(assignments).selectExpr(
         "cod_cuenta",
         "fecha_asignacion",
         "cod_luna",
@@ -83,49 +113,19 @@ def assess(debts: DataFrame, assignments: DataFrame, calendar: DataFrame, *, hin
         "segmento_gestion",
         "fecha_trandeuda",
     )
-    held = as_of_join(debts, holders, ["cod_cuenta"], as_of, since="fecha_asignacion").drop("fecha_asignacion")
+
+
+def _with_flags(debts: DataFrame, calendar: DataFrame) -> DataFrame:
     manageable, measurable = F.isnotnull("archivo_cartera"), F.equal_null("fecha_trandeuda", "fecha_deuda")
-    amount = F.col("monto_exigible")
-    return held.withColumns(
+    amount, on_opening_day = F.col("monto_exigible"), utc_day("creado_el").isin(calendar.select("fecha_asignacion"))
+    return debts.drop("fecha_asignacion").withColumns(
         {
             "es_gestionable": manageable,
             "es_medible": measurable,
             "monto_gestionable": F.when(manageable, amount).otherwise(0.0),
             "monto_medible": F.when(measurable, amount).otherwise(0.0),
             "con_calendario": F.col("fecha_deuda").isin(calendar.select("fecha_trandeuda")),
-            "tipo_activacion": first_match({OPENING: load_day.isin(calendar.select("fecha_asignacion"))}, LATER_DAY),
+            "tipo_activacion": first_match({OPENING: on_opening_day}, LATER_DAY),
             "estado_deuda": F.lit("ACTIVA"),
         }
     )
-
-
-def account_holders(assignments: DataFrame) -> DataFrame:
-    """One assignment per account and opening day, for accounts that were assigned more than once that day."""
-    return keep_first(assignments, ["cod_cuenta", "fecha_asignacion"], ["archivo", "cod_luna"])
-
-
-def stage_debts(listings: DataFrame, assignments: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The rows of the staged table from raw listings: current, assessed, and numbered per account."""
-    usable = usable_listings(listings)
-    return assess(_numbered(current_debts(usable), usable), assignments, calendar)
-
-
-def replay_debts(listings: DataFrame, assignments: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The staged rows that merging raw listings load day by load day would leave, computed in one pass.
-
-    A debt keeps the load time, and with it the assessment, of its first day. Corrections on later days change only
-    its amounts and process date.
-    """
-    usable = usable_listings(listings)
-    first_day_latest = F.max_by("creado_el", F.struct(-F.unix_date("fecha_proceso"), "creado_el"))
-    debts = usable.groupBy(*DEBT_KEY).agg(
-        first_day_latest.alias("creado_el"),
-        latest_version()["monto_exigible"].alias("monto_exigible"),
-        F.max("fecha_proceso").alias("fecha_proceso"),
-    )
-    return assess(_numbered(debts, usable), assignments, calendar, hindsight=False)
-
-
-def _numbered(debts: DataFrame, listings: DataFrame) -> DataFrame:
-    order = ["fecha_deuda", "creado_el", "nro_documento", "archivo"]
-    return number_rows(debts, ["cod_cuenta"], order, "secuencia_activacion", sized_by=listings)

@@ -1,5 +1,9 @@
 """Payments: traced through their bill to a client and portfolio, and attributed to the call that preceded them."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +11,7 @@ from dunlin.functions.dates import utc_day
 from dunlin.functions.labels import first_match, is_true
 from dunlin.functions.numbers import money_sum
 from dunlin.functions.text import plain_integer
-from dunlin.operators.joins import as_of_join, join_on, lookup_join
+from dunlin.operators.joins import as_of_join, join_on, lookup_join, narrow_to
 from dunlin.operators.ranking import keep_first
 from dunlin.stages.calls import CLIENT_DAY
 from dunlin.stages.debts import account_holders
@@ -74,19 +78,32 @@ def trace_payments(payments: DataFrame, claims: DataFrame) -> DataFrame:
     return keep_first(claimed, PAYMENT_KEY, _claim_order()).drop("vigente_desde")
 
 
-def closing_calls(calls: DataFrame, call_order: list[str]) -> DataFrame:
-    """Each client's last call of each day, the only one that a payment can be attributed to.
+def payer_ids(payments: DataFrame) -> DataFrame:
+    """The clients of traced payments, as calls identify them."""
+    return payments.select(plain_integer(F.col("cod_luna")).alias("cod_luna"))
 
-    Of simultaneous calls an agent's comes after the bot's, and the others follow the columns `call_order`.
-    """
-    order = [F.desc_nulls_first(name) for name in ["timestamp_gestion", "canal_origen", *call_order]]
-    return keep_first(calls, CLIENT_DAY, order).select(
-        *CLIENT_DAY, "canal_origen", "operador_final", "es_compromiso", "fecha_compromiso", "monto_compromiso"
-    )
+
+@dataclass(frozen=True)
+class CallHistory:
+    """Unified or staged calls, with the columns that order a client's simultaneous calls on one channel."""
+
+    calls: DataFrame
+    simultaneous_order: list[str]
+
+    def of_payers(self, payments: DataFrame) -> CallHistory:
+        """Leave out the clients that made none of these traced payments, if that is cheap."""
+        return replace(self, calls=narrow_to(self.calls, payer_ids(payments)))
+
+    def last_per_day(self) -> DataFrame:
+        """The only call of each client and day that a payment can be attributed to. On a tie, agents beat the bot."""
+        order = [F.desc_nulls_first(name) for name in ["timestamp_gestion", "canal_origen", *self.simultaneous_order]]
+        return keep_first(self.calls, CLIENT_DAY, order).select(
+            *CLIENT_DAY, "canal_origen", "operador_final", "es_compromiso", "fecha_compromiso", "monto_compromiso"
+        )
 
 
 def attribute_payments(payments: DataFrame, last_calls: DataFrame) -> DataFrame:
-    """Attribute each traced payment to the client's latest of `closing_calls` up to its day, and score it."""
+    """Attribute each traced payment to its client's latest call up to that day, of `last_per_day`, and score it."""
     history = last_calls.withColumnsRenamed(
         {
             "cod_luna": "_client",

@@ -4,25 +4,24 @@ Each `sql` folder holds one DuckDB statement per result, written over the raw fe
 A statement names the others that it reads in a line `-- uses: one, other`.
 """
 
-from collections.abc import Mapping
+from functools import cache
 from pathlib import Path
 
 _USES = "-- uses:"
 
 
-def files(*more_folders: Path) -> dict[str, Path]:
-    """The library's statements, and those in further folders, by the name of their result."""
-    folders = [*Path(__file__).parent.glob("*/sql"), *more_folders]
-    return {file.stem: file for folder in folders for file in folder.glob("*.sql")}
+@cache
+def files() -> dict[str, Path]:
+    """The statements by the name of their result."""
+    return {file.stem: file for file in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def standalone(name: str, statements: Mapping[str, Path] | None = None) -> str:
+def standalone(name: str) -> str:
     """A statement with all that it uses put in front as common table expressions."""
-    statements = statements or files()
     ordered: dict[str, str] = {}
 
     def add(wanted: str) -> None:
-        text = statements[wanted].read_text(encoding="utf-8")
+        text = files()[wanted].read_text(encoding="utf-8")
         for line in text.splitlines():
             if line.startswith(_USES):
                 for used in line.removeprefix(_USES).split(","):

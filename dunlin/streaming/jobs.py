@@ -110,7 +110,8 @@ class AttributionContext:
     @classmethod
     def condense(cls, facts: Facts) -> AttributionContext:
         """Take a snapshot. Take another after a daily run, and restart the stream with it."""
-        return cls(materialize(bill_claims(facts.bills, facts.assignments)), materialize(facts.closing_calls()))
+        claims, last_calls = bill_claims(facts.bills, facts.assignments), facts.call_history().last_per_day()
+        return cls(materialize(claims), materialize(last_calls))
 
 
 def attribute_receipts(
