@@ -42,7 +42,9 @@ class SegmentModel:
         if not any(model.scales):
             return model
         points = model._scaled(profiles).select(array_to_vector("point").alias("features"), "count")
-        clusters = KMeans(k=segments, weightCol="count", seed=seed, tol=0.01).fit(points)
+        # Random starts always give k centres; the default may find fewer among few points, which Spark can't handle.
+        k = min(segments, profiles.count())
+        clusters = KMeans(k=k, initMode="random", weightCol="count", seed=seed, tol=0.01).fit(points)
         centres = sorted(centre.tolist() for centre in clusters.clusterCenters())
         return replace(model, centres=centres)._without_empty_segments(profiles, segments)
 

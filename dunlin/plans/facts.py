@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import EVERYTHING, Period
+from dunlin.operators.joins import lookup_join
 from dunlin.operators.ranking import keep_first
 from dunlin.settings import Settings
 from dunlin.sources.raw import RawInputs
@@ -132,8 +133,10 @@ class StagedFacts(Facts):
     @cached_property
     def cases(self) -> DataFrame:
         # An account that a reload added may share number 1 with the one that had it before.
-        leads = self.assignments.filter("flag_cliente_unico = 1")
-        return keep_first(leads, ["cod_luna", "archivo"], ["fecha_carga", "cod_cuenta"])
+        leads = self.assignments.filter("flag_cliente_unico = 1").drop("fecha_cierre")
+        cases = keep_first(leads, ["cod_luna", "archivo"], ["fecha_carga", "cod_cuenta"])
+        # Portfolios are mostly closed long after their accounts were staged, so the date comes from the calendar.
+        return lookup_join(cases, self.calendar.select("archivo", "fecha_cierre"), ["archivo"], "inner")
 
     @cached_property
     def debts(self) -> DataFrame:

@@ -95,24 +95,20 @@ class Table:
             batch: Rows with all columns of the table, at most one per key.
             update: New values of matched rows, as for `merge_rows`. By default all that the batch has.
             when: Condition under which a matched row is updated, as for `merge_rows`.
-            within: The period that the batch lies in. If given, it spares a pass over the batch to find its days.
+            within: A period that holds the batch and all rows that it matches. It spares a pass to find their days.
         """
         days = self.days(within or EVERYTHING)
-        if days and (within is None or self.spec.dated_by):
+        if days and within is None:
             batch = materialize(self._conform(batch))
             days = self._days_touched(batch, days)
         if not days:
-            return Changes(**self._overwrite(batch, inserted=F.count("*")))
+            return self._overwrite(batch.withColumn(ACTION, F.lit(INSERTED)), [])
         if update is None:
-            fixed = {*self.spec.keys, self.spec.partition, *self.spec.insert_only}
-            update = take(*(name for name in self.schema.names if name not in fixed))
-        merged = merge_rows(self._read_days(days), self._conform(batch), self.spec.keys, update, when)
-        action = F.col(ACTION)
-        counts = self._overwrite(merged, inserted=F.count_if(action == INSERTED), updated=F.count_if(action == MATCHED))
-        return Changes(**counts)
+            update = take(*(name for name in self.schema.names if name not in self.spec.keys + self.spec.insert_only))
+        return self._overwrite(merge_rows(self._read_days(days), self._conform(batch), self.spec.keys, update, when), days)
 
     def replace(self, rows: DataFrame, period: Period = EVERYTHING, where: Column | None = None) -> Changes:
-        """Delete a period's rows, or those of them that meet a condition, and put `rows` of that period in their place."""
+        """Delete a period's rows, or those that meet a condition, and put `rows` of that period in their place."""
         partition = self.spec.partition
         outdated = F.lit(True) if where is None else where.eqNullSafe(True)
         result = self._conform(rows).filter(period.holds(partition)).withColumn(ACTION, F.lit(INSERTED))
@@ -121,11 +117,7 @@ class Table:
             stored = self._read_days(days)
             deleted = dict(stored.filter(outdated).groupBy(partition).count().collect())
             result = result.unionByName(stored.filter(~outdated), allowMissingColumns=True)
-        written = self._overwrite(result, inserted=F.count(ACTION), days=F.collect_set(F.col(partition).cast("string")))
-        # A dynamic overwrite passes over days that are left without rows, so those are given an empty file.
-        for day in deleted.keys() - {date.fromisoformat(day) for day in written["days"]}:
-            self.empty().drop(partition).write.mode("overwrite").parquet(self._folder(day))
-        return Changes(inserted=written["inserted"], deleted=sum(deleted.values()))
+        return Changes(inserted=self._overwrite(result, deleted).inserted, deleted=sum(deleted.values()))
 
     def delete(self, period: Period, where: Column | None = None) -> Changes:
         return self.replace(self.empty(), period, where)
@@ -156,9 +148,9 @@ class Table:
             touched = touched.union(stored.join(batch.select(dated_by).distinct(), dated_by).select(partition))
         return sorted({day for (day,) in touched.distinct().collect()}.intersection(days))
 
-    def _overwrite(self, rows: DataFrame, **measures: Column) -> dict:
-        """Rewrite the days that occur in the rows, and return aggregates measured on the way."""
-        partition = self.spec.partition
+    def _overwrite(self, rows: DataFrame, outdated_days: Iterable[date]) -> Changes:
+        """Make the rows, each marked with its `ACTION`, all that their own days and the outdated days hold."""
+        partition, action = self.spec.partition, F.col(ACTION)
         if is_light(rows):
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, partition)
         else:
@@ -166,7 +158,16 @@ class Table:
             rows = rows.hint("rebalance", partition)
         # Measured in the writing stage, whose tasks count once even if they are retried.
         observation = Observation()
-        rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+        rows = rows.observe(
+            observation,
+            F.count_if(action == INSERTED).alias("inserted"),
+            F.count_if(action == MATCHED).alias("updated"),
+            F.collect_set(partition).cast("array<string>").alias("days"),
+        )
         writer = self._conform(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(partition).parquet(self.path)
-        return observation.get
+        written = observation.get
+        # A dynamic overwrite passes over days that are left without rows, so those are given an empty file.
+        for day in set(outdated_days) - set(map(date.fromisoformat, written["days"])):
+            self.empty().drop(partition).write.mode("overwrite").parquet(self._folder(day))
+        return Changes(written["inserted"], written["updated"])
