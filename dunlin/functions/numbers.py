@@ -9,8 +9,9 @@ MICROS = 1e6
 WIDE_INTEGER = "decimal(38,0)"
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def sums(*columns: str) -> list[Column]:
+    """Aggregates: the total of each column, under its own name."""
+    return [F.expr(f"sum({name}) AS {name}") for name in columns]
 
 
 def to_micros(amount: Column | str) -> Column:
@@ -37,16 +38,21 @@ def exact_mean(amount: Column | str) -> Column:
     return F.try_divide(F.sum(to_micros(amount)), F.count(amount) * MICROS)
 
 
-def rounded_ratio(numerator: Column | str, denominator: Column | str, digits: int = 2) -> Column:
-    """The quotient of two integers with exact halves rounded away from zero; null over zero."""
+def rounded_ratio(numerator: str, denominator: str, digits: int = 2) -> Column:
+    """The quotient of two integer columns or SQL expressions, exact halves rounded away from zero; null over zero."""
     unit = 10**digits
-    halves = F.call_function("div", _column(numerator) * (2 * unit), F.nullifzero(denominator))
-    return F.call_function("div", halves + F.signum(halves).cast("long"), F.lit(2)) / unit
+    halves = f"({2 * unit}L * ({numerator}) div nullifzero({denominator}))"
+    return F.expr(f"({halves} + if({halves} < 0, -1, 1)) div 2 / {unit}")
 
 
-def percent(part: Column | str, whole: Column | str, digits: int = 2) -> Column:
-    """One count as a rounded percentage of another; null over zero."""
-    return rounded_ratio(_column(part) * 100, whole, digits)
+def percent(part: str, whole: str, digits: int = 2) -> Column:
+    """One count as a percentage of another, as `rounded_ratio`."""
+    return rounded_ratio(f"100L * ({part})", whole, digits)
+
+
+def reaches(part: str, whole: str, share_pct: int) -> Column:
+    """Whether one count is at least a percentage of another, before any rounding."""
+    return F.expr(f"100L * ({part}) >= {share_pct:d}L * ({whole})")
 
 
 def deviates(ratio: tuple[Column, Column], usual: tuple[Column, Column], tolerance_pct: int) -> Column:

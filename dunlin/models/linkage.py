@@ -28,4 +28,4 @@ def link_clients(deliveries: DataFrame) -> DataFrame:
     sizes = roots.groupBy(F.col("root").alias("grupo")).agg((F.count("*") + 1).alias("clientes_grupo"))
     clients = rows.select("cod_luna").distinct().join(roots, "cod_luna", "left")
     grouped = clients.select("cod_luna", F.coalesce("root", "cod_luna").alias("grupo"))
-    return lookup_join(grouped, sizes, ["grupo"]).fillna({"clientes_grupo": 1})
+    return lookup_join(grouped, sizes, ["grupo"]).select(*grouped.columns, "clientes_grupo").fillna(1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dunlin.functions.dates import utc_day
 from dunlin.functions.labels import is_true
-from dunlin.functions.numbers import deviates, exact_mean, percent
+from dunlin.functions.numbers import deviates, exact_mean, percent, reaches
 from dunlin.plans.run_log import STARTED
 from dunlin.quality.suites import MIN_PAYMENT_COVERAGE_PCT
 from dunlin.stages.calls import call_counts
@@ -40,14 +40,10 @@ def run_duration(log: DataFrame) -> DataFrame:
     )
 
 
-def daily_volumes(row_days: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows per stage and day. Each stage is given as a single column with the day of each of its rows."""
-    counts = (days.toDF("fecha").groupBy(F.lit(stage), "fecha").count() for stage, days in row_days.items())
-    return reduce(DataFrame.union, counts).toDF("stage_name", "fecha", "registros")
-
-
-def volume(volumes: DataFrame) -> DataFrame:
-    """Each of the `daily_volumes` against the mean of its stage's earlier days."""
+def volume(daily_rows: Mapping[str, DataFrame]) -> DataFrame:
+    """Each stage's rows per day, given as (day, count), against the mean of its earlier days."""
+    labelled = (counts.select(F.lit(stage), "*") for stage, counts in daily_rows.items())
+    volumes = reduce(DataFrame.union, labelled).toDF("stage_name", "fecha", "registros")
     rows, history = F.col("registros"), _earlier_days("stage_name", "fecha")
     earlier_rows, earlier_days = F.sum(rows).over(history), F.count(rows).over(history)
     mean = F.try_divide(earlier_rows, earlier_days)
@@ -102,15 +98,14 @@ def payment_attribution(received: DataFrame, payments: DataFrame) -> DataFrame:
     """Per day, how many of the received payments reach a portfolio and how well those score."""
     totals = received.groupBy("fecha_pago").agg(F.count("*").alias("pagos_recibidos"))
     staged = payments.groupBy("fecha_pago").agg(
-        F.count("*").alias("staged"), exact_mean("efectividad_atribucion").alias("score_promedio")
+        F.count("*").alias("pagos_con_contexto"), exact_mean("efectividad_atribucion").alias("score_promedio")
     )
-    total, traced = F.col("pagos_recibidos"), F.zeroifnull("staged")
-    return totals.join(staged, "fecha_pago", "left").select(
-        "fecha_pago",
-        total,
-        traced.alias("pagos_con_contexto"),
-        percent(traced, total).alias("pct_cobertura"),
+    days = totals.join(staged, "fecha_pago", "left").fillna({"pagos_con_contexto": 0})
+    return days.select(
+        *totals.columns,
+        "pagos_con_contexto",
+        percent("pagos_con_contexto", "pagos_recibidos").alias("pct_cobertura"),
         "score_promedio",
-        (traced * 100 < total * MIN_PAYMENT_COVERAGE_PCT).alias("alerta_cobertura"),
+        (~reaches("pagos_con_contexto", "pagos_recibidos", MIN_PAYMENT_COVERAGE_PCT)).alias("alerta_cobertura"),
         is_true(F.col("score_promedio") < MIN_MEAN_SCORE).alias("alerta_score"),
     )

@@ -47,13 +47,13 @@ def alert_run_duration(spark: SparkSession, source_dir: str, settings: Settings
 def alert_volume(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rows per stage and day, with an alert where they are off the mean of earlier days by more than half."""
     facts = open_facts(spark, source_dir, settings)
-    row_days = {
-        ASSIGNMENT_STAGE: facts.assignments.select("fecha_asignacion"),
-        DEBT_STAGE: facts.debts.select("fecha_proceso"),
-        CONTACT_STAGE: facts.contacts.select("fecha_gestion"),
-        PAYMENT_STAGE: facts.traced_payments.select("fecha_pago"),
+    daily_rows = {
+        ASSIGNMENT_STAGE: facts.assignments.groupBy("fecha_asignacion").count(),
+        DEBT_STAGE: facts.debts.groupBy("fecha_proceso").count(),
+        CONTACT_STAGE: facts.contact_days().groupBy("fecha_gestion").sum("total_gestiones"),
+        PAYMENT_STAGE: facts.traced_payments.groupBy("fecha_pago").count(),
     }
-    return alerts.volume(alerts.daily_volumes(row_days))
+    return alerts.volume(daily_rows)
 
 
 def alert_debt_measurability(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -14,11 +14,11 @@ def join_on(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", where: Column | None = None
 ) -> DataFrame:
     """Join on equally named keys plus an optional condition, keeping the left side's keys."""
+    if where is None:
+        return rows.join(lookup, list(on), how)
     renamed = {key: f"_lookup_{key}" for key in on}
-    condition = F.expr(" AND ".join(f"{left} = {right}" for left, right in renamed.items()))
-    if where is not None:
-        condition &= where
-    return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    same_key = F.expr(" AND ".join(f"{left} = {right}" for left, right in renamed.items()))
+    return rows.join(lookup.withColumnsRenamed(renamed), same_key & where, how).drop(*renamed.values())
 
 
 def lookup_join(

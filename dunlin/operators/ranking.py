@@ -14,10 +14,14 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Ordering, limit: int,
     Spark applies the limit within every input partition before it shuffles, like a partial aggregate, so a group
     of any size sends at most `limit` rows per task.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(name, position).filter(f"{name} <= {limit:d}").withColumn(name, F.expr(f"bigint({name})"))
+    return _limited(rows, keys, order, limit, name).withColumn(name, F.expr(f"bigint({name})"))
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Ordering) -> DataFrame:
-    """One row per key: the first in the given order."""
-    return top_rows(rows, keys, order, 1, "_position").drop("_position")
+    """One row per key: the first in the given order. Reduces before the shuffle, as `top_rows` does."""
+    return _limited(rows, keys, order, 1, "_position").drop("_position")
+
+
+def _limited(rows: DataFrame, keys: Sequence[str], order: Ordering, limit: int, name: str) -> DataFrame:
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, position).filter(f"{name} <= {limit:d}")

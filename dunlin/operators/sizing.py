@@ -26,3 +26,7 @@ def worth_broadcasting(lookup: DataFrame, rows: DataFrame) -> bool:
     """
     size = input_bytes(lookup)
     return size <= broadcast_limit(rows.sparkSession) and size <= input_bytes(rows)
+
+
+def broadcast_if_small(lookup: DataFrame, rows: DataFrame) -> DataFrame:
+    return lookup.hint("broadcast") if worth_broadcasting(lookup, rows) else lookup

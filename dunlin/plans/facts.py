@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import EVERYTHING, Period
@@ -66,31 +66,31 @@ class Facts:
         """One row per usable call."""
         return calls.unify_calls(self.raw["contactos_bot"], self.raw["contactos_humano"])
 
+    def calls_in(self, period: Period) -> DataFrame:
+        return self.calls.filter(period.holds_instant("timestamp_gestion"))
+
     def homologate(self, unified_calls: DataFrame) -> DataFrame:
         maps = (self.raw[name] for name in ("homologa_bot", "homologa_humano", "homologa_usuario"))
         return homologation.homologate(unified_calls, *maps)
 
-    @cached_property
-    def contacts(self) -> DataFrame:
-        """One row per call and portfolio in force."""
-        return contacts.calls_by_portfolio(self.calls, self.cases)
-
     def flagged_contacts(self, period: Period = EVERYTHING) -> DataFrame:
         """A period's contacts with all staged columns except the monthly figures."""
-        selected = self.calls.filter(period.holds_instant("timestamp_gestion"))
+        selected = self.calls_in(period)
         context = contacts.portfolio_context(selected, self.cases, self.debt_sightings(period))
         return calls.sequence_calls(selected).join(context).rows.withColumns(contacts.weekday_fields())
 
+    def contact_days(self, *more_totals: Column, period: Period = EVERYTHING) -> DataFrame:
+        """Totals of the calls per client, day, channel and portfolio in force."""
+        return contacts.with_portfolios(contacts.call_days(self.calls_in(period), *more_totals), self.cases)
+
     @cached_property
-    def contact_days(self) -> DataFrame:
-        """Totals of the contacts per client, day, channel and portfolio, and whether they are measurable."""
-        days = contacts.days_by_portfolio(contacts.call_days(self.calls), self.cases)
-        return contacts.with_measurability(days, self.debt_sightings())
+    def measured_contact_days(self) -> DataFrame:
+        """The contact days with `es_gestion_medible`."""
+        return contacts.with_measurability(self.contact_days(), self.debt_sightings())
 
     def call_history(self, until: date | None = None) -> payments.CallHistory:
         """The calls that payments up to a day can be attributed to."""
-        selected = self.calls.filter(Period(last=until).holds_instant("timestamp_gestion"))
-        return payments.CallHistory(selected, calls.SIMULTANEOUS_ORDER)
+        return payments.CallHistory(self.calls_in(Period(last=until)), calls.SIMULTANEOUS_ORDER)
 
     @cached_property
     def bills(self) -> DataFrame:
@@ -145,18 +145,16 @@ class StagedFacts(Facts):
     def debt_sightings(self, period: Period = EVERYTHING) -> DataFrame:
         return self.warehouse.debts.read(period)
 
-    @cached_property
-    def contacts(self) -> DataFrame:
-        return self.warehouse.contacts.read()
-
     def flagged_contacts(self, period: Period = EVERYTHING) -> DataFrame:
         return self.warehouse.contacts.read(period)
 
+    def contact_days(self, *more_totals: Column, period: Period = EVERYTHING) -> DataFrame:
+        keys = [*calls.CLIENT_DAY, "canal_origen", *contacts.PORTFOLIO_DEFAULTS]
+        return self.flagged_contacts(period).groupBy(*keys).agg(*contacts.day_totals(), *more_totals)
+
     @cached_property
-    def contact_days(self) -> DataFrame:
-        keys = [*calls.CLIENT_DAY, "canal_origen", "archivo_cartera"]
-        flags = [F.bool_or(name).alias(name) for name in ("tiene_asignacion", "es_gestion_medible")]
-        return self.contacts.groupBy(*keys).agg(*contacts.day_totals(), *flags)
+    def measured_contact_days(self) -> DataFrame:
+        return self.contact_days(F.bool_or("es_gestion_medible").alias("es_gestion_medible"))
 
     def call_history(self, until: date | None = None) -> payments.CallHistory:
         return payments.CallHistory(self.warehouse.contacts.read(Period(last=until)), ["secuencia_gestion"])

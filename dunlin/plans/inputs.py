@@ -17,7 +17,7 @@ def detect_inputs(facts: Facts, period: Period) -> DataFrame:
     found = [
         _portfolios(facts.calendar, period),
         _debt_files(facts.raw["tran_deuda_raw"], period),
-        _calls(facts.calls, period),
+        _calls(facts.calls_in(period)),
         _payments(facts.raw["pagos_raw"], period),
     ]
     for per_day in found:
@@ -57,10 +57,9 @@ def _debt_files(listings: DataFrame, period: Period) -> DataFrame:
     return files.groupBy("fecha").agg(listing(own_file).alias("archivos_deuda"))
 
 
-def _calls(calls: DataFrame, period: Period) -> DataFrame:
+def _calls(calls: DataFrame) -> DataFrame:
     channel = F.col("canal_origen")
-    made = calls.filter(period.holds_instant("timestamp_gestion"))
-    return made.groupBy(F.col("fecha_gestion").alias("fecha")).agg(
+    return calls.groupBy(F.col("fecha_gestion").alias("fecha")).agg(
         F.count_if(channel == BOT).alias("gestiones_bot"), F.count_if(channel == AGENT).alias("gestiones_humano")
     )
 

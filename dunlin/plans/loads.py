@@ -114,7 +114,7 @@ class Loader:
         """Replace a period of the fallback contact table, which needs neither assignments nor debts."""
         with self.step(CONTACT_LITE_STAGE, period, canal=channel) as outcome:
             facts = self.facts
-            calls = facts.calls.filter(period.holds_instant("timestamp_gestion") & _on_channel(channel))
+            calls = facts.calls_in(period).filter(_on_channel(channel))
             rows = _stamped(stage_contacts_lite(calls, facts.calendar), F.col("fecha_gestion"))
             _replace_calls(self.warehouse.contacts_lite, rows, period, channel, outcome)
         return outcome.changes
@@ -147,7 +147,7 @@ class Loader:
     def _contact_rows(self, period: Period, channel: str | None, calls_until: date | None) -> DataFrame:
         facts = self.facts
         # Both channels are read in any case, since either may have made the day's first call.
-        calls = facts.calls.filter(Period(last=calls_until).holds_instant("timestamp_gestion"))
+        calls = facts.calls_in(Period(last=calls_until))
         debts = facts.debt_sightings(period)
         if not self.hindsight:
             debts = debts.filter(utc_day("creado_el") <= F.col("fecha_deuda"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.functions.labels import band
-from dunlin.functions.numbers import percent
+from dunlin.functions.numbers import percent, sums
 
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
 MIN_SUCCESS_RATE = 95
@@ -60,7 +60,7 @@ def evaluate(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     if any(not set(coarse.per) <= set(fine.per) for fine, coarse in zip(grouped, grouped[1:])):
         raise ValueError("checks that are evaluated together must have nested groups")
     keys = grouped[0].per if grouped else ()
-    totals = [F.sum(check.name).alias(check.name) for check in checks]
+    totals = sums(*(check.name for check in checks))
     measured = rows.select(*keys, *(check.measure.alias(check.name) for check in checks))
     for check in grouped:
         measured = measured.groupBy(*check.per).agg(*totals)

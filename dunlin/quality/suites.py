@@ -75,7 +75,7 @@ def debt_checks() -> list[Check]:
 
 def check_contacts(facts: Facts, period: Period = EVERYTHING) -> DataFrame:
     """Check keys, domains and flags of the staged contacts, and the calls as the mapping tables translate them."""
-    translated = facts.homologate(facts.calls.filter(period.holds_instant("timestamp_gestion")))
+    translated = facts.homologate(facts.calls_in(period))
     return evaluate(facts.flagged_contacts(period), contact_checks()).union(evaluate(translated, homologation_checks()))
 
 

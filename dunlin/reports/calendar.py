@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.functions.labels import band, first_match
@@ -36,13 +36,12 @@ def summary(derived_calendar: DataFrame) -> DataFrame:
     dimensions = """
         stack(4, 'TIPO', tipo_cartera, 'RANGO', rango_vencimiento, 'ESTADO', estado_cartera, 'TOTAL', 'TOTAL')
         AS (dimension, valor)"""
-    files = F.count("*")
     return (
         derived_calendar.selectExpr("*", dimensions)
         .groupBy("dimension", "valor")
         .agg(
-            files.alias("archivos"),
-            percent(files, F.sum(files).over(Window.partitionBy("dimension"))).alias("porcentaje"),
+            F.count("*").alias("archivos"),
+            percent("count(*)", "sum(count(*)) OVER (PARTITION BY dimension)").alias("porcentaje"),
             F.sum("cant_cod_luna_unique").alias("total_clientes"),
             F.sum("cantcuenta").alias("total_cuentas"),
             F.count_if("es_cartera_abierta").alias("carteras_abiertas"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dunlin.functions.dates import Period, utc_day, utc_hour, weekday_name
 from dunlin.functions.labels import first_match
-from dunlin.functions.numbers import WIDE_INTEGER, exact_mean, exact_sum, money_sum, percent
+from dunlin.functions.numbers import WIDE_INTEGER, exact_mean, exact_sum, money_sum, percent, reaches, sums
 from dunlin.functions.text import is_integer
 from dunlin.operators.joins import lookup_join
 from dunlin.sources.scratch import materialize
@@ -76,7 +76,7 @@ def effectiveness_breakdown(calls: DataFrame) -> DataFrame:
         .selectExpr("*", dimensions)
         .groupBy("canal_origen", "dimension", "valor")
         .agg(
-            *(F.sum(name).alias(name) for name in ["total_gestiones", "contactos_efectivos", "compromisos"]),
+            *sums("total_gestiones", "contactos_efectivos", "compromisos"),
             money_sum("amount").alias("monto_compromisos"),
         )
         .withColumns(_rates())
@@ -85,18 +85,20 @@ def effectiveness_breakdown(calls: DataFrame) -> DataFrame:
 
 def homologation_rates(homologated: DataFrame) -> DataFrame:
     """Per day and channel, the share of outcomes that the mapping tables translate, with a verdict."""
-    outcome, group = F.col("management_original"), F.col("grupo_respuesta")
-    total, translated = F.sum("count"), F.sum(F.when(group != outcome, F.col("count")).otherwise(0))
-    good, partial = (translated * 100 >= total * share for share in (GOOD_MAPPING_PCT, PARTIAL_MAPPING_PCT))
-    outcomes = homologated.groupBy("fecha_gestion", "canal_origen", outcome, group).count()
-    return outcomes.groupBy("fecha_gestion", "canal_origen").agg(
-        total.alias("total_gestiones"),
-        translated.alias("homologadas"),
-        F.count_distinct(outcome).alias("management_distintos"),
-        F.count_distinct(group).alias("grupos_distintos"),
-        percent(translated, total).alias("pct_homologacion"),
-        first_match({"BUENA": good, "PARCIAL": partial}, "REVISAR").alias("evaluacion"),
-        (~good).alias("alerta"),
+    outcomes = homologated.groupBy("fecha_gestion", "canal_origen", "management_original", "grupo_respuesta").count()
+    days = outcomes.groupBy("fecha_gestion", "canal_origen").agg(
+        F.sum("count").alias("total_gestiones"),
+        F.expr("sum(if(grupo_respuesta <> management_original, count, 0)) AS homologadas"),
+        F.count_distinct("management_original").alias("management_distintos"),
+        F.count_distinct("grupo_respuesta").alias("grupos_distintos"),
+    )
+    good, partial = (reaches("homologadas", "total_gestiones", pct) for pct in (GOOD_MAPPING_PCT, PARTIAL_MAPPING_PCT))
+    return days.withColumns(
+        {
+            "pct_homologacion": percent("homologadas", "total_gestiones"),
+            "evaluacion": first_match({"BUENA": good, "PARCIAL": partial}, "REVISAR"),
+            "alerta": ~good,
+        }
     )
 
 

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.functions.dates import month_start
-from dunlin.functions.numbers import money_sum, percent
+from dunlin.functions.numbers import MICROS, percent, sums
 from dunlin.operators.ranking import top_rows
-from dunlin.stages.calls import AGENT, BOT, CLIENT_DAY, call_counts
-from dunlin.stages.contacts import LEAGUE, league_order, month_totals
+from dunlin.stages.calls import AGENT, BOT, CLIENT_DAY
+from dunlin.stages.contacts import LEAGUE, by_client_month, league_order, month_totals
 
 
 def daily_metrics(contact_days: DataFrame) -> DataFrame:
@@ -42,13 +41,13 @@ def daily_metrics(contact_days: DataFrame) -> DataFrame:
     )
 
 
-def portfolio_activity(contacts: DataFrame) -> DataFrame:
+def portfolio_activity(contact_days: DataFrame) -> DataFrame:
     """Calls, clients, promises and their dates per portfolio and channel, those outside any portfolio included."""
-    totals = contacts.groupBy("archivo_cartera", "tipo_cartera", "canal_origen").agg(
-        *call_counts(),
+    totals = contact_days.groupBy("archivo_cartera", "tipo_cartera", "canal_origen").agg(
+        *sums("total_gestiones", "contactos_efectivos", "compromisos"),
         F.count_distinct("cod_luna").alias("clientes"),
-        money_sum("monto_compromiso").alias("monto_compromisos"),
-        F.avg("weight_original").alias("weight_promedio"),
+        F.round(F.sum("micros_compromiso") / MICROS, 2).alias("monto_compromisos"),
+        F.try_divide(F.sum("suma_weight"), F.sum("con_weight")).alias("weight_promedio"),
         F.min("fecha_gestion").alias("primera_fecha"),
         F.max("fecha_gestion").alias("ultima_fecha"),
     )
@@ -67,7 +66,7 @@ def slice_counts(contacts: DataFrame) -> DataFrame:
 def top_clients(contact_days: DataFrame, limit: int) -> DataFrame:
     """The best-ranked clients of every portfolio, channel and month."""
     months = (
-        contact_days.withColumn("mes", month_start("fecha_gestion"))
+        by_client_month(contact_days)
         .groupBy("cod_luna", *LEAGUE)
         .agg(*(total.alias(name) for name, total in month_totals().items()))
     )

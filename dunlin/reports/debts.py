@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dunlin.functions.dates import month_start, utc_day
 from dunlin.functions.labels import first_match, is_true
-from dunlin.functions.numbers import exact_sum, money_sum, percent
+from dunlin.functions.numbers import exact_sum, money_sum, percent, reaches
 from dunlin.functions.text import listing
 from dunlin.stages.contacts import NO_PORTFOLIO
 from dunlin.stages.debts import DEBT_KEY, OPENING, date_listings, file_name_for
@@ -21,23 +21,25 @@ QUANTILE_ACCURACY = 1000
 
 def daily_dashboard(debts: DataFrame) -> DataFrame:
     """Per load day, how much debt came in and how much of it is manageable, measurable and on a measuring day."""
-    total, on_calendar = F.count("*"), F.count_if("con_calendario")
-    manageable, measurable = F.count_if("es_gestionable"), F.count_if("es_medible")
-    return debts.groupBy("fecha_proceso").agg(
-        total.alias("total_deudas"),
-        manageable.alias("deudas_gestionables"),
-        measurable.alias("deudas_medibles"),
-        on_calendar.alias("deudas_con_calendario"),
+    days = debts.groupBy("fecha_proceso").agg(
+        F.count("*").alias("total_deudas"),
+        F.count_if("es_gestionable").alias("deudas_gestionables"),
+        F.count_if("es_medible").alias("deudas_medibles"),
+        F.count_if("con_calendario").alias("deudas_con_calendario"),
         F.count_distinct("cod_cuenta").alias("cuentas_unicas"),
         F.count_distinct("fecha_deuda").alias("fechas_archivo"),
         money_sum("monto_exigible").alias("monto_total"),
         money_sum("monto_gestionable").alias("monto_gestionable"),
         money_sum("monto_medible").alias("monto_medible"),
-        percent(manageable, total).alias("pct_gestionable"),
-        percent(measurable, total).alias("pct_medible"),
-        percent(on_calendar, total).alias("pct_cobertura"),
-        percent(measurable, manageable).alias("precision_medibilidad"),
-        (on_calendar * 100 >= total * GOOD_COVERAGE_PCT).alias("cobertura_buena"),
+    )
+    return days.withColumns(
+        {
+            "pct_gestionable": percent("deudas_gestionables", "total_deudas"),
+            "pct_medible": percent("deudas_medibles", "total_deudas"),
+            "pct_cobertura": percent("deudas_con_calendario", "total_deudas"),
+            "precision_medibilidad": percent("deudas_medibles", "deudas_gestionables"),
+            "cobertura_buena": reaches("deudas_con_calendario", "total_deudas", GOOD_COVERAGE_PCT),
+        }
     )
 
 

@@ -3,14 +3,13 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dunlin.functions.dates import month_start
+from dunlin.functions.dates import Period, month_start
 from dunlin.functions.labels import band
-from dunlin.functions.numbers import exact_mean, percent, rounded_ratio
+from dunlin.functions.numbers import exact_mean, percent, rounded_ratio, sums
 from dunlin.functions.text import plain_integer
-from dunlin.operators.joins import lookup_join
 
 HORIZON_DAYS = 90
 
@@ -30,57 +29,61 @@ CHART_LINES = {
 }
 
 
-def due_bucket_indicators(contacts: DataFrame, payments: DataFrame | None, today: date) -> DataFrame:
-    """Indicators per portfolio type, due bucket, day and channel for the calls of the last 90 days.
+def horizon(today: date) -> Period:
+    return Period(first=today - timedelta(HORIZON_DAYS))
 
-    Only the closing rate and its count need the attributed payments; without them, those two columns are left out.
+
+def outcome_totals() -> list[Column]:
+    """Aggregates: what the indicators need to know about a day's calls besides its usual totals."""
+    direct, indirect = (f"nivel_1 RLIKE '{outcomes}'" for outcomes in (DIRECT_OUTCOMES, INDIRECT_OUTCOMES))
+    return [
+        F.expr("count_if(es_contacto_efectivo OR es_compromiso) AS useful"),
+        F.expr(f"count_if(es_contacto_efectivo AND {direct}) AS direct"),
+        F.expr(f"count_if(es_contacto_efectivo AND {indirect} AND NOT {direct}) AS indirect"),
+    ]
+
+
+def due_bucket_indicators(contact_days: DataFrame, payments: DataFrame | None = None) -> DataFrame:
+    """Indicators per portfolio type, due bucket, day and channel, from contact days with `outcome_totals`.
+
+    Only the closing rate and its count need the attributed payments; without them, those two are null.
     """
     days_to_due = F.date_diff("fecha_vencimiento_cliente", "fecha_gestion")
-    recent = F.col("fecha_gestion") >= today - timedelta(HORIZON_DAYS)
-    due_soon = contacts.filter(recent & days_to_due.between(1, max(DUE_BUCKETS.values())))
-    effective, promised = F.col("es_contacto_efectivo"), F.col("es_compromiso")
-    direct, indirect = F.col("nivel_1").rlike(DIRECT_OUTCOMES), F.col("nivel_1").rlike(INDIRECT_OUTCOMES)
-    calls, reached, promises = F.count("*"), F.count_if(effective), F.count_if(promised)
-    measures = {
-        "contactabilidad": percent(reached, calls),
-        "conversion": percent(promises, reached),
-        "efectividad": percent(F.count_if(effective | promised), calls),
-        "intensidad": rounded_ratio(F.sum("weight_original"), F.count("weight_original")),
-        "cd_porcentaje": percent(F.count_if(effective & direct), reached),
-        "ci_porcentaje": percent(F.count_if(effective & indirect & ~direct), reached),
-        "total_gestiones": calls,
-        "total_contactos": reached,
-        "total_compromisos": promises,
-    }
+    due_soon = contact_days.filter(days_to_due.between(1, max(DUE_BUCKETS.values())))
+    paid = "bigint(NULL)"
     if payments is not None:
-        due_soon = _with_paid_promises(due_soon, payments)
-        paid = F.count("_paid")
-        measures = {**dict.fromkeys(["contactabilidad", "conversion"]), "tasa_cierre": percent(paid, promises), **measures}
-        measures["total_pagos_efectivos"] = paid
-    cells = due_soon.withColumns(
-        {
-            "cartera": F.col("tipo_cartera"),
-            "vencimiento": band(days_to_due, DUE_BUCKETS),
-            "dia_calendario": F.col("fecha_gestion"),
-        }
-    )
-    return cells.groupBy("cartera", "vencimiento", "dia_calendario", "canal_origen").agg(
-        F.year("dia_calendario").cast("long").alias("anio"),
-        F.month("dia_calendario").cast("long").alias("mes"),
+        due_soon, paid = _with_paid_promises(due_soon, payments), "if(is_paid, total_gestiones, 0)"
+    counts = ["total_gestiones", "contactos_efectivos", "compromisos", "useful", "direct", "indirect"]
+    cells = due_soon.groupBy(
+        F.col("tipo_cartera").alias("cartera"),
+        band(days_to_due, DUE_BUCKETS).alias("vencimiento"),
+        F.col("fecha_gestion").alias("dia_calendario"),
+        "canal_origen",
+    ).agg(*sums(*counts, "suma_weight", "con_weight"), F.expr(f"sum({paid}) AS paid"))
+    return cells.select(
+        *cells.columns[:4],
+        F.expr("bigint(year(dia_calendario)) AS anio"),
+        F.expr("bigint(month(dia_calendario)) AS mes"),
         F.array_position(F.lit(list(DUE_BUCKETS)), F.col("vencimiento")).alias("orden_vencimiento"),
-        *(measure.alias(name) for name, measure in measures.items()),
+        percent("contactos_efectivos", "total_gestiones").alias("contactabilidad"),
+        percent("compromisos", "contactos_efectivos").alias("conversion"),
+        percent("paid", "compromisos").alias("tasa_cierre"),
+        percent("useful", "total_gestiones").alias("efectividad"),
+        rounded_ratio("suma_weight", "con_weight").alias("intensidad"),
+        percent("direct", "contactos_efectivos").alias("cd_porcentaje"),
+        percent("indirect", "contactos_efectivos").alias("ci_porcentaje"),
+        "total_gestiones",
+        F.col("contactos_efectivos").alias("total_contactos"),
+        F.col("compromisos").alias("total_compromisos"),
+        F.col("paid").alias("total_pagos_efectivos"),
     )
 
 
-def _paid_promise_days(payments: DataFrame) -> DataFrame:
-    days = payments.select(plain_integer(F.col("cod_luna")), "id_archivo_asignacion", "fecha_compromiso")
-    return days.toDF("cod_luna", "archivo_cartera", "fecha_gestion").distinct()
-
-
-def _with_paid_promises(contacts: DataFrame, payments: DataFrame) -> DataFrame:
-    """Mark the calls made on a day for which the client had promised one of its payments to that portfolio."""
-    days = _paid_promise_days(payments)
-    return lookup_join(contacts, days.withColumn("_paid", F.lit(True)), days.columns)
+def _with_paid_promises(contact_days: DataFrame, payments: DataFrame) -> DataFrame:
+    """Mark the days for which the client had promised one of its payments to that portfolio."""
+    key = ["cod_luna", "archivo_cartera", "fecha_gestion"]
+    promised = payments.select(plain_integer(F.col("cod_luna")), "id_archivo_asignacion", "fecha_compromiso", F.lit(True))
+    return contact_days.join(promised.toDF(*key, "is_paid").distinct(), key, "left")
 
 
 def _in_months(indicators: DataFrame, months: Sequence[date]) -> DataFrame:

@@ -42,8 +42,8 @@ def attribution_summary(payments: DataFrame) -> DataFrame:
         *_count_each("categoria_efectividad", EFFECTIVENESS_CLASSES, classes),
         _mean_score(),
         F.avg("dias_entre_gestion_y_pago").alias("dias_promedio"),
-        percent(F.count_if("tiene_gestion_previa"), F.count("*")).alias("pct_con_gestion_previa"),
-        percent(F.count_if("es_pago_con_pdp"), F.count("*")).alias("pct_con_pdp"),
+        percent("count_if(tiene_gestion_previa)", "count(*)").alias("pct_con_gestion_previa"),
+        percent("count_if(es_pago_con_pdp)", "count(*)").alias("pct_con_pdp"),
     )
 
 
@@ -53,7 +53,7 @@ def portfolio_effectiveness(payments: DataFrame) -> DataFrame:
         *_totals(),
         _mean_score(),
         F.count_if(F.col("categoria_efectividad") == "ALTA").alias("alta_efectividad"),
-        percent(F.count_if("tiene_gestion_previa"), F.count("*")).alias("pct_con_gestion"),
+        percent("count_if(tiene_gestion_previa)", "count(*)").alias("pct_con_gestion"),
     )
 
 
@@ -64,8 +64,7 @@ def lag_distribution(payments: DataFrame) -> DataFrame:
     bands = payments.withColumn("rango_dias", label).groupBy("rango_dias")
     position = F.array_position(F.lit([NO_LAG, *LAG_LIMITS, LONG_LAG]), F.col("rango_dias"))
     totals = bands.agg(position.alias("orden"), *_totals("cantidad_pagos"), _mean_score())
-    all_payments = F.sum("cantidad_pagos").over(Window.partitionBy())
-    return totals.withColumn("porcentaje_del_total", percent("cantidad_pagos", all_payments))
+    return totals.withColumn("porcentaje_del_total", percent("cantidad_pagos", "sum(cantidad_pagos) OVER ()"))
 
 
 def unmatched(received: DataFrame, bills: DataFrame, assignments: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dunlin.functions.numbers import MICROS, exact_mean, percent, to_micros
+from dunlin.functions.numbers import exact_mean, exact_sum, percent, sums
 from dunlin.functions.text import listing
 from dunlin.operators.joins import lookup_join
 
@@ -68,38 +68,37 @@ def _of_cases(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.selectExpr("string(cod_luna) AS cod_luna", "archivo_cartera AS archivo", *columns)
 
 
-def manageability(cases: DataFrame, debts: DataFrame, contacts: DataFrame) -> DataFrame:
+def manageability(cases: DataFrame, debts: DataFrame, contact_days: DataFrame) -> DataFrame:
     """Cases, cases with debt, and measurable calls and money by portfolio type, due category and measurability."""
     evidence = _stack(
-        cases.select(*CASE, "tipo_cartera", "categoria_vencimiento"),
-        _of_cases(debts.filter("es_gestionable"), "es_medible", "monto_medible")
-        .groupBy(*CASE)
-        .agg(F.bool_or("es_medible").alias("es_medible"), F.sum(to_micros("monto_medible")).alias("micros")),
-        # Every call within a portfolio is measurable.
-        _of_cases(contacts.filter("tiene_asignacion").groupBy("cod_luna", "archivo_cartera").count(), "count"),
+        _of_cases(debts.filter("es_gestionable"), "es_medible", "monto_medible"),
+        _of_cases(contact_days.filter("tiene_asignacion"), "total_gestiones"),
+    )
+    per_case = evidence.groupBy(*CASE).agg(
+        F.bool_or("es_medible").alias("any_measurable"), exact_sum("monto_medible").alias("amount"), *sums("total_gestiones")
     )
-    per_case = evidence.groupBy(*CASE).agg(*(F.max(name).alias(name) for name in evidence.columns if name not in CASE))
     return (
-        per_case.filter("tipo_cartera IS NOT NULL")
-        .groupBy("tipo_cartera", "categoria_vencimiento", F.expr("es_medible IS TRUE AS es_medible"))
+        cases.join(per_case, CASE, "left")
+        .groupBy("tipo_cartera", "categoria_vencimiento", F.expr("any_measurable IS TRUE AS es_medible"))
         .agg(
             F.count("*").alias("clientes_asignados"),
-            F.count("micros").alias("clientes_con_deuda"),
-            F.sum(F.zeroifnull("count")).alias("gestiones_medibles"),
-            (F.sum(F.zeroifnull("micros")) / MICROS).alias("monto_medible"),
+            F.count("any_measurable").alias("clientes_con_deuda"),
+            # Every call within a portfolio is measurable.
+            F.sum(F.zeroifnull("total_gestiones")).alias("gestiones_medibles"),
+            exact_sum("amount").alias("monto_medible"),
         )
     )
 
 
-def funnel(cases: DataFrame, debts: DataFrame, contacts: DataFrame, payments: DataFrame) -> DataFrame:
+def funnel(cases: DataFrame, debts: DataFrame, contact_days: DataFrame, payments: DataFrame) -> DataFrame:
     """How many of each portfolio's clients had debt, were called, were reached, promised and paid."""
     events = _stack(
         _of_cases(debts.filter("es_gestionable"), "true AS con_deuda", "es_medible AS medibles"),
         _of_cases(
-            contacts.filter("tiene_asignacion"),
+            contact_days.filter("tiene_asignacion"),
             "true AS gestionados",
-            "es_contacto_efectivo AS contactados",
-            "es_compromiso AS con_compromiso",
+            "contactos_efectivos > 0 AS contactados",
+            "compromisos > 0 AS con_compromiso",
         ),
         payments.filter("monto_pagado > 0").selectExpr("cod_luna", "id_archivo_asignacion AS archivo", "true AS con_pago"),
     )
@@ -116,7 +115,7 @@ def funnel(cases: DataFrame, debts: DataFrame, contacts: DataFrame, payments: Da
     )
 
 
-def daily_coverage(cases: DataFrame, contacts: DataFrame, today: date) -> DataFrame:
+def daily_coverage(cases: DataFrame, contact_days: DataFrame, today: date) -> DataFrame:
     """For every day of every campaign, how many of its clients were called that day and how many so far."""
     campaigns = cases.groupBy("archivo", "fecha_asignacion").agg(
         F.count("*").alias("clientes_asignados"), F.least(F.max("fecha_cierre"), F.lit(today)).alias("last_day")
@@ -125,13 +124,14 @@ def daily_coverage(cases: DataFrame, contacts: DataFrame, today: date) -> DataFr
         "archivo", "clientes_asignados", "posexplode(sequence(fecha_asignacion, last_day)) AS (offset, fecha)"
     )
     client_days = (
-        contacts.filter("tiene_asignacion")
+        contact_days.filter("tiene_asignacion")
+        .repartition("cod_luna")
         .groupBy("cod_luna", F.col("archivo_cartera").alias("archivo"), F.col("fecha_gestion").alias("fecha"))
-        .count()
+        .agg(F.sum("total_gestiones").alias("gestiones"))
         .withColumn("is_first", F.col("fecha") == F.min("fecha").over(Window.partitionBy(*CASE)))
     )
     activity = client_days.groupBy("archivo", "fecha").agg(
-        F.sum("count").alias("gestiones"), F.count("*").alias("clientes_dia"), F.count_if("is_first").alias("new_clients")
+        *sums("gestiones"), F.count("*").alias("clientes_dia"), F.count_if("is_first").alias("new_clients")
     )
     called_so_far = F.sum("new_clients").over(Window.partitionBy("archivo").orderBy("fecha"))
     return (

@@ -6,17 +6,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from dunlin.functions.dates import EVERYTHING, Period
-from dunlin.plans.facts import open_facts
+from dunlin.plans.facts import Facts, open_facts
 from dunlin.reports import calendar, calls, contacts, debts, kpi, payments, portfolios, reach, recovery
 from dunlin.settings import DEFAULTS, Settings
 from dunlin.sources.warehouse import Warehouse
 from dunlin.stages.calls import align_feeds
 
 
+def _dashboard_days(facts: Facts) -> DataFrame:
+    return facts.contact_days(*kpi.outcome_totals(), period=kpi.horizon(facts.today))
+
+
 def kpi_due_buckets(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Seven indicators per portfolio type, due bucket, day and channel; also offered to SQL under this name."""
     facts = open_facts(spark, source_dir, settings)
-    indicators = kpi.due_bucket_indicators(facts.contacts, facts.payments, settings.today)
+    indicators = kpi.due_bucket_indicators(_dashboard_days(facts), facts.payments)
     indicators.createOrReplaceTempView("kpi_due_buckets")
     return indicators
 
@@ -35,13 +39,13 @@ def kpi_current_month(
 
 def kpi_contactability_pivot(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """This month's best contactability per due bucket, with one column per portfolio type."""
-    indicators = kpi.due_bucket_indicators(open_facts(spark, source_dir, settings).contacts, None, settings.today)
+    indicators = kpi.due_bucket_indicators(_dashboard_days(open_facts(spark, source_dir, settings)))
     return kpi.contactability_chart(indicators, settings.today)
 
 
 def kpi_portfolio_month(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Mean indicators and control totals per portfolio type and month."""
-    indicators = kpi.due_bucket_indicators(open_facts(spark, source_dir, settings).contacts, None, settings.today)
+    indicators = kpi.due_bucket_indicators(_dashboard_days(open_facts(spark, source_dir, settings)))
     return kpi.monthly_summary(indicators)
 
 
@@ -81,19 +85,19 @@ def portfolio_overlap(spark: SparkSession, source_dir: str, settings: Settings =
 def manageability_report(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Assigned clients, those with debt, and measurable calls and money by portfolio type and due category."""
     facts = open_facts(spark, source_dir, settings)
-    return portfolios.manageability(facts.cases, facts.debts, facts.contacts)
+    return portfolios.manageability(facts.cases, facts.debts, facts.contact_days())
 
 
 def collection_funnel(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each portfolio's clients through the states assigned, with debt, called, reached, promised and paid."""
     facts = open_facts(spark, source_dir, settings)
-    return portfolios.funnel(facts.cases, facts.debt_sightings(), facts.contacts, facts.traced_payments)
+    return portfolios.funnel(facts.cases, facts.debt_sightings(), facts.contact_days(), facts.traced_payments)
 
 
 def portfolio_daily_coverage(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every day of a campaign, how many of its clients were called that day and so far."""
     facts = open_facts(spark, source_dir, settings)
-    return portfolios.daily_coverage(facts.cases, facts.contacts, settings.today)
+    return portfolios.daily_coverage(facts.cases, facts.contact_days(), settings.today)
 
 
 def debt_daily_dashboard(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -216,19 +220,19 @@ def approx_client_reach(
 
 def contact_daily_metrics(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Staged contacts per day: clients reached by each channel, measurable calls and calls without a portfolio."""
-    return contacts.daily_metrics(open_facts(spark, source_dir, settings).contact_days)
+    return contacts.daily_metrics(open_facts(spark, source_dir, settings).measured_contact_days)
 
 
 def contact_portfolio_activity(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Calls, clients and promises per portfolio and channel, and those that fall outside any portfolio."""
-    return contacts.portfolio_activity(open_facts(spark, source_dir, settings).contacts)
+    return contacts.portfolio_activity(open_facts(spark, source_dir, settings).contact_days())
 
 
 def top_clients_by_month(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, limit: int = 10
 ) -> DataFrame:
     """The best-ranked clients of every portfolio, channel and month."""
-    return contacts.top_clients(open_facts(spark, source_dir, settings).contact_days, limit)
+    return contacts.top_clients(open_facts(spark, source_dir, settings).contact_days(), limit)
 
 
 def payment_attribution_summary(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

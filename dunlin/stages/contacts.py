@@ -5,8 +5,6 @@ partial aggregate, and a client has no more of them than the calendar has days,
 group from there on. The calls themselves meet the result in a single join.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from dunlin.functions.numbers import MICROS, percent, to_micros
 from dunlin.functions.text import plain_integer
 from dunlin.operators.groups import number_rows
 from dunlin.operators.joins import join_on, lookup_join
-from dunlin.operators.sizing import is_light
+from dunlin.operators.sizing import broadcast_if_small, is_light
 from dunlin.sources.scratch import materialize
 from dunlin.stages.assignments import NO_DUE_DATE
 from dunlin.stages.calendar import in_force
@@ -40,17 +38,8 @@ PORTFOLIO_DEFAULTS = {
 LEAGUE = ["archivo_cartera", "canal_origen", "mes"]
 
 
-def calls_by_portfolio(calls: DataFrame, cases: DataFrame) -> DataFrame:
-    """Repeat each call for every portfolio in force for its client on its day; without any, keep it once."""
-    return _by_portfolio(calls, cases, lookup_join)
-
-
-def days_by_portfolio(client_days: DataFrame, cases: DataFrame) -> DataFrame:
-    """`calls_by_portfolio` for rows per client and day, which aren't skewed and can stay partitioned by client."""
-    return _by_portfolio(client_days.repartition("cod_luna"), cases, join_on)
-
-
-def _by_portfolio(rows: DataFrame, cases: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+def with_portfolios(client_days: DataFrame, cases: DataFrame) -> DataFrame:
+    """Repeat each client's day for every portfolio then in force for the client; without any, keep it once."""
     portfolios = cases.withColumn("cod_luna", plain_integer(F.col("cod_luna"))).selectExpr(
         "cod_luna",
         "fecha_asignacion",
@@ -64,13 +53,13 @@ def _by_portfolio(rows: DataFrame, cases: DataFrame, join: Callable[..., DataFra
         "'CICLICA_' || lpad(string(day(fecha_vencimiento)), 2, '0') AS ciclica_vencimiento",
         "true AS tiene_asignacion",
     )
-    held = join(rows, portfolios, ["cod_luna"], where=in_force(F.col("fecha_gestion")))
+    held = join_on(client_days, broadcast_if_small(portfolios, client_days), ["cod_luna"], where=in_force(F.col("fecha_gestion")))
     defaults = {name: value for name, value in PORTFOLIO_DEFAULTS.items() if value is not None}
     return held.drop("fecha_asignacion", "fecha_cierre").fillna(defaults)
 
 
 def with_measurability(rows: DataFrame, debts: DataFrame) -> DataFrame:
-    """Add to the result of `days_by_portfolio` whether the client had debt that day, and so whether its calls count."""
+    """Add to the result of `with_portfolios` whether the client had debt that day, and so whether its calls count."""
     debt_days = debts.select(plain_integer(F.col("cod_luna")), "fecha_deuda").toDF(*CLIENT_DAY).distinct()
     assigned, indebted = F.col("tiene_asignacion"), F.isnotnull("_indebted")
     kinds = {"ASIGNACION_Y_DEUDA": assigned & indebted, "SOLO_ASIGNACION": assigned, "SOLO_DEUDA": indebted}
@@ -84,21 +73,27 @@ def with_measurability(rows: DataFrame, debts: DataFrame) -> DataFrame:
 
 def portfolio_context(calls: DataFrame, cases: DataFrame, debts: DataFrame) -> DataFrame:
     """One row per client, day with calls and portfolio then in force."""
-    return with_measurability(days_by_portfolio(calls.select(*CLIENT_DAY).distinct(), cases), debts)
+    return with_measurability(with_portfolios(calls.select(*CLIENT_DAY).distinct(), cases), debts)
 
 
-def call_days(calls: DataFrame) -> DataFrame:
+def call_days(calls: DataFrame, *more_totals: Column) -> DataFrame:
     """Totals of the calls per client, day and channel."""
-    return calls.groupBy(*CLIENT_DAY, "canal_origen").agg(*day_totals())
+    return calls.groupBy(*CLIENT_DAY, "canal_origen").agg(*day_totals(), *more_totals)
+
+
+def by_client_month(client_days: DataFrame) -> DataFrame:
+    """Add the month, and bring each client's days together for whatever is joined or totalled next."""
+    return client_days.repartition("cod_luna").withColumn("mes", month_start("fecha_gestion"))
 
 
 def day_totals() -> list[Column]:
-    """Aggregates: what the monthly figures need to know about a day's calls."""
+    """Aggregates: what monthly figures and reports need to know about a day's calls."""
     return [
         *call_counts(),
         F.sum(to_micros("monto_compromiso")).alias("micros_compromiso"),
         F.max("weight_original").alias("mejor_weight"),
         F.sum("weight_original").alias("suma_weight"),
+        F.count("weight_original").alias("con_weight"),
     ]
 
 
@@ -132,10 +127,10 @@ def stage_contacts(
         hindsight: If false, every day gets the figures and rank of its own evening instead of the month's final ones.
     """
     in_months = calls.filter(period.whole_months().holds_instant("timestamp_gestion"))
-    days = days_by_portfolio(call_days(in_months), cases).withColumn("mes", month_start("fecha_gestion"))
+    days = with_portfolios(by_client_month(call_days(in_months)), cases)
     figures = _final_figures(days) if hindsight else _figures_to_date(days, period)
     figures = with_measurability(figures.filter(period.holds("fecha_gestion")), debts)
-    successes = F.col("contactos_efectivos_mes_canal") + F.col("compromisos_mes_canal")
+    successes = "contactos_efectivos_mes_canal + compromisos_mes_canal"
     figures = figures.withColumns(
         {
             "monto_compromisos_mes_canal": F.col("micros_mes") / MICROS,
