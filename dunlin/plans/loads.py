@@ -86,7 +86,7 @@ class Loader:
             debts = stage_debts(listings, facts.assignments, facts.calendar, hindsight=self.hindsight)
             rows = _stamped(debts, F.col("fecha_proceso"))
             if period.is_everything and not file_filter:
-                outcome.changes = self.warehouse.debts.merge(rows)
+                outcome.changes = self.warehouse.debts.merge(rows, within=EVERYTHING)
             else:
                 is_current = "incoming.fecha_proceso >= stored.fecha_proceso"
                 outcome.changes = self.warehouse.debts.merge(rows, update=DEBT_UPDATE, when=is_current)

@@ -38,7 +38,7 @@ class RunLog:
         """Log the start and the end of a block. A failure is logged with its message and raised again."""
         step = {
             "stage_name": stage_name,
-            "fecha_proceso": process_date.isoformat(),
+            "fecha_proceso": process_date,
             "execution_parameters": json.dumps({"fecha_proceso": process_date, **parameters}, default=str),
         }
         started = time.monotonic()
@@ -51,13 +51,13 @@ class RunLog:
             raise
         self._append(step, outcome, time.monotonic() - started)
 
-    def _append(self, step: dict[str, str], outcome: Outcome, duration: float | None) -> None:
+    def _append(self, step: dict[str, object], outcome: Outcome, duration: float | None) -> None:
         now = datetime.now(UTC)
         entry = {
             **step,
             "log_id": str(uuid4()),
-            "registrado_el": now.isoformat(),
-            "fecha_registro": now.date().isoformat(),
+            "registrado_el": now,
+            "fecha_registro": now.date(),
             "status": outcome.status,
             "records_processed": outcome.changes.processed,
             "registros_nuevos": outcome.changes.inserted,
@@ -66,8 +66,7 @@ class RunLog:
             "message": outcome.message,
             "usuario": self.table.spark.sparkContext.sparkUser(),
         }
-        arguments = {"entry": json.dumps(entry), "schema": self.table.spec.schema}
-        self.table.append(self.table.spark.sql("SELECT inline(array(from_json(:entry, :schema)))", arguments))
+        self.table.append_row(entry)
 
 
 def describe(failure: Exception) -> str:

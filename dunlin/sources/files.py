@@ -1,4 +1,7 @@
-"""The few file-system and plan-size questions that PySpark has no public call for."""
+"""The few file-system operations and size questions that PySpark has no public call for."""
+
+from contextlib import closing
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,13 +19,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed when the application ends."""
-    file_system, path = _locate(spark, folder)
-    if file_system.exists(path):
-        raise FileExistsError(folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+class TemporaryFolder:
+    """A newly created folder that is removed on `close()`, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.location = f"{parent}/{purpose}-{uuid4().hex}"
+        self._file_system, self._path = _locate(spark, self.location)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def close(self) -> None:
+        self._file_system.cancelDeleteOnExit(self._path)
+        self._file_system.delete(self._path, True)
+
+
+def publish_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
+    """Add a small new file. It is written under a name that Spark ignores, so readers never see a part of it."""
+    (file_system, draft), (_, final) = _locate(spark, f"{folder}/_{name}"), _locate(spark, f"{folder}/{name}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(content)
+    if not file_system.rename(draft, final):
+        raise OSError(f"could not publish {folder}/{name}")
 
 
 def input_bytes(rows: DataFrame) -> int:

@@ -1,11 +1,12 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dunlin.sources.files import make_temporary_folder
+from dunlin.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -24,9 +25,7 @@ def scratch_root(spark: SparkSession) -> str:
 
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that lasts as long as the application."""
-    folder = f"{scratch_root(spark)}/{purpose}-{uuid4().hex}"
-    make_temporary_folder(spark, folder)
-    return folder
+    return TemporaryFolder(spark, scratch_root(spark), purpose).location
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,7 +33,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage like `checkpoint()`, but the copy is columnar and Spark knows its size.
     """
-    spark = rows.sparkSession
-    folder = new_scratch_folder(spark, "rows")
+    return _copy_to(new_scratch_folder(rows.sparkSession, "rows"), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a long-running application doesn't pile up copies."""
+    with closing(TemporaryFolder(rows.sparkSession, scratch_root(rows.sparkSession), "rows")) as folder:
+        yield _copy_to(folder.location, rows)
+
+
+def _copy_to(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

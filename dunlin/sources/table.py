@@ -6,16 +6,21 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from io import BytesIO
+from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dunlin.functions.dates import EVERYTHING, Period
 from dunlin.operators.merge import ACTION, INSERTED, MATCHED, merge_rows, take
 from dunlin.operators.sizing import is_light
-from dunlin.sources.files import list_names
-from dunlin.sources.scratch import materialize
+from dunlin.sources.files import list_names, publish_file
+from dunlin.sources.scratch import materialized
 
 
 @dataclass(frozen=True)
@@ -78,8 +83,11 @@ class Table:
         """The rows of a period; files of other days aren't even listed. A table never written to is empty."""
         return self._read_days(self.days(period))
 
-    def append(self, rows: DataFrame) -> None:
-        self._conform(rows).write.mode("append").partitionBy(self.spec.partition).parquet(self.path)
+    def append_row(self, row: Mapping[str, object]) -> None:
+        """Add one row as a file of its own. No job runs, so this works without executors and next to other writers."""
+        values, content = pa.Table.from_pylist([row], to_arrow_schema(self.schema)), BytesIO()
+        pq.write_table(values.drop_columns(self.spec.partition), content)
+        publish_file(self.spark, self._folder(row[self.spec.partition]), f"{uuid4()}.parquet", content.getvalue())
 
     def merge(
         self,
@@ -97,15 +105,22 @@ class Table:
             when: Condition under which a matched row is updated, as for `merge_rows`.
             within: A period that holds the batch and all rows that it matches. It spares a pass to find their days.
         """
-        days = self.days(within or EVERYTHING)
-        if days and within is None:
-            batch = materialize(self._conform(batch))
-            days = self._days_touched(batch, days)
-        if not days:
-            return self._overwrite(batch.withColumn(ACTION, F.lit(INSERTED)), [])
         if update is None:
             update = take(*(name for name in self.schema.names if name not in self.spec.keys + self.spec.insert_only))
-        return self._overwrite(merge_rows(self._read_days(days), self._conform(batch), self.spec.keys, update, when), days)
+
+        def merge_into(days: list[date], incoming: DataFrame) -> Changes:
+            if days:
+                merged = merge_rows(self._read_days(days), incoming, self.spec.keys, update, when)
+            else:
+                merged = incoming.withColumn(ACTION, F.lit(INSERTED))
+            return self._overwrite(self._grouped_by_day(merged, period), days)
+
+        period, batch = within or EVERYTHING, self._conform(batch)
+        stored_days = self.days(period)
+        if within or not stored_days:
+            return merge_into(stored_days, batch)
+        with materialized(batch) as copy:
+            return merge_into(self._days_touched(copy, stored_days), copy)
 
     def replace(self, rows: DataFrame, period: Period = EVERYTHING, where: Column | None = None) -> Changes:
         """Delete a period's rows, or those that meet a condition, and put `rows` of that period in their place."""
@@ -117,7 +132,8 @@ class Table:
             stored = self._read_days(days)
             deleted = dict(stored.filter(outdated).groupBy(partition).count().collect())
             result = result.unionByName(stored.filter(~outdated), allowMissingColumns=True)
-        return Changes(inserted=self._overwrite(result, deleted).inserted, deleted=sum(deleted.values()))
+        written = self._overwrite(self._grouped_by_day(result, period), deleted)
+        return Changes(inserted=written.inserted, deleted=sum(deleted.values()))
 
     def delete(self, period: Period, where: Column | None = None) -> Changes:
         return self.replace(self.empty(), period, where)
@@ -148,14 +164,17 @@ class Table:
             touched = touched.union(stored.join(batch.select(dated_by).distinct(), dated_by).select(partition))
         return sorted({day for (day,) in touched.distinct().collect()}.intersection(days))
 
+    def _grouped_by_day(self, rows: DataFrame, period: Period) -> DataFrame:
+        """Keep each task from writing a small file for every day. A large day is still shared among many tasks."""
+        if period.is_one_day:
+            return rows
+        if is_light(rows):
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.spec.partition)
+        return rows.hint("rebalance", self.spec.partition)
+
     def _overwrite(self, rows: DataFrame, outdated_days: Iterable[date]) -> Changes:
         """Make the rows, each marked with its `ACTION`, all that their own days and the outdated days hold."""
         partition, action = self.spec.partition, F.col(ACTION)
-        if is_light(rows):
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, partition)
-        else:
-            # Rebalancing shares a large day among many tasks, and keeps a small one in one file.
-            rows = rows.hint("rebalance", partition)
         # Measured in the writing stage, whose tasks count once even if they are retried.
         observation = Observation()
         rows = rows.observe(

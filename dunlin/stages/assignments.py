@@ -9,7 +9,6 @@ from dunlin.functions.labels import band, first_match
 from dunlin.functions.text import mentions
 from dunlin.operators.groups import number_rows
 from dunlin.operators.joins import lookup_join
-from dunlin.operators.ranking import keep_first
 from dunlin.stages.calendar import campaign_days
 
 FILE_EXTENSION = ".txt"

@@ -55,7 +55,7 @@ def with_portfolios(client_days: DataFrame, cases: DataFrame) -> DataFrame:
     )
     held = join_on(client_days, broadcast_if_small(portfolios, client_days), ["cod_luna"], where=in_force(F.col("fecha_gestion")))
     defaults = {name: value for name, value in PORTFOLIO_DEFAULTS.items() if value is not None}
-    return held.drop("fecha_asignacion", "fecha_cierre").fillna(defaults)
+    return held.drop("fecha_asignacion").fillna(defaults)
 
 
 def with_measurability(rows: DataFrame, debts: DataFrame) -> DataFrame:
@@ -73,7 +73,8 @@ def with_measurability(rows: DataFrame, debts: DataFrame) -> DataFrame:
 
 def portfolio_context(calls: DataFrame, cases: DataFrame, debts: DataFrame) -> DataFrame:
     """One row per client, day with calls and portfolio then in force."""
-    return with_measurability(with_portfolios(calls.select(*CLIENT_DAY).distinct(), cases), debts)
+    days = with_portfolios(calls.select(*CLIENT_DAY).distinct(), cases)
+    return with_measurability(days.drop("fecha_cierre"), debts)
 
 
 def call_days(calls: DataFrame, *more_totals: Column) -> DataFrame:
@@ -205,25 +206,25 @@ def _final_figures(days: DataFrame) -> DataFrame:
 def _figures_to_date(days: DataFrame, period: Period) -> DataFrame:
     """Give every day the totals up to it, and the client's rank among all clients called so far that month."""
     month = Window.partitionBy("cod_luna", *LEAGUE).orderBy("fecha_gestion")
-    running = days.withColumns({name: total.over(month) for name, total in month_totals().items()})
+    so_far = month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # A client's totals compete on every day until its next call, but only the day of the call keeps a rank.
-    until = F.least(F.date_sub(F.lead("fecha_gestion").over(month), 1), F.last_day("mes"), F.lit(period.last))
-    running = running.withColumns(
+    before_next_call = F.date_sub(F.lead("fecha_gestion").over(month), 1)
+    running = days.withColumns(
         {
-            "weight_hasta_hoy": F.col("weight_mes"),
+            **{name: total.over(so_far) for name, total in month_totals().items()},
             "_from": F.greatest("fecha_gestion", F.lit(period.first)),
-            "_until": until,
+            "_until": F.least(before_next_call, F.last_day("mes"), "fecha_cierre", F.lit(period.last)),
         }
     )
     standing = ["archivo_cartera", "canal_origen", "weight_mes", "dias_gestionado_canal_mes", "cod_luna"]
-    details = F.struct(*(name for name in running.columns if name not in [*standing, "_from", "_until"]))
+    details = [name for name in ["fecha_gestion", *PORTFOLIO_DEFAULTS, *month_totals()] if name not in standing]
     evenings = (
-        _computed_once(running.filter("_from <= _until"))
+        _computed_once(running.filter("_from <= _until").select(*standing, *details, "_from", "_until"))
         .withColumn("_evening", F.explode(F.sequence("_from", "_until")))
-        .select(*standing, "_evening", F.when(F.col("_evening") == F.col("fecha_gestion"), details).alias("_details"))
+        .select(*standing, "_evening", F.when(F.expr("_evening = fecha_gestion"), F.struct(*details)).alias("_call"))
     )
-    ranked = _ranked(evenings, ["_evening", "archivo_cartera", "canal_origen"])
-    return ranked.filter("_details IS NOT NULL").select(*standing, "ranking_cliente_canal_mes", "_details.*")
+    ranked = _ranked(evenings, ["_evening", "archivo_cartera", "canal_origen"]).filter("_call IS NOT NULL")
+    return ranked.selectExpr(*standing, "_call.*", "weight_mes AS weight_hasta_hoy", "ranking_cliente_canal_mes")
 
 
 def _ranked(standings: DataFrame, league: list[str]) -> DataFrame:

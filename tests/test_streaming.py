@@ -88,6 +88,6 @@ def test_payment_attribution(stream, facts):
 
 def test_a_table_without_its_checkpoint_is_refused(spark, warehouse, facts, tmp_path):
     rows = facts.listings.withColumns({"primera_carga": F.col("creado_el"), LAST_BATCH: F.lit(7)})
-    warehouse.table(jobs.LIVE_DEBTS).append(rows.limit(1))
+    warehouse.table(jobs.LIVE_DEBTS).merge(rows.limit(1))
     with pytest.raises(RuntimeError, match="no checkpoint"):
         jobs.merge_debts(read_feed(spark, "tran_deuda_raw", str(tmp_path / "*.parquet")), warehouse)
