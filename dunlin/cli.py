@@ -19,6 +19,7 @@ from dunlin.plans.run_log import attempts
 from dunlin.quality.suites import check_all
 from dunlin.reports.calendar import portfolios_on
 from dunlin.reports.contacts import slice_counts
+from dunlin.reports.views import register_views
 from dunlin.session import build_session
 from dunlin.settings import DEFAULTS, Settings
 from dunlin.sources.raw import RawInputs
@@ -88,8 +89,11 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, needs=["source"])
     query.add_argument("name", choices=list(named_queries()), metavar="NAME")
     query.add_argument("--first", **day, default=DEFAULTS.history_start, help="first day of the history")
-    query.add_argument("--output", help="write the whole result to this new folder instead of showing its start")
-    query.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    sql = command("sql", _sql)
+    sql.add_argument("statement")
+    for subparser in (query, sql):
+        subparser.add_argument("--output", help="write the whole result to this new folder instead of showing it")
+        subparser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
 
     for subparser in (daily, monitor, close, query):
         subparser.add_argument("--date", **day, help="default: today")
@@ -195,7 +199,16 @@ def _list(arguments: Namespace) -> None:
 def _query(arguments: Namespace) -> None:
     """Run a named query, on the warehouse if one is given and else on the raw feeds."""
     settings = Settings(arguments.today, arguments.date or arguments.today, arguments.first, arguments.warehouse)
-    result = named_queries()[arguments.name](_session(), arguments.source, settings)
+    _deliver(named_queries()[arguments.name](_session(), arguments.source, settings), arguments)
+
+
+def _sql(arguments: Namespace) -> None:
+    """Run a Spark SQL statement on the views of the warehouse."""
+    register_views(_loader(arguments).facts)
+    _deliver(_session().sql(arguments.statement), arguments)
+
+
+def _deliver(result: DataFrame, arguments: Namespace) -> None:
     if arguments.output:
         result.write.format(arguments.format).option("header", True).save(arguments.output)
     else:

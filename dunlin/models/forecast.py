@@ -32,7 +32,8 @@ def daily_collections(payments: DataFrame, cut_off: date, horizon_days: int) ->
     series = totals.groupBy("cartera").agg(
         F.min("fecha_pago").alias("since"), F.map_from_entries(F.collect_list(entry)).alias("amounts")
     )
-    days = series.filter(F.col("since") <= cut_off).withColumn("fecha", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    every_day = F.explode(F.sequence(F.lit(first), F.lit(last)))
+    days = series.filter(F.col("since") <= cut_off).withColumn("fecha", every_day)
     return days.selectExpr("cartera", "fecha", "zeroifnull(amounts[fecha]) AS monto_real")
 
 
@@ -56,4 +57,5 @@ def _effect(kind_of_day: Column, known: Column) -> Column:
     """How much more than fitted so far was observed on the known days of the same kind."""
     fitted, same_kind = F.sum(F.when(known, F.col("monto_previsto"))), Window.partitionBy(kind_of_day)
     prior = fitted.over(Window.partitionBy()) * EFFECT_SHRINKAGE
-    return F.coalesce(F.try_divide(F.sum("observed").over(same_kind) + prior, fitted.over(same_kind) + prior), F.lit(1.0))
+    ratio = F.try_divide(F.sum("observed").over(same_kind) + prior, fitted.over(same_kind) + prior)
+    return F.coalesce(ratio, F.lit(1.0))

@@ -68,7 +68,8 @@ def _account_history(facts: Facts) -> DataFrame:
         F.sum("monto_exigible").alias("amount"),
         F.count("monto_exigible").alias("listings"),
     )
-    first_paid = facts.received_payments.filter("monto_pagado > 0").groupBy("nro_documento").agg(F.min("fecha_pago").alias("paid_on"))
+    payments = facts.received_payments.filter("monto_pagado > 0")
+    first_paid = payments.groupBy("nro_documento").agg(F.min("fecha_pago").alias("paid_on"))
     paid = (
         lookup_join(bill_accounts(facts.listings), first_paid, ["nro_documento"], "inner")
         .groupBy("cod_cuenta", F.expr("greatest(paid_on + 1, primera_carga) AS known_from"))

@@ -34,11 +34,9 @@ class SegmentModel:
     def fit(cls, behaviour: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> SegmentModel:
         """Cluster the distinct count profiles, each weighted by its clients, of which there are far fewer."""
         profiles = materialize(behaviour.groupBy(*BEHAVIOUR).count())
-        moments = behaviour.select(
-            F.array(*(F.zeroifnull(F.avg(F.log1p(name))) for name in BEHAVIOUR)),
-            F.array(*(F.expr(f"if(min({name}) < max({name}), 1 / stddev_pop(log1p({name})), 0)") for name in BEHAVIOUR)),
-        )
-        model = cls(*moments.first(), centres=[[0.0] * len(BEHAVIOUR)])
+        means = (F.zeroifnull(F.avg(F.log1p(name))) for name in BEHAVIOUR)
+        scales = (F.when(F.min(name) < F.max(name), 1 / F.stddev_pop(F.log1p(name))).otherwise(0) for name in BEHAVIOUR)
+        model = cls(*behaviour.select(F.array(*means), F.array(*scales)).first(), centres=[[0.0] * len(BEHAVIOUR)])
         if not any(model.scales):
             return model
         points = model._scaled(profiles).select(array_to_vector("point").alias("features"), "count")

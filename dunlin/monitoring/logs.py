@@ -38,7 +38,8 @@ def unify_logs(log_a: DataFrame, log_b: DataFrame) -> DataFrame:
     """The rows of both log shapes under the same columns and stage names. This library's own log has shape B."""
     both = _as_shape_b(log_a).withColumn("origen", F.lit("A")).union(log_b.select(*_SHAPE_B, F.lit("B")))
     both = both.withColumn("stage_name", F.regexp_replace(F.upper("stage_name"), "^STAGE_", ""))
-    fields = (_parameter("execution_parameters", name).alias(name) for name in ["modo_ejecucion", "archivos_detectados"])
+    names = ["modo_ejecucion", "archivos_detectados"]
+    fields = (_parameter("execution_parameters", name).alias(name) for name in names)
     return both.select("origen", *_SHAPE_B[:-1], *fields)
 
 

@@ -41,10 +41,11 @@ def _with_smallest(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node that it knows."""
-    return _with_smallest(_both_ways(edges)).filter("neighbour > node").selectExpr("neighbour AS node", "smallest AS neighbour")
+    to_larger = _with_smallest(_both_ways(edges)).filter("neighbour > node")
+    return to_larger.selectExpr("neighbour AS node", "smallest AS neighbour")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    moved = _with_smallest(edges).selectExpr("if(neighbour = smallest, node, neighbour) AS node", "smallest AS neighbour")
-    return moved.distinct()
+    moved = "if(neighbour = smallest, node, neighbour)"
+    return _with_smallest(edges).selectExpr(f"{moved} AS node", "smallest AS neighbour").distinct()

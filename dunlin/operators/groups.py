@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dunlin.operators.joins import VALID_UNTIL, as_of_terms, join_on, lookup_join
 from dunlin.operators.ranking import Ordering
-from dunlin.operators.sizing import crowded_group_rows, is_light
+from dunlin.operators.sizing import crowded_group_rows, is_light, materialize_if_large
 from dunlin.sources.scratch import materialize
 
 # Rows that the size estimate draws from the smallest group that can count as crowded.
@@ -32,7 +32,7 @@ class Groups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None) -> Groups:
-        """Group the rows. `sized_by` may give rows with the same keys and similar group sizes that cost less to read."""
+        """Group the rows. `sized_by` may give cheaper rows with the same keys and similar group sizes."""
         keys = list(keys)
         hashes = _crowded_hashes(rows if sized_by is None else sized_by, keys)
         if not hashes:
@@ -55,6 +55,12 @@ class Groups:
         crowded = None if self.crowded is None else _number_by_ranges(self.crowded, keys, order, name)
         return Groups(self.keys, self.ordinary.withColumn(name, position), crowded)
 
+    def with_running_sum(self, name: str, value: str, order: Ordering) -> Groups:
+        """Add the total of a column over each row and those before it. The order must leave no ties."""
+        so_far = F.sum(value).over(Window.partitionBy(*self.keys).orderBy(*order))
+        crowded = None if self.crowded is None else _sum_by_ranges(self.crowded, self.keys, order, value, name)
+        return Groups(self.keys, self.ordinary.withColumn(name, so_far), crowded)
+
     def with_aggregates(self, aggregates: Mapping[str, Column]) -> Groups:
         """Add aggregates of each whole group to all of its rows."""
         group = Window.partitionBy(*self.keys)
@@ -79,7 +85,12 @@ class Groups:
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Ordering, name: str, sized_by: DataFrame | None = None
 ) -> DataFrame:
-    """`row_number()` per non-null key as a bigint column, for groups of any size."""
+    """`row_number()` per non-null key as a bigint column, for groups of any size.
+
+    Without `sized_by`, a large input is written out first, since finding its crowded groups reads it once more.
+    """
+    if sized_by is None:
+        rows = materialize_if_large(rows)
     return Groups.of(rows, keys, sized_by).numbered(name, order).rows
 
 
@@ -115,3 +126,13 @@ def _number_by_ranges(rows: DataFrame, keys: list[str], order: Ordering, name: s
     shifts = extents.select(*keys, "_range", (rows_so_far - F.col("_last")).alias("_shift"))
     shifted = join_on(placed, F.broadcast(shifts), [*keys, "_range"])
     return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+
+
+def _sum_by_ranges(rows: DataFrame, keys: list[str], order: Ordering, value: str, name: str) -> DataFrame:
+    """As `_number_by_ranges`, for a running sum."""
+    placed = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    totals = placed.groupBy(*keys, "_range").agg(F.sum(value).alias("_total"))
+    before = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("_total")
+    shifted = join_on(placed, F.broadcast(totals.withColumn("_before", before)), [*keys, "_range"])
+    in_range = F.sum(value).over(Window.partitionBy(*keys, "_range").orderBy(*order))
+    return shifted.select(*rows.columns, (F.col("_before") + in_range).alias(name))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dunlin.sources.files import broadcast_limit, input_bytes
+from dunlin.sources.scratch import materialize
 
 LIGHT_INPUT_BYTES = "spark.dunlin.lightInputBytes"
 CROWDED_GROUP_ROWS = "spark.dunlin.crowdedGroupRows"
@@ -13,6 +14,11 @@ def is_light(rows: DataFrame) -> bool:
     return input_bytes(rows) < int(rows.sparkSession.conf.get(LIGHT_INPUT_BYTES, str(16 * 2**20)))
 
 
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Rows that are cheap to read several times."""
+    return rows if is_light(rows) else materialize(rows)
+
+
 def crowded_group_rows(spark: SparkSession) -> int:
     """The number of rows below which a group is never worth spreading over several tasks."""
     return int(spark.conf.get(CROWDED_GROUP_ROWS, "250000"))

@@ -41,12 +41,11 @@ def refresh_calendar(
 
     By default that is all of them; else one file, or those created recently, for example within the last hour.
     """
-    now = datetime.now(UTC)
     if file_name is not None:
         entered = entered.filter(F.col("archivo") == file_name)
     if created_within is not None:
-        entered = entered.filter(F.col("fecha_creacion") >= now - created_within)
-    return table.merge(derive_calendar(entered, today).withColumn("fecha_actualizacion", F.lit(now))).processed
+        entered = entered.filter(F.col("fecha_creacion") >= datetime.now(UTC) - created_within)
+    return table.merge(derive_calendar(entered, today)).processed
 
 
 def register_file(table: Table, portfolio: PortfolioFile, today: date) -> bool:

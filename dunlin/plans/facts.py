@@ -122,9 +122,11 @@ class StagedFacts(Facts):
 
     @cached_property
     def calendar(self) -> DataFrame:
-        """The stored calendar once there is one, so that files added or closed there take effect."""
-        stored = self.warehouse.calendar
-        return stored.read() if stored.days() else self.raw["calendario"]
+        """Each file as last edited, be that in the feed or in the stored calendar."""
+        fed, stored = self.raw["calendario"], self.warehouse.calendar
+        if not stored.days():
+            return fed
+        return keep_first(fed.union(stored.read().select(*fed.columns)), ["archivo"], [F.desc("fecha_actualizacion")])
 
     @cached_property
     def assignments(self) -> DataFrame:

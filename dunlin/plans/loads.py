@@ -68,9 +68,12 @@ class Loader:
                 # As literals, the day's few names reach the scan, which then skips the other deliveries.
                 names = [name for (name,) in calendar.select(delivered_name()).collect()]
                 deliveries = deliveries.filter(F.col("archivo").isin(names))
+                outcome.message = ", ".join(sorted(names)) or "no portfolio opens on this date"
             rows = _stamped(stage_assignments(deliveries, calendar, self.today), process_date)
-            is_full = period.is_everything and not file_filter
-            outcome.changes = self.warehouse.assignments.merge(rows, update=None if is_full else ASSIGNMENT_UPDATE)
+            if _is_full(period, file_filter):
+                outcome.changes = self.warehouse.assignments.merge(rows, within=EVERYTHING)
+            else:
+                outcome.changes = self.warehouse.assignments.merge(rows, update=ASSIGNMENT_UPDATE)
         return outcome.changes
 
     def debts(self, period: Period = EVERYTHING, *, file_filter: str | None = None) -> Changes:
@@ -85,7 +88,7 @@ class Loader:
                 listings = listings.filter(F.col("archivo").contains(file_filter))
             debts = stage_debts(listings, facts.assignments, facts.calendar, hindsight=self.hindsight)
             rows = _stamped(debts, F.col("fecha_proceso"))
-            if period.is_everything and not file_filter:
+            if _is_full(period, file_filter):
                 outcome.changes = self.warehouse.debts.merge(rows, within=EVERYTHING)
             else:
                 is_current = "incoming.fecha_proceso >= stored.fecha_proceso"
@@ -140,7 +143,7 @@ class Loader:
 
     def step(self, stage_name: str, period: Period, **parameters: object) -> AbstractContextManager[Outcome]:
         """Log a block as work on a period."""
-        mode = "FULL" if period.is_everything and not parameters.get("archivo_filter") else "INCREMENTAL"
+        mode = "FULL" if _is_full(period, parameters.get("archivo_filter")) else "INCREMENTAL"
         log = RunLog(self.warehouse.run_log)
         return log.step(stage_name, period.last or self.today, modo_ejecucion=mode, desde=period.first, **parameters)
 
@@ -163,6 +166,10 @@ def with_last_action(staged: DataFrame, since: datetime) -> DataFrame:
     return staged.withColumn("accion", first_match(actions, "INTACTO"))
 
 
+def _is_full(period: Period, file_filter: str | None) -> bool:
+    return period.is_everything and not file_filter
+
+
 def _on_channel(channel: str | None) -> Column:
     return F.col("canal_origen").isin(selected_channels(channel))
 

@@ -32,7 +32,7 @@ def calendar_derive(
     created_within: timedelta | None = None,
 ) -> DataFrame:
     """Store the campaign calendar with each portfolio's business-day spans, date fields, type and state."""
-    entered = RawInputs(spark, source_dir)["calendario"]
+    entered = open_facts(spark, source_dir, settings).calendar
     table = Warehouse.open(spark, settings.warehouse_dir).calendar
     written = refresh_calendar(table, entered, settings.today, file_name=file_name, created_within=created_within)
     logger.info("derived %d calendar rows", written)

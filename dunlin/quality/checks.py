@@ -65,13 +65,16 @@ def evaluate(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     for check in grouped:
         measured = measured.groupBy(*check.per).agg(*totals)
         measured = measured.withColumn(check.name, (F.col(check.name) != 1).cast("long"))
-    results = [(F.lit(check.name), check.violations(F.zeroifnull(check.name)), F.lit(check.tolerated)) for check in checks]
-    stacked = F.stack(F.lit(len(checks)), *(value for result in results for value in result))
+    results = measured.agg(*totals).select(F.inline(F.array(*map(_result, checks))))
     verdict = band(F.col("violaciones"), {PASS: 0, WARN: F.col("tolerated")}, FAIL)
-    return (
-        measured.agg(*totals)
-        .select(stacked.alias("test_name", "violaciones", "tolerated"))
-        .select("test_name", "violaciones", verdict.alias("resultado"))
+    return results.select("test_name", "violaciones", verdict.alias("resultado"))
+
+
+def _result(check: Check) -> Column:
+    return F.struct(
+        F.lit(check.name).alias("test_name"),
+        check.violations(F.zeroifnull(check.name)).alias("violaciones"),
+        F.lit(check.tolerated).alias("tolerated"),
     )
 
 

@@ -9,6 +9,7 @@ from dunlin.functions.dates import Period, utc_day, utc_hour, weekday_name
 from dunlin.functions.labels import first_match
 from dunlin.functions.numbers import WIDE_INTEGER, exact_mean, exact_sum, money_sum, percent, reaches, sums
 from dunlin.functions.text import is_integer
+from dunlin.operators.groups import Groups, number_rows
 from dunlin.operators.joins import lookup_join
 from dunlin.sources.scratch import materialize
 from dunlin.stages.calls import AGENT, BOT, CHANNELS, CLIENT_DAY, SIMULTANEOUS_ORDER, call_counts
@@ -52,8 +53,8 @@ def operator_ranking(calls: DataFrame) -> DataFrame:
         .agg(*call_counts(), money_sum("monto_compromiso").alias("monto_compromisos"))
         .withColumn("efectividad", percent("contactos_efectivos", "total_gestiones"))
     )
-    day = Window.partitionBy("fecha_gestion").orderBy(F.desc("efectividad"), F.desc("total_gestiones"), "operador_final")
-    return agents.withColumn("posicion", F.row_number().over(day).cast("long"))
+    order = [F.desc("efectividad"), F.desc("total_gestiones"), "operador_final"]
+    return number_rows(agents, ["fecha_gestion"], order, "posicion")
 
 
 def promises_by_hour(calls: DataFrame) -> DataFrame:
@@ -183,11 +184,16 @@ def weight_scale(calls: DataFrame) -> DataFrame:
 
     `merit` is that share times both channels' totals. It is a whole number, so shares compare exactly.
     """
-    histogram = calls.filter("weight_original IS NOT NULL").groupBy("canal_origen", "weight_original").count()
-    channel = Window.partitionBy("canal_origen")
-    at_most, total = F.sum("count").over(channel.orderBy("weight_original")), F.sum("count").over(channel)
-    other_total = F.greatest(F.sum("count").over(Window.partitionBy()) - total, F.lit(1))
-    return histogram.select(
+    weighed = calls.filter("weight_original IS NOT NULL")
+    histogram = materialize(weighed.groupBy("canal_origen", "weight_original").count())
+    channels = (
+        Groups.of(histogram, ["canal_origen"])
+        .with_running_sum("at_most", "count", ["weight_original"])
+        .with_aggregates({"total": F.sum("count")})
+    )
+    at_most, total = F.col("at_most"), F.col("total")
+    other_total = F.greatest(histogram.agg(F.sum("count")).scalar() - total, F.lit(1))
+    return channels.rows.select(
         "canal_origen",
         "weight_original",
         (at_most / total).alias("weight_normalizado"),
@@ -197,7 +203,7 @@ def weight_scale(calls: DataFrame) -> DataFrame:
 
 def best_across_channels(calls: DataFrame) -> DataFrame:
     """Each client's best call of the day once bot and agent weights are put on one percentile scale."""
-    scaled = lookup_join(calls, materialize(weight_scale(calls)), ["canal_origen", "weight_original"], "inner")
+    scaled = lookup_join(calls, weight_scale(calls), ["canal_origen", "weight_original"], "inner")
     call = ["canal_origen", "timestamp_gestion", "weight_original", "weight_normalizado"]
     best = F.max_by(F.struct(*call), F.struct("merit", -F.unix_micros("timestamp_gestion"), "canal_origen"))
     days = scaled.groupBy(*CLIENT_DAY).agg(best.alias("best"), F.count("*").alias("candidatos"))

@@ -1,12 +1,10 @@
 """Reports on the debts and the files that list them."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import month_start, utc_day
-from dunlin.functions.labels import first_match, is_true
+from dunlin.functions.labels import first_match
 from dunlin.functions.numbers import exact_sum, money_sum, percent, reaches
 from dunlin.functions.text import listing
 from dunlin.stages.contacts import NO_PORTFOLIO
@@ -162,62 +160,15 @@ def unmeasured_accounts(debts: DataFrame, listings: DataFrame) -> DataFrame:
     return accounts.filter("NOT measured").drop("measured").withColumn("motivo", reason)
 
 
-def spells(listings: DataFrame, today: date) -> DataFrame:
-    """Each account's unbroken runs of file days on which it was listed. A day without any file breaks nothing.
-
-    Every bill is first reduced to its own runs, and equal runs of an account's bills are counted as one. What the
-    account's window then sees is bounded by the calendar, however many bills it has.
-    """
-    listed = listings.filter(F.col("con_patron") & (F.col("fecha_deuda") <= today))
-    file_days = listed.agg(F.sort_array(F.collect_set("fecha_deuda"))).scalar()
-    runs = _bill_runs(listed, file_days).groupBy("cod_cuenta", "first", "last", "previous_last").count()
-    account = Window.partitionBy("cod_cuenta").orderBy("first", "last", "previous_last")
-    covered_until = F.max("last").over(account.rowsBetween(Window.unboundedPreceding, -1))
-    begins_spell = ~is_true(F.col("first") <= covered_until + 1)
-    runs = runs.withColumn("start", F.when(begins_spell, F.col("first"))).withColumn("start", F.max("start").over(account))
-    # A bill that returns within a spell is counted with its first run only.
-    is_new = ~is_true(F.col("previous_last") >= F.col("start"))
-    merged = runs.groupBy("cod_cuenta", "start").agg(
-        F.max("last").alias("end"), F.sum(F.when(is_new, F.col("count"))).alias("documentos")
-    )
-    in_time = Window.partitionBy("cod_cuenta").orderBy("start")
-    number = F.row_number().over(in_time).cast("long")
-    states = {"ACTIVA": F.col("end") == F.size("file_days"), "INACTIVA": F.lead("start").over(in_time).isNotNull()}
-    return merged.withColumn("file_days", file_days).select(
-        "cod_cuenta",
-        number.alias("secuencia"),
-        F.expr("element_at(file_days, start) AS desde"),
-        F.expr("element_at(file_days, end) AS hasta"),
-        F.expr("end - start + 1L AS dias_listada"),
-        "documentos",
-        (number > 1).alias("es_reactivacion"),
-        first_match(states, "CERRADA").alias("estado_deuda"),
-    )
-
-
-def _bill_runs(listed: DataFrame, file_days: Column) -> DataFrame:
-    """Each bill's runs, as positions in the array of file days: `first`, `last`, and the end of the run before."""
-    positions = listed.withColumn("position", F.array_position(file_days, F.col("fecha_deuda")).cast("int"))
-    bills = positions.groupBy("cod_cuenta", "nro_documento").agg(F.sort_array(F.collect_set("position")).alias("days"))
-    edges = bills.selectExpr(
-        "cod_cuenta",
-        "filter(days, (day, i) -> get(days, i - 1) IS DISTINCT FROM day - 1) AS firsts",
-        "filter(days, (day, i) -> get(days, i + 1) IS DISTINCT FROM day + 1) AS lasts",
-    )
-    runs = edges.selectExpr("cod_cuenta", "lasts", "posexplode(firsts) AS (run, first)")
-    return runs.selectExpr("cod_cuenta", "first", "lasts[run] AS last", "get(lasts, run - 1) AS previous_last")
-
-
 def amount_quantiles(debts: DataFrame, percentiles: tuple[int, ...] = PERCENTILES) -> DataFrame:
     """Approximate quantiles of the listed amounts per month and portfolio type, from mergeable summaries."""
-    shares = [percentile / 100 for percentile in percentiles]
+    amounts = F.percentile_approx("monto_exigible", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
     groups = (
         debts.filter("monto_exigible IS NOT NULL")
         .fillna({"tipo_cartera": NO_PORTFOLIO})
         .groupBy(month_start("fecha_deuda").alias("mes"), "tipo_cartera")
-        .agg(F.count("*").alias("deudas"), F.percentile_approx("monto_exigible", shares, QUANTILE_ACCURACY).alias("amounts"))
+        .agg(F.count("*").alias("deudas"), amounts.alias("amounts"))
     )
     quantiles = F.explode(F.map_from_arrays(F.lit(list(percentiles)).cast("array<long>"), "amounts"))
-    return groups.select("*", quantiles.alias("percentil", "monto")).select(
-        "mes", "tipo_cartera", "percentil", "deudas", "monto"
-    )
+    rows = groups.select("*", quantiles.alias("percentil", "monto"))
+    return rows.select("mes", "tipo_cartera", "percentil", "deudas", "monto")

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import Period, month_start
 from dunlin.functions.labels import band
 from dunlin.functions.numbers import exact_mean, percent, rounded_ratio, sums
 from dunlin.functions.text import plain_integer
+from dunlin.plans.facts import Facts
 
 HORIZON_DAYS = 90
 
@@ -29,22 +30,19 @@ CHART_LINES = {
 }
 
 
-def horizon(today: date) -> Period:
-    return Period(first=today - timedelta(HORIZON_DAYS))
-
-
-def outcome_totals() -> list[Column]:
-    """Aggregates: what the indicators need to know about a day's calls besides its usual totals."""
+def dashboard_days(facts: Facts) -> DataFrame:
+    """The contact days of the last 90 days, with the further counts that the indicators need."""
     direct, indirect = (f"nivel_1 RLIKE '{outcomes}'" for outcomes in (DIRECT_OUTCOMES, INDIRECT_OUTCOMES))
-    return [
+    return facts.contact_days(
         F.expr("count_if(es_contacto_efectivo OR es_compromiso) AS useful"),
         F.expr(f"count_if(es_contacto_efectivo AND {direct}) AS direct"),
         F.expr(f"count_if(es_contacto_efectivo AND {indirect} AND NOT {direct}) AS indirect"),
-    ]
+        period=Period(first=facts.today - timedelta(HORIZON_DAYS)),
+    )
 
 
 def due_bucket_indicators(contact_days: DataFrame, payments: DataFrame | None = None) -> DataFrame:
-    """Indicators per portfolio type, due bucket, day and channel, from contact days with `outcome_totals`.
+    """Indicators per portfolio type, due bucket, day and channel, from `dashboard_days`.
 
     Only the closing rate and its count need the attributed payments; without them, those two are null.
     """
@@ -82,8 +80,8 @@ def due_bucket_indicators(contact_days: DataFrame, payments: DataFrame | None =
 def _with_paid_promises(contact_days: DataFrame, payments: DataFrame) -> DataFrame:
     """Mark the days for which the client had promised one of its payments to that portfolio."""
     key = ["cod_luna", "archivo_cartera", "fecha_gestion"]
-    promised = payments.select(plain_integer(F.col("cod_luna")), "id_archivo_asignacion", "fecha_compromiso", F.lit(True))
-    return contact_days.join(promised.toDF(*key, "is_paid").distinct(), key, "left")
+    promised = payments.select(plain_integer(F.col("cod_luna")), "id_archivo_asignacion", "fecha_compromiso").toDF(*key)
+    return contact_days.join(promised.distinct().withColumn("is_paid", F.lit(True)), key, "left")
 
 
 def _in_months(indicators: DataFrame, months: Sequence[date]) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import month_start
 from dunlin.functions.labels import band, first_match
 from dunlin.functions.numbers import exact_mean, money_sum, percent
+from dunlin.operators.groups import number_rows
 from dunlin.operators.joins import lookup_join
 from dunlin.stages.calls import AGENT, BOT, call_counts
 from dunlin.stages.payments import EFFECTIVENESS_CLASSES, PAYMENT_TYPES, bill_accounts
@@ -99,8 +100,7 @@ def operator_collections(payments: DataFrame) -> DataFrame:
             _mean_score(),
         )
     )
-    team = Window.partitionBy("mes", "canal_atribuido").orderBy(F.desc("monto_total"), "operador_atribuido")
-    return operators.withColumn("posicion", F.row_number().over(team).cast("long"))
+    return number_rows(operators, ["mes", "canal_atribuido"], [F.desc("monto_total"), "operador_atribuido"], "posicion")
 
 
 def channel_return(calls: DataFrame, payments: DataFrame, call_costs: Mapping[str, float]) -> DataFrame:

@@ -75,7 +75,9 @@ def manageability(cases: DataFrame, debts: DataFrame, contact_days: DataFrame) -
         _of_cases(contact_days.filter("tiene_asignacion"), "total_gestiones"),
     )
     per_case = evidence.groupBy(*CASE).agg(
-        F.bool_or("es_medible").alias("any_measurable"), exact_sum("monto_medible").alias("amount"), *sums("total_gestiones")
+        F.bool_or("es_medible").alias("any_measurable"),
+        exact_sum("monto_medible").alias("amount"),
+        *sums("total_gestiones"),
     )
     return (
         cases.join(per_case, CASE, "left")
@@ -100,7 +102,7 @@ def funnel(cases: DataFrame, debts: DataFrame, contact_days: DataFrame, payments
             "contactos_efectivos > 0 AS contactados",
             "compromisos > 0 AS con_compromiso",
         ),
-        payments.filter("monto_pagado > 0").selectExpr("cod_luna", "id_archivo_asignacion AS archivo", "true AS con_pago"),
+        payments.selectExpr("cod_luna", "id_archivo_asignacion AS archivo", "monto_pagado > 0 AS con_pago"),
     )
     states = [name for name in events.columns if name not in CASE]
     reached = events.groupBy(*CASE).agg(*(F.bool_or(state).alias(state) for state in states))

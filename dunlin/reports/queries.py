@@ -6,21 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from dunlin.functions.dates import EVERYTHING, Period
-from dunlin.plans.facts import Facts, open_facts
-from dunlin.reports import calendar, calls, contacts, debts, kpi, payments, portfolios, reach, recovery
+from dunlin.plans.facts import open_facts
+from dunlin.reports import calendar, calls, contacts, debts, kpi, payments, portfolios, reach, recovery, spells
 from dunlin.settings import DEFAULTS, Settings
 from dunlin.sources.warehouse import Warehouse
 from dunlin.stages.calls import align_feeds
 
 
-def _dashboard_days(facts: Facts) -> DataFrame:
-    return facts.contact_days(*kpi.outcome_totals(), period=kpi.horizon(facts.today))
-
-
 def kpi_due_buckets(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Seven indicators per portfolio type, due bucket, day and channel; also offered to SQL under this name."""
     facts = open_facts(spark, source_dir, settings)
-    indicators = kpi.due_bucket_indicators(_dashboard_days(facts), facts.payments)
+    indicators = kpi.due_bucket_indicators(kpi.dashboard_days(facts), facts.payments)
     indicators.createOrReplaceTempView("kpi_due_buckets")
     return indicators
 
@@ -39,13 +35,13 @@ def kpi_current_month(
 
 def kpi_contactability_pivot(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """This month's best contactability per due bucket, with one column per portfolio type."""
-    indicators = kpi.due_bucket_indicators(_dashboard_days(open_facts(spark, source_dir, settings)))
+    indicators = kpi.due_bucket_indicators(kpi.dashboard_days(open_facts(spark, source_dir, settings)))
     return kpi.contactability_chart(indicators, settings.today)
 
 
 def kpi_portfolio_month(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Mean indicators and control totals per portfolio type and month."""
-    indicators = kpi.due_bucket_indicators(_dashboard_days(open_facts(spark, source_dir, settings)))
+    indicators = kpi.due_bucket_indicators(kpi.dashboard_days(open_facts(spark, source_dir, settings)))
     return kpi.monthly_summary(indicators)
 
 
@@ -143,7 +139,7 @@ def debt_not_measurable_accounts(spark: SparkSession, source_dir: str, settings:
 
 def debt_spells(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each account's periods in debt, marking reactivations and whether a period is active, inactive or closed."""
-    return debts.spells(open_facts(spark, source_dir, settings).listings, settings.today)
+    return spells.account_spells(open_facts(spark, source_dir, settings).listings, settings.today)
 
 
 def approx_debt_quantiles(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -212,7 +208,7 @@ def approx_client_reach(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period = EVERYTHING
 ) -> DataFrame:
     """Store a client sketch per day and channel of a period, and estimate daily, monthly and total reach from all."""
-    selected = open_facts(spark, source_dir, settings).calls.filter(period.holds_instant("timestamp_gestion"))
+    selected = open_facts(spark, source_dir, settings).calls_in(period)
     table = Warehouse.open(spark, settings.warehouse_dir).table(reach.DAILY_REACH)
     table.merge(reach.daily_sketches(selected))
     return reach.estimate_reach(table.read())

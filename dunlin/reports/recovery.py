@@ -32,7 +32,8 @@ def promise_fulfilment(calls: DataFrame, payments: DataFrame, today: date) -> Da
         .agg(F.count("*").alias("payments"), exact_sum("monto_pagado").alias("amount"))
     )
     deadline = F.date_add("fecha_compromiso", PROMISE_GRACE_DAYS)
-    served = join_on(promises, pay_days, ["cod_luna"], where=F.col("fecha_pago").between(F.col("fecha_gestion"), deadline))
+    in_time = F.col("fecha_pago").between(F.col("fecha_gestion"), deadline)
+    served = join_on(promises, pay_days, ["cod_luna"], where=in_time)
     totals = served.groupBy(*key, "monto_prometido").agg(
         F.sum(F.zeroifnull("payments")).alias("pagos"),
         money_sum("amount").alias("monto_pagado"),
@@ -85,7 +86,8 @@ def cohorts(cases: DataFrame, payments: DataFrame) -> DataFrame:
     """Money and paying cases week by week after assignment, per month of assignment and portfolio type."""
     cohort = ["cohorte", "tipo_cartera"]
     case = ["cod_luna", "id_archivo_asignacion"]
-    sizes = cases.groupBy(month_start("fecha_asignacion").alias("cohorte"), "tipo_cartera").agg(F.count("*").alias("casos"))
+    members = cases.withColumn("cohorte", month_start("fecha_asignacion"))
+    sizes = members.groupBy(*cohort).agg(F.count("*").alias("casos"))
     case_weeks = payments.groupBy(
         *case,
         month_start("fecha_ultima_asignacion").alias("cohorte"),

@@ -20,7 +20,8 @@ WITH contacts AS (
         sum(weight_original) AS weights, count(weight_original) AS weighed
     FROM contacts GROUP BY ALL
 )
-SELECT tipo_cartera AS cartera, ['VCTO_05', 'VCTO_09', 'VCTO_13', 'VCTO_17', 'VCTO_21', 'VCTO_25'][bucket] AS vencimiento,
+SELECT tipo_cartera AS cartera,
+    ['VCTO_05', 'VCTO_09', 'VCTO_13', 'VCTO_17', 'VCTO_21', 'VCTO_25'][bucket] AS vencimiento,
     fecha_gestion AS dia_calendario, canal_origen, year(fecha_gestion) AS anio, month(fecha_gestion) AS mes,
     bucket AS orden_vencimiento,
     ((20000 * reached + n) // (2 * n)) / 100 AS contactabilidad,

@@ -45,7 +45,13 @@ def align_feeds(bot: DataFrame, agents: DataFrame) -> DataFrame:
     `detalle` is the bot's answer on a promise or the agent's note. `plazo_original` is the promised time as a
     number in the feed's own precision, and only serves to order calls.
     """
-    common = ["document", "fecha_hora AS timestamp_gestion", "management", "sub_management", "weight AS weight_original"]
+    common = [
+        "document",
+        "fecha_hora AS timestamp_gestion",
+        "management",
+        "sub_management",
+        "weight AS weight_original",
+    ]
     bot_calls = bot.selectExpr(
         f"'{BOT}' AS canal_origen",
         *common,

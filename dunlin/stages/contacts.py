@@ -14,8 +14,7 @@ from dunlin.functions.numbers import MICROS, percent, to_micros
 from dunlin.functions.text import plain_integer
 from dunlin.operators.groups import number_rows
 from dunlin.operators.joins import join_on, lookup_join
-from dunlin.operators.sizing import broadcast_if_small, is_light
-from dunlin.sources.scratch import materialize
+from dunlin.operators.sizing import broadcast_if_small, materialize_if_large
 from dunlin.stages.assignments import NO_DUE_DATE
 from dunlin.stages.calendar import in_force
 from dunlin.stages.calls import CLIENT_DAY, call_counts, sequence_calls
@@ -36,6 +35,7 @@ PORTFOLIO_DEFAULTS = {
 
 # Clients compete per portfolio, channel and month.
 LEAGUE = ["archivo_cartera", "canal_origen", "mes"]
+RANK = "ranking_cliente_canal_mes"
 
 
 def with_portfolios(client_days: DataFrame, cases: DataFrame) -> DataFrame:
@@ -53,7 +53,8 @@ def with_portfolios(client_days: DataFrame, cases: DataFrame) -> DataFrame:
         "'CICLICA_' || lpad(string(day(fecha_vencimiento)), 2, '0') AS ciclica_vencimiento",
         "true AS tiene_asignacion",
     )
-    held = join_on(client_days, broadcast_if_small(portfolios, client_days), ["cod_luna"], where=in_force(F.col("fecha_gestion")))
+    portfolios = broadcast_if_small(portfolios, client_days)
+    held = join_on(client_days, portfolios, ["cod_luna"], where=in_force(F.col("fecha_gestion")))
     defaults = {name: value for name, value in PORTFOLIO_DEFAULTS.items() if value is not None}
     return held.drop("fecha_asignacion").fillna(defaults)
 
@@ -68,7 +69,8 @@ def with_measurability(rows: DataFrame, debts: DataFrame) -> DataFrame:
         "es_gestion_medible": assigned | indebted,
         "tipo_medibilidad": first_match(kinds, "NO_MEDIBLE"),
     }
-    return join_on(rows, debt_days.withColumn("_indebted", F.lit(True)), CLIENT_DAY).withColumns(flags).drop("_indebted")
+    marked = rows.join(debt_days.withColumn("_indebted", F.lit(True)), CLIENT_DAY, "left")
+    return marked.withColumns(flags).drop("_indebted")
 
 
 def portfolio_context(calls: DataFrame, cases: DataFrame, debts: DataFrame) -> DataFrame:
@@ -196,7 +198,7 @@ def _final_figures(days: DataFrame) -> DataFrame:
         )
     )
     return (
-        _ranked(_computed_once(months), LEAGUE)
+        number_rows(months, LEAGUE, league_order(), RANK)
         .selectExpr("*", "posexplode(_running) AS (_offset, weight_hasta_hoy)")
         .filter("bit_get(_called, _offset) = 1")
         .selectExpr("* EXCEPT (_called, _running, _offset)", "date_add(mes, _offset) AS fecha_gestion")
@@ -219,18 +221,10 @@ def _figures_to_date(days: DataFrame, period: Period) -> DataFrame:
     standing = ["archivo_cartera", "canal_origen", "weight_mes", "dias_gestionado_canal_mes", "cod_luna"]
     details = [name for name in ["fecha_gestion", *PORTFOLIO_DEFAULTS, *month_totals()] if name not in standing]
     evenings = (
-        _computed_once(running.filter("_from <= _until").select(*standing, *details, "_from", "_until"))
+        materialize_if_large(running.filter("_from <= _until").select(*standing, *details, "_from", "_until"))
         .withColumn("_evening", F.explode(F.sequence("_from", "_until")))
         .select(*standing, "_evening", F.when(F.expr("_evening = fecha_gestion"), F.struct(*details)).alias("_call"))
     )
-    ranked = _ranked(evenings, ["_evening", "archivo_cartera", "canal_origen"]).filter("_call IS NOT NULL")
-    return ranked.selectExpr(*standing, "_call.*", "weight_mes AS weight_hasta_hoy", "ranking_cliente_canal_mes")
-
-
-def _ranked(standings: DataFrame, league: list[str]) -> DataFrame:
-    return number_rows(standings, league, league_order(), "ranking_cliente_canal_mes")
-
-
-def _computed_once(standings: DataFrame) -> DataFrame:
-    # Ranking a large input reads it several times.
-    return standings if is_light(standings) else materialize(standings)
+    evening_league = ["_evening", "archivo_cartera", "canal_origen"]
+    ranked = number_rows(evenings, evening_league, league_order(), RANK, sized_by=evenings)
+    return ranked.filter("_call IS NOT NULL").selectExpr(*standing, "_call.*", "weight_mes AS weight_hasta_hoy", RANK)

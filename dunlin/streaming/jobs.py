@@ -68,31 +68,30 @@ def count_calls(bot: DataFrame, agents: DataFrame, warehouse: Warehouse, every:
     return keep_current(warehouse.table(HOURLY_CALLS), totals, lambda changed: changed, update, every)
 
 
-def track_best_calls(bot: DataFrame, agents: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def track_best_calls(
+    bot: DataFrame, agents: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep `BEST_CALLS`: each client's number of calls and best call per day and channel."""
-
-    def merit(side: str) -> str:
-        return f"""named_struct(
-            'weight', {side}weight_original, 'amount', {side}monto_compromiso,
-            'earliness', -unix_micros({side}timestamp_gestion))"""
+    columns = ["weight_original", "monto_compromiso", "timestamp_gestion"]
+    merit = "struct({0}weight_original, {0}monto_compromiso, -unix_micros({0}timestamp_gestion))"
 
     def summarise(calls: DataFrame) -> DataFrame:
-        best = F.max_by(F.struct(*columns), F.expr(merit("")))
+        best = F.max_by(F.struct(*columns), F.expr(merit.format("")))
         days = calls.groupBy(*BEST_CALLS.keys).agg(F.count("*").alias("gestiones"), best.alias("best"))
         return days.select("*", "best.*")
 
-    columns = ["weight_original", "monto_compromiso", "timestamp_gestion"]
-    update = _take_if(f"{merit('incoming.')} > {merit('stored.')}", columns)
+    update = _take_if(f"{merit.format('incoming.')} > {merit.format('stored.')}", columns)
     update["gestiones"] = "stored.gestiones + incoming.gestiones"
-    return keep_current(warehouse.table(BEST_CALLS), unify_calls(bot, agents).select(*BEST_CALLS.keys, *columns), summarise, update, every)
+    stream = unify_calls(bot, agents).select(*BEST_CALLS.keys, *columns)
+    return keep_current(warehouse.table(BEST_CALLS), stream, summarise, update, every)
 
 
 def merge_debts(listings: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep `LIVE_DEBTS`: the newest version of every debt, even if an older one arrives after it."""
 
     def summarise(usable: DataFrame) -> DataFrame:
-        debts = usable.groupBy(*DEBT_KEY).agg(latest_version().alias("latest"), F.min("creado_el").alias("primera_carga"))
-        return debts.select("*", "latest.*")
+        first_load = F.min("creado_el").alias("primera_carga")
+        return usable.groupBy(*DEBT_KEY).agg(latest_version().alias("latest"), first_load).select("*", "latest.*")
 
     is_newer = "(incoming.creado_el, incoming.monto_exigible) > (stored.creado_el, stored.monto_exigible)"
     update = _take_if(is_newer, ["creado_el", "monto_exigible"])
@@ -121,7 +120,8 @@ def attribute_receipts(
 
     def summarise(dated: DataFrame) -> DataFrame:
         payments = dated.groupBy(*PAYMENT_KEY).agg(
-            money_sum("monto_cancelado").alias("monto_pagado"), F.sum(to_micros("monto_cancelado")).alias("micros_pagados")
+            money_sum("monto_cancelado").alias("monto_pagado"),
+            F.sum(to_micros("monto_cancelado")).alias("micros_pagados"),
         )
         return attribute_payments(trace_payments(payments, context.claims), context.last_calls)
 

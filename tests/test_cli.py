@@ -25,10 +25,12 @@ def test_from_registering_a_file_to_exporting_a_report(spark, feeds, warehouse,
         pagos_raw=[receipt("B", feb(2))],
     )
 
-    def run(command: str) -> int:
-        return main(["--source", raw.source_dir, "--warehouse", warehouse.root, "--today", "2026-02-02", *command.split()])
+    def run(command: str, *more: str) -> int:
+        folders = ["--source", raw.source_dir, "--warehouse", warehouse.root]
+        return main([*folders, "--today", "2026-02-02", *command.split(), *more])
 
-    assert run("register-file Q --clients 1 --accounts 1 --opens 2026-02-02 --measured-on 2026-02-02 --cycle-day 5") == 0
+    dates = "--opens 2026-02-02 --measured-on 2026-02-02"
+    assert run(f"register-file Q --clients 1 --accounts 1 --cycle-day 5 {dates}") == 0
     assert run("daily") == 0
     assert run("monitor") == 0
     assert "SUCCESS" in capsys.readouterr().out
@@ -38,3 +40,6 @@ def test_from_registering_a_file_to_exporting_a_report(spark, feeds, warehouse,
     assert "TOTAL: 35 of 36 passed" in capsys.readouterr().out
     assert run(f"query payment_lag_distribution --output {tmp_path}/report --format csv") == 0
     assert spark.read.csv(f"{tmp_path}/report", header=True).first().rango_dias == "MISMO_DIA"
+    statement = "SELECT 'debts: ' || count(*) FROM stg_deudas JOIN stg_pagos USING (cod_cuenta) WHERE es_dia_apertura"
+    assert run("sql", statement) == 0
+    assert "debts: 1" in capsys.readouterr().out

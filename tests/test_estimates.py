@@ -113,7 +113,8 @@ def test_propensity_without_history_is_even(spark, feeds):
 def test_forecast_is_no_worse_than_a_plain_mean_by_much(spark, sample_dir):
     days = models.collections_forecast(spark, sample_dir).toPandas()
     assert len(days) == 14 * days.cartera.nunique() and (days.monto_previsto >= 0).all()
-    assert (days.monto_previsto - days.monto_real).abs().mean() <= 1.25 * (days.monto_base - days.monto_real).abs().mean()
+    error, plain_error = ((days[name] - days.monto_real).abs().mean() for name in ("monto_previsto", "monto_base"))
+    assert error <= 1.25 * plain_error
 
 
 def test_forecast_learns_weekdays_and_ignores_the_future(spark):

@@ -32,7 +32,8 @@ def test_a_backfill_leaves_what_daily_runs_leave(spark, messy_loader, tmp_path):
     # Debts are numbered within their load, which is what differs between the two.
     ignored = [*AUDIT_TIMES, "secuencia_activacion"]
     for name in ("assignments", "debts", "contacts", "payments"):
-        backfilled, expected = (getattr(each.warehouse, name).read().drop(*ignored) for each in (messy_loader, one_by_one))
+        backfilled = getattr(messy_loader.warehouse, name).read().drop(*ignored)
+        expected = getattr(one_by_one.warehouse, name).read().drop(*ignored)
         assert not expected.isEmpty()
         assert_same_rows(backfilled, expected)
 

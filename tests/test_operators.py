@@ -35,6 +35,12 @@ def test_crowded_groups_get_the_results_of_a_window(skewed, probing):
     assert_same_rows(groups.rows, rows.withColumns({"number": number, "top": F.max("id").over(group)}))
 
 
+def test_running_sums_of_crowded_groups_continue_across_ranges(skewed, probing):
+    rows = skewed.withColumn("value", F.expr("id % 11 - 3"))
+    expected = rows.withColumn("so_far", F.sum("value").over(Window.partitionBy("key").orderBy(F.desc("id"))))
+    assert_same_rows(Groups.of(rows, ["key"]).with_running_sum("so_far", "value", [F.desc("id")]).rows, expected)
+
+
 def test_identical_rows_of_a_crowded_group_are_shared_among_tasks(skewed, probing):
     crowded = Groups.of(skewed.selectExpr("key", "key AS copy"), ["key"]).numbered("number", ["copy"]).crowded
     assert sorted(number for (number,) in crowded.select("number").collect()) == list(range(1, crowded.count() + 1))
@@ -75,7 +81,8 @@ def test_a_shuffled_lookup_has_its_hot_key_split(spark, skewed, configure):
 
 
 def test_as_of_join_takes_the_latest_version_up_to_the_day(spark):
-    history = spark.createDataFrame([(1, feb(5), "a"), (1, feb(9), "b"), (2, feb(1), "c")], "key int, since date, v string")
+    versions = [(1, feb(5), "a"), (1, feb(9), "b"), (2, feb(1), "c")]
+    history = spark.createDataFrame(versions, "key int, since date, v string")
     days = [(1, feb(4)), (1, feb(5)), (1, feb(8)), (1, feb(9)), (1, feb(28)), (3, feb(9)), (None, feb(9))]
     joined = as_of_join(spark.createDataFrame(days, "key int, day date"), history, ["key"], F.col("day"), "since")
     expected = zip(days, [None, "a", "a", "b", "b", None, None])

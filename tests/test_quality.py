@@ -13,7 +13,8 @@ def planted(spark, checks, sound, flaws):
     """Violations on a sound row and one altered copy per flaw, where `{n}` in a text stands for the row's number."""
     rows = [{**sound, **flaw} for flaw in [{}, *flaws]]
     values = [[v.format(n=n) if isinstance(v, str) else v for v in row.values()] for n, row in enumerate(rows)]
-    found = dict(evaluate(spark.createDataFrame(values, list(sound)), checks).select("test_name", "violaciones").collect())
+    results = evaluate(spark.createDataFrame(values, list(sound)), checks).collect()
+    found = {result.test_name: result.violaciones for result in results}
     return [found[check.name] for check in checks]
 
 

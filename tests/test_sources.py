@@ -82,7 +82,7 @@ def test_a_feed_with_another_schema_is_refused(spark, feeds):
     raw = feeds()
     raw.check_schema("pagos_raw")
     changed = raw.replacing(pagos_raw=spark.createDataFrame([], "nro_documento bigint, fecha_pago timestamp"))
-    with pytest.raises(SchemaMismatch, match="nro_documento should be string but is bigint; monto_cancelado .* missing"):
+    with pytest.raises(SchemaMismatch, match="nro_documento .* is bigint; monto_cancelado .* is missing"):
         changed.check_schema("pagos_raw")
 
 

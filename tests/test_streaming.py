@@ -57,7 +57,8 @@ def stream(spark, warehouse, tmp_path, monkeypatch):
 
 
 def test_hourly_counts(stream, facts):
-    expected = facts.calls.groupBy(F.window("timestamp_gestion", "1 hour").start.alias("hora_inicio"), "canal_origen").agg(
+    hour = F.window("timestamp_gestion", "1 hour").start.alias("hora_inicio")
+    expected = facts.calls.groupBy(hour, "canal_origen").agg(
         F.expr("count(*) AS total_gestiones"),
         F.expr("count(nullif(management, '')) AS contactos_efectivos"),
         F.expr("count_if(es_compromiso) AS compromisos"),
@@ -82,7 +83,8 @@ def test_debt_versions(stream, facts):
 
 def test_payment_attribution(stream, facts):
     context = jobs.AttributionContext.condense(facts)
-    streamed = stream(jobs.attribute_receipts, ["pagos_raw"], jobs.LIVE_PAYMENTS, context=context).drop("micros_pagados")
+    stored = stream(jobs.attribute_receipts, ["pagos_raw"], jobs.LIVE_PAYMENTS, context=context)
+    streamed = stored.drop("micros_pagados")
     assert_same_rows(streamed, facts.payments.select(*streamed.columns))
 
 
