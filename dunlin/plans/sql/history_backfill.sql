@@ -21,7 +21,8 @@ WITH assigned AS (FROM stage_assignments WHERE fecha_asignacion IN (FROM history
         PARTITION BY nro_documento, fecha_pago ORDER BY fecha_asignacion DESC, a.archivo, cod_luna
     ) = 1
 )
-SELECT fecha, stage_name, count(client) AS registros, count(DISTINCT client) AS clientes, ifnull(sum(amount), 0) AS monto
+SELECT fecha, stage_name, count(client) AS registros, count(DISTINCT client) AS clientes,
+    ifnull(sum(amount), 0) AS monto
 FROM (SELECT fecha, unnest(['ASIGNACION', 'DEUDAS', 'GESTIONES', 'PAGOS']) AS stage_name FROM history_days)
 LEFT JOIN staged USING (fecha, stage_name)
 GROUP BY ALL

@@ -23,7 +23,8 @@ SELECT cod_luna, archivo_cartera, fecha_gestion, canal_origen, secuencia_gestion
     ciclica_vencimiento, segmento_gestion, zona_geografica, tiene_asignacion, tiene_deuda, es_gestion_medible,
     tipo_medibilidad, is_best AND canal_origen = 'BOT' AS es_mejor_gestion_bot_dia,
     is_best AND canal_origen = 'HUMANO' AS es_mejor_gestion_humano_dia, calls AS gestiones_mes_canal,
-    promises AS compromisos_mes_canal, reached AS contactos_efectivos_mes_canal, promised AS monto_compromisos_mes_canal,
+    promises AS compromisos_mes_canal, reached AS contactos_efectivos_mes_canal,
+    promised AS monto_compromisos_mes_canal,
     call_days AS dias_gestionado_canal_mes,
     ((20000 * (reached + promises) + calls) // (2 * calls)) / 100 AS tasa_efectividad_canal_mes,
     sum(if(is_best, ifnull(weight_original, 0), 0)) OVER (

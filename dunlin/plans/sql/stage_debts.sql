@@ -15,7 +15,8 @@ WITH kept AS (
         ORDER BY fecha_asignacion DESC, a.archivo, cod_luna
     ) = 1
 )
-SELECT *, if(es_gestionable, monto_exigible, 0) AS monto_gestionable, if(es_medible, monto_exigible, 0) AS monto_medible,
+SELECT *, if(es_gestionable, monto_exigible, 0) AS monto_gestionable,
+    if(es_medible, monto_exigible, 0) AS monto_medible,
     fecha_deuda IN (SELECT fecha_trandeuda FROM calendario) AS con_calendario,
     if(fecha_proceso IN (SELECT fecha_asignacion FROM calendario), 'APERTURA', 'SUBSIGUIENTE') AS tipo_activacion,
     'ACTIVA' AS estado_deuda,

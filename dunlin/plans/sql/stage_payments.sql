@@ -8,7 +8,8 @@ WITH attributed AS (
     FROM payment_context p
     LEFT JOIN contacts_unified c ON c.cod_luna::VARCHAR = p.cod_luna AND fecha_gestion <= fecha_pago
     QUALIFY row_number() OVER (
-        PARTITION BY nro_documento, fecha_pago ORDER BY timestamp_gestion DESC, canal_origen DESC, secuencia_gestion DESC
+        PARTITION BY nro_documento, fecha_pago
+        ORDER BY timestamp_gestion DESC, canal_origen DESC, secuencia_gestion DESC
     ) = 1
 )
 SELECT * EXCLUDE (late, gap), ifnull(late BETWEEN 0 AND 7, false) AS pdp_estaba_vigente,

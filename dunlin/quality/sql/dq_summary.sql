@@ -9,5 +9,6 @@ WITH results AS (
 SELECT ifnull(stage, 'TOTAL') AS stage_name, count(*) AS total_tests,
     count(*) FILTER (resultado = 'PASS') AS tests_passed, count(*) FILTER (resultado = 'WARN') AS tests_warnings,
     count(*) FILTER (resultado = 'FAIL') AS tests_failed, sum(violaciones)::BIGINT AS violaciones,
-    ((20000 * tests_passed + total_tests) // (2 * total_tests)) / 100 AS success_rate, success_rate < 95 AS alerta_calidad
+    ((20000 * tests_passed + total_tests) // (2 * total_tests)) / 100 AS success_rate,
+    success_rate < 95 AS alerta_calidad
 FROM results GROUP BY ROLLUP (stage)

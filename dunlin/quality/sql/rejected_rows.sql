@@ -6,7 +6,8 @@ FROM (
         WHEN archivo NOT IN (SELECT archivo || '.txt' FROM calendario) THEN 'SIN_CALENDARIO' END
     FROM asignacion_raw
     UNION ALL
-    SELECT 'tran_deuda_raw', CASE WHEN NOT is_complete THEN 'CAMPO_NULO' WHEN fecha_deuda IS NULL THEN 'FECHA_INVALIDA' END
+    SELECT 'tran_deuda_raw', CASE WHEN NOT is_complete THEN 'CAMPO_NULO'
+        WHEN fecha_deuda IS NULL THEN 'FECHA_INVALIDA' END
     FROM dated_listings
     UNION ALL
     SELECT 'contactos_' || lower(canal_origen), CASE WHEN document IS NULL OR fecha_gestion IS NULL THEN 'CAMPO_NULO'

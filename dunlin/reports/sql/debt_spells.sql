@@ -9,6 +9,7 @@ WITH listed AS (
 SELECT cod_cuenta, row_number() OVER (PARTITION BY cod_cuenta ORDER BY days_missed) AS secuencia,
     min(fecha_deuda) AS desde, max(fecha_deuda) AS hasta, count(DISTINCT fecha_deuda) AS dias_listada,
     count(DISTINCT nro_documento) AS documentos, secuencia > 1 AS es_reactivacion,
-    CASE WHEN hasta = last_file_day THEN 'ACTIVA' WHEN secuencia < count(*) OVER (PARTITION BY cod_cuenta) THEN 'INACTIVA'
+    CASE WHEN hasta = last_file_day THEN 'ACTIVA'
+        WHEN secuencia < count(*) OVER (PARTITION BY cod_cuenta) THEN 'INACTIVA'
         ELSE 'CERRADA' END AS estado_deuda
 FROM listed GROUP BY cod_cuenta, days_missed, last_file_day

@@ -1,6 +1,7 @@
 -- Money credited to operators, ranked per month and channel.
 -- uses: stage_payments
-SELECT *, row_number() OVER (PARTITION BY mes, canal_atribuido ORDER BY monto_total DESC, operador_atribuido) AS posicion
+SELECT *,
+    row_number() OVER (PARTITION BY mes, canal_atribuido ORDER BY monto_total DESC, operador_atribuido) AS posicion
 FROM (
     SELECT date_trunc('month', fecha_pago)::DATE AS mes, canal_atribuido, operador_atribuido, count(*) AS total_pagos,
         count(DISTINCT cod_luna) AS clientes, count(*) FILTER (es_pago_con_pdp) AS pagos_con_pdp,

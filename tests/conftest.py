@@ -24,9 +24,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/Lima",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Many short jobs on tiny tables, where listing in parallel and optimising compilers only cost time.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("OFF")

@@ -1,5 +1,7 @@
 """Every named query that has a SQL statement must agree with it."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from dunlin import statements
@@ -9,6 +11,7 @@ from dunlin.plans.loads import Loader
 from dunlin.settings import DEFAULTS, Settings
 from dunlin.sources.raw import RawInputs
 from dunlin.sources.warehouse import Warehouse
+from tests.feeds import write_feeds
 from tests.support import assert_matches_sql, connect
 
 QUERIES = {name: query for name, query in named_queries().items() if name in statements.files()}
@@ -23,7 +26,7 @@ ON_STAGED_TABLES = [
     "top_clients_by_month",
     "collection_funnel",
     "recovery_vs_target",
-    "stage_payments",
+    "operator_collections",
 ]
 
 # Queries that choose another strategy for large input.
@@ -37,28 +40,50 @@ def check(spark, name, source_dir, settings=DEFAULTS):
     assert_matches_sql(QUERIES[name](spark, source_dir, settings), connect(source_dir), statements.standalone(name))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_messy_feeds(spark, messy_dir, name):
-    check(spark, name, messy_dir)
+@pytest.fixture(scope="module")
+def check_together(request, spark):
+    """Checks all selected queries of a test side by side, since on tiny input each would leave Spark mostly idle."""
 
+    def run(test, source_dir, settings=DEFAULTS) -> dict[str, Future]:
+        names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            return {name: pool.submit(check, spark, name, source_dir, settings) for name in names}
 
-@pytest.mark.parametrize("name", WITH_CROWDED_GROUPS)
-def test_with_the_strategies_for_large_input(spark, messy_dir, as_if_large, name):
-    check(spark, name, messy_dir)
+    return run
 
 
-@pytest.mark.parametrize("name", ON_EMPTY_FEEDS)
-def test_on_empty_feeds(spark, feeds, name):
-    check(spark, name, feeds().source_dir)
+@pytest.fixture(scope="module")
+def on_messy_feeds(check_together, messy_dir):
+    return check_together(test_on_messy_feeds, messy_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_feeds(check_together, tmp_path_factory):
+    return check_together(test_on_empty_feeds, write_feeds(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.fixture(scope="module")
-def staged(spark, data_dir, tmp_path_factory) -> Settings:
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("staged")))
-    run_day(Loader(RawInputs(spark, str(data_dir / "sf0.001")), warehouse, DEFAULTS.today), DEFAULTS.today, full=True)
-    return Settings(warehouse_dir=warehouse.root)
+def after_a_full_run(spark, check_together, data_dir):
+    source_dir, warehouse = str(data_dir / "sf0.001"), Warehouse.open(spark)
+    run_day(Loader(RawInputs(spark, source_dir), warehouse, DEFAULTS.today), DEFAULTS.today, full=True)
+    return check_together(test_on_the_tables_of_a_full_run, source_dir, Settings(warehouse_dir=warehouse.root))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_messy_feeds(on_messy_feeds, name):
+    on_messy_feeds[name].result()
+
+
+@pytest.mark.parametrize("name", ON_EMPTY_FEEDS)
+def test_on_empty_feeds(on_empty_feeds, name):
+    on_empty_feeds[name].result()
 
 
 @pytest.mark.parametrize("name", ON_STAGED_TABLES)
-def test_on_the_tables_of_a_full_run(spark, data_dir, staged, name):
-    check(spark, name, str(data_dir / "sf0.001"), staged)
+def test_on_the_tables_of_a_full_run(after_a_full_run, name):
+    after_a_full_run[name].result()
+
+
+@pytest.mark.parametrize("name", WITH_CROWDED_GROUPS)
+def test_with_the_strategies_for_large_input(spark, messy_dir, as_if_large, name):
+    check(spark, name, messy_dir)
