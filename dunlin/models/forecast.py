@@ -46,16 +46,19 @@ def forecast_collections(payments: DataFrame, cut_off: date, horizon_days: int =
         daily_collections(payments, cut_off, horizon_days)
         .withColumn("monto_base", F.avg(F.when(recent, amount)).over(portfolio_type))
         .withColumn("observed", F.when(known, F.greatest(F.least(amount, cap), F.lit(0.0))))
-        .withColumn("monto_previsto", F.avg(F.when(recent, F.col("observed"))).over(portfolio_type))
+        .withColumn("usual", F.avg("observed").over(portfolio_type))
+        .withColumn("effect", F.lit(1.0))
     )
     for kind_of_day in (F.dayofweek(day), F.dayofmonth(day).isin(PAYDAYS)):
-        series = series.withColumn("monto_previsto", F.col("monto_previsto") * _effect(kind_of_day, known))
-    return series.filter(~known).drop("observed")
+        series = series.withColumn("effect", F.col("effect") * _effect(kind_of_day, known))
+    level = F.avg(F.when(recent, F.col("observed"))).over(portfolio_type)
+    forecast = series.withColumn("monto_previsto", level * F.col("effect"))
+    return forecast.filter(~known).drop("observed", "usual", "effect")
 
 
 def _effect(kind_of_day: Column, known: Column) -> Column:
     """How much more than fitted so far was observed on the known days of the same kind."""
-    fitted, same_kind = F.sum(F.when(known, F.col("monto_previsto"))), Window.partitionBy(kind_of_day)
+    fitted, same_kind = F.sum(F.when(known, F.expr("usual * effect"))), Window.partitionBy(kind_of_day)
     prior = fitted.over(Window.partitionBy()) * EFFECT_SHRINKAGE
     ratio = F.try_divide(F.sum("observed").over(same_kind) + prior, fitted.over(same_kind) + prior)
     return F.coalesce(ratio, F.lit(1.0))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dunlin.operators.joins import VALID_UNTIL, as_of_terms, join_on, lookup_join
 from dunlin.operators.ranking import Ordering
-from dunlin.operators.sizing import crowded_group_rows, is_light, materialize_if_large
+from dunlin.operators.sizing import crowded_group_rows, is_light, materialize_if_large, shuffle_partitions
 from dunlin.sources.scratch import materialize
 
 # Rows that the size estimate draws from the smallest group that can count as crowded.
@@ -102,7 +102,7 @@ def _crowded_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
     if is_light(rows):
         return []
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(spark)
     smallest = crowded_group_rows(spark)
     fraction = min(1.0, SAMPLE_PER_CROWDED_GROUP / smallest)
     sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0)

@@ -24,6 +24,12 @@ def crowded_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(CROWDED_GROUP_ROWS, "250000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def worth_broadcasting(lookup: DataFrame, rows: DataFrame) -> bool:
     """Whether all files behind a lookup stay within the session's broadcast threshold and are the smaller side.
 

@@ -75,13 +75,14 @@ class Facts:
 
     def flagged_contacts(self, period: Period = EVERYTHING) -> DataFrame:
         """A period's contacts with all staged columns except the monthly figures."""
-        selected = self.calls_in(period)
-        context = contacts.portfolio_context(selected, self.cases, self.debt_sightings(period))
+        selected, cases = self.calls_in(period), contacts.open_during(self.cases, period)
+        context = contacts.portfolio_context(selected, cases, self.debt_sightings(period))
         return calls.sequence_calls(selected).join(context).rows.withColumns(contacts.weekday_fields())
 
     def contact_days(self, *more_totals: Column, period: Period = EVERYTHING) -> DataFrame:
         """Totals of the calls per client, day, channel and portfolio in force."""
-        return contacts.with_portfolios(contacts.call_days(self.calls_in(period), *more_totals), self.cases)
+        days = contacts.call_days(self.calls_in(period), *more_totals)
+        return contacts.with_portfolios(days, contacts.open_during(self.cases, period))
 
     @cached_property
     def measured_contact_days(self) -> DataFrame:
@@ -134,11 +135,11 @@ class StagedFacts(Facts):
 
     @cached_property
     def cases(self) -> DataFrame:
-        # An account that a reload added may share number 1 with the one that had it before.
-        leads = self.assignments.filter("flag_cliente_unico = 1").drop("fecha_cierre")
-        cases = keep_first(leads, ["cod_luna", "archivo"], ["fecha_carga", "cod_cuenta"])
         # Portfolios are mostly closed long after their accounts were staged, so the date comes from the calendar.
-        return lookup_join(cases, self.calendar.select("archivo", "fecha_cierre"), ["archivo"], "inner")
+        leads = self.assignments.filter("flag_cliente_unico = 1").drop("fecha_cierre")
+        leads = lookup_join(leads, self.calendar.select("archivo", "fecha_cierre"), ["archivo"], "inner")
+        # An account that a reload added may share number 1 with the one that had it before.
+        return keep_first(leads, ["cod_luna", "archivo", "fecha_cierre"], ["fecha_carga", "cod_cuenta"])
 
     @cached_property
     def debts(self) -> DataFrame:

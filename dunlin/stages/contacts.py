@@ -38,6 +38,12 @@ LEAGUE = ["archivo_cartera", "canal_origen", "mes"]
 RANK = "ranking_cliente_canal_mes"
 
 
+def open_during(cases: DataFrame, period: Period) -> DataFrame:
+    """The cases that can hold calls of a period; in a long history, a small share."""
+    opened, not_closed = Period(last=period.last).holds("fecha_asignacion"), Period(period.first).holds("fecha_cierre")
+    return cases.filter(opened & (not_closed | F.isnull("fecha_cierre")))
+
+
 def with_portfolios(client_days: DataFrame, cases: DataFrame) -> DataFrame:
     """Repeat each client's day for every portfolio then in force for the client; without any, keep it once."""
     portfolios = cases.withColumn("cod_luna", plain_integer(F.col("cod_luna"))).selectExpr(
@@ -129,8 +135,9 @@ def stage_contacts(
         period: The days to return.
         hindsight: If false, every day gets the figures and rank of its own evening instead of the month's final ones.
     """
-    in_months = calls.filter(period.whole_months().holds_instant("timestamp_gestion"))
-    days = with_portfolios(by_client_month(call_days(in_months)), cases)
+    months = period.whole_months()
+    days = by_client_month(call_days(calls.filter(months.holds_instant("timestamp_gestion"))))
+    days = with_portfolios(days, open_during(cases, months))
     figures = _final_figures(days) if hindsight else _figures_to_date(days, period)
     figures = with_measurability(figures.filter(period.holds("fecha_gestion")), debts)
     successes = "contactos_efectivos_mes_canal + compromisos_mes_canal"
