@@ -83,20 +83,21 @@ def _between(column: str, first: date | None, last: date | None) -> Column:
     return F.col(column) >= first if last is None else F.col(column).between(first, last)
 
 
-def utc_day(timestamp: Column | str) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY))
+def utc_day(timestamp: str) -> Column:
+    """The day of a timestamp column or SQL expression."""
+    return F.expr(f"date_from_unix_date(floor(unix_seconds({timestamp}) / {SECONDS_PER_DAY}))")
 
 
-def utc_hour(timestamp: Column | str) -> Column:
+def utc_hour(timestamp: str) -> Column:
     """Hour of the day, 0 to 23."""
     return F.pmod(_hours_since_epoch(timestamp), 24)
 
 
-def hour_start(timestamp: Column | str) -> Column:
+def hour_start(timestamp: str) -> Column:
     return F.timestamp_seconds(_hours_since_epoch(timestamp) * SECONDS_PER_HOUR)
 
 
-def _hours_since_epoch(timestamp: Column | str) -> Column:
+def _hours_since_epoch(timestamp: str) -> Column:
     return F.floor(F.unix_seconds(timestamp) / SECONDS_PER_HOUR)
 
 

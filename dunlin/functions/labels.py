@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 Label = str | int | float
 
 
-def first_match(rules: Mapping[Label, Column], otherwise: Label | Column | None = None) -> Column:
-    """The first label whose condition holds."""
+def first_match(rules: Mapping[Label, Column | str], otherwise: Label | Column | None = None) -> Column:
+    """The first label whose condition, a column or SQL, holds."""
     (label, condition), *others = rules.items()
-    result = F.when(condition, label)
+    result = F.when(as_condition(condition), label)
     for label, condition in others:
-        result = result.when(condition, label)
+        result = result.when(as_condition(condition), label)
     return result.otherwise(otherwise)
 
 
@@ -25,3 +25,12 @@ def band(value: Column, upper_limits: Mapping[Label, int | Column], otherwise: L
 def is_true(condition: Column) -> Column:
     """A condition as a flag that is false rather than null."""
     return condition.eqNullSafe(True)
+
+
+def as_condition(condition: Column | str) -> Column:
+    return F.expr(condition) if isinstance(condition, str) else condition
+
+
+def all_present(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this reaches the scan."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))

@@ -1,9 +1,12 @@
-"""Sums and ratios whose results don't depend on how the rows were partitioned."""
+"""Sums and ratios whose results don't depend on how the rows were partitioned.
+
+Amounts and counts are given as column names or SQL expressions.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS = 1e6
+MICROS = 1_000_000
 
 # Holds the product of any two 64-bit counts.
 WIDE_INTEGER = "decimal(38,0)"
@@ -14,32 +17,32 @@ def sums(*columns: str) -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in columns]
 
 
-def to_micros(amount: Column | str) -> Column:
-    """An amount in whole millionths, 0 for null.
+def sum_micros(amount: str) -> Column:
+    """Aggregate: the total of an amount in whole millionths. Nulls add 0.
 
     Doubles add whole numbers exactly, in any order, up to 2^53. That gives the repeatable totals of decimal
     arithmetic at the speed of floating point, and larger totals lose their last digits instead of overflowing.
     """
-    return F.rint(F.coalesce(amount, F.lit(0.0)) * MICROS)
+    return F.expr(f"sum(rint(coalesce({amount}, 0) * {MICROS}))")
 
 
-def exact_sum(amount: Column | str) -> Column:
+def exact_sum(amount: str) -> Column:
     """Aggregate: the total of an amount. Nulls add 0."""
-    return F.sum(to_micros(amount)) / MICROS
+    return sum_micros(amount) / MICROS
 
 
-def money_sum(amount: Column | str) -> Column:
+def money_sum(amount: str) -> Column:
     """Aggregate: the total of an amount, rounded to cents. Nulls add 0."""
     return F.round(exact_sum(amount), 2)
 
 
-def exact_mean(amount: Column | str) -> Column:
+def exact_mean(amount: str) -> Column:
     """Aggregate: the mean of the non-null amounts, null without any."""
-    return F.try_divide(F.sum(to_micros(amount)), F.count(amount) * MICROS)
+    return F.try_divide(sum_micros(amount), F.expr(f"double(count({amount})) * {MICROS}"))
 
 
 def rounded_ratio(numerator: str, denominator: str, digits: int = 2) -> Column:
-    """The quotient of two integer columns or SQL expressions, exact halves rounded away from zero; null over zero."""
+    """The quotient of two integers, with exact halves rounded away from zero; null over zero."""
     unit = 10**digits
     halves = f"({2 * unit}L * ({numerator}) div nullifzero({denominator}))"
     return F.expr(f"({halves} + if({halves} < 0, -1, 1)) div 2 / {unit}")

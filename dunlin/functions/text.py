@@ -8,25 +8,25 @@ INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 AMOUNT_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
 
 
-def is_integer(text: Column) -> Column:
+def is_integer(column: str) -> Column:
     """Whether the text is an optionally signed 64-bit integer, possibly padded with spaces."""
-    return text.rlike(INTEGER_PATTERN) & text.try_cast("long").isNotNull()
+    return F.expr(f"{column} RLIKE r'{INTEGER_PATTERN}' AND try_cast({column} AS bigint) IS NOT NULL")
 
 
-def plain_integer(text: Column) -> Column:
+def plain_integer(column: str) -> Column:
     """The integer whose decimal form is exactly this text; null for '007', '+7' and anything else."""
-    number = text.try_cast("long")
-    return F.when(number.cast("string") == text, number)
+    number = f"try_cast({column} AS bigint)"
+    return F.expr(f"if(string({number}) = {column}, {number}, NULL)")
 
 
-def parse_amount(text: Column) -> Column:
+def parse_amount(column: str) -> Column:
     """The amount in a text such as ' -12.50', else null."""
-    return F.when((text != "") & text.rlike(AMOUNT_PATTERN), text.try_cast("double"))
+    return F.expr(f"if({column} <> '' AND {column} RLIKE r'{AMOUNT_PATTERN}', try_cast({column} AS double), NULL)")
 
 
-def mentions(text: Column, word: str) -> Column:
+def mentions(column: str, word: str) -> Column:
     """Whether the text contains a word, in any case."""
-    return text.rlike(rf"(?iu)\Q{word}\E")
+    return F.rlike(column, F.lit(rf"(?iu)\Q{word}\E"))
 
 
 def listing(value: Column | str) -> Column:

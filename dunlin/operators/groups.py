@@ -76,7 +76,7 @@ class Groups:
         crowded = None if self.crowded is None else lookup_join(self.crowded, lookup, self.keys, how, where)
         return Groups(self.keys, join_on(self.ordinary, lookup, self.keys, how, where), crowded)
 
-    def as_of_join(self, history: DataFrame, day: Column, since: str) -> Groups:
+    def as_of_join(self, history: DataFrame, day: str, since: str) -> Groups:
         """`joins.as_of_join` on the group keys."""
         versions, valid = as_of_terms(history, self.keys, day, since)
         return self.join(versions, "left", valid).map(lambda rows: rows.drop(VALID_UNTIL))

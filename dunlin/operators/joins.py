@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.operators.sizing import worth_broadcasting
@@ -37,7 +37,7 @@ def lookup_join(
     return join_on(rows, lookup, ["_key_hash", *on], how, where).drop("_key_hash")
 
 
-def as_of_join(rows: DataFrame, history: DataFrame, on: Sequence[str], day: Column, since: str) -> DataFrame:
+def as_of_join(rows: DataFrame, history: DataFrame, on: Sequence[str], day: str, since: str) -> DataFrame:
     """Give each row the latest version of its key that dates from `day` or before; nulls if there is none.
 
     `history` holds at most one version per key and date `since`, so the calendar bounds the versions of a key.
@@ -46,10 +46,11 @@ def as_of_join(rows: DataFrame, history: DataFrame, on: Sequence[str], day: Colu
     return lookup_join(rows, versions, on, where=valid).drop(VALID_UNTIL)
 
 
-def as_of_terms(history: DataFrame, on: Sequence[str], day: Column, since: str) -> tuple[DataFrame, Column]:
+def as_of_terms(history: DataFrame, on: Sequence[str], day: str, since: str) -> tuple[DataFrame, Column]:
     """The lookup and condition of an as-of join. Each version ends as the next begins, so at most one matches."""
-    versions = history.withColumn(VALID_UNTIL, F.lead(since).over(Window.partitionBy(*on).orderBy(since)))
-    return versions, (F.col(since) <= day) & (F.isnull(VALID_UNTIL) | (day < F.col(VALID_UNTIL)))
+    next_begins = f"lead({since}) OVER (PARTITION BY {', '.join(on)} ORDER BY {since})"
+    versions = history.withColumn(VALID_UNTIL, F.expr(next_begins))
+    return versions, F.expr(f"{since} <= {day} AND ({VALID_UNTIL} IS NULL OR {day} < {VALID_UNTIL})")
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def _portfolios(calendar: DataFrame, period: Period) -> DataFrame:
     days = calendar.filter(first <= last).withColumn("fecha", F.explode(F.sequence(first, last)))
     opens = F.col("fecha") == F.col("fecha_asignacion")
     return days.groupBy("fecha").agg(
-        F.count_if(in_force(F.col("fecha"))).alias("carteras_vigentes"),
+        F.count_if(in_force("fecha")).alias("carteras_vigentes"),
         listing(F.when(opens, F.col("archivo"))).alias("carteras_abriendo"),
         listing(F.when(opens, F.col("fecha_trandeuda").cast("string"))).alias("fechas_trandeuda"),
     )

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.functions.labels import band
+from dunlin.functions.labels import as_condition, band
 from dunlin.functions.numbers import percent, sums
 
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
@@ -35,8 +35,7 @@ class Check:
 
 def no_rows_where(name: str, condition: Column | str, tolerated: int = 0) -> Check:
     """Every row that meets the condition is a violation; null doesn't meet it."""
-    condition = F.expr(condition) if isinstance(condition, str) else condition
-    return Check(name, condition.cast("long"), tolerated=tolerated)
+    return Check(name, as_condition(condition).cast("long"), tolerated=tolerated)
 
 
 def one_of(name: str, column: str, allowed: Sequence[str]) -> Check:

@@ -2,46 +2,43 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import utc_day
-from dunlin.functions.labels import first_match
+from dunlin.functions.labels import all_present, first_match
 from dunlin.functions.text import is_integer
 from dunlin.sources.raw import RawInputs
 from dunlin.stages.assignments import delivered_name
 from dunlin.stages.calls import PLAUSIBLE_DAYS
 from dunlin.stages.debts import REQUIRED_FIELDS, date_listings
+from dunlin.stages.payments import RECEIPT_FIELDS
 
 ACCEPTED = "ACEPTADO"
 SCREENED_FEEDS = ["asignacion_raw", "tran_deuda_raw", "contactos_bot", "contactos_humano", "pagos_raw"]
 
 
-def _any_null(*columns: str) -> Column:
-    return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))
-
-
 def screen(name: str, feed: DataFrame, calendar: DataFrame) -> DataFrame:
     """A raw feed's rows, unchanged, with `motivo`: the first reason to reject each, or ACEPTADO."""
     rows = feed
     match name:
         case "asignacion_raw":
             reasons = {
-                "CAMPO_NULO": _any_null("cod_luna", "cuenta", "archivo"),
+                "CAMPO_NULO": ~all_present("cod_luna", "cuenta", "archivo"),
                 ACCEPTED: F.col("archivo").isin(calendar.select(delivered_name())),
                 "SIN_CALENDARIO": F.lit(True),
             }
         case "tran_deuda_raw":
             rows = date_listings(feed)
-            reasons = {"CAMPO_NULO": _any_null(*REQUIRED_FIELDS), "FECHA_INVALIDA": F.isnull("fecha_deuda")}
+            reasons = {"CAMPO_NULO": ~all_present(*REQUIRED_FIELDS), "FECHA_INVALIDA": F.isnull("fecha_deuda")}
         case "contactos_bot" | "contactos_humano":
             reasons = {
-                "CAMPO_NULO": _any_null("document", "fecha_hora"),
-                "DOCUMENTO_INVALIDO": ~is_integer(F.col("document")),
+                "CAMPO_NULO": ~all_present("document", "fecha_hora"),
+                "DOCUMENTO_INVALIDO": ~is_integer("document"),
                 "FECHA_INVALIDA": ~PLAUSIBLE_DAYS.holds_instant("fecha_hora"),
             }
         case "pagos_raw":
-            reasons = {"CAMPO_NULO": _any_null("nro_documento", "fecha_pago", "monto_cancelado")}
+            reasons = {"CAMPO_NULO": ~all_present(*RECEIPT_FIELDS)}
         case _:
             raise ValueError(f"{name} is not one of {', '.join(SCREENED_FEEDS)}")
     return rows.select(*feed.columns, first_match(reasons, ACCEPTED).alias("motivo"))
@@ -77,6 +74,6 @@ def repeated_keys(deliveries: DataFrame, listings: DataFrame, receipts: DataFram
 
 
 def _repeats(name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
-    versions = rows.dropna(subset=keys).groupBy(*rows.columns).count()
+    versions = rows.filter(all_present(*keys)).groupBy(*rows.columns).count()
     per_key = versions.groupBy(*keys).agg(F.sum("count").alias("filas"), F.count("*").alias("versiones"))
     return per_key.filter("filas > 1").select(F.lit(name), "*")

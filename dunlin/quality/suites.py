@@ -115,7 +115,7 @@ def check_payments(facts: Facts, period: Period = EVERYTHING) -> DataFrame:
 def payment_checks() -> list[Check]:
     contacted, lag = F.col("tiene_gestion_previa"), F.col("dias_entre_gestion_y_pago")
     has_date, has_channel = F.isnotnull("fecha_gestion_atribuida"), F.col("canal_atribuido") != NO_PRIOR_CONTACT
-    wrong_class = F.col("categoria_efectividad") != effectiveness_class(F.col("efectividad_atribucion"))
+    wrong_class = F.col("categoria_efectividad") != effectiveness_class("efectividad_atribucion")
     promise_mismatch = "if(es_pago_con_pdp, fecha_compromiso IS NULL, pdp_estaba_vigente OR pago_es_puntual)"
     return [
         exactly_one("TEST_UNIQUE_KEYS_PAGOS", PAYMENT_KEY, where="is_staged"),

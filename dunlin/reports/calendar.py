@@ -56,8 +56,8 @@ def summary(derived_calendar: DataFrame) -> DataFrame:
 
 def portfolios_on(calendar: DataFrame, day: date) -> DataFrame:
     """The calendar rows that a day's load depends on: those that open, are measured or are in force that day."""
-    day = F.lit(day)
-    return calendar.filter(day.isin(F.col("fecha_asignacion"), F.col("fecha_trandeuda")) | in_force(day))
+    concerned = F.expr("day IN (fecha_asignacion, fecha_trandeuda)") | in_force("day")
+    return calendar.withColumn("day", F.lit(day)).filter(concerned).drop("day")
 
 
 def file_status(calendar: DataFrame, deliveries: DataFrame) -> DataFrame:

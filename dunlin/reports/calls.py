@@ -29,7 +29,7 @@ def _rates() -> dict[str, Column]:
 
 
 def _mean_promise() -> Column:
-    return exact_mean(F.when(F.col("es_compromiso"), F.col("monto_compromiso")))
+    return exact_mean("if(es_compromiso, monto_compromiso, NULL)")
 
 
 def channel_daily(calls: DataFrame) -> DataFrame:
@@ -127,10 +127,8 @@ def unmapped_values(homologated: DataFrame) -> DataFrame:
 
 
 def _identified(feeds: DataFrame) -> DataFrame:
-    document = F.col("document")
-    return feeds.withColumns(
-        {"cod_luna": F.when(is_integer(document), document.try_cast("long")), "fecha": utc_day("timestamp_gestion")}
-    )
+    client = F.when(is_integer("document"), F.col("document").try_cast("long"))
+    return feeds.withColumns({"cod_luna": client, "fecha": utc_day("timestamp_gestion")})
 
 
 def _id_counts() -> list[Column]:

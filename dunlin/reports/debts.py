@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import month_start, utc_day
-from dunlin.functions.labels import first_match
+from dunlin.functions.labels import all_present, first_match
 from dunlin.functions.numbers import exact_sum, money_sum, percent, reaches
 from dunlin.functions.text import listing
 from dunlin.stages.contacts import NO_PORTFOLIO
@@ -53,7 +53,7 @@ def _flag_totals() -> list[Column]:
 
 def calendar_matches(debts: DataFrame) -> DataFrame:
     """File dates against the measuring days of the debts' portfolios, which explains what is measurable."""
-    matches = {"SIN_CALENDARIO": F.isnull("fecha_trandeuda"), "COINCIDE": F.expr("fecha_deuda = fecha_trandeuda")}
+    matches = {"SIN_CALENDARIO": "fecha_trandeuda IS NULL", "COINCIDE": "fecha_deuda = fecha_trandeuda"}
     return debts.groupBy("fecha_deuda", "fecha_trandeuda").agg(
         first_match(matches, "NO_COINCIDE").alias("estado_coincidencia"), *_flag_totals()
     )
@@ -67,13 +67,13 @@ def file_coverage(debts: DataFrame) -> DataFrame:
 
 def rule_comparison(debts: DataFrame) -> DataFrame:
     """Per load day, what counts as measurable now and what did when every manageable debt of an opening day did."""
-    old, current = F.col("es_gestionable") & (F.col("tipo_activacion") == OPENING), F.col("es_medible")
-    old_rows, current_rows = F.count_if(old), F.count_if(current)
-    old_amount, current_amount = (exact_sum(F.when(rule, F.col("monto_exigible"))) for rule in (old, current))
+    old, current = f"es_gestionable AND tipo_activacion = '{OPENING}'", "es_medible"
+    old_rows, current_rows = (F.expr(f"count_if({rule})") for rule in (old, current))
+    old_amount, current_amount = (exact_sum(f"if({rule}, monto_exigible, 0)") for rule in (old, current))
     return debts.groupBy("fecha_proceso").agg(
         old_rows.alias("medibles_anterior"),
         current_rows.alias("medibles_actual"),
-        F.count_if(old & current).alias("medibles_ambas"),
+        F.expr(f"count_if({old} AND {current})").alias("medibles_ambas"),
         (old_rows - current_rows).alias("diferencia_cantidad"),
         F.round(old_amount, 2).alias("monto_anterior"),
         F.round(current_amount, 2).alias("monto_actual"),
@@ -100,7 +100,7 @@ def dates_without_calendar(debts: DataFrame) -> DataFrame:
 def merge_statistics(raw_listings: DataFrame) -> DataFrame:
     """For every load day, the rows read and discarded, and the keys that its merge inserts and updates."""
     dated = date_listings(raw_listings.filter("creado_el IS NOT NULL"))
-    usable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in DEBT_KEY))
+    usable = all_present(*DEBT_KEY)
     read = dated.groupBy("fecha_proceso").agg(
         F.count("*").alias("filas_leidas"), F.count_if(~usable).alias("filas_descartadas")
     )
@@ -120,13 +120,13 @@ def merge_statistics(raw_listings: DataFrame) -> DataFrame:
 def bad_file_names(raw_listings: DataFrame) -> DataFrame:
     """Files whose name gives no date, an impossible one, or one after their load."""
     problems = {
-        "SIN_PATRON": ~F.col("con_patron"),
-        "FECHA_IMPOSIBLE": F.isnull("fecha_deuda"),
-        "FECHA_FUTURA": F.expr("fecha_deuda > fecha_proceso"),
+        "SIN_PATRON": "NOT con_patron",
+        "FECHA_IMPOSIBLE": "fecha_deuda IS NULL",
+        "FECHA_FUTURA": "fecha_deuda > fecha_proceso",
     }
     # All rows of a file that were loaded on one day share their verdict, so names are judged once per day.
     loads = (
-        raw_listings.dropna(subset=["archivo", "creado_el"])
+        raw_listings.filter(all_present("archivo", "creado_el"))
         .groupBy("archivo", utc_day("creado_el"))
         .agg(F.count("*").alias("rows"), F.min("creado_el").alias("creado_el"), F.max("creado_el").alias("last"))
     )

@@ -80,7 +80,7 @@ def due_bucket_indicators(contact_days: DataFrame, payments: DataFrame | None =
 def _with_paid_promises(contact_days: DataFrame, payments: DataFrame) -> DataFrame:
     """Mark the days for which the client had promised one of its payments to that portfolio."""
     key = ["cod_luna", "archivo_cartera", "fecha_gestion"]
-    promised = payments.select(plain_integer(F.col("cod_luna")), "id_archivo_asignacion", "fecha_compromiso").toDF(*key)
+    promised = payments.select(plain_integer("cod_luna"), "id_archivo_asignacion", "fecha_compromiso").toDF(*key)
     return contact_days.join(promised.distinct().withColumn("is_paid", F.lit(True)), key, "left")
 
 

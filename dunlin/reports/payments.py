@@ -118,7 +118,7 @@ def channel_return(calls: DataFrame, payments: DataFrame, call_costs: Mapping[st
         .agg(
             F.count("*").alias("pagos_atribuidos"),
             money_sum("monto_pagado").alias("monto_atribuido"),
-            money_sum(F.expr("monto_pagado * efectividad_atribucion")).alias("monto_ponderado"),
+            money_sum("monto_pagado * efectividad_atribucion").alias("monto_ponderado"),
         )
     )
     unit_cost = tariff[F.col("canal_origen")]

@@ -28,7 +28,7 @@ def promise_fulfilment(calls: DataFrame, payments: DataFrame, today: date) -> Da
     )
     pay_days = (
         payments.filter("monto_pagado > 0")
-        .groupBy(plain_integer(F.col("cod_luna")).alias("cod_luna"), "fecha_pago")
+        .groupBy(plain_integer("cod_luna").alias("cod_luna"), "fecha_pago")
         .agg(F.count("*").alias("payments"), exact_sum("monto_pagado").alias("amount"))
     )
     deadline = F.date_add("fecha_compromiso", PROMISE_GRACE_DAYS)

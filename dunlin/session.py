@@ -15,8 +15,17 @@ RECOMMENDED_CONFIG = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, files are cheap to list and open, and small inputs should still keep all cores busy.
+SINGLE_MACHINE_CONFIG = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; `config` overrides the recommended settings."""
-    builder = SparkSession.builder.appName("dunlin").config(map={**RECOMMENDED_CONFIG, **(config or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("dunlin").config(map=RECOMMENDED_CONFIG)
+    if master:
+        builder = builder.master(master).config(map=SINGLE_MACHINE_CONFIG if master.startswith("local") else {})
+    return builder.config(map=dict(config or {})).getOrCreate()

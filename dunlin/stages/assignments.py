@@ -37,7 +37,7 @@ def delivered_name() -> Column:
 
 def match_calendar(deliveries: DataFrame, calendar: DataFrame, how: str = "inner") -> DataFrame:
     """Add each row's portfolio. `archivo` becomes the calendar's name and `archivo_entregado` the delivered one."""
-    types = {label: mentions(F.col("archivo"), word) for label, word in PORTFOLIO_TYPES.items()}
+    types = {label: mentions("archivo", word) for label, word in PORTFOLIO_TYPES.items()}
     typed = calendar.withColumn("tipo_cartera", first_match(types, "OTRAS"))
     portfolios = typed.select(delivered_name().alias("archivo_entregado"), *_PORTFOLIO)
     rows = deliveries.withColumnsRenamed({"archivo": "archivo_entregado", "cuenta": "cod_cuenta"})
@@ -47,7 +47,7 @@ def match_calendar(deliveries: DataFrame, calendar: DataFrame, how: str = "inner
 def classify(deliveries: DataFrame, today: date) -> DataFrame:
     """Fill in missing attributes and add the due category, recovery target and instalment type."""
     days_to_due = F.date_diff("min_vto", F.lit(today))
-    targets = {target: F.col("tramo_gestion") == segment for segment, target in RECOVERY_TARGETS.items()}
+    targets = {target: f"tramo_gestion = '{segment}'" for segment, target in RECOVERY_TARGETS.items()}
     return deliveries.withColumns(
         {
             "servicio": F.coalesce("negocio", F.lit("SIN_SERVICIO")),
@@ -58,7 +58,7 @@ def classify(deliveries: DataFrame, today: date) -> DataFrame:
                 {NO_DUE_DATE: F.isnull("min_vto")}, band(days_to_due, DUE_LIMITS, DUE_LATER)
             ),
             "objetivo_recupero": first_match(targets, DEFAULT_RECOVERY_TARGET),
-            "tipo_fraccionamiento": first_match({"FRACCIONADO": F.col("fraccionamiento") == "SI"}, "NORMAL"),
+            "tipo_fraccionamiento": first_match({"FRACCIONADO": "fraccionamiento = 'SI'"}, "NORMAL"),
             "estado_cartera": F.lit("ACTIVO"),
         }
     ).drop("negocio", "tramo_gestion", "zona", "min_vto", "fraccionamiento")

@@ -26,9 +26,9 @@ def campaign_days() -> Column:
     return business_days(F.col("fecha_asignacion"), F.coalesce("fecha_cierre", "fecha_cierre_planificada", default_end))
 
 
-def in_force(day: Column) -> Column:
-    """Whether a portfolio has opened by that day and not closed before it."""
-    return (F.col("fecha_asignacion") <= day) & (F.isnull("fecha_cierre") | (F.col("fecha_cierre") >= day))
+def in_force(day: str) -> Column:
+    """Whether a portfolio has opened by a day, given as a column name or SQL, and not closed before it."""
+    return F.expr(f"fecha_asignacion <= {day} AND (fecha_cierre IS NULL OR fecha_cierre >= {day})")
 
 
 def derive_calendar(calendar: DataFrame, today: date) -> DataFrame:
@@ -43,7 +43,7 @@ def derive_calendar(calendar: DataFrame, today: date) -> DataFrame:
         "PROXIMA_A_CERRAR": end <= today + timedelta(CLOSING_SOON_DAYS),
     }
     due_ranges = {label: F.col("vencimiento").between(*days) for label, days in DUE_RANGES.items()}
-    types = {label: mentions(F.col("archivo"), word) for label, word in PORTFOLIO_TYPES.items()}
+    types = {label: mentions("archivo", word) for label, word in PORTFOLIO_TYPES.items()}
     return calendar.withColumns(
         {
             "dias_gestion": campaign_days(),

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import Period, utc_day
-from dunlin.functions.labels import first_match, is_true
 from dunlin.functions.text import is_integer, parse_amount
 from dunlin.operators.groups import Groups
 
@@ -59,7 +58,7 @@ def align_feeds(bot: DataFrame, agents: DataFrame) -> DataFrame:
         "fecha_compromiso",
         "unix_micros(fecha_compromiso) AS plazo_original",
         "(compromiso <> '') IS TRUE AS es_compromiso",
-    ).withColumns({"monto_compromiso": parse_amount(F.col("detalle")), "fecha_compromiso": utc_day("fecha_compromiso")})
+    ).withColumns({"monto_compromiso": parse_amount("detalle"), "fecha_compromiso": utc_day("fecha_compromiso")})
     agent_calls = agents.selectExpr(
         f"'{AGENT}' AS canal_origen",
         *common,
@@ -75,22 +74,20 @@ def align_feeds(bot: DataFrame, agents: DataFrame) -> DataFrame:
 
 def unify_calls(bot: DataFrame, agents: DataFrame) -> DataFrame:
     """The calls with a usable client id and date, with their outcome labels. Row by row, so it suits streams too."""
-    document = F.col("document")
-    usable = align_feeds(bot, agents).filter(PLAUSIBLE_DAYS.holds_instant("timestamp_gestion") & is_integer(document))
-    keys = {"cod_luna": document.try_cast("long"), "fecha_gestion": utc_day("timestamp_gestion")}
+    usable = align_feeds(bot, agents).filter(PLAUSIBLE_DAYS.holds_instant("timestamp_gestion") & is_integer("document"))
+    keys = {"cod_luna": F.expr("try_cast(document AS bigint)"), "fecha_gestion": utc_day("timestamp_gestion")}
     return usable.withColumns({**keys, **_outcome_labels()})
 
 
 def _outcome_labels() -> dict[str, Column]:
-    effective = is_true(F.col("management") != "")
-    agent = F.coalesce("nombre_agente", F.lit("AGENTE_HUMANO"))
-    return {
-        "operador_final": first_match({"VOICEBOT": F.col("canal_origen") == BOT}, agent),
-        "grupo_respuesta": first_match({"COMPROMISO": F.col("es_compromiso"), "CONTACTO": effective}, "GESTION"),
-        "nivel_1": F.coalesce("management", F.lit(NO_OUTCOME)),
-        "nivel_2": F.coalesce("sub_management", F.lit("SIN_SUB_MANAGEMENT")),
-        "es_contacto_efectivo": effective,
+    labels = {
+        "operador_final": f"if(canal_origen = '{BOT}', 'VOICEBOT', coalesce(nombre_agente, 'AGENTE_HUMANO'))",
+        "grupo_respuesta": "if(es_compromiso, 'COMPROMISO', if(management <> '', 'CONTACTO', 'GESTION'))",
+        "nivel_1": f"coalesce(management, '{NO_OUTCOME}')",
+        "nivel_2": "coalesce(sub_management, 'SIN_SUB_MANAGEMENT')",
+        "es_contacto_efectivo": "(management <> '') IS TRUE",
     }
+    return {name: F.expr(label) for name, label in labels.items()}
 
 
 def sequence_calls(calls: DataFrame) -> Groups:
@@ -100,28 +97,26 @@ def sequence_calls(calls: DataFrame) -> Groups:
     grouped by client and day, so that more can be joined on without shuffling the calls again.
     """
     labels = _outcome_labels()
-    channel, number = F.col("canal_origen"), F.col("secuencia_gestion")
     in_time = ["timestamp_gestion", *map(F.asc_nulls_last, SIMULTANEOUS_ORDER)]
-    arrival = F.struct("timestamp_gestion", channel)
-    merit = F.struct("weight_original", "monto_compromiso", -number)
+    arrival = "struct(timestamp_gestion, canal_origen)"
+    merit = "struct(weight_original, monto_compromiso, -secuencia_gestion)"
+    winners = {
+        "_first_channel": F.expr(f"min_by(canal_origen, if(secuencia_gestion = 1, {arrival}, NULL))"),
+        "_best_bot": F.expr(f"max_by(secuencia_gestion, if(canal_origen = '{BOT}', {merit}, NULL))"),
+        "_best_agent": F.expr(f"max_by(secuencia_gestion, if(canal_origen = '{AGENT}', {merit}, NULL))"),
+    }
+    flags = {
+        "es_primera_gestion_dia": F.expr("canal_origen = _first_channel AND secuencia_gestion = 1"),
+        "es_mejor_gestion_bot_dia": F.expr(f"canal_origen = '{BOT}' AND secuencia_gestion = _best_bot"),
+        "es_mejor_gestion_humano_dia": F.expr(f"canal_origen = '{AGENT}' AND secuencia_gestion = _best_agent"),
+    }
     # The labels are cheaper to derive a second time than to shuffle.
-    days = (
+    return (
         Groups.of(calls.drop(*labels), CLIENT_DAY)
         .numbered("secuencia_gestion", in_time, within=["canal_origen"])
-        .with_aggregates(
-            {
-                "_first_channel": F.min_by(channel, F.when(number == 1, arrival)),
-                "_best_bot": F.max_by(number, F.when(channel == BOT, merit)),
-                "_best_agent": F.max_by(number, F.when(channel == AGENT, merit)),
-            }
-        )
+        .with_aggregates(winners)
+        .map(lambda rows: rows.withColumns(labels | flags).drop(*winners))
     )
-    flags = {
-        "es_primera_gestion_dia": (number == 1) & (channel == F.col("_first_channel")),
-        "es_mejor_gestion_bot_dia": (channel == BOT) & (number == F.col("_best_bot")),
-        "es_mejor_gestion_humano_dia": (channel == AGENT) & (number == F.col("_best_agent")),
-    }
-    return days.map(lambda rows: rows.withColumns(labels | flags).drop("_first_channel", "_best_bot", "_best_agent"))
 
 
 def call_counts() -> list[Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dunlin.functions.dates import EVERYTHING, Period, is_weekend, month_start, week_of_month, weekday_name
 from dunlin.functions.labels import first_match, is_true
-from dunlin.functions.numbers import MICROS, percent, to_micros
+from dunlin.functions.numbers import MICROS, percent, sum_micros
 from dunlin.functions.text import plain_integer
 from dunlin.operators.groups import number_rows
 from dunlin.operators.joins import join_on, lookup_join
@@ -46,7 +46,7 @@ def open_during(cases: DataFrame, period: Period) -> DataFrame:
 
 def with_portfolios(client_days: DataFrame, cases: DataFrame) -> DataFrame:
     """Repeat each client's day for every portfolio then in force for the client; without any, keep it once."""
-    portfolios = cases.withColumn("cod_luna", plain_integer(F.col("cod_luna"))).selectExpr(
+    portfolios = cases.withColumn("cod_luna", plain_integer("cod_luna")).selectExpr(
         "cod_luna",
         "fecha_asignacion",
         "fecha_cierre",
@@ -60,14 +60,14 @@ def with_portfolios(client_days: DataFrame, cases: DataFrame) -> DataFrame:
         "true AS tiene_asignacion",
     )
     portfolios = broadcast_if_small(portfolios, client_days)
-    held = join_on(client_days, portfolios, ["cod_luna"], where=in_force(F.col("fecha_gestion")))
+    held = join_on(client_days, portfolios, ["cod_luna"], where=in_force("fecha_gestion"))
     defaults = {name: value for name, value in PORTFOLIO_DEFAULTS.items() if value is not None}
     return held.drop("fecha_asignacion").fillna(defaults)
 
 
 def with_measurability(rows: DataFrame, debts: DataFrame) -> DataFrame:
     """Add to the result of `with_portfolios` whether the client had debt that day, and so whether its calls count."""
-    debt_days = debts.select(plain_integer(F.col("cod_luna")), "fecha_deuda").toDF(*CLIENT_DAY).distinct()
+    debt_days = debts.select(plain_integer("cod_luna"), "fecha_deuda").toDF(*CLIENT_DAY).distinct()
     assigned, indebted = F.col("tiene_asignacion"), F.isnotnull("_indebted")
     kinds = {"ASIGNACION_Y_DEUDA": assigned & indebted, "SOLO_ASIGNACION": assigned, "SOLO_DEUDA": indebted}
     flags = {
@@ -99,7 +99,7 @@ def day_totals() -> list[Column]:
     """Aggregates: what monthly figures and reports need to know about a day's calls."""
     return [
         *call_counts(),
-        F.sum(to_micros("monto_compromiso")).alias("micros_compromiso"),
+        sum_micros("monto_compromiso").alias("micros_compromiso"),
         F.max("weight_original").alias("mejor_weight"),
         F.sum("weight_original").alias("suma_weight"),
         F.count("weight_original").alias("con_weight"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import utc_day
-from dunlin.functions.labels import first_match
+from dunlin.functions.labels import all_present, first_match
 from dunlin.operators.groups import Groups
 from dunlin.operators.joins import as_of_join
 from dunlin.operators.ranking import keep_first
@@ -36,20 +36,21 @@ def date_listings(listings: DataFrame) -> DataFrame:
     The name's day and month are read in the year of the load. `fecha_deuda` is null if no such day exists, and the
     load day if the name doesn't follow the pattern.
     """
-    digits = F.regexp_extract("archivo", FILE_PREFIX + "([0-9]{4})", 1)
+    digits = f"int(nullif(regexp_extract(archivo, '{FILE_PREFIX}([0-9]{{4}})'), ''))"
     # Filters on the date aren't pushed below a generator, where each would match the pattern all over again.
-    dated = listings.select("*", F.explode(F.array(F.nullif(digits, F.lit("")).cast("int"))).alias("_ddmm"))
-    load_day, named = utc_day("creado_el"), F.isnotnull("_ddmm")
-    day, month = F.expr("int(_ddmm div 100)"), F.expr("_ddmm % 100")
+    loaded = listings.withColumns({"fecha_proceso": utc_day("creado_el"), "ddmm": F.expr(f"explode(array({digits}))")})
     # Counting on from the first of the month can't fail; an impossible day ends up in another month.
-    counted = F.when(month.between(1, 12), F.date_add(F.make_date(F.year(load_day), month, F.lit(1)), day - 1))
-    file_day = F.when(~named, load_day).when(F.month(counted) == month, counted)
-    return dated.withColumns({"fecha_proceso": load_day, "fecha_deuda": file_day, "con_patron": named}).drop("_ddmm")
+    counted = "date_add(make_date(year(fecha_proceso), ddmm % 100, 1), int(ddmm div 100) - 1)"
+    file_day = f"""CASE
+        WHEN ddmm IS NULL THEN fecha_proceso
+        WHEN ddmm % 100 NOT BETWEEN 1 AND 12 THEN NULL
+        WHEN month({counted}) = ddmm % 100 THEN {counted} END"""
+    return loaded.selectExpr("* EXCEPT (ddmm)", f"{file_day} AS fecha_deuda", "ddmm IS NOT NULL AS con_patron")
 
 
 def complete_listings(listings: DataFrame) -> DataFrame:
     """The raw rows that have all required fields, dated."""
-    return date_listings(listings.dropna(subset=REQUIRED_FIELDS))
+    return date_listings(listings.filter(all_present(*REQUIRED_FIELDS)))
 
 
 def usable_listings(listings: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def account_holders(assignments: DataFrame) -> DataFrame:
 
 def assess_listings(listings: DataFrame, assignments: DataFrame, calendar: DataFrame) -> DataFrame:
     """Usable listings with the assignment and flags that the stage would give them, without dropping repeats."""
-    held = as_of_join(listings, _holders(assignments), ["cod_cuenta"], F.col("fecha_deuda"), since="fecha_asignacion")
+    held = as_of_join(listings, _holders(assignments), ["cod_cuenta"], "fecha_deuda", since="fecha_asignacion")
     return _with_flags(held, calendar)
 
 
@@ -89,17 +90,20 @@ def stage_debts(
     debts = accounts.map(partial(_fold_versions, hindsight=hindsight))
     if numbered:
         debts = debts.numbered("secuencia_activacion", ["fecha_deuda", "creado_el", "nro_documento", "archivo"])
-    as_of = F.col("fecha_deuda") if hindsight else F.least("fecha_deuda", utc_day("creado_el"))
-    return _with_flags(debts.as_of_join(_holders(assignments), as_of, since="fecha_asignacion").rows, calendar)
+    held = debts.as_of_join(_holders(assignments), "_as_of", since="fecha_asignacion")
+    return _with_flags(held.rows.drop("_as_of"), calendar)
 
 
 def _fold_versions(listings: DataFrame, hindsight: bool) -> DataFrame:
-    latest = latest_version()
-    first_day_latest = F.max_by("creado_el", F.struct(-F.unix_date("fecha_proceso"), "creado_el"))
-    return listings.groupBy(*DEBT_KEY).agg(
-        latest["monto_exigible"].alias("monto_exigible"),
-        (latest["creado_el"] if hindsight else first_day_latest).alias("creado_el"),
-        utc_day(latest["creado_el"]).alias("fecha_proceso"),
+    first_day_latest = F.expr("max_by(creado_el, struct(-unix_date(fecha_proceso), creado_el)) AS first_day_latest")
+    versions = listings.groupBy(*DEBT_KEY).agg(latest_version().alias("latest"), first_day_latest)
+    loaded = "latest.creado_el" if hindsight else "first_day_latest"
+    return versions.select(
+        *DEBT_KEY,
+        "latest.monto_exigible",
+        F.expr(f"{loaded} AS creado_el"),
+        utc_day("latest.creado_el").alias("fecha_proceso"),
+        (F.col("fecha_deuda") if hindsight else F.least("fecha_deuda", utc_day(loaded))).alias("_as_of"),
     )
 
 
@@ -116,14 +120,16 @@ def _holders(assignments: DataFrame) -> DataFrame:
 
 
 def _with_flags(debts: DataFrame, calendar: DataFrame) -> DataFrame:
-    manageable, measurable = F.isnotnull("archivo_cartera"), F.equal_null("fecha_trandeuda", "fecha_deuda")
-    amount, on_opening_day = F.col("monto_exigible"), utc_day("creado_el").isin(calendar.select("fecha_asignacion"))
-    return debts.drop("fecha_asignacion").withColumns(
+    flagged = debts.selectExpr(
+        "* EXCEPT (fecha_asignacion)",
+        "archivo_cartera IS NOT NULL AS es_gestionable",
+        "fecha_trandeuda <=> fecha_deuda AS es_medible",
+    )
+    on_opening_day = utc_day("creado_el").isin(calendar.select("fecha_asignacion"))
+    return flagged.withColumns(
         {
-            "es_gestionable": manageable,
-            "es_medible": measurable,
-            "monto_gestionable": F.when(manageable, amount).otherwise(0.0),
-            "monto_medible": F.when(measurable, amount).otherwise(0.0),
+            "monto_gestionable": F.expr("if(es_gestionable, monto_exigible, 0)"),
+            "monto_medible": F.expr("if(es_medible, monto_exigible, 0)"),
             "con_calendario": F.col("fecha_deuda").isin(calendar.select("fecha_trandeuda")),
             "tipo_activacion": first_match({OPENING: on_opening_day}, LATER_DAY),
             "estado_deuda": F.lit("ACTIVA"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import utc_day
-from dunlin.functions.labels import first_match, is_true
+from dunlin.functions.labels import all_present, first_match
 from dunlin.functions.numbers import money_sum
 from dunlin.functions.text import plain_integer
 from dunlin.operators.joins import as_of_join, join_on, lookup_join, narrow_to
@@ -17,6 +17,7 @@ from dunlin.stages.calls import CLIENT_DAY
 from dunlin.stages.debts import account_holders
 
 PAYMENT_KEY = ["nro_documento", "fecha_pago"]
+RECEIPT_FIELDS = [*PAYMENT_KEY, "monto_cancelado"]
 NO_PRIOR_CONTACT = "SIN_GESTION_PREVIA"
 
 # Days after the promised date for which a payment is slightly late, and for which the promise still stands.
@@ -31,7 +32,7 @@ EFFECTIVENESS_CLASSES = ["ALTA", "MEDIA", "BAJA", "SIN_ATRIBUCION"]
 
 def dated_receipts(receipts: DataFrame) -> DataFrame:
     """The complete raw payments, with `fecha_pago` as a day."""
-    return receipts.dropna().withColumn("fecha_pago", utc_day("fecha_pago"))
+    return receipts.filter(all_present(*RECEIPT_FIELDS)).withColumn("fecha_pago", utc_day("fecha_pago"))
 
 
 def daily_payments(receipts: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def daily_payments(receipts: DataFrame) -> DataFrame:
 
 def bill_accounts(debts: DataFrame) -> DataFrame:
     """The accounts that each bill was ever listed under, and the day on which that was first loaded."""
-    return debts.groupBy("nro_documento", "cod_cuenta").agg(utc_day(F.min("creado_el")).alias("primera_carga"))
+    return debts.groupBy("nro_documento", "cod_cuenta").agg(utc_day("min(creado_el)").alias("primera_carga"))
 
 
 def bill_claims(debts: DataFrame, assignments: DataFrame, *, hindsight: bool = True) -> DataFrame:
@@ -80,7 +81,7 @@ def trace_payments(payments: DataFrame, claims: DataFrame) -> DataFrame:
 
 def payer_ids(payments: DataFrame) -> DataFrame:
     """The clients of traced payments, as calls identify them."""
-    return payments.select(plain_integer(F.col("cod_luna")).alias("cod_luna"))
+    return payments.select(plain_integer("cod_luna").alias("cod_luna"))
 
 
 @dataclass(frozen=True)
@@ -113,38 +114,43 @@ def attribute_payments(payments: DataFrame, last_calls: DataFrame) -> DataFrame:
             "es_compromiso": "es_pago_con_pdp",
         }
     )
-    payers = payments.withColumn("_client", plain_integer(F.col("cod_luna")))
-    attributed = as_of_join(payers, history, ["_client"], F.col("fecha_pago"), since="fecha_gestion_atribuida")
+    payers = payments.withColumn("_client", plain_integer("cod_luna"))
+    attributed = as_of_join(payers, history, ["_client"], "fecha_pago", since="fecha_gestion_atribuida")
     defaults = {"canal_atribuido": NO_PRIOR_CONTACT, "operador_atribuido": NO_PRIOR_CONTACT, "es_pago_con_pdp": False}
     return score_payments(attributed.drop("_client").fillna(defaults))
 
 
 def score_payments(payments: DataFrame) -> DataFrame:
-    """Rate how much of each payment is owed to its attributed call. Paying before the promised day scores as a
-    slight delay, although the promise isn't in force yet."""
-    delay = F.when(F.col("es_pago_con_pdp"), F.date_diff("fecha_pago", "fecha_compromiso"))
-    lag = F.date_diff("fecha_pago", "fecha_gestion_atribuida")
-    punctual, promised, contacted = delay == 0, delay <= PROMISE_GRACE_DAYS, lag.isNotNull()
+    """Rate how much of each payment is owed to its attributed call.
+
+    Paying before the promised day scores like a slight delay, although the promise isn't in force yet.
+    """
+    timed = payments.selectExpr(
+        "*",
+        "if(es_pago_con_pdp, date_diff(fecha_pago, fecha_compromiso), NULL) AS delay",
+        "bigint(date_diff(fecha_pago, fecha_gestion_atribuida)) AS dias_entre_gestion_y_pago",
+        "fecha_gestion_atribuida IS NOT NULL AS tiene_gestion_previa",
+    )
+    punctual, promised = "delay <=> 0", f"delay <= {PROMISE_GRACE_DAYS}"
     scores = {
         1.0: punctual,
-        0.8: delay <= SLIGHT_DELAY_DAYS,
+        0.8: f"delay <= {SLIGHT_DELAY_DAYS}",
         0.6: promised,
-        0.4: lag <= RECENT_CONTACT_DAYS,
-        0.2: contacted,
+        0.4: f"dias_entre_gestion_y_pago <= {RECENT_CONTACT_DAYS}",
+        0.2: "tiene_gestion_previa",
     }
-    kinds = {"PUNTUAL": punctual, "TARDIO_PDP": promised, "POST_GESTION": contacted}
-    scored = payments.withColumns(
+    kinds = {"PUNTUAL": punctual, "TARDIO_PDP": promised, "POST_GESTION": "tiene_gestion_previa"}
+    scored = timed.withColumns(
         {
-            "pdp_estaba_vigente": is_true(delay.between(0, PROMISE_GRACE_DAYS)),
-            "pago_es_puntual": is_true(punctual),
-            "tiene_gestion_previa": contacted,
-            "dias_entre_gestion_y_pago": lag.cast("long"),
+            "pdp_estaba_vigente": F.expr(f"(delay >= 0 AND {promised}) IS TRUE"),
+            "pago_es_puntual": F.expr(punctual),
             "efectividad_atribucion": first_match(scores, 0.0),
             "tipo_pago": first_match(kinds, "ESPONTANEO"),
         }
     )
-    return scored.withColumn("categoria_efectividad", effectiveness_class(F.col("efectividad_atribucion")))
+    return scored.withColumn("categoria_efectividad", effectiveness_class("efectividad_atribucion")).drop("delay")
 
 
-def effectiveness_class(score: Column) -> Column:
-    return first_match({"ALTA": score >= 0.8, "MEDIA": score >= 0.4, "BAJA": score > 0}, "SIN_ATRIBUCION")
+def effectiveness_class(score: str) -> Column:
+    classes = {"ALTA": f"{score} >= 0.8", "MEDIA": f"{score} >= 0.4", "BAJA": f"{score} > 0"}
+    return first_match(classes, "SIN_ATRIBUCION")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dunlin.functions.dates import hour_start, month_start
-from dunlin.functions.numbers import MICROS, money_sum, to_micros
+from dunlin.functions.numbers import MICROS, money_sum, sum_micros
 from dunlin.operators.merge import take
 from dunlin.plans.facts import Facts
 from dunlin.sources.scratch import materialize
@@ -121,7 +121,7 @@ def attribute_receipts(
     def summarise(dated: DataFrame) -> DataFrame:
         payments = dated.groupBy(*PAYMENT_KEY).agg(
             money_sum("monto_cancelado").alias("monto_pagado"),
-            F.sum(to_micros("monto_cancelado")).alias("micros_pagados"),
+            sum_micros("monto_cancelado").alias("micros_pagados"),
         )
         return attribute_payments(trace_payments(payments, context.claims), context.last_calls)
 

@@ -24,7 +24,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/Lima",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", config)

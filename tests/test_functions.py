@@ -67,7 +67,6 @@ def test_a_ratio_on_the_limit_does_not_deviate(spark):
 @pytest.mark.parametrize("ansi", [True, False])
 def test_ids_and_amounts_are_read_strictly(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
-    value = F.col("value")
     cases = {
         "7": (True, 7, 7.0),
         " +007 ": (True, None, 7.0),
@@ -76,5 +75,5 @@ def test_ids_and_amounts_are_read_strictly(spark, configure, ansi):
         "7.50": (False, None, 7.5),
         **dict.fromkeys(["7\n", "\t7", "７", "1e3", "NaN", "7.", ""], (False, None, None)),
     }
-    read = F.struct(text.is_integer(value), text.plain_integer(value), text.parse_amount(value))
+    read = F.struct(text.is_integer("value"), text.plain_integer("value"), text.parse_amount("value"))
     assert evaluate(spark, read, "value string", [(case,) for case in cases]) == list(cases.values())

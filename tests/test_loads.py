@@ -3,6 +3,7 @@ from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import Period
@@ -11,6 +12,7 @@ from dunlin.plans.calendar_upkeep import PortfolioFile, close_files, refresh_cal
 from dunlin.plans.loads import Loader, with_last_action
 from dunlin.plans.maintenance import import_legacy_logs, legacy_log, run_weekly_maintenance
 from dunlin.plans.run_log import attempts
+from dunlin.sources.raw import RawInputs
 from dunlin.sources.table import Changes
 from dunlin.sources.warehouse import AUDIT_TIMES, Warehouse
 from tests.feeds import at, call, debt, delivery, feb, portfolio, receipt
@@ -51,6 +53,12 @@ def test_a_bad_date_does_not_stop_a_backfill(messy_loader, monkeypatch):
     assert loaded == [feb(day) for day in range(1, 10) if day != 6]
 
 
+def test_a_missing_feed_stops_a_backfill_at_once(spark, warehouse, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        daily.backfill(Loader(RawInputs(spark, str(tmp_path / "nowhere")), warehouse, TODAY), Period(feb(1), feb(9)))
+    assert warehouse.run_log.read().filter("stage_name = 'CORRIDA'").count() == 2
+
+
 def test_a_failed_run_stops_and_can_be_repeated(loader_of, warehouse):
     loader = loader_of(
         calendario=[portfolio("P", feb(2))],

@@ -84,7 +84,7 @@ def test_as_of_join_takes_the_latest_version_up_to_the_day(spark):
     versions = [(1, feb(5), "a"), (1, feb(9), "b"), (2, feb(1), "c")]
     history = spark.createDataFrame(versions, "key int, since date, v string")
     days = [(1, feb(4)), (1, feb(5)), (1, feb(8)), (1, feb(9)), (1, feb(28)), (3, feb(9)), (None, feb(9))]
-    joined = as_of_join(spark.createDataFrame(days, "key int, day date"), history, ["key"], F.col("day"), "since")
+    joined = as_of_join(spark.createDataFrame(days, "key int, day date"), history, ["key"], "day", "since")
     expected = zip(days, [None, "a", "a", "b", "b", None, None])
     assert Counter(((row.key, row.day), row.v) for row in joined.collect()) == Counter(expected)
 
