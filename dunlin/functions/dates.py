@@ -101,6 +101,14 @@ def _hours_since_epoch(timestamp: str) -> Column:
     return F.floor(F.unix_seconds(timestamp) / SECONDS_PER_HOUR)
 
 
+def days_of(rows: DataFrame, day: str) -> Column:
+    """The distinct values of another table's date column, as a sorted array that the calendar keeps short.
+
+    Looking a day up in it takes no join, so it never shuffles a large table by date.
+    """
+    return rows.agg(F.sort_array(F.collect_set(day))).scalar()
+
+
 def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 

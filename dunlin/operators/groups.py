@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from dunlin.operators.joins import VALID_UNTIL, as_of_terms, join_on, lookup_join
 from dunlin.operators.ranking import Ordering
-from dunlin.operators.sizing import crowded_group_rows, is_light, materialize_if_large, shuffle_partitions
+from dunlin.operators.sizing import crowded_group_rows, materialize_if_large, needs_skew_check, shuffle_partitions
 from dunlin.sources.scratch import materialize
 
 # Rows that the size estimate draws from the smallest group that can count as crowded.
-SAMPLE_PER_CROWDED_GROUP = 200
+SAMPLE_PER_CROWDED_GROUP = 100
 
 
 @dataclass(frozen=True)
@@ -99,7 +99,7 @@ def _crowded_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
 
     Sizes are estimated from a sample. A wrong estimate only sends a group down the other of two exact paths.
     """
-    if is_light(rows):
+    if not needs_skew_check(rows):
         return []
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)

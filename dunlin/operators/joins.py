@@ -53,9 +53,12 @@ def as_of_terms(history: DataFrame, on: Sequence[str], day: str, since: str) ->
     return versions, F.expr(f"{since} <= {day} AND ({VALID_UNTIL} IS NULL OR {day} < {VALID_UNTIL})")
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def narrow_to(rows: DataFrame, wanted: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """Drop the rows whose key isn't among the wanted ones, if those are few enough to do it without a shuffle.
 
     This lets a small batch skip most of a long history. Unwanted rows may remain, so it is only a first cut.
+    `sized_by` may give the batch itself, if it has at least as many rows as there are wanted keys.
     """
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if worth_broadcasting(wanted, rows) else rows
+    if not worth_broadcasting(wanted if sized_by is None else sized_by, rows):
+        return rows
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")

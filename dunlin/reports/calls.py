@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dunlin.functions.dates import Period, utc_day, utc_hour, weekday_name
+from dunlin.functions.dates import Period, days_of, utc_day, utc_hour, weekday_name
 from dunlin.functions.labels import first_match
 from dunlin.functions.numbers import WIDE_INTEGER, exact_mean, exact_sum, money_sum, percent, reaches, sums
 from dunlin.functions.text import is_integer
@@ -141,7 +141,8 @@ def _id_counts() -> list[Column]:
 
 def source_profile(feeds: DataFrame, calendar: DataFrame) -> DataFrame:
     """Rows, usable ids, clients and dates of each of the aligned feeds, even if it is empty."""
-    rows = _identified(feeds).withColumn("on_opening_day", F.col("fecha").isin(calendar.select("fecha_asignacion")))
+    on_opening_day = F.array_contains(days_of(calendar, "fecha_asignacion"), F.col("fecha"))
+    rows = _identified(feeds).withColumn("on_opening_day", on_opening_day)
     profiles = rows.groupBy("canal_origen").agg(
         *_id_counts(),
         F.count_if(F.isnull("fecha")).alias("sin_fecha"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.functions.dates import month_start, utc_day
+from dunlin.functions.dates import days_of, month_start, utc_day
 from dunlin.functions.labels import all_present, first_match
 from dunlin.functions.numbers import exact_sum, money_sum, percent, reaches
 from dunlin.functions.text import listing
@@ -155,7 +155,7 @@ def unmeasured_accounts(debts: DataFrame, listings: DataFrame) -> DataFrame:
             F.bool_or("es_medible").alias("measured"),
         )
     )
-    file_came = F.col("fecha_trandeuda").isin(listings.select("fecha_deuda").distinct())
+    file_came = F.array_contains(days_of(listings, "fecha_deuda"), F.col("fecha_trandeuda"))
     reason = first_match({"CUENTA_AUSENTE": file_came}, "SIN_ARCHIVO")
     return accounts.filter("NOT measured").drop("measured").withColumn("motivo", reason)
 

@@ -10,13 +10,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dunlin.functions.dates import days_of
 from dunlin.functions.labels import first_match, is_true
 
 
 def account_spells(listings: DataFrame, today: date) -> DataFrame:
     """Each account's spells up to today, from the usable listings whose file name gives their date."""
     listed = listings.filter(F.col("con_patron") & (F.col("fecha_deuda") <= today))
-    file_days = listed.select("fecha_deuda").distinct().agg(F.sort_array(F.collect_list("fecha_deuda"))).scalar()
+    file_days = days_of(listed, "fecha_deuda")
     spells = _merge_runs(_bill_runs(listed, file_days)).withColumn("file_days", file_days)
     in_time = Window.partitionBy("cod_cuenta").orderBy("start")
     number = F.row_number().over(in_time).cast("long")

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.functions.dates import utc_day
+from dunlin.functions.dates import days_of, utc_day
 from dunlin.functions.labels import all_present, first_match
 from dunlin.operators.groups import Groups
 from dunlin.operators.joins import as_of_join
@@ -125,12 +125,12 @@ def _with_flags(debts: DataFrame, calendar: DataFrame) -> DataFrame:
         "archivo_cartera IS NOT NULL AS es_gestionable",
         "fecha_trandeuda <=> fecha_deuda AS es_medible",
     )
-    on_opening_day = utc_day("creado_el").isin(calendar.select("fecha_asignacion"))
+    on_opening_day = F.array_contains(days_of(calendar, "fecha_asignacion"), utc_day("creado_el"))
     return flagged.withColumns(
         {
             "monto_gestionable": F.expr("if(es_gestionable, monto_exigible, 0)"),
             "monto_medible": F.expr("if(es_medible, monto_exigible, 0)"),
-            "con_calendario": F.col("fecha_deuda").isin(calendar.select("fecha_trandeuda")),
+            "con_calendario": F.array_contains(days_of(calendar, "fecha_trandeuda"), F.col("fecha_deuda")),
             "tipo_activacion": first_match({OPENING: on_opening_day}, LATER_DAY),
             "estado_deuda": F.lit("ACTIVA"),
         }

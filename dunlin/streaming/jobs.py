@@ -10,13 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dunlin.functions.dates import hour_start, month_start
 from dunlin.functions.numbers import MICROS, money_sum, sum_micros
+from dunlin.operators.joins import narrow_to
 from dunlin.operators.merge import take
 from dunlin.plans.facts import Facts
 from dunlin.sources.scratch import materialize
 from dunlin.sources.warehouse import Warehouse
 from dunlin.stages.calls import CLIENT_DAY, call_counts, unify_calls
 from dunlin.stages.debts import DEBT_KEY, latest_version, usable_listings
-from dunlin.stages.payments import PAYMENT_KEY, attribute_payments, bill_claims, dated_receipts, trace_payments
+from dunlin.stages.payments import (
+    PAYMENT_KEY,
+    attribute_payments,
+    bill_claims,
+    dated_receipts,
+    payer_ids,
+    trace_payments,
+)
 from dunlin.streaming.feeds import keep_current, live_table
 
 HOURLY_CALLS = live_table(
@@ -123,7 +131,8 @@ def attribute_receipts(
             money_sum("monto_cancelado").alias("monto_pagado"),
             sum_micros("monto_cancelado").alias("micros_pagados"),
         )
-        return attribute_payments(trace_payments(payments, context.claims), context.last_calls)
+        traced = trace_payments(payments, context.claims)
+        return attribute_payments(traced, narrow_to(context.last_calls, payer_ids(traced), sized_by=dated))
 
     # The unrounded total is kept, so that rounding happens once however the payments were batched.
     micros = "stored.micros_pagados + incoming.micros_pagados"

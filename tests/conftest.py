@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from dunlin.operators.sizing import CROWDED_GROUP_ROWS, LIGHT_INPUT_BYTES
+from dunlin.operators.sizing import CROWDED_GROUP_ROWS, LIGHT_INPUT_BYTES, SKEW_CHECK_BYTES
 from dunlin.plans.loads import Loader
 from dunlin.session import build_session
 from dunlin.settings import DEFAULTS
@@ -83,6 +83,7 @@ def as_if_large(configure) -> None:
     configure(
         {
             LIGHT_INPUT_BYTES: 0,
+            SKEW_CHECK_BYTES: 0,
             CROWDED_GROUP_ROWS: 2,
             "spark.sql.shuffle.partitions": 64,
             "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -1,9 +1,7 @@
 """Comparing results with each other and with their SQL statements."""
 
 import math
-from contextlib import redirect_stdout
 from datetime import UTC, datetime
-from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -20,12 +18,14 @@ def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The plan that adaptive execution ends up with."""
     rows.collect()
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue().partition("== Initial Plan ==")[0]
+    return plan_of(rows).partition("== Initial Plan ==")[0]
 
 
 def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> None:

@@ -14,7 +14,8 @@ from dunlin.models import queries as models
 from dunlin.models.segments import BEHAVIOUR, SegmentModel
 from dunlin.plans.facts import Facts, open_facts
 from dunlin.reports import debts, reach
-from dunlin.settings import DEFAULTS
+from dunlin.reports.queries import approx_client_reach
+from dunlin.settings import DEFAULTS, Settings
 from tests.feeds import delivery, feb, portfolio
 from tests.support import assert_same_rows
 
@@ -42,6 +43,13 @@ def test_reach_is_within_five_percent(spark):
         assert clients == pytest.approx(len(set(exact[channel, period])), rel=0.05, abs=2)
 
 
+def test_reach_combines_sketches_stored_by_separate_runs(spark, messy_dir, warehouse):
+    settings = Settings(warehouse_dir=warehouse.root)
+    approx_client_reach(spark, messy_dir, settings, period=Period(last=feb(17)))
+    in_two_runs = approx_client_reach(spark, messy_dir, settings, period=Period(first=feb(17)))
+    assert_same_rows(in_two_runs, approx_client_reach(spark, messy_dir))
+
+
 def test_quantiles_are_within_one_percent_of_their_rank(spark, sample_dir):
     staged = open_facts(spark, sample_dir, DEFAULTS).debts
     amounts = defaultdict(list)

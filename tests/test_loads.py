@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import Period
+from dunlin.operators.sizing import LIGHT_INPUT_BYTES
 from dunlin.plans import daily
 from dunlin.plans.calendar_upkeep import PortfolioFile, close_files, refresh_calendar, register_file
 from dunlin.plans.loads import Loader, with_last_action
@@ -30,7 +31,9 @@ def test_a_backfill_leaves_what_daily_runs_leave(spark, messy_loader, tmp_path):
     one_by_one = replace(messy_loader, warehouse=Warehouse(spark, str(tmp_path / "daily")))
     for day in (feb(16), feb(17), feb(18)):
         daily.load_period(one_by_one, Period.day(day))
-    assert daily.backfill(messy_loader, Period(feb(16), feb(18))) == {}
+    # The first backfill stands for one that was stopped early.
+    for last in (feb(17), feb(18)):
+        assert daily.backfill(messy_loader, Period(feb(16), last)) == {}
     # Debts are numbered within their load, which is what differs between the two.
     ignored = [*AUDIT_TIMES, "secuencia_activacion"]
     for name in ("assignments", "debts", "contacts", "payments"):
@@ -121,7 +124,7 @@ def test_replacing_contacts_removes_outdated_keys(loader_of, warehouse):
 
 
 def test_a_period_of_payments_equals_its_part_of_the_whole(messy_loader, configure):
-    configure({"spark.dunlin.lightInputBytes": 0})
+    configure({LIGHT_INPUT_BYTES: 0})
     loader, period = replace(messy_loader, from_raw=True), Period(feb(16), feb(17))
     assert loader.payments(period).inserted > 0
     stored = loader.warehouse.payments.read().drop("fecha_proceso", *AUDIT_TIMES)

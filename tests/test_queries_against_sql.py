@@ -1,5 +1,6 @@
 """Every named query that has a SQL statement must agree with it."""
 
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
@@ -12,7 +13,7 @@ from dunlin.settings import DEFAULTS, Settings
 from dunlin.sources.raw import RawInputs
 from dunlin.sources.warehouse import Warehouse
 from tests.feeds import write_feeds
-from tests.support import assert_matches_sql, connect
+from tests.support import assert_matches_sql, connect, plan_of
 
 QUERIES = {name: query for name, query in named_queries().items() if name in statements.files()}
 
@@ -37,7 +38,9 @@ ON_EMPTY_FEEDS = ["dq_summary", "detect_daily_inputs", "contact_source_profile",
 
 
 def check(spark, name, source_dir, settings=DEFAULTS):
-    assert_matches_sql(QUERIES[name](spark, source_dir, settings), connect(source_dir), statements.standalone(name))
+    result = QUERIES[name](spark, source_dir, settings)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, connect(source_dir), statements.standalone(name))
 
 
 @pytest.fixture(scope="module")
