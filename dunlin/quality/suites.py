@@ -53,7 +53,7 @@ def check_debts(facts: Facts, period: Period = EVERYTHING) -> DataFrame:
 def listing_checks() -> list[Check]:
     return [
         # Rows without a date have no key; as they add null, their groups aren't judged.
-        exactly_one("TEST_UNIQUE_KEYS_DEUDAS", DEBT_KEY, where="if(fecha_deuda IS NULL, NULL, true)"),
+        exactly_one("TEST_UNIQUE_KEYS_DEUDAS", DEBT_KEY, where="nullif(fecha_deuda IS NOT NULL, false)"),
         no_rows_where("TEST_FECHA_CONSTRUCCION", "fecha_deuda IS NULL"),
     ]
 

@@ -25,7 +25,14 @@ SINGLE_MACHINE_CONFIG = {
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; `config` overrides the recommended settings."""
-    builder = SparkSession.builder.appName("dunlin").config(map=RECOMMENDED_CONFIG)
-    if master:
-        builder = builder.master(master).config(map=SINGLE_MACHINE_CONFIG if master.startswith("local") else {})
-    return builder.config(map=dict(config or {})).getOrCreate()
+    config = dict(config or {})
+    builder = SparkSession.builder.appName("dunlin").config(map=RECOMMENDED_CONFIG | config)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_single_machine(spark):
+        for name in SINGLE_MACHINE_CONFIG.keys() - config.keys():
+            spark.conf.set(name, SINGLE_MACHINE_CONFIG[name])
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

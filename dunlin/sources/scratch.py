@@ -6,6 +6,7 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dunlin.session import is_single_machine
 from dunlin.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -17,7 +18,7 @@ def scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="dunlin-"))
     return context.getCheckpointDir()
