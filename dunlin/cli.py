@@ -26,6 +26,8 @@ from dunlin.sources.raw import RawInputs
 from dunlin.sources.table import Table
 from dunlin.sources.warehouse import Warehouse
 from dunlin.stages.calls import CHANNELS
+from dunlin.streaming import jobs
+from dunlin.streaming.feeds import read_feed
 
 ROWS_SHOWN = 50
 
@@ -73,6 +75,11 @@ def _parser() -> ArgumentParser:
 
     command("weekly", _weekly).add_argument("--days-to-keep", type=int, default=DAYS_TO_KEEP_LOGS)
 
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=["call-counts", "best-calls", "debts", "payments"])
+    stream.add_argument("--landing", required=True, help="folder in which files arrive, in one subfolder per feed")
+    stream.add_argument("--every", help="interval between batches, such as '1 minute'; default: catch up and stop")
+
     register = command("register-file", _register_file)
     register.add_argument("archivo")
     register.add_argument("--clients", dest="cant_cod_luna_unique", type=int, required=True)
@@ -177,6 +184,26 @@ def _weekly(arguments: Namespace) -> None:
     _show(run_weekly_maintenance(_loader(arguments), arguments.days_to_keep))
 
 
+def _stream(arguments: Namespace) -> None:
+    """Keep a live table current as feed files land."""
+    loader = _loader(arguments)
+
+    def landed(*names: str) -> list[DataFrame]:
+        return [read_feed(loader.raw.spark, name, f"{arguments.landing}/{name}") for name in names]
+
+    match arguments.job:
+        case "call-counts":
+            job, inputs = jobs.count_calls, landed("contactos_bot", "contactos_humano")
+        case "best-calls":
+            job, inputs = jobs.track_best_calls, landed("contactos_bot", "contactos_humano")
+        case "debts":
+            job, inputs = jobs.merge_debts, landed("tran_deuda_raw")
+        case _:
+            context = jobs.AttributionContext.condense(loader.facts)
+            job, inputs = jobs.attribute_receipts, [*landed("pagos_raw"), context]
+    job(*inputs, loader.warehouse, arguments.every).awaitTermination()
+
+
 def _register_file(arguments: Namespace) -> None:
     """Add a portfolio file to the stored calendar."""
     portfolio = PortfolioFile(**{field.name: getattr(arguments, field.name) for field in fields(PortfolioFile)})

@@ -2,7 +2,8 @@ import pytest
 
 from dunlin.catalog import named_queries
 from dunlin.cli import main
-from tests.feeds import call, debt, delivery, feb, portfolio, receipt
+from dunlin.streaming.jobs import LIVE_DEBTS
+from tests.feeds import at, call, debt, delivery, feb, portfolio, receipt, write_feed
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -43,3 +44,12 @@ def test_from_registering_a_file_to_exporting_a_report(spark, feeds, warehouse,
     statement = "SELECT 'debts: ' || count(*) FROM stg_deudas JOIN stg_pagos USING (cod_cuenta) WHERE es_dia_apertura"
     assert run("sql", statement) == 0
     assert "debts: 1" in capsys.readouterr().out
+
+
+def test_a_stream_catches_up_and_resumes(spark, warehouse, tmp_path):
+    command = ["--source", "unused", "--warehouse", warehouse.root, "stream", "debts", "--landing", str(tmp_path)]
+    for hour, amount in [(9, 20.0), (8, 10.0)]:
+        version = debt("A", "B", feb(2), amount, creado_el=at(feb(2), hour))
+        write_feed(tmp_path / "tran_deuda_raw" / f"{hour}.parquet", "tran_deuda_raw", [version])
+        assert main(command) == 0
+    assert warehouse.table(LIVE_DEBTS).read().select("monto_exigible", "ultimo_lote").collect() == [(20.0, 1)]

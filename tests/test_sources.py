@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from dunlin.functions.dates import Period
 from dunlin.sources.raw import SchemaMismatch
-from dunlin.sources.scratch import materialize, scratch_root
+from dunlin.sources.scratch import materialize, materialized, scratch_root
 from dunlin.sources.table import Changes, TableSpec
 from tests.feeds import feb
 
@@ -91,6 +91,13 @@ def test_intermediate_rows_go_to_the_checkpoint_folder(spark):
     assert Path(file.removeprefix("file://")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_copy_for_a_block_is_removed_after_it(spark):
+    with materialized(spark.range(0, 3, numPartitions=1)) as copy:
+        folder = Path(copy.inputFiles()[0].removeprefix("file://")).parent
+        assert copy.count() == 3
+    assert not folder.exists() and folder.parent.exists()
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
