@@ -55,5 +55,5 @@ def keep_current(
         )
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(merge_batch).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(merge_batch).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint).start()

@@ -62,18 +62,22 @@ LIVE_PAYMENTS = live_table(
 
 
 def count_calls(bot: DataFrame, agents: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep `HOURLY_CALLS`: calls, effective calls, promises and the highest weight per channel and UTC hour.
-
-    With two keys per hour, Spark's own state can hold all hours for good, and each batch emits finished totals.
-    """
-    hours = [month_start("fecha_gestion").alias("mes"), hour_start("timestamp_gestion").alias("hora_inicio")]
-    totals = (
-        unify_calls(bot, agents)
-        .groupBy(*hours, "canal_origen")
-        .agg(*call_counts(), F.max("weight_original").alias("weight_maximo"))
+    """Keep `HOURLY_CALLS`: calls, effective calls, promises and the highest weight per channel and UTC hour."""
+
+    def summarise(calls: DataFrame) -> DataFrame:
+        return calls.groupBy(*HOURLY_CALLS.keys).agg(*call_counts(), F.max("weight_original").alias("weight_maximo"))
+
+    stream = unify_calls(bot, agents).select(
+        month_start("fecha_gestion").alias("mes"),
+        hour_start("timestamp_gestion").alias("hora_inicio"),
+        "canal_origen",
+        "es_contacto_efectivo",
+        "es_compromiso",
+        "weight_original",
     )
-    update = take("total_gestiones", "contactos_efectivos", "compromisos", "weight_maximo")
-    return keep_current(warehouse.table(HOURLY_CALLS), totals, lambda changed: changed, update, every)
+    update = _add("total_gestiones", "contactos_efectivos", "compromisos")
+    update["weight_maximo"] = "greatest(stored.weight_maximo, incoming.weight_maximo)"
+    return keep_current(warehouse.table(HOURLY_CALLS), stream, summarise, update, every)
 
 
 def track_best_calls(
@@ -88,8 +92,7 @@ def track_best_calls(
         days = calls.groupBy(*BEST_CALLS.keys).agg(F.count("*").alias("gestiones"), best.alias("best"))
         return days.select("*", "best.*")
 
-    update = _take_if(f"{merit.format('incoming.')} > {merit.format('stored.')}", columns)
-    update["gestiones"] = "stored.gestiones + incoming.gestiones"
+    update = _take_if(f"{merit.format('incoming.')} > {merit.format('stored.')}", columns) | _add("gestiones")
     stream = unify_calls(bot, agents).select(*BEST_CALLS.keys, *columns)
     return keep_current(warehouse.table(BEST_CALLS), stream, summarise, update, every)
 
@@ -135,10 +138,14 @@ def attribute_receipts(
         return attribute_payments(traced, narrow_to(context.last_calls, payer_ids(traced), sized_by=dated))
 
     # The unrounded total is kept, so that rounding happens once however the payments were batched.
-    micros = "stored.micros_pagados + incoming.micros_pagados"
-    update = {"micros_pagados": micros, "monto_pagado": f"round(({micros}) / {MICROS}, 2)"}
+    update = _add("micros_pagados")
+    update["monto_pagado"] = f"round(({update['micros_pagados']}) / {MICROS}, 2)"
     return keep_current(warehouse.table(LIVE_PAYMENTS), dated_receipts(receipts), summarise, update, every)
 
 
+def _add(*columns: str) -> dict[str, str]:
+    return {name: f"stored.{name} + incoming.{name}" for name in columns}
+
+
 def _take_if(condition: str, columns: list[str]) -> dict[str, str]:
     return {name: f"if({condition}, incoming.{name}, stored.{name})" for name in columns}
