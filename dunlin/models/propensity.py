@@ -11,28 +11,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.functions.labels import first_match
+from dunlin.functions.numbers import exact_sum
 from dunlin.operators.joins import join_on, lookup_join
 from dunlin.plans.facts import Facts
 from dunlin.stages.calls import CLIENT_DAY, call_counts
-from dunlin.stages.payments import bill_accounts
 
 OUTCOME_DAYS = 21
 RECENT_DEBT_DAYS = 7
 TRAIN, WAIT, TEST, OPEN = "ENTRENA", "ESPERA", "PRUEBA", "ABIERTO"
 
 # Hashing keeps the model's size fixed, however many spellings the categories come in.
-CATEGORIES = ["tipo_cartera", "segmento_gestion", "servicio", "tipo_fraccionamiento"]
+CATEGORIES = ["segmento_gestion", "servicio", "tipo_fraccionamiento"]
 HASHED_FEATURES = 1024
 
 # Numeric features on comparable scales, so that one penalty suits them all. Missing history counts as 0.
 MEASURES = {
     "accounts": "ln(accounts)",
-    "weeks_to_due": "if(days_to_due BETWEEN -60 AND 60, days_to_due / 14, 0)",
     "has_debt": "if(debt > 0, 1, 0)",
     "debt_size": "if(debt BETWEEN 1 AND 1e12, ln(debt / 100), 0)",
-    "bills_paid": "log1p(bills_paid)",
     "calls": "log1p(calls) / 2",
-    "answer_rate": "answered / calls",
     "promises": "log1p(promises)",
 }
 
@@ -44,9 +41,8 @@ _CASE = ["cod_luna", "archivo"]
 
 def case_features(facts: Facts) -> DataFrame:
     """What was known about each client on the morning that a portfolio opened, plus that day's debt file."""
-    cases = facts.cases.select(*_CASE, "fecha_asignacion", "fecha_vencimiento", *CATEGORIES)
-    known = _with_call_history(cases, facts.calls).join(_account_history(facts), _CASE)
-    known = known.withColumn("days_to_due", F.date_diff("fecha_vencimiento", "fecha_asignacion"))
+    cases = facts.cases.select(*_CASE, "fecha_asignacion", *CATEGORIES)
+    known = _with_call_history(cases, facts.calls).join(_recent_debt(facts.assignments, facts.listings), _CASE)
     measures = (f"double(zeroifnull({formula})) AS {name}" for name, formula in MEASURES.items())
     return known.selectExpr(*_CASE, "fecha_asignacion", *CATEGORIES, *measures)
 
@@ -56,32 +52,24 @@ def _with_call_history(cases: DataFrame, calls: DataFrame) -> DataFrame:
     earlier = join_on(cases, days, ["cod_luna"], where=F.expr("fecha_gestion < fecha_asignacion"))
     return earlier.groupBy(*cases.columns).agg(
         F.sum("total_gestiones").alias("calls"),
-        F.sum("contactos_efectivos").alias("answered"),
         F.sum("compromisos").alias("promises"),
     )
 
 
-def _account_history(facts: Facts) -> DataFrame:
-    """Per case: its accounts, the mean amount of their recent listings, and their bills that were paid before."""
-    listed = facts.listings.groupBy("cod_cuenta", F.col("fecha_proceso").alias("known_from")).agg(
-        F.date_add("known_from", RECENT_DEBT_DAYS).alias("counts_until"),
-        F.sum("monto_exigible").alias("amount"),
-        F.count("monto_exigible").alias("listings"),
+def _recent_debt(assignments: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per case: its number of accounts, and the mean amount of their bills loaded in the days up to the opening."""
+    loads = listings.groupBy("cod_cuenta", "fecha_proceso").agg(
+        exact_sum("monto_exigible").alias("amount"), F.count("monto_exigible").alias("listings")
     )
-    payments = facts.received_payments.filter("monto_pagado > 0")
-    first_paid = payments.groupBy("nro_documento").agg(F.min("fecha_pago").alias("paid_on"))
-    paid = (
-        lookup_join(bill_accounts(facts.listings), first_paid, ["nro_documento"], "inner")
-        .groupBy("cod_cuenta", F.expr("greatest(paid_on + 1, primera_carga) AS known_from"))
-        .agg(F.count("*").alias("bills_paid"))
-    )
-    accounts = facts.assignments.select("cod_cuenta", *_CASE, "fecha_asignacion")
-    counts = F.expr("fecha_asignacion BETWEEN known_from AND coalesce(counts_until, fecha_asignacion)")
-    history = lookup_join(accounts, listed.unionByName(paid, allowMissingColumns=True), ["cod_cuenta"], where=counts)
-    return history.groupBy(*_CASE).agg(
-        F.count_distinct("cod_cuenta").alias("accounts"),
-        F.try_divide(F.sum("amount"), F.sum("listings")).alias("debt"),
-        F.sum("bills_paid").alias("bills_paid"),
+    accounts = assignments.select("cod_cuenta", *_CASE, "fecha_asignacion")
+    is_recent = F.date_diff("fecha_asignacion", "fecha_proceso").between(0, RECENT_DEBT_DAYS)
+    return (
+        lookup_join(accounts, loads, ["cod_cuenta"], where=is_recent)
+        .groupBy(*_CASE)
+        .agg(
+            F.count_distinct("cod_cuenta").alias("accounts"),
+            F.try_divide(exact_sum("amount"), F.sum("listings")).alias("debt"),
+        )
     )
 
 

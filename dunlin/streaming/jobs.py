@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from dunlin.functions.dates import hour_start, month_start
 from dunlin.functions.numbers import MICROS, money_sum, sum_micros
 from dunlin.operators.joins import narrow_to
-from dunlin.operators.merge import take
 from dunlin.plans.facts import Facts
 from dunlin.sources.scratch import materialize
 from dunlin.sources.warehouse import Warehouse
