@@ -4,11 +4,11 @@ A notice is a small part of its document, so the whole text is compared and so i
 a few paragraphs, every line and every sentence. Two bounds spare nearly all comparisons, and neither loses a match:
 
 - Dice is at most 2 * min(a, b) / (a + b) for sets of sizes a and b, so a passage meets only templates of similar size.
-- A match shares most of a template's bigrams, so it contains one of the template's longest words.
+- A match shares most of a template's bigrams, so it contains one of the template's longest.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,11 +45,10 @@ def license_matches(
     cues = [cue for (cue,) in known.select(F.explode("cues")).distinct().collect()]
 
     def has_cue(text: str) -> Column:
-        return F.exists(_words(F.col(text)), lambda word: word.isin(cues))
+        return F.exists(_bigrams(F.col(text)), lambda bigram: bigram.isin(cues))
 
     passages = identified(docs).filter(has_cue("text")).select("doc_id", F.explode(_passages("text")).alias("passage"))
-    passages = passages.filter(has_cue("passage")).withColumn("words", _words(F.col("passage")))
-    passages = passages.withColumn("bigrams", _bigrams(F.col("words")))
+    passages = passages.filter(has_cue("passage")).withColumn("bigrams", F.array_distinct(_bigrams(F.col("passage"))))
 
     size, template_size = F.size("bigrams"), F.size("template_bigrams")
     by_size = F.broadcast(known.select("license", "template_bigrams", F.explode("size_classes").alias("size_class")))
@@ -87,10 +86,17 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _bigrams(words: Column) -> Column:
-    count = F.greatest(F.size(words) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(pairs)
+def _bigrams(text: Column) -> Column:
+    def pairs(words: Column) -> Column:
+        count = F.greatest(F.size(words) - 1, F.lit(0))
+        return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat(a, F.lit(" "), b))
+
+    return _once(_words(text), pairs)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind a value to a lambda's variable, so that it is computed once however often it is used."""
+    return F.flatten(F.transform(F.array(value), use))
 
 
 def _passages(text: str) -> Column:
@@ -101,8 +107,7 @@ def _passages(text: str) -> Column:
 
         return F.flatten(F.transform(paragraphs, from_here))
 
-    # Passing the paragraphs through a lambda has the text split once instead of once for every run.
-    runs = F.flatten(F.transform(F.array(F.split(text, _PARAGRAPH_BREAK)), paragraph_runs))
+    runs = _once(F.split(text, _PARAGRAPH_BREAK), paragraph_runs)
     parts = [F.split(text, pattern) for pattern in (r"\n", _SENTENCE_BREAK, rf"\n|{_SENTENCE_BREAK}")]
     passages = F.concat(F.array(text), runs, *parts)
     return F.array_distinct(F.transform(passages, lambda passage: F.btrim(passage, F.lit(SPACES))))
@@ -114,20 +119,16 @@ def _size_class(size: Column) -> Column:
 
 def _templates(spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
     """Each template's bigrams, the `size_classes` of passages that can match it, and the `cues` of which one must."""
-
-    def cue(bigram: Column) -> Column:
-        by_length = F.transform(F.split(bigram, " "), lambda word: F.struct(F.length(word), word.alias("word")))
-        return F.array_max(by_length)
-
     listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     rows = spark.range(0, 1, numPartitions=1).select(F.explode(listed).alias("pair"))
-    rows = rows.select(F.col("pair")[0].alias("license"), _bigrams(_words(F.col("pair")[1])).alias("template_bigrams"))
+    name, bigrams = F.col("pair")[0], F.array_distinct(_bigrams(F.col("pair")[1]))
+    rows = rows.select(name.alias("license"), bigrams.alias("template_bigrams"))
     size, ratio = F.size("template_bigrams"), threshold / (2 - threshold)
     # A match has at least this many bigrams, and at least this many of them are the template's.
     fewest = F.greatest(F.floor(size * ratio), F.lit(1))
-    longest_first = F.sort_array(F.transform("template_bigrams", cue), asc=False)
+    longest_first = F.array_sort("template_bigrams", lambda a, b: F.length(b) - F.length(a))
     return rows.filter(size > 0).select(
         "*",
         F.sequence(_size_class(fewest), _size_class(F.ceil(size / ratio))).alias("size_classes"),
-        F.slice(longest_first, 1, (size - fewest + 1).cast("int"))["word"].alias("cues"),
+        F.slice(longest_first, 1, (size - fewest + 1).cast("int")).alias("cues"),
     )
