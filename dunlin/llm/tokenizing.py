@@ -1,9 +1,8 @@
 """Turning texts into token ids, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,8 +21,9 @@ REMEMBERED_WORDS = 1 << 21
 
 # A task learns its words anew, so it should read enough for that to pay.
 _TASK_BYTES = 128 << 20
-_PORTION_BYTES = 8 << 20
+_PORTION_BYTES = 4 << 20
 _CALL_BYTES = 16 << 10
+_END_OF_LATIN = 0x250
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, end_id: int = 0) -> DataFrame:
@@ -51,7 +51,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, e
 class Encoder:
     """A tokenizer that encodes each distinct word once, if it is one that drops white space.
 
-    No token of such a tokenizer reaches from one word to the next, so a text's ids are those of its words.
+    No token of such a tokenizer reaches from one word to the next, so a text's ids are those of its words. If it
+    also ignores case and sets punctuation apart, "Word", "word," and "word." are encoded once between them.
     """
 
     def __init__(self, definition: str):
@@ -60,17 +61,34 @@ class Encoder:
         self._tokenizer.no_padding()
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
         sample = ["One", "2", "it's,", "(é)"]
-        spaced, apart = pa.array([SPACES.join(sample) + SPACES, " ".join(sample)]), pa.array(sample * 2)
-        self._by_word = np.array_equal(unpacked(self._encode_each(spaced))[0], unpacked(self._encode_each(apart))[0])
+        self._by_word = self._encodes_alike([SPACES.join(sample) + SPACES, " ".join(sample)], sample * 2)
+        self._by_stem = self._encodes_alike(["One.", "éTC,"], ["one", ".", "étc", ","])
+        self._latin = _LatinWords(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and how many each text has."""
         if not self._by_word:
             return unpacked(self._encode_each(texts), ID_TYPE)
         words = Words.of(texts)
-        ids, per_word = unpacked(self._look_up(words.vocabulary.cast(pa.string())).take(words.codes), ID_TYPE)
+        look_up = self._look_up_stems if self._by_stem else self._look_up
+        ids, per_word = unpacked(look_up(words.vocabulary.cast(pa.string())).take(words.codes), ID_TYPE)
         return ids, np.diff(offsets_of(per_word)[offsets_of(words.counts)])
 
+    def _encodes_alike(self, texts: list[str], parts: list[str]) -> bool:
+        return np.array_equal(*(unpacked(self._encode_each(pa.array(strings)))[0] for strings in (texts, parts)))
+
+    def _look_up_stems(self, vocabulary: pa.Array) -> pa.Array:
+        """Words of nothing but letters and perhaps a full stop or comma go by their parts, and all others whole."""
+        stems = pc.ascii_rtrim(vocabulary, ".,")
+        marks = pc.binary_length(vocabulary).to_numpy() - pc.binary_length(stems).to_numpy()
+        is_word = pc.and_(pc.utf8_is_alpha(stems), pc.ascii_is_alpha(pc.utf8_slice_codeunits(stems, -1)))
+        is_plain = is_word.to_numpy(zero_copy_only=False) & (marks <= 1)
+        stems = pc.if_else(is_plain, pc.ascii_lower(stems), vocabulary)
+        endings = pc.if_else(is_plain & (marks == 1), pc.utf8_slice_codeunits(vocabulary, -1), "")
+        parts = pa.concat_arrays([stems, endings]).dictionary_encode()
+        ids = self._look_up(parts.dictionary).take(parts.indices)
+        return pc.binary_join_element_wise(ids[: len(stems)], ids[len(stems) :], b"")
+
     def _look_up(self, vocabulary: pa.Array) -> pa.Array:
         wanted_as = pc.index_in(self._words, value_set=vocabulary).fill_null(-1).to_numpy()
         places = np.full(len(vocabulary), -1)
@@ -78,17 +96,51 @@ class Encoder:
         is_new = places < 0
         places[is_new] = len(self._words) + np.arange(is_new.sum())
         new = vocabulary.filter(is_new)
-        words, ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, self._encode_each(new)])
+        words = pa.concat_arrays([self._words, new])
+        ids = pa.concat_arrays([self._ids, _encoded(new, self._latin.encode)])
         self._words, self._ids = words[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
         return ids.take(places)
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.binary())]
-        for portion in portions(texts, _CALL_BYTES):
-            strings = texts[portion].to_numpy(zero_copy_only=False).tolist()
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            parts.append(packed(np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), int)))
-        return pa.concat_arrays(parts)
+        return _encoded(texts, partial(_ids, self._tokenizer))
+
+
+class _LatinWords:
+    """Hands words of Latin letters straight to the tokenizer's model.
+
+    Preparing a word takes several times longer than merging its symbols, and such a word is prepared letter by
+    letter, so a table does it. The shortcut is only taken if it agrees with the tokenizer on all those letters.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._merge, self._spelling = tokenizer, tokenizer.model.tokenize, {}
+        if tokenizer.normalizer is not None and tokenizer.pre_tokenizer is not None:
+            for letter in filter(str.isalpha, map(chr, range(_END_OF_LATIN))):
+                prepared = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+                if len(prepared) == 1:
+                    self._spelling[ord(letter)] = prepared[0][0]
+        alphabet = "".join(map(chr, self._spelling))
+        self._letters = frozenset(alphabet)
+        trials = [alphabet, alphabet[::-1], *(token.content for token in tokenizer.get_added_tokens_decoder().values())]
+        if any(self.encode(word) != _ids(tokenizer, word) for word in trials):
+            self._letters = frozenset()
+
+    def encode(self, word: str) -> list[int]:
+        if word and self._letters.issuperset(word):
+            return [token.id for token in self._merge(word.translate(self._spelling))]
+        return _ids(self._tokenizer, word)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _encoded(texts: pa.Array, encode: Callable[[str], list[int]]) -> pa.Array:
+    parts = [pa.array([], pa.binary())]
+    for portion in portions(texts, _CALL_BYTES):
+        ids = pa.array(list(map(encode, texts[portion].to_numpy(zero_copy_only=False))), pa.list_(pa.int64()))
+        parts.append(packed(ids.values.to_numpy().astype(ID_TYPE), ids.value_lengths().to_numpy()))
+    return pa.concat_arrays(parts)
 
 
 def _pieces(

@@ -46,7 +46,7 @@ def test_remembering_words_changes_no_id(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 300)
     plain, encoder = Tokenizer.from_file(tokenizer_file(name)), Encoder(Path(tokenizer_file(name)).read_text("utf-8"))
     rng = random.Random(10)
-    parts = [*"aB1 \n\t\x0b\x1c\x85 ́éΣİß.'😀\0", "'s", " the ", "<|endoftext|>"]
+    parts = [*"aB1 \n\t\x0b\x1c\x85 ́éΣİß..,'😀\0", "'s", " the ", "<|endoftext|>", "<|ENDOFTEXT|>"]
     for _ in range(5):
         texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(60)]
         expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
