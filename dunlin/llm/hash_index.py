@@ -91,7 +91,8 @@ class HashIndex:
                 directory.write.parquet(f"{self.folder}/directory/{number:08d}")
 
     def _first_directory(self) -> DataFrame:
-        return self.spark.range(0, 1, numPartitions=1).selectExpr("id AS slot", "1L AS bucket", "0 AS depth")
+        # A literal bucket would be folded into the join condition, which would leave the join without a key.
+        return self.spark.range(0, 1, numPartitions=1).selectExpr("id AS slot", "id + 1 AS bucket", "0 AS depth")
 
     def _split_overfull(self, loads: DataFrame) -> tuple[DataFrame, int]:
         """The directory in which no bucket is overfull, and its depth. Keys are never removed, so it only deepens."""
