@@ -1,5 +1,6 @@
 """The command line: `python -m dunlin --source DIR --warehouse DIR <command>`."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -14,11 +15,11 @@ from dunlin.plans.calendar_upkeep import PortfolioFile, close_files, refresh_cal
 from dunlin.plans.daily import backfill, run_day, staged_totals
 from dunlin.plans.facts import open_facts
 from dunlin.plans.loads import Loader
-from dunlin.plans.maintenance import DAYS_TO_KEEP_LOGS, run_weekly_maintenance
+from dunlin.plans.maintenance import DAYS_TO_KEEP_LOGS, import_legacy_logs, run_weekly_maintenance
 from dunlin.plans.run_log import attempts
-from dunlin.quality.suites import check_all
+from dunlin.quality.suites import check_all, coverage_figures
+from dunlin.reports import contacts, payments
 from dunlin.reports.calendar import portfolios_on
-from dunlin.reports.contacts import slice_counts
 from dunlin.reports.views import register_views
 from dunlin.session import build_session
 from dunlin.settings import DEFAULTS, Settings
@@ -31,6 +32,9 @@ from dunlin.streaming.feeds import read_feed
 
 ROWS_SHOWN = 50
 
+# Arguments of the `query` command that go to those queries that take them.
+QUERY_OPTIONS = ("months", "buckets", "size", "limit", "channel", "file_filter")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status, which is 1 for failed dates and for a failed quality gate."""
@@ -73,6 +77,7 @@ def _parser() -> ArgumentParser:
         subparser.add_argument("--first", **day, help="default: no limit")
         subparser.add_argument("--last", **day, help="default: no limit")
 
+    command("import-logs", _import_logs)
     command("weekly", _weekly).add_argument("--days-to-keep", type=int, default=DAYS_TO_KEEP_LOGS)
 
     stream = command("stream", _stream)
@@ -95,7 +100,15 @@ def _parser() -> ArgumentParser:
     command("list", _list, needs=[])
     query = command("query", _query, needs=["source"])
     query.add_argument("name", choices=list(named_queries()), metavar="NAME")
-    query.add_argument("--first", **day, default=DEFAULTS.history_start, help="first day of the history")
+    query.add_argument("--history-start", **day, default=DEFAULTS.history_start, help="first day of the history")
+    query.add_argument("--first", **day, help="first day of the period; --date makes a period of one day")
+    query.add_argument("--last", **day, help="last day of the period; default: today, if --first is given")
+    query.add_argument("--months", **day, nargs="+", help="any day of each month")
+    query.add_argument("--buckets", nargs="+")
+    query.add_argument("--size", type=int)
+    query.add_argument("--limit", type=int)
+    query.add_argument("--channel", choices=CHANNELS)
+    query.add_argument("--file-filter")
     sql = command("sql", _sql)
     sql.add_argument("statement")
     for subparser in (query, sql):
@@ -157,6 +170,11 @@ def _load(arguments: Namespace) -> None:
         case _:
             changes = loader.payments(period)
     print(f"{changes.inserted} inserted, {changes.updated} updated, {changes.deleted} deleted")
+    if arguments.stage == "contacts":
+        _show(contacts.load_summary(loader.facts.flagged_contact_days(period)).orderBy("fecha_gestion", "canal_origen"))
+    elif arguments.stage == "payments" and (days := loader.warehouse.payments.days(period)):
+        loaded = Period(period.first or days[0], period.last or days[-1])
+        _show(payments.load_summary(loader.facts.payments_in(loaded), loaded).orderBy("fecha_inicio", "fecha_fin"))
 
 
 def _monitor(arguments: Namespace) -> None:
@@ -166,19 +184,29 @@ def _monitor(arguments: Namespace) -> None:
     portfolios = portfolios_on(loader.facts.calendar, process_date)
     _show(portfolios.select("archivo", "fecha_asignacion", "fecha_trandeuda", "fecha_cierre").orderBy("archivo"))
     _show(staged_totals(warehouse, day))
-    _show(slice_counts(warehouse.contacts.read(day)).orderBy("canal_origen", "archivo_cartera"))
+    _show(contacts.slice_counts(warehouse.contacts.read(day)).orderBy("canal_origen", "archivo_cartera"))
     _show(attempts(warehouse.run_log.read(), process_date).orderBy("orden", ascending=False))
 
 
 def _quality(arguments: Namespace) -> int:
     """Run all quality checks, and fail unless enough of them pass."""
     facts = open_facts(_session(), arguments.source, Settings(arguments.today, warehouse_dir=arguments.warehouse))
-    stages = check_all(facts, Period(arguments.first, arguments.last)).orderBy("stage_name").collect()
+    period = Period(arguments.first, arguments.last)
+    stages = check_all(facts, period).orderBy("stage_name").collect()
     for stage in stages:
         print(f"{stage.stage_name}: {stage.tests_passed} of {stage.total_tests} passed, {stage.violaciones} violations")
+    for test in coverage_figures(facts, period).collect():
+        share = "no rows" if test.pct_cobertura is None else f"{test.pct_cobertura} %"
+        print(f"{test.test_name}: {test.resultado}, {share} ({test.cubiertos} of {test.total})")
     return int(any(stage.alerta_calidad for stage in stages))
 
 
+def _import_logs(arguments: Namespace) -> None:
+    """Copy the run logs of earlier systems into the warehouse, where the weekly routine ages them out."""
+    loader = _loader(arguments)
+    import_legacy_logs(loader.raw, loader.warehouse)
+
+
 def _weekly(arguments: Namespace) -> None:
     """Purge old log rows and reload last week's assignments."""
     _show(run_weekly_maintenance(_loader(arguments), arguments.days_to_keep))
@@ -225,8 +253,18 @@ def _list(arguments: Namespace) -> None:
 
 def _query(arguments: Namespace) -> None:
     """Run a named query, on the warehouse if one is given and else on the raw feeds."""
-    settings = Settings(arguments.today, arguments.date or arguments.today, arguments.first, arguments.warehouse)
-    _deliver(named_queries()[arguments.name](_session(), arguments.source, settings), arguments)
+    today = arguments.today
+    settings = Settings(today, today, arguments.history_start, arguments.warehouse)
+    query = named_queries()[arguments.name]
+    takes = inspect.signature(query).parameters
+    options = {name: value for name in QUERY_OPTIONS if (value := getattr(arguments, name)) is not None}
+    if arguments.first or arguments.last:
+        options["period"] = Period(arguments.first, arguments.last or today)
+    elif arguments.date:
+        options |= {"day": arguments.date} if "day" in takes else {"period": Period.day(arguments.date)}
+    if refused := sorted(options.keys() - takes.keys()):
+        raise SystemExit(f"{arguments.name} takes no {' and no '.join(refused)}")
+    _deliver(query(_session(), arguments.source, settings, **options), arguments)
 
 
 def _sql(arguments: Namespace) -> None:

@@ -6,18 +6,21 @@ from dunlin.functions.dates import utc_day
 from dunlin.monitoring import alerts, logs
 from dunlin.plans.facts import open_facts
 from dunlin.plans.loads import ASSIGNMENT_STAGE, CONTACT_STAGE, DEBT_STAGE, PAYMENT_STAGE
+from dunlin.plans.maintenance import legacy_log
 from dunlin.settings import DEFAULTS, Settings
 from dunlin.sources.raw import RawInputs
 from dunlin.sources.warehouse import Warehouse
 
 
 def _unified_log(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
-    """The logs of earlier systems and, if there is a warehouse, the one kept there."""
+    """The logs of earlier systems, in their stored and purged copies once imported, and the warehouse's own."""
     raw = RawInputs(spark, source_dir)
-    log_b = raw["run_log_b"]
-    if settings.warehouse_dir is not None:
-        log_b = log_b.union(Warehouse(spark, settings.warehouse_dir).run_log.read().select(*log_b.columns))
-    return logs.unify_logs(raw["run_log_a"], log_b)
+    if settings.warehouse_dir is None:
+        return logs.unify_logs(raw["run_log_a"], raw["run_log_b"])
+    warehouse = Warehouse(spark, settings.warehouse_dir)
+    copies = {name: legacy_log(warehouse, name) for name in ("run_log_a", "run_log_b")}
+    log_a, log_b = (copy.read().drop("mes_registro") if copy.days() else raw[name] for name, copy in copies.items())
+    return logs.unify_logs(log_a, log_b.union(warehouse.run_log.read().select(*log_b.columns)))
 
 
 def run_log_unified(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from dunlin.operators.joins import VALID_UNTIL, as_of_terms, join_on, lookup_join
 from dunlin.operators.ranking import Ordering
-from dunlin.operators.sizing import crowded_group_rows, materialize_if_large, needs_skew_check, shuffle_partitions
+from dunlin.operators.sizing import crowded_group_rows, shuffle_partitions
 from dunlin.sources.scratch import materialize
 
 # Rows that the size estimate draws from the smallest group that can count as crowded.
 SAMPLE_PER_CROWDED_GROUP = 100
 
+GROUP_ROWS = "_group_rows"
+
 
 @dataclass(frozen=True)
 class Groups:
@@ -32,13 +34,18 @@ class Groups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None) -> Groups:
-        """Group the rows. `sized_by` may give cheaper rows with the same keys and similar group sizes."""
+        """Group the rows. `sized_by` may give cheaper rows with the same keys and similar group sizes.
+
+        If those have a column `GROUP_ROWS`, each stands for so many rows, and nothing has to be sampled.
+        """
         keys = list(keys)
         hashes = _crowded_hashes(rows if sized_by is None else sized_by, keys)
         if not hashes:
             return cls(keys, rows.repartition(*keys))
-        is_crowded = F.xxhash64(*keys).isin(hashes)
-        return cls(keys, rows.filter(~is_crowded).repartition(*keys), rows.filter(is_crowded))
+        # Parted in one pass, since the crowded rows are read several times and no scan can filter by a hash.
+        parted = materialize(rows.withColumn("_crowded", F.xxhash64(*keys).isin(hashes)), partition_by=["_crowded"])
+        ordinary, crowded = (parted.filter(condition).drop("_crowded") for condition in ("NOT _crowded", "_crowded"))
+        return cls(keys, ordinary.repartition(*keys), crowded)
 
     @property
     def rows(self) -> DataFrame:
@@ -87,27 +94,27 @@ def number_rows(
 ) -> DataFrame:
     """`row_number()` per non-null key as a bigint column, for groups of any size.
 
-    Without `sized_by`, a large input is written out first, since finding its crowded groups reads it once more.
+    Without `sized_by`, the rows are written out first, since finding their crowded groups reads them once more.
     """
     if sized_by is None:
-        rows = materialize_if_large(rows)
+        rows = materialize(rows)
     return Groups.of(rows, keys, sized_by).numbered(name, order).rows
 
 
 def _crowded_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
     """Key hashes of the groups that outweigh an average shuffle partition, so at most one per partition.
 
-    Sizes are estimated from a sample. A wrong estimate only sends a group down the other of two exact paths.
+    Unless given, sizes come from a sample. A wrong estimate only sends a group down the other of two exact paths.
     """
-    if not needs_skew_check(rows):
-        return []
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
     smallest = crowded_group_rows(spark)
-    fraction = min(1.0, SAMPLE_PER_CROWDED_GROUP / smallest)
-    sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0)
-    sizes = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(partitions + 1))
-    limit = max(smallest * fraction, sizes.pop(None, 0) / partitions)
+    if GROUP_ROWS not in rows.columns:
+        fraction = min(1.0, SAMPLE_PER_CROWDED_GROUP / smallest)
+        rows = rows.select(*keys).sample(fraction, seed=0).withColumn(GROUP_ROWS, F.lit(1 / fraction))
+    groups = rows.withColumn("key_hash", F.xxhash64(*keys)).rollup("key_hash").agg(F.sum(GROUP_ROWS).alias("size"))
+    sizes = dict(groups.orderBy(F.desc("size")).take(partitions + 1))
+    limit = max(smallest, sizes.pop(None, 0) / partitions)
     return [key_hash for key_hash, size in sizes.items() if size > limit]
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 ACTION = "_action"
 INSERTED, MATCHED, UNTOUCHED = "inserted", "matched", "untouched"
@@ -36,3 +37,10 @@ def merge_rows(
     right = incoming.selectExpr("*", "true AS _incoming").alias("incoming")
     action = f"CASE WHEN _stored IS NULL THEN '{INSERTED}' WHEN _incoming THEN '{MATCHED}' ELSE '{UNTOUCHED}' END"
     return left.join(right, list(keys), "full").selectExpr(*map(merged, stored.columns), f"{action} AS {ACTION}")
+
+
+def correct_rows(rows: DataFrame, corrections: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give rows the non-null values that `corrections`, which has one row per key, holds for them."""
+    new_names = {name: f"_new_{name}" for name in corrections.columns if name not in keys}
+    joined = rows.join(corrections.withColumnsRenamed(new_names), list(keys), "left")
+    return joined.withColumns({name: F.coalesce(new, name) for name, new in new_names.items()}).select(*rows.columns)

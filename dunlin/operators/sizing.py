@@ -1,39 +1,15 @@
-"""Size checks that choose between strategies. They affect the speed of a job, never its result."""
+"""Sizes that decide on broadcasts and on splitting a group. They affect the speed of a job, never its result."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dunlin.sources.files import broadcast_limit, input_bytes
-from dunlin.sources.scratch import materialize
 
-LIGHT_INPUT_BYTES = "spark.dunlin.lightInputBytes"
-SKEW_CHECK_BYTES = "spark.dunlin.skewCheckBytes"
 CROWDED_GROUP_ROWS = "spark.dunlin.crowdedGroupRows"
 
-_DEFAULTS = {LIGHT_INPUT_BYTES: 16 * 2**20, SKEW_CHECK_BYTES: 6 * 2**20, CROWDED_GROUP_ROWS: 100_000}
-
-
-def _setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))
-
-
-def is_light(rows: DataFrame) -> bool:
-    """Whether the rows come from so little stored data that a further job costs more than it can save."""
-    return input_bytes(rows) < _setting(rows.sparkSession, LIGHT_INPUT_BYTES)
-
-
-def needs_skew_check(rows: DataFrame) -> bool:
-    """Whether there is enough stored data behind the rows for one group to hold up a task."""
-    return input_bytes(rows) >= _setting(rows.sparkSession, SKEW_CHECK_BYTES)
-
-
-def materialize_if_large(rows: DataFrame) -> DataFrame:
-    """Rows that are cheap to read several times."""
-    return rows if is_light(rows) else materialize(rows)
-
 
 def crowded_group_rows(spark: SparkSession) -> int:
     """The number of rows below which a group is never worth spreading over several tasks."""
-    return _setting(spark, CROWDED_GROUP_ROWS)
+    return int(spark.conf.get(CROWDED_GROUP_ROWS, "100000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from dunlin.functions.dates import EVERYTHING, Period
 from dunlin.operators.joins import lookup_join
 from dunlin.operators.ranking import keep_first
+from dunlin.plans import history
 from dunlin.settings import Settings
 from dunlin.sources.raw import RawInputs
+from dunlin.sources.scratch import materialize
 from dunlin.sources.warehouse import Warehouse
 from dunlin.stages import assignments, calendar, calls, contacts, debts, homologation, payments
 
@@ -73,31 +75,41 @@ class Facts:
         maps = (self.raw[name] for name in ("homologa_bot", "homologa_humano", "homologa_usuario"))
         return homologation.homologate(unified_calls, *maps)
 
-    def flagged_contacts(self, period: Period = EVERYTHING) -> DataFrame:
-        """A period's contacts with all staged columns except the monthly figures."""
-        selected, cases = self.calls_in(period), contacts.open_during(self.cases, period)
-        context = contacts.portfolio_context(selected, cases, self.debt_sightings(period))
-        return calls.sequence_calls(selected).join(context).rows.withColumns(contacts.weekday_fields())
+    def contacts_in(self, period: Period = EVERYTHING) -> DataFrame:
+        """A period's rows of the contact stage."""
+        return contacts.stage_contacts(self.calls, self.cases, self.debt_sightings(period), period)
 
     def contact_days(self, *more_totals: Column, period: Period = EVERYTHING) -> DataFrame:
         """Totals of the calls per client, day, channel and portfolio in force."""
         days = contacts.call_days(self.calls_in(period), *more_totals)
         return contacts.with_portfolios(days, contacts.open_during(self.cases, period))
 
+    def flagged_contact_days(self, period: Period = EVERYTHING) -> DataFrame:
+        """The contact days with their numbers of first calls, `primeras`, and of best calls, `mejores`."""
+        days = self.contact_days(F.min("timestamp_gestion").alias("begins"), period=period)
+        opener = "min_by(canal_origen, struct(begins, canal_origen)) OVER (PARTITION BY cod_luna, fecha_gestion)"
+        return days.selectExpr("*", f"bigint(canal_origen = {opener}) AS primeras", "1L AS mejores")
+
     @cached_property
     def measured_contact_days(self) -> DataFrame:
-        """The contact days with `es_gestion_medible`."""
-        return contacts.with_measurability(self.contact_days(), self.debt_sightings())
+        """The flagged contact days with their number of measurable calls, `medibles`."""
+        days = contacts.with_measurability(self.flagged_contact_days(), self.debt_sightings())
+        return days.withColumn("medibles", F.expr("if(es_gestion_medible, total_gestiones, 0)"))
 
-    def call_history(self, until: date | None = None) -> payments.CallHistory:
-        """The calls that payments up to a day can be attributed to."""
-        return payments.CallHistory(self.calls_in(Period(last=until)), calls.SIMULTANEOUS_ORDER)
+    def call_history(self, period: Period = EVERYTHING) -> payments.CallHistory:
+        """The calls, of any age, that a period's payments can be attributed to."""
+        return payments.CallHistory(self.calls_in(Period(last=period.last)), calls.SIMULTANEOUS_ORDER)
 
     @cached_property
     def bills(self) -> DataFrame:
         """Bill, account and load time of every debt, possibly repeated."""
         return self.listings
 
+    @cached_property
+    def debt_days(self) -> DataFrame:
+        """The day of every debt, possibly repeated."""
+        return self.listings.select("fecha_deuda")
+
     @cached_property
     def received_payments(self) -> DataFrame:
         """One row per bill and day with payments, whether or not it reaches a portfolio."""
@@ -113,6 +125,50 @@ class Facts:
         """The traced payments, attributed and scored."""
         return payments.attribute_payments(self.traced_payments, self.call_history().last_per_day())
 
+    def payments_in(self, period: Period) -> DataFrame:
+        """The payments of a period, which is picked at the scan of their feed."""
+        received = payments.daily_payments(self.raw["pagos_raw"].filter(period.holds_instant("fecha_pago")))
+        traced = payments.trace_payments(received, payments.bill_claims(self.bills, self.assignments))
+        return payments.attribute_payments(traced, self.call_history(period).last_per_day())
+
+    def debts_loaded_in(self, period: Period) -> DataFrame:
+        """The debts last loaded in a period. Earlier rows can't be their last version, so they aren't read."""
+        listings = self.raw["tran_deuda_raw"].filter(Period(period.first).holds_instant("creado_el"))
+        assessed = debts.stage_debts(listings, self.assignments, self.calendar, numbered=False)
+        return assessed.filter(period.holds("fecha_proceso"))
+
+    def shared(self) -> Facts:
+        """The same facts for a job that needs all stages, so that what they have in common is derived once."""
+        return _SharedFacts(self.raw, self.today)
+
+
+class _SharedFacts(Facts):
+    @cached_property
+    def assignments(self) -> DataFrame:
+        return materialize(super().assignments)
+
+    @cached_property
+    def cases(self) -> DataFrame:
+        return keep_first(self.assignments, ["cod_luna", "archivo"], [F.asc_nulls_last("creado_el"), "cod_cuenta"])
+
+    @cached_property
+    def debts(self) -> DataFrame:
+        return materialize(super().debts)
+
+    @cached_property
+    def bills(self) -> DataFrame:
+        return self.debts
+
+    def debt_sightings(self, period: Period = EVERYTHING) -> DataFrame:
+        return self.debts.filter(period.holds("fecha_deuda"))
+
+    def debts_loaded_in(self, period: Period) -> DataFrame:
+        return self.debts.filter(period.holds("fecha_proceso"))
+
+    @cached_property
+    def calls(self) -> DataFrame:
+        return materialize(super().calls)
+
 
 class StagedFacts(Facts):
     """The same DataFrames read from a warehouse, as far as it stores them."""
@@ -148,23 +204,44 @@ class StagedFacts(Facts):
     def debt_sightings(self, period: Period = EVERYTHING) -> DataFrame:
         return self.warehouse.debts.read(period)
 
-    def flagged_contacts(self, period: Period = EVERYTHING) -> DataFrame:
+    def debts_loaded_in(self, period: Period) -> DataFrame:
+        return history.debts_loaded_in(self.warehouse.debts, period)
+
+    def contacts_in(self, period: Period = EVERYTHING) -> DataFrame:
         return self.warehouse.contacts.read(period)
 
     def contact_days(self, *more_totals: Column, period: Period = EVERYTHING) -> DataFrame:
         keys = [*calls.CLIENT_DAY, "canal_origen", *contacts.PORTFOLIO_DEFAULTS]
-        return self.flagged_contacts(period).groupBy(*keys).agg(*contacts.day_totals(), *more_totals)
+        return self.contacts_in(period).groupBy(*keys).agg(*contacts.day_totals(), *more_totals)
+
+    def flagged_contact_days(self, period: Period = EVERYTHING) -> DataFrame:
+        return self.contact_days(
+            F.expr("count_if(es_primera_gestion_dia) AS primeras"),
+            F.expr("count_if(es_mejor_gestion_bot_dia OR es_mejor_gestion_humano_dia) AS mejores"),
+            F.expr("count_if(es_gestion_medible) AS medibles"),
+            period=period,
+        )
 
     @cached_property
     def measured_contact_days(self) -> DataFrame:
-        return self.contact_days(F.bool_or("es_gestion_medible").alias("es_gestion_medible"))
+        return self.flagged_contact_days()
 
-    def call_history(self, until: date | None = None) -> payments.CallHistory:
-        return payments.CallHistory(self.warehouse.contacts.read(Period(last=until)), ["secuencia_gestion"])
+    def call_history(self, period: Period = EVERYTHING) -> payments.CallHistory:
+        # Of the months before the period, only each client's last call can matter.
+        since = period.whole_months().first
+        known = self.warehouse.contacts.read(Period(since, period.last))
+        if since:
+            earlier = history.LAST_CALLS.of(self.warehouse.contacts, Period(last=since - timedelta(1))).drop("mes")
+            known = earlier.union(known.select(*earlier.columns))
+        return payments.CallHistory(known, history.STAGED_CALL_ORDER)
 
     @cached_property
     def bills(self) -> DataFrame:
-        return self.debts
+        return history.BILLS.of(self.warehouse.debts)
+
+    @cached_property
+    def debt_days(self) -> DataFrame:
+        return self.debts.select("fecha_deuda")
 
     @cached_property
     def traced_payments(self) -> DataFrame:
@@ -174,6 +251,12 @@ class StagedFacts(Facts):
     def payments(self) -> DataFrame:
         return self.warehouse.payments.read()
 
+    def payments_in(self, period: Period) -> DataFrame:
+        return self.warehouse.payments.read(period)
+
+    def shared(self) -> Facts:
+        return self
+
 
 def open_facts(spark: SparkSession, source_dir: str, settings: Settings) -> Facts:
     """Facts from the warehouse that the settings name, or else from the raw feeds alone."""

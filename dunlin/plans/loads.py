@@ -11,11 +11,11 @@ from dunlin.functions.dates import EVERYTHING, Period, utc_day
 from dunlin.functions.labels import first_match
 from dunlin.operators.joins import narrow_to
 from dunlin.operators.merge import take
-from dunlin.operators.sizing import is_light
 from dunlin.plans.facts import Facts, StagedFacts
+from dunlin.plans.history import debt_numbers
 from dunlin.plans.run_log import Outcome, RunLog
 from dunlin.sources.raw import RawInputs
-from dunlin.sources.scratch import materialize
+from dunlin.sources.scratch import materialize, scratch_root
 from dunlin.sources.table import Changes, Table
 from dunlin.sources.warehouse import Warehouse
 from dunlin.stages.assignments import delivered_name, stage_assignments
@@ -37,7 +37,8 @@ DEBT_UPDATE = take("monto_exigible", "monto_gestionable", "monto_medible", "fech
 class Loader:
     """Loads raw feeds into a warehouse. Every load can be repeated without adding rows.
 
-    A load for a period is incremental. A load of everything is full, and restates all values of the stored rows.
+    A load for a period is incremental and deletes nothing. A load of everything is full: it leaves what a load into
+    an empty table would, but for the load time of the rows that stay.
 
     Attributes:
         today: The day against which due dates are judged.
@@ -71,7 +72,7 @@ class Loader:
                 outcome.message = ", ".join(sorted(names)) or "no portfolio opens on this date"
             rows = _stamped(stage_assignments(deliveries, calendar, self.today), process_date)
             if _is_full(period, file_filter):
-                outcome.changes = self.warehouse.assignments.merge(rows, within=EVERYTHING)
+                outcome.changes = self.warehouse.assignments.merge(rows, within=EVERYTHING, restating=F.lit(True))
             else:
                 outcome.changes = self.warehouse.assignments.merge(rows, update=ASSIGNMENT_UPDATE)
         return outcome.changes
@@ -79,27 +80,33 @@ class Loader:
     def debts(self, period: Period = EVERYTHING, *, file_filter: str | None = None) -> Changes:
         """Load the debt rows that arrived in a period, whatever day their file is for, optionally by file name.
 
-        Loading an old day again doesn't undo a correction that arrived since.
+        Loading an old day again doesn't undo a correction that arrived since. An account's debts stay numbered over
+        all that is stored, so a back-dated debt renumbers those after it.
         """
         with self.step(DEBT_STAGE, period, archivo_filter=file_filter) as outcome:
             facts = self.facts
             listings = self.raw["tran_deuda_raw"].filter(period.holds_instant("creado_el"))
             if file_filter:
                 listings = listings.filter(F.col("archivo").contains(file_filter))
-            debts = stage_debts(listings, facts.assignments, facts.calendar, hindsight=self.hindsight)
+            table, calendar = self.warehouse.debts, facts.calendar
+            is_whole = _is_full(period, file_filter) or not table.days()
+            debts = stage_debts(listings, facts.assignments, calendar, hindsight=self.hindsight, numbered=is_whole)
             rows = _stamped(debts, F.col("fecha_proceso"))
-            if _is_full(period, file_filter):
-                outcome.changes = self.warehouse.debts.merge(rows, within=EVERYTHING)
+            if is_whole:
+                outcome.changes = table.merge(rows, within=EVERYTHING, restating=F.lit(True))
             else:
                 is_current = "incoming.fecha_proceso >= stored.fecha_proceso"
-                outcome.changes = self.warehouse.debts.merge(rows, update=DEBT_UPDATE, when=is_current)
+                rows = materialize(rows.withColumn("secuencia_activacion", F.lit(None).cast("long")))
+                numbers = debt_numbers(table, rows)
+                outcome.changes = table.merge(rows, update=DEBT_UPDATE, when=is_current, corrections=numbers)
         return outcome.changes
 
     def contacts(self, period: Period = EVERYTHING, *, channel: str | None = None) -> Changes:
         """Merge a period's calls of one channel or both. Monthly figures reach up to the period's last day."""
         with self.step(CONTACT_STAGE, period, canal=channel) as outcome:
             rows = self._contact_rows(period, channel, calls_until=period.last)
-            outcome.changes = self.warehouse.contacts.merge(rows, within=period)
+            restating = _on_channel(channel) if period.is_everything else None
+            outcome.changes = self.warehouse.contacts.merge(rows, within=period, restating=restating)
         return outcome.changes
 
     def replace_contacts(self, period: Period, *, channel: str | None = None) -> Changes:
@@ -117,8 +124,8 @@ class Loader:
         """Replace a period of the fallback contact table, which needs neither assignments nor debts."""
         with self.step(CONTACT_LITE_STAGE, period, canal=channel) as outcome:
             facts = self.facts
-            calls = facts.calls_in(period).filter(_on_channel(channel))
-            rows = _stamped(stage_contacts_lite(calls, facts.calendar), F.col("fecha_gestion"))
+            calls = facts.calls.filter(_on_channel(channel))
+            rows = _stamped(stage_contacts_lite(calls, facts.calendar, period), F.col("fecha_gestion"))
             _replace_calls(self.warehouse.contacts_lite, rows, period, channel, outcome)
         return outcome.changes
 
@@ -127,9 +134,9 @@ class Loader:
         with self.step(PAYMENT_STAGE, period) as outcome:
             facts = self.facts
             received = daily_payments(self.raw["pagos_raw"].filter(period.holds_instant("fecha_pago")))
-            bills, history = facts.bills, facts.call_history(period.last)
+            bills, history = facts.bills, facts.call_history(period)
             # A period's payments concern a small part of a long history. Writing them out shows how small.
-            is_selective = period.first is not None and not is_light(history.calls)
+            is_selective = period.first is not None
             if is_selective:
                 received = materialize(received)
                 bills = narrow_to(bills, received.select("nro_documento"))
@@ -138,11 +145,13 @@ class Loader:
                 traced = materialize(traced)
                 history = history.of_payers(traced)
             rows = _stamped(attribute_payments(traced, history.last_per_day()), F.col("fecha_pago"))
-            outcome.changes = self.warehouse.payments.merge(rows, within=period)
+            restating = F.lit(True) if period.is_everything else None
+            outcome.changes = self.warehouse.payments.merge(rows, within=period, restating=restating)
         return outcome.changes
 
     def step(self, stage_name: str, period: Period, **parameters: object) -> AbstractContextManager[Outcome]:
-        """Log a block as work on a period."""
+        """Log a block as work on a period. A cluster without a shared scratch folder fails here, before any work."""
+        scratch_root(self.raw.spark)
         mode = "FULL" if _is_full(period, parameters.get("archivo_filter")) else "INCREMENTAL"
         log = RunLog(self.warehouse.run_log)
         return log.step(stage_name, period.last or self.today, modo_ejecucion=mode, desde=period.first, **parameters)

@@ -1,9 +1,11 @@
 """Named jobs. Each writes to the settings' warehouse, or else to a scratch one, and returns what it stored."""
 
 import logging
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dunlin.functions.dates import EVERYTHING, Period
 from dunlin.plans.calendar_upkeep import refresh_calendar
@@ -11,9 +13,10 @@ from dunlin.plans.daily import backfill, staged_totals
 from dunlin.plans.facts import open_facts
 from dunlin.plans.inputs import detect_inputs
 from dunlin.plans.loads import Loader
+from dunlin.plans.restatement import stage_values, translate_contacts, update_balances
 from dunlin.settings import DEFAULTS, Settings
 from dunlin.sources.raw import RawInputs
-from dunlin.sources.warehouse import AUDIT_TIMES, Warehouse
+from dunlin.sources.warehouse import ASSIGNMENTS, AUDIT_TIMES, TRANSLATED_CONTACTS, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -51,7 +54,7 @@ def stage_assignments(
     """Load delivered portfolio files: one classified row per client, account and file."""
     loader = _loader(spark, source_dir, settings)
     loader.assignments(period, file_filter=file_filter)
-    return loader.warehouse.assignments.read().drop("dias_gestion", "saldo_dia", "fecha_proceso", *AUDIT_TIMES)
+    return stage_values(loader.warehouse.assignments)
 
 
 def stage_debts(
@@ -65,7 +68,7 @@ def stage_debts(
     """Load the daily debt files, dated by their names and marked manageable and measurable."""
     loader = _loader(spark, source_dir, settings)
     loader.debts(period, file_filter=file_filter)
-    return loader.warehouse.debts.read().drop(*AUDIT_TIMES)
+    return stage_values(loader.warehouse.debts)
 
 
 def stage_contacts(
@@ -79,7 +82,7 @@ def stage_contacts(
     """Load bot and agent calls with their portfolios, best-call flags, monthly figures and client ranks."""
     loader = _loader(spark, source_dir, settings)
     loader.contacts(period, channel=channel)
-    return loader.warehouse.contacts.read().drop("fecha_proceso", *AUDIT_TIMES)
+    return stage_values(loader.warehouse.contacts)
 
 
 def stage_contacts_lite(
@@ -102,20 +105,72 @@ def stage_payments(
     """Load payments, each attributed to the client's latest call and scored against its promise."""
     loader = _loader(spark, source_dir, settings)
     loader.payments(period)
-    return loader.warehouse.payments.read().drop("fecha_proceso", *AUDIT_TIMES)
+    return stage_values(loader.warehouse.payments)
 
 
 def history_backfill(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Build the four staged tables for the whole history as daily runs would have, and total every date."""
+    """Build the four staged tables for the whole history as daily runs would have, and total every date.
+
+    If any date fails, the others are loaded all the same and the failures are raised, so that none passes for empty.
+    """
     warehouse = Warehouse.open(spark, settings.warehouse_dir)
     failures = backfill(Loader(RawInputs(spark, source_dir), warehouse, settings.today), settings.history)
     for day, error in failures.items():
         logger.error("%s was not loaded: %s", day, error)
-    if len(failures) == settings.history.length:
-        raise RuntimeError(f"no date could be loaded: {failures[settings.history_start]}")
+    if failures:
+        raise RuntimeError(f"not loaded: {', '.join(map(str, failures))} ({failures[min(failures)]})")
     return staged_totals(warehouse, settings.history)
 
 
 def detect_daily_inputs(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What there is to load on each day of the history, with alerts for missing debt files and calls."""
     return detect_inputs(open_facts(spark, source_dir, settings), settings.history)
+
+
+def contacts_month_to_date(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period | None = None
+) -> DataFrame:
+    """Load calls as their daily runs would have, and give each client's month-to-date figures and rank per day."""
+    period, loader = period or settings.history, replace(_loader(spark, source_dir, settings), hindsight=False)
+    if loader.from_raw:
+        # Daily runs know only the portfolios that opened since the history began.
+        opened = loader.raw["calendario"].filter(settings.history.holds("fecha_asignacion"))
+        loader = replace(loader, raw=loader.raw.replacing(calendario=opened))
+    loader.contacts(period)
+    # All calls of a client's day bear the same figures, and one per portfolio and channel is the best.
+    days = loader.warehouse.contacts.read(period).filter("es_mejor_gestion_bot_dia OR es_mejor_gestion_humano_dia")
+    return days.select(
+        "cod_luna",
+        "archivo_cartera",
+        "canal_origen",
+        "fecha_gestion",
+        "gestiones_mes_canal",
+        "compromisos_mes_canal",
+        "contactos_efectivos_mes_canal",
+        "dias_gestionado_canal_mes",
+        "monto_compromisos_mes_canal",
+        "weight_acumulado_mes_canal",
+        "tasa_efectividad_canal_mes",
+        "ranking_cliente_canal_mes",
+    ).withColumn("monto_compromisos_mes_canal", F.round("monto_compromisos_mes_canal", 2))
+
+
+def remap_staged_contacts(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period = EVERYTHING
+) -> DataFrame:
+    """Translate the stored calls through the current mapping tables. A scratch warehouse has them loaded first."""
+    loader = _loader(spark, source_dir, settings)
+    if loader.from_raw:
+        loader.contacts(period)
+    translate_contacts(loader, period)
+    return loader.warehouse.table(TRANSLATED_CONTACTS).read(period)
+
+
+def assignment_balances(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Update the stored assignments' balances and mark closed portfolios. A scratch warehouse has them loaded first."""
+    loader = _loader(spark, source_dir, settings)
+    if loader.from_raw:
+        loader.assignments()
+    update_balances(loader)
+    balance = ["estado_cartera", "fecha_saldo", "documentos", "saldo_dia"]
+    return loader.warehouse.assignments.read().select(*ASSIGNMENTS.keys, *balance)

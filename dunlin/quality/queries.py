@@ -44,6 +44,13 @@ def dq_summary(
     return suites.check_all(open_facts(spark, source_dir, settings), period)
 
 
+def dq_coverage(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period = EVERYTHING
+) -> DataFrame:
+    """The figures behind the coverage warnings: debts on a measuring day, and payments that reach a portfolio."""
+    return suites.coverage_figures(open_facts(spark, source_dir, settings), period)
+
+
 def rejected_rows(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Quarantine the raw rows that no stage can use, and account for every row by feed and reason."""
     facts = open_facts(spark, source_dir, settings)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import EVERYTHING, WEEKDAY_NAMES, Period
+from dunlin.functions.numbers import percent, reaches
 from dunlin.plans.facts import Facts
 from dunlin.plans.loads import STAGES
-from dunlin.quality.checks import Check, coverage, evaluate, exactly_one, no_rows_where, one_of, quality_gate
+from dunlin.quality.checks import PASS, WARN, Check, coverage, evaluate, exactly_one, no_rows_where, one_of, quality_gate
 from dunlin.sources.warehouse import CONTACTS
 from dunlin.stages.assignments import DUE_CATEGORIES, classify, match_calendar
 from dunlin.stages.calls import AGENT, BOT, CHANNELS, NO_OUTCOME
@@ -46,7 +47,7 @@ def delivery_checks() -> list[Check]:
 def check_debts(facts: Facts, period: Period = EVERYTHING) -> DataFrame:
     """Check keys and file dates as delivered, and the flags and amounts as staged."""
     delivered = complete_listings(facts.raw["tran_deuda_raw"].filter(period.holds_instant("creado_el")))
-    staged = facts.debts.filter(period.holds("fecha_proceso"))
+    staged = facts.debts_loaded_in(period)
     return evaluate(delivered, listing_checks()).union(evaluate(staged, debt_checks()))
 
 
@@ -76,7 +77,7 @@ def debt_checks() -> list[Check]:
 def check_contacts(facts: Facts, period: Period = EVERYTHING) -> DataFrame:
     """Check keys, domains and flags of the staged contacts, and the calls as the mapping tables translate them."""
     translated = facts.homologate(facts.calls_in(period))
-    return evaluate(facts.flagged_contacts(period), contact_checks()).union(evaluate(translated, homologation_checks()))
+    return evaluate(facts.contacts_in(period), contact_checks()).union(evaluate(translated, homologation_checks()))
 
 
 def contact_checks() -> list[Check]:
@@ -106,7 +107,7 @@ def homologation_checks() -> list[Check]:
 
 def check_payments(facts: Facts, period: Period = EVERYTHING) -> DataFrame:
     """Check the staged payments, and that they make up enough of those received."""
-    staged = facts.payments.withColumn("is_staged", F.lit(True))
+    staged = facts.payments_in(period).withColumn("is_staged", F.lit(True))
     # The received payments come along with nulls in all other columns, which no check but the coverage counts.
     rows = staged.unionByName(facts.received_payments.select(*PAYMENT_KEY), allowMissingColumns=True)
     return evaluate(rows.filter(period.holds("fecha_pago")), payment_checks())
@@ -133,5 +134,26 @@ def payment_checks() -> list[Check]:
 
 def check_all(facts: Facts, period: Period = EVERYTHING) -> DataFrame:
     """The quality gate over all four suites."""
-    suites = [check_assignments, check_debts, check_contacts, check_payments]
+    facts, suites = facts.shared(), [check_assignments, check_debts, check_contacts, check_payments]
     return quality_gate({stage: suite(facts, period) for stage, suite in zip(STAGES, suites)})
+
+
+def coverage_figures(facts: Facts, period: Period = EVERYTHING) -> DataFrame:
+    """The counts and percentages behind the two coverage checks, with their verdicts."""
+    in_period = period.holds("fecha_pago")
+    debts = facts.debts_loaded_in(period).selectExpr("true AS counts", "con_calendario AS covered")
+    received = facts.received_payments.filter(in_period).selectExpr("true AS counts", "false AS covered")
+    payments = received.union(facts.traced_payments.filter(in_period).selectExpr("false", "true"))
+
+    def figures(name: str, rows: DataFrame, least_pct: int) -> DataFrame:
+        totals = rows.agg(F.count_if("counts").alias("total"), F.count_if("covered").alias("cubiertos"))
+        return totals.select(
+            F.lit(name).alias("test_name"),
+            "*",
+            percent("cubiertos", "total").alias("pct_cobertura"),
+            F.lit(least_pct).cast("long").alias("umbral"),
+            F.when(reaches("cubiertos", "total", least_pct), PASS).otherwise(WARN).alias("resultado"),
+        )
+
+    calendar = figures("TEST_COBERTURA_TRANDEUDA", debts, MIN_CALENDAR_COVERAGE_PCT)
+    return calendar.union(figures("TEST_COBERTURA_CONTEXTO_CARTERA", payments, MIN_PAYMENT_COVERAGE_PCT))

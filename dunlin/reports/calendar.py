@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dunlin.functions.dates import Period
 from dunlin.functions.labels import band, first_match
 from dunlin.functions.numbers import percent
 from dunlin.stages.assignments import delivered_name
@@ -54,6 +55,20 @@ def summary(derived_calendar: DataFrame) -> DataFrame:
     )
 
 
+def by_date(calendar: DataFrame, period: Period) -> DataFrame:
+    """Each day of a period with the files that open or are measured on it, or have it between opening and close."""
+    first, last = F.greatest("fecha_asignacion", F.lit(period.first)), F.least("fecha_cierre", F.lit(period.last))
+    window = F.when(F.isnotnull("fecha_cierre") & (first <= last), F.sequence(first, last)).otherwise(F.array())
+    days = F.explode(F.array_union(F.array("fecha_asignacion", "fecha_trandeuda"), window)).alias("fecha")
+    dated = calendar.select(days, "archivo", "fecha_asignacion", "fecha_trandeuda", "fecha_cierre")
+    return dated.filter(period.holds("fecha")).selectExpr(
+        "*",
+        "fecha = fecha_asignacion AS es_apertura",
+        "fecha = fecha_trandeuda AS es_medicion",
+        "(fecha BETWEEN fecha_asignacion AND fecha_cierre) IS TRUE AS en_ventana",
+    )
+
+
 def portfolios_on(calendar: DataFrame, day: date) -> DataFrame:
     """The calendar rows that a day's load depends on: those that open, are measured or are in force that day."""
     concerned = F.expr("day IN (fecha_asignacion, fecha_trandeuda)") | in_force("day")

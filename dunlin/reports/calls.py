@@ -9,7 +9,7 @@ from dunlin.functions.dates import Period, days_of, utc_day, utc_hour, weekday_n
 from dunlin.functions.labels import first_match
 from dunlin.functions.numbers import WIDE_INTEGER, exact_mean, exact_sum, money_sum, percent, reaches, sums
 from dunlin.functions.text import is_integer
-from dunlin.operators.groups import Groups, number_rows
+from dunlin.operators.groups import Groups
 from dunlin.operators.joins import lookup_join
 from dunlin.sources.scratch import materialize
 from dunlin.stages.calls import AGENT, BOT, CHANNELS, CLIENT_DAY, SIMULTANEOUS_ORDER, call_counts
@@ -54,7 +54,8 @@ def operator_ranking(calls: DataFrame) -> DataFrame:
         .withColumn("efectividad", percent("contactos_efectivos", "total_gestiones"))
     )
     order = [F.desc("efectividad"), F.desc("total_gestiones"), "operador_final"]
-    return number_rows(agents, ["fecha_gestion"], order, "posicion")
+    place = F.row_number().over(Window.partitionBy("fecha_gestion").orderBy(*order))
+    return agents.withColumn("posicion", place.cast("long"))
 
 
 def promises_by_hour(calls: DataFrame) -> DataFrame:

@@ -5,39 +5,74 @@ from pyspark.sql import functions as F
 
 from dunlin.functions.numbers import MICROS, percent, sums
 from dunlin.operators.ranking import top_rows
+from dunlin.sources.scratch import materialize
 from dunlin.stages.calls import AGENT, BOT, CLIENT_DAY
 from dunlin.stages.contacts import LEAGUE, by_client_month, league_order, month_totals
+from dunlin.stages.debts import LATER_DAY, OPENING
 
 
 def daily_metrics(contact_days: DataFrame) -> DataFrame:
     """Per day: rows and calls, clients reached by each channel, measurable calls and calls outside any portfolio.
 
-    Every portfolio of a client holds all of the day's calls, among them one first call and one best per channel.
+    After a repair, a client's portfolios need not hold the same calls. Each holds a channel's calls from the first
+    one on, so the portfolio with the most has them all.
     """
-    calls, channel = F.col("total_gestiones"), F.col("canal_origen")
-    cases = contact_days.groupBy(*CLIENT_DAY, "archivo_cartera").agg(
-        F.sum(F.when(channel == BOT, calls).otherwise(0)).alias("bot"),
-        F.sum(F.when(channel == AGENT, calls).otherwise(0)).alias("agent"),
-        F.sum(F.when(F.col("es_gestion_medible"), calls).otherwise(0)).alias("measurable"),
-        F.sum(F.when(~F.col("tiene_asignacion"), calls).otherwise(0)).alias("unassigned"),
-        F.count("*").alias("channels"),
+    clients = contact_days.groupBy(*CLIENT_DAY).agg(
+        *sums("total_gestiones", "medibles", "primeras", "mejores"),
+        F.expr(f"max(if(canal_origen = '{BOT}', total_gestiones, 0)) AS bot"),
+        F.expr(f"max(if(canal_origen = '{AGENT}', total_gestiones, 0)) AS agent"),
+        F.expr("sum(if(tiene_asignacion, 0, total_gestiones)) AS unassigned"),
+        F.collect_set("archivo_cartera").alias("portfolios"),
     )
-    # One portfolio of each client stands for the client, so that no distinct count of clients is needed.
-    leads = cases.selectExpr(
-        "*", "archivo_cartera = min(archivo_cartera) OVER (PARTITION BY cod_luna, fecha_gestion) AS is_lead"
-    )
-    return leads.groupBy("fecha_gestion").agg(
-        F.expr("sum(bot + agent) AS total_gestiones"),
-        F.expr("sum(if(is_lead, bot + agent, 0)) AS llamadas"),
-        F.expr("count_if(is_lead) AS clientes_gestionados"),
-        F.expr("count_if(is_lead AND bot > 0) AS clientes_bot"),
-        F.expr("count_if(is_lead AND agent > 0) AS clientes_humano"),
-        F.expr("count_if(is_lead AND bot > 0 AND agent > 0) AS clientes_ambos"),
-        F.expr("sum(measurable) AS gestiones_medibles"),
+    return clients.groupBy("fecha_gestion").agg(
+        F.expr("sum(total_gestiones) AS total_gestiones"),
+        F.expr("sum(bot + agent) AS llamadas"),
+        F.expr("count(*) AS clientes_gestionados"),
+        F.expr("count_if(bot > 0) AS clientes_bot"),
+        F.expr("count_if(agent > 0) AS clientes_humano"),
+        F.expr("count_if(bot > 0 AND agent > 0) AS clientes_ambos"),
+        F.expr("sum(medibles) AS gestiones_medibles"),
         F.expr("sum(unassigned) AS gestiones_sin_cartera"),
-        F.expr("count(*) AS primeras_gestiones"),
-        F.expr("sum(channels) AS mejores_gestiones"),
-        F.expr("count(DISTINCT archivo_cartera) AS carteras_distintas"),
+        F.expr("sum(primeras) AS primeras_gestiones"),
+        F.expr("sum(mejores) AS mejores_gestiones"),
+        # Clients are in few different combinations of portfolios.
+        F.expr("bigint(size(array_distinct(flatten(collect_set(sort_array(portfolios)))))) AS carteras_distintas"),
+    )
+
+
+def load_summary(contact_days: DataFrame) -> DataFrame:
+    """Staged calls, clients, best calls and promised money per day and channel."""
+    return contact_days.groupBy("fecha_gestion", "canal_origen").agg(
+        *sums("total_gestiones"),
+        F.count_distinct("cod_luna").alias("clientes_unicos"),
+        F.sum("mejores").alias("mejores_gestiones"),
+        F.try_divide(F.sum("suma_weight"), F.sum("con_weight")).alias("weight_promedio"),
+        F.sum("compromisos").alias("total_compromisos"),
+        F.sum("contactos_efectivos").alias("total_contactos_efectivos"),
+        F.round(F.sum("micros_compromiso") / MICROS, 2).alias("monto_total_compromisos"),
+    )
+
+
+def measurable_effectiveness(cases: DataFrame, debts: DataFrame, contact_days: DataFrame) -> DataFrame:
+    """Results of the calls to cases with measurable debt, with their portfolio's opening day apart from later days."""
+    case, segment = ["cod_luna", "archivo_cartera"], ["tipo_cartera", "segmento_gestion"]
+    counts = ["total_gestiones", "contactos_efectivos", "compromisos"]
+    cases = cases.withColumnRenamed("archivo", "archivo_cartera").select(*case, *segment, "fecha_asignacion")
+    measurable = materialize(cases.join(debts.filter("es_medible").select(*case).distinct(), case))
+    days = contact_days.select(*case, "fecha_gestion", "canal_origen", *counts)
+    called = measurable.join(days.withColumn("cod_luna", F.col("cod_luna").cast("string")), case)
+    moment = F.when(F.col("fecha_gestion") == F.col("fecha_asignacion"), OPENING).otherwise(LATER_DAY).alias("momento")
+    reached = F.count_distinct(*case).alias("casos_gestionados")
+    totals = called.groupBy(*segment, "canal_origen", moment).agg(reached, *sums(*counts))
+    return totals.join(measurable.groupBy(*segment).agg(F.count("*").alias("casos_medibles")), segment).select(
+        *segment,
+        "canal_origen",
+        "momento",
+        "casos_medibles",
+        "casos_gestionados",
+        *counts,
+        percent("contactos_efectivos", "total_gestiones").alias("pct_contactabilidad"),
+        percent("compromisos", "total_gestiones").alias("pct_compromiso"),
     )
 
 

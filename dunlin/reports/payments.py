@@ -1,25 +1,19 @@
 """Reports on the payments and the calls that they are attributed to."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dunlin.functions.dates import month_start
+from dunlin.functions.dates import Period, month_start
 from dunlin.functions.labels import band, first_match
-from dunlin.functions.numbers import exact_mean, money_sum, percent
-from dunlin.operators.groups import number_rows
-from dunlin.operators.joins import lookup_join
-from dunlin.stages.calls import AGENT, BOT, call_counts
+from dunlin.functions.numbers import exact_mean, money_sum, percent, rounded_ratio, sums
+from dunlin.operators.joins import as_of_join, lookup_join
+from dunlin.stages.calls import call_counts
 from dunlin.stages.payments import EFFECTIVENESS_CLASSES, PAYMENT_TYPES, bill_accounts
 
 # Bands of days from the call to the payment, each with its longest gap.
 LAG_LIMITS = {"MISMO_DIA": 0, "1_A_3_DIAS": 3, "4_A_7_DIAS": 7, "8_A_15_DIAS": 15, "16_A_30_DIAS": 30}
 NO_LAG, LONG_LAG = "SIN_GESTION", "MAS_30_DIAS"
 
-# Assumed cost of one call, in currency units. No feed carries costs, so pass your own tariff.
-ASSUMED_CALL_COSTS = {BOT: 0.05, AGENT: 1.2}
-
 
 def _totals(count_name: str = "total_pagos") -> list[Column]:
     return [F.count("*").alias(count_name), money_sum("monto_pagado").alias("monto_total")]
@@ -33,14 +27,41 @@ def _count_each(column: str, values: list[str], names: list[str]) -> list[Column
     return [F.count_if(F.col(column) == value).alias(name) for value, name in zip(values, names, strict=True)]
 
 
-def attribution_summary(payments: DataFrame) -> DataFrame:
-    """Per month, how the payments divide by type and effectiveness class, and how many follow a call."""
+def _verdict_counts() -> list[Column]:
     types = ["pagos_puntuales", "pagos_tardios_pdp", "pagos_post_gestion", "pagos_espontaneos"]
     classes = ["efectividad_alta", "efectividad_media", "efectividad_baja", "sin_atribucion"]
+    by_class = _count_each("categoria_efectividad", EFFECTIVENESS_CLASSES, classes)
+    return [*_count_each("tipo_pago", PAYMENT_TYPES, types), *by_class]
+
+
+def load_summary(payments: DataFrame, period: Period) -> DataFrame:
+    """The attribution of a period's payments for each of its days, those without any too, and for the whole."""
+
+    def spans(days: DataFrame) -> DataFrame:
+        own = F.struct(F.col("fecha_pago").alias("fecha_inicio"), F.col("fecha_pago").alias("fecha_fin"))
+        whole = F.struct(F.lit(period.first).alias("fecha_inicio"), F.lit(period.last).alias("fecha_fin"))
+        return days.select("*", F.inline(F.array(own) if period.is_one_day else F.array(own, whole)))
+
+    # A row of nulls stands for each day, and adds nothing to any figure.
+    days = period.to_frame(payments.sparkSession, "fecha_pago")
+    rows = payments.filter(period.holds("fecha_pago")).unionByName(days, allowMissingColumns=True)
+    count, lag = "count(nro_documento)", "dias_entre_gestion_y_pago"
+    tenths = "bigint(rint(10 * efectividad_atribucion))"
+    return spans(rows).groupBy("fecha_inicio", "fecha_fin").agg(
+        F.expr(count).alias("total_pagos"),
+        F.when(F.expr(count) > 0, money_sum("monto_pagado")).alias("monto_total_pagado"),
+        *_verdict_counts(),
+        rounded_ratio(f"sum({tenths})", f"10 * {count}", 3).alias("score_efectividad_promedio"),
+        rounded_ratio(f"sum({lag})", f"count({lag})", 1).alias("dias_promedio_gestion_pago"),
+        percent("count_if(tiene_gestion_previa)", count).alias("pct_con_gestion_previa"),
+    )
+
+
+def attribution_summary(payments: DataFrame) -> DataFrame:
+    """Per month, how the payments divide by type and effectiveness class, and how many follow a call."""
     return payments.groupBy(month_start("fecha_pago").alias("mes")).agg(
         *_totals(),
-        *_count_each("tipo_pago", PAYMENT_TYPES, types),
-        *_count_each("categoria_efectividad", EFFECTIVENESS_CLASSES, classes),
+        *_verdict_counts(),
         _mean_score(),
         F.avg("dias_entre_gestion_y_pago").alias("dias_promedio"),
         percent("count_if(tiene_gestion_previa)", "count(*)").alias("pct_con_gestion_previa"),
@@ -100,18 +121,28 @@ def operator_collections(payments: DataFrame) -> DataFrame:
             _mean_score(),
         )
     )
-    return number_rows(operators, ["mes", "canal_atribuido"], [F.desc("monto_total"), "operador_atribuido"], "posicion")
+    by_money = Window.partitionBy("mes", "canal_atribuido").orderBy(F.desc("monto_total"), "operador_atribuido")
+    return operators.withColumn("posicion", F.row_number().over(by_money).cast("long"))
 
 
-def channel_return(calls: DataFrame, payments: DataFrame, call_costs: Mapping[str, float]) -> DataFrame:
+def channel_return(calls: DataFrame, payments: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Per month and channel, what the calls cost and what they brought in.
 
     `monto_atribuido` is all money whose last call was the channel's. `monto_ponderado` weighs it by the attribution
     score, so that a kept promise counts in full and a payment weeks after a call counts little. `retorno` is the
     weighted money, less the cost, per unit spent.
+
+    A call costs its channel's latest price up to its day; of two for one day, the higher. Calls before the first
+    price cost nothing and are counted in `gestiones_sin_tarifa`.
     """
-    tariff = F.create_map(*(F.lit(item) for channel, cost in call_costs.items() for item in (channel, float(cost))))
-    effort = calls.groupBy(month_start("fecha_gestion").alias("mes"), "canal_origen").agg(*call_counts())
+    prices = tariffs.dropna().groupBy("canal_origen", "vigente_desde").agg(F.max("tarifa").alias("tarifa"))
+    days = calls.groupBy("fecha_gestion", "canal_origen").agg(*call_counts())
+    priced = as_of_join(days, prices, ["canal_origen"], "fecha_gestion", since="vigente_desde")
+    effort = priced.groupBy(month_start("fecha_gestion").alias("mes"), "canal_origen").agg(
+        *sums("total_gestiones", "contactos_efectivos", "compromisos"),
+        F.expr("sum(if(tarifa IS NULL, total_gestiones, 0)) AS gestiones_sin_tarifa"),
+        money_sum("tarifa * total_gestiones").alias("costo_total"),
+    )
     income = (
         payments.filter("tiene_gestion_previa")
         .groupBy(month_start("fecha_pago").alias("mes"), F.col("canal_atribuido").alias("canal_origen"))
@@ -121,13 +152,11 @@ def channel_return(calls: DataFrame, payments: DataFrame, call_costs: Mapping[st
             money_sum("monto_pagado * efectividad_atribucion").alias("monto_ponderado"),
         )
     )
-    unit_cost = tariff[F.col("canal_origen")]
-    cost = F.round(unit_cost * F.col("total_gestiones"), 2)
+    cost = F.col("costo_total")
     months = effort.join(income, ["mes", "canal_origen"], "full").fillna(0)
     return months.withColumns(
         {
-            "costo_por_gestion": unit_cost,
-            "costo_total": cost,
+            "costo_por_gestion": F.try_divide(cost, F.col("total_gestiones") - F.col("gestiones_sin_tarifa")),
             "costo_por_contacto": F.try_divide(cost, "contactos_efectivos"),
             "costo_por_compromiso": F.try_divide(cost, "compromisos"),
             "monto_por_gestion": F.try_divide("monto_ponderado", "total_gestiones"),

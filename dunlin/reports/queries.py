@@ -1,13 +1,17 @@
-"""Named reports. They read the staged tables if the settings name a warehouse, and else the raw feeds alone."""
+"""Named reports. They read the staged tables if the settings name a warehouse, and else the raw feeds alone.
 
-from collections.abc import Mapping, Sequence
-from datetime import date
+A `period` picks debts by their load day, and calls and payments by their own day. It changes no row's values.
+"""
+
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dunlin.functions.dates import EVERYTHING, Period
 from dunlin.plans.facts import open_facts
 from dunlin.reports import calendar, calls, contacts, debts, kpi, payments, portfolios, reach, recovery, spells
+from dunlin.reports.publishing import publish
 from dunlin.settings import DEFAULTS, Settings
 from dunlin.sources.warehouse import Warehouse
 from dunlin.stages.calls import align_feeds
@@ -96,29 +100,39 @@ def portfolio_daily_coverage(spark: SparkSession, source_dir: str, settings: Set
     return portfolios.daily_coverage(facts.cases, facts.contact_days(), settings.today)
 
 
-def debt_daily_dashboard(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def debt_daily_dashboard(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period = EVERYTHING
+) -> DataFrame:
     """Debt per load day, and the shares of it that are manageable, measurable and covered by the calendar."""
-    return debts.daily_dashboard(open_facts(spark, source_dir, settings).debts)
+    return debts.daily_dashboard(open_facts(spark, source_dir, settings).debts_loaded_in(period))
 
 
-def debt_calendar_matches(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def debt_calendar_matches(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period = EVERYTHING
+) -> DataFrame:
     """Debt file dates against their portfolios' measuring days, which explains why debt is measurable or not."""
-    return debts.calendar_matches(open_facts(spark, source_dir, settings).debts)
+    return debts.calendar_matches(open_facts(spark, source_dir, settings).debts_loaded_in(period))
 
 
-def debt_file_coverage(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def debt_file_coverage(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period = EVERYTHING
+) -> DataFrame:
     """Per debt file date, whether a portfolio is measured on it and how much of its debt is measurable."""
-    return debts.file_coverage(open_facts(spark, source_dir, settings).debts)
+    return debts.file_coverage(open_facts(spark, source_dir, settings).debts_loaded_in(period))
 
 
-def debt_rule_comparison(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def debt_rule_comparison(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period = EVERYTHING
+) -> DataFrame:
     """Measurable debt per load day under the measuring-day rule and under the former opening-day rule."""
-    return debts.rule_comparison(open_facts(spark, source_dir, settings).debts)
+    return debts.rule_comparison(open_facts(spark, source_dir, settings).debts_loaded_in(period))
 
 
-def debt_dates_without_calendar(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def debt_dates_without_calendar(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period = EVERYTHING
+) -> DataFrame:
     """Debt file dates that no portfolio is measured on, with the files and amounts concerned."""
-    return debts.dates_without_calendar(open_facts(spark, source_dir, settings).debts)
+    return debts.dates_without_calendar(open_facts(spark, source_dir, settings).debts_loaded_in(period))
 
 
 def debt_merge_statistics(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -134,7 +148,7 @@ def debt_bad_file_names(spark: SparkSession, source_dir: str, settings: Settings
 def debt_not_measurable_accounts(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Assigned accounts that have debt but were absent from their portfolio's measuring-day file."""
     facts = open_facts(spark, source_dir, settings)
-    return debts.unmeasured_accounts(facts.debts, facts.bills)
+    return debts.unmeasured_accounts(facts.debts, facts.debt_days)
 
 
 def debt_spells(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -142,41 +156,55 @@ def debt_spells(spark: SparkSession, source_dir: str, settings: Settings = DEFAU
     return spells.account_spells(open_facts(spark, source_dir, settings).listings, settings.today)
 
 
-def approx_debt_quantiles(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_debt_quantiles(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period = EVERYTHING
+) -> DataFrame:
     """Approximate quartiles and tail quantiles of the listed amounts per month and portfolio type."""
-    return debts.amount_quantiles(open_facts(spark, source_dir, settings).debts)
+    return debts.amount_quantiles(open_facts(spark, source_dir, settings).debts_loaded_in(period))
 
 
-def contact_channel_daily(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def contact_channel_daily(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period = EVERYTHING
+) -> DataFrame:
     """Volume, reach, effectiveness and promises per day and channel."""
-    return calls.channel_daily(open_facts(spark, source_dir, settings).calls)
+    return calls.channel_daily(open_facts(spark, source_dir, settings).calls_in(period))
 
 
-def operator_ranking(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def operator_ranking(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period = EVERYTHING
+) -> DataFrame:
     """Each day's agents, ranked by the share of their calls that were effective."""
-    return calls.operator_ranking(open_facts(spark, source_dir, settings).calls)
+    return calls.operator_ranking(open_facts(spark, source_dir, settings).calls_in(period))
 
 
-def promises_by_hour(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def promises_by_hour(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period = EVERYTHING
+) -> DataFrame:
     """At which hours of the day each channel wins promises to pay, and for how much."""
-    return calls.promises_by_hour(open_facts(spark, source_dir, settings).calls)
+    return calls.promises_by_hour(open_facts(spark, source_dir, settings).calls_in(period))
 
 
-def contact_effectiveness_breakdown(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def contact_effectiveness_breakdown(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period = EVERYTHING
+) -> DataFrame:
     """Each channel's calls, effectiveness and promises by operator, response group and weekday, and in total."""
-    return calls.effectiveness_breakdown(open_facts(spark, source_dir, settings).calls)
+    return calls.effectiveness_breakdown(open_facts(spark, source_dir, settings).calls_in(period))
 
 
-def homologation_rates(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def homologation_rates(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period = EVERYTHING
+) -> DataFrame:
     """The share of outcomes that the mapping tables translate per day and channel, with an alert below 80 percent."""
     facts = open_facts(spark, source_dir, settings)
-    return calls.homologation_rates(facts.homologate(facts.calls))
+    return calls.homologation_rates(facts.homologate(facts.calls_in(period)))
 
 
-def unmapped_values(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def unmapped_values(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period = EVERYTHING
+) -> DataFrame:
     """Outcomes and agent names that the mapping tables lack, with how often and since when they occur."""
     facts = open_facts(spark, source_dir, settings)
-    return calls.unmapped_values(facts.homologate(facts.calls))
+    return calls.unmapped_values(facts.homologate(facts.calls_in(period)))
 
 
 def contact_source_profile(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -192,11 +220,11 @@ def contact_feed_days(spark: SparkSession, source_dir: str, settings: Settings =
 
 
 def contact_spot_check(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, size: int = 10
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, day: date | None = None, size: int = 10
 ) -> DataFrame:
     """The first calls of the process date with the portfolio files opening that day, to check a load by eye."""
     facts = open_facts(spark, source_dir, settings)
-    return calls.spot_check(facts.calls, facts.calendar, settings.process_date, size)
+    return calls.spot_check(facts.calls, facts.calendar, day or settings.process_date, size)
 
 
 def best_contact_across_channels(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -231,19 +259,25 @@ def top_clients_by_month(
     return contacts.top_clients(open_facts(spark, source_dir, settings).contact_days(), limit)
 
 
-def payment_attribution_summary(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def payment_attribution_summary(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period = EVERYTHING
+) -> DataFrame:
     """Each month's payments by type and effectiveness class, and how many follow a call."""
-    return payments.attribution_summary(open_facts(spark, source_dir, settings).payments)
+    return payments.attribution_summary(open_facts(spark, source_dir, settings).payments_in(period))
 
 
-def payment_portfolio_effectiveness(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def payment_portfolio_effectiveness(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period = EVERYTHING
+) -> DataFrame:
     """Money collected and attribution scores per portfolio type and due category."""
-    return payments.portfolio_effectiveness(open_facts(spark, source_dir, settings).payments)
+    return payments.portfolio_effectiveness(open_facts(spark, source_dir, settings).payments_in(period))
 
 
-def payment_lag_distribution(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def payment_lag_distribution(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period = EVERYTHING
+) -> DataFrame:
     """Days from the last call to the payment, in bands with their share."""
-    return payments.lag_distribution(open_facts(spark, source_dir, settings).payments)
+    return payments.lag_distribution(open_facts(spark, source_dir, settings).payments_in(period))
 
 
 def unmatched_payments(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -252,21 +286,17 @@ def unmatched_payments(spark: SparkSession, source_dir: str, settings: Settings
     return payments.unmatched(facts.received_payments, facts.bills, facts.assignments)
 
 
-def operator_collections(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def operator_collections(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period = EVERYTHING
+) -> DataFrame:
     """Money credited to the operators of the attributed calls, ranked per month."""
-    return payments.operator_collections(open_facts(spark, source_dir, settings).payments)
+    return payments.operator_collections(open_facts(spark, source_dir, settings).payments_in(period))
 
 
-def channel_cost_return(
-    spark: SparkSession,
-    source_dir: str,
-    settings: Settings = DEFAULTS,
-    *,
-    call_costs: Mapping[str, float] = payments.ASSUMED_CALL_COSTS,
-) -> DataFrame:
+def channel_cost_return(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cost per call, contact and promise, and return on spend, for the bot and the agents month by month."""
     facts = open_facts(spark, source_dir, settings)
-    return payments.channel_return(facts.calls, facts.payments, call_costs)
+    return payments.channel_return(facts.calls, facts.payments, facts.raw["tarifa_canal"])
 
 
 def promise_fulfilment(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -285,3 +315,39 @@ def recovery_cohorts(spark: SparkSession, source_dir: str, settings: Settings =
     """Recovery curves: money and paying clients week by week after assignment, per monthly cohort."""
     facts = open_facts(spark, source_dir, settings)
     return recovery.cohorts(facts.cases, facts.traced_payments)
+
+
+def calendar_by_date(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period | None = None
+) -> DataFrame:
+    """For each date, by default of the whole history, the portfolio files that open, are measured or are under way."""
+    return calendar.by_date(open_facts(spark, source_dir, settings).calendar, period or settings.history)
+
+
+def contact_load_summary(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period = EVERYTHING
+) -> DataFrame:
+    """Staged calls, clients, best calls and promised money per day and channel."""
+    return contacts.load_summary(open_facts(spark, source_dir, settings).flagged_contact_days(period))
+
+
+def payment_load_summary(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period | None = None
+) -> DataFrame:
+    """How payments were attributed on each day of a period, by default the whole history, and in all of it."""
+    period = period or settings.history
+    return payments.load_summary(open_facts(spark, source_dir, settings).payments_in(period), period)
+
+
+def measurable_effectiveness(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Results of calls to measurable clients by portfolio type, segment and channel, on the opening day and after."""
+    facts = open_facts(spark, source_dir, settings)
+    return contacts.measurable_effectiveness(facts.cases, facts.debt_sightings(), facts.contact_days())
+
+
+def publish_period_reports(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period | None = None
+) -> DataFrame:
+    """Write eight debt, call and payment reports for a period, by default the last week, and give control totals."""
+    period = period or Period(settings.today - timedelta(7), settings.today)
+    return publish(open_facts(spark, source_dir, settings), Warehouse.open(spark, settings.warehouse_dir), period)

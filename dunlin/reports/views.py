@@ -21,12 +21,7 @@ def register_views(facts: StagedFacts) -> list[str]:
             "tipo_activacion = 'APERTURA' AS es_dia_apertura",
             "es_gestionable AS tiene_asignacion",
         ),
-        "stg_gestiones": warehouse.contacts.read().selectExpr(
-            "*",
-            "nullif(nivel_1, 'SIN_MANAGEMENT') AS management_original",
-            "nullif(nivel_2, 'SIN_SUB_MANAGEMENT') AS sub_management_original",
-            "if(canal_origen = 'HUMANO', nullif(operador_final, 'AGENTE_HUMANO'), NULL) AS nombre_agente_original",
-        ),
+        "stg_gestiones": warehouse.contacts.read(),
         "stg_pagos": facts.payments.selectExpr("*", "fecha_gestion_atribuida AS fecha_ultima_gestion"),
         "run_log": warehouse.run_log.read(),
         "calendar_status_view": calendar.status_view(portfolios, facts.today),

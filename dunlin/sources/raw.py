@@ -27,6 +27,7 @@ RAW_SCHEMAS = {
         es_pdp_homologado bigint""",
     "homologa_humano": "management string, contactabilidad string, pdp string",
     "homologa_usuario": "usuario string",
+    "tarifa_canal": "canal_origen string, vigente_desde date, tarifa double",
     "run_log_a": """
         log_id string, proceso string, etapa string, fecha_inicio timestamp, fecha_fin timestamp,
         registros_procesados bigint, registros_nuevos bigint, registros_actualizados bigint, parametros string,

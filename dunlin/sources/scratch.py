@@ -1,7 +1,7 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +29,12 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     return TemporaryFolder(spark, scratch_root(spark), purpose).location
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once and continue from the written copy.
 
     This cuts the lineage like `checkpoint()`, but the copy is columnar and Spark knows its size.
     """
-    return _copy_to(new_scratch_folder(rows.sparkSession, "rows"), rows)
+    return _copy_to(new_scratch_folder(rows.sparkSession, "rows"), rows, partition_by)
 
 
 @contextmanager
@@ -44,6 +44,6 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _copy_to(folder.location, rows)
 
 
-def _copy_to(folder: str, rows: DataFrame) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
+def _copy_to(folder: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.mode("append").parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -17,11 +17,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dunlin.functions.dates import EVERYTHING, Period
-from dunlin.operators.merge import ACTION, INSERTED, MATCHED, merge_rows, take
-from dunlin.operators.sizing import is_light
+from dunlin.operators.merge import ACTION, INSERTED, MATCHED, UNTOUCHED, correct_rows, merge_rows, take
 from dunlin.sources.files import list_names, publish_file
 from dunlin.sources.scratch import materialized
 
+_DELETED = "deleted"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -34,6 +35,7 @@ class TableSpec:
         keys: The columns that identify a row; never null.
         dated_by: If the partition column is no key, the key that decides its value.
         insert_only: Columns that a merge leaves alone unless told otherwise, such as the time of the first load.
+        incidental: Columns that are kept for other jobs, and are no result of the stage that loads the table.
     """
 
     name: str
@@ -42,6 +44,7 @@ class TableSpec:
     keys: tuple[str, ...] = ()
     dated_by: str | None = None
     insert_only: tuple[str, ...] = ()
+    incidental: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -67,6 +70,7 @@ class Table:
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
+        self.root = root
         self.path = f"{root}/{spec.name}"
 
     @cached_property
@@ -81,13 +85,13 @@ class Table:
 
     def read(self, period: Period = EVERYTHING) -> DataFrame:
         """The rows of a period; files of other days aren't even listed. A table never written to is empty."""
-        return self._read_days(self.days(period))
+        return self.read_days(self.days(period))
 
     def append_row(self, row: Mapping[str, object]) -> None:
         """Add one row as a file of its own. No job runs, so this works without executors and next to other writers."""
         values, content = pa.Table.from_pylist([row], to_arrow_schema(self.schema)), BytesIO()
         pq.write_table(values.drop_columns(self.spec.partition), content)
-        publish_file(self.spark, self._folder(row[self.spec.partition]), f"{uuid4()}.parquet", content.getvalue())
+        publish_file(self.spark, self.folder(row[self.spec.partition]), f"{uuid4()}.parquet", content.getvalue())
 
     def merge(
         self,
@@ -96,6 +100,8 @@ class Table:
         update: Mapping[str, str] | None = None,
         when: str = "true",
         within: Period | None = None,
+        restating: Column | None = None,
+        corrections: DataFrame | None = None,
     ) -> Changes:
         """Insert the batch's new keys and update its known ones.
 
@@ -104,15 +110,22 @@ class Table:
             update: New values of matched rows, as for `merge_rows`. By default all that the batch has.
             when: Condition under which a matched row is updated, as for `merge_rows`.
             within: A period that holds the batch and all rows that it matches. It spares a pass to find their days.
+            restating: The stored rows of that period for which the batch is complete. Those that it lacks are deleted.
+            corrections: Keys with values that are set after the merge, in the same write, without counting as updates.
         """
         if update is None:
             update = take(*(name for name in self.schema.names if name not in self.spec.keys + self.spec.insert_only))
 
         def merge_into(days: list[date], incoming: DataFrame) -> Changes:
             if days:
-                merged = merge_rows(self._read_days(days), incoming, self.spec.keys, update, when)
+                merged = merge_rows(self.read_days(days), incoming, self.spec.keys, update, when)
             else:
                 merged = incoming.withColumn(ACTION, F.lit(INSERTED))
+            if corrections is not None:
+                merged = correct_rows(merged, corrections, self.spec.keys)
+            if restating is not None:
+                is_gone = restating & (F.col(ACTION) == UNTOUCHED)
+                merged = merged.withColumn(ACTION, F.when(is_gone, _DELETED).otherwise(F.col(ACTION)))
             return self._overwrite(self._grouped_by_day(merged, period), days)
 
         period, batch = within or EVERYTHING, self._conform(batch)
@@ -120,7 +133,12 @@ class Table:
         if within or not stored_days:
             return merge_into(stored_days, batch)
         with materialized(batch) as copy:
-            return merge_into(self._days_touched(copy, stored_days), copy)
+            changes = copy if corrections is None else copy.unionByName(corrections, allowMissingColumns=True)
+            return merge_into(self._days_touched(changes, stored_days), copy)
+
+    def rewrite(self, rows: DataFrame, days: Iterable[date]) -> Changes:
+        """Make the rows all that these days hold."""
+        return self._overwrite(self._grouped_by_day(rows.withColumn(ACTION, F.lit(INSERTED)), EVERYTHING), days)
 
     def replace(self, rows: DataFrame, period: Period = EVERYTHING, where: Column | None = None) -> Changes:
         """Delete a period's rows, or those that meet a condition, and put `rows` of that period in their place."""
@@ -129,7 +147,7 @@ class Table:
         result = self._conform(rows).filter(period.holds(partition)).withColumn(ACTION, F.lit(INSERTED))
         deleted = {}
         if days := self.days(period):
-            stored = self._read_days(days)
+            stored = self.read_days(days)
             deleted = dict(stored.filter(outdated).groupBy(partition).count().collect())
             result = result.unionByName(stored.filter(~outdated), allowMissingColumns=True)
         written = self._overwrite(self._grouped_by_day(result, period), deleted)
@@ -141,11 +159,11 @@ class Table:
     def empty(self) -> DataFrame:
         return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{self.spec.schema}>>)) LIMIT 0")
 
-    def _folder(self, day: date) -> str:
+    def folder(self, day: date) -> str:
         return f"{self.path}/{self.spec.partition}={day.isoformat()}"
 
-    def _read_days(self, days: Iterable[date]) -> DataFrame:
-        folders = [self._folder(day) for day in days]
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        folders = [self.folder(day) for day in days]
         if not folders:
             return self.empty()
         return self.spark.read.schema(self.spec.schema).option("basePath", self.path).parquet(*folders).to(self.schema)
@@ -160,7 +178,7 @@ class Table:
         partition, dated_by = self.spec.partition, self.spec.dated_by
         touched = batch.select(partition)
         if dated_by:
-            stored = self._read_days(days).select(dated_by, partition).distinct()
+            stored = self.read_days(days).select(dated_by, partition).distinct()
             touched = touched.union(stored.join(batch.select(dated_by).distinct(), dated_by).select(partition))
         return sorted({day for (day,) in touched.distinct().collect()}.intersection(days))
 
@@ -168,25 +186,24 @@ class Table:
         """Keep each task from writing a small file for every day. A large day is still shared among many tasks."""
         if period.is_one_day:
             return rows
-        if is_light(rows):
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.spec.partition)
         return rows.hint("rebalance", self.spec.partition)
 
     def _overwrite(self, rows: DataFrame, outdated_days: Iterable[date]) -> Changes:
         """Make the rows, each marked with its `ACTION`, all that their own days and the outdated days hold."""
         partition, action = self.spec.partition, F.col(ACTION)
         # Measured in the writing stage, whose tasks count once even if they are retried.
-        observation = Observation()
+        observation, stays = Observation(), ~action.eqNullSafe(_DELETED)
         rows = rows.observe(
             observation,
             F.count_if(action == INSERTED).alias("inserted"),
             F.count_if(action == MATCHED).alias("updated"),
-            F.collect_set(partition).cast("array<string>").alias("days"),
-        )
+            F.count_if(~stays).alias("deleted"),
+            F.collect_set(F.when(stays, F.col(partition))).cast("array<string>").alias("days"),
+        ).filter(stays)
         writer = self._conform(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(partition).parquet(self.path)
         written = observation.get
         # A dynamic overwrite passes over days that are left without rows, so those are given an empty file.
         for day in set(outdated_days) - set(map(date.fromisoformat, written["days"])):
-            self.empty().drop(partition).write.mode("overwrite").parquet(self._folder(day))
-        return Changes(written["inserted"], written["updated"])
+            self.empty().drop(partition).write.mode("overwrite").parquet(self.folder(day))
+        return Changes(written["inserted"], written["updated"], written["deleted"])

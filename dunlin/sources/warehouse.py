@@ -13,10 +13,14 @@ from dunlin.sources.table import Table, TableSpec
 # When a row was first loaded, and when a load last matched it.
 AUDIT_TIMES = ("fecha_carga", "fecha_actualizacion")
 
+# What the feed said about a call, unchanged, so that stored calls can be translated again.
+SOURCE_VALUES = ("management_original", "sub_management_original", "compromiso_original", "nombre_agente_original")
+_SOURCE_COLUMNS = ", ".join(f"{name} string" for name in SOURCE_VALUES)
 
-def _staged(name: str, columns: str, partition: str, keys: tuple[str, ...], dated_by: str | None = None) -> TableSpec:
+
+def _staged(name: str, columns: str, partition: str, keys: tuple[str, ...], **layout) -> TableSpec:
     schema = f"{columns}, fecha_carga timestamp, fecha_actualizacion timestamp"
-    return TableSpec(name, schema, partition, keys, dated_by, insert_only=("fecha_carga",))
+    return TableSpec(name, schema, partition, keys, insert_only=("fecha_carga",), **layout)
 
 
 CALENDAR = TableSpec(
@@ -37,10 +41,11 @@ ASSIGNMENTS = _staged(
     segmento_gestion string, zona_geografica string, fecha_vencimiento date, fecha_asignacion date, fecha_cierre date,
     fecha_trandeuda date, categoria_vencimiento string, tipo_cartera string, objetivo_recupero double,
     tipo_fraccionamiento string, estado_cartera string, flag_cliente_unico bigint, dias_gestion bigint,
-    saldo_dia double, fecha_proceso date""",
+    saldo_dia double, fecha_saldo date, documentos bigint, fecha_proceso date""",
     partition="fecha_asignacion",
     keys=("cod_luna", "cod_cuenta", "archivo"),
     dated_by="archivo",
+    incidental=("dias_gestion", "saldo_dia", "fecha_saldo", "documentos", "fecha_proceso"),
 )
 
 DEBTS = _staged(
@@ -56,7 +61,7 @@ DEBTS = _staged(
 
 CONTACTS = _staged(
     "gestiones",
-    """cod_luna bigint, archivo_cartera string, fecha_gestion date, canal_origen string, secuencia_gestion bigint,
+    f"""cod_luna bigint, archivo_cartera string, fecha_gestion date, canal_origen string, secuencia_gestion bigint,
     timestamp_gestion timestamp, operador_final string, grupo_respuesta string, nivel_1 string, nivel_2 string,
     es_contacto_efectivo boolean, es_compromiso boolean, monto_compromiso double, fecha_compromiso date,
     weight_original bigint, es_primera_gestion_dia boolean, tipo_cartera string, fecha_vencimiento_cliente date,
@@ -66,9 +71,19 @@ CONTACTS = _staged(
     compromisos_mes_canal bigint, contactos_efectivos_mes_canal bigint, monto_compromisos_mes_canal double,
     dias_gestionado_canal_mes bigint, tasa_efectividad_canal_mes double, weight_acumulado_mes_canal double,
     ranking_cliente_canal_mes bigint, dia_semana string, semana_mes bigint, es_fin_semana boolean,
-    fecha_proceso date""",
+    {_SOURCE_COLUMNS}, fecha_proceso date""",
     partition="fecha_gestion",
     keys=("cod_luna", "archivo_cartera", "fecha_gestion", "canal_origen", "secuencia_gestion"),
+    incidental=(*SOURCE_VALUES, "fecha_proceso"),
+)
+
+TRANSLATED_CONTACTS = TableSpec(
+    "gestiones_homologadas",
+    f"""cod_luna bigint, archivo_cartera string, fecha_gestion date, canal_origen string, secuencia_gestion bigint,
+    {_SOURCE_COLUMNS}, grupo_homologado string, es_homologada boolean, es_compromiso_homologado boolean,
+    operador_homologado string, operador_conocido boolean, cambia_compromiso boolean""",
+    partition="fecha_gestion",
+    keys=CONTACTS.keys,
 )
 
 CONTACTS_LITE = _staged(
@@ -91,6 +106,7 @@ PAYMENTS = _staged(
     efectividad_atribucion double, tipo_pago string, categoria_efectividad string, fecha_proceso date""",
     partition="fecha_pago",
     keys=("nro_documento", "fecha_pago"),
+    incidental=("fecha_proceso",),
 )
 
 RUN_LOG = TableSpec(

@@ -84,7 +84,8 @@ def stage_assignments(deliveries: DataFrame, calendar: DataFrame, today: date) -
         sized_by=_usable(deliveries, calendar),
     )
     spans = calendar.select("archivo", campaign_days().alias("dias_gestion"))
-    return lookup_join(numbered, spans, ["archivo"]).withColumn("saldo_dia", F.lit(None).cast("double"))
+    no_balance = ["double(NULL) AS saldo_dia", "date(NULL) AS fecha_saldo", "bigint(NULL) AS documentos"]
+    return lookup_join(numbered, spans, ["archivo"]).selectExpr("*", *no_balance)
 
 
 def _usable(deliveries: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dunlin.functions.dates import Period, utc_day
 from dunlin.functions.text import is_integer, parse_amount
-from dunlin.operators.groups import Groups
+from dunlin.operators.groups import GROUP_ROWS, Groups
 
 BOT, AGENT = "BOT", "HUMANO"
 CHANNELS = [BOT, AGENT]
@@ -90,12 +90,15 @@ def _outcome_labels() -> dict[str, Column]:
     return {name: F.expr(label) for name, label in labels.items()}
 
 
-def sequence_calls(calls: DataFrame) -> Groups:
+def sequence_calls(calls: DataFrame, day_totals: DataFrame | None = None) -> Groups:
     """Number unified calls per client, day and channel, and flag the day's first call and each channel's best.
 
     The best call has the highest weight, then the highest promised amount, then the lowest number. The result stays
     grouped by client and day, so that more can be joined on without shuffling the calls again.
+
+    `day_totals`, with the same calls' `total_gestiones`, spare a pass over the calls to find the crowded groups.
     """
+    sizes = None if day_totals is None else day_totals.withColumnRenamed("total_gestiones", GROUP_ROWS)
     labels = _outcome_labels()
     in_time = ["timestamp_gestion", *map(F.asc_nulls_last, SIMULTANEOUS_ORDER)]
     arrival = "struct(timestamp_gestion, canal_origen)"
@@ -112,7 +115,7 @@ def sequence_calls(calls: DataFrame) -> Groups:
     }
     # The labels are cheaper to derive a second time than to shuffle.
     return (
-        Groups.of(calls.drop(*labels), CLIENT_DAY)
+        Groups.of(calls.drop(*labels), CLIENT_DAY, sized_by=sizes)
         .numbered("secuencia_gestion", in_time, within=["canal_origen"])
         .with_aggregates(winners)
         .map(lambda rows: rows.withColumns(labels | flags).drop(*winners))

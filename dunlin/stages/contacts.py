@@ -14,10 +14,11 @@ from dunlin.functions.numbers import MICROS, percent, sum_micros
 from dunlin.functions.text import plain_integer
 from dunlin.operators.groups import number_rows
 from dunlin.operators.joins import join_on, lookup_join
-from dunlin.operators.sizing import broadcast_if_small, materialize_if_large
+from dunlin.operators.sizing import broadcast_if_small
+from dunlin.sources.scratch import materialize
 from dunlin.stages.assignments import NO_DUE_DATE
 from dunlin.stages.calendar import in_force
-from dunlin.stages.calls import CLIENT_DAY, call_counts, sequence_calls
+from dunlin.stages.calls import BOT, CLIENT_DAY, call_counts, sequence_calls
 
 NO_PORTFOLIO = "SIN_CARTERA"
 
@@ -136,8 +137,8 @@ def stage_contacts(
         hindsight: If false, every day gets the figures and rank of its own evening instead of the month's final ones.
     """
     months = period.whole_months()
-    days = by_client_month(call_days(calls.filter(months.holds_instant("timestamp_gestion"))))
-    days = with_portfolios(days, open_during(cases, months))
+    totals = materialize(call_days(calls.filter(months.holds_instant("timestamp_gestion"))))
+    days = with_portfolios(by_client_month(totals), open_during(cases, months))
     figures = _final_figures(days) if hindsight else _figures_to_date(days, period)
     figures = with_measurability(figures.filter(period.holds("fecha_gestion")), debts)
     successes = "contactos_efectivos_mes_canal + compromisos_mes_canal"
@@ -148,8 +149,13 @@ def stage_contacts(
             "weight_acumulado_mes_canal": F.col("weight_hasta_hoy").cast("double"),
         }
     )
-    contacts = _join_calls(calls.filter(period.holds_instant("timestamp_gestion")), figures)
-    return contacts.withColumns(weekday_fields())
+    source_values = {
+        "management_original": F.col("management"),
+        "sub_management_original": F.col("sub_management"),
+        "compromiso_original": F.col("detalle"),
+        "nombre_agente_original": F.expr(f"if(canal_origen = '{BOT}', operador_final, nombre_agente)"),
+    }
+    return _join_calls(calls, totals, figures, period).withColumns(weekday_fields() | source_values)
 
 
 def weekday_fields() -> dict[str, Column]:
@@ -166,10 +172,11 @@ def with_opening_files(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     return lookup_join(rows, openings, ["fecha_gestion"]).fillna({"archivo_cartera": NO_PORTFOLIO})
 
 
-def stage_contacts_lite(calls: DataFrame, calendar: DataFrame) -> DataFrame:
-    """A fallback that needs no assignments or debts: portfolios go by opening day, and totals span all given calls."""
+def stage_contacts_lite(calls: DataFrame, calendar: DataFrame, period: Period = EVERYTHING) -> DataFrame:
+    """A period's calls without assignments or debts: portfolios go by opening day, and totals span all given calls."""
     client = Window.partitionBy("cod_luna", "archivo_cartera", "canal_origen")
-    figures = with_opening_files(call_days(calls), calendar).withColumns(
+    totals = materialize(call_days(calls))
+    figures = with_opening_files(totals, calendar).withColumns(
         {
             "gestiones_canal": F.sum("total_gestiones").over(client),
             "compromisos_canal": F.sum("compromisos").over(client),
@@ -179,13 +186,15 @@ def stage_contacts_lite(calls: DataFrame, calendar: DataFrame) -> DataFrame:
         }
     )
     is_best = is_true(F.col("weight_original") == F.col("mejor_weight"))
-    return _join_calls(calls, figures).withColumn("es_mejor_gestion_dia", is_best)
+    return _join_calls(calls, totals, figures, period).withColumn("es_mejor_gestion_dia", is_best)
 
 
-def _join_calls(calls: DataFrame, figures: DataFrame) -> DataFrame:
+def _join_calls(calls: DataFrame, totals: DataFrame, figures: DataFrame, period: Period) -> DataFrame:
+    totals, figures = (rows.filter(period.holds("fecha_gestion")) for rows in (totals, figures))
+    sequenced = sequence_calls(calls.filter(period.holds_instant("timestamp_gestion")), totals)
     # As an equality the channel would become a join key, and Spark would shuffle the calls a second time.
     same_channel = F.expr("canal_origen BETWEEN _channel AND _channel")
-    return sequence_calls(calls).join(figures.withColumnRenamed("canal_origen", "_channel"), where=same_channel).rows
+    return sequenced.join(figures.withColumnRenamed("canal_origen", "_channel"), where=same_channel).rows
 
 
 def _final_figures(days: DataFrame) -> DataFrame:
@@ -228,7 +237,7 @@ def _figures_to_date(days: DataFrame, period: Period) -> DataFrame:
     standing = ["archivo_cartera", "canal_origen", "weight_mes", "dias_gestionado_canal_mes", "cod_luna"]
     details = [name for name in ["fecha_gestion", *PORTFOLIO_DEFAULTS, *month_totals()] if name not in standing]
     evenings = (
-        materialize_if_large(running.filter("_from <= _until").select(*standing, *details, "_from", "_until"))
+        materialize(running.filter("_from <= _until").select(*standing, *details, "_from", "_until"))
         .withColumn("_evening", F.explode(F.sequence("_from", "_until")))
         .select(*standing, "_evening", F.when(F.expr("_evening = fecha_gestion"), F.struct(*details)).alias("_call"))
     )

@@ -22,6 +22,7 @@ OPENING, LATER_DAY = "APERTURA", "SUBSIGUIENTE"
 ACTIVATION_TYPES = [OPENING, LATER_DAY, "REACTIVACION"]
 
 DEBT_KEY = ["cod_cuenta", "nro_documento", "archivo", "fecha_deuda"]
+DEBT_ORDER = ["fecha_deuda", "creado_el", "nro_documento", "archivo"]
 REQUIRED_FIELDS = ["cod_cuenta", "nro_documento", "archivo", "creado_el"]
 
 
@@ -89,7 +90,7 @@ def stage_debts(
     accounts = Groups.of(usable_listings(listings), ["cod_cuenta"], sized_by=listings.filter("cod_cuenta IS NOT NULL"))
     debts = accounts.map(partial(_fold_versions, hindsight=hindsight))
     if numbered:
-        debts = debts.numbered("secuencia_activacion", ["fecha_deuda", "creado_el", "nro_documento", "archivo"])
+        debts = debts.numbered("secuencia_activacion", DEBT_ORDER)
     held = debts.as_of_join(_holders(assignments), "_as_of", since="fecha_asignacion")
     return _with_flags(held.rows.drop("_as_of"), calendar)
 

@@ -95,10 +95,14 @@ class CallHistory:
         """Leave out the clients that made none of these traced payments, if that is cheap."""
         return replace(self, calls=narrow_to(self.calls, payer_ids(payments)))
 
-    def last_per_day(self) -> DataFrame:
-        """The only call of each client and day that a payment can be attributed to. On a tie, agents beat the bot."""
+    def last_per(self, keys: list[str]) -> DataFrame:
+        """The last call of each group. On a tie, agents beat the bot."""
         order = [F.desc_nulls_first(name) for name in ["timestamp_gestion", "canal_origen", *self.simultaneous_order]]
-        return keep_first(self.calls, CLIENT_DAY, order).select(
+        return keep_first(self.calls, keys, order)
+
+    def last_per_day(self) -> DataFrame:
+        """The only call of each client and day that a payment can be attributed to."""
+        return self.last_per(CLIENT_DAY).select(
             *CLIENT_DAY, "canal_origen", "operador_final", "es_compromiso", "fecha_compromiso", "monto_compromiso"
         )
 

@@ -13,7 +13,7 @@ FROM (
     FROM contactos_bot
     UNION ALL BY NAME
     SELECT 'HUMANO' AS canal_origen, document, fecha_hora AT TIME ZONE 'UTC' AS timestamp_gestion, nombre_agente,
-        management, sub_management, fecha_compromiso AS promised_day, weight,
+        management, sub_management, n3, fecha_compromiso AS promised_day, weight,
         ifnull(monto_compromiso, 0) > 0 AS es_compromiso, monto_compromiso,
         row_number() OVER (
             ORDER BY fecha_hora, document, nombre_agente, management, sub_management, n3, monto_compromiso,

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from dunlin.operators.sizing import CROWDED_GROUP_ROWS, LIGHT_INPUT_BYTES, SKEW_CHECK_BYTES
+from dunlin.operators.sizing import CROWDED_GROUP_ROWS
 from dunlin.plans.loads import Loader
 from dunlin.session import build_session
 from dunlin.settings import DEFAULTS
@@ -35,6 +35,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder with the sample feeds at three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -82,8 +84,6 @@ def as_if_large(configure) -> None:
     """Makes tiny inputs take the paths meant for large ones: shuffled lookups, and crowded groups split."""
     configure(
         {
-            LIGHT_INPUT_BYTES: 0,
-            SKEW_CHECK_BYTES: 0,
             CROWDED_GROUP_ROWS: 2,
             "spark.sql.shuffle.partitions": 64,
             "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -149,6 +149,9 @@ def messy_feeds(seed: int) -> dict[str, list[dict]]:
         "homologa_humano": rows(8, management=outcomes, contactabilidad=["TITULAR", "Ñ"], pdp=["SI", "si", "SÍ", ""]),
         "homologa_usuario": rows(8, usuario=["ana", "luis", "SIN_AGENTE"]),
         **_messy_logs(draw, [*instants, at(date(2025, 11, 29), 23), at(date(2025, 11, 30), 0), at(date(2025, 9, 1))]),
+        "tarifa_canal": rows(
+            10, canal_origen=["BOT", "HUMANO", "bot"], vigente_desde=MESSY_DAYS[1::2], tarifa=[0.035, 0.05, 1.2]
+        ),
     }
 
 

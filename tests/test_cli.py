@@ -38,7 +38,12 @@ def test_from_registering_a_file_to_exporting_a_report(spark, feeds, warehouse,
     assert run("load payments --first 2026-02-02 --last 2026-02-02") == 0
     assert "0 inserted, 1 updated" in capsys.readouterr().out
     assert run("quality --first 2026-02-02 --last 2026-02-02") == 1
-    assert "TOTAL: 35 of 36 passed" in capsys.readouterr().out
+    report = capsys.readouterr().out
+    assert "TOTAL: 35 of 36 passed" in report and "TEST_COBERTURA_TRANDEUDA: PASS, 100.0 % (1 of 1)" in report
+    assert run("query payment_lag_distribution --date 2026-02-01") == 0
+    assert "MISMO_DIA" not in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="takes no period"):
+        run("query calendar_summary --date 2026-02-01")
     assert run(f"query payment_lag_distribution --output {tmp_path}/report --format csv") == 0
     assert spark.read.csv(f"{tmp_path}/report", header=True).first().rango_dias == "MISMO_DIA"
     statement = "SELECT 'debts: ' || count(*) FROM stg_deudas JOIN stg_pagos USING (cod_cuenta) WHERE es_dia_apertura"

@@ -7,7 +7,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import Period
-from dunlin.operators.sizing import LIGHT_INPUT_BYTES
 from dunlin.plans import daily
 from dunlin.plans.calendar_upkeep import PortfolioFile, close_files, refresh_calendar, register_file
 from dunlin.plans.loads import Loader, with_last_action
@@ -34,11 +33,9 @@ def test_a_backfill_leaves_what_daily_runs_leave(spark, messy_loader, tmp_path):
     # The first backfill stands for one that was stopped early.
     for last in (feb(17), feb(18)):
         assert daily.backfill(messy_loader, Period(feb(16), last)) == {}
-    # Debts are numbered within their load, which is what differs between the two.
-    ignored = [*AUDIT_TIMES, "secuencia_activacion"]
     for name in ("assignments", "debts", "contacts", "payments"):
-        backfilled = getattr(messy_loader.warehouse, name).read().drop(*ignored)
-        expected = getattr(one_by_one.warehouse, name).read().drop(*ignored)
+        backfilled = getattr(messy_loader.warehouse, name).read().drop(*AUDIT_TIMES)
+        expected = getattr(one_by_one.warehouse, name).read().drop(*AUDIT_TIMES)
         assert not expected.isEmpty()
         assert_same_rows(backfilled, expected)
 
@@ -123,8 +120,7 @@ def test_replacing_contacts_removes_outdated_keys(loader_of, warehouse):
     assert warehouse.contacts.read().isEmpty()
 
 
-def test_a_period_of_payments_equals_its_part_of_the_whole(messy_loader, configure):
-    configure({LIGHT_INPUT_BYTES: 0})
+def test_a_period_of_payments_equals_its_part_of_the_whole(messy_loader):
     loader, period = replace(messy_loader, from_raw=True), Period(feb(16), feb(17))
     assert loader.payments(period).inserted > 0
     stored = loader.warehouse.payments.read().drop("fecha_proceso", *AUDIT_TIMES)

@@ -10,7 +10,7 @@ from dunlin.operators.groups import Groups
 from dunlin.operators.joins import as_of_join, lookup_join, narrow_to
 from dunlin.operators.merge import ACTION, merge_rows, take
 from dunlin.operators.ranking import keep_first
-from dunlin.operators.sizing import CROWDED_GROUP_ROWS, SKEW_CHECK_BYTES
+from dunlin.operators.sizing import CROWDED_GROUP_ROWS
 from tests.feeds import feb
 from tests.support import assert_same_rows, executed_plan
 
@@ -23,7 +23,7 @@ def skewed(spark):
 
 @pytest.fixture
 def probing(configure):
-    configure({SKEW_CHECK_BYTES: 0, CROWDED_GROUP_ROWS: 1000, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({CROWDED_GROUP_ROWS: 1000, "spark.sql.adaptive.coalescePartitions.enabled": False})
 
 
 def test_crowded_groups_get_the_results_of_a_window(skewed, probing):

@@ -43,3 +43,15 @@ def test_a_day_of_calls_is_picked_at_the_scan_and_notes_stay_unread(facts):
 
 def test_a_report_on_agents_does_not_read_the_bot_feed(facts):
     assert "contactos_bot" not in plan_of(operator_ranking(facts.calls), "formatted")
+
+
+def test_crowded_calls_are_not_read_again_once_they_are_totalled_and_parted(facts, as_if_large):
+    contacts = stage_contacts(facts.calls, facts.cases, facts.debt_sightings())
+    assert "_crowded" in plan_of(contacts)
+    assert not [file for file in contacts.inputFiles() if "contactos_" in file]
+
+
+def test_a_period_of_debts_or_payments_is_picked_at_the_scan(facts):
+    week = Period(feb(21), feb(28))
+    assert "GreaterThanOrEqual(creado_el" in plan_of(facts.debts_loaded_in(week), "formatted")
+    assert "GreaterThanOrEqual(fecha_pago" in plan_of(facts.payments_in(week), "formatted")

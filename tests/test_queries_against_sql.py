@@ -28,6 +28,10 @@ ON_STAGED_TABLES = [
     "collection_funnel",
     "recovery_vs_target",
     "operator_collections",
+    "contact_load_summary",
+    "payment_load_summary",
+    "dq_coverage",
+    "publish_period_reports",
 ]
 
 # Queries that choose another strategy for large input.
