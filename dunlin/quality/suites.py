@@ -7,7 +7,17 @@ from dunlin.functions.dates import EVERYTHING, WEEKDAY_NAMES, Period
 from dunlin.functions.numbers import percent, reaches
 from dunlin.plans.facts import Facts
 from dunlin.plans.loads import STAGES
-from dunlin.quality.checks import PASS, WARN, Check, coverage, evaluate, exactly_one, no_rows_where, one_of, quality_gate
+from dunlin.quality.checks import (
+    PASS,
+    WARN,
+    Check,
+    coverage,
+    evaluate,
+    exactly_one,
+    no_rows_where,
+    one_of,
+    quality_gate,
+)
 from dunlin.sources.warehouse import CONTACTS
 from dunlin.stages.assignments import DUE_CATEGORIES, classify, match_calendar
 from dunlin.stages.calls import AGENT, BOT, CHANNELS, NO_OUTCOME
