@@ -53,7 +53,8 @@ def test_a_long_text_is_judged_by_all_of_it(spark, model):
 
 
 def test_junk_and_unknown_languages_are_rejected(spark, model):
-    *letterless, tie, foreign = verdicts(spark, model, [None, "", " \n", "12 + 34 ½", "z", "съешь же ещё этих булок"])
+    texts = [None, "", " \n", "12 + 34 ½", "z", "съешь же ещё этих булок"]
+    *letterless, tie, foreign = verdicts(spark, model, texts)
     assert set(map(tuple, letterless)) == {(UNDETERMINED, 0.0, True)}
     assert tuple(tie) == ("aa", 0.0, True)
     assert foreign.rejected and foreign.lang in SYLLABLES

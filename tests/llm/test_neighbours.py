@@ -38,13 +38,15 @@ def test_the_learned_rotation_brings_vectors_nearer_to_their_codes():
     sample = rng.normal(size=(500, 64)) * np.linspace(0.1, 3, 64)
     coder, any_rotation = BinaryCoder.fit(sample), np.linalg.qr(rng.normal(size=(64, 64)))[0]
     assert np.allclose(coder.projection.T @ coder.projection, np.eye(64))
-    assert np.abs((sample - coder.centre) @ coder.projection).sum() > np.abs((sample - coder.centre) @ any_rotation).sum()
+    centred = sample - coder.centre
+    assert np.abs(centred @ coder.projection).sum() > np.abs(centred @ any_rotation).sum()
 
 
 @pytest.mark.parametrize(("length", "spread"), [(64, 10.0), (96, 0.3), (6, 1.0)], ids=["even", "clustered", "short"])
 def test_recall_against_brute_force(spark, length, spread):
     rng = np.random.default_rng(length)
-    points = (rng.normal(size=(30, length))[np.arange(1500) % 30] + spread * rng.normal(size=(1500, length))).astype("f4")
+    centres = rng.normal(size=(30, length))[np.arange(1500) % 30]
+    points = (centres + spread * rng.normal(size=(1500, length))).astype("f4")
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
     rows = documents(spark, list(vectors.items()), SCHEMA)
