@@ -33,6 +33,7 @@ def pack_pieces(pieces: DataFrame, documents: int, capacity: int = 2048, shard_d
     """
 
     def pack(shard: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         order = np.lexsort([shard[name].to_numpy() for name in ("length", "piece", "doc_id")])
         sequences, offsets = np.empty((2, len(shard)), np.int64)
         sequences[order], offsets[order] = best_two_fit(shard["length"].to_numpy()[order], capacity)

@@ -150,6 +150,8 @@ def _pieces(
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     encoder = Encoder(definition)
     for batch in batches:
+        # Workers outlive their tasks, and Arrow would keep all that this and earlier jobs have freed.
+        pa.default_memory_pool().release_unused()
         for portion in portions(batch["text"], _PORTION_BYTES):
             ids, sizes = encoder.encode(batch["text"][portion])
             ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
