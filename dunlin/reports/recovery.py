@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from dunlin.functions.dates import month_start
 from dunlin.functions.labels import first_match
-from dunlin.functions.numbers import exact_sum, money_sum, percent
+from dunlin.functions.numbers import MICROS, exact_sum, money_sum, percent, sum_micros
 from dunlin.functions.text import plain_integer
-from dunlin.operators.joins import join_on
 from dunlin.stages.payments import PROMISE_GRACE_DAYS
 
 _ACCOUNT = ["cod_cuenta", "cod_luna", "archivo"]
@@ -19,25 +18,40 @@ def promise_fulfilment(calls: DataFrame, payments: DataFrame, today: date) -> Da
     """Each dated promise with the client's payments from the call to the end of the grace period, and its state.
 
     Both sides are totalled by day first, so a client's rows are bounded by the calendar and not by its activity.
+    Promises are never paired with pay days: each takes the client's running totals at its end less those at its start.
     """
     key = ["cod_luna", "canal_origen", "fecha_gestion", "fecha_compromiso"]
-    promises = (
+    deadline = F.date_add("fecha_compromiso", PROMISE_GRACE_DAYS)
+    start = F.struct(F.col("fecha_gestion").alias("day"), F.lit(-1).alias("sign"))
+    end = F.struct(F.greatest("fecha_gestion", F.date_add(deadline, 1)).alias("day"), F.lit(1).alias("sign"))
+    edges = (
         calls.filter("es_compromiso AND fecha_compromiso IS NOT NULL")
         .groupBy(*key)
         .agg(F.max("monto_compromiso").alias("monto_prometido"))
+        .select("*", F.inline(F.array(start, end)))
     )
     pay_days = (
         payments.filter("monto_pagado > 0")
-        .groupBy(plain_integer("cod_luna").alias("cod_luna"), "fecha_pago")
-        .agg(F.count("*").alias("payments"), exact_sum("monto_pagado").alias("amount"))
+        .groupBy(plain_integer("cod_luna").alias("cod_luna"), F.col("fecha_pago").alias("day"))
+        .agg(F.count("*").alias("payments"), sum_micros("monto_pagado").try_cast("decimal(28)").alias("micros"))
     )
-    deadline = F.date_add("fecha_compromiso", PROMISE_GRACE_DAYS)
-    in_time = F.col("fecha_pago").between(F.col("fecha_gestion"), deadline)
-    served = join_on(promises, pay_days, ["cod_luna"], where=in_time)
-    totals = served.groupBy(*key, "monto_prometido").agg(
-        F.sum(F.zeroifnull("payments")).alias("pagos"),
-        money_sum("amount").alias("monto_pagado"),
-        F.min("fecha_pago").alias("primer_pago"),
+    # An edge lies at the start of its day, before that day's payments.
+    client = Window.partitionBy("cod_luna").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = client.orderBy("day", F.asc_nulls_first("payments"))
+    after = client.orderBy(F.desc("day"), F.desc_nulls_last("payments"))
+    timeline = edges.unionByName(pay_days, allowMissingColumns=True).withColumns(
+        {
+            "payments_before": F.sum(F.zeroifnull("payments")).over(before),
+            "micros_before": F.sum(F.zeroifnull("micros")).over(before),
+            "next_pay_day": F.min(F.when(F.isnotnull("payments"), F.col("day"))).over(after),
+        }
+    )
+    count = F.sum(F.col("sign") * F.col("payments_before"))
+    micros = F.sum(F.expr("if(sign > 0, micros_before, -micros_before)")).cast("double")
+    totals = timeline.filter("sign IS NOT NULL").groupBy(*key, "monto_prometido").agg(
+        count.alias("pagos"),
+        F.round(micros / MICROS, 2).alias("monto_pagado"),
+        F.when(count > 0, F.min("next_pay_day")).alias("primer_pago"),
     )
     states = {"CUMPLIDA": F.col("pagos") > 0, "PENDIENTE": deadline > today}
     return totals.withColumn("estado", first_match(states, "INCUMPLIDA"))
