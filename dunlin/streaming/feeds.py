@@ -1,23 +1,14 @@
 """Reading a feed as a stream, and folding its batches into a table exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dunlin.operators.merge import take
 from dunlin.sources.files import list_names
 from dunlin.sources.raw import RAW_SCHEMAS
-from dunlin.sources.table import Table, TableSpec
-
-# The number of the last batch that changed a row.
-LAST_BATCH = "ultimo_lote"
-
-
-def live_table(name: str, columns: str, partition: str, keys: tuple[str, ...]) -> TableSpec:
-    """The layout of a table that a stream keeps."""
-    return TableSpec(name, f"{columns}, {LAST_BATCH} bigint", partition, keys)
+from dunlin.sources.scratch import scratch_root
+from dunlin.streaming.live import LiveTable
 
 
 def read_feed(spark: SparkSession, name: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -26,34 +17,28 @@ def read_feed(spark: SparkSession, name: str, folder: str, files_per_batch: int
 
 
 def keep_current(
-    table: Table,
+    table: LiveTable,
     stream: DataFrame,
-    summarise: Callable[[DataFrame], DataFrame],
-    update: Mapping[str, str],
     every: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Start a query that merges a summary of each batch into a `live_table`.
+    """Start a query that adds each batch to a table.
 
     Rows may arrive late by any amount, so no watermark could ever retire a key from a state store. The table is the
-    state instead, and a batch reads and rewrites only the days that it has rows for. A batch that Spark replays after
-    a failure skips the rows that bear its number already.
+    state instead.
 
     Args:
-        summarise: Reduces a batch to one row per key of the table.
-        update: How such a row combines with the stored one, as SQL over `stored.*` and `incoming.*`.
         every: Interval between batches, such as "1 minute". Without one, the query ends when it has caught up.
+        prepare: Gives a batch the columns of the table, if the stream doesn't have them.
     """
+    scratch_root(table.spark)
     checkpoint = f"{table.path}/_checkpoint"
-    if table.days() and not list_names(table.spark, checkpoint):
+    has_batches = table.last_batch() >= 0
+    if has_batches and not list_names(table.spark, checkpoint):
         raise RuntimeError(f"{table.path} has rows but no checkpoint, so it is unknown which files they came from")
-
-    def merge_batch(batch: DataFrame, number: int) -> None:
-        table.merge(
-            summarise(batch).withColumn(LAST_BATCH, F.lit(number)),
-            update={**update, **take(LAST_BATCH)},
-            when=f"incoming.{LAST_BATCH} > stored.{LAST_BATCH}",
-        )
+    if not has_batches and list_names(table.spark, f"{checkpoint}/commits"):
+        raise RuntimeError(f"{table.path} lacks the batches that its checkpoint records, so they would be skipped")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(merge_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint).start()
+    writer = stream.writeStream.foreachBatch(lambda batch, number: table.add(prepare(batch), number))
+    return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()

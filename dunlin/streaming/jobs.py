@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,8 +15,8 @@ from dunlin.operators.joins import narrow_to
 from dunlin.plans.facts import Facts
 from dunlin.sources.scratch import materialize
 from dunlin.sources.warehouse import Warehouse
-from dunlin.stages.calls import CLIENT_DAY, call_counts, unify_calls
-from dunlin.stages.debts import DEBT_KEY, latest_version, usable_listings
+from dunlin.stages.calls import CLIENT_DAY, unify_calls
+from dunlin.stages.debts import DEBT_KEY, usable_listings
 from dunlin.stages.payments import (
     PAYMENT_KEY,
     attribute_payments,
@@ -24,94 +25,105 @@ from dunlin.stages.payments import (
     payer_ids,
     trace_payments,
 )
-from dunlin.streaming.feeds import keep_current, live_table
+from dunlin.streaming.feeds import keep_current
+from dunlin.streaming.live import LAST_BATCH, LiveSpec, LiveTable
 
-HOURLY_CALLS = live_table(
+
+def _added(*columns: str) -> dict[str, str]:
+    return {name: f"sum({name})" for name in columns}
+
+
+def _of_greatest(merit: str, *columns: str) -> dict[str, str]:
+    return {name: f"max_by({name}, {merit})" for name in columns}
+
+
+_CALL_FIELDS = ("weight_original", "monto_compromiso", "timestamp_gestion")
+_CALL_MERIT = "struct(weight_original, monto_compromiso, -unix_micros(timestamp_gestion))"
+_ATTRIBUTION = ("fecha_gestion_atribuida", "canal_atribuido", "efectividad_atribucion", "tipo_pago")
+
+HOURLY_CALLS = LiveSpec(
     "gestiones_por_hora",
     """hora_inicio timestamp, canal_origen string, total_gestiones bigint, contactos_efectivos bigint,
     compromisos bigint, weight_maximo bigint, mes date""",
     partition="mes",
     keys=("mes", "hora_inicio", "canal_origen"),
+    combine={**_added("total_gestiones", "contactos_efectivos", "compromisos"), "weight_maximo": "max(weight_maximo)"},
 )
 
-BEST_CALLS = live_table(
+BEST_CALLS = LiveSpec(
     "mejor_gestion",
     """cod_luna bigint, fecha_gestion date, canal_origen string, gestiones bigint, weight_original bigint,
     monto_compromiso double, timestamp_gestion timestamp""",
     partition="fecha_gestion",
     keys=(*CLIENT_DAY, "canal_origen"),
+    combine={**_added("gestiones"), **_of_greatest(_CALL_MERIT, *_CALL_FIELDS)},
 )
 
-LIVE_DEBTS = live_table(
+LIVE_DEBTS = LiveSpec(
     "deudas_en_linea",
     """cod_cuenta string, nro_documento string, archivo string, fecha_deuda date, monto_exigible double,
     creado_el timestamp, primera_carga timestamp""",
     partition="fecha_deuda",
     keys=tuple(DEBT_KEY),
+    combine={
+        **_of_greatest("struct(creado_el, monto_exigible)", "monto_exigible"),
+        "creado_el": "max(creado_el)",
+        "primera_carga": "min(primera_carga)",
+    },
 )
 
-LIVE_PAYMENTS = live_table(
+LIVE_PAYMENTS = LiveSpec(
     "pagos_en_linea",
     """nro_documento string, fecha_pago date, monto_pagado double, cod_luna string, id_archivo_asignacion string,
     fecha_gestion_atribuida date, canal_atribuido string, efectividad_atribucion double, tipo_pago string,
     micros_pagados double""",
     partition="fecha_pago",
     keys=tuple(PAYMENT_KEY),
+    combine={
+        **_of_greatest(LAST_BATCH, "cod_luna", "id_archivo_asignacion", *_ATTRIBUTION),
+        # The unrounded total is kept, so that rounding happens once however the payments were batched.
+        **_added("micros_pagados"),
+        "monto_pagado": f"round(sum(micros_pagados) / {MICROS}, 2)",
+    },
 )
 
 
 def count_calls(bot: DataFrame, agents: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep `HOURLY_CALLS`: calls, effective calls, promises and the highest weight per channel and UTC hour."""
-
-    def summarise(calls: DataFrame) -> DataFrame:
-        return calls.groupBy(*HOURLY_CALLS.keys).agg(*call_counts(), F.max("weight_original").alias("weight_maximo"))
-
     stream = unify_calls(bot, agents).select(
         month_start("fecha_gestion").alias("mes"),
         hour_start("timestamp_gestion").alias("hora_inicio"),
         "canal_origen",
-        "es_contacto_efectivo",
-        "es_compromiso",
-        "weight_original",
+        F.lit(1).alias("total_gestiones"),
+        F.expr("if(es_contacto_efectivo, 1, 0) AS contactos_efectivos"),
+        F.expr("if(es_compromiso, 1, 0) AS compromisos"),
+        F.col("weight_original").alias("weight_maximo"),
     )
-    update = _add("total_gestiones", "contactos_efectivos", "compromisos")
-    update["weight_maximo"] = "greatest(stored.weight_maximo, incoming.weight_maximo)"
-    return keep_current(warehouse.table(HOURLY_CALLS), stream, summarise, update, every)
+    return keep_current(LiveTable(warehouse, HOURLY_CALLS), stream, every)
 
 
 def track_best_calls(
     bot: DataFrame, agents: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep `BEST_CALLS`: each client's number of calls and best call per day and channel."""
-    columns = ["weight_original", "monto_compromiso", "timestamp_gestion"]
-    merit = "struct({0}weight_original, {0}monto_compromiso, -unix_micros({0}timestamp_gestion))"
-
-    def summarise(calls: DataFrame) -> DataFrame:
-        best = F.max_by(F.struct(*columns), F.expr(merit.format("")))
-        days = calls.groupBy(*BEST_CALLS.keys).agg(F.count("*").alias("gestiones"), best.alias("best"))
-        return days.select("*", "best.*")
-
-    update = _take_if(f"{merit.format('incoming.')} > {merit.format('stored.')}", columns) | _add("gestiones")
-    stream = unify_calls(bot, agents).select(*BEST_CALLS.keys, *columns)
-    return keep_current(warehouse.table(BEST_CALLS), stream, summarise, update, every)
+    stream = unify_calls(bot, agents).select(*BEST_CALLS.keys, *_CALL_FIELDS, F.lit(1).alias("gestiones"))
+    return keep_current(LiveTable(warehouse, BEST_CALLS), stream, every)
 
 
 def merge_debts(listings: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep `LIVE_DEBTS`: the newest version of every debt, even if an older one arrives after it."""
-
-    def summarise(usable: DataFrame) -> DataFrame:
-        first_load = F.min("creado_el").alias("primera_carga")
-        return usable.groupBy(*DEBT_KEY).agg(latest_version().alias("latest"), first_load).select("*", "latest.*")
-
-    is_newer = "(incoming.creado_el, incoming.monto_exigible) > (stored.creado_el, stored.monto_exigible)"
-    update = _take_if(is_newer, ["creado_el", "monto_exigible"])
-    update["primera_carga"] = "least(stored.primera_carga, incoming.primera_carga)"
-    return keep_current(warehouse.table(LIVE_DEBTS), usable_listings(listings), summarise, update, every)
+    stream = usable_listings(listings).withColumn("primera_carga", F.col("creado_el"))
+    return keep_current(LiveTable(warehouse, LIVE_DEBTS), stream, every)
 
 
 @dataclass(frozen=True)
 class AttributionContext:
-    """All that payments need of the assignments, debts and calls, which are too large to read for every batch."""
+    """All that payments need of the assignments, debts and calls, which are too large to read for every batch.
+
+    Attributes:
+        claims: The assignments behind each bill.
+        last_calls: Each client's last call per day, partitioned by the month in which its next call `superseded` it.
+    """
 
     claims: DataFrame
     last_calls: DataFrame
@@ -119,32 +131,31 @@ class AttributionContext:
     @classmethod
     def condense(cls, facts: Facts) -> AttributionContext:
         """Take a snapshot. Take another after a daily run, and restart the stream with it."""
-        claims, last_calls = bill_claims(facts.bills, facts.assignments), facts.call_history().last_per_day()
-        return cls(materialize(claims), materialize(last_calls))
+        next_month = F.lead(month_start("fecha_gestion")).over(Window.partitionBy("cod_luna").orderBy("fecha_gestion"))
+        last_calls = facts.call_history().last_per_day().withColumn("superseded", next_month)
+        return cls(materialize(bill_claims(facts.bills, facts.assignments)), materialize(last_calls, ["superseded"]))
+
+    def calls_in_force(self, since: date) -> DataFrame:
+        """The calls, of any age, that a payment of this day or a later one can be attributed to."""
+        superseded = F.col("superseded")
+        return self.last_calls.filter(superseded.isNull() | (superseded >= since.replace(day=1))).drop("superseded")
 
 
 def attribute_receipts(
     receipts: DataFrame, context: AttributionContext, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `LIVE_PAYMENTS`: payments totalled per bill and day, traced and attributed as they arrive."""
+    """Keep `LIVE_PAYMENTS`: payments totalled per bill and day, traced and attributed as they arrive.
+
+    If a payment grows after a restart with a newer context, all of it is attributed by that one.
+    """
 
-    def summarise(dated: DataFrame) -> DataFrame:
+    def attribute(dated: DataFrame) -> DataFrame:
         payments = dated.groupBy(*PAYMENT_KEY).agg(
             money_sum("monto_cancelado").alias("monto_pagado"),
             sum_micros("monto_cancelado").alias("micros_pagados"),
         )
         traced = trace_payments(payments, context.claims)
-        return attribute_payments(traced, narrow_to(context.last_calls, payer_ids(traced), sized_by=dated))
-
-    # The unrounded total is kept, so that rounding happens once however the payments were batched.
-    update = _add("micros_pagados")
-    update["monto_pagado"] = f"round(({update['micros_pagados']}) / {MICROS}, 2)"
-    return keep_current(warehouse.table(LIVE_PAYMENTS), dated_receipts(receipts), summarise, update, every)
-
-
-def _add(*columns: str) -> dict[str, str]:
-    return {name: f"stored.{name} + incoming.{name}" for name in columns}
-
+        calls = context.calls_in_force(since=dated.agg(F.min("fecha_pago")).first()[0] or date.max)
+        return attribute_payments(traced, narrow_to(calls, payer_ids(traced), sized_by=dated))
 
-def _take_if(condition: str, columns: list[str]) -> dict[str, str]:
-    return {name: f"if({condition}, incoming.{name}, stored.{name})" for name in columns}
+    return keep_current(LiveTable(warehouse, LIVE_PAYMENTS), dated_receipts(receipts), every, attribute)

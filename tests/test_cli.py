@@ -3,6 +3,7 @@ import pytest
 from dunlin.catalog import named_queries
 from dunlin.cli import main
 from dunlin.streaming.jobs import LIVE_DEBTS
+from dunlin.streaming.live import LiveTable
 from tests.feeds import at, call, debt, delivery, feb, portfolio, receipt, write_feed
 
 
@@ -57,4 +58,4 @@ def test_a_stream_catches_up_and_resumes(spark, warehouse, tmp_path):
         version = debt("A", "B", feb(2), amount, creado_el=at(feb(2), hour))
         write_feed(tmp_path / "tran_deuda_raw" / f"{hour}.parquet", "tran_deuda_raw", [version])
         assert main(command) == 0
-    assert warehouse.table(LIVE_DEBTS).read().select("monto_exigible", "ultimo_lote").collect() == [(20.0, 1)]
+    assert LiveTable(warehouse, LIVE_DEBTS).read().select("monto_exigible", "ultimo_lote").collect() == [(20.0, 1)]

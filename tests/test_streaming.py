@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from dunlin.plans.facts import Facts
 from dunlin.settings import DEFAULTS
 from dunlin.sources.raw import RawInputs
-from dunlin.sources.table import Table
 from dunlin.stages.calls import sequence_calls
 from dunlin.stages.debts import DEBT_KEY
 from dunlin.streaming import jobs
-from dunlin.streaming.feeds import LAST_BATCH, read_feed
+from dunlin.streaming.feeds import read_feed
+from dunlin.streaming.live import LAST_BATCH, LiveTable
 from tests.feeds import messy_feeds, write_feed
 from tests.support import assert_same_rows
 
@@ -30,7 +30,7 @@ def facts(spark, messy_dir):
 @pytest.fixture
 def stream(spark, warehouse, tmp_path, monkeypatch):
     """Runs a job over the shuffled messy feeds in two batches. The second fails right after it has been merged."""
-    merge, merged = Table.merge, []
+    merge, merged = LiveTable.add, []
 
     def merge_then_fail(table, *arguments, **options):
         merged.append(merge(table, *arguments, **options))
@@ -45,13 +45,13 @@ def stream(spark, warehouse, tmp_path, monkeypatch):
         return tmp_path / name
 
     def run(job, names, spec, **options):
-        monkeypatch.setattr(Table, "merge", merge_then_fail)
+        monkeypatch.setattr(LiveTable, "add", merge_then_fail)
         feeds = [read_feed(spark, name, str(land(name)), files_per_batch=1) for name in names]
         with pytest.raises(StreamingQueryException, match="made-up fault"):
             job(*feeds, warehouse=warehouse, **options).awaitTermination()
         job(*feeds, warehouse=warehouse, **options).awaitTermination()
         assert len(merged) == 3
-        return warehouse.table(spec).read().drop(LAST_BATCH)
+        return LiveTable(warehouse, spec).read().drop(LAST_BATCH)
 
     return run
 
@@ -89,7 +89,7 @@ def test_payment_attribution(stream, facts):
 
 
 def test_a_table_without_its_checkpoint_is_refused(spark, warehouse, facts, tmp_path):
-    rows = facts.listings.withColumns({"primera_carga": F.col("creado_el"), LAST_BATCH: F.lit(7)})
-    warehouse.table(jobs.LIVE_DEBTS).merge(rows.limit(1))
+    rows = facts.listings.withColumn("primera_carga", F.col("creado_el"))
+    LiveTable(warehouse, jobs.LIVE_DEBTS).add(rows.limit(1), 7)
     with pytest.raises(RuntimeError, match="no checkpoint"):
         jobs.merge_debts(read_feed(spark, "tran_deuda_raw", str(tmp_path / "*.parquet")), warehouse)
