@@ -44,7 +44,7 @@ class LanguageModel:
     def fit(
         cls, docs: DataFrame, sample_docs: int = 1000, dictionary_bytes: int = DICTIONARY_BYTES, seed: int = 0
     ) -> Self:
-        """Learn from `text` and `lang`. Rows without a language or without a letter teach nothing.
+        """Learn from `text` and `lang`. Rows without a language or a letter teach nothing, and copies count once.
 
         Args:
             docs: Labelled documents. Some labels may be wrong.

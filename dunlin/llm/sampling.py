@@ -10,16 +10,19 @@ _LOTS = 2**53
 def bounded_sample(rows: DataFrame, key: str, stratum: Column, rows_per_stratum: int, seed: int) -> DataFrame:
     """About `rows_per_stratum` rows of each non-null stratum, and never more than that on average.
 
-    The hash of `key` decides, so the sample and its order don't depend on partitioning. Adds `stratum_rows`, the
-    size of the row's stratum, and `lot`, its place in the order. More than `MAX_STRATA` strata are refused.
+    The hash of `key` decides, so the sample and its order don't depend on partitioning. Repeated rows count as one,
+    so a mass of copies crowds out nothing. Adds `stratum_rows`, the distinct keys of the row's stratum, and `lot`, its
+    place in the order. More than `MAX_STRATA` strata are refused.
     """
-    sizes = rows.filter(stratum.isNotNull()).groupBy(stratum.alias("stratum")).count().take(MAX_STRATA + 1)
+    hashed = F.xxhash64(key, F.lit(seed))
+    strata = rows.filter(stratum.isNotNull()).groupBy(stratum.alias("stratum"))
+    sizes = strata.agg(F.count_distinct(hashed)).take(MAX_STRATA + 1)
     if len(sizes) > MAX_STRATA:
         raise ValueError(f"cannot sample more than {MAX_STRATA} classes")
     size_of = F.create_map(*(F.lit(value) for row in sizes for value in row))
     stratum_rows = (F.try_element_at(size_of, stratum) if sizes else F.lit(None)).cast("long")
     # A lot is the expected rank of a row within its stratum.
-    lot = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(_LOTS)) / _LOTS * stratum_rows
+    lot = F.pmod(hashed, F.lit(_LOTS)) / _LOTS * stratum_rows
     drawn = rows.withColumns({"stratum_rows": stratum_rows, "lot": lot})
-    drawn = drawn.filter(F.col("lot") < 2 * rows_per_stratum + 30)
+    drawn = drawn.filter(F.col("lot") < 2 * rows_per_stratum + 30).distinct()
     return drawn.orderBy("lot", key).limit(sum(min(size, rows_per_stratum) for _, size in sizes))
