@@ -7,6 +7,10 @@ then ranked by their true distance.
 
 The index is sharded by id, so copies of one vector are spread over all shards. A task searches one shard for one
 block of queries and passes on only its k best for each.
+
+Shards are searched in growing waves, and a query takes the distance of its k-th best so far into the next wave. So
+most shards are probed only as far as the best of many others allows, and what is passed on for a query grows with
+the logarithm of the number of shards.
 """
 
 import math
@@ -17,7 +21,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.llm.arrays import contiguous, offsets_of, ranges
@@ -30,6 +34,8 @@ CODE_BITS = 64
 EXHAUSTIVE = math.inf
 
 _ROTATION_STEPS = 30
+# Each wave multiplies the number of shards searched by this.
+_WAVE_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -128,22 +134,26 @@ class VectorIndex:
         coder = self.coder
         queries = _usable(queries).filter(F.size("embedding") == len(coder.centre))
         blocks = max(1, math.ceil(queries.count() / block_rows))
-
-        def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-            part = F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int").alias(own)
-            every = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other)
-            return rows.select("*", part, every).groupBy("shard", "block")
-
-        pairs = dealt(self.rows, "shard", self.shards, "block", blocks).cogroup(
-            dealt(queries, "block", blocks, "shard", self.shards)
-        )
-        found = pairs.applyInArrow(
-            lambda shard, block: _search_shard(shard, block, coder, k, margin),
-            "query_id long, vec_id long, score double",
-        )
-        once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-        nearest = top_rows(once, ["query_id"], ["score", "vec_id"], k, "rank")
-        return nearest.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+        queries = queries.withColumn("block", _part_of(blocks))
+        rows = self.rows.withColumn("shard", _part_of(self.shards))
+
+        def search_wave(shards: range, bounded: DataFrame) -> DataFrame:
+            candidates = rows.filter(F.col("shard").between(shards[0], shards[-1]))
+            candidates = candidates.withColumn("block", _each(range(blocks))).groupBy("shard", "block")
+            asked = bounded.withColumn("shard", _each(shards)).groupBy("shard", "block")
+            return candidates.cogroup(asked).applyInArrow(
+                lambda shard, block: _search_shard(shard, block, coder, k, margin),
+                "query_id long, vec_id long, score double",
+            )
+
+        first, *later = _waves(self.shards)
+        nearest = _nearest(search_wave(first, queries.withColumn("bound", F.lit(math.inf))), k)
+        for shards in later:
+            nearest = save(nearest)
+            bounds = nearest.filter(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bound")
+            found = search_wave(shards, queries.join(bounds, "vec_id", "left").fillna({"bound": math.inf}))
+            nearest = _nearest(found.unionByName(nearest.drop("rank")), k)
+        return nearest
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -152,6 +162,27 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hits.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).first()[0]
 
 
+def _waves(shards: int) -> list[range]:
+    waves = [range(min(_WAVE_GROWTH, shards))]
+    while (done := waves[-1].stop) < shards:
+        waves.append(range(done, min(done * _WAVE_GROWTH, shards)))
+    return waves
+
+
+def _part_of(count: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
+
+
+def _each(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
+
+
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    nearest = top_rows(once, ["query_id"], ["score", "vec_id"], k, "rank")
+    return nearest.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     is_not_zero = F.exists("embedding", lambda value: value != 0)
@@ -172,8 +203,9 @@ def _search_shard(shard: pa.Table, queries: pa.Table, coder: BinaryCoder, k: int
     results = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(shard) and len(queries):
         searcher = _Searcher(shard, coder, k, margin)
-        for query_id, query in zip(queries["vec_id"].to_numpy(), _matrix(queries["embedding"])):
-            ids, distances = searcher.nearest(query_id, query)
+        query_ids, bounds = queries["vec_id"].to_numpy(), queries["bound"].to_pylist()
+        for query_id, query, bound in zip(query_ids, _matrix(queries["embedding"]), bounds):
+            ids, distances = searcher.nearest(query_id, query, bound)
             results.append((np.full(len(ids), query_id), ids, distances))
     return pa.table([np.concatenate(column) for column in zip(*results)], ["query_id", "vec_id", "score"])
 
@@ -187,21 +219,25 @@ class _Searcher:
         self._shortest, self._longest = float(norms.min()), float(norms.max())
         self._coder, self._k, self._margin = coder, k, margin
 
-    def nearest(self, query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Widen the probing bit by bit, and narrow the radius as better neighbours turn up, until the two meet."""
+    def nearest(self, query_id: int, query: np.ndarray, bound: float) -> tuple[np.ndarray, np.ndarray]:
+        """Widen the probing bit by bit, and narrow the radius as better neighbours turn up, until the two meet.
+
+        Rows further away than `bound` aren't wanted.
+        """
         code, norm = self._coder.encode(query[None])[0], float(np.linalg.norm(query - self._coder.centre))
-        ids, distances, radius = np.empty(0, np.int64), np.empty(0), CODE_BITS
+        ids, distances, radius = np.empty(0, np.int64), np.empty(0), self._radius(norm, bound)
         for probed, rows in enumerate(self._tables.probe(int(code))):
             rows = rows[(np.bitwise_count(self._codes[rows] ^ code) <= radius) & (self._ids[rows] != query_id)]
             new = np.sqrt(np.square(self._vectors[rows] - query).sum(axis=1))
-            is_near = new <= (distances[-1] if len(ids) == self._k else math.inf)
+            is_near = new <= bound
             if is_near.any():
                 ids, distances = np.append(ids, self._ids[rows[is_near]]), np.append(distances, new[is_near])
                 order = np.lexsort((ids, distances))
                 best = order[np.sort(np.unique(ids[order], return_index=True)[1])[: self._k]]
                 ids, distances = ids[best], distances[best]
                 if len(ids) == self._k:
-                    radius = self._radius(norm, float(distances[-1]))
+                    bound = float(distances[-1])
+                    radius = self._radius(norm, bound)
             if probed >= radius:
                 break
         return ids, distances
@@ -210,7 +246,7 @@ class _Searcher:
         """The Hamming radius for vectors within `distance` of a query. A bit differs with probability angle / pi."""
         # Of the norms that occur, this one allows the widest angle at that distance.
         other = min(max(math.sqrt(max(norm**2 - distance**2, 0)), self._shortest), self._longest)
-        if not norm * other:
+        if not norm * other or distance == math.inf:
             return CODE_BITS
         cosine = (norm**2 + other**2 - distance**2) / (2 * norm * other)
         flip = math.acos(min(max(cosine, -1), 1)) / math.pi

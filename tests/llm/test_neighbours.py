@@ -67,3 +67,18 @@ def test_odd_vectors_take_no_part(spark):
 def test_nothing_to_find(spark, rows):
     vectors = documents(spark, rows, SCHEMA)
     assert VectorIndex.build(vectors).search(vectors).collect() == []
+
+
+def test_later_waves_lose_no_neighbour_or_tie_to_their_bound(spark):
+    points = np.random.default_rng(5).normal(size=(3000, 32))
+    points[2000:] = points[0]
+    rows = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+    index, queries = VectorIndex.build(rows, shard_rows=40), rows.filter("vec_id % 100 = 0")
+    exact = {
+        (query, int(other))
+        for query in range(0, 3000, 100)
+        for order in [np.argsort(np.linalg.norm(points - points[query], axis=1), kind="stable")]
+        for other in order[order != query][:10]
+    }
+    assert {(row.query_id, row.vec_id) for row in index.search(queries, margin=EXHAUSTIVE).collect()} == exact
+    assert len({(row.query_id, row.vec_id) for row in index.search(queries).collect()} & exact) >= 0.95 * len(exact)
