@@ -4,18 +4,21 @@ A sequence is filled greedily, always with the longest piece that still fits. If
 exchanged for the two unpacked pieces that fill the widened gap most tightly.
 
 Pieces are dealt into shards by hash, so that every shard has the corpus's mix of lengths, and each shard is packed
-by itself. That leaves about one sequence per shard partly empty.
+by itself. That leaves about one sequence per shard partly empty. Python sees only the lengths; the token ids wait
+in Spark's own memory, which can spill.
 """
 
 import math
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+
+from dunlin.llm.arrays import runs, whole_groups
 
 
 def pack_pieces(pieces: DataFrame, documents: int, capacity: int = 2048, shard_docs: int = 8192) -> DataFrame:
@@ -32,21 +35,23 @@ def pack_pieces(pieces: DataFrame, documents: int, capacity: int = 2048, shard_d
         shard_docs: Documents whose pieces a task packs together, on average.
     """
 
-    def pack(shard: pa.Table) -> pa.Table:
-        pa.default_memory_pool().release_unused()
-        order = np.lexsort([shard[name].to_numpy() for name in ("length", "piece", "doc_id")])
-        sequences, offsets = np.empty((2, len(shard)), np.int64)
-        sequences[order], offsets[order] = best_two_fit(shard["length"].to_numpy()[order], capacity)
-        sequences += shard["sequence_id"].to_numpy().astype(np.int64) << 32
-        numbered = shard.drop_columns("sequence_id").append_column("sequence_id", [sequences])
-        return numbered.append_column("offset", [offsets])
-
-    pieces = pieces.drop("sequence_id", "offset")
-    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    @F.arrow_udf("sequence_id long, offset long")
+    def places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for table in whole_groups(map(pa.RecordBatch.from_struct_array, batches), ["shard"]):
+            shard, lengths = table["shard"].to_numpy(), table["length"].to_numpy()
+            for first, count in zip(*runs(shard)):
+                bins, offsets = best_two_fit(lengths[first : first + count], capacity)
+                yield pa.StructArray.from_arrays([(int(shard[first]) << 32) + bins, offsets], ["sequence_id", "offset"])
+
     shards = max(1, math.ceil(documents / shard_docs))
-    # The shard becomes the upper half of the sequence's id.
-    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).cast("int"))
-    return dealt.repartitionById(shards, "sequence_id").groupBy("sequence_id").applyInArrow(pack, schema)
+    dealt = pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("row"), F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).cast("int").alias("shard")
+    )
+    ordered = dealt.repartitionById(shards, "shard").sortWithinPartitions("shard", "row.doc_id", "row.piece")
+    # A place depends on the other rows. Being nondeterministic keeps later filters from moving below the function,
+    # and the generator does the same for limits.
+    placed = ordered.withColumn("place", places.asNondeterministic()(F.struct("shard", "row.length")))
+    return placed.select("row.*", F.inline(F.array("place")))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -71,5 +71,16 @@ def test_sequences_give_back_every_document(spark):
     assert len(sequences) <= math.ceil(sum(map(len, sequences.values())) / 256) + 4
 
 
+def test_a_piece_keeps_its_place_whatever_the_batches_and_later_steps(spark, configure):
+    pieces = spark.range(500).selectExpr("id AS doc_id", "0 AS piece", "1 + pmod(hash(id), 30) AS length", "1 AS shard")
+    whole = bag(pack_pieces(pieces, 500, 30, shard_docs=200))
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    packed = pack_pieces(pieces.repartition(3), 500, 30, shard_docs=200)
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert bag(packed) == whole
+    assert bag(packed.filter("doc_id % 3 = 0")) < whole and bag(packed.limit(20)) < whole
+    assert bag(packed.join(pieces.select("doc_id"), "doc_id")) == bag(packed.distinct().orderBy("length")) == whole
+
+
 def test_no_rows(spark):
     assert pack_pieces(token_pieces(documents(spark, []), tokenizer_file()), 0).collect() == []
