@@ -30,14 +30,21 @@ CHART_LINES = {
 }
 
 
-def dashboard_days(facts: Facts) -> DataFrame:
-    """The contact days of the last 90 days, with the further counts that the indicators need."""
+def dashboard_days(facts: Facts, months: Sequence[date] = ()) -> DataFrame:
+    """The contact days of the last 90 days, with the further counts that the indicators need.
+
+    If only some `months` will be shown, the calls before the first and after the last of them aren't read.
+    """
+    period = Period(first=facts.today - timedelta(HORIZON_DAYS))
+    if months:
+        shown = Period(min(months), max(months)).whole_months()
+        period = Period(max(period.first, shown.first), max(period.first, shown.last))
     direct, indirect = (f"nivel_1 RLIKE '{outcomes}'" for outcomes in (DIRECT_OUTCOMES, INDIRECT_OUTCOMES))
     return facts.contact_days(
         F.expr("count_if(es_contacto_efectivo OR es_compromiso) AS useful"),
         F.expr(f"count_if(es_contacto_efectivo AND {direct}) AS direct"),
         F.expr(f"count_if(es_contacto_efectivo AND {indirect} AND NOT {direct}) AS indirect"),
-        period=Period(first=facts.today - timedelta(HORIZON_DAYS)),
+        period=period,
     )
 
 

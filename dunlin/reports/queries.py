@@ -34,13 +34,15 @@ def kpi_current_month(
     buckets: Sequence[str] = kpi.NEAREST_BUCKETS,
 ) -> DataFrame:
     """The dashboard's main page in display order; by default today's month and the four nearest due buckets."""
-    return kpi.dashboard_page(kpi_due_buckets(spark, source_dir, settings), months or [settings.today], buckets)
+    facts, months = open_facts(spark, source_dir, settings), months or [settings.today]
+    indicators = kpi.due_bucket_indicators(kpi.dashboard_days(facts, months), facts.payments)
+    return kpi.dashboard_page(indicators, months, buckets)
 
 
 def kpi_contactability_pivot(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """This month's best contactability per due bucket, with one column per portfolio type."""
-    indicators = kpi.due_bucket_indicators(kpi.dashboard_days(open_facts(spark, source_dir, settings)))
-    return kpi.contactability_chart(indicators, settings.today)
+    days = kpi.dashboard_days(open_facts(spark, source_dir, settings), [settings.today])
+    return kpi.contactability_chart(kpi.due_bucket_indicators(days), settings.today)
 
 
 def kpi_portfolio_month(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from dunlin.functions.dates import Period
 from dunlin.plans.facts import open_facts
 from dunlin.reports.calls import channel_daily, operator_ranking
+from dunlin.reports.kpi import dashboard_days
 from dunlin.settings import DEFAULTS
 from dunlin.stages.contacts import stage_contacts
 from dunlin.stages.debts import stage_debts
@@ -41,6 +42,10 @@ def test_a_day_of_calls_is_picked_at_the_scan_and_notes_stay_unread(facts):
     assert "n3:string" not in plan
 
 
+def test_a_month_of_the_dashboard_is_picked_at_the_scan(facts):
+    assert plan_of(dashboard_days(facts, [feb(17)]), "formatted").count("LessThanOrEqual(fecha_hora") == 2
+
+
 def test_a_report_on_agents_does_not_read_the_bot_feed(facts):
     assert "contactos_bot" not in plan_of(operator_ranking(facts.calls), "formatted")
 
