@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dunlin.functions.dates import days_of, month_start, utc_day
 from dunlin.functions.labels import all_present, first_match
-from dunlin.functions.numbers import exact_sum, money_sum, percent, reaches
+from dunlin.functions.numbers import exact_sum, money_sum, percent, reaches, sums
 from dunlin.functions.text import listing
 from dunlin.stages.contacts import NO_PORTFOLIO
 from dunlin.stages.debts import DEBT_KEY, OPENING, date_listings, file_name_for
@@ -18,14 +18,22 @@ QUANTILE_ACCURACY = 1000
 
 
 def daily_dashboard(debts: DataFrame) -> DataFrame:
-    """Per load day, how much debt came in and how much of it is manageable, measurable and on a measuring day."""
-    days = debts.groupBy("fecha_proceso").agg(
+    """Per load day, how much debt came in and how much of it is manageable, measurable and on a measuring day.
+
+    Debts are first totalled per account and file date, so the calendar bounds an account's rows on a load day.
+    """
+    accounts = debts.groupBy("fecha_proceso", "cod_cuenta", "fecha_deuda").agg(
         F.count("*").alias("total_deudas"),
         F.count_if("es_gestionable").alias("deudas_gestionables"),
         F.count_if("es_medible").alias("deudas_medibles"),
         F.count_if("con_calendario").alias("deudas_con_calendario"),
-        F.count_distinct("cod_cuenta").alias("cuentas_unicas"),
-        F.count_distinct("fecha_deuda").alias("fechas_archivo"),
+        *(exact_sum(amount).alias(amount) for amount in ("monto_exigible", "monto_gestionable", "monto_medible")),
+    )
+    is_first = F.expr("fecha_deuda = min(fecha_deuda) OVER (PARTITION BY fecha_proceso, cod_cuenta)")
+    days = accounts.withColumn("is_first", is_first).groupBy("fecha_proceso").agg(
+        *sums("total_deudas", "deudas_gestionables", "deudas_medibles", "deudas_con_calendario"),
+        F.count_if("is_first").alias("cuentas_unicas"),
+        F.size(F.collect_set("fecha_deuda")).cast("long").alias("fechas_archivo"),
         money_sum("monto_exigible").alias("monto_total"),
         money_sum("monto_gestionable").alias("monto_gestionable"),
         money_sum("monto_medible").alias("monto_medible"),
