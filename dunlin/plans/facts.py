@@ -137,6 +137,10 @@ class Facts:
         assessed = debts.stage_debts(listings, self.assignments, self.calendar, numbered=False)
         return assessed.filter(period.holds("fecha_proceso"))
 
+    def debt_deliveries(self, period: Period) -> DataFrame:
+        """How often each debt key, with or without a possible date, was delivered in a period."""
+        return debts.count_deliveries(self.raw["tran_deuda_raw"].filter(period.holds_instant("creado_el")))
+
     def shared(self) -> Facts:
         """The same facts for a job that needs all stages, so that what they have in common is derived once."""
         return _SharedFacts(self.raw, self.today)
@@ -151,9 +155,16 @@ class _SharedFacts(Facts):
     def cases(self) -> DataFrame:
         return keep_first(self.assignments, ["cod_luna", "archivo"], [F.asc_nulls_last("creado_el"), "cod_cuenta"])
 
+    @cached_property
+    def _audited_debts(self) -> DataFrame:
+        return materialize(debts.audited_debts(self.raw["tran_deuda_raw"], self.assignments, self.calendar))
+
     @cached_property
     def debts(self) -> DataFrame:
-        return materialize(super().debts)
+        return self._audited_debts.filter("fecha_deuda IS NOT NULL").drop("entregas")
+
+    def debt_deliveries(self, period: Period) -> DataFrame:
+        return self._audited_debts if period.is_everything else super().debt_deliveries(period)
 
     @cached_property
     def bills(self) -> DataFrame:

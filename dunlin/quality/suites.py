@@ -21,7 +21,7 @@ from dunlin.quality.checks import (
 from dunlin.sources.warehouse import CONTACTS
 from dunlin.stages.assignments import DUE_CATEGORIES, classify, match_calendar
 from dunlin.stages.calls import AGENT, BOT, CHANNELS, NO_OUTCOME
-from dunlin.stages.debts import ACTIVATION_TYPES, DEBT_KEY, complete_listings
+from dunlin.stages.debts import ACTIVATION_TYPES
 from dunlin.stages.homologation import BOT_OPERATOR
 from dunlin.stages.payments import (
     EFFECTIVENESS_CLASSES,
@@ -56,16 +56,15 @@ def delivery_checks() -> list[Check]:
 
 def check_debts(facts: Facts, period: Period = EVERYTHING) -> DataFrame:
     """Check keys and file dates as delivered, and the flags and amounts as staged."""
-    delivered = complete_listings(facts.raw["tran_deuda_raw"].filter(period.holds_instant("creado_el")))
-    staged = facts.debts_loaded_in(period)
+    delivered, staged = facts.debt_deliveries(period), facts.debts_loaded_in(period)
     return evaluate(delivered, listing_checks()).union(evaluate(staged, debt_checks()))
 
 
 def listing_checks() -> list[Check]:
     return [
-        # Rows without a date have no key; as they add null, their groups aren't judged.
-        exactly_one("TEST_UNIQUE_KEYS_DEUDAS", DEBT_KEY, where="nullif(fecha_deuda IS NOT NULL, false)"),
-        no_rows_where("TEST_FECHA_CONSTRUCCION", "fecha_deuda IS NULL"),
+        # Rows without a date have no key that could repeat.
+        no_rows_where("TEST_UNIQUE_KEYS_DEUDAS", "fecha_deuda IS NOT NULL AND entregas > 1"),
+        Check("TEST_FECHA_CONSTRUCCION", F.expr("if(fecha_deuda IS NULL, entregas, 0)")),
     ]
 
 

@@ -87,20 +87,43 @@ def stage_debts(
             corrections change only its amounts and process date.
         numbered: Whether to add `secuencia_activacion`, which numbers an account's debts among these listings.
     """
-    accounts = Groups.of(usable_listings(listings), ["cod_cuenta"], sized_by=listings.filter("cod_cuenta IS NOT NULL"))
-    debts = accounts.map(partial(_fold_versions, hindsight=hindsight))
+    debts = _by_account(usable_listings(listings), listings, hindsight)
     if numbered:
         debts = debts.numbered("secuencia_activacion", DEBT_ORDER)
+    return _assessed(debts, assignments, calendar).drop("entregas")
+
+
+def audited_debts(listings: DataFrame, assignments: DataFrame, calendar: DataFrame) -> DataFrame:
+    """`count_deliveries` and the stage in one pass: the rows that have a date are the staged ones, unnumbered."""
+    return _assessed(_by_account(complete_listings(listings), listings, hindsight=True), assignments, calendar)
+
+
+def count_deliveries(listings: DataFrame) -> DataFrame:
+    """Each debt key, with or without a possible date, and the number of its complete raw rows, `entregas`."""
+    return complete_listings(listings).groupBy(*DEBT_KEY).agg(_deliveries())
+
+
+def _deliveries() -> Column:
+    return F.count("*").alias("entregas")
+
+
+def _by_account(dated: DataFrame, listings: DataFrame, hindsight: bool) -> Groups:
+    accounts = Groups.of(dated, ["cod_cuenta"], sized_by=listings.filter("cod_cuenta IS NOT NULL"))
+    return accounts.map(partial(_fold_versions, hindsight=hindsight))
+
+
+def _assessed(debts: Groups, assignments: DataFrame, calendar: DataFrame) -> DataFrame:
     held = debts.as_of_join(_holders(assignments), "_as_of", since="fecha_asignacion")
     return _with_flags(held.rows.drop("_as_of"), calendar)
 
 
 def _fold_versions(listings: DataFrame, hindsight: bool) -> DataFrame:
     first_day_latest = F.expr("max_by(creado_el, struct(-unix_date(fecha_proceso), creado_el)) AS first_day_latest")
-    versions = listings.groupBy(*DEBT_KEY).agg(latest_version().alias("latest"), first_day_latest)
+    versions = listings.groupBy(*DEBT_KEY).agg(latest_version().alias("latest"), first_day_latest, _deliveries())
     loaded = "latest.creado_el" if hindsight else "first_day_latest"
     return versions.select(
         *DEBT_KEY,
+        "entregas",
         "latest.monto_exigible",
         F.expr(f"{loaded} AS creado_el"),
         utc_day("latest.creado_el").alias("fecha_proceso"),

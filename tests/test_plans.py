@@ -6,7 +6,9 @@ import pytest
 
 from dunlin.functions.dates import Period
 from dunlin.plans.facts import open_facts
+from dunlin.quality.suites import check_all
 from dunlin.reports.calls import channel_daily, operator_ranking
+from dunlin.reports.debts import daily_dashboard
 from dunlin.reports.kpi import dashboard_days
 from dunlin.settings import DEFAULTS
 from dunlin.stages.contacts import stage_contacts
@@ -30,6 +32,16 @@ def test_debts_are_deduplicated_numbered_and_assigned_in_one_shuffle(facts):
     assert shuffles_carrying("nro_documento", debts) == 1
 
 
+def test_the_debt_dashboard_neither_multiplies_debts_nor_shuffles_accounts_again(facts):
+    dashboard = daily_dashboard(facts.debts)
+    assert "Expand" not in plan_of(dashboard)
+    assert shuffles_carrying("cod_cuenta", dashboard) == shuffles_carrying("cod_cuenta", facts.debts)
+
+
+def test_the_quality_gate_does_not_read_the_debt_feed_again_once_it_is_staged(facts):
+    assert not [file for file in check_all(facts).inputFiles() if "tran_deuda_raw" in file]
+
+
 @pytest.mark.parametrize("hindsight", [True, False])
 def test_calls_are_shuffled_once(facts, hindsight):
     contacts = stage_contacts(facts.calls, facts.cases, facts.debt_sightings(), hindsight=hindsight)
