@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from dunlin.functions.dates import EVERYTHING, Period
 from dunlin.plans import daily, restatement
@@ -38,6 +39,16 @@ def test_a_back_dated_debt_renumbers_those_after_it(loader_of, warehouse):
     assert warehouse.debts.read(Period.day(feb(2))).inputFiles() == untouched
 
 
+def test_a_backfill_numbers_debts_across_a_failed_date_and_again_once_it_is_loaded(loader_of, warehouse):
+    loader = loader_of(tran_deuda_raw=[debt("A", "B", feb(day), float(day)) for day in (2, 3, 4)])
+    amount = F.expr("if(monto_exigible = 3, raise_error('made-up fault'), monto_exigible)")
+    broken = loader.raw.replacing(tran_deuda_raw=loader.raw["tran_deuda_raw"].withColumn("monto_exigible", amount))
+    assert list(daily.backfill(replace(loader, raw=broken), Period(feb(2), feb(4)))) == [feb(3)]
+    assert stored(warehouse.debts, "fecha_deuda", "secuencia_activacion") == [(feb(2), 1), (feb(4), 2)]
+    loader.debts(Period.day(feb(3)))
+    assert stored(warehouse.debts, "fecha_deuda", "secuencia_activacion") == [(feb(2), 1), (feb(3), 2), (feb(4), 3)]
+
+
 def test_a_daily_run_finds_year_old_bills_and_calls_without_reading_their_days(loader_of, warehouse):
     long_ago = date(2025, 2, 3)
     loader = loader_of(

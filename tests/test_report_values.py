@@ -74,6 +74,42 @@ def test_agents_are_ranked_within_each_day(report):
     ]
 
 
+def test_payments_by_type_and_class(report):
+    types = "pagos_puntuales", "pagos_tardios_pdp", "pagos_post_gestion", "pagos_espontaneos"
+    classes = "efectividad_alta", "efectividad_media", "efectividad_baja", "sin_atribucion"
+    assert report(queries.payment_attribution_summary, *types, *classes, "dias_promedio") == [
+        (0, 2, 1, 0, 1, 1, 1, 0, pytest.approx(19 / 3))
+    ]
+
+
+def test_money_is_credited_to_the_agent_of_the_last_call(report):
+    columns = "operador_atribuido", "total_pagos", "clientes", "pagos_con_pdp", "monto_total", "posicion"
+    assert report(queries.operator_collections, *columns) == [("ana", 3, 1, 3, 70, 1)]
+
+
+def test_calls_by_day_and_by_hour(report):
+    columns = "fecha_gestion", "total_gestiones", "clientes_unicos", "monto_promedio_compromiso", "pct_efectividad"
+    assert report(queries.contact_channel_daily, *columns) == [
+        (feb(3), 3, 2, 22.5, 66.67),
+        (feb(4), 1, 1, 15, 100),
+        (feb(20), 1, 1, 5, 100),
+    ]
+    columns = "hora", "total_gestiones", "compromisos", "monto_promedio"
+    assert report(queries.promises_by_hour, *columns) == [(9, 1, 0, None), (12, 4, 4, 16.25)]
+
+
+def test_debts_and_calls_of_a_client_do_not_multiply_each_other(report):
+    columns = "es_medible", "clientes_asignados", "clientes_con_deuda", "gestiones_medibles", "monto_medible"
+    assert report(queries.manageability_report, *columns) == [(False, 2, 1, 3, 0), (True, 1, 1, 2, 200)]
+
+
+def test_a_client_called_again_adds_no_coverage(report):
+    columns = "dia_campana", "gestiones", "clientes_dia", "clientes_acumulados", "pct_cobertura"
+    days = report(queries.portfolio_daily_coverage, *columns)
+    assert days[:3] == [(1, 0, 0, 0, 0), (2, 3, 2, 2, 66.67), (3, 1, 1, 2, 66.67)]
+    assert days[-1] == (27, 0, 0, 2, 66.67)
+
+
 def test_an_account_missing_from_a_debt_file_ends_its_spell(report):
     assert report(queries.debt_spells, "cod_cuenta", "secuencia", "desde", "es_reactivacion", "estado_deuda") == [
         ("A1", 1, feb(2), False, "INACTIVA"),
