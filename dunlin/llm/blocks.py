@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dunlin.llm.arrays import arrow_schema
+from dunlin.llm.dealing import deal
 from dunlin.llm.documents import identified
 
 BLOCK_BYTES = 4 << 20
@@ -60,7 +61,7 @@ class Blocks:
         return self._grouped(self.docs).cogroup(self._grouped(notes)).applyInArrow(run, f"{columns}, block int")
 
     def _grouped(self, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(self.tasks, "block").groupBy("block")
+        return deal(rows, "block", self.tasks).groupBy("block")
 
 
 def _in_order(docs: pa.Table) -> pa.Table:

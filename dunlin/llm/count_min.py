@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 
 from dunlin.llm.arrays import GOLDEN, packed, runs, unpacked
 from dunlin.llm.blocks import Blocks, Columns
+from dunlin.llm.dealing import deal
 from dunlin.llm.documents import save
 
 MAX_COUNT = 2**16 - 1
@@ -61,7 +62,7 @@ class CountMin:
             columns: The columns that `visit` returns, as DDL.
         """
         sketches = blocks.map(lambda docs: self._sketch(parse(docs)[0]), "shard int, addresses binary, counts binary")
-        by_shard = sketches.repartitionById(self.shards, "shard").groupBy("shard")
+        by_shard = deal(sketches, "shard", self.shards).groupBy("shard")
         answers = save(by_shard.applyInArrow(lambda parts: self._merge(parts), "block int, shard int, counts binary"))
 
         def second_pass(docs: pa.Table, own_answers: pa.Table) -> Columns:

@@ -14,6 +14,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dunlin.llm.dealing import deal
 from dunlin.llm.documents import saved
 from dunlin.sources.files import list_names
 from dunlin.sources.scratch import new_scratch_folder
@@ -148,7 +149,7 @@ def _merge_by_owner(entries: DataFrame, directory: DataFrame, depth: int) -> Dat
     """Send entries to the task of their bucket's first slot, which compares the keys and numbers each chain."""
     first_slot = F.expr(f"int(shiftleft(bucket, {depth} - depth) - {2**depth}) AS owner")
     routed = entries.withColumn("slot", _prefix(depth)).join(F.broadcast(directory), "slot")
-    owned = routed.select(*_ENTRY, "bucket", first_slot).repartitionById(2**depth, "owner")
+    owned = deal(routed.select(*_ENTRY, "bucket", first_slot), "owner", 2**depth)
     chain = Window.partitionBy("hash", "owner", "bucket").orderBy("key")
     return _combined(owned, "owner", "bucket").select(
         *_ENTRY,

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.llm.arrays import runs, whole_groups
+from dunlin.llm.dealing import deal
 
 
 def pack_pieces(pieces: DataFrame, documents: int, capacity: int = 2048, shard_docs: int = 8192) -> DataFrame:
@@ -44,10 +45,10 @@ def pack_pieces(pieces: DataFrame, documents: int, capacity: int = 2048, shard_d
                 yield pa.StructArray.from_arrays([(int(shard[first]) << 32) + bins, offsets], ["sequence_id", "offset"])
 
     shards = max(1, math.ceil(documents / shard_docs))
-    dealt = pieces.drop("sequence_id", "offset").select(
+    sharded = pieces.drop("sequence_id", "offset").select(
         F.struct("*").alias("row"), F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).cast("int").alias("shard")
     )
-    ordered = dealt.repartitionById(shards, "shard").sortWithinPartitions("shard", "row.doc_id", "row.piece")
+    ordered = deal(sharded, "shard", shards).sortWithinPartitions("shard", "row.doc_id", "row.piece")
     # A place depends on the other rows. Being nondeterministic keeps later filters from moving below the function,
     # and the generator does the same for limits.
     placed = ordered.withColumn("place", places.asNondeterministic()(F.struct("shard", "row.length")))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from dunlin.llm.arrays import changes, covered, lists, offsets_of, packed, runs, unpacked, window_hashes
 from dunlin.llm.blocks import BLOCK_BYTES, Blocks, Columns
 from dunlin.llm.count_min import CountMin
+from dunlin.llm.dealing import deal
 from dunlin.llm.documents import save
 from dunlin.llm.words import TYPICAL_WORD_BYTES, Words
 
@@ -49,7 +50,7 @@ def remove_repeated_windows(
         partial(_suspects, window, sketch.shards),
         "shard int, digests binary, doc_ids binary, starts binary, repeats binary",
     )
-    by_digest = suspects.repartitionById(sketch.shards, "shard").groupBy("shard")
+    by_digest = deal(suspects, "shard", sketch.shards).groupBy("shard")
     repeats = save(by_digest.applyInArrow(_later_occurrences, "block int, starts binary"))
     columns = "doc_id long, n_words long, n_removed long, text string"
     return blocks.map_with(repeats, partial(_remove, window), columns).drop("block")
