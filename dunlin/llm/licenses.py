@@ -1,10 +1,12 @@
 """Finding licence texts and notices by the Dice coefficient of their word bigrams, with DataFrame operations only.
 
-A notice is a small part of its document, so the whole text is compared and so is each of its *passages*: every run of
-a few paragraphs, every line and every sentence. Two bounds spare nearly all comparisons, and neither loses a match:
+A notice is a small part of its document, so each *passage* is compared: every run of consecutive *pieces*, which end
+where a line or a sentence does. These bounds spare nearly all comparisons, and none loses a match:
 
 - Dice is at most 2 * min(a, b) / (a + b) for sets of sizes a and b, so a passage meets only templates of similar size.
 - A match shares most of a template's bigrams, so it contains one of the template's longest.
+- A passage shares no more bigrams with one template than with all of them together.
+- A run whose first or last piece adds no bigram scores as it does without that piece, so the shorter run stands for it.
 """
 
 import json
@@ -17,14 +19,11 @@ from dunlin.llm.documents import identified
 from dunlin.llm.license_templates import TEMPLATES
 from dunlin.llm.words import SPACES
 
-MAX_PARAGRAPHS = 6
-
 # Spellings that count as the same, and the one that is kept.
 _SPELLINGS = {"licence": "license", "https": "http"}
 
-# A line with nothing but comment marks ends a paragraph, as a blank one does.
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
-_SENTENCE_BREAK = r"(?<=[.!?])\s+"
+# Up to the first end of a line or sentence after a word. So blank lines and bare comment marks go with what follows.
+_PIECE = r"(?s)\G[^\p{L}\p{N}]*+.+?(?:\n|[.!?](?=\s)|\z)"
 
 
 def license_matches(
@@ -39,24 +38,7 @@ def license_matches(
         templates: Pairs of a licence's name and one of its wordings. They are broadcast.
         threshold: The least Dice coefficient of a match; above 0 and at most 1.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    known = _templates(docs.sparkSession, templates, threshold)
-    cues = [cue for (cue,) in known.select(F.explode("cues")).distinct().collect()]
-
-    def has_cue(text: str) -> Column:
-        return F.exists(_bigrams(F.col(text)), lambda bigram: bigram.isin(cues))
-
-    passages = identified(docs).filter(has_cue("text")).select("doc_id", F.explode(_passages("text")).alias("passage"))
-    passages = passages.filter(has_cue("passage")).withColumn("bigrams", F.array_distinct(_bigrams(F.col("passage"))))
-
-    size, template_size = F.size("bigrams"), F.size("template_bigrams")
-    by_size = F.broadcast(known.select("license", "template_bigrams", F.explode("size_classes").alias("size_class")))
-    is_within_reach = 2 * F.least(size, template_size) / (size + template_size) >= threshold
-    candidates = passages.join(by_size, (_size_class(size) == F.col("size_class")) & is_within_reach)
-    dice = 2 * F.size(F.array_intersect("bigrams", "template_bigrams")) / (size + template_size)
-    matches = candidates.select("doc_id", "passage", "license", dice.alias("dice")).filter(F.col("dice") >= threshold)
-    return matches.groupBy("doc_id", "passage").agg(*_closest())
+    return _matches(docs, templates, threshold).groupBy("doc_id", "passage").agg(*_closest())
 
 
 def scan_licenses(
@@ -64,16 +46,61 @@ def scan_licenses(
 ) -> DataFrame:
     """Per document: the closest `license` with its `dice`, all `licenses` found, and the number of passages matched.
 
+    Of overlapping passages that match by the same words, only the one that clears the threshold by the most bigrams
+    counts. So a notice counts once, and the first two clauses of BSD-3-Clause aren't taken for BSD-2-Clause.
+
     A document without a match, such as a null or empty one, has a null licence and coefficient and an empty list. A
     text of any length is searched whole, and ties go to the first licence by name. Rows that share an id are
     reported as one document. Rows without an id are left out, other columns are ignored, and no rows give no rows.
     """
-    found = license_matches(docs, templates, threshold).drop("passage")
+    found = _notices(_matches(docs, templates, threshold)).drop("passage")
     everything = found.unionByName(identified(docs).select("doc_id"), allowMissingColumns=True)
     licenses = F.sort_array(F.collect_set("license")).alias("licenses")
     return everything.groupBy("doc_id").agg(*_closest(), licenses, F.count("license").alias("n_passages"))
 
 
+def _matches(docs: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
+    """Every pair of a passage and a template that reaches the threshold, with its `margin` over that in bigrams."""
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    known = _templates(docs.sparkSession, templates, threshold)
+    listed = known.collect()
+    cues = sorted({cue for template in listed for cue in template.cues})
+    vocabulary = sorted({bigram for template in listed for bigram in template.template_bigrams})
+    passages = _passages(docs, cues, most=max((template.most for template in listed), default=0))
+
+    def could_match(bigrams: Column) -> Column:
+        familiar = F.size(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary)))
+        return _has_cue(bigrams, cues) & (F.try_divide(2 * familiar, F.size(bigrams) + familiar) >= threshold)
+
+    size, template_size = F.size("bigrams"), F.size("template_bigrams")
+    by_size = F.broadcast(known.select("license", "template_bigrams", F.explode("size_classes").alias("size_class")))
+    is_within_reach = 2 * F.least(size, template_size) / (size + template_size) >= threshold
+    passages = passages.filter(could_match(F.col("bigrams")))
+    candidates = passages.join(by_size, (_size_class(size) == F.col("size_class")) & is_within_reach)
+    shared = F.array_intersect("bigrams", "template_bigrams")
+    dice = 2 * F.size(shared) / (size + template_size)
+    scores = {"shared": shared, "dice": dice, "margin": (dice - threshold) * (size + template_size)}
+    return candidates.withColumns(scores).filter(F.col("dice") >= threshold)
+
+
+def _notices(matches: DataFrame) -> DataFrame:
+    """The distinct passages that are left when, widest margin first, each match displaces its rivals."""
+
+    def keep_unrivalled(kept: Column, match: Column) -> Column:
+        def is_rival(other: Column) -> Column:
+            overlaps = (other["first"] <= match["last"]) & (match["first"] <= other["last"])
+            return overlaps & F.arrays_overlap(other["shared"], match["shared"])
+
+        return F.when(F.exists(kept, is_rival), kept).otherwise(F.concat(F.array(match), kept))
+
+    rank = F.struct(-F.col("margin"), -F.size("shared"))
+    ranked = F.sort_array(F.collect_list(F.struct(rank, "license", "first", "last", "dice", "passage", "shared")))
+    texts = matches.groupBy("doc_id", "fingerprint").agg(ranked.alias("ranked"))
+    kept = F.aggregate("ranked", F.slice("ranked", 1, 0), keep_unrivalled)
+    return texts.select("doc_id", F.inline(kept)).select("doc_id", "passage", "license", "dice").distinct()
+
+
 def _closest() -> list[Column]:
     order = F.when(F.col("dice").isNotNull(), F.struct(-F.col("dice"), "license"))
     return [F.min_by("license", order).alias("license"), F.max("dice").alias("dice")]
@@ -86,12 +113,16 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _bigrams(text: Column) -> Column:
+def _bigrams(words: Column) -> Column:
     def pairs(words: Column) -> Column:
         count = F.greatest(F.size(words) - 1, F.lit(0))
         return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat(a, F.lit(" "), b))
 
-    return _once(_words(text), pairs)
+    return _once(words, pairs)
+
+
+def _has_cue(bigrams: Column, cues: list[str]) -> Column:
+    return F.exists(bigrams, lambda bigram: bigram.isin(cues))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -99,18 +130,94 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.flatten(F.transform(F.array(value), use))
 
 
-def _passages(text: str) -> Column:
-    def paragraph_runs(paragraphs: Column) -> Column:
-        def from_here(_: Column, first: Column) -> Column:
-            counts = F.sequence(F.lit(1), F.lit(MAX_PARAGRAPHS))
-            return F.transform(counts, lambda count: F.array_join(F.slice(paragraphs, first + 1, count), "\n\n"))
+def _passages(docs: DataFrame, cues: list[str], most: int) -> DataFrame:
+    """Every passage of up to `most` distinct `bigrams` that begins within reach of a cue.
+
+    It runs from the piece number `first` to number `last` of the text that `doc_id` and `fingerprint` name.
+    """
+    cued = identified(docs).filter(_has_cue(_bigrams(_words(F.col("text"))), cues))
+    cued = cued.withColumn("fingerprint", F.xxhash64("text"))
+    stretches = _once(_pieces("text", cues), lambda pieces: _stretches(pieces, most))
+    starts = cued.select("doc_id", "fingerprint", F.inline(stretches))
+    stretch = F.col("stretch")
+
+    def run(count: Column) -> Column:
+        passage = F.btrim(F.array_join(F.slice(stretch, 1, count)["text"], ""), F.lit(SPACES))
+        last, bigrams = F.col("first") + count - 1, _run_bigrams(stretch, 1, count)
+        return F.struct(last.alias("last"), passage.alias("passage"), bigrams.alias("bigrams"))
+
+    def runs(bigrams: Column) -> Column:
+        # A run ends in a piece that holds the first occurrence of a bigram.
+        def ends(owners: Column) -> Column:
+            places = F.transform(F.array_distinct(bigrams), lambda bigram: F.array_position(bigrams, bigram))
+            return F.array_distinct(F.transform(places, lambda place: F.get(owners, place.cast("int"))))
+
+        owners = F.transform(stretch, lambda piece, index: F.array_repeat(index + 1, F.size(piece["bigrams"])))
+        return F.transform(_once(F.flatten(owners), ends), run)
+
+    found = _once(_without_first(F.flatten(stretch["bigrams"])), runs)
+    return starts.select("doc_id", "fingerprint", "first", F.inline(found))
+
+
+def _pieces(text: str, cues: list[str]) -> Column:
+    """Each piece's `text`, the `bigrams` that end in it, and whether it `has_cue`. The first bigram leads into it."""
+
+    def described(texts: Column) -> Column:
+        def linked(words: Column) -> Column:
+            def ending_here(own: Column, index: Column) -> Column:
+                word_before = F.coalesce(F.try_element_at(F.get(words, index - 1), F.lit(-1)), F.lit(""))
+                return _bigrams(F.concat(F.array(word_before), own))
+
+            return F.transform(words, ending_here)
+
+        def piece(text: Column, bigrams: Column) -> Column:
+            return F.struct(text.alias("text"), bigrams.alias("bigrams"), _has_cue(bigrams, cues).alias("has_cue"))
+
+        return F.zip_with(texts, _once(F.transform(texts, _words), linked), piece)
+
+    return _once(F.regexp_extract_all(text, F.lit(_PIECE), 0), described)
+
+
+def _stretches(pieces: Column, most: int) -> Column:
+    """From each piece, number `first`, the longest `stretch` that needs it and has up to `most` distinct bigrams.
+
+    Its length is found by doubling and then halving a step. Stretches without a cue are left out.
+    """
+
+    def from_here(first: Column) -> Column:
+        def fits(count: Column) -> Column:
+            def is_small_and_needs_first(size: Column) -> Column:
+                return (size <= most) & ((count == 1) | (size > F.size(_run_bigrams(pieces, first + 1, count - 1))))
+
+            size = F.size(_run_bigrams(pieces, first, count))
+            return (first + count - 1 <= F.size(pieces)) & F.exists(F.array(size), is_small_and_needs_first)
+
+        def doubled(steps: Column, power: Column) -> Column:
+            step = F.pow(2, power).cast("int")
+            return F.when((F.size(steps) == power) & fits(step), F.concat(F.array(step), steps)).otherwise(steps)
+
+        def has_cue(run: Column) -> Column:
+            return F.array_contains(run["has_cue"], True)
+
+        def longest(steps: Column) -> Column:
+            count = F.aggregate(steps, F.lit(0), lambda n, step: F.when(fits(n + step), n + step).otherwise(n))
+            too_long = F.slice(pieces, first, F.pow(2, F.size(steps)).cast("int"))
+            return F.when(has_cue(too_long), F.slice(pieces, first, count))
+
+        powers = F.sequence(F.lit(0), _size_class(F.size(pieces)))
+        stretch = F.aggregate(powers, F.array().cast("array<int>"), doubled, longest)
+        found = F.array(F.struct(first.alias("first"), stretch.alias("stretch")))
+        return F.filter(found, lambda start: has_cue(start["stretch"]))
+
+    return F.flatten(F.transform(pieces, lambda _, index: from_here(index + 1)))
+
+
+def _run_bigrams(pieces: Column, first: Column | int, count: Column) -> Column:
+    return F.array_distinct(_without_first(F.flatten(F.slice(pieces, first, count)["bigrams"])))
 
-        return F.flatten(F.transform(paragraphs, from_here))
 
-    runs = _once(F.split(text, _PARAGRAPH_BREAK), paragraph_runs)
-    parts = [F.split(text, pattern) for pattern in (r"\n", _SENTENCE_BREAK, rf"\n|{_SENTENCE_BREAK}")]
-    passages = F.concat(F.array(text), runs, *parts)
-    return F.array_distinct(F.transform(passages, lambda passage: F.btrim(passage, F.lit(SPACES))))
+def _without_first(values: Column) -> Column:
+    return _once(values, lambda values: F.slice(values, 2, F.size(values)))
 
 
 def _size_class(size: Column) -> Column:
@@ -121,14 +228,16 @@ def _templates(spark: SparkSession, templates: Sequence[tuple[str, str]], thresh
     """Each template's bigrams, the `size_classes` of passages that can match it, and the `cues` of which one must."""
     listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     rows = spark.range(0, 1, numPartitions=1).select(F.explode(listed).alias("pair"))
-    name, bigrams = F.col("pair")[0], F.array_distinct(_bigrams(F.col("pair")[1]))
+    name, bigrams = F.col("pair")[0], F.array_distinct(_bigrams(_words(F.col("pair")[1])))
     rows = rows.select(name.alias("license"), bigrams.alias("template_bigrams"))
     size, ratio = F.size("template_bigrams"), threshold / (2 - threshold)
     # A match has at least this many bigrams, and at least this many of them are the template's.
     fewest = F.greatest(F.floor(size * ratio), F.lit(1))
+    most = F.ceil(size / ratio)
     longest_first = F.array_sort("template_bigrams", lambda a, b: F.length(b) - F.length(a))
     return rows.filter(size > 0).select(
         "*",
-        F.sequence(_size_class(fewest), _size_class(F.ceil(size / ratio))).alias("size_classes"),
+        most.alias("most"),
+        F.sequence(_size_class(fewest), _size_class(most)).alias("size_classes"),
         F.slice(longest_first, 1, (size - fewest + 1).cast("int")).alias("cues"),
     )

@@ -2,7 +2,7 @@ import random
 import re
 import textwrap
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -54,6 +54,57 @@ def test_notices_are_found_wherever_they_stand(spark):
     assert tuple(found[-5]) == (-5, None, None, [], 0)
 
 
+def test_notices_of_many_lines_are_found_inside_prose(spark):
+    rng = random.Random(8)
+    notices = [
+        (name, notice)
+        for name, text in TEMPLATES
+        if "\n" in text
+        for notice in (text, " ".join(text.split()), textwrap.fill(text, 45), "\n\n".join(text.split()))
+    ]
+    rows = list(enumerate(f"{prose(rng, 150)}\n{notice}\n{prose(rng, 3)}.\n{prose(rng, 150)}" for _, notice in notices))
+    expected = Counter((doc_id, name, 1.0, 1, 1) for doc_id, (name, _) in enumerate(notices))
+    found = scan_licenses(documents(spark, rows)).selectExpr("* EXCEPT (licenses)", "size(licenses) AS n_licenses")
+    assert bag(found) == expected
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_every_run_of_lines_and_sentences_is_compared(spark, threshold):
+    rng = random.Random(9)
+    known, rows, expected = [(name, bigrams(text)) for name, text in TEMPLATES], [], set()
+    for doc_id, (_, text) in enumerate(TEMPLATES[:20]):
+        notice = textwrap.wrap(edited(rng, " ".join(re.findall(r"[^\W_]+", text)), doc_id % 3), rng.randrange(20, 70))
+        lines = [prose(rng, 200), prose(rng, 1), *notice, prose(rng, 2), prose(rng, 30)]
+        lines = [line for line in lines for _ in range(rng.choice([1, 1, 1, 4]))]
+        pieces = [line + rng.choice(["\n", ". ", "!\r\n", "\n#\n"]) for line in lines]
+        rows.append((doc_id, "".join(pieces)))
+        for own in {frozenset(bigrams("".join(pieces[a:b]))) for a, b in combinations(range(len(pieces) + 1), 2)}:
+            distance, name = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in known)
+            if -distance >= threshold:
+                expected.add((doc_id, own, name, -distance))
+    found = license_matches(documents(spark, rows), threshold=threshold).collect()
+    assert expected
+    assert {(row.doc_id, frozenset(bigrams(row.passage)), row.license, row.dice) for row in found} == expected
+
+
+def test_overlapping_passages_count_as_one_notice(spark):
+    bsd, mit = (next(text for name, text in TEMPLATES if name == wanted) for wanted in ("BSD-3-Clause", "MIT"))
+    # The holder and the garbled notices are made up for the test.
+    rows = [
+        (1, bsd.replace("the copyright holder", "Nobody Ltd")),
+        (2, f"All rights reserved.\n{bsd}\nAlso released under the MIT License."),
+        (3, mit.replace("\n", "\n" + "All rights reserved.\n" * 500, 1)),
+        (4, "Released under the MIT License."),
+        (4, "Released under the ISC License."),
+    ]
+    assert {row.doc_id: (row.licenses, row.n_passages) for row in scan_licenses(documents(spark, rows)).collect()} == {
+        1: (["BSD-3-Clause"], 1),
+        2: (["BSD-3-Clause", ALL_RIGHTS_RESERVED, "MIT"], 3),
+        3: ([ALL_RIGHTS_RESERVED, "MIT"], 2),
+        4: (["ISC", "MIT"], 2),
+    }
+
+
 def test_own_templates_and_ties(spark):
     templates = [("b", "for internal use only"), ("a", "For internal use only!"), ("no bigram", "only")]
     (found,) = scan_licenses(documents(spark, [(1, "for internal use only")] * 2), templates).collect()
