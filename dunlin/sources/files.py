@@ -33,30 +33,6 @@ class TemporaryFolder:
         self._file_system.delete(self._path, True)
 
 
-class OwnFiles:
-    """Remembers what a long-running writer has made, so that it can remove that, and nothing else, once outdated."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._made: set[str] = set()
-
-    def add(self, *locations: str) -> None:
-        self._made.update(locations)
-
-    def discard(self, *locations: str) -> None:
-        for location in self._made.intersection(locations):
-            file_system, path = _locate(self._spark, location)
-            file_system.delete(path, True)
-            self._made.remove(location)
-
-
-def read_file(spark: SparkSession, location: str) -> bytes:
-    """The content of a small file. No job runs."""
-    file_system, path = _locate(spark, location)
-    with closing(file_system.open(path)) as stream:
-        return bytes(stream.readAllBytes())
-
-
 def publish_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Add a small new file. It is written under a name that Spark ignores, so readers never see a part of it."""
     (file_system, draft), (_, final) = _locate(spark, f"{folder}/_{uuid4().hex}"), _locate(spark, f"{folder}/{name}")

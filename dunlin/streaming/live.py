@@ -1,27 +1,21 @@
 """Tables that a stream adds to batch by batch, at a cost that follows the batch and not the days that it touches."""
 
-import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
-from itertools import groupby
-from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dunlin.functions.dates import EVERYTHING, Period
-from dunlin.sources.files import OwnFiles, list_names, publish_file, read_file
-from dunlin.sources.scratch import materialized
+from dunlin.sources.files import list_names
 from dunlin.sources.warehouse import Warehouse
 
 # The number of the last batch that changed a row.
 LAST_BATCH = "ultimo_lote"
 
-# A new part takes in the one before it unless that has over this many times its rows.
-_GROWTH = 2
+# Whatever the session says, a write replaces all of an earlier attempt and ends with Spark's `_SUCCESS` mark.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -48,23 +42,14 @@ class LiveSpec:
         return rows.groupBy(*self.keys).agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
 
 
-class Part(NamedTuple):
-    """A folder with one row per key for some consecutive batches of one day. It holds at most `rows` rows."""
-
-    day: str
-    name: str
-    rows: int
-
-
 class LiveTable:
-    """A Parquet table with one folder per day, for one writer at a time. No file of it is ever changed.
+    """A plain Parquet table partitioned by batch and day, for one writer at a time.
 
-    A batch adds a part to each of its days, and reading combines a day's parts to one row per key. A new part takes
-    in the latest ones that aren't much larger. So a day of n rows has about log n parts, a row is written about
-    log n times, and a few late rows leave the bulk of their day alone.
+    A batch writes one row per key into its own partition, and reading combines the batches to one row per key. So a
+    row is written once, and late rows leave the rest of their day alone.
 
-    A batch counts, for all its days at once, when the list of current parts is published under its number. What a
-    failed attempt wrote is in no list, so a failure at any point loses nothing and a replay doubles nothing.
+    A batch counts, for all its days at once, when Spark has committed its write. A replay overwrites what a failed
+    attempt left, so a failure at any point loses nothing and a replay doubles nothing.
     """
 
     def __init__(self, warehouse: Warehouse, spec: LiveSpec):
@@ -72,58 +57,30 @@ class LiveTable:
         self.spec = spec
         self.path = f"{warehouse.root}/{spec.name}"
         self._schema = StructType.fromDDL(f"{spec.columns}, {LAST_BATCH} bigint")
-        self._lists = f"{self.path}/_parts"
-        self._own = OwnFiles(self.spark)
 
     def last_batch(self) -> int:
         """The number of the last batch added, or -1."""
-        return max(map(int, filter(str.isdigit, list_names(self.spark, self._lists))), default=-1)
-
-    def parts(self) -> list[Part]:
-        """The current parts by day, and within a day from the oldest to the newest."""
-        if (number := self.last_batch()) < 0:
-            return []
-        return [Part(*fields) for fields in json.loads(read_file(self.spark, f"{self._lists}/{number}"))]
+        partitions = [name.split("=", 1) for name in list_names(self.spark, self.path) if "=" in name]
+        if any(column != LAST_BATCH for column, _ in partitions):
+            raise RuntimeError(f"{self.path} isn't partitioned by batch, so it must be built anew")
+        numbers = sorted((int(number) for _, number in partitions), reverse=True)
+        return next((number for number in numbers if "_SUCCESS" in list_names(self.spark, self._folder(number))), -1)
 
     def read(self, period: Period = EVERYTHING) -> DataFrame:
-        """One row per key of a period. Only days of several parts are shuffled for it."""
-        whole, split = [], []
-        for day, parts in _by_day(self.parts()).items():
-            if date.fromisoformat(day) in period:
-                (whole if len(parts) == 1 else split).extend(parts)
-        return self._rows_of(whole).unionByName(self.spec.combined(self._rows_of(split)))
+        """One row per key of a period."""
+        if (last := self.last_batch()) < 0:
+            return self.spark.createDataFrame([], self._schema).limit(0)
+        rows = self.spark.read.schema(self._schema).parquet(self.path)
+        committed = rows.filter((F.col(LAST_BATCH) <= last) & period.holds(self.spec.partition))
+        return self.spec.combined(committed).to(self._schema)
 
     def add(self, rows: DataFrame, number: int) -> None:
-        """Combine the rows of a batch, in which keys may repeat, with the stored ones; unless that was done before."""
-        if number <= (previous := self.last_batch()):
+        """Store the rows of a batch, in which keys may repeat; unless that was done before."""
+        if number <= self.last_batch():
             return
-        partition, name = self.spec.partition, f"{number}-{uuid4().hex}"
-        days, absorbed = _by_day(self.parts()), []
-        with materialized(self.spec.combined(rows.withColumn(LAST_BATCH, F.lit(number))).to(self._schema)) as summary:
-            for day, size in summary.groupBy(F.col(partition).cast("string")).count().collect():
-                parts = days.setdefault(day, [])
-                while parts and parts[-1].rows <= _GROWTH * size:
-                    absorbed.append(parts.pop())
-                    size += absorbed[-1].rows
-                parts.append(Part(day, name, size))
-            new = self.spec.combined(summary.unionByName(self._rows_of(absorbed))) if absorbed else summary
-            writer = new.hint("rebalance", partition).withColumn("parte", F.lit(name)).write
-            writer.mode("append").partitionBy(partition, "parte").parquet(self.path)
-
-        current = [part for day in sorted(days) for part in days[day]]
-        publish_file(self.spark, self._lists, str(number), json.dumps(current).encode())
-        self._own.add(f"{self._lists}/{number}", *(self._folder(part) for part in current if part.name == name))
-        self._own.discard(f"{self._lists}/{previous}", *map(self._folder, absorbed))
-
-    def _folder(self, part: Part) -> str:
-        return f"{self.path}/{self.spec.partition}={part.day}/parte={part.name}"
-
-    def _rows_of(self, parts: list[Part]) -> DataFrame:
-        if not parts:
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, parts)).to(self._schema)
-
+        summary = self.spec.combined(rows.withColumn(LAST_BATCH, F.lit(number))).to(self._schema).drop(LAST_BATCH)
+        writer = summary.hint("rebalance", self.spec.partition).write.options(**_WRITE_OPTIONS)
+        writer.mode("overwrite").partitionBy(self.spec.partition).parquet(self._folder(number))
 
-def _by_day(parts: Iterable[Part]) -> dict[str, list[Part]]:
-    return {day: list(own) for day, own in groupby(parts, lambda part: part.day)}
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{LAST_BATCH}={number}"

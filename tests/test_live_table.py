@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from dunlin.functions.dates import Period
 from dunlin.streaming.live import LAST_BATCH, LiveSpec, LiveTable
@@ -27,8 +28,13 @@ def amounts(table):
     return {(row.key, row.day): row.amount for row in table.read().collect()}
 
 
-def stored_parts(table):
-    return {folder.name.removeprefix("parte=") for folder in Path(table.path).glob(f"day={feb(1)}/parte=*")}
+def stored_files(table):
+    return {file: file.stat().st_mtime_ns for file in Path(table.path).rglob("*.parquet")}
+
+
+def plain_amounts(table):
+    totals = table.spark.read.parquet(table.path).groupBy("key", "day").sum("amount")
+    return {(key, day): amount for key, day, amount in totals.collect()}
 
 
 def test_late_rows_leave_the_bulk_of_their_day_alone(table, rows):
@@ -37,33 +43,45 @@ def test_late_rows_leave_the_bulk_of_their_day_alone(table, rows):
         table.add(rows((7, feb(1), 10)), number)
     day = table.read(Period.day(feb(1)))
     assert bulk < set(day.inputFiles())
-    assert [part.rows for part in table.parts()] == [100, 5, 1]
-    assert len(stored_parts(table)) == 2
+    stored = table.spark.read.parquet(table.path).groupBy(LAST_BATCH).count()
+    assert dict(stored.collect()) == {0: 101, 1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
     assert day.count() == 100
     assert day.filter("key = 7").select("amount", LAST_BATCH).collect() == [(51, 5)]
 
 
-@pytest.mark.parametrize("step", ["publish_file", "OwnFiles.discard"])
+@pytest.mark.parametrize("step", ["before", "between days", "before the mark", "after"])
 def test_a_failure_during_the_commit_loses_and_doubles_nothing(warehouse, table, rows, monkeypatch, step):
-    def fail(*arguments):
+    write = DataFrameWriter.parquet
+
+    def fail(writer, folder):
+        if step != "before":
+            write(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", step == "after"), folder)
         raise OSError("made-up fault")
 
     before, batch = amounts(table), rows((0, feb(1), 10), (0, feb(2), 10), (0, feb(3), 10))
     after = before | {(0, feb(1)): 11, (0, feb(2)): 11, (0, feb(3)): 10}
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up fault"):
-        patch.setattr(f"dunlin.streaming.live.{step}", fail)
-        table.add(batch, 1)
+        patch.setattr(DataFrameWriter, "parquet", fail)
+        table.add(batch.filter(batch.day < feb(3)) if step == "between days" else batch, 1)
     restarted = LiveTable(warehouse, TOTALS)
-    assert amounts(restarted) == (before if step == "publish_file" else after)
+    assert amounts(restarted) == (after if step == "after" else before)
     restarted.add(batch, 1)
-    assert amounts(restarted) == after
+    assert amounts(restarted) == plain_amounts(restarted) == after
 
 
-def test_parts_of_an_earlier_run_are_outdated_but_not_removed(warehouse, table, rows):
-    earlier, restarted = stored_parts(table), LiveTable(warehouse, TOTALS)
+def test_files_of_an_earlier_run_stay_valid_for_any_reader(warehouse, table, rows):
+    earlier, restarted = stored_files(table), LiveTable(warehouse, TOTALS)
     restarted.add(rows(*((key, feb(1), 1) for key in range(100))), 1)
-    assert earlier < stored_parts(restarted)
+    assert earlier.items() < stored_files(restarted).items()
     assert amounts(restarted) == {(key, feb(1)): 2 for key in range(100)} | {(0, feb(2)): 1}
+    assert plain_amounts(restarted) == amounts(restarted)
+
+
+def test_a_table_of_another_layout_is_refused(warehouse, rows):
+    table = LiveTable(warehouse, TOTALS)
+    rows((0, feb(1), 1)).write.partitionBy("day").parquet(table.path)
+    with pytest.raises(RuntimeError, match="built anew"):
+        table.read()
 
 
 def test_an_empty_batch_only_counts_as_done(warehouse, rows):
@@ -71,3 +89,5 @@ def test_an_empty_batch_only_counts_as_done(warehouse, rows):
     assert (table.last_batch(), amounts(table)) == (-1, {})
     table.add(rows(), 0)
     assert (table.last_batch(), amounts(table)) == (0, {})
+    table.add(rows((0, feb(1), 1)), 1)
+    assert amounts(table) == plain_amounts(table) == {(0, feb(1)): 1}
