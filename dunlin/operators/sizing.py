@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dunlin.sources.files import broadcast_limit, input_bytes
 
 CROWDED_GROUP_ROWS = "spark.dunlin.crowdedGroupRows"
+KEY_FILTER_WORDS = "spark.dunlin.keyFilterWords"
 
 
 def crowded_group_rows(spark: SparkSession) -> int:
@@ -12,6 +13,11 @@ def crowded_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(CROWDED_GROUP_ROWS, "100000"))
 
 
+def key_filter_words(spark: SparkSession) -> int:
+    """The most 64-bit words that a broadcast key filter may have."""
+    return int(spark.conf.get(KEY_FILTER_WORDS, str(2**21)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
