@@ -1,12 +1,15 @@
 """What a word is: a run of characters other than ASCII white space."""
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from dunlin.llm.arrays import contiguous, offsets_of, ranges
 
@@ -18,6 +21,16 @@ WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 TYPICAL_WORD_BYTES = 6
 
 
+def folded(text: Column, replaced: str, replacements: str) -> Column:
+    """The text with A to Z in lower case and some characters replaced one for one. No other letter changes case."""
+    return F.translate(text, ascii_uppercase + replaced, ascii_lowercase + replacements)
+
+
+def between_spaces(text: Column) -> Column:
+    """The non-empty parts of a text between plain spaces."""
+    return F.array_remove(F.split(text, " "), "")
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts.
