@@ -5,6 +5,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dunlin.llm.collocations import PhraseMiner
+from dunlin.llm.decontamination import Winnowing
 from dunlin.llm.documents import read_table
 from dunlin.llm.exact_dedup import duplicate_groups
 from dunlin.llm.jaccard_join import JaccardJoin
@@ -92,6 +94,24 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
+def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of each document's words lie in a run of ten that a benchmark item has too, and which items."""
+    docs, benchmark = (read_table(spark, source_dir, name) for name in ("documents", "benchmark"))
+    return Winnowing(window=10).overlaps(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def top_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words, among those that occur 100 times or more."""
+    return PhraseMiner(min_count=100, max_words=5, top=2000).mine(read_table(spark, source_dir, "documents")).phrases
+
+
 def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents' token pieces with `ids_crc32`. The tokenizer's folder defaults to `$TOKENIZER_DIR`."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)

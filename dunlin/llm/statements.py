@@ -1,6 +1,7 @@
-"""The queries whose results SQL can state, as an independent check. DuckDB dialect, over the view `documents`."""
+"""The queries whose results SQL can state, as an independent check. DuckDB dialect, over views of the corpus tables."""
 
 _WORDS = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
+_LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 EXACT_DUPLICATES = r"""
 WITH keyed AS (
@@ -64,3 +65,62 @@ WITH RECURSIVE texts AS (
 )
 SELECT doc_id, n_shingles, min(reached) AS component_id FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
 """
+
+BENCHMARK_OVERLAP = rf"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, {_LOWER} AS text FROM documents
+    UNION ALL
+    SELECT NULL, CAST(item_id AS varchar), {_LOWER} FROM benchmark
+), split AS MATERIALIZED (
+    SELECT doc_id, item_id, regexp_extract_all(text, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM texts
+), items AS (
+    SELECT item_id, words, least(len(words), 10) AS length FROM split WHERE doc_id IS NULL AND len(words) > 0
+), item_windows AS (
+    SELECT item_id, unnest([words[start:start + length - 1] FOR start IN range(1, len(words) - length + 2)]) AS content
+    FROM items
+), document_windows AS (
+    SELECT doc_id, length, unnest(range(1, len(words) - length + 2)) AS first,
+           unnest([words[start:start + length - 1] FOR start IN range(1, len(words) - length + 2)]) AS content
+    FROM split, (SELECT DISTINCT length FROM items)
+    WHERE doc_id IS NOT NULL
+), hits AS (
+    SELECT doc_id, item_id, unnest(range(first, first + length)) AS place
+    FROM document_windows JOIN item_windows USING (content)
+)
+SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+       count(place) > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM split WHERE doc_id IS NOT NULL) LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id, n_words
+"""
+
+TOP_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           regexp_extract_all(unnest(regexp_split_to_array({_LOWER}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), occurrences AS (
+    SELECT lang, unnest([words[start:start + size - 1] FOR start IN range(1, len(words) - size + 2)]) AS words
+    FROM pieces, range(1, 6) sizes(size)
+), counts AS MATERIALIZED (SELECT lang, words, count(*) AS f FROM occurrences GROUP BY ALL),
+totals AS (SELECT lang, CAST(sum(f) AS bigint) AS n FROM counts WHERE len(words) = 1 GROUP BY lang),
+frequent AS MATERIALIZED (SELECT * FROM counts WHERE f >= 100),
+parts AS (
+    SELECT lang, words[first:last] AS words, f
+    FROM frequent, range(1, 6) firsts(first), range(1, 6) lasts(last)
+    WHERE first < last AND last <= len(words) AND last - first + 1 < len(words)
+), cuts AS (
+    SELECT whole.lang, array_to_string(whole.words, ' ') AS phrase, whole.f AS a, head.f AS l, rest.f AS r, n,
+           CAST(CAST(1000 AS hugeint) * whole.f * n // (CAST(head.f AS hugeint) * rest.f) AS bigint) AS score
+    FROM frequent whole
+    JOIN totals USING (lang)
+    JOIN range(1, 5) places(cut) ON cut < len(whole.words)
+    JOIN frequent head ON head.lang = whole.lang AND head.words = whole.words[:cut]
+    JOIN frequent rest ON rest.lang = whole.lang AND rest.words = whole.words[cut + 1:]
+    ANTI JOIN parts ON parts.lang = whole.lang AND parts.words = whole.words AND parts.f >= whole.f
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.words ORDER BY score, cut) = 1
+)
+SELECT *, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank
+FROM cuts
+QUALIFY rank <= 2000
+"""

@@ -26,12 +26,15 @@ def source_dir(data_dir) -> str:
         (queries.exact_duplicates, statements.EXACT_DUPLICATES),
         (queries.repeated_windows, statements.REPEATED_WINDOWS),
         (queries.near_duplicates, statements.NEAR_DUPLICATES),
+        (queries.benchmark_overlap, statements.BENCHMARK_OVERLAP),
+        (queries.top_collocations, statements.TOP_COLLOCATIONS),
     ],
-    ids=["exact_duplicates", "repeated_windows", "near_duplicates"],
+    ids=["exact_duplicates", "repeated_windows", "near_duplicates", "benchmark_overlap", "top_collocations"],
 )
 def test_query_agrees_with_its_sql(spark, source_dir, query, statement):
     database = duckdb.connect()
-    database.read_parquet(f"{source_dir}/documents.parquet").create_view("documents")
+    for table in ("documents", "benchmark"):
+        database.read_parquet(f"{source_dir}/{table}.parquet").create_view(table)
     assert_matches_sql(query(spark, source_dir), database, statement)
 
 
