@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from calendar import monthrange
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +50,15 @@ class Period:
     def __contains__(self, day: date) -> bool:
         return (self.first or day) <= day <= (self.last or day)
 
+    def __iter__(self) -> Iterator[date]:
+        return (self.first + timedelta(offset) for offset in range(self.length))
+
+    def days_of_month(self) -> range:
+        """A range that holds the day of the month of each of its days."""
+        if self.first and self.last and self.first.replace(day=1) == self.last.replace(day=1):
+            return range(self.first.day, self.last.day + 1)
+        return range(1, 32)
+
     def halves(self) -> tuple[Period, Period]:
         middle = self.first + timedelta(self.length // 2)
         return Period(self.first, middle - timedelta(1)), Period(middle, self.last)
@@ -58,6 +69,10 @@ class Period:
         last = self.last and self.last.replace(day=monthrange(self.last.year, self.last.month)[1])
         return Period(first, last)
 
+    def earlier_months(self) -> Period:
+        """All months before the one in which the period begins."""
+        return Period(last=self.first.replace(day=1) - timedelta(1))
+
     def holds(self, day: str) -> Column:
         """Whether a date column lies in the period."""
         return _between(day, self.first, self.last)
@@ -77,15 +92,25 @@ class Period:
 EVERYTHING = Period()
 
 
+def stretches(days: Iterable[date]) -> list[Period]:
+    """The fewest periods that consist of these days, in order."""
+    runs = groupby(enumerate(sorted(set(days))), key=lambda numbered: numbered[1].toordinal() - numbered[0])
+    return [Period(run[0][1], run[-1][1]) for run in (list(members) for _, members in runs)]
+
+
 def _between(column: str, first: date | None, last: date | None) -> Column:
     if first is None:
         return F.lit(True) if last is None else F.col(column) <= last
     return F.col(column) >= first if last is None else F.col(column).between(first, last)
 
 
-def utc_day(timestamp: str) -> Column:
+def utc_day_sql(timestamp: str) -> str:
     """The day of a timestamp column or SQL expression."""
-    return F.expr(f"date_from_unix_date(floor(unix_seconds({timestamp}) / {SECONDS_PER_DAY}))")
+    return f"date_from_unix_date(floor(unix_seconds({timestamp}) / {SECONDS_PER_DAY}))"
+
+
+def utc_day(timestamp: str) -> Column:
+    return F.expr(utc_day_sql(timestamp))
 
 
 def utc_hour(timestamp: str) -> Column:

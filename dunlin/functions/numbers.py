@@ -3,6 +3,8 @@
 Amounts and counts are given as column names or SQL expressions.
 """
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,24 +43,33 @@ def exact_mean(amount: str) -> Column:
     return F.try_divide(sum_micros(amount), F.expr(f"double(count({amount})) * {MICROS}"))
 
 
-def rounded_ratio(numerator: str, denominator: str, digits: int = 2) -> Column:
+def rounded_ratio_sql(numerator: str, denominator: str, digits: int = 2) -> str:
     """The quotient of two integers, with exact halves rounded away from zero; null over zero."""
     unit = 10**digits
     halves = f"({2 * unit}L * ({numerator}) div nullifzero({denominator}))"
-    return F.expr(f"({halves} + if({halves} < 0, -1, 1)) div 2 / {unit}")
+    return f"({halves} + if({halves} < 0, -1, 1)) div 2 / {unit}"
+
+
+def percent_sql(part: str, whole: str, digits: int = 2) -> str:
+    """One count as a percentage of another, rounded in the same way."""
+    return rounded_ratio_sql(f"100L * ({part})", whole, digits)
+
+
+def rounded_ratio(numerator: str, denominator: str, digits: int = 2) -> Column:
+    return F.expr(rounded_ratio_sql(numerator, denominator, digits))
 
 
 def percent(part: str, whole: str, digits: int = 2) -> Column:
-    """One count as a percentage of another, as `rounded_ratio`."""
-    return rounded_ratio(f"100L * ({part})", whole, digits)
+    return F.expr(percent_sql(part, whole, digits))
 
 
-def reaches(part: str, whole: str, share_pct: int) -> Column:
+def reaches(part: str, whole: str, share_pct: float) -> Column:
     """Whether one count is at least a percentage of another, before any rounding."""
-    return F.expr(f"100L * ({part}) >= {share_pct:d}L * ({whole})")
+    share = _share(share_pct)
+    return F.expr(part).cast(WIDE_INTEGER) * share.denominator >= F.expr(whole).cast(WIDE_INTEGER) * share.numerator
 
 
-def deviates(ratio: tuple[Column, Column], usual: tuple[Column, Column], tolerance_pct: int) -> Column:
+def deviates(ratio: tuple[Column, Column], usual: tuple[Column, Column], tolerance_pct: float) -> Column:
     """Whether a ratio is off its usual value by more than a percentage of the latter; false without a usual value.
 
     Both are given as (numerator, denominator) counts and cross-multiplied, so a ratio right on the limit is judged
@@ -66,4 +77,10 @@ def deviates(ratio: tuple[Column, Column], usual: tuple[Column, Column], toleran
     """
     actual = ratio[0].cast(WIDE_INTEGER) * usual[1]
     expected = usual[0].cast(WIDE_INTEGER) * ratio[1]
-    return F.coalesce(F.abs(actual - expected) * 100 > expected * tolerance_pct, F.lit(False))
+    tolerance = _share(tolerance_pct)
+    return F.coalesce(F.abs(actual - expected) * tolerance.denominator > expected * tolerance.numerator, F.lit(False))
+
+
+def _share(pct: float) -> Fraction:
+    """A percentage with up to six decimals as an exact fraction of one."""
+    return Fraction(round(pct * MICROS), 100 * MICROS)

@@ -13,10 +13,14 @@ def is_integer(column: str) -> Column:
     return F.expr(f"{column} RLIKE r'{INTEGER_PATTERN}' AND try_cast({column} AS bigint) IS NOT NULL")
 
 
-def plain_integer(column: str) -> Column:
+def plain_integer_sql(column: str) -> str:
     """The integer whose decimal form is exactly this text; null for '007', '+7' and anything else."""
     number = f"try_cast({column} AS bigint)"
-    return F.expr(f"if(string({number}) = {column}, {number}, NULL)")
+    return f"if(string({number}) = {column}, {number}, NULL)"
+
+
+def plain_integer(column: str) -> Column:
+    return F.expr(plain_integer_sql(column))
 
 
 def parse_amount(column: str) -> Column:

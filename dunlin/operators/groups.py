@@ -10,12 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dunlin.operators.joins import VALID_UNTIL, as_of_terms, join_on, lookup_join
+from dunlin.operators.joins import join_on, lookup_join, narrow_to
 from dunlin.operators.ranking import Ordering
 from dunlin.operators.sizing import crowded_group_rows, shuffle_partitions
+from dunlin.operators.sweep import sweep, sweep_in_ranges
 from dunlin.sources.scratch import materialize
 
 # Rows that the size estimate draws from the smallest group that can count as crowded.
@@ -62,11 +63,11 @@ class Groups:
         crowded = None if self.crowded is None else _number_by_ranges(self.crowded, keys, order, name)
         return Groups(self.keys, self.ordinary.withColumn(name, position), crowded)
 
-    def with_running_sum(self, name: str, value: str, order: Ordering) -> Groups:
-        """Add the total of a column over each row and those before it. The order must leave no ties."""
-        so_far = F.sum(value).over(Window.partitionBy(*self.keys).orderBy(*order))
-        crowded = None if self.crowded is None else _sum_by_ranges(self.crowded, self.keys, order, value, name)
-        return Groups(self.keys, self.ordinary.withColumn(name, so_far), crowded)
+    def with_running_sums(self, values: Mapping[str, Column | str], order: Ordering) -> Groups:
+        """Add the total of each value over the row and those before it. The order must leave no ties."""
+        so_far = {name: F.sum(value).over(_up_to_row(self.keys, order)) for name, value in values.items()}
+        crowded = None if self.crowded is None else _sum_by_ranges(self.crowded, self.keys, order, values)
+        return Groups(self.keys, self.ordinary.withColumns(so_far), crowded)
 
     def with_aggregates(self, aggregates: Mapping[str, Column]) -> Groups:
         """Add aggregates of each whole group to all of its rows."""
@@ -83,10 +84,16 @@ class Groups:
         crowded = None if self.crowded is None else lookup_join(self.crowded, lookup, self.keys, how, where)
         return Groups(self.keys, join_on(self.ordinary, lookup, self.keys, how, where), crowded)
 
-    def as_of_join(self, history: DataFrame, day: str, since: str) -> Groups:
-        """`joins.as_of_join` on the group keys."""
-        versions, valid = as_of_terms(history, self.keys, day, since)
-        return self.join(versions, "left", valid).map(lambda rows: rows.drop(VALID_UNTIL))
+    def as_of_join(self, versions: DataFrame, time: str, since: str) -> Groups:
+        """Give each row the latest version of its key that dates from its `time` or before; nulls if there is none.
+
+        `versions` holds at most one row per key and `since`, and too few per key to crowd a task.
+        """
+        keys, crowded = self.keys, None
+        if self.crowded is not None:
+            versions = materialize(versions)
+            crowded = sweep_in_ranges(self.crowded, narrow_to(versions, self.crowded.select(*keys)), keys, time, since)
+        return Groups(keys, sweep(self.ordinary, versions.repartition(*keys), keys, time, since), crowded)
 
 
 def number_rows(
@@ -135,11 +142,17 @@ def _number_by_ranges(rows: DataFrame, keys: list[str], order: Ordering, name: s
     return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 
-def _sum_by_ranges(rows: DataFrame, keys: list[str], order: Ordering, value: str, name: str) -> DataFrame:
-    """As `_number_by_ranges`, for a running sum."""
+def _sum_by_ranges(rows: DataFrame, keys: list[str], order: Ordering, values: Mapping[str, Column | str]) -> DataFrame:
+    """As `_number_by_ranges`, for running sums."""
     placed = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    totals = placed.groupBy(*keys, "_range").agg(F.sum(value).alias("_total"))
-    before = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("_total")
-    shifted = join_on(placed, F.broadcast(totals.withColumn("_before", before)), [*keys, "_range"])
-    in_range = F.sum(value).over(Window.partitionBy(*keys, "_range").orderBy(*order))
-    return shifted.select(*rows.columns, (F.col("_before") + in_range).alias(name))
+    part, ranges = [*keys, "_range"], _up_to_row(keys, ["_range"])
+    totals = placed.groupBy(*part).agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    before = ((F.sum(name).over(ranges) - F.col(name)).alias(f"_before_{name}") for name in values)
+    shifted = join_on(placed.repartition(*part), F.broadcast(totals.select(*part, *before)), part)
+    in_range = _up_to_row(part, order)
+    so_far = ((F.col(f"_before_{name}") + F.sum(value).over(in_range)).alias(name) for name, value in values.items())
+    return shifted.select(*rows.columns, *so_far)
+
+
+def _up_to_row(keys: Sequence[str], order: Ordering) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

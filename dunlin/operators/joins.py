@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dunlin.operators.key_filter import KeyFilter
 from dunlin.operators.sizing import worth_broadcasting
 
-VALID_UNTIL = "_valid_until"
-
 
 def join_on(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", where: Column | None = None
@@ -37,28 +36,10 @@ def lookup_join(
     return join_on(rows, lookup, ["_key_hash", *on], how, where).drop("_key_hash")
 
 
-def as_of_join(rows: DataFrame, history: DataFrame, on: Sequence[str], day: str, since: str) -> DataFrame:
-    """Give each row the latest version of its key that dates from `day` or before; nulls if there is none.
-
-    `history` holds at most one version per key and date `since`, so the calendar bounds the versions of a key.
-    """
-    versions, valid = as_of_terms(history, on, day, since)
-    return lookup_join(rows, versions, on, where=valid).drop(VALID_UNTIL)
-
-
-def as_of_terms(history: DataFrame, on: Sequence[str], day: str, since: str) -> tuple[DataFrame, Column]:
-    """The lookup and condition of an as-of join. Each version ends as the next begins, so at most one matches."""
-    next_begins = f"lead({since}) OVER (PARTITION BY {', '.join(on)} ORDER BY {since})"
-    versions = history.withColumn(VALID_UNTIL, F.expr(next_begins))
-    return versions, F.expr(f"{since} <= {day} AND ({VALID_UNTIL} IS NULL OR {day} < {VALID_UNTIL})")
-
-
-def narrow_to(rows: DataFrame, wanted: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
-    """Drop the rows whose key isn't among the wanted ones, if those are few enough to do it without a shuffle.
+def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop nearly all rows whose key isn't among the wanted ones, without a shuffle and for any number of keys.
 
-    This lets a small batch skip most of a long history. Unwanted rows may remain, so it is only a first cut.
-    `sized_by` may give the batch itself, if it has at least as many rows as there are wanted keys.
+    This lets a batch skip most of a long history. Unwanted keys may remain, so it is only a first cut.
     """
-    if not worth_broadcasting(wanted if sized_by is None else sized_by, rows):
-        return rows
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    keys = wanted.select(*(F.col(name).cast(rows.schema[name].dataType) for name in wanted.columns))
+    return KeyFilter.of(keys).passing(rows, *wanted.columns)

@@ -9,13 +9,19 @@ ACTION = "_action"
 INSERTED, MATCHED, UNTOUCHED = "inserted", "matched", "untouched"
 
 
-def take(*columns: str) -> dict[str, str]:
-    """The update that copies these columns from the incoming row, nulls included."""
-    return {name: f"incoming.{name}" for name in columns}
+def take(*columns: str, when: str = "true") -> dict[str, str]:
+    """The update that copies these columns from the incoming row, nulls included, if a SQL condition holds."""
+    return {name: f"if({when}, incoming.{name}, stored.{name})" for name in columns}
 
 
 def merge_rows(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], update: Mapping[str, str], when: str = "true"
+    stored: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    update: Mapping[str, str],
+    *,
+    corrections: DataFrame | None = None,
+    bucketed_by: Sequence[str] = (),
 ) -> DataFrame:
     """The stored rows after inserting new keys and updating known ones, with what happened to each in `ACTION`.
 
@@ -24,23 +30,26 @@ def merge_rows(
         incoming: Rows with the same columns, one per key.
         keys: Columns that identify a row; never null.
         update: New value of each column that a match changes, as SQL over `stored.*` and `incoming.*`.
-        when: SQL condition over the same; a match that fails it keeps all its values.
+        corrections: Keys, each once, with values that are set after the merge unless they are null.
+        bucketed_by: The keys by which the stored rows are partitioned already. They then stay where they are.
     """
+    corrected = {} if corrections is None else {name: f"_new_{name}" for name in corrections.drop(*keys).columns}
 
     def merged(name: str) -> str:
-        if name in keys:
-            return name
-        on_match = f"WHEN _incoming AND ({when}) THEN {update[name]}" if name in update else ""
-        return f"CASE WHEN _stored IS NULL THEN incoming.{name} {on_match} ELSE stored.{name} END AS {name}"
-
-    left = stored.selectExpr("*", "true AS _stored").alias("stored")
-    right = incoming.selectExpr("*", "true AS _incoming").alias("incoming")
+        on_match = f"WHEN _incoming THEN {update[name]}" if name in update else ""
+        value = f"CASE WHEN _stored IS NULL THEN incoming.{name} {on_match} ELSE stored.{name} END"
+        return f"coalesce({corrected[name]}, {value}) AS {name}" if name in corrected else f"{value} AS {name}"
+
+    def agrees(key: str) -> str:
+        # As an equality, a key beyond the buckets' would make Spark shuffle both sides by all the keys.
+        if bucketed_by and key not in bucketed_by:
+            return f"stored.{key} >= incoming.{key} AND stored.{key} <= incoming.{key}"
+        return f"stored.{key} = incoming.{key}"
+
+    changes = incoming.selectExpr("*", "true AS _incoming")
+    if corrections is not None:
+        changes = changes.join(corrections.withColumnsRenamed(corrected), list(keys), "full")
+    left, same_key = stored.selectExpr("*", "true AS _stored").alias("stored"), " AND ".join(map(agrees, keys))
+    both = left.join(changes.alias("incoming"), F.expr(same_key), "full").filter("_stored OR _incoming")
     action = f"CASE WHEN _stored IS NULL THEN '{INSERTED}' WHEN _incoming THEN '{MATCHED}' ELSE '{UNTOUCHED}' END"
-    return left.join(right, list(keys), "full").selectExpr(*map(merged, stored.columns), f"{action} AS {ACTION}")
-
-
-def correct_rows(rows: DataFrame, corrections: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give rows the non-null values that `corrections`, which has one row per key, holds for them."""
-    new_names = {name: f"_new_{name}" for name in corrections.columns if name not in keys}
-    joined = rows.join(corrections.withColumnsRenamed(new_names), list(keys), "left")
-    return joined.withColumns({name: F.coalesce(new, name) for name, new in new_names.items()}).select(*rows.columns)
+    return both.selectExpr(*map(merged, stored.columns), f"{action} AS {ACTION}")

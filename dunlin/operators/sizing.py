@@ -1,4 +1,4 @@
-"""Sizes that decide on broadcasts and on splitting a group. They affect the speed of a job, never its result."""
+"""Sizes that decide on broadcasts, buckets and splitting. They affect the speed of a job, never its result."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,6 +6,7 @@ from dunlin.sources.files import broadcast_limit, input_bytes
 
 CROWDED_GROUP_ROWS = "spark.dunlin.crowdedGroupRows"
 KEY_FILTER_WORDS = "spark.dunlin.keyFilterWords"
+TABLE_BUCKETS = "spark.dunlin.tableBuckets"
 
 
 def crowded_group_rows(spark: SparkSession) -> int:
@@ -18,6 +19,11 @@ def key_filter_words(spark: SparkSession) -> int:
     return int(spark.conf.get(KEY_FILTER_WORDS, str(2**21)))
 
 
+def table_buckets(spark: SparkSession) -> int:
+    """The buckets a day of a new table. A merge has one task for each, so by default there is one per core."""
+    return int(spark.conf.get(TABLE_BUCKETS, None) or spark.sparkContext.defaultParallelism)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -99,11 +99,15 @@ def homologation_rates(homologated: DataFrame) -> DataFrame:
         {
             "pct_homologacion": percent("homologadas", "total_gestiones"),
             "evaluacion": first_match({"BUENA": good, "PARCIAL": partial}, "REVISAR"),
-            "alerta": ~good,
+            "alerta": poorly_mapped(GOOD_MAPPING_PCT),
         }
     )
 
 
+def poorly_mapped(least_pct: float) -> Column:
+    return ~reaches("homologadas", "total_gestiones", least_pct)
+
+
 def unmapped_values(homologated: DataFrame) -> DataFrame:
     """The outcomes and agent names that the mapping tables lack, with how often and when they occur."""
     outcome_table = first_match({"homologa_bot": F.col("canal_origen") == BOT}, "homologa_humano")
@@ -188,7 +192,7 @@ def weight_scale(calls: DataFrame) -> DataFrame:
     histogram = materialize(weighed.groupBy("canal_origen", "weight_original").count())
     channels = (
         Groups.of(histogram, ["canal_origen"])
-        .with_running_sum("at_most", "count", ["weight_original"])
+        .with_running_sums({"at_most": "count"}, ["weight_original"])
         .with_aggregates({"total": F.sum("count")})
     )
     at_most, total = F.col("at_most"), F.col("total")

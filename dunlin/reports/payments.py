@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from dunlin.functions.dates import Period, month_start
 from dunlin.functions.labels import band, first_match
 from dunlin.functions.numbers import exact_mean, money_sum, percent, rounded_ratio, sums
-from dunlin.operators.joins import as_of_join, lookup_join
+from dunlin.operators.joins import lookup_join
+from dunlin.operators.sweep import sweep
 from dunlin.stages.calls import call_counts
 from dunlin.stages.payments import EFFECTIVENESS_CLASSES, PAYMENT_TYPES, bill_accounts
 
@@ -137,7 +138,7 @@ def channel_return(calls: DataFrame, payments: DataFrame, tariffs: DataFrame) ->
     """
     prices = tariffs.dropna().groupBy("canal_origen", "vigente_desde").agg(F.max("tarifa").alias("tarifa"))
     days = calls.groupBy("fecha_gestion", "canal_origen").agg(*call_counts())
-    priced = as_of_join(days, prices, ["canal_origen"], "fecha_gestion", since="vigente_desde")
+    priced = sweep(days, prices, ["canal_origen"], "fecha_gestion", since="vigente_desde")
     effort = priced.groupBy(month_start("fecha_gestion").alias("mes"), "canal_origen").agg(
         *sums("total_gestiones", "contactos_efectivos", "compromisos"),
         F.expr("sum(if(tarifa IS NULL, total_gestiones, 0)) AS gestiones_sin_tarifa"),

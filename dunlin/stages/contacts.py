@@ -15,6 +15,7 @@ from dunlin.functions.text import plain_integer
 from dunlin.operators.groups import number_rows
 from dunlin.operators.joins import join_on, lookup_join
 from dunlin.operators.sizing import broadcast_if_small
+from dunlin.operators.standings import rank_on_entry
 from dunlin.sources.scratch import materialize
 from dunlin.stages.assignments import NO_DUE_DATE
 from dunlin.stages.calendar import in_force
@@ -234,13 +235,8 @@ def _figures_to_date(days: DataFrame, period: Period) -> DataFrame:
             "_until": F.least(before_next_call, F.last_day("mes"), "fecha_cierre", F.lit(period.last)),
         }
     )
-    standing = ["archivo_cartera", "canal_origen", "weight_mes", "dias_gestionado_canal_mes", "cod_luna"]
-    details = [name for name in ["fecha_gestion", *PORTFOLIO_DEFAULTS, *month_totals()] if name not in standing]
-    evenings = (
-        materialize(running.filter("_from <= _until").select(*standing, *details, "_from", "_until"))
-        .withColumn("_evening", F.explode(F.sequence("_from", "_until")))
-        .select(*standing, "_evening", F.when(F.expr("_evening = fecha_gestion"), F.struct(*details)).alias("_call"))
-    )
-    evening_league = ["_evening", "archivo_cartera", "canal_origen"]
-    ranked = number_rows(evenings, evening_league, league_order(), RANK, sized_by=evenings)
-    return ranked.filter("_call IS NOT NULL").selectExpr(*standing, "_call.*", "weight_mes AS weight_hasta_hoy", RANK)
+    kept = [*CLIENT_DAY, "canal_origen", "mes", *PORTFOLIO_DEFAULTS, *month_totals(), "_from", "_until"]
+    standings = materialize(running.filter("_from <= _until").select(*kept))
+    held = F.dayofmonth("_from"), F.dayofmonth("_until")
+    ranked = rank_on_entry(standings, LEAGUE, league_order(), held, period.days_of_month(), RANK)
+    return ranked.filter("_from = fecha_gestion").selectExpr("* EXCEPT (_from, _until)", "weight_mes weight_hasta_hoy")

@@ -4,15 +4,15 @@ A debt is manageable if its account has been assigned. It is measurable, that is
 results, only in the file of the portfolio's measuring day.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.functions.dates import days_of, utc_day
+from dunlin.functions.dates import Period, days_of, utc_day
 from dunlin.functions.labels import all_present, first_match
 from dunlin.operators.groups import Groups
-from dunlin.operators.joins import as_of_join
 from dunlin.operators.ranking import keep_first
 
 # A debt file is named with this prefix and its day and month (DDMM).
@@ -69,10 +69,10 @@ def account_holders(assignments: DataFrame) -> DataFrame:
     return keep_first(assignments, ["cod_cuenta", "fecha_asignacion"], ["archivo", "cod_luna"])
 
 
-def assess_listings(listings: DataFrame, assignments: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Usable listings with the assignment and flags that the stage would give them, without dropping repeats."""
-    held = as_of_join(listings, _holders(assignments), ["cod_cuenta"], "fecha_deuda", since="fecha_asignacion")
-    return _with_flags(held, calendar)
+def assess_listings(listings: DataFrame, assignments: DataFrame, calendar: DataFrame, period: Period) -> DataFrame:
+    """The usable raw rows dated in a period, repeats included, with the assignment and flags of the stage."""
+    dated = usable_listings(listings).filter(period.holds("fecha_deuda")).withColumn("_as_of", F.col("fecha_deuda"))
+    return _assessed(_accounts(dated, listings), assignments, calendar)
 
 
 def stage_debts(
@@ -93,6 +93,12 @@ def stage_debts(
     return _assessed(debts, assignments, calendar).drop("entregas")
 
 
+def debts_per_load(listings: DataFrame, assignments: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The stage applied to each load day by itself, unnumbered: a debt that is sent again has a row on each."""
+    debts = _by_account(usable_listings(listings), listings, hindsight=True, per=["fecha_proceso"])
+    return _assessed(debts, assignments, calendar)
+
+
 def audited_debts(listings: DataFrame, assignments: DataFrame, calendar: DataFrame) -> DataFrame:
     """`count_deliveries` and the stage in one pass: the rows that have a date are the staged ones, unnumbered."""
     return _assessed(_by_account(complete_listings(listings), listings, hindsight=True), assignments, calendar)
@@ -107,9 +113,12 @@ def _deliveries() -> Column:
     return F.count("*").alias("entregas")
 
 
-def _by_account(dated: DataFrame, listings: DataFrame, hindsight: bool) -> Groups:
-    accounts = Groups.of(dated, ["cod_cuenta"], sized_by=listings.filter("cod_cuenta IS NOT NULL"))
-    return accounts.map(partial(_fold_versions, hindsight=hindsight))
+def _accounts(dated: DataFrame, listings: DataFrame) -> Groups:
+    return Groups.of(dated, ["cod_cuenta"], sized_by=listings.filter("cod_cuenta IS NOT NULL"))
+
+
+def _by_account(dated: DataFrame, listings: DataFrame, hindsight: bool, per: Sequence[str] = ()) -> Groups:
+    return _accounts(dated, listings).map(partial(_fold_versions, hindsight=hindsight, per=per))
 
 
 def _assessed(debts: Groups, assignments: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -117,9 +126,9 @@ def _assessed(debts: Groups, assignments: DataFrame, calendar: DataFrame) -> Dat
     return _with_flags(held.rows.drop("_as_of"), calendar)
 
 
-def _fold_versions(listings: DataFrame, hindsight: bool) -> DataFrame:
+def _fold_versions(listings: DataFrame, hindsight: bool, per: Sequence[str]) -> DataFrame:
     first_day_latest = F.expr("max_by(creado_el, struct(-unix_date(fecha_proceso), creado_el)) AS first_day_latest")
-    versions = listings.groupBy(*DEBT_KEY).agg(latest_version().alias("latest"), first_day_latest, _deliveries())
+    versions = listings.groupBy(*DEBT_KEY, *per).agg(latest_version().alias("latest"), first_day_latest, _deliveries())
     loaded = "latest.creado_el" if hindsight else "first_day_latest"
     return versions.select(
         *DEBT_KEY,

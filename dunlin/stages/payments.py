@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import utc_day
 from dunlin.functions.labels import all_present, first_match
 from dunlin.functions.numbers import money_sum
 from dunlin.functions.text import plain_integer
-from dunlin.operators.joins import as_of_join, join_on, lookup_join, narrow_to
+from dunlin.operators.groups import Groups
+from dunlin.operators.joins import lookup_join, narrow_to
 from dunlin.operators.ranking import keep_first
+from dunlin.operators.sweep import sweep
+from dunlin.sources.scratch import materialize
 from dunlin.stages.calls import CLIENT_DAY
 from dunlin.stages.debts import account_holders
 
@@ -46,9 +49,10 @@ def bill_accounts(debts: DataFrame) -> DataFrame:
 
 
 def bill_claims(debts: DataFrame, assignments: DataFrame, *, hindsight: bool = True) -> DataFrame:
-    """The assignments that can claim a bill's payments from day `vigente_desde` on; one per bill and such day.
+    """The assignments that take over a bill's payments from day `vigente_desde` on; one per bill and such day.
 
-    A claim begins when the portfolio opens. Without hindsight it also waits until the bill has been loaded.
+    A claim begins when the portfolio opens, and the most recently opened one goes first. Without hindsight a claim also
+    waits until the bill has been loaded.
     """
     holders = account_holders(assignments).selectExpr(
         "cod_luna",
@@ -63,20 +67,22 @@ def bill_claims(debts: DataFrame, assignments: DataFrame, *, hindsight: bool = T
     begins = F.col("fecha_ultima_asignacion") if hindsight else F.greatest("fecha_ultima_asignacion", "primera_carga")
     claims = lookup_join(bill_accounts(debts), holders, ["cod_cuenta"], "inner")
     claims = claims.select("nro_documento", begins.alias("vigente_desde"), *holders.columns)
-    return keep_first(claims, ["nro_documento", "vigente_desde"], _claim_order())
-
-
-def _claim_order() -> list[Column | str]:
-    return [F.desc("fecha_ultima_asignacion"), "id_archivo_asignacion", "cod_luna", "cod_cuenta"]
+    precedence = F.expr("struct(-unix_date(fecha_ultima_asignacion), id_archivo_asignacion, cod_luna, cod_cuenta)")
+    claims = keep_first(claims, ["nro_documento", "vigente_desde"], [precedence])
+    if hindsight:
+        return claims
+    # A claim that had to wait for its bill may begin after one that goes before it, and then never counts.
+    strongest = F.min(precedence).over(Window.partitionBy("nro_documento").orderBy("vigente_desde"))
+    return claims.withColumn("_counts", precedence == strongest).filter("_counts").drop("_counts")
 
 
 def trace_payments(payments: DataFrame, claims: DataFrame) -> DataFrame:
-    """Give each daily payment the most recent assignment that claims it, and drop those that none claims.
+    """Give each daily payment the claim on its bill that began last, and drop those that none claims yet.
 
     Both sides have at most one row per bill and day, so no bill makes a large group.
     """
-    claimed = join_on(payments, claims, ["nro_documento"], "inner", F.expr("vigente_desde <= fecha_pago"))
-    return keep_first(claimed, PAYMENT_KEY, _claim_order()).drop("vigente_desde")
+    claimed = sweep(payments, claims, ["nro_documento"], "fecha_pago", since="vigente_desde")
+    return claimed.filter("vigente_desde IS NOT NULL").drop("vigente_desde")
 
 
 def payer_ids(payments: DataFrame) -> DataFrame:
@@ -92,7 +98,7 @@ class CallHistory:
     simultaneous_order: list[str]
 
     def of_payers(self, payments: DataFrame) -> CallHistory:
-        """Leave out the clients that made none of these traced payments, if that is cheap."""
+        """Leave out nearly all clients that made none of these traced payments."""
         return replace(self, calls=narrow_to(self.calls, payer_ids(payments)))
 
     def last_per(self, keys: list[str]) -> DataFrame:
@@ -108,7 +114,10 @@ class CallHistory:
 
 
 def attribute_payments(payments: DataFrame, last_calls: DataFrame) -> DataFrame:
-    """Attribute each traced payment to its client's latest call up to that day, of `last_per_day`, and score it."""
+    """Attribute each traced payment to its client's latest call up to that day, of `last_per_day`, and score it.
+
+    The payments are read twice, first to find the clients that have too many for one task.
+    """
     history = last_calls.withColumnsRenamed(
         {
             "cod_luna": "_client",
@@ -118,12 +127,18 @@ def attribute_payments(payments: DataFrame, last_calls: DataFrame) -> DataFrame:
             "es_compromiso": "es_pago_con_pdp",
         }
     )
-    payers = payments.withColumn("_client", plain_integer("cod_luna"))
-    attributed = as_of_join(payers, history, ["_client"], "fecha_pago", since="fecha_gestion_atribuida")
+    payers = Groups.of(payments.withColumn("_client", plain_integer("cod_luna")), ["_client"])
+    attributed = payers.as_of_join(history, "fecha_pago", since="fecha_gestion_atribuida").rows
     defaults = {"canal_atribuido": NO_PRIOR_CONTACT, "operador_atribuido": NO_PRIOR_CONTACT, "es_pago_con_pdp": False}
     return score_payments(attributed.drop("_client").fillna(defaults))
 
 
+def stage_payments(received: DataFrame, claims: DataFrame, history: CallHistory) -> DataFrame:
+    """The rows of the staged table: daily payments traced, attributed and scored. Only payers' calls are shuffled."""
+    traced = materialize(trace_payments(received, claims))
+    return attribute_payments(traced, history.of_payers(traced).last_per_day())
+
+
 def score_payments(payments: DataFrame) -> DataFrame:
     """Rate how much of each payment is owed to its attributed call.
 

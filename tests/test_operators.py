@@ -1,5 +1,5 @@
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import Window
@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from dunlin.operators.components import connected_components
 from dunlin.operators.groups import Groups
-from dunlin.operators.joins import as_of_join, lookup_join, narrow_to
+from dunlin.operators.joins import lookup_join, narrow_to
+from dunlin.operators.key_filter import KeyFilter
 from dunlin.operators.merge import ACTION, merge_rows, take
 from dunlin.operators.ranking import keep_first
-from dunlin.operators.sizing import CROWDED_GROUP_ROWS
-from tests.feeds import feb
+from dunlin.operators.sizing import CROWDED_GROUP_ROWS, KEY_FILTER_WORDS
+from dunlin.operators.standings import rank_on_entry
 from tests.support import assert_same_rows, executed_plan
 
 
@@ -38,7 +39,7 @@ def test_crowded_groups_get_the_results_of_a_window(skewed, probing):
 def test_running_sums_of_crowded_groups_continue_across_ranges(skewed, probing):
     rows = skewed.withColumn("value", F.expr("id % 11 - 3"))
     expected = rows.withColumn("so_far", F.sum("value").over(Window.partitionBy("key").orderBy(F.desc("id"))))
-    assert_same_rows(Groups.of(rows, ["key"]).with_running_sum("so_far", "value", [F.desc("id")]).rows, expected)
+    assert_same_rows(Groups.of(rows, ["key"]).with_running_sums({"so_far": "value"}, [F.desc("id")]).rows, expected)
 
 
 def test_identical_rows_of_a_crowded_group_are_shared_among_tasks(skewed, probing):
@@ -62,7 +63,37 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed, configure):
     assert "BroadcastHashJoin" in executed_plan(lookup_join(skewed, lookup, ["key"]))
     configure({"spark.sql.autoBroadcastJoinThreshold": 100})
     assert "Broadcast" not in executed_plan(lookup_join(skewed, lookup, ["key"]))
-    assert narrow_to(skewed, lookup.select("key")) is skewed
+
+
+def test_a_key_filter_of_bounded_size_narrows_rows_without_a_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, KEY_FILTER_WORDS: 1250})
+    rows, wanted = spark.range(200_000).toDF("key"), spark.range(0, 200_000, 20).selectExpr("int(id) AS key")
+    narrowed = narrow_to(rows.withColumn("payload", F.rand()), wanted)
+    passed = {key for key, _ in narrowed.collect()}
+    assert passed >= set(range(0, 200_000, 20)) and len(passed) < 10_000 + 0.04 * 190_000
+    assert KeyFilter.of(wanted).words.count() <= 1250
+    assert "BroadcastHashJoin" in executed_plan(narrowed) and "hashpartitioning(key" not in executed_plan(narrowed)
+    assert narrow_to(rows, wanted.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("crowded_rows", [100, 10**9], ids=["in ranges", "in one task"])
+def test_standings_are_ranked_among_those_that_hold_on_their_first_day(spark, configure, probing, crowded_rows):
+    configure({CROWDED_GROUP_ROWS: crowded_rows})
+    draw, rows = random.Random(4), []
+    for member in range(400):
+        days = sorted(draw.sample(range(3, 32), draw.randint(1, 6)))
+        for since, until in zip(days, [day - 1 for day in days[1:]] + [31]):
+            rows.append((min(member % 9, 2), member, draw.randrange(20), since, until))
+    standings = spark.createDataFrame(rows, "league int, member int, points int, since int, until int")
+    order, held = [F.desc("points"), "member", "since"], (F.col("since"), F.col("until"))
+    ranked = rank_on_entry(standings, ["league"], order, held, range(3, 32), "rank")
+
+    def rank(league, member, points, day, _):
+        rivals = [(-other[2], other[1]) for other in rows if other[0] == league and other[3] <= day <= other[4]]
+        return sorted(rivals).index((-points, member)) + 1
+
+    assert sorted(ranked.collect()) == sorted((*row, rank(*row)) for row in rows)
+    assert "Generate" not in executed_plan(ranked)
 
 
 def test_a_shuffled_lookup_has_its_hot_key_split(spark, skewed, configure):
@@ -80,20 +111,11 @@ def test_a_shuffled_lookup_has_its_hot_key_split(spark, skewed, configure):
     assert "skew=true" in executed_plan(joined)
 
 
-def test_as_of_join_takes_the_latest_version_up_to_the_day(spark):
-    versions = [(1, feb(5), "a"), (1, feb(9), "b"), (2, feb(1), "c")]
-    history = spark.createDataFrame(versions, "key int, since date, v string")
-    days = [(1, feb(4)), (1, feb(5)), (1, feb(8)), (1, feb(9)), (1, feb(28)), (3, feb(9)), (None, feb(9))]
-    joined = as_of_join(spark.createDataFrame(days, "key int, day date"), history, ["key"], "day", "since")
-    expected = zip(days, [None, "a", "a", "b", "b", None, None])
-    assert Counter(((row.key, row.day), row.v) for row in joined.collect()) == Counter(expected)
-
-
 def test_merge_updates_only_the_named_columns(spark):
     schema = "key int, amount int, note string"
     stored = spark.createDataFrame([(1, 10, "old"), (2, 20, "old"), (3, 30, "locked")], schema)
     incoming = spark.createDataFrame([(2, None, "new"), (3, 31, "new"), (4, 40, "new")], schema)
-    merged = merge_rows(stored, incoming, ["key"], take("amount"), when="stored.note <> 'locked'")
+    merged = merge_rows(stored, incoming, ["key"], take("amount", when="stored.note <> 'locked'"))
     assert merged.select("key", "amount", "note", ACTION).orderBy("key").collect() == [
         (1, 10, "old", "untouched"),
         (2, None, "old", "matched"),

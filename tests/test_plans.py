@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from dunlin.functions.dates import Period
@@ -11,9 +12,10 @@ from dunlin.reports.calls import channel_daily, operator_ranking
 from dunlin.reports.debts import daily_dashboard
 from dunlin.reports.kpi import dashboard_days
 from dunlin.settings import DEFAULTS
+from dunlin.sources import scratch
 from dunlin.stages.contacts import stage_contacts
 from dunlin.stages.debts import stage_debts
-from tests.feeds import feb
+from tests.feeds import MESSY_DAYS, feb
 from tests.support import plan_of
 
 
@@ -48,6 +50,23 @@ def test_calls_are_shuffled_once(facts, hindsight):
     assert shuffles_carrying("timestamp_gestion", contacts) == 1
 
 
+def test_as_of_joins_compare_no_ranges(facts):
+    for stage in (facts.debts, facts.traced_payments, facts.payments):
+        assert not re.search("Join condition: .* [<>]=? ", plan_of(stage, "formatted"))
+
+
+def test_month_to_date_ranks_copy_no_client_to_other_days(facts):
+    contacts = stage_contacts(facts.calls, facts.cases, facts.debts.limit(0), hindsight=False)
+    assert "explode(sequence" not in plan_of(contacts, "formatted")
+
+
+def test_a_day_of_the_quality_gate_writes_out_no_history(facts, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "scratch_root", lambda spark: str(tmp_path))
+    check_all(facts, Period.day(MESSY_DAYS[0]))
+    copied = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert 0 < copied < facts.calls.count() / 3
+
+
 def test_a_day_of_calls_is_picked_at_the_scan_and_notes_stay_unread(facts):
     plan = plan_of(channel_daily(facts.calls_in(Period.day(feb(17)))), "formatted")
     assert plan.count("LessThanOrEqual(fecha_hora") == 2
@@ -71,4 +90,4 @@ def test_crowded_calls_are_not_read_again_once_they_are_totalled_and_parted(fact
 def test_a_period_of_debts_or_payments_is_picked_at_the_scan(facts):
     week = Period(feb(21), feb(28))
     assert "GreaterThanOrEqual(creado_el" in plan_of(facts.debts_loaded_in(week), "formatted")
-    assert "GreaterThanOrEqual(fecha_pago" in plan_of(facts.payments_in(week), "formatted")
+    assert "GreaterThanOrEqual(fecha_pago" in plan_of(facts.received_payments_in(week), "formatted")
