@@ -7,32 +7,62 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as an absolute one, with its file system."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of a folder's entries on any Hadoop file system; none if the folder doesn't exist."""
     file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+    # Every call into the JVM is a round trip, so the listing leaves it as one text, "{folder/a,folder/b}".
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return f",{listed[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:] if len(paths) else []
+
+
+def modification_times(spark: SparkSession, folder: str) -> dict[str, float]:
+    """When each of a folder's entries last changed, in seconds on the file system's clock."""
+    file_system, path = _locate(spark, folder)
+    return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in file_system.listStatus(path)}
 
 
-class TemporaryFolder:
-    """A newly created folder that is removed on `close()`, or else when the application ends."""
+class _Temporary:
+    """Something newly created under a unique name, and removed on `close()` or else when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        self.location = f"{parent}/{purpose}-{uuid4().hex}"
+        self.name = f"{purpose}-{uuid4().hex}"
+        self.location = f"{parent}/{self.name}"
         self._file_system, self._path = _locate(spark, self.location)
-        self._file_system.mkdirs(self._path)
+        self.touch()
         self._file_system.deleteOnExit(self._path)
 
+    def touch(self) -> None:
+        raise NotImplementedError
+
     def close(self) -> None:
         self._file_system.cancelDeleteOnExit(self._path)
         self._file_system.delete(self._path, True)
 
 
+class TemporaryFolder(_Temporary):
+    def touch(self) -> None:
+        self._file_system.mkdirs(self._path)
+
+
+class TemporaryFile(_Temporary):
+    def touch(self) -> None:
+        """Write the empty file again. Unlike setting its time, this works on object stores too."""
+        self._file_system.create(self._path, True).close()
+
+
 def publish_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Add a small new file. It is written under a name that Spark ignores, so readers never see a part of it."""
     (file_system, draft), (_, final) = _locate(spark, f"{folder}/_{uuid4().hex}"), _locate(spark, f"{folder}/{name}")

@@ -2,7 +2,8 @@
 
 import tempfile
 from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from dunlin.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder. Only a single-machine session may fall back on a temporary folder."""
@@ -32,9 +35,21 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once and continue from the written copy.
 
-    This cuts the lineage like `checkpoint()`, but the copy is columnar and Spark knows its size.
+    This cuts the lineage like `checkpoint()`, but the copy is columnar and Spark knows its size. It lasts as long as
+    the `scratch_scope` around the call, or else the application.
     """
-    return _copy_to(new_scratch_folder(rows.sparkSession, "rows"), rows, partition_by)
+    folder = TemporaryFolder(rows.sparkSession, scratch_root(rows.sparkSession), "rows")
+    if scope := _scope.get():
+        scope.callback(folder.close)
+    return _copy_to(folder.location, rows, partition_by)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """A unit of work, such as a load or a stream's batch, whose copies are removed when it ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 @contextmanager

@@ -1,15 +1,23 @@
-"""Monthly summaries that spare a job from reading the whole history of a table."""
+"""Summaries that spare a job from reading the whole history of a table.
+
+Each stored part bears a mark of the files that it was made from. Every write gives files new names, so a reader sees
+which parts are outdated and summarises just those afresh. A summary is therefore right whether or not anyone keeps it
+in step, and reading one writes nothing. Loads call `renew` so that later readers find it stored.
+"""
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dunlin.functions.dates import EVERYTHING, Period, month_start
 from dunlin.sources.files import list_names, publish_file
+from dunlin.sources.lease import WriterConflict
 from dunlin.sources.table import Table, TableSpec
 
 
@@ -17,8 +25,7 @@ from dunlin.sources.table import Table, TableSpec
 class MonthlySummary:
     """What `summarise` makes of a table's rows, which it gets with their month `mes` and must group by it.
 
-    Each stored month bears a mark of the files that it was made from. Every write gives files new names, so a reader
-    sees which months are outdated and renews just those. No load has to keep a summary in step.
+    It may be large, so each month's mark is an empty file beside its rows.
     """
 
     name: str
@@ -27,19 +34,81 @@ class MonthlySummary:
 
     def of(self, source: Table, period: Period = EVERYTHING) -> DataFrame:
         """The summaries of the months that the period touches."""
-        spark, spec = source.spark, TableSpec(f"{source.spec.name}_{self.name}", f"{self.columns}, mes date", "mes")
-        stored, days = Table(spark, source.root, spec), defaultdict(list)
-        for day in source.days(period.whole_months()):
-            days[day.replace(day=1)].append(day)
-        marks = {month: _mark(source, own_days) for month, own_days in days.items()}
-        if outdated := [month for month, mark in marks.items() if mark not in list_names(spark, stored.folder(month))]:
-            rows = source.read_days(day for month in outdated for day in days[month])
-            stored.rewrite(self.summarise(rows.withColumn("mes", month_start(source.spec.partition))), outdated)
-            for month in outdated:
-                publish_file(spark, stored.folder(month), marks[month], b"")
-        return stored.read_days(days)
-
-
-def _mark(source: Table, days: list[date]) -> str:
-    files = sorted(f"{day}/{name}" for day in days for name in list_names(source.spark, source.folder(day)))
-    return f"_from-{sha256(' '.join(files).encode()).hexdigest()}"
+        current, outdated = self._months(source, period)
+        stored = self._table(source).read_days(current)
+        return stored.union(self._afresh(source, outdated).to(stored.schema)) if outdated else stored
+
+    def renew(self, source: Table, period: Period = EVERYTHING) -> None:
+        """Store the outdated ones among those months, unless another job is just doing so."""
+        stored, (_, outdated) = self._table(source), self._months(source, period)
+        if outdated:
+            with suppress(WriterConflict), stored.writing():
+                stored.rewrite(self._afresh(source, outdated), outdated)
+                for month, mark in outdated.items():
+                    publish_file(source.spark, stored.folder(month), mark, b"")
+
+    def _table(self, source: Table) -> Table:
+        return _beside(source, self.name, self.columns)
+
+    def _months(self, source: Table, period: Period) -> tuple[list[date], dict[date, str]]:
+        """The months whose stored summary is current, and the others with the mark that theirs should have."""
+        stored, files = self._table(source), defaultdict(list)
+        for day, names in source.files(period.whole_months()).items():
+            files[day.replace(day=1)] += (f"{day}/{name}" for name in names)
+        marks = {month: f"_from-{_digest(names)}" for month, names in files.items()}
+        current = [month for month, mark in marks.items() if mark in list_names(source.spark, stored.folder(month))]
+        return current, {month: mark for month, mark in marks.items() if month not in current}
+
+    def _afresh(self, source: Table, months: Iterable[date]) -> DataFrame:
+        rows = source.read_days(day for day in source.days() if day.replace(day=1) in months)
+        return self.summarise(rows.withColumn("mes", month_start(source.spec.partition)))
+
+
+@dataclass(frozen=True)
+class DailySummary:
+    """A few rows that `summarise` makes of each of a table's days, which it gets as `dia` and must group by.
+
+    The rows bear their day's mark themselves, so that both are committed together. The `recipe` enters the mark:
+    when it changes, all days are outdated.
+    """
+
+    name: str
+    columns: str
+    summarise: Callable[[DataFrame], DataFrame]
+    recipe: str = ""
+
+    def of(self, source: Table, period: Period = EVERYTHING) -> DataFrame:
+        """The summaries of a period's days."""
+        return self._up_to_date(source, period)[0].drop("marca", "mes")
+
+    def renew(self, source: Table) -> None:
+        """Store those of the outdated days, unless another job is just doing so."""
+        stored = self._table(source)
+        with suppress(WriterConflict), stored.writing():
+            rows, outdated = self._up_to_date(source, EVERYTHING)
+            if months := sorted({day.replace(day=1) for day in outdated}):
+                stored.rewrite(rows.filter(F.col("mes").isin(months)), months)
+
+    def _table(self, source: Table) -> Table:
+        return _beside(source, self.name, f"dia date, marca string, {self.columns}")
+
+    def _up_to_date(self, source: Table, period: Period) -> tuple[DataFrame, list[date]]:
+        """The marked summaries of a period, and the days for which they aren't the stored ones."""
+        marks = {day: f"{day} {_digest([self.recipe, *names])}" for day, names in source.files(period).items()}
+        stored = self._table(source).read(period.whole_months())
+        known = {mark for (mark,) in stored.select("marca").collect()}
+        current = stored.filter(F.col("marca").isin(sorted(known.intersection(marks.values()))))
+        if not (outdated := [day for day, mark in marks.items() if mark not in known]):
+            return current, []
+        mark_of = ", ".join(f"DATE '{day}', '{marks[day]}'" for day in outdated)
+        fresh = self.summarise(source.read_days(outdated).withColumn("dia", F.col(source.spec.partition)))
+        marked = fresh.withColumns({"marca": F.expr(f"map({mark_of})[dia]"), "mes": month_start("dia")})
+        return current.unionByName(marked), outdated
+
+
+def _beside(source: Table, name: str, columns: str) -> Table:
+    return Table(source.spark, source.root, TableSpec(f"{source.spec.name}_{name}", f"{columns}, mes date", "mes"))
+
+
+def _digest(parts: Iterable[str]) -> str:
+    return sha256(" ".join(sorted(parts)).encode()).hexdigest()

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 from io import BytesIO
@@ -17,8 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dunlin.functions.dates import EVERYTHING, Period
-from dunlin.operators.merge import ACTION, INSERTED, MATCHED, UNTOUCHED, correct_rows, merge_rows, take
+from dunlin.operators.merge import ACTION, INSERTED, MATCHED, UNTOUCHED, merge_rows, take
 from dunlin.sources.files import list_names, publish_file
+from dunlin.sources.lease import sole_writer
 from dunlin.sources.scratch import materialized
 
 _DELETED = "deleted"
@@ -36,6 +39,7 @@ class TableSpec:
         dated_by: If the partition column is no key, the key that decides its value.
         insert_only: Columns that a merge leaves alone unless told otherwise, such as the time of the first load.
         incidental: Columns that are kept for other jobs, and are no result of the stage that loads the table.
+        clustered_by: Columns that rows are looked up by. A table that has any is a `BucketedTable`.
     """
 
     name: str
@@ -45,15 +49,21 @@ class TableSpec:
     dated_by: str | None = None
     insert_only: tuple[str, ...] = ()
     incidental: tuple[str, ...] = ()
+    clustered_by: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
 class Changes:
-    """What a write did. A matched row counts as updated even if no value changed."""
+    """What a write did. A matched row counts as updated even if no value changed.
+
+    Attributes:
+        summary: The business figures, a few rows a day, that the job reports about what it wrote.
+    """
 
     inserted: int = 0
     updated: int = 0
     deleted: int = 0
+    summary: Sequence[Mapping[str, object]] = field(default=(), compare=False)
 
     @property
     def processed(self) -> int:
@@ -61,7 +71,7 @@ class Changes:
 
 
 class Table:
-    """A Parquet table with one folder per day, for one writer at a time.
+    """A Parquet table with one folder per day. A write is refused while another writer holds the table.
 
     Writes use Spark's dynamic partition overwrite: only the days concerned are read and rewritten, and the new
     files take the place of the old ones after every task has succeeded. A job that fails leaves the table as it was.
@@ -87,6 +97,18 @@ class Table:
         """The rows of a period; files of other days aren't even listed. A table never written to is empty."""
         return self.read_days(self.days(period))
 
+    def files(self, period: Period = EVERYTHING) -> dict[date, list[str]]:
+        """The names of the data files of each day that has any."""
+        names = defaultdict(list)
+        for file in self.read(period).inputFiles():
+            *_, folder, name = file.split("/")
+            names[date.fromisoformat(folder.partition("=")[2])].append(name)
+        return dict(names)
+
+    def writing(self) -> AbstractContextManager[None]:
+        """Hold the table across several writes, or from before a job reads what it is going to change."""
+        return sole_writer(self.spark, self.root, self.spec.name)
+
     def append_row(self, row: Mapping[str, object]) -> None:
         """Add one row as a file of its own. No job runs, so this works without executors and next to other writers."""
         values, content = pa.Table.from_pylist([row], to_arrow_schema(self.schema)), BytesIO()
@@ -98,7 +120,6 @@ class Table:
         batch: DataFrame,
         *,
         update: Mapping[str, str] | None = None,
-        when: str = "true",
         within: Period | None = None,
         restating: Column | None = None,
         corrections: DataFrame | None = None,
@@ -108,7 +129,6 @@ class Table:
         Args:
             batch: Rows with all columns of the table, at most one per key.
             update: New values of matched rows, as for `merge_rows`. By default all that the batch has.
-            when: Condition under which a matched row is updated, as for `merge_rows`.
             within: A period that holds the batch and all rows that it matches. It spares a pass to find their days.
             restating: The stored rows of that period for which the batch is complete. Those that it lacks are deleted.
             corrections: Keys with values that are set after the merge, in the same write, without counting as updates.
@@ -117,28 +137,26 @@ class Table:
             update = take(*(name for name in self.schema.names if name not in self.spec.keys + self.spec.insert_only))
 
         def merge_into(days: list[date], incoming: DataFrame) -> Changes:
-            if days:
-                merged = merge_rows(self.read_days(days), incoming, self.spec.keys, update, when)
-            else:
-                merged = incoming.withColumn(ACTION, F.lit(INSERTED))
-            if corrections is not None:
-                merged = correct_rows(merged, corrections, self.spec.keys)
+            stored, buckets = self._for_merge(days) if days else (self.empty(), [])
+            merged = merge_rows(stored, incoming, self.spec.keys, update, corrections=corrections, bucketed_by=buckets)
             if restating is not None:
                 is_gone = restating & (F.col(ACTION) == UNTOUCHED)
                 merged = merged.withColumn(ACTION, F.when(is_gone, _DELETED).otherwise(F.col(ACTION)))
-            return self._overwrite(self._grouped_by_day(merged, period), days)
+            return self._overwrite(merged if buckets else self._grouped_by_day(merged, period), days)
 
         period, batch = within or EVERYTHING, self._conform(batch)
-        stored_days = self.days(period)
-        if within or not stored_days:
-            return merge_into(stored_days, batch)
-        with materialized(batch) as copy:
-            changes = copy if corrections is None else copy.unionByName(corrections, allowMissingColumns=True)
-            return merge_into(self._days_touched(changes, stored_days), copy)
+        with self.writing():
+            stored_days = self.days(period)
+            if within or not stored_days:
+                return merge_into(stored_days, batch)
+            with materialized(batch) as copy:
+                changes = copy if corrections is None else copy.unionByName(corrections, allowMissingColumns=True)
+                return merge_into(self._days_touched(changes, stored_days), copy)
 
     def rewrite(self, rows: DataFrame, days: Iterable[date]) -> Changes:
         """Make the rows all that these days hold."""
-        return self._overwrite(self._grouped_by_day(rows.withColumn(ACTION, F.lit(INSERTED)), EVERYTHING), days)
+        with self.writing():
+            return self._overwrite(self._grouped_by_day(rows.withColumn(ACTION, F.lit(INSERTED)), EVERYTHING), days)
 
     def replace(self, rows: DataFrame, period: Period = EVERYTHING, where: Column | None = None) -> Changes:
         """Delete a period's rows, or those that meet a condition, and put `rows` of that period in their place."""
@@ -146,11 +164,12 @@ class Table:
         outdated = F.lit(True) if where is None else where.eqNullSafe(True)
         result = self._conform(rows).filter(period.holds(partition)).withColumn(ACTION, F.lit(INSERTED))
         deleted = {}
-        if days := self.days(period):
-            stored = self.read_days(days)
-            deleted = dict(stored.filter(outdated).groupBy(partition).count().collect())
-            result = result.unionByName(stored.filter(~outdated), allowMissingColumns=True)
-        written = self._overwrite(self._grouped_by_day(result, period), deleted)
+        with self.writing():
+            if days := self.days(period):
+                stored = self.read_days(days)
+                deleted = dict(stored.filter(outdated).groupBy(partition).count().collect())
+                result = result.unionByName(stored.filter(~outdated), allowMissingColumns=True)
+            written = self._overwrite(self._grouped_by_day(result, period), deleted)
         return Changes(inserted=written.inserted, deleted=sum(deleted.values()))
 
     def delete(self, period: Period, where: Column | None = None) -> Changes:
@@ -182,6 +201,10 @@ class Table:
             touched = touched.union(stored.join(batch.select(dated_by).distinct(), dated_by).select(partition))
         return sorted({day for (day,) in touched.distinct().collect()}.intersection(days))
 
+    def _for_merge(self, days: list[date]) -> tuple[DataFrame, list[str]]:
+        """The rows of some days, and the keys by which they are bucketed, if they are."""
+        return self.read_days(days), []
+
     def _grouped_by_day(self, rows: DataFrame, period: Period) -> DataFrame:
         """Keep each task from writing a small file for every day. A large day is still shared among many tasks."""
         if period.is_one_day:
@@ -200,10 +223,18 @@ class Table:
             F.count_if(~stays).alias("deleted"),
             F.collect_set(F.when(stays, F.col(partition))).cast("array<string>").alias("days"),
         ).filter(stays)
-        writer = self._conform(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(partition).parquet(self.path)
-        written = observation.get
-        # A dynamic overwrite passes over days that are left without rows, so those are given an empty file.
-        for day in set(outdated_days) - set(map(date.fromisoformat, written["days"])):
-            self.empty().drop(partition).write.mode("overwrite").parquet(self.folder(day))
+        # Entered once more, to find out whether the hold on the table has lapsed during a long preparation.
+        with self.writing():
+            self._write(self._conform(rows))
+            written = observation.get
+            # A dynamic overwrite passes over the days that are left without rows.
+            for day in set(outdated_days) - set(map(date.fromisoformat, written["days"])):
+                self._clear(day)
         return Changes(written["inserted"], written["updated"], written["deleted"])
+
+    def _write(self, rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.spec.partition).parquet(self.path)
+
+    def _clear(self, day: date) -> None:
+        self.empty().drop(self.spec.partition).write.mode("overwrite").parquet(self.folder(day))

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from dunlin.sources.bucketed import BucketedTable
 from dunlin.sources.raw import RAW_SCHEMAS
 from dunlin.sources.scratch import new_scratch_folder
 from dunlin.sources.table import Table, TableSpec
@@ -17,10 +18,13 @@ AUDIT_TIMES = ("fecha_carga", "fecha_actualizacion")
 SOURCE_VALUES = ("management_original", "sub_management_original", "compromiso_original", "nombre_agente_original")
 _SOURCE_COLUMNS = ", ".join(f"{name} string" for name in SOURCE_VALUES)
 
+# What the balance job adds to an assignment. No load knows these, so none overwrites them.
+BALANCE = ("saldo_dia", "fecha_saldo", "documentos")
 
-def _staged(name: str, columns: str, partition: str, keys: tuple[str, ...], **layout) -> TableSpec:
+
+def _staged(name: str, columns: str, insert_only: tuple[str, ...] = (), **layout) -> TableSpec:
     schema = f"{columns}, fecha_carga timestamp, fecha_actualizacion timestamp"
-    return TableSpec(name, schema, partition, keys, insert_only=("fecha_carga",), **layout)
+    return TableSpec(name, schema, insert_only=("fecha_carga", *insert_only), **layout)
 
 
 CALENDAR = TableSpec(
@@ -45,7 +49,9 @@ ASSIGNMENTS = _staged(
     partition="fecha_asignacion",
     keys=("cod_luna", "cod_cuenta", "archivo"),
     dated_by="archivo",
-    incidental=("dias_gestion", "saldo_dia", "fecha_saldo", "documentos", "fecha_proceso"),
+    incidental=("dias_gestion", *BALANCE, "fecha_proceso"),
+    clustered_by=("cod_luna", "cod_cuenta"),
+    insert_only=BALANCE,
 )
 
 DEBTS = _staged(
@@ -57,6 +63,7 @@ DEBTS = _staged(
     estado_deuda string, secuencia_activacion bigint""",
     partition="fecha_deuda",
     keys=("cod_cuenta", "nro_documento", "archivo", "fecha_deuda"),
+    clustered_by=("cod_cuenta", "cod_luna"),
 )
 
 CONTACTS = _staged(
@@ -75,6 +82,7 @@ CONTACTS = _staged(
     partition="fecha_gestion",
     keys=("cod_luna", "archivo_cartera", "fecha_gestion", "canal_origen", "secuencia_gestion"),
     incidental=(*SOURCE_VALUES, "fecha_proceso"),
+    clustered_by=("cod_luna",),
 )
 
 TRANSLATED_CONTACTS = TableSpec(
@@ -107,12 +115,13 @@ PAYMENTS = _staged(
     partition="fecha_pago",
     keys=("nro_documento", "fecha_pago"),
     incidental=("fecha_proceso",),
+    clustered_by=("cod_luna", "nro_documento"),
 )
 
 RUN_LOG = TableSpec(
     "run_log",
     f"""{RAW_SCHEMAS["run_log_b"]}, registros_nuevos bigint, registros_actualizados bigint, log_id string,
-    usuario string, fecha_registro date""",
+    usuario string, resumen string, fecha_registro date""",
     partition="fecha_registro",
     keys=("log_id",),
 )
@@ -138,7 +147,7 @@ class Warehouse:
         return cls(spark, root or new_scratch_folder(spark, "warehouse"))
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self.root, spec)
+        return (BucketedTable if spec.clustered_by else Table)(self.spark, self.root, spec)
 
     def new_version(self, name: str) -> str:
         """A folder, named after the current time, for output whose earlier versions are kept, such as a model."""

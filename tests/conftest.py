@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from dunlin.operators.sizing import CROWDED_GROUP_ROWS
+from dunlin.operators.sizing import CROWDED_GROUP_ROWS, TABLE_BUCKETS
 from dunlin.plans.loads import Loader
 from dunlin.session import build_session
 from dunlin.settings import DEFAULTS
@@ -18,6 +18,7 @@ from tests.feeds import messy_feeds, write_feeds
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     config = {
         "spark.sql.shuffle.partitions": "8",
+        TABLE_BUCKETS: "3",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Not UTC, to show that no result depends on it.
@@ -56,6 +57,12 @@ def feeds(spark, tmp_path_factory) -> Callable[..., RawInputs]:
     return lambda **rows: RawInputs(spark, write_feeds(tmp_path_factory.mktemp("feeds"), **rows))
 
 
+@pytest.fixture
+def loader_of(feeds, warehouse) -> Callable[..., Loader]:
+    """Makes a loader of such rows. All loaders of a test share its warehouse."""
+    return lambda **rows: Loader(feeds(**rows), warehouse, DEFAULTS.today)
+
+
 @pytest.fixture
 def messy_loader(spark, messy_dir, warehouse) -> Loader:
     return Loader(RawInputs(spark, messy_dir), warehouse, DEFAULTS.today)

@@ -2,6 +2,7 @@
 
 import math
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -28,6 +29,18 @@ def executed_plan(rows: DataFrame) -> str:
     return plan_of(rows).partition("== Initial Plan ==")[0]
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a plan without shuffles takes from its files, before any filter but those that skip data."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
+def files_under(folder: str) -> dict[Path, int]:
+    """Every file with the time at which it was written."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
+
+
 def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> None:
     _assert_equal(result.toArrow(), database.sql(sql).to_arrow_table())
 

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dunlin.functions.dates import Period
 from dunlin.sources.raw import SchemaMismatch
-from dunlin.sources.scratch import materialize, materialized, scratch_root
+from dunlin.sources.scratch import materialize, materialized, scratch_root, scratch_scope
 from dunlin.sources.table import Changes, TableSpec
 from tests.feeds import feb
 
@@ -18,9 +19,14 @@ def rows(spark):
     return lambda *values: spark.createDataFrame(list(values), SCHEMA)
 
 
+@pytest.fixture(params=[(), ("key",)], ids=["plain", "bucketed"])
+def spec(request):
+    return TableSpec("things", SCHEMA, "day", keys=("key", "day"), clustered_by=request.param)
+
+
 @pytest.fixture
-def table(warehouse, rows):
-    table = warehouse.table(TableSpec("things", SCHEMA, "day", keys=("key", "day"), insert_only=("origin",)))
+def table(warehouse, spec, rows):
+    table = warehouse.table(replace(spec, insert_only=("origin",)))
     first = rows(("a", feb(1), 1, "first"), ("a", feb(2), 2, "first"), ("b", feb(2), None, "first"))
     assert table.merge(first) == Changes(inserted=3)
     return table
@@ -45,8 +51,8 @@ def test_a_merge_rewrites_only_the_days_that_it_touches(table, rows):
     assert table.read(Period.day(feb(1))).inputFiles() == files_before
 
 
-def test_a_key_that_comes_with_another_date_is_not_doubled(warehouse, rows):
-    table = warehouse.table(TableSpec("files", SCHEMA, "day", keys=("key",), dated_by="key"))
+def test_a_key_that_comes_with_another_date_is_not_doubled(warehouse, spec, rows):
+    table = warehouse.table(replace(spec, keys=("key",), dated_by="key"))
     table.merge(rows(("a", feb(1), 1, "first")))
     assert table.merge(rows(("a", feb(2), 2, "second"))) == Changes(updated=1)
     assert stored(table) == [("a", feb(2), 2, "second")]
@@ -98,6 +104,13 @@ def test_a_copy_for_a_block_is_removed_after_it(spark):
     assert not folder.exists() and folder.parent.exists()
 
 
+def test_a_scope_removes_just_the_copies_made_within_it(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope():
+        folder = Path(materialize(earlier).inputFiles()[0].removeprefix("file://")).parent
+    assert not folder.exists() and earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
