@@ -55,16 +55,26 @@ def coverage(name: str, covered: str, at_least_pct: int, among: str = "true") ->
 
 def evaluate(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check, with its `violaciones` and `resultado`. A failed check raises nothing."""
+    return judge(measure(rows, checks), checks)
+
+
+def measure(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
+    """Each check's total under its name, per value of the columns `by`. These must not divide a check's groups."""
     grouped = sorted((check for check in checks if check.per), key=lambda check: -len(check.per))
     if any(not set(coarse.per) <= set(fine.per) for fine, coarse in zip(grouped, grouped[1:])):
         raise ValueError("checks that are evaluated together must have nested groups")
-    keys = grouped[0].per if grouped else ()
+    keys = dict.fromkeys([*by, *(grouped[0].per if grouped else ())])
     totals = sums(*(check.name for check in checks))
-    measured = rows.select(*keys, *(check.measure.alias(check.name) for check in checks))
+    measured = rows.select(*keys, *(check.measure.cast("long").alias(check.name) for check in checks))
     for check in grouped:
-        measured = measured.groupBy(*check.per).agg(*totals)
+        measured = measured.groupBy(*dict.fromkeys([*by, *check.per])).agg(*totals)
         measured = measured.withColumn(check.name, (F.col(check.name) != 1).cast("long"))
-    results = measured.agg(*totals).select(F.inline(F.array(*map(_result, checks))))
+    return measured.groupBy(*by).agg(*totals)
+
+
+def judge(totals: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """`evaluate`, from any number of rows that `measure` gave for separate parts of a table."""
+    results = totals.agg(*sums(*(check.name for check in checks))).select(F.inline(F.array(*map(_result, checks))))
     verdict = band(F.col("violaciones"), {PASS: 0, WARN: F.col("tolerated")}, FAIL)
     return results.select("test_name", "violaciones", verdict.alias("resultado"))
 
@@ -92,5 +102,9 @@ def quality_gate(results: Mapping[str, DataFrame]) -> DataFrame:
             F.sum("violaciones").alias("violaciones"),
         )
     )
-    rate = percent("tests_passed", "total_tests")
-    return totals.fillna("TOTAL").withColumns({"success_rate": rate, "alerta_calidad": rate < MIN_SUCCESS_RATE})
+    rated = totals.fillna("TOTAL").withColumn("success_rate", percent("tests_passed", "total_tests"))
+    return rated.withColumn("alerta_calidad", too_few_passed(MIN_SUCCESS_RATE))
+
+
+def too_few_passed(least_pct: float) -> Column:
+    return F.col("success_rate") < least_pct

@@ -1,149 +1,48 @@
-"""The checks of each stage. Every suite can be limited to a period of process dates."""
+"""The checks of each stage, applied. Every suite can be limited to a period of process dates.
+
+On a warehouse, the staged rows are judged by the totals that their loads stored. Deliveries are always read afresh.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.functions.dates import EVERYTHING, WEEKDAY_NAMES, Period
+from dunlin.functions.dates import EVERYTHING, Period
 from dunlin.functions.numbers import percent, reaches
 from dunlin.plans.facts import Facts
 from dunlin.plans.loads import STAGES
-from dunlin.quality.checks import (
-    PASS,
-    WARN,
-    Check,
-    coverage,
-    evaluate,
-    exactly_one,
-    no_rows_where,
-    one_of,
-    quality_gate,
-)
-from dunlin.sources.warehouse import CONTACTS
-from dunlin.stages.assignments import DUE_CATEGORIES, classify, match_calendar
-from dunlin.stages.calls import AGENT, BOT, CHANNELS, NO_OUTCOME
-from dunlin.stages.debts import ACTIVATION_TYPES
-from dunlin.stages.homologation import BOT_OPERATOR
-from dunlin.stages.payments import (
-    EFFECTIVENESS_CLASSES,
-    NO_PRIOR_CONTACT,
-    PAYMENT_KEY,
-    PAYMENT_TYPES,
-    effectiveness_class,
-)
-
-MIN_CALENDAR_COVERAGE_PCT = 50
-MIN_PAYMENT_COVERAGE_PCT = 90
-TOLERATED_UNMAPPED_CALLS = 9
+from dunlin.quality import rules
+from dunlin.quality.checks import PASS, WARN, evaluate, judge, measure, quality_gate
+from dunlin.stages.assignments import classify, match_calendar
 
 
 def check_assignments(facts: Facts, period: Period = EVERYTHING) -> DataFrame:
     """Check the delivered rows with the values that the stage would give them, before any is dropped or merged."""
     deliveries = facts.raw["asignacion_raw"].filter(period.holds_instant("creado_el"))
-    return evaluate(classify(match_calendar(deliveries, facts.calendar, "left"), facts.today), delivery_checks())
-
-
-def delivery_checks() -> list[Check]:
-    return [
-        exactly_one("TEST_UNIQUE_KEYS", ["cod_luna", "cod_cuenta", "archivo_entregado"]),
-        no_rows_where("TEST_NOT_NULL_COD_LUNA", "cod_luna IS NULL"),
-        no_rows_where("TEST_NOT_NULL_SERVICIO", "servicio IS NULL"),
-        no_rows_where("TEST_NOT_NULL_SEGMENTO", "segmento_gestion IS NULL"),
-        no_rows_where("TEST_OBJETIVO_RANGO", "objetivo_recupero NOT BETWEEN 0 AND 1"),
-        one_of("TEST_CATEGORIA_VENCIMIENTO", "categoria_vencimiento", DUE_CATEGORIES),
-        no_rows_where("TEST_JOIN_CALENDARIO", "archivo IS NULL"),
-    ]
+    return evaluate(classify(match_calendar(deliveries, facts.calendar, "left"), facts.today), rules.delivery_checks())
 
 
 def check_debts(facts: Facts, period: Period = EVERYTHING) -> DataFrame:
     """Check keys and file dates as delivered, and the flags and amounts as staged."""
-    delivered, staged = facts.debt_deliveries(period), facts.debts_loaded_in(period)
-    return evaluate(delivered, listing_checks()).union(evaluate(staged, debt_checks()))
-
-
-def listing_checks() -> list[Check]:
-    return [
-        # Rows without a date have no key that could repeat.
-        no_rows_where("TEST_UNIQUE_KEYS_DEUDAS", "fecha_deuda IS NOT NULL AND entregas > 1"),
-        Check("TEST_FECHA_CONSTRUCCION", F.expr("if(fecha_deuda IS NULL, entregas, 0)")),
-    ]
-
-
-def debt_checks() -> list[Check]:
-    amounts_contradict_flags = """
-        monto_gestionable <> if(es_gestionable, monto_exigible, 0) OR monto_medible <> if(es_medible, monto_exigible, 0)
-    """
-    return [
-        no_rows_where("TEST_MEDIBILIDAD_TRANDEUDA", "es_medible AND fecha_trandeuda IS DISTINCT FROM fecha_deuda"),
-        no_rows_where("TEST_CALCULO_MONTOS", amounts_contradict_flags),
-        no_rows_where("TEST_LOGICA_MEDIBLE_TRANDEUDA", "es_medible AND NOT (es_gestionable AND con_calendario)"),
-        one_of("TEST_TIPOS_ACTIVACION", "tipo_activacion", ACTIVATION_TYPES),
-        no_rows_where("TEST_CONSISTENCIA_ASIGNACION", "es_gestionable <> (archivo_cartera IS NOT NULL)"),
-        no_rows_where("TEST_RANGOS_MONTOS", "least(monto_exigible, monto_gestionable, monto_medible) < 0"),
-        coverage("TEST_COBERTURA_TRANDEUDA", "con_calendario", MIN_CALENDAR_COVERAGE_PCT),
-    ]
+    delivered = evaluate(facts.debt_deliveries(period), rules.listing_checks())
+    return delivered.union(judge(facts.debt_check_totals(period), rules.debt_checks()))
 
 
 def check_contacts(facts: Facts, period: Period = EVERYTHING) -> DataFrame:
     """Check keys, domains and flags of the staged contacts, and the calls as the mapping tables translate them."""
-    translated = facts.homologate(facts.calls_in(period))
-    return evaluate(facts.contacts_in(period), contact_checks()).union(evaluate(translated, homologation_checks()))
-
-
-def contact_checks() -> list[Check]:
-    case_day = ["cod_luna", "archivo_cartera", "fecha_gestion"]
-    return [
-        exactly_one("TEST_UNIQUE_KEYS_GESTIONES", CONTACTS.keys),
-        one_of("TEST_CANALES_VALIDOS", "canal_origen", CHANNELS),
-        no_rows_where("TEST_SECUENCIA_GESTIONES", "secuencia_gestion < 1"),
-        exactly_one("TEST_PRIMERA_GESTION_DIA", case_day, where="es_primera_gestion_dia"),
-        no_rows_where("TEST_MEDIBILIDAD_GESTIONES", "es_gestion_medible AND NOT (tiene_asignacion OR tiene_deuda)"),
-        one_of("TEST_DIAS_SEMANA", "dia_semana", WEEKDAY_NAMES),
-    ]
-
-
-def homologation_checks() -> list[Check]:
-    by_bot, by_agent = F.col("canal_origen") == BOT, F.col("canal_origen") == AGENT
-    outcome, amount, promised = F.col("management_original"), F.col("monto_compromiso"), F.col("es_compromiso")
-    untranslated = (F.col("grupo_respuesta") == outcome) & (outcome != NO_OUTCOME)
-    implausible_amount = (amount < 0) | ((amount == 0) & promised) | ((amount > 0) & by_agent & ~promised)
-    return [
-        no_rows_where("TEST_OPERADORES_BOT", by_bot & (F.col("operador_final") != BOT_OPERATOR)),
-        no_rows_where("TEST_HOMOLOGACION_BOT", by_bot & untranslated, TOLERATED_UNMAPPED_CALLS),
-        no_rows_where("TEST_HOMOLOGACION_HUMANO", by_agent & untranslated, TOLERATED_UNMAPPED_CALLS),
-        no_rows_where("TEST_MONTOS_COMPROMISO", implausible_amount),
-    ]
+    translated = evaluate(facts.homologate(facts.calls_in(period)), rules.homologation_checks())
+    return judge(facts.contact_check_totals(period), rules.contact_checks()).union(translated)
 
 
 def check_payments(facts: Facts, period: Period = EVERYTHING) -> DataFrame:
     """Check the staged payments, and that they make up enough of those received."""
-    staged = facts.payments_in(period).withColumn("is_staged", F.lit(True))
-    # The received payments come along with nulls in all other columns, which no check but the coverage counts.
-    rows = staged.unionByName(facts.received_payments.select(*PAYMENT_KEY), allowMissingColumns=True)
-    return evaluate(rows.filter(period.holds("fecha_pago")), payment_checks())
-
-
-def payment_checks() -> list[Check]:
-    contacted, lag = F.col("tiene_gestion_previa"), F.col("dias_entre_gestion_y_pago")
-    has_date, has_channel = F.isnotnull("fecha_gestion_atribuida"), F.col("canal_atribuido") != NO_PRIOR_CONTACT
-    wrong_class = F.col("categoria_efectividad") != effectiveness_class("efectividad_atribucion")
-    promise_mismatch = "if(es_pago_con_pdp, fecha_compromiso IS NULL, pdp_estaba_vigente OR pago_es_puntual)"
-    return [
-        exactly_one("TEST_UNIQUE_KEYS_PAGOS", PAYMENT_KEY, where="is_staged"),
-        no_rows_where("TEST_SCORE_EFECTIVIDAD_RANGO", "efectividad_atribucion NOT BETWEEN 0 AND 1"),
-        one_of("TEST_TIPOS_PAGO_VALIDOS", "tipo_pago", PAYMENT_TYPES),
-        one_of("TEST_CATEGORIAS_EFECTIVIDAD", "categoria_efectividad", EFFECTIVENESS_CLASSES),
-        no_rows_where("TEST_CONSISTENCIA_GESTION", (contacted != has_date) | (contacted != has_channel)),
-        no_rows_where("TEST_CALCULO_DIAS_GESTION_PAGO", (lag < 0) | (contacted != lag.isNotNull())),
-        no_rows_where("TEST_COHERENCIA_SCORE_CATEGORIA", wrong_class),
-        no_rows_where("TEST_CONSISTENCIA_PDP", promise_mismatch),
-        no_rows_where("TEST_MONTOS_POSITIVOS", "least(monto_pagado, monto_compromiso) <= 0"),
-        coverage("TEST_COBERTURA_CONTEXTO_CARTERA", "is_staged", MIN_PAYMENT_COVERAGE_PCT, among="is_staged IS NULL"),
-    ]
+    received = facts.received_payments_in(period).selectExpr("boolean(NULL) AS is_staged")
+    totals = facts.payment_check_totals(period), measure(received, [rules.payment_coverage()])
+    return judge(DataFrame.unionByName(*totals, allowMissingColumns=True), rules.payment_checks())
 
 
 def check_all(facts: Facts, period: Period = EVERYTHING) -> DataFrame:
     """The quality gate over all four suites."""
-    facts, suites = facts.shared(), [check_assignments, check_debts, check_contacts, check_payments]
+    facts, suites = facts.shared(period), [check_assignments, check_debts, check_contacts, check_payments]
     return quality_gate({stage: suite(facts, period) for stage, suite in zip(STAGES, suites)})
 
 
@@ -164,5 +63,5 @@ def coverage_figures(facts: Facts, period: Period = EVERYTHING) -> DataFrame:
             F.when(reaches("cubiertos", "total", least_pct), PASS).otherwise(WARN).alias("resultado"),
         )
 
-    calendar = figures("TEST_COBERTURA_TRANDEUDA", debts, MIN_CALENDAR_COVERAGE_PCT)
-    return calendar.union(figures("TEST_COBERTURA_CONTEXTO_CARTERA", payments, MIN_PAYMENT_COVERAGE_PCT))
+    calendar = figures("TEST_COBERTURA_TRANDEUDA", debts, rules.MIN_CALENDAR_COVERAGE_PCT)
+    return calendar.union(figures("TEST_COBERTURA_CONTEXTO_CARTERA", payments, rules.MIN_PAYMENT_COVERAGE_PCT))

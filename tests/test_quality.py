@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from dunlin.quality import intake, suites
+from dunlin.quality import intake, rules
 from dunlin.quality.checks import evaluate, exactly_one, no_rows_where
 from dunlin.sources.raw import RawInputs
 from tests.feeds import feb
@@ -31,7 +31,7 @@ def test_every_delivery_check_can_fail(spark):
     }
     flaws = [{"cod_cuenta": "0"}, {"objetivo_recupero": 1.5}, {"categoria_vencimiento": "?"}]
     flaws += [{name: None} for name in ("cod_luna", "servicio", "segmento_gestion", "archivo")]
-    assert planted(spark, suites.delivery_checks(), sound, flaws) == [1] * 7
+    assert planted(spark, rules.delivery_checks(), sound, flaws) == [1] * 7
 
 
 def test_every_debt_check_can_fail(spark):
@@ -55,7 +55,7 @@ def test_every_debt_check_can_fail(spark):
         {"archivo_cartera": None},
         {"monto_exigible": -1.0, "monto_gestionable": None},
     ]
-    assert planted(spark, suites.debt_checks(), sound, flaws) == [1] * 7
+    assert planted(spark, rules.debt_checks(), sound, flaws) == [1] * 7
 
 
 def test_every_contact_check_can_fail(spark):
@@ -88,7 +88,7 @@ def test_every_contact_check_can_fail(spark):
         {"grupo_respuesta": "X", "canal_origen": "HUMANO"},
         {"es_compromiso": True},
     ]
-    assert planted(spark, suites.contact_checks() + suites.homologation_checks(), sound, flaws) == [1] * 10
+    assert planted(spark, rules.contact_checks() + rules.homologation_checks(), sound, flaws) == [1] * 10
 
 
 def test_every_payment_check_can_fail(spark):
@@ -121,7 +121,7 @@ def test_every_payment_check_can_fail(spark):
         {"monto_compromiso": 0.0},
     ]
     only_received = [{"is_staged": None}] * 11
-    assert planted(spark, suites.payment_checks(), sound, flaws + only_received) == [1] * 10
+    assert planted(spark, rules.payment_checks(), sound, flaws + only_received) == [1] * 10
 
 
 def test_tolerated_violations_only_warn(spark):
