@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import EVERYTHING, Period
-from dunlin.operators.joins import lookup_join
+from dunlin.operators.joins import lookup_join, narrow_to
 from dunlin.operators.ranking import keep_first
 from dunlin.plans import history
+from dunlin.quality.totals import CONTACT_CHECKS, DEBT_CHECKS, PAYMENT_CHECKS
 from dunlin.settings import Settings
 from dunlin.sources.raw import RawInputs
 from dunlin.sources.scratch import materialize
@@ -61,7 +62,7 @@ class Facts:
 
     def debt_sightings(self, period: Period = EVERYTHING) -> DataFrame:
         """The assessed debts dated in a period, possibly repeated."""
-        return debts.assess_listings(self.listings.filter(period.holds("fecha_deuda")), self.assignments, self.calendar)
+        return debts.assess_listings(self.raw["tran_deuda_raw"], self.assignments, self.calendar, period)
 
     @cached_property
     def calls(self) -> DataFrame:
@@ -113,7 +114,11 @@ class Facts:
     @cached_property
     def received_payments(self) -> DataFrame:
         """One row per bill and day with payments, whether or not it reaches a portfolio."""
-        return payments.daily_payments(self.raw["pagos_raw"])
+        return self.received_payments_in(EVERYTHING)
+
+    def received_payments_in(self, period: Period) -> DataFrame:
+        """Those of a period, which is picked at the scan of their feed."""
+        return payments.daily_payments(self.raw["pagos_raw"].filter(period.holds_instant("fecha_pago")))
 
     @cached_property
     def traced_payments(self) -> DataFrame:
@@ -123,13 +128,30 @@ class Facts:
     @cached_property
     def payments(self) -> DataFrame:
         """The traced payments, attributed and scored."""
-        return payments.attribute_payments(self.traced_payments, self.call_history().last_per_day())
+        return self.derive_payments(EVERYTHING)
 
     def payments_in(self, period: Period) -> DataFrame:
-        """The payments of a period, which is picked at the scan of their feed."""
-        received = payments.daily_payments(self.raw["pagos_raw"].filter(period.holds_instant("fecha_pago")))
-        traced = payments.trace_payments(received, payments.bill_claims(self.bills, self.assignments))
-        return payments.attribute_payments(traced, self.call_history(period).last_per_day())
+        """The attributed payments of a period."""
+        return self.payments if period.is_everything else self.derive_payments(period)
+
+    def derive_payments(self, period: Period, *, hindsight: bool = True) -> DataFrame:
+        """Apply the payment stage to a period of the feed.
+
+        A period concerns a small part of a long history. Its payments narrow the bills, those narrow the assignments,
+        and the payers narrow the calls, each before anything is shuffled.
+        """
+        received, bills, assigned = self.received_payments_in(period), self.bills, self.assignments
+        if period.first:
+            paid = narrow_to(bills, received.select("nro_documento")).groupBy("nro_documento", "cod_cuenta")
+            bills = materialize(paid.agg(F.min("creado_el").alias("creado_el")))
+            assigned = narrow_to(assigned, bills.select("cod_cuenta"))
+        claims = payments.bill_claims(bills, assigned, hindsight=hindsight)
+        return payments.stage_payments(received, claims, self.call_history(period))
+
+    def debts_per_load(self, period: Period) -> DataFrame:
+        """The debts of each load day of a period, as that day delivered them."""
+        listings = self.raw["tran_deuda_raw"].filter(period.holds_instant("creado_el"))
+        return debts.debts_per_load(listings, self.assignments, self.calendar)
 
     def debts_loaded_in(self, period: Period) -> DataFrame:
         """The debts last loaded in a period. Earlier rows can't be their last version, so they aren't read."""
@@ -141,9 +163,22 @@ class Facts:
         """How often each debt key, with or without a possible date, was delivered in a period."""
         return debts.count_deliveries(self.raw["tran_deuda_raw"].filter(period.holds_instant("creado_el")))
 
-    def shared(self) -> Facts:
-        """The same facts for a job that needs all stages, so that what they have in common is derived once."""
-        return _SharedFacts(self.raw, self.today)
+    def debt_check_totals(self, period: Period) -> DataFrame:
+        """Rows that add up to the totals of the quality checks on a period's debts."""
+        return DEBT_CHECKS.measure(self.debts_loaded_in(period))
+
+    def contact_check_totals(self, period: Period) -> DataFrame:
+        return CONTACT_CHECKS.measure(self.contacts_in(period))
+
+    def payment_check_totals(self, period: Period) -> DataFrame:
+        return PAYMENT_CHECKS.measure(self.payments_in(period))
+
+    def shared(self, period: Period = EVERYTHING) -> Facts:
+        """The same facts for a job that needs all stages, so that what they have in common is derived once.
+
+        The stages of a limited period have little in common, and each does better to pick its own rows at the scan.
+        """
+        return _SharedFacts(self.raw, self.today) if period.is_everything else self
 
 
 class _SharedFacts(Facts):
@@ -176,9 +211,8 @@ class _SharedFacts(Facts):
     def debts_loaded_in(self, period: Period) -> DataFrame:
         return self.debts.filter(period.holds("fecha_proceso"))
 
-    @cached_property
-    def calls(self) -> DataFrame:
-        return materialize(super().calls)
+    def shared(self, period: Period = EVERYTHING) -> Facts:
+        return self
 
 
 class StagedFacts(Facts):
@@ -239,10 +273,9 @@ class StagedFacts(Facts):
 
     def call_history(self, period: Period = EVERYTHING) -> payments.CallHistory:
         # Of the months before the period, only each client's last call can matter.
-        since = period.whole_months().first
-        known = self.warehouse.contacts.read(Period(since, period.last))
-        if since:
-            earlier = history.LAST_CALLS.of(self.warehouse.contacts, Period(last=since - timedelta(1))).drop("mes")
+        known = self.warehouse.contacts.read(Period(period.whole_months().first, period.last))
+        if period.first:
+            earlier = history.LAST_CALLS.of(self.warehouse.contacts, period.earlier_months()).drop("mes")
             known = earlier.union(known.select(*earlier.columns))
         return payments.CallHistory(known, history.STAGED_CALL_ORDER)
 
@@ -265,7 +298,16 @@ class StagedFacts(Facts):
     def payments_in(self, period: Period) -> DataFrame:
         return self.warehouse.payments.read(period)
 
-    def shared(self) -> Facts:
+    def debt_check_totals(self, period: Period) -> DataFrame:
+        return DEBT_CHECKS.stored(self.warehouse.debts, period)
+
+    def contact_check_totals(self, period: Period) -> DataFrame:
+        return CONTACT_CHECKS.stored(self.warehouse.contacts, period)
+
+    def payment_check_totals(self, period: Period) -> DataFrame:
+        return PAYMENT_CHECKS.stored(self.warehouse.payments, period)
+
+    def shared(self, period: Period = EVERYTHING) -> Facts:
         return self
 
 

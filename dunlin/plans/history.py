@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dunlin.functions.dates import Period
 from dunlin.operators.groups import number_rows
-from dunlin.operators.joins import lookup_join
+from dunlin.operators.joins import lookup_join, narrow_to
 from dunlin.sources.scratch import materialize
 from dunlin.sources.summary import MonthlySummary
 from dunlin.sources.table import Table
@@ -45,16 +45,21 @@ def debts_loaded_in(stored: Table, period: Period) -> DataFrame:
     return stored.read_days(day for (day,) in days).filter(is_wanted)
 
 
-def debt_numbers(stored: Table, batch: DataFrame) -> DataFrame:
-    """`secuencia_activacion` for the batch's new debts, and for the stored ones that a new debt comes before.
+def debt_numbers(stored: Table, batch: DataFrame, comes_first: str) -> DataFrame:
+    """`secuencia_activacion` for the batch's new debts, and for the stored ones whose place the batch changes.
 
     An account's count goes on from its monthly summaries. Stored debts are read only for the batch's own days and,
     if a debt is back-dated, for the days from there to the last one of its account.
+
+    Args:
+        comes_first: SQL over `stored.*` and `incoming.*`: whether a stored debt takes the batch's load time.
     """
     days = {day for (day,) in batch.select("fecha_deuda").distinct().collect()}
     known = stored.read_days(sorted(days.intersection(stored.days())))
-    new = materialize(batch.join(known, DEBT_KEY, "left_anti").select(*DEBT_KEY, "creado_el"))
-    bills = BILLS.of(stored).groupBy("cod_cuenta")
+    is_placed_anew = f"stored.creado_el IS NULL OR (({comes_first}) AND incoming.creado_el <> stored.creado_el)"
+    matched = batch.alias("incoming").join(known.alias("stored"), DEBT_KEY, "left")
+    new = materialize(matched.filter(is_placed_anew).select(*DEBT_KEY, "incoming.creado_el"))
+    bills = narrow_to(BILLS.of(stored), new.select("cod_cuenta")).groupBy("cod_cuenta")
     totals = bills.agg(F.sum("deudas").alias("total"), F.max("ultima_fecha").alias("until"))
     accounts = new.groupBy("cod_cuenta").agg(F.min("fecha_deuda").alias("since"))
     accounts = materialize(accounts.join(totals, "cod_cuenta", "left"))
@@ -62,8 +67,11 @@ def debt_numbers(stored: Table, batch: DataFrame) -> DataFrame:
     spans = [Period(*span) for span in accounts.filter("since <= until").groupBy("since").agg(F.max("until")).collect()]
     later = stored.read_days(day for day in stored.days() if any(day in span for span in spans))
     rows = new.unionByName(later.select(*new.columns, "secuencia_activacion"), allowMissingColumns=True)
-    rows = materialize(lookup_join(rows, accounts, ["cod_cuenta"], "inner", F.expr("fecha_deuda >= since")))
-    earlier = rows.groupBy("cod_cuenta").agg(F.expr("zeroifnull(max(total)) - count(secuencia_activacion) AS earlier"))
+    rows = lookup_join(rows, accounts, ["cod_cuenta"], "inner", F.expr("fecha_deuda >= since"))
+    # A stored debt that is placed anew is there twice: with its number, and with its new load time.
+    load_time = F.expr("max_by(creado_el, secuencia_activacion IS NULL) AS creado_el")
+    rows = materialize(rows.groupBy(*DEBT_KEY, "total").agg(load_time, F.max("secuencia_activacion").alias("number")))
+    earlier = rows.groupBy("cod_cuenta").agg(F.expr("zeroifnull(max(total)) - count(number) AS earlier"))
     placed = lookup_join(number_rows(rows, ["cod_cuenta"], DEBT_ORDER, "place", sized_by=rows), earlier, ["cod_cuenta"])
-    changed = placed.filter("secuencia_activacion IS DISTINCT FROM earlier + place")
+    changed = placed.filter("number IS DISTINCT FROM earlier + place")
     return materialize(changed.selectExpr(*DEBT_KEY, "earlier + place AS secuencia_activacion"))

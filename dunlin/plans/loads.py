@@ -1,36 +1,51 @@
 """The four stage loads: pick the input, apply the stage, stamp the rows, write them and log the result."""
 
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.functions.dates import EVERYTHING, Period, utc_day
+from dunlin.functions.dates import EVERYTHING, Period, utc_day, utc_day_sql
 from dunlin.functions.labels import first_match
 from dunlin.operators.joins import narrow_to
 from dunlin.operators.merge import take
+from dunlin.plans import history
 from dunlin.plans.facts import Facts, StagedFacts
-from dunlin.plans.history import debt_numbers
-from dunlin.plans.run_log import Outcome, RunLog
+from dunlin.plans.run_log import WHOLE_RUN, Outcome, RunLog
+from dunlin.quality.totals import CONTACT_CHECKS, DEBT_CHECKS, PAYMENT_CHECKS
+from dunlin.reports.contacts import load_summary as contact_summary
+from dunlin.reports.debts import load_summary as debt_summary
+from dunlin.reports.payments import load_summary as payment_summary
 from dunlin.sources.raw import RawInputs
-from dunlin.sources.scratch import materialize, scratch_root
+from dunlin.sources.scratch import materialize, scratch_root, scratch_scope
 from dunlin.sources.table import Changes, Table
 from dunlin.sources.warehouse import Warehouse
 from dunlin.stages.assignments import delivered_name, stage_assignments
 from dunlin.stages.calls import selected_channels
 from dunlin.stages.contacts import stage_contacts, stage_contacts_lite
-from dunlin.stages.debts import stage_debts
-from dunlin.stages.payments import attribute_payments, bill_claims, daily_payments, trace_payments
+from dunlin.stages.debts import debts_per_load, stage_debts
 
 # The stages as logs and reports name them, in the order in which they run.
 ASSIGNMENT_STAGE, DEBT_STAGE, CONTACT_STAGE, PAYMENT_STAGE = STAGES = ["ASIGNACION", "DEUDAS", "GESTIONES", "PAGOS"]
 CONTACT_LITE_STAGE = "GESTIONES_LITE"
 
-# What an incremental load changes in a row that is stored already. Contacts and payments take all new values.
-ASSIGNMENT_UPDATE = take("estado_cartera", "saldo_dia", "fecha_proceso", "fecha_actualizacion")
-DEBT_UPDATE = take("monto_exigible", "monto_gestionable", "monto_medible", "fecha_proceso", "fecha_actualizacion")
+# What a debt that is delivered on several days has from the last of them, and what from the first.
+FROM_LAST_DELIVERY = ("monto_exigible", "monto_gestionable", "monto_medible", "fecha_proceso")
+FROM_FIRST_DELIVERY = (
+    "creado_el",
+    "tipo_activacion",
+    "cod_luna",
+    "archivo_cartera",
+    "tipo_cartera",
+    "segmento_gestion",
+    "fecha_trandeuda",
+    "es_gestionable",
+    "es_medible",
+    "con_calendario",
+)
 
 
 @dataclass(frozen=True)
@@ -38,13 +53,16 @@ class Loader:
     """Loads raw feeds into a warehouse. Every load can be repeated without adding rows.
 
     A load for a period is incremental and deletes nothing. A load of everything is full: it leaves what a load into
-    an empty table would, but for the load time of the rows that stay.
+    an empty table would, but for the load time and the balances of the rows that stay. With `restate`, a load does
+    the same to its period, which repairs rows that were staged while an earlier stage was incomplete.
 
     Attributes:
         today: The day against which due dates are judged.
         hindsight: If false, each day is loaded as its own daily run saw it, even if later input exists by now.
         from_raw: Derive the earlier stages from the raw feeds instead of reading their tables. This lets one stage
             be loaded by itself.
+        closes: End each load of debts, contacts or payments by storing its check totals and reporting its business
+            summary, in the result and in the run log. Loads into a table that is thrown away can do without.
     """
 
     raw: RawInputs
@@ -52,6 +70,7 @@ class Loader:
     today: date
     hindsight: bool = True
     from_raw: bool = False
+    closes: bool = True
 
     @property
     def facts(self) -> Facts:
@@ -59,8 +78,11 @@ class Loader:
         return Facts(self.raw, self.today) if self.from_raw else StagedFacts(self.raw, self.today, self.warehouse)
 
     def assignments(self, period: Period = EVERYTHING, *, file_filter: str | None = None) -> Changes:
-        """Load the portfolio files that open in a period and, if a filter is given, have it in their name."""
-        with self.step(ASSIGNMENT_STAGE, period, archivo_filter=file_filter) as outcome:
+        """Load the portfolio files that open in a period and, if a filter is given, have it in their name.
+
+        Known accounts keep their attributes and balances. Only naming their file makes closed ones active again.
+        """
+        with self.step(ASSIGNMENT_STAGE, period, self.warehouse.assignments, archivo_filter=file_filter) as outcome:
             calendar = self.facts.calendar.filter(period.holds("fecha_asignacion"))
             deliveries, process_date = self.raw["asignacion_raw"], F.col("fecha_asignacion")
             if file_filter:
@@ -74,39 +96,44 @@ class Loader:
             if _is_full(period, file_filter):
                 outcome.changes = self.warehouse.assignments.merge(rows, within=EVERYTHING, restating=F.lit(True))
             else:
-                outcome.changes = self.warehouse.assignments.merge(rows, update=ASSIGNMENT_UPDATE)
+                update = take("fecha_proceso", "fecha_actualizacion") | (take("estado_cartera") if file_filter else {})
+                outcome.changes = self.warehouse.assignments.merge(rows, update=update)
         return outcome.changes
 
-    def debts(self, period: Period = EVERYTHING, *, file_filter: str | None = None) -> Changes:
+    def debts(self, period: Period = EVERYTHING, *, file_filter: str | None = None, restate: bool = False) -> Changes:
         """Load the debt rows that arrived in a period, whatever day their file is for, optionally by file name.
 
-        Loading an old day again doesn't undo a correction that arrived since. An account's debts stay numbered over
-        all that is stored, so a back-dated debt renumbers those after it.
+        Days may be loaded in any order and leave the same table. An account's debts stay numbered over all that is
+        stored, so a back-dated debt renumbers those after it.
         """
-        with self.step(DEBT_STAGE, period, archivo_filter=file_filter) as outcome:
-            facts = self.facts
-            listings = self.raw["tran_deuda_raw"].filter(period.holds_instant("creado_el"))
+        table = self.warehouse.debts
+        with self.step(DEBT_STAGE, period, table, archivo_filter=file_filter) as outcome:
+            facts, listings = self.facts, self.raw["tran_deuda_raw"].filter(period.holds_instant("creado_el"))
             if file_filter:
                 listings = listings.filter(F.col("archivo").contains(file_filter))
-            table, calendar = self.warehouse.debts, facts.calendar
+            assigned, calendar = facts.assignments, facts.calendar
+            if period.first:
+                assigned = narrow_to(assigned, listings.select("cod_cuenta"))
             is_whole = _is_full(period, file_filter) or not table.days()
-            debts = stage_debts(listings, facts.assignments, calendar, hindsight=self.hindsight, numbered=is_whole)
+            debts = stage_debts(listings, assigned, calendar, hindsight=self.hindsight, numbered=is_whole)
             rows = _stamped(debts, F.col("fecha_proceso"))
             if is_whole:
                 outcome.changes = table.merge(rows, within=EVERYTHING, restating=F.lit(True))
             else:
-                is_current = "incoming.fecha_proceso >= stored.fecha_proceso"
-                rows = materialize(rows.withColumn("secuencia_activacion", F.lit(None).cast("long")))
-                numbers = debt_numbers(table, rows)
-                outcome.changes = table.merge(rows, update=DEBT_UPDATE, when=is_current, corrections=numbers)
+                outcome.changes = self._merge_debts(rows, restate)
+            if self.closes:
+                DEBT_CHECKS.store(table)
+                history.LOAD_DAYS.renew(table)
+                _report(outcome, debt_summary(debts_per_load(listings, assigned, calendar), calendar, period))
         return outcome.changes
 
-    def contacts(self, period: Period = EVERYTHING, *, channel: str | None = None) -> Changes:
+    def contacts(self, period: Period = EVERYTHING, *, channel: str | None = None, restate: bool = False) -> Changes:
         """Merge a period's calls of one channel or both. Monthly figures reach up to the period's last day."""
-        with self.step(CONTACT_STAGE, period, canal=channel) as outcome:
+        with self.step(CONTACT_STAGE, period, self.warehouse.contacts, canal=channel) as outcome:
             rows = self._contact_rows(period, channel, calls_until=period.last)
-            restating = _on_channel(channel) if period.is_everything else None
+            restating = _on_channel(channel) if restate or period.is_everything else None
             outcome.changes = self.warehouse.contacts.merge(rows, within=period, restating=restating)
+            self._close_contacts(period, channel, outcome)
         return outcome.changes
 
     def replace_contacts(self, period: Period, *, channel: str | None = None) -> Changes:
@@ -115,46 +142,78 @@ class Loader:
         Unlike a merge, this also removes rows whose key is outdated, such as those of a client who has been assigned
         since.
         """
-        with self.step(CONTACT_STAGE, period, canal=channel, reemplazo=True) as outcome:
+        with self.step(CONTACT_STAGE, period, self.warehouse.contacts, canal=channel, reemplazo=True) as outcome:
             rows = self._contact_rows(period, channel, calls_until=None)
             _replace_calls(self.warehouse.contacts, rows, period, channel, outcome)
+            self._close_contacts(period, channel, outcome)
         return outcome.changes
 
     def contacts_lite(self, period: Period = EVERYTHING, *, channel: str | None = None) -> Changes:
         """Replace a period of the fallback contact table, which needs neither assignments nor debts."""
-        with self.step(CONTACT_LITE_STAGE, period, canal=channel) as outcome:
+        with self.step(CONTACT_LITE_STAGE, period, self.warehouse.contacts_lite, canal=channel) as outcome:
             facts = self.facts
             calls = facts.calls.filter(_on_channel(channel))
             rows = _stamped(stage_contacts_lite(calls, facts.calendar, period), F.col("fecha_gestion"))
             _replace_calls(self.warehouse.contacts_lite, rows, period, channel, outcome)
         return outcome.changes
 
-    def payments(self, period: Period = EVERYTHING) -> Changes:
+    def payments(self, period: Period = EVERYTHING, *, restate: bool = False) -> Changes:
         """Load a period's payments, and attribute those that are stored already once more."""
-        with self.step(PAYMENT_STAGE, period) as outcome:
-            facts = self.facts
-            received = daily_payments(self.raw["pagos_raw"].filter(period.holds_instant("fecha_pago")))
-            bills, history = facts.bills, facts.call_history(period)
-            # A period's payments concern a small part of a long history. Writing them out shows how small.
-            is_selective = period.first is not None
-            if is_selective:
-                received = materialize(received)
-                bills = narrow_to(bills, received.select("nro_documento"))
-            traced = trace_payments(received, bill_claims(bills, facts.assignments, hindsight=self.hindsight))
-            if is_selective:
-                traced = materialize(traced)
-                history = history.of_payers(traced)
-            rows = _stamped(attribute_payments(traced, history.last_per_day()), F.col("fecha_pago"))
-            restating = F.lit(True) if period.is_everything else None
-            outcome.changes = self.warehouse.payments.merge(rows, within=period, restating=restating)
+        table = self.warehouse.payments
+        with self.step(PAYMENT_STAGE, period, table) as outcome:
+            if not self.from_raw:
+                history.BILLS.renew(self.warehouse.debts)
+                if period.first:
+                    history.LAST_CALLS.renew(self.warehouse.contacts, period.earlier_months())
+            rows = _stamped(self.facts.derive_payments(period, hindsight=self.hindsight), F.col("fecha_pago"))
+            restating = F.lit(True) if restate or period.is_everything else None
+            outcome.changes = table.merge(rows, within=period, restating=restating)
+            if self.closes:
+                PAYMENT_CHECKS.store(table)
+                if days := [day for day in (period.first, *table.days(period), period.last) if day]:
+                    _report(outcome, payment_summary(table.read(period), Period(days[0], days[-1])))
         return outcome.changes
 
-    def step(self, stage_name: str, period: Period, **parameters: object) -> AbstractContextManager[Outcome]:
-        """Log a block as work on a period. A cluster without a shared scratch folder fails here, before any work."""
+    def whole_run(self, period: Period, **parameters: object) -> AbstractContextManager[Outcome]:
+        """The `step` around a run of all four stages."""
+        staged = self.warehouse.assignments, self.warehouse.debts, self.warehouse.contacts, self.warehouse.payments
+        return self.step(WHOLE_RUN, period, *staged, **parameters)
+
+    @contextmanager
+    def step(self, stage_name: str, period: Period, *written: Table, **parameters: object) -> Iterator[Outcome]:
+        """Log a block as work on a period, hold the tables that it writes, and remove its scratch copies after it.
+
+        It is refused before anything is logged or written if another writer holds one of the tables, or if a cluster
+        has no shared scratch folder.
+        """
         scratch_root(self.raw.spark)
         mode = "FULL" if _is_full(period, parameters.get("archivo_filter")) else "INCREMENTAL"
-        log = RunLog(self.warehouse.run_log)
-        return log.step(stage_name, period.last or self.today, modo_ejecucion=mode, desde=period.first, **parameters)
+        parameters = {"modo_ejecucion": mode, "desde": period.first, **parameters}
+        with ExitStack() as held, scratch_scope():
+            for table in written:
+                held.enter_context(table.writing())
+            with RunLog(self.warehouse.run_log).step(stage_name, period.last or self.today, **parameters) as outcome:
+                yield outcome
+
+    def _merge_debts(self, rows: DataFrame, restate: bool) -> Changes:
+        table = self.warehouse.debts
+        is_first = f"{utc_day_sql('incoming.creado_el')} {'<=' if restate else '<'} {utc_day_sql('stored.creado_el')}"
+        is_last = "incoming.fecha_proceso >= stored.fecha_proceso"
+        update = take(*FROM_FIRST_DELIVERY, when=is_first) | take(*FROM_LAST_DELIVERY, when=is_last)
+        if not self.hindsight:
+            # Each day judged its debts by the assignments that it knew, so the amounts must follow the flags that stay.
+            for amount, flag in (("monto_gestionable", "es_gestionable"), ("monto_medible", "es_medible")):
+                update[amount] = f"if({update[flag]}, {update['monto_exigible']}, 0)"
+        rows = materialize(rows.withColumn("secuencia_activacion", F.lit(None).cast("long")))
+        history.BILLS.renew(table)
+        numbers = history.debt_numbers(table, rows, is_first)
+        return table.merge(rows, update=update | take("fecha_actualizacion"), corrections=numbers)
+
+    def _close_contacts(self, period: Period, channel: str | None, outcome: Outcome) -> None:
+        if self.closes:
+            CONTACT_CHECKS.store(self.warehouse.contacts)
+            stored = StagedFacts(self.raw, self.today, self.warehouse).flagged_contact_days(period)
+            _report(outcome, contact_summary(stored.filter(_on_channel(channel))))
 
     def _contact_rows(self, period: Period, channel: str | None, calls_until: date | None) -> DataFrame:
         facts = self.facts
@@ -175,6 +234,12 @@ def with_last_action(staged: DataFrame, since: datetime) -> DataFrame:
     return staged.withColumn("accion", first_match(actions, "INTACTO"))
 
 
+def _report(outcome: Outcome, summary: DataFrame) -> None:
+    """Attach a summary, which has a row or two for each day of the load and begins with what tells them apart."""
+    rows = sorted(summary.collect(), key=lambda row: row[:2])
+    outcome.changes = replace(outcome.changes, summary=[row.asDict() for row in rows])
+
+
 def _is_full(period: Period, file_filter: str | None) -> bool:
     return period.is_everything and not file_filter
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import EVERYTHING, Period
+from dunlin.plans.backfill import backfill, raise_failures
 from dunlin.plans.calendar_upkeep import refresh_calendar
-from dunlin.plans.daily import backfill, staged_totals
+from dunlin.plans.daily import staged_totals
 from dunlin.plans.facts import open_facts
 from dunlin.plans.inputs import detect_inputs
 from dunlin.plans.loads import Loader
@@ -22,8 +23,8 @@ logger = logging.getLogger(__name__)
 
 
 def _loader(spark: SparkSession, source_dir: str, settings: Settings) -> Loader:
-    warehouse = Warehouse.open(spark, settings.warehouse_dir)
-    return Loader(RawInputs(spark, source_dir), warehouse, settings.today, from_raw=settings.warehouse_dir is None)
+    warehouse, is_scratch = Warehouse.open(spark, settings.warehouse_dir), settings.warehouse_dir is None
+    return Loader(RawInputs(spark, source_dir), warehouse, settings.today, from_raw=is_scratch, closes=not is_scratch)
 
 
 def calendar_derive(
@@ -114,11 +115,7 @@ def history_backfill(spark: SparkSession, source_dir: str, settings: Settings =
     If any date fails, the others are loaded all the same and the failures are raised, so that none passes for empty.
     """
     warehouse = Warehouse.open(spark, settings.warehouse_dir)
-    failures = backfill(Loader(RawInputs(spark, source_dir), warehouse, settings.today), settings.history)
-    for day, error in failures.items():
-        logger.error("%s was not loaded: %s", day, error)
-    if failures:
-        raise RuntimeError(f"not loaded: {', '.join(map(str, failures))} ({failures[min(failures)]})")
+    raise_failures(backfill(Loader(RawInputs(spark, source_dir), warehouse, settings.today), settings.history))
     return staged_totals(warehouse, settings.history)
 
 

@@ -64,6 +64,7 @@ class RunLog:
             "registros_actualizados": outcome.changes.updated,
             "duration_seconds": duration,
             "message": outcome.message,
+            "resumen": json.dumps(outcome.changes.summary, default=str) if outcome.changes.summary else None,
             "usuario": self.table.spark.sparkContext.sparkUser(),
         }
         self.table.append_row(entry)
@@ -86,3 +87,10 @@ def attempts(log: DataFrame, process_date: date) -> DataFrame:
         "registrado_el",
         "message",
     )
+
+
+def latest_summaries(log: DataFrame, process_date: date) -> dict[str, list[dict]]:
+    """The business summary that each stage reported when it last closed a load on a process date."""
+    closed = log.filter((F.col("fecha_proceso") == process_date) & F.isnotnull("resumen"))
+    latest = closed.groupBy("stage_name").agg(F.max_by("resumen", "registrado_el")).orderBy("stage_name")
+    return {stage: json.loads(summary) for stage, summary in latest.collect()}

@@ -1,9 +1,11 @@
 """Reports on the debts and the files that list them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.functions.dates import days_of, month_start, utc_day
+from dunlin.functions.dates import Period, days_of, month_start, utc_day
 from dunlin.functions.labels import all_present, first_match
 from dunlin.functions.numbers import exact_sum, money_sum, percent, reaches, sums
 from dunlin.functions.text import listing
@@ -17,20 +19,54 @@ PERCENTILES = (25, 50, 75, 90, 99)
 QUANTILE_ACCURACY = 1000
 
 
-def daily_dashboard(debts: DataFrame) -> DataFrame:
-    """Per load day, how much debt came in and how much of it is manageable, measurable and on a measuring day.
-
-    Debts are first totalled per account and file date, so the calendar bounds an account's rows on a load day.
-    """
+def _account_days(debts: DataFrame) -> DataFrame:
+    """Totals per load day, account and file date, of which the calendar bounds an account's. One `is_first` a day."""
     accounts = debts.groupBy("fecha_proceso", "cod_cuenta", "fecha_deuda").agg(
         F.count("*").alias("total_deudas"),
         F.count_if("es_gestionable").alias("deudas_gestionables"),
         F.count_if("es_medible").alias("deudas_medibles"),
         F.count_if("con_calendario").alias("deudas_con_calendario"),
-        *(exact_sum(amount).alias(amount) for amount in ("monto_exigible", "monto_gestionable", "monto_medible")),
+        *(_if_any(exact_sum, name).alias(name) for name in ("monto_exigible", "monto_gestionable", "monto_medible")),
     )
     is_first = F.expr("fecha_deuda = min(fecha_deuda) OVER (PARTITION BY fecha_proceso, cod_cuenta)")
-    days = accounts.withColumn("is_first", is_first).groupBy("fecha_proceso").agg(
+    return accounts.withColumn("is_first", is_first)
+
+
+def _if_any(total: Callable[[str], Column], amount: str) -> Column:
+    return F.when(F.count(amount) > 0, total(amount))
+
+
+def load_summary(debts_per_load: DataFrame, calendar: DataFrame, period: Period) -> DataFrame:
+    """What each day's load merged, and how much of it is manageable and measurable.
+
+    A period with both its ends has a row for every day, with or without debts.
+    """
+    days = _account_days(debts_per_load).groupBy("fecha_proceso").agg(
+        *sums("total_deudas"),
+        _if_any(money_sum, "monto_exigible").alias("monto_total"),
+        *sums("deudas_gestionables"),
+        _if_any(money_sum, "monto_gestionable").alias("monto_gestionable_total"),
+        F.sum("deudas_medibles").alias("deudas_medibles_por_trandeuda"),
+        _if_any(money_sum, "monto_medible").alias("monto_medible_por_trandeuda"),
+        F.count_if("is_first").alias("clientes_unicos"),
+        F.expr("bigint(size(collect_set(if(deudas_con_calendario > 0, fecha_deuda, NULL)))) AS fechas_con_calendario"),
+    )
+    if period.first and period.last:
+        no_debts = {name: 0 for name, kind in days.dtypes if kind == "bigint"}
+        days = period.to_frame(days.sparkSession, "fecha_proceso").join(days, "fecha_proceso", "left").fillna(no_debts)
+    measuring_days = listing(F.col("fecha_trandeuda").cast("string")).alias("fechas_trandeuda_calendario")
+    openings = calendar.groupBy(F.col("fecha_asignacion").alias("fecha_proceso")).agg(measuring_days)
+    return days.join(openings, "fecha_proceso", "left").selectExpr(
+        "fecha_proceso",
+        "fechas_trandeuda_calendario IS NOT NULL AS es_dia_apertura",
+        "fechas_trandeuda_calendario",
+        *days.columns[1:],
+    )
+
+
+def daily_dashboard(debts: DataFrame) -> DataFrame:
+    """Per load day, how much debt came in and how much of it is manageable, measurable and on a measuring day."""
+    days = _account_days(debts).groupBy("fecha_proceso").agg(
         *sums("total_deudas", "deudas_gestionables", "deudas_medibles", "deudas_con_calendario"),
         F.count_if("is_first").alias("cuentas_unicas"),
         F.size(F.collect_set("fecha_deuda")).cast("long").alias("fechas_archivo"),

@@ -3,62 +3,22 @@ from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import Period
 from dunlin.plans import daily
 from dunlin.plans.calendar_upkeep import PortfolioFile, close_files, refresh_calendar, register_file
-from dunlin.plans.loads import Loader, with_last_action
+from dunlin.plans.loads import with_last_action
 from dunlin.plans.maintenance import import_legacy_logs, legacy_log, run_weekly_maintenance
-from dunlin.plans.run_log import attempts
-from dunlin.sources.raw import RawInputs
+from dunlin.plans.run_log import attempts, latest_summaries
 from dunlin.sources.table import Changes
-from dunlin.sources.warehouse import AUDIT_TIMES, Warehouse
+from dunlin.sources.warehouse import AUDIT_TIMES
 from tests.feeds import at, call, debt, delivery, feb, portfolio, receipt
 from tests.support import assert_same_rows
 
 TODAY = feb(28)
 
 
-@pytest.fixture
-def loader_of(feeds, warehouse):
-    return lambda **rows: Loader(feeds(**rows), warehouse, TODAY)
-
-
-def test_a_backfill_leaves_what_daily_runs_leave(spark, messy_loader, tmp_path):
-    one_by_one = replace(messy_loader, warehouse=Warehouse(spark, str(tmp_path / "daily")))
-    for day in (feb(16), feb(17), feb(18)):
-        daily.load_period(one_by_one, Period.day(day))
-    # The first backfill stands for one that was stopped early.
-    for last in (feb(17), feb(18)):
-        assert daily.backfill(messy_loader, Period(feb(16), last)) == {}
-    for name in ("assignments", "debts", "contacts", "payments"):
-        backfilled = getattr(messy_loader.warehouse, name).read().drop(*AUDIT_TIMES)
-        expected = getattr(one_by_one.warehouse, name).read().drop(*AUDIT_TIMES)
-        assert not expected.isEmpty()
-        assert_same_rows(backfilled, expected)
-
-
-def test_a_bad_date_does_not_stop_a_backfill(messy_loader, monkeypatch):
-    loaded = []
-
-    def load_period(loader, period):
-        if feb(6) in period:
-            raise OSError("made-up fault")
-        loaded.extend(period.first + timedelta(offset) for offset in range(period.length))
-
-    monkeypatch.setattr(daily, "load_period", load_period)
-    assert daily.backfill(messy_loader, Period(feb(1), feb(9))) == {feb(6): "OSError: made-up fault"}
-    assert loaded == [feb(day) for day in range(1, 10) if day != 6]
-
-
-def test_a_missing_feed_stops_a_backfill_at_once(spark, warehouse, tmp_path):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        daily.backfill(Loader(RawInputs(spark, str(tmp_path / "nowhere")), warehouse, TODAY), Period(feb(1), feb(9)))
-    assert warehouse.run_log.read().filter("stage_name = 'CORRIDA'").count() == 2
-
-
 def test_a_failed_run_stops_and_can_be_repeated(loader_of, warehouse):
     loader = loader_of(
         calendario=[portfolio("P", feb(2))],
@@ -82,6 +42,11 @@ def test_a_failed_run_stops_and_can_be_repeated(loader_of, warehouse):
     assert parameters["modo_ejecucion"] == "INCREMENTAL"
     assert parameters["archivos_detectados"] == "P, TRAN_DEUDA_0202.txt"
 
+    (debts,), (calls,), (payments,) = latest_summaries(warehouse.run_log.read(), feb(2)).values()
+    assert (debts["fecha_proceso"], debts["es_dia_apertura"], debts["monto_total"]) == ("2026-02-02", True, 100)
+    assert (calls["canal_origen"], calls["mejores_gestiones"], calls["monto_total_compromisos"]) == ("BOT", 1, 20)
+    assert (payments["pagos_post_gestion"], payments["score_efectividad_promedio"]) == (1, 0.4)
+
 
 def test_reloading_a_file_adds_accounts_but_keeps_attributes(loader_of, warehouse):
     calendar = [portfolio("P", feb(2)), portfolio("Q", feb(2))]

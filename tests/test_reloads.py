@@ -4,12 +4,12 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import EVERYTHING, Period
 from dunlin.plans import daily, restatement
-from dunlin.plans.loads import Loader
+from dunlin.plans.backfill import backfill
+from dunlin.plans.maintenance import run_weekly_maintenance
 from dunlin.quality.queries import dq_contacts
 from dunlin.reports import queries as reports
 from dunlin.settings import Settings
@@ -19,11 +19,6 @@ from dunlin.stages import contacts
 from tests.feeds import at, call, debt, delivery, feb, portfolio, receipt
 
 
-@pytest.fixture
-def loader_of(feeds, warehouse):
-    return lambda **rows: Loader(feeds(**rows), warehouse, feb(28))
-
-
 def stored(table, *columns):
     return sorted(map(tuple, table.read().select(*columns).collect()))
 
@@ -43,7 +38,7 @@ def test_a_backfill_numbers_debts_across_a_failed_date_and_again_once_it_is_load
     loader = loader_of(tran_deuda_raw=[debt("A", "B", feb(day), float(day)) for day in (2, 3, 4)])
     amount = F.expr("if(monto_exigible = 3, raise_error('made-up fault'), monto_exigible)")
     broken = loader.raw.replacing(tran_deuda_raw=loader.raw["tran_deuda_raw"].withColumn("monto_exigible", amount))
-    assert list(daily.backfill(replace(loader, raw=broken), Period(feb(2), feb(4)))) == [feb(3)]
+    assert list(backfill(replace(loader, raw=broken), Period(feb(2), feb(4)))) == [feb(3)]
     assert stored(warehouse.debts, "fecha_deuda", "secuencia_activacion") == [(feb(2), 1), (feb(4), 2)]
     loader.debts(Period.day(feb(3)))
     assert stored(warehouse.debts, "fecha_deuda", "secuencia_activacion") == [(feb(2), 1), (feb(3), 2), (feb(4), 3)]
@@ -86,6 +81,22 @@ def test_a_full_run_moves_calls_to_a_portfolio_that_came_late(loader_of, warehou
     assert stored(warehouse.debts, "fecha_carga") == load_times
 
 
+def test_balances_survive_every_kind_of_reload(loader_of, warehouse):
+    loader = loader_of(
+        calendario=[portfolio("P", feb(22), fecha_cierre=feb(24))],
+        asignacion_raw=[delivery("1", "A", "P")],
+        tran_deuda_raw=[debt("A", "B", feb(23))],
+    )
+    loader.assignments()
+    restatement.update_balances(replace(loader, from_raw=True))
+    columns = "estado_cartera", "fecha_saldo", "documentos", "saldo_dia"
+    run_weekly_maintenance(loader)
+    assert stored(warehouse.assignments, *columns) == [("CERRADO", feb(23), 1, 100)]
+    loader.assignments(file_filter="P")
+    loader.assignments()
+    assert stored(warehouse.assignments, *columns) == [("ACTIVO", feb(23), 1, 100)]
+
+
 def test_reloading_a_day_of_the_fallback_table_changes_no_total(loader_of, warehouse):
     loader = loader_of(contactos_bot=[call("1", feb(day)) for day in (2, 3, 4)])
     loader.contacts_lite()
