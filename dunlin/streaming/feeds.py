@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dunlin.sources.files import list_names
 from dunlin.sources.raw import RAW_SCHEMAS
-from dunlin.sources.scratch import scratch_root
+from dunlin.sources.scratch import scratch_root, scratch_scope
 from dunlin.streaming.live import LiveTable
 
 
@@ -39,6 +39,9 @@ def keep_current(
     if not has_batches and list_names(table.spark, f"{checkpoint}/commits"):
         raise RuntimeError(f"{table.path} lacks the batches that its checkpoint records, so they would be skipped")
 
+    def add(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            table.add(prepare(batch), number)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda batch, number: table.add(prepare(batch), number))
-    return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+    return stream.writeStream.foreachBatch(add).trigger(**trigger).option("checkpointLocation", checkpoint).start()

@@ -154,8 +154,9 @@ def attribute_receipts(
             money_sum("monto_cancelado").alias("monto_pagado"),
             sum_micros("monto_cancelado").alias("micros_pagados"),
         )
-        traced = trace_payments(payments, context.claims)
-        calls = context.calls_in_force(since=dated.agg(F.min("fecha_pago")).first()[0] or date.max)
-        return attribute_payments(traced, narrow_to(calls, payer_ids(traced), sized_by=dated))
+        claims = narrow_to(context.claims, payments.select("nro_documento"))
+        traced = materialize(trace_payments(payments, claims))
+        calls = context.calls_in_force(since=traced.agg(F.min("fecha_pago")).first()[0] or date.max)
+        return attribute_payments(traced, narrow_to(calls, payer_ids(traced)))
 
     return keep_current(LiveTable(warehouse, LIVE_PAYMENTS), dated_receipts(receipts), every, attribute)

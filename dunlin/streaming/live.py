@@ -1,21 +1,21 @@
-"""Tables that a stream adds to batch by batch, at a cost that follows the batch and not the days that it touches."""
+"""Keyed tables that a stream keeps current, merging each of its batches exactly once."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from dunlin.functions.dates import EVERYTHING, Period
-from dunlin.sources.files import list_names
+from dunlin.sources.files import list_names, publish_file
+from dunlin.sources.scratch import materialized
+from dunlin.sources.table import TableSpec
 from dunlin.sources.warehouse import Warehouse
 
 # The number of the last batch that changed a row.
 LAST_BATCH = "ultimo_lote"
 
-# Whatever the session says, a write replaces all of an earlier attempt and ends with Spark's `_SUCCESS` mark.
-_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_DRAFTED, _STORED = "_drafted-", "_stored-"
 
 
 @dataclass(frozen=True)
@@ -43,44 +43,49 @@ class LiveSpec:
 
 
 class LiveTable:
-    """A plain Parquet table partitioned by batch and day, for one writer at a time.
+    """A plain Parquet table, partitioned by day, that has one row per key after every batch.
 
-    A batch writes one row per key into its own partition, and reading combines the batches to one row per key. So a
-    row is written once, and late rows leave the rest of their day alone.
-
-    A batch counts, for all its days at once, when Spark has committed its write. A replay overwrites what a failed
-    attempt left, so a failure at any point loses nothing and a replay doubles nothing.
+    A batch is combined with the stored rows of the days that it touches, and of no others. The result is written as a
+    draft first, and then takes those days' place by Spark's dynamic overwrite. A replay that finds the finished draft
+    only repeats that second step, so a failure at any point, even between two days, loses and doubles nothing.
+    Batches take turns at two draft folders, so nothing grows with their number.
     """
 
     def __init__(self, warehouse: Warehouse, spec: LiveSpec):
         self.spark = warehouse.spark
         self.spec = spec
-        self.path = f"{warehouse.root}/{spec.name}"
-        self._schema = StructType.fromDDL(f"{spec.columns}, {LAST_BATCH} bigint")
+        self._table = warehouse.table(TableSpec(spec.name, f"{spec.columns}, {LAST_BATCH} bigint", spec.partition))
+        self.path = self._table.path
 
     def last_batch(self) -> int:
         """The number of the last batch added, or -1."""
-        partitions = [name.split("=", 1) for name in list_names(self.spark, self.path) if "=" in name]
-        if any(column != LAST_BATCH for column, _ in partitions):
-            raise RuntimeError(f"{self.path} isn't partitioned by batch, so it must be built anew")
-        numbers = sorted((int(number) for _, number in partitions), reverse=True)
-        return next((number for number in numbers if "_SUCCESS" in list_names(self.spark, self._folder(number))), -1)
+        if any(name.startswith(f"{LAST_BATCH}=") for name in list_names(self.spark, self.path)):
+            raise RuntimeError(f"{self.path} isn't partitioned by day, so it must be built anew")
+        marks = [name for turn in range(2) for name in list_names(self.spark, self._draft_folder(turn))]
+        return max((int(mark.removeprefix(_STORED)) for mark in marks if mark.startswith(_STORED)), default=-1)
 
     def read(self, period: Period = EVERYTHING) -> DataFrame:
-        """One row per key of a period."""
-        if (last := self.last_batch()) < 0:
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        rows = self.spark.read.schema(self._schema).parquet(self.path)
-        committed = rows.filter((F.col(LAST_BATCH) <= last) & period.holds(self.spec.partition))
-        return self.spec.combined(committed).to(self._schema)
+        return self._table.read(period)
 
     def add(self, rows: DataFrame, number: int) -> None:
-        """Store the rows of a batch, in which keys may repeat; unless that was done before."""
-        if number <= self.last_batch():
-            return
-        summary = self.spec.combined(rows.withColumn(LAST_BATCH, F.lit(number))).to(self._schema).drop(LAST_BATCH)
-        writer = summary.hint("rebalance", self.spec.partition).write.options(**_WRITE_OPTIONS)
-        writer.mode("overwrite").partitionBy(self.spec.partition).parquet(self._folder(number))
-
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{LAST_BATCH}={number}"
+        """Merge the rows of a batch, in which keys may repeat; unless that was done before."""
+        draft = self._draft_folder(number)
+        with self._table.writing():
+            if number <= self.last_batch():
+                return
+            if f"{_DRAFTED}{number}" not in list_names(self.spark, draft):
+                self._write_draft(rows.withColumn(LAST_BATCH, F.lit(number)), draft)
+                publish_file(self.spark, draft, f"{_DRAFTED}{number}", b"")
+            self._table.rewrite(self.spark.read.schema(self._table.schema).parquet(draft), days=())
+            publish_file(self.spark, draft, f"{_STORED}{number}", b"")
+
+    def _write_draft(self, rows: DataFrame, folder: str) -> None:
+        table = self._table
+        with materialized(self.spec.combined(rows).to(table.schema)) as batch:
+            touched = {day for (day,) in batch.select(self.spec.partition).distinct().collect()}
+            if stored_days := sorted(touched.intersection(table.days())):
+                batch = self.spec.combined(table.read_days(stored_days).union(batch)).to(table.schema)
+            batch.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+    def _draft_folder(self, number: int) -> str:
+        return f"{self.path}/_drafts/{number % 2}"

@@ -1,4 +1,4 @@
-"""A live table must cost little for a small batch, and survive a failure at any point of a write."""
+"""A live table must hold one row per key after every batch, and survive a failure at any point of a write."""
 
 from pathlib import Path
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from dunlin.functions.dates import Period
 from dunlin.streaming.live import LAST_BATCH, LiveSpec, LiveTable
 from tests.feeds import feb
+from tests.support import files_under
 
 TOTALS = LiveSpec("totals", "key bigint, day date, amount bigint", "day", ("key", "day"), {"amount": "sum(amount)"})
 
@@ -28,60 +29,53 @@ def amounts(table):
     return {(row.key, row.day): row.amount for row in table.read().collect()}
 
 
-def stored_files(table):
-    return {file: file.stat().st_mtime_ns for file in Path(table.path).rglob("*.parquet")}
-
-
 def plain_amounts(table):
-    totals = table.spark.read.parquet(table.path).groupBy("key", "day").sum("amount")
-    return {(key, day): amount for key, day, amount in totals.collect()}
+    """What any Parquet reader sees, which must be one row per key."""
+    stored = table.spark.read.parquet(table.path).collect()
+    assert len({(row.key, row.day) for row in stored}) == len(stored)
+    return {(row.key, row.day): row.amount for row in stored}
 
 
-def test_late_rows_leave_the_bulk_of_their_day_alone(table, rows):
-    bulk = set(table.read(Period.day(feb(1))).inputFiles())
-    for number in range(1, 6):
-        table.add(rows((7, feb(1), 10)), number)
-    day = table.read(Period.day(feb(1)))
-    assert bulk < set(day.inputFiles())
-    stored = table.spark.read.parquet(table.path).groupBy(LAST_BATCH).count()
-    assert dict(stored.collect()) == {0: 101, 1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
-    assert day.count() == 100
-    assert day.filter("key = 7").select("amount", LAST_BATCH).collect() == [(51, 5)]
+def test_every_batch_leaves_one_row_per_key_and_other_days_alone(table, rows):
+    other_day, folders = files_under(f"{table.path}/day={feb(2)}"), []
+    for number in range(1, 4):
+        table.add(rows((7, feb(1), 4), (7, feb(1), 6)), number)
+        assert plain_amounts(table)[7, feb(1)] == 1 + 10 * number
+        folders.append({file.parent for file in files_under(table.path)})
+    assert files_under(f"{table.path}/day={feb(2)}") == other_day
+    assert folders[0] == folders[-1]
+    assert dict(table.read(Period.day(feb(1))).groupBy(LAST_BATCH).count().collect()) == {0: 99, 3: 1}
 
 
-@pytest.mark.parametrize("step", ["before", "between days", "before the mark", "after"])
-def test_a_failure_during_the_commit_loses_and_doubles_nothing(warehouse, table, rows, monkeypatch, step):
+@pytest.mark.parametrize("step", ["before the draft", "after the draft", "a day half replaced", "before the mark"])
+def test_a_failure_at_any_step_loses_and_doubles_nothing(warehouse, table, rows, monkeypatch, tmp_path, step):
     write = DataFrameWriter.parquet
 
-    def fail(writer, folder):
-        if step != "before":
-            write(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", step == "after"), folder)
-        raise OSError("made-up fault")
+    def fail(writer, folder, **options):
+        is_draft, is_table = "_drafts" in folder, folder == table.path
+        if not (is_draft and step == "before the draft"):
+            write(writer, folder, **options)
+        if is_table and step == "a day half replaced":
+            Path(table.path, f"day={feb(1)}").rename(tmp_path / "not yet moved in")
+        if is_table or (is_draft and "draft" in step):
+            raise OSError("made-up fault")
 
     before, batch = amounts(table), rows((0, feb(1), 10), (0, feb(2), 10), (0, feb(3), 10))
-    after = before | {(0, feb(1)): 11, (0, feb(2)): 11, (0, feb(3)): 10}
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up fault"):
         patch.setattr(DataFrameWriter, "parquet", fail)
-        table.add(batch.filter(batch.day < feb(3)) if step == "between days" else batch, 1)
+        table.add(batch, 1)
     restarted = LiveTable(warehouse, TOTALS)
-    assert amounts(restarted) == (after if step == "after" else before)
-    restarted.add(batch, 1)
-    assert amounts(restarted) == plain_amounts(restarted) == after
-
-
-def test_files_of_an_earlier_run_stay_valid_for_any_reader(warehouse, table, rows):
-    earlier, restarted = stored_files(table), LiveTable(warehouse, TOTALS)
-    restarted.add(rows(*((key, feb(1), 1) for key in range(100))), 1)
-    assert earlier.items() < stored_files(restarted).items()
-    assert amounts(restarted) == {(key, feb(1)): 2 for key in range(100)} | {(0, feb(2)): 1}
-    assert plain_amounts(restarted) == amounts(restarted)
+    assert restarted.last_batch() == 0 and ("draft" not in step or amounts(restarted) == before)
+    for _ in range(2):
+        restarted.add(batch, 1)
+    assert plain_amounts(restarted) == before | {(0, feb(1)): 11, (0, feb(2)): 11, (0, feb(3)): 10}
 
 
 def test_a_table_of_another_layout_is_refused(warehouse, rows):
     table = LiveTable(warehouse, TOTALS)
-    rows((0, feb(1), 1)).write.partitionBy("day").parquet(table.path)
+    rows((0, feb(1), 1)).write.partitionBy("day").parquet(f"{table.path}/{LAST_BATCH}=0")
     with pytest.raises(RuntimeError, match="built anew"):
-        table.read()
+        table.add(rows(), 1)
 
 
 def test_an_empty_batch_only_counts_as_done(warehouse, rows):
