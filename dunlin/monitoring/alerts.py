@@ -6,14 +6,14 @@ The windows here run over daily totals, never over the rows behind them.
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import utc_day
 from dunlin.functions.labels import is_true
 from dunlin.functions.numbers import deviates, exact_mean, percent, reaches
 from dunlin.plans.run_log import STARTED
-from dunlin.quality.suites import MIN_PAYMENT_COVERAGE_PCT
+from dunlin.quality.rules import MIN_PAYMENT_COVERAGE_PCT
 from dunlin.stages.calls import call_counts
 from dunlin.stages.debts import OPENING
 
@@ -31,31 +31,42 @@ def run_duration(log: DataFrame) -> DataFrame:
     """Per stage and day of the unified log, how long its runs took and whether any was too slow."""
     slow_runs = F.count_if(F.col("duration_seconds") > MAX_RUN_SECONDS)
     ended = log.filter((F.col("status") != STARTED) & F.isnotnull("duration_seconds"))
-    return ended.groupBy("stage_name", utc_day("registrado_el").alias("fecha")).agg(
+    days = ended.groupBy("stage_name", utc_day("registrado_el").alias("fecha")).agg(
         F.count("*").alias("ejecuciones"),
         slow_runs.alias("ejecuciones_lentas"),
         F.max("duration_seconds").alias("duracion_maxima"),
         F.avg("duration_seconds").alias("duracion_promedio"),
-        (slow_runs > 0).alias("alerta"),
     )
+    return days.withColumn("alerta", too_slow(MAX_RUN_SECONDS))
+
+
+def too_slow(seconds: float) -> Column:
+    return F.col("duracion_maxima") > seconds
 
 
 def volume(daily_rows: Mapping[str, DataFrame]) -> DataFrame:
     """Each stage's rows per day, given as (day, count), against the mean of its earlier days."""
     labelled = (counts.select(F.lit(stage), "*") for stage, counts in daily_rows.items())
     volumes = reduce(DataFrame.union, labelled).toDF("stage_name", "fecha", "registros")
-    rows, history = F.col("registros"), _earlier_days("stage_name", "fecha")
-    earlier_rows, earlier_days = F.sum(rows).over(history), F.count(rows).over(history)
-    mean = F.try_divide(earlier_rows, earlier_days)
+    mean = F.try_divide(*_usual_volume())
     return volumes.withColumns(
         {
             "promedio_historico": mean,
-            "variacion_pct": (rows - mean) * 100 / mean,
-            "alerta": deviates((rows, F.lit(1)), (earlier_rows, earlier_days), MAX_VOLUME_CHANGE_PCT),
+            "variacion_pct": (F.col("registros") - mean) * 100 / mean,
+            "alerta": unusual_volume(MAX_VOLUME_CHANGE_PCT),
         }
     )
 
 
+def unusual_volume(tolerance_pct: float) -> Column:
+    return deviates((F.col("registros"), F.lit(1)), _usual_volume(), tolerance_pct)
+
+
+def _usual_volume() -> tuple[Column, Column]:
+    history = _earlier_days("stage_name", "fecha")
+    return F.sum("registros").over(history), F.count("registros").over(history)
+
+
 def debt_measurability(debts: DataFrame) -> DataFrame:
     """Each load day's measurable share. Opening days should have one, others none, and both should stay steady."""
     opening, total, measurable = F.col("es_dia_apertura"), F.col("total_deudas"), F.col("medibles")
@@ -65,35 +76,53 @@ def debt_measurability(debts: DataFrame) -> DataFrame:
         F.count("*").alias("total_deudas"),
         F.count_if("es_medible").alias("medibles"),
     )
-    history = _earlier_days("es_dia_apertura", "fecha_proceso")
-    usual = (F.sum(measurable).over(history), F.sum(total).over(history))
     return days.withColumns(
         {
             "ratio": measurable / total,
-            "ratio_historico": F.try_divide(*usual),
+            "ratio_historico": F.try_divide(*_usual_measurability()),
             "alerta_sin_medibles": opening & (measurable == 0),
             "alerta_medibles_subsiguiente": ~opening & (measurable > 0),
-            "alerta_ratio": deviates((measurable, total), usual, MAX_RATIO_CHANGE_PCT),
+            "alerta_ratio": unusual_measurability(MAX_RATIO_CHANGE_PCT),
         }
     )
 
 
+def unusual_measurability(tolerance_pct: float) -> Column:
+    return deviates((F.col("medibles"), F.col("total_deudas")), _usual_measurability(), tolerance_pct)
+
+
+def _usual_measurability() -> tuple[Column, Column]:
+    history = _earlier_days("es_dia_apertura", "fecha_proceso")
+    return F.sum("medibles").over(history), F.sum("total_deudas").over(history)
+
+
+def daily_effectiveness(calls: DataFrame) -> DataFrame:
+    """Each channel's calls per day, and the share of them that were effective."""
+    days = calls.groupBy("fecha_gestion", "canal_origen").agg(*call_counts())
+    return days.withColumn("efectividad", F.col("contactos_efectivos") / F.col("total_gestiones"))
+
+
 def contact_effectiveness(calls: DataFrame) -> DataFrame:
     """Each channel's daily share of effective calls against that of all its earlier calls."""
-    effective, total = F.col("contactos_efectivos"), F.col("total_gestiones")
-    history = _earlier_days("canal_origen", "fecha_gestion")
-    usual = (F.sum(effective).over(history), F.sum(total).over(history))
-    days = calls.groupBy("fecha_gestion", "canal_origen").agg(*call_counts())
-    return days.select(
+    return daily_effectiveness(calls).select(
         "fecha_gestion",
         "canal_origen",
-        total,
-        (effective / total).alias("efectividad"),
-        F.try_divide(*usual).alias("efectividad_historica"),
-        deviates((effective, total), usual, MAX_RATIO_CHANGE_PCT).alias("alerta"),
+        "total_gestiones",
+        "efectividad",
+        F.try_divide(*_usual_effectiveness()).alias("efectividad_historica"),
+        unusual_effectiveness(MAX_RATIO_CHANGE_PCT).alias("alerta"),
     )
 
 
+def unusual_effectiveness(tolerance_pct: float) -> Column:
+    return deviates((F.col("contactos_efectivos"), F.col("total_gestiones")), _usual_effectiveness(), tolerance_pct)
+
+
+def _usual_effectiveness() -> tuple[Column, Column]:
+    history = _earlier_days("canal_origen", "fecha_gestion")
+    return F.sum("contactos_efectivos").over(history), F.sum("total_gestiones").over(history)
+
+
 def payment_attribution(received: DataFrame, payments: DataFrame) -> DataFrame:
     """Per day, how many of the received payments reach a portfolio and how well those score."""
     totals = received.groupBy("fecha_pago").agg(F.count("*").alias("pagos_recibidos"))
@@ -106,6 +135,14 @@ def payment_attribution(received: DataFrame, payments: DataFrame) -> DataFrame:
         "pagos_con_contexto",
         percent("pagos_con_contexto", "pagos_recibidos").alias("pct_cobertura"),
         "score_promedio",
-        (~reaches("pagos_con_contexto", "pagos_recibidos", MIN_PAYMENT_COVERAGE_PCT)).alias("alerta_cobertura"),
-        is_true(F.col("score_promedio") < MIN_MEAN_SCORE).alias("alerta_score"),
+        too_few_traced(MIN_PAYMENT_COVERAGE_PCT).alias("alerta_cobertura"),
+        scores_low(MIN_MEAN_SCORE).alias("alerta_score"),
     )
+
+
+def too_few_traced(least_pct: float) -> Column:
+    return ~reaches("pagos_con_contexto", "pagos_recibidos", least_pct)
+
+
+def scores_low(least_score: float) -> Column:
+    return is_true(F.col("score_promedio") < least_score)

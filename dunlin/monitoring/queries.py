@@ -1,11 +1,14 @@
 """Named monitoring queries."""
 
+from collections.abc import Sequence
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dunlin.functions.dates import utc_day
 from dunlin.monitoring import alerts, logs
+from dunlin.monitoring.monitor import ALERTS, SHIPPED_PROFILES, Monitor, Profile, staged_volumes
 from dunlin.plans.facts import open_facts
-from dunlin.plans.loads import ASSIGNMENT_STAGE, CONTACT_STAGE, DEBT_STAGE, PAYMENT_STAGE
 from dunlin.plans.maintenance import legacy_log
 from dunlin.settings import DEFAULTS, Settings
 from dunlin.sources.raw import RawInputs
@@ -49,14 +52,7 @@ def alert_run_duration(spark: SparkSession, source_dir: str, settings: Settings
 
 def alert_volume(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rows per stage and day, with an alert where they are off the mean of earlier days by more than half."""
-    facts = open_facts(spark, source_dir, settings)
-    daily_rows = {
-        ASSIGNMENT_STAGE: facts.assignments.groupBy("fecha_asignacion").count(),
-        DEBT_STAGE: facts.debts.groupBy("fecha_proceso").count(),
-        CONTACT_STAGE: facts.contact_days().groupBy("fecha_gestion").sum("total_gestiones"),
-        PAYMENT_STAGE: facts.traced_payments.groupBy("fecha_pago").count(),
-    }
-    return alerts.volume(daily_rows)
+    return staged_volumes(open_facts(spark, source_dir, settings))
 
 
 def alert_debt_measurability(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,3 +69,19 @@ def alert_payment_attribution(spark: SparkSession, source_dir: str, settings: Se
     """Alerts for days on which payments score low or too few of them reach a portfolio."""
     facts = open_facts(spark, source_dir, settings)
     return alerts.payment_attribution(facts.received_payments, facts.payments)
+
+
+def monitoring_run(
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    profiles: Sequence[str | Path] = SHIPPED_PROFILES,
+) -> DataFrame:
+    """Check all alert and quality rules against the limits in configuration files, and store the alerts raised."""
+    wanted, table = list(map(Profile.read, profiles)), Warehouse.open(spark, settings.warehouse_dir).table(ALERTS)
+    facts, log = open_facts(spark, source_dir, settings), _unified_log(spark, source_dir, settings)
+    monitor = Monitor(facts, log, settings.history)
+    for profile in wanted:
+        monitor.run(profile, table)
+    return table.read().drop("mes")
