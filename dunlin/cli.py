@@ -3,7 +3,7 @@
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
 
@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dunlin.catalog import named_queries
 from dunlin.functions.dates import Period
+from dunlin.plans.backfill import backfill, catch_up
 from dunlin.plans.calendar_upkeep import PortfolioFile, close_files, refresh_calendar, register_file
-from dunlin.plans.daily import backfill, run_day, staged_totals
+from dunlin.plans.daily import run_day, staged_totals
 from dunlin.plans.facts import open_facts
 from dunlin.plans.loads import Loader
 from dunlin.plans.maintenance import DAYS_TO_KEEP_LOGS, import_legacy_logs, run_weekly_maintenance
-from dunlin.plans.run_log import attempts
+from dunlin.plans.run_log import COMPLETED, attempts, latest_summaries
 from dunlin.quality.suites import check_all, coverage_figures
-from dunlin.reports import contacts, payments
+from dunlin.reports import contacts
 from dunlin.reports.calendar import portfolios_on
-from dunlin.reports.views import register_views
+from dunlin.reports.views import publish_views, register_views
 from dunlin.session import build_session
 from dunlin.settings import DEFAULTS, Settings
 from dunlin.sources.raw import RawInputs
@@ -33,7 +34,7 @@ from dunlin.streaming.feeds import read_feed
 ROWS_SHOWN = 50
 
 # Arguments of the `query` command that go to those queries that take them.
-QUERY_OPTIONS = ("months", "buckets", "size", "limit", "channel", "file_filter")
+QUERY_OPTIONS = ("months", "buckets", "size", "limit", "channel", "file_filter", "client", "account", "profiles")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -64,8 +65,10 @@ def _parser() -> ArgumentParser:
     daily.add_argument("--full", action="store_true", help="restate all dates")
     monitor = command("monitor", _monitor)
     history = command("backfill", _backfill)
-    history.add_argument("--first", **day, required=True)
-    history.add_argument("--last", **day, help="default: today")
+    history.add_argument("--again", action="store_true", help="also repeat the loads that the log shows as finished")
+    for subparser in (history, command("catch-up", _catch_up)):
+        subparser.add_argument("--first", **day, required=True)
+        subparser.add_argument("--last", **day, help="default: today")
 
     load = command("load", _load)
     load.add_argument("stage", choices=["assignments", "debts", "contacts", "contacts-lite", "payments"])
@@ -109,6 +112,12 @@ def _parser() -> ArgumentParser:
     query.add_argument("--limit", type=int)
     query.add_argument("--channel", choices=CHANNELS)
     query.add_argument("--file-filter")
+    query.add_argument("--client")
+    query.add_argument("--account")
+    query.add_argument("--profiles", nargs="+", metavar="TOML", help="files with the limits of the alert rules")
+    views = command("publish-views", _publish_views, needs=["warehouse"])
+    views.add_argument("--database", help="default: the current one")
+    views.add_argument("--as-of", **day, help="default: the day on which a view is read")
     sql = command("sql", _sql)
     sql.add_argument("statement")
     for subparser in (query, sql):
@@ -140,19 +149,36 @@ def _show(result: DataFrame) -> None:
     result.show(ROWS_SHOWN, truncate=60)
 
 
+def _print_summary(summary: Sequence[Mapping[str, object]]) -> None:
+    for row in summary[-ROWS_SHOWN:]:
+        print(", ".join(f"{name}={value}" for name, value in row.items()))
+
+
 def _daily(arguments: Namespace) -> None:
     """Load all four stages for one date."""
-    _show(run_day(_loader(arguments), arguments.date or arguments.today, full=arguments.full))
+    loader, process_date = _loader(arguments), arguments.date or arguments.today
+    _show(run_day(loader, process_date, full=arguments.full))
+    logged_under = arguments.today if arguments.full else process_date
+    for stage, summary in latest_summaries(loader.warehouse.run_log.read(), logged_under).items():
+        print(stage)
+        _print_summary(summary)
 
 
 def _backfill(arguments: Namespace) -> int:
-    """Load a range of dates as their daily runs would have."""
-    failures = backfill(_loader(arguments), Period(arguments.first, arguments.last or arguments.today))
+    """Load a range of dates as their daily runs would have, skipping what is finished."""
+    period = Period(arguments.first, arguments.last or arguments.today)
+    failures = backfill(_loader(arguments), period, again=arguments.again)
     for failed_day, error in failures.items():
         print(f"{failed_day} was not loaded: {error}")
     return int(bool(failures))
 
 
+def _catch_up(arguments: Namespace) -> None:
+    """Make up the loads that failed or were skipped, repair those that ran without them, and show the former."""
+    loads = catch_up(_loader(arguments), Period(arguments.first, arguments.last or arguments.today))
+    _show(loads.filter(f"estado_previo <> '{COMPLETED}'").orderBy("fecha", "stage_name"))
+
+
 def _load(arguments: Namespace) -> None:
     """Load one stage for a period, or for everything."""
     loader, period = _loader(arguments), Period(arguments.first, arguments.last)
@@ -170,11 +196,7 @@ def _load(arguments: Namespace) -> None:
         case _:
             changes = loader.payments(period)
     print(f"{changes.inserted} inserted, {changes.updated} updated, {changes.deleted} deleted")
-    if arguments.stage == "contacts":
-        _show(contacts.load_summary(loader.facts.flagged_contact_days(period)).orderBy("fecha_gestion", "canal_origen"))
-    elif arguments.stage == "payments" and (days := loader.warehouse.payments.days(period)):
-        loaded = Period(period.first or days[0], period.last or days[-1])
-        _show(payments.load_summary(loader.facts.payments_in(loaded), loaded).orderBy("fecha_inicio", "fecha_fin"))
+    _print_summary(changes.summary)
 
 
 def _monitor(arguments: Namespace) -> None:
@@ -267,6 +289,11 @@ def _query(arguments: Namespace) -> None:
     _deliver(query(_session(), arguments.source, settings, **options), arguments)
 
 
+def _publish_views(arguments: Namespace) -> None:
+    """Enter the staged tables and the dashboard view in Spark's catalog, for other sessions to query."""
+    print(*publish_views(Warehouse(_session(), arguments.warehouse), arguments.as_of, arguments.database), sep="\n")
+
+
 def _sql(arguments: Namespace) -> None:
     """Run a Spark SQL statement on the views of the warehouse."""
     register_views(_loader(arguments).facts)

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import Period, month_start
-from dunlin.functions.labels import band
-from dunlin.functions.numbers import exact_mean, percent, rounded_ratio, sums
-from dunlin.functions.text import plain_integer
+from dunlin.functions.numbers import exact_mean, percent_sql, rounded_ratio_sql
+from dunlin.functions.text import plain_integer_sql
 from dunlin.plans.facts import Facts
 
 HORIZON_DAYS = 90
@@ -39,13 +38,7 @@ def dashboard_days(facts: Facts, months: Sequence[date] = ()) -> DataFrame:
     if months:
         shown = Period(min(months), max(months)).whole_months()
         period = Period(max(period.first, shown.first), max(period.first, shown.last))
-    direct, indirect = (f"nivel_1 RLIKE '{outcomes}'" for outcomes in (DIRECT_OUTCOMES, INDIRECT_OUTCOMES))
-    return facts.contact_days(
-        F.expr("count_if(es_contacto_efectivo OR es_compromiso) AS useful"),
-        F.expr(f"count_if(es_contacto_efectivo AND {direct}) AS direct"),
-        F.expr(f"count_if(es_contacto_efectivo AND {indirect} AND NOT {direct}) AS indirect"),
-        period=period,
-    )
+    return facts.contact_days(*map(F.expr, _outcome_counts()), period=period)
 
 
 def due_bucket_indicators(contact_days: DataFrame, payments: DataFrame | None = None) -> DataFrame:
@@ -53,42 +46,67 @@ def due_bucket_indicators(contact_days: DataFrame, payments: DataFrame | None =
 
     Only the closing rate and its count need the attributed payments; without them, those two are null.
     """
-    days_to_due = F.date_diff("fecha_vencimiento_cliente", "fecha_gestion")
-    due_soon = contact_days.filter(days_to_due.between(1, max(DUE_BUCKETS.values())))
-    paid = "bigint(NULL)"
-    if payments is not None:
-        due_soon, paid = _with_paid_promises(due_soon, payments), "if(is_paid, total_gestiones, 0)"
-    counts = ["total_gestiones", "contactos_efectivos", "compromisos", "useful", "direct", "indirect"]
-    cells = due_soon.groupBy(
-        F.col("tipo_cartera").alias("cartera"),
-        band(days_to_due, DUE_BUCKETS).alias("vencimiento"),
-        F.col("fecha_gestion").alias("dia_calendario"),
-        "canal_origen",
-    ).agg(*sums(*counts, "suma_weight", "con_weight"), F.expr(f"sum({paid}) AS paid"))
-    return cells.select(
-        *cells.columns[:4],
-        F.expr("bigint(year(dia_calendario)) AS anio"),
-        F.expr("bigint(month(dia_calendario)) AS mes"),
-        F.array_position(F.lit(list(DUE_BUCKETS)), F.col("vencimiento")).alias("orden_vencimiento"),
-        percent("contactos_efectivos", "total_gestiones").alias("contactabilidad"),
-        percent("compromisos", "contactos_efectivos").alias("conversion"),
-        percent("paid", "compromisos").alias("tasa_cierre"),
-        percent("useful", "total_gestiones").alias("efectividad"),
-        rounded_ratio("suma_weight", "con_weight").alias("intensidad"),
-        percent("direct", "contactos_efectivos").alias("cd_porcentaje"),
-        percent("indirect", "contactos_efectivos").alias("ci_porcentaje"),
-        "total_gestiones",
-        F.col("contactos_efectivos").alias("total_contactos"),
-        F.col("compromisos").alias("total_compromisos"),
-        F.col("paid").alias("total_pagos_efectivos"),
-    )
-
-
-def _with_paid_promises(contact_days: DataFrame, payments: DataFrame) -> DataFrame:
-    """Mark the days for which the client had promised one of its payments to that portfolio."""
-    key = ["cod_luna", "archivo_cartera", "fecha_gestion"]
-    promised = payments.select(plain_integer("cod_luna"), "id_archivo_asignacion", "fecha_compromiso").toDF(*key)
-    return contact_days.join(promised.distinct().withColumn("is_paid", F.lit(True)), key, "left")
+    spark = contact_days.sparkSession
+    if payments is None:
+        return spark.sql(_indicators_sql("{days}", None), days=contact_days)
+    return spark.sql(_indicators_sql("{days}", "{payments}"), days=contact_days, payments=payments)
+
+
+def dashboard_sql(contacts: str, payments: str, today: str) -> str:
+    """`due_bucket_indicators` as a statement over the named staged tables. `today` is a SQL expression."""
+    contact_days = f"""(
+        SELECT cod_luna, archivo_cartera, fecha_gestion, canal_origen, tipo_cartera, fecha_vencimiento_cliente,
+            count(*) AS total_gestiones, count_if(es_contacto_efectivo) AS contactos_efectivos,
+            count_if(es_compromiso) AS compromisos, sum(weight_original) AS suma_weight,
+            count(weight_original) AS con_weight, {", ".join(_outcome_counts())}
+        FROM {contacts}
+        WHERE fecha_gestion >= date_sub({today}, {HORIZON_DAYS})
+        GROUP BY ALL)"""
+    return _indicators_sql(contact_days, payments)
+
+
+def _outcome_counts() -> list[str]:
+    direct, indirect = (f"nivel_1 RLIKE '{outcomes}'" for outcomes in (DIRECT_OUTCOMES, INDIRECT_OUTCOMES))
+    return [
+        "count_if(es_contacto_efectivo OR es_compromiso) AS useful",
+        f"count_if(es_contacto_efectivo AND {direct}) AS direct",
+        f"count_if(es_contacto_efectivo AND {indirect} AND NOT {direct}) AS indirect",
+    ]
+
+
+def _indicators_sql(contact_days: str, payments: str | None) -> str:
+    """The indicators' one definition. It is SQL because a lasting view can't be made of a DataFrame."""
+    days_to_due = "date_diff(fecha_vencimiento_cliente, fecha_gestion)"
+    bucket = " ".join(f"WHEN {days_to_due} <= {most} THEN '{name}'" for name, most in DUE_BUCKETS.items())
+    counts = "total_gestiones contactos_efectivos compromisos useful direct indirect suma_weight con_weight".split()
+    # The days for which the client had promised one of its payments to that portfolio.
+    paid_promises = f"""LEFT JOIN (
+        SELECT DISTINCT {plain_integer_sql("cod_luna")} AS cod_luna, id_archivo_asignacion AS archivo_cartera,
+            fecha_compromiso AS fecha_gestion, true AS is_paid
+        FROM {payments}) USING (cod_luna, archivo_cartera, fecha_gestion)"""
+    return f"""
+        SELECT cartera, vencimiento, dia_calendario, canal_origen,
+            bigint(year(dia_calendario)) AS anio,
+            bigint(month(dia_calendario)) AS mes,
+            array_position(array{tuple(DUE_BUCKETS)}, vencimiento) AS orden_vencimiento,
+            {percent_sql("contactos_efectivos", "total_gestiones")} AS contactabilidad,
+            {percent_sql("compromisos", "contactos_efectivos")} AS conversion,
+            {percent_sql("paid", "compromisos")} AS tasa_cierre,
+            {percent_sql("useful", "total_gestiones")} AS efectividad,
+            {rounded_ratio_sql("suma_weight", "con_weight")} AS intensidad,
+            {percent_sql("direct", "contactos_efectivos")} AS cd_porcentaje,
+            {percent_sql("indirect", "contactos_efectivos")} AS ci_porcentaje,
+            total_gestiones,
+            contactos_efectivos AS total_contactos,
+            compromisos AS total_compromisos,
+            paid AS total_pagos_efectivos
+        FROM (
+            SELECT tipo_cartera AS cartera, CASE {bucket} END AS vencimiento, fecha_gestion AS dia_calendario,
+                canal_origen, {", ".join(f"sum({name}) AS {name}" for name in counts)},
+                sum({"if(is_paid, total_gestiones, 0)" if payments else "bigint(NULL)"}) AS paid
+            FROM {contact_days} {paid_promises if payments else ""}
+            WHERE {days_to_due} BETWEEN 1 AND {max(DUE_BUCKETS.values())}
+            GROUP BY ALL)"""
 
 
 def _in_months(indicators: DataFrame, months: Sequence[date]) -> DataFrame:

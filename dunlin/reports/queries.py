@@ -9,10 +9,25 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from dunlin.functions.dates import EVERYTHING, Period
+from dunlin.plans.daily import load_period
 from dunlin.plans.facts import open_facts
-from dunlin.reports import calendar, calls, contacts, debts, kpi, payments, portfolios, reach, recovery, spells
+from dunlin.plans.loads import Loader
+from dunlin.reports import (
+    calendar,
+    calls,
+    contacts,
+    debts,
+    drill_down,
+    kpi,
+    payments,
+    portfolios,
+    reach,
+    recovery,
+    spells,
+)
 from dunlin.reports.publishing import publish
 from dunlin.settings import DEFAULTS, Settings
+from dunlin.sources.raw import RawInputs
 from dunlin.sources.warehouse import Warehouse
 from dunlin.stages.calls import align_feeds
 
@@ -326,6 +341,14 @@ def calendar_by_date(
     return calendar.by_date(open_facts(spark, source_dir, settings).calendar, period or settings.history)
 
 
+def debt_load_summary(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period | None = None
+) -> DataFrame:
+    """What the debt load of each day of a period, by default the whole history, merged and reports."""
+    facts, period = open_facts(spark, source_dir, settings), period or settings.history
+    return debts.load_summary(facts.debts_per_load(period), facts.calendar, period)
+
+
 def contact_load_summary(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, period: Period = EVERYTHING
 ) -> DataFrame:
@@ -353,3 +376,21 @@ def publish_period_reports(
     """Write eight debt, call and payment reports for a period, by default the last week, and give control totals."""
     period = period or Period(settings.today - timedelta(7), settings.today)
     return publish(open_facts(spark, source_dir, settings), Warehouse.open(spark, settings.warehouse_dir), period)
+
+
+def client_history(
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    client: str | None = None,
+    account: str | None = None,
+) -> DataFrame:
+    """The assignments, debts, calls and payments of a client, of an account's holders or of everyone, in order.
+
+    This reads the staged tables alone, so without a warehouse all four are first loaded into a scratch one.
+    """
+    warehouse = Warehouse.open(spark, settings.warehouse_dir)
+    if settings.warehouse_dir is None:
+        load_period(Loader(RawInputs(spark, source_dir), warehouse, settings.today, closes=False), EVERYTHING)
+    return drill_down.client_history(warehouse, client=client, account=account)

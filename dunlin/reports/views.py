@@ -1,7 +1,43 @@
 """Named views for those who query the warehouse in SQL."""
 
+from datetime import date
+
+from dunlin.functions.dates import utc_day_sql
 from dunlin.plans.facts import StagedFacts
 from dunlin.reports import calendar, kpi
+from dunlin.sources.warehouse import Warehouse
+
+DASHBOARD_VIEW = "vw_graficos_por_vencimiento"
+
+
+def publish_views(warehouse: Warehouse, today: date | None = None, database: str | None = None) -> list[str]:
+    """Enter the four staged tables and the dashboard in the catalog, for any session to query, and return their names.
+
+    The views store no rows and read nothing but the staged tables, whose new days every load adds to the catalog.
+    Publishing again replaces the views and changes no table. They last as long as the catalog does. A session that
+    has read one caches its list of files, as for any Spark table, until it runs `REFRESH TABLE` on the table behind it
+    or `spark.sql.metadataCacheTTLSeconds` have passed.
+
+    Args:
+        today: Fixes the day from which the dashboard looks back. By default that is the UTC day of each reading.
+        database: Where the views are put. By default the session's current one.
+    """
+    spark, prefix = warehouse.spark, f"{database}." if database else ""
+    staged = {
+        "stg_asignacion": warehouse.assignments,
+        "stg_deudas": warehouse.debts,
+        "stg_gestiones": warehouse.contacts,
+        "stg_pagos": warehouse.payments,
+    }
+    tables = {view: table.in_catalog(table.days()) for view, table in staged.items()}
+    day = f"DATE '{today.isoformat()}'" if today else utc_day_sql("current_timestamp()")
+    statements = {view: f"SELECT {', '.join(staged[view].schema.names)} FROM {name}" for view, name in tables.items()}
+    statements[DASHBOARD_VIEW] = kpi.dashboard_sql(tables["stg_gestiones"], tables["stg_pagos"], day)
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for view, statement in statements.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {prefix}{view} AS {statement}")
+    return [prefix + view for view in statements]
 
 
 def register_views(facts: StagedFacts) -> list[str]:

@@ -35,7 +35,13 @@ def test_from_registering_a_file_to_exporting_a_report(spark, feeds, warehouse,
     assert run(f"register-file Q --clients 1 --accounts 1 --cycle-day 5 {dates}") == 0
     assert run("daily") == 0
     assert run("monitor") == 0
-    assert "SUCCESS" in capsys.readouterr().out
+    report = capsys.readouterr().out
+    assert "SUCCESS" in report and "total_deudas=1" in report and "monto_total_pagado=50.0" in report
+    assert run("catch-up --first 2026-02-02") == 0
+    assert run("query client_history --account A") == 0
+    assert "POST_GESTION" in capsys.readouterr().out
+    assert run("publish-views --database from_the_command_line") == 0
+    assert spark.newSession().table("from_the_command_line.stg_pagos").count() == 1
     assert run("load payments --first 2026-02-02 --last 2026-02-02") == 0
     assert "0 inserted, 1 updated" in capsys.readouterr().out
     assert run("quality --first 2026-02-02 --last 2026-02-02") == 1
