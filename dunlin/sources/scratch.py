@@ -1,9 +1,9 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, closing, contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,18 @@ from dunlin.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+class _Scopes(threading.local):
+    """The scopes that are open in a thread. Code that is serialized for a task takes none of them along."""
+
+    def __init__(self) -> None:
+        self.open: list[ExitStack] = []
+
+    def __reduce__(self) -> tuple[type, tuple]:
+        return type(self), ()
+
+
+_scopes = _Scopes()
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -39,8 +50,8 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     the `scratch_scope` around the call, or else the application.
     """
     folder = TemporaryFolder(rows.sparkSession, scratch_root(rows.sparkSession), "rows")
-    if scope := _scope.get():
-        scope.callback(folder.close)
+    if _scopes.open:
+        _scopes.open[-1].callback(folder.close)
     return _copy_to(folder.location, rows, partition_by)
 
 
@@ -48,7 +59,8 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 def scratch_scope() -> Iterator[None]:
     """A unit of work, such as a load or a stream's batch, whose copies are removed when it ends."""
     with ExitStack() as scope:
-        scope.callback(_scope.reset, _scope.set(scope))
+        _scopes.open.append(scope)
+        scope.callback(_scopes.open.pop)
         yield
 
 

@@ -3,9 +3,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import Period
+from dunlin.sources import scratch
 from dunlin.sources.raw import SchemaMismatch
 from dunlin.sources.scratch import materialize, materialized, scratch_root, scratch_scope
 from dunlin.sources.table import Changes, TableSpec
@@ -111,6 +113,12 @@ def test_a_scope_removes_just_the_copies_made_within_it(spark):
     assert not folder.exists() and earlier.count() == 3
 
 
+def test_open_scopes_stay_behind_when_code_is_sent_to_a_task(spark):
+    with scratch_scope():
+        materialize(spark.range(3))
+        assert scratch._scopes.open and not cloudpickle.loads(cloudpickle.dumps(scratch._scopes)).open
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
