@@ -42,27 +42,39 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, sample_docs: int = 1000, dictionary_bytes: int = DICTIONARY_BYTES, seed: int = 0
+        cls,
+        docs: DataFrame,
+        sample_docs: int = 1000,
+        total_docs: int = 100_000,
+        dictionary_bytes: int = DICTIONARY_BYTES,
+        model_bytes: int = 16 << 20,
+        seed: int = 0,
     ) -> Self:
         """Learn from `text` and `lang`. Rows without a language or a letter teach nothing, and copies count once.
 
+        There may be any number of languages. An empty table, like one without labels, gives a model that knows none.
+
         Args:
             docs: Labelled documents. Some labels may be wrong.
             sample_docs: Bound of the sample: documents per language. Each gives an equal share of the dictionary.
+            total_docs: Bound of the sample: documents in all. The best documented languages give way first.
             dictionary_bytes: Most text in a dictionary.
+            model_bytes: Most text in all dictionaries together. Beyond it, they all shrink alike.
             seed: Decides the sample.
         """
         labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
         labelled = labelled.filter(F.col("text").rlike(r"\p{L}"))
-        sample = bounded_sample(labelled, "text", F.col("lang"), sample_docs, seed)
-        share = F.ceil(dictionary_bytes / F.least("stratum_rows", F.lit(sample_docs))).cast("int")
+        sample = bounded_sample(labelled, "text", F.col("lang"), sample_docs, total_docs, seed)
+        allowance = F.least(F.lit(dictionary_bytes), model_bytes / F.col("strata"))
+        share = F.ceil(allowance / F.least("stratum_rows", F.lit(sample_docs))).cast("int")
         # The middle of a text is less likely to be boilerplate than either end.
         middle = F.greatest((F.length("text") - share) / 2, F.lit(0)).cast("int") + 1
         excerpts = defaultdict(list)
         for lang, excerpt in sample.select("lang", F.substring("text", middle, share)).collect():
             excerpts[lang].append(excerpt)
         excerpts = {lang: list(dict.fromkeys(texts)) for lang, texts in sorted(excerpts.items())}
-        return cls({lang: text[:dictionary_bytes] for lang, text in _joined(_without_mislabelled(excerpts)).items()})
+        size = min(dictionary_bytes, model_bytes // max(len(excerpts), 1))
+        return cls({lang: text[:size] for lang, text in _joined(_without_mislabelled(excerpts)).items()})
 
     def identify(self, text: Column, min_margin: float = MIN_MARGIN) -> Column:
         """A struct of the `lang` that encodes the text in the fewest bytes, its `margin` and whether it is `rejected`.
@@ -83,7 +95,7 @@ class LanguageModel:
         return classify(text.cast("string"))
 
     def accepted(self, docs: DataFrame, min_margin: float = MIN_MARGIN) -> DataFrame:
-        """The rows whose `text` isn't rejected, unchanged. Each row is judged by itself and by its text alone."""
+        """The rows whose `text` isn't rejected, unchanged. Each is judged by its text alone; no rows give none."""
         return docs.filter(~self.identify(F.col("text"), min_margin)["rejected"])
 
 

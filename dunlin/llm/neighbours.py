@@ -14,14 +14,14 @@ the logarithm of the number of shards.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.llm.arrays import contiguous, offsets_of, ranges
@@ -57,6 +57,11 @@ class BinaryCoder:
             rotation = _nearest_rotation(reduced.T @ np.sign(reduced @ rotation))
         return cls(centre, components @ rotation)
 
+    @classmethod
+    def unlearned(cls, length: int) -> Self:
+        """Random directions, the same in every task, for a length that is too rare to learn a rotation for."""
+        return cls(np.zeros(length), np.random.default_rng(length).normal(size=(length, CODE_BITS)))
+
     def encode(self, vectors: np.ndarray) -> np.ndarray:
         return np.packbits((vectors - self.centre) @ self.projection > 0, axis=1).view(np.uint64).ravel()
 
@@ -88,36 +93,58 @@ class SubstringTables:
             yield found
 
 
+class Effort:
+    """How much of an index a search looks at, for choosing its margin. A task that runs again counts again."""
+
+    def __init__(self, spark: SparkSession):
+        self.pairs, self.probed, self.reranked = (spark.sparkContext.accumulator(0) for _ in range(3))
+
+    def shares(self) -> tuple[float, float]:
+        """Of all pairs of a query and a vector so far: those met in a bucket, and those whose distance was computed."""
+        pairs = max(self.pairs.value, 1)
+        return self.probed.value / pairs, self.reranked.value / pairs
+
+
 @dataclass(frozen=True)
 class VectorIndex:
     """Every usable vector with its code, on shared storage.
 
-    A vector takes no part, as candidate or as query, if it or its `vec_id` is null, if it is empty or zero, if it has
-    a null or non-finite component, or if its length isn't the commonest. Repeated rows are one neighbour, and other
-    columns are ignored. An index of no vectors finds nothing.
+    A vector takes no part, as candidate or as query, if it or its `vec_id` is null, if it is empty or zero, or if it
+    has a null or non-finite component. Vectors of every length are indexed, and a query is compared with those of its
+    own. Repeated rows are one neighbour, and other columns are ignored. An index of no vectors finds nothing.
     """
 
     rows: DataFrame
-    coder: BinaryCoder
+    coders: Mapping[int, BinaryCoder]
     shards: int
 
     @classmethod
     def build(cls, vectors: DataFrame, sample_rows: int = 10_000, shard_rows: int = 1 << 14, seed: int = 0) -> Self:
-        """Index all rows of `vec_id` and `embedding`. The rotation is fitted on at most `sample_rows` of them."""
+        """Index all rows of `vec_id` and `embedding`. Rotations are fitted on at most `sample_rows` in all."""
         vectors = _usable(vectors)
-        lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-        length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        vectors = vectors.filter(F.size("embedding") == length)
-        sample = bounded_sample(vectors, "vec_id", F.lit(True), sample_rows, seed).select("embedding").toArrow()
-        coder = BinaryCoder.fit(_matrix(sample["embedding"]) if len(sample) else np.ones((1, length)), seed)
+        sample = bounded_sample(vectors, "vec_id", F.size("embedding"), sample_rows, sample_rows, seed)
+        samples = (matrix for _, matrix in _by_length(sample.select("embedding").toArrow()["embedding"]).values())
+        # With so many rows behind each, the rotations together are no larger than the sample.
+        coders = {matrix.shape[1]: BinaryCoder.fit(matrix, seed) for matrix in samples if len(matrix) >= CODE_BITS}
 
         @F.arrow_udf("long")
         def encode(embeddings: pa.Array) -> pa.Array:
-            return pa.array(coder.encode(_matrix(embeddings)).view(np.int64))
-
-        return cls(save(vectors.withColumn("code", encode("embedding"))), coder, max(1, math.ceil(count / shard_rows)))
-
-    def search(self, queries: DataFrame, k: int = 10, margin: float = 1.5, block_rows: int = 1 << 14) -> DataFrame:
+            codes = np.empty(len(embeddings), np.uint64)
+            for length, (places, matrix) in _by_length(embeddings).items():
+                codes[places] = _coder(coders, length).encode(matrix)
+            return pa.array(codes.view(np.int64))
+
+        rows = save(vectors.withColumn("code", encode("embedding")))
+        return cls(rows, coders, max(1, math.ceil(rows.count() / shard_rows)))
+
+    def search(
+        self,
+        queries: DataFrame,
+        k: int = 10,
+        margin: float = 1.5,
+        block_rows: int = 1 << 14,
+        effort: Effort | None = None,
+    ) -> DataFrame:
         """The `k` nearest rows found for each query, other than that with its own `vec_id`; all, if there are fewer.
 
         Args:
@@ -126,13 +153,13 @@ class VectorIndex:
             margin: Trades time for recall. A query's Hamming radius is the number of bits in which a vector as near
                 as its k-th best so far is expected to differ, plus so many standard deviations.
             block_rows: Queries that a task holds, on average.
+            effort: Receives the counts of rows probed and reranked, as the result is computed.
 
         Returns:
             `query_id`, `rank` from 1, `vec_id` and `score`, the Euclidean distance in double precision. Ties go to the
             smaller `vec_id`.
         """
-        coder = self.coder
-        queries = _usable(queries).filter(F.size("embedding") == len(coder.centre))
+        coders, queries = self.coders, _usable(queries)
         blocks = max(1, math.ceil(queries.count() / block_rows))
         queries = queries.withColumn("block", _part_of(blocks))
         rows = self.rows.withColumn("shard", _part_of(self.shards))
@@ -142,7 +169,7 @@ class VectorIndex:
             candidates = candidates.withColumn("block", _each(range(blocks))).groupBy("shard", "block")
             asked = bounded.withColumn("shard", _each(shards)).groupBy("shard", "block")
             return candidates.cogroup(asked).applyInArrow(
-                lambda shard, block: _search_shard(shard, block, coder, k, margin),
+                lambda shard, block: _search_shard(shard, block, coders, k, margin, effort),
                 "query_id long, vec_id long, score double",
             )
 
@@ -190,8 +217,18 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.filter(F.col("vec_id").isNotNull() & is_finite & is_not_zero)
 
 
-def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return contiguous(embeddings).flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
+def _by_length(embeddings: pa.Array | pa.ChunkedArray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length that occurs, the places of its vectors and their matrix."""
+    embeddings, groups = contiguous(embeddings), {}
+    lengths = embeddings.value_lengths().to_numpy()
+    for length in np.unique(lengths).tolist():
+        places = np.flatnonzero(lengths == length)
+        groups[length] = places, embeddings.take(places).flatten().to_numpy().astype(np.float64).reshape(-1, length)
+    return groups
+
+
+def _coder(coders: Mapping[int, BinaryCoder], length: int) -> BinaryCoder:
+    return coders.get(length) or BinaryCoder.unlearned(length)
 
 
 def _nearest_rotation(matrix: np.ndarray) -> np.ndarray:
@@ -199,20 +236,29 @@ def _nearest_rotation(matrix: np.ndarray) -> np.ndarray:
     return left @ right
 
 
-def _search_shard(shard: pa.Table, queries: pa.Table, coder: BinaryCoder, k: int, margin: float) -> pa.Table:
+def _search_shard(
+    shard: pa.Table, queries: pa.Table, coders: Mapping[int, BinaryCoder], k: int, margin: float, effort: Effort | None
+) -> pa.Table:
     results = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(shard) and len(queries):
-        searcher = _Searcher(shard, coder, k, margin)
-        query_ids, bounds = queries["vec_id"].to_numpy(), queries["bound"].to_pylist()
-        for query_id, query, bound in zip(query_ids, _matrix(queries["embedding"]), bounds):
+    stored, asked = _by_length(shard["embedding"]), _by_length(queries["embedding"])
+    for length in stored.keys() & asked.keys():
+        (rows, vectors), (places, query_vectors) = stored[length], asked[length]
+        searcher = _Searcher(shard.select(["vec_id", "code"]).take(rows), vectors, _coder(coders, length), k, margin)
+        query_ids, bounds = queries["vec_id"].to_numpy()[places], queries["bound"].take(places).to_pylist()
+        for query_id, query, bound in zip(query_ids, query_vectors, bounds):
             ids, distances = searcher.nearest(query_id, query, bound)
             results.append((np.full(len(ids), query_id), ids, distances))
+        if effort:
+            effort.pairs.add(len(rows) * len(places))
+            effort.probed.add(searcher.probed)
+            effort.reranked.add(searcher.reranked)
     return pa.table([np.concatenate(column) for column in zip(*results)], ["query_id", "vec_id", "score"])
 
 
 class _Searcher:
-    def __init__(self, shard: pa.Table, coder: BinaryCoder, k: int, margin: float):
-        self._ids, self._vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"])
+    def __init__(self, shard: pa.Table, vectors: np.ndarray, coder: BinaryCoder, k: int, margin: float):
+        self.probed = self.reranked = 0
+        self._ids, self._vectors = shard["vec_id"].to_numpy(), vectors
         self._codes = shard["code"].to_numpy().view(np.uint64)
         self._tables = SubstringTables(self._codes)
         norms = np.linalg.norm(self._vectors - coder.centre, axis=1)
@@ -227,7 +273,9 @@ class _Searcher:
         code, norm = self._coder.encode(query[None])[0], float(np.linalg.norm(query - self._coder.centre))
         ids, distances, radius = np.empty(0, np.int64), np.empty(0), self._radius(norm, bound)
         for probed, rows in enumerate(self._tables.probe(int(code))):
+            self.probed += len(rows)
             rows = rows[(np.bitwise_count(self._codes[rows] ^ code) <= radius) & (self._ids[rows] != query_id)]
+            self.reranked += len(rows)
             new = np.sqrt(np.square(self._vectors[rows] - query).sum(axis=1))
             is_near = new <= bound
             if is_near.any():

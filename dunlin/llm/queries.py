@@ -59,16 +59,19 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The toxicity of each document. A fifth of the labels is held out, to judge the scores by."""
-    docs, held_out = read_table(spark, source_dir, "documents"), _fold(5) == 0
+    """The toxicity of each document that has an id, if any. A fifth of the labels is held out, to judge it by."""
+    docs, held_out = read_table(spark, source_dir, "documents").dropna(subset="doc_id"), _fold(5) == 0
     model = ToxicityModel.fit(docs, read_table(spark, source_dir, "labels").filter(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The likeliest language of each document, with its margin as the score. A quarter of the labels is held out."""
-    docs, held_out = read_table(spark, source_dir, "documents"), _fold(4) == 2
+    """The likeliest language of each document that has an id, if any, with its margin as the score.
+
+    A quarter of the labels is held out.
+    """
+    docs, held_out = read_table(spark, source_dir, "documents").dropna(subset="doc_id"), _fold(4) == 2
     verdict = LanguageModel.fit(docs.filter(~held_out)).identify(F.col("text"))
     judged = docs.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict"))
     return judged.selectExpr(

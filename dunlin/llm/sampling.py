@@ -3,26 +3,28 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_STRATA = 1024
+from dunlin.llm.documents import save
+from dunlin.operators.joins import lookup_join
+
 _LOTS = 2**53
 
 
-def bounded_sample(rows: DataFrame, key: str, stratum: Column, rows_per_stratum: int, seed: int) -> DataFrame:
-    """About `rows_per_stratum` rows of each non-null stratum, and never more than that on average.
+def bounded_sample(
+    rows: DataFrame, key: str, stratum: Column, rows_per_stratum: int, total_rows: int, seed: int
+) -> DataFrame:
+    """About `rows_per_stratum` rows of each non-null stratum, and at most `total_rows` in all.
 
+    There may be any number of strata. Where the total is what limits the sample, the large strata give way evenly.
     The hash of `key` decides, so the sample and its order don't depend on partitioning. Repeated rows count as one,
-    so a mass of copies crowds out nothing. Adds `stratum_rows`, the distinct keys of the row's stratum, and `lot`, its
-    place in the order. More than `MAX_STRATA` strata are refused.
+    so a mass of copies crowds out nothing. Adds the number of `strata`, the distinct keys of the row's own as
+    `stratum_rows`, and `lot`, its place in the order.
     """
     hashed = F.xxhash64(key, F.lit(seed))
-    strata = rows.filter(stratum.isNotNull()).groupBy(stratum.alias("stratum"))
-    sizes = strata.agg(F.count_distinct(hashed)).take(MAX_STRATA + 1)
-    if len(sizes) > MAX_STRATA:
-        raise ValueError(f"cannot sample more than {MAX_STRATA} classes")
-    size_of = F.create_map(*(F.lit(value) for row in sizes for value in row))
-    stratum_rows = (F.try_element_at(size_of, stratum) if sizes else F.lit(None)).cast("long")
+    rows = rows.withColumn("stratum", stratum).filter("stratum IS NOT NULL")
+    sizes = save(rows.groupBy("stratum").agg(F.count_distinct(hashed).alias("stratum_rows")))
+    strata, wanted = sizes.agg(F.count("*"), F.sum(F.least("stratum_rows", F.lit(rows_per_stratum)))).first()
     # A lot is the expected rank of a row within its stratum.
-    lot = F.pmod(hashed, F.lit(_LOTS)) / _LOTS * stratum_rows
-    drawn = rows.withColumns({"stratum_rows": stratum_rows, "lot": lot})
+    lot = F.pmod(hashed, F.lit(_LOTS)) / _LOTS * F.col("stratum_rows")
+    drawn = lookup_join(rows, sizes, ["stratum"], "inner").withColumns({"strata": F.lit(strata), "lot": lot})
     drawn = drawn.filter(F.col("lot") < 2 * rows_per_stratum + 30).distinct()
-    return drawn.orderBy("lot", key).limit(sum(min(size, rows_per_stratum) for _, size in sizes))
+    return drawn.orderBy("lot", key, "stratum").limit(min(wanted or 0, total_rows)).drop("stratum")

@@ -1,8 +1,9 @@
 """Scoring toxicity with a bidirectional GRU over words and their characters.
 
 A word enters the network as its own embedding next to the sum of those of its character n-grams, so unseen
-spellings of a known stem still count. The network scores every overlapping window of a text, and the text is as
-toxic as its worst window: an insult isn't diluted by what surrounds it.
+spellings of a known stem still count. Telling and frequent features have embeddings of their own, and all others
+share embeddings by their hash, so none is hidden from the network. It scores every overlapping window of a text, and
+the text is as toxic as its worst window: an insult isn't diluted by what surrounds it.
 
 Labels belong to whole documents. Training therefore alternates between finding each document's worst window and
 fitting the network to those.
@@ -10,7 +11,7 @@ fitting the network to those.
 
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlin.llm import gru
-from dunlin.llm.arrays import offsets_of, owners, portions, ranges, unpacked
+from dunlin.llm.arrays import GOLDEN, offsets_of, owners, portions, ranges, unpacked
 from dunlin.llm.documents import identified, save
 from dunlin.llm.sampling import bounded_sample
 from dunlin.llm.words import Words
@@ -31,22 +32,39 @@ GRAM_BYTES = (3, 5)
 
 _EMBEDDING = 8
 _HIDDEN = 8
-_TELLING_FEATURES = 8192
-_FREQUENT_WORDS = 256
 _WINDOWS_PER_POOL = 24
 _HARDEST_WINDOWS = 128
 _WINDOWS_AT_ONCE = 512
 _PORTION_BYTES = 4 << 20
 
 
+@dataclass(frozen=True)
+class EmbeddingSizes:
+    """How many embeddings a model has. They decide which features share one, not which are seen.
+
+    Attributes:
+        telling: The most words, and the most n-grams, that get their own for leaning to toxic texts.
+        frequent: The commonest words, which get their own as context.
+        shared: The embeddings that all other words are hashed to, and likewise all other n-grams.
+    """
+
+    telling: int = 8192
+    frequent: int = 256
+    shared: int = 4096
+
+    def __post_init__(self) -> None:
+        if min(self.telling, self.frequent) < 0 or self.shared < 1:
+            raise ValueError("no size may be negative, and at least one embedding must be shared")
+
+
 class _Inputs(NamedTuple):
     """A batch of texts as the network sees it. Distinct word 0 is the padding of a short window.
 
     Attributes:
         windows: The distinct word at each step of each window.
         window_counts: The number of windows of each text, at least one.
-        word_rows: The row of each distinct word in the word embeddings; 0 if it is unknown.
-        gram_rows: The rows of the known n-grams of all distinct words in the n-gram embeddings.
+        word_rows: The row of each distinct word in the word embeddings; 0 for the padding.
+        gram_rows: The rows of the n-grams of all distinct words in the n-gram embeddings.
         gram_bounds: Where those of each distinct word begin.
     """
 
@@ -64,7 +82,7 @@ class _Inputs(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The known words and n-grams, and the weights of the network with their embeddings."""
+    """The words and n-grams with embeddings of their own, and the weights. The shared embeddings follow theirs."""
 
     words: pa.Array
     grams: pa.Array
@@ -72,7 +90,13 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, sample_docs: int = 2000, sample_bytes: int = 16 << 20, seed: int = 0
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        sample_docs: int = 2000,
+        sample_bytes: int = 16 << 20,
+        sizes: EmbeddingSizes = EmbeddingSizes(),
+        seed: int = 0,
     ) -> Self:
         """Train on a bounded sample of the labelled documents. Only their texts are inputs.
 
@@ -84,31 +108,44 @@ class ToxicityModel:
             labels: Rows of `doc_id` and `toxic`.
             sample_docs: Bound of the sample: documents of either class.
             sample_bytes: Bound of the sample: text in all. No document may take more than a sixteenth of it.
+            sizes: The size of the model.
             seed: Decides the sample and the first weights.
         """
         docs = identified(docs)
         labels = labels.select("doc_id", F.col("toxic").cast("int")).filter("toxic IN (0, 1)")
         labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         labels = save(labels.join(docs.select("doc_id"), "doc_id", "left_semi"))
-        drawn = F.broadcast(bounded_sample(labels, "doc_id", F.col("toxic"), sample_docs, seed))
+        drawn = F.broadcast(bounded_sample(labels, "doc_id", F.col("toxic"), sample_docs, 2 * sample_docs, seed))
         size = F.octet_length("text")
         sample = docs.filter(size <= sample_bytes // 16).join(drawn, "doc_id")
         sample = sample.groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("lot").alias("lot"))
         sample = sample.withColumn("bytes", F.sum(size).over(Window.orderBy("lot", "text")))
         table = sample.filter(F.col("bytes") <= sample_bytes).select("text", "toxic").toArrow()
-        return cls.train(table["text"], table["toxic"].to_numpy() == 1, seed=seed)
+        return cls.train(table["text"], table["toxic"].to_numpy() == 1, sizes, seed=seed)
 
     @classmethod
-    def train(cls, texts: pa.Array, is_toxic: np.ndarray, epochs: int = 4, steps: int = 80, seed: int = 0) -> Self:
+    def train(
+        cls,
+        texts: pa.Array,
+        is_toxic: np.ndarray,
+        sizes: EmbeddingSizes = EmbeddingSizes(),
+        epochs: int = 4,
+        steps: int = 80,
+        seed: int = 0,
+    ) -> Self:
         """Fit the network to texts in memory: `epochs` searches for the worst windows, each followed by `steps`."""
         random, words = np.random.default_rng(seed), _plain_words(texts)
-        model = cls._untrained(words, is_toxic, random)
+        model = cls._untrained(words, is_toxic, sizes, random)
         if not is_toxic.any():
             model.weights["output"][:], model.weights["output_bias"][:] = 0, -10
             return model
         inputs = model._inputs(words)
         # Embeddings are many and each is seen seldom, so at the full rate they would learn the sample by heart.
-        rates = dict.fromkeys(model.weights, 0.02) | {"words": 0.004, "grams": 0.002}
+        # That goes most of all for the shared ones, of which every word has a dozen.
+        rates = dict.fromkeys(model.weights, 0.02)
+        for name, rate in {"words": 0.004, "grams": 0.002}.items():
+            rates[name] = np.full((len(model.weights[name]), 1), rate, np.float32)
+            rates[name][-sizes.shared :] /= 16
         optimizer = gru.Adam(model.weights, rates)
         text = owners(inputs.window_counts)
         clean_windows = inputs.windows[:, ~is_toxic[text]]
@@ -147,40 +184,40 @@ class ToxicityModel:
         return gru.sigmoid(worst.astype(np.float64))
 
     @classmethod
-    def _untrained(cls, words: Words, is_toxic: np.ndarray, random: np.random.Generator) -> Self:
+    def _untrained(cls, words: Words, is_toxic: np.ndarray, sizes: EmbeddingSizes, random: np.random.Generator) -> Self:
         """Choose the vocabularies. The first coordinate of each embedding starts as the evidence for its feature."""
         size = len(words.vocabulary)
         text, word = np.divmod(pc.unique(pa.array(owners(words.counts) * size + words.codes)).to_numpy(), max(size, 1))
         counts = np.stack([np.bincount(word[is_toxic[text] == label], minlength=size) for label in (False, True)])
-        word_rows, word_evidence = _vocabulary(counts, _FREQUENT_WORDS)
+        word_rows, word_evidence = _vocabulary(counts, words.vocabulary_hashes(), sizes)
 
         grams, gram_counts = [], []
         for word, gram in _grams(words.vocabulary):
             encoded = pa.array(gram).dictionary_encode()
             grams.append(encoded.dictionary)
             gram_counts.append([np.bincount(encoded.indices.to_numpy(), own[word]) for own in counts])
-        gram_rows, gram_evidence = _vocabulary(np.hstack(gram_counts), 0)
+        grams = pa.concat_arrays(grams)
+        gram_rows, gram_evidence = _vocabulary(np.hstack(gram_counts), grams.to_numpy(), replace(sizes, frequent=0))
 
         def embeddings(evidence: np.ndarray) -> np.ndarray:
             rest = random.normal(scale=0.01, size=(len(evidence), _EMBEDDING - 1))
+            rest[-sizes.shared :] = 0
             return np.column_stack((evidence, rest)).astype(np.float32)
 
         weights = gru.initial_weights(2 * _EMBEDDING, _HIDDEN, random)
         weights |= {"words": embeddings(np.append(0, word_evidence)), "grams": embeddings(gram_evidence / 4)}
-        return cls(words.vocabulary.take(word_rows), pa.concat_arrays(grams).take(gram_rows), weights)
+        return cls(words.vocabulary.take(word_rows), grams.take(gram_rows), weights)
 
     def _inputs(self, words: Words) -> _Inputs:
         counts = np.maximum(-(-(words.counts - WINDOW_WORDS) // WINDOW_STRIDE), 0) + 1
         text, bounds = owners(counts), offsets_of(words.counts)
         places = bounds[text] + ranges(0, counts) * WINDOW_STRIDE + np.arange(WINDOW_WORDS)[:, None]
         windows = np.append(words.codes + 1, np.int32(0))[np.where(places < bounds[text + 1], places, -1)]
-        word_rows = np.append(0, pc.index_in(words.vocabulary, self.words).fill_null(-1).to_numpy() + 1)
-        known = []
-        for word, gram in _grams(words.vocabulary):
-            rows = pc.index_in(pa.array(gram), self.grams).fill_null(-1).to_numpy()
-            known.append((word[rows >= 0] + 1, rows[rows >= 0]))
-        word, rows = map(np.concatenate, zip(*known))
-        gram_bounds = offsets_of(np.bincount(word, minlength=len(word_rows)))
+        shared = len(self.weights["grams"]) - len(self.grams)
+        word_rows = np.append(0, _embedding_rows(words.vocabulary, words.vocabulary_hashes(), self.words, shared) + 1)
+        word, grams = map(np.concatenate, zip(*_grams(words.vocabulary)))
+        rows = _embedding_rows(pa.array(grams), grams, self.grams, shared)
+        gram_bounds = offsets_of(np.bincount(word + 1, minlength=len(word_rows)))
         return _Inputs(windows, counts, word_rows, rows[np.argsort(word, kind="stable")], gram_bounds)
 
     def _embed(self, inputs: _Inputs, words: np.ndarray) -> np.ndarray:
@@ -229,17 +266,35 @@ def _grams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield owners(counts), grams[ranges(offsets_of(sizes)[:-1], counts)]
 
 
-def _vocabulary(counts: np.ndarray, frequent: int) -> tuple[np.ndarray, np.ndarray]:
-    """From counts in clean and in toxic texts: the features worth an embedding, and the evidence of each.
+def _buckets(keys: np.ndarray, count: int) -> np.ndarray:
+    return (keys.view(np.uint64) * GOLDEN >> np.uint64(32)).view(np.int64) % count
+
+
+def _embedding_rows(features: pa.Array, keys: np.ndarray, known: pa.Array, shared: int) -> np.ndarray:
+    """Each feature's place among the known ones, or else that of the shared embedding for its 64-bit key."""
+    rows = pc.index_in(features, known).fill_null(-1).to_numpy()
+    return np.where(rows >= 0, rows, len(known) + _buckets(keys, shared))
+
+
+def _vocabulary(counts: np.ndarray, keys: np.ndarray, sizes: EmbeddingSizes) -> tuple[np.ndarray, np.ndarray]:
+    """The features that get embeddings of their own, and the evidence of each, followed by that of the shared ones."""
+    surprise, evidence = _evidence(counts)
+    telling = np.argsort(-surprise, kind="stable")[: min(np.count_nonzero(evidence), sizes.telling)]
+    chosen = np.union1d(telling, np.argsort(-counts.sum(axis=0), kind="stable")[: sizes.frequent])
+    buckets = _buckets(np.delete(keys, chosen), sizes.shared)
+    pooled = np.stack([np.bincount(buckets, np.delete(own, chosen), sizes.shared) for own in counts])
+    return chosen, np.append(evidence[chosen], _evidence(pooled)[1])
+
+
+def _evidence(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From counts in clean and in toxic texts: each feature's surprise by the G-test, and its evidence.
 
-    Those are the most frequent, which give context, and those that lean to toxic texts further than any of so many
-    would by chance (by the G-test). Evidence is a cautious estimate of the logarithm of the ratio of the two rates.
+    Evidence is a cautious estimate of the logarithm of the ratio of the two rates. Both are 0 unless the feature leans
+    to toxic texts further than any of so many would by chance.
     """
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
     totals = counts.sum(axis=0)
     surprise = (counts * np.log(np.maximum(counts, 1) / (shares * np.maximum(totals, 1)))).sum(axis=0)
     clean, toxic = (counts + 4 * shares) / shares
     is_telling = (surprise > np.log(len(totals) + 1)) & (toxic > 2 * clean)
-    telling = np.argsort(-surprise * is_telling, kind="stable")[: min(is_telling.sum(), _TELLING_FEATURES)]
-    chosen = np.union1d(telling, np.argsort(-totals, kind="stable")[:frequent])
-    return chosen, np.where(is_telling, np.log(toxic / clean), 0)[chosen]
+    return surprise * is_telling, np.where(is_telling, np.log(toxic / clean), 0)

@@ -55,8 +55,11 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, the same in every batch."""
+        return self.vocabulary_hashes()[self.codes]
+
+    def vocabulary_hashes(self) -> np.ndarray:
         distinct = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.codes]
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
 
     def window_starts(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The places in `codes` at which `width` words of one text begin, and how many of them each text has."""

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 CLASHING = (
     "anchor block bucket cell class_id copies digest fingerprint hash id ids kept key label length license lot offset "
     "piece rank row sequence_id shard size start taken target toxic verdict words "
-    "a around content fault hit n part parts phrase pick picks place previous score text_hash turns wave ways"
+    "a around content fault hit n part parts phrase pick picks place previous score text_hash turns wave ways "
+    "marks parcel spelled stop strata stratum"
 ).split()
 
 

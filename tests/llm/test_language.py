@@ -1,9 +1,10 @@
 import random
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
-from dunlin.llm.language import UNDETERMINED, LanguageModel
+from dunlin.llm.language import DICTIONARY_BYTES, UNDETERMINED, LanguageModel
 from tests.llm.corpus import documents
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -47,6 +48,39 @@ def test_unseen_texts_are_identified(spark, model):
     assert not any(verdict.rejected for verdict in found)
 
 
+def test_verdicts_are_those_of_compressing_with_every_dictionary(spark, model):
+    bare_frames = {"write_content_size": False, "write_dict_id": False, "format": zstandard.FORMAT_ZSTD1_MAGICLESS}
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        5, source_size=4096, dict_size=DICTIONARY_BYTES, min_match=4, **bare_frames
+    )
+
+    def encoded_size(content, known_text):
+        options = {}
+        if known_text:
+            options["dict_data"] = zstandard.ZstdCompressionDict(known_text, zstandard.DICT_TYPE_RAWCONTENT)
+            options["dict_data"].precompute_compress(compression_params=settings)
+        chunks = (content[start : start + 4096] for start in range(0, len(content), 4096))
+        return sum(len(zstandard.ZstdCompressor(compression_params=settings, **options).compress(c)) for c in chunks)
+
+    rng, expected = random.Random(18), []
+    texts = [" ".join(sentence(rng, lang, rng.choice([1, 8, 700])) for lang in SYLLABLES) for _ in range(30)]
+    for content in map(str.encode, texts):
+        sizes = {lang: encoded_size(content, known_text) for lang, known_text in model.dictionaries.items()}
+        best = min(sizes, key=sizes.get)
+        margin = max(1 - sizes.pop(best) / min(encoded_size(content, b""), *sizes.values()), 0)
+        expected.append((best, margin, margin < 0.01))
+    assert list(map(tuple, verdicts(spark, model, texts))) == expected
+    assert {rejected for *_, rejected in expected} == {False, True}
+
+
+def test_any_number_of_labels_fits_a_bounded_model(spark, labelled):
+    rng = random.Random(19)
+    rare = [(1000 + n, "".join(rng.choices("dfhjpvwxyz ", k=300)), f"x{n}") for n in range(1100)]
+    model = LanguageModel.fit(labelled.unionByName(documents(spark, rare, SCHEMA)), model_bytes=1 << 20)
+    assert len(model.dictionaries) == 1103 and sum(map(len, model.dictionaries.values())) <= 1 << 20
+    assert [found.lang for found in verdicts(spark, model, [sentence(rng, "bb", 100), rare[7][1]])] == ["bb", "x7"]
+
+
 def test_a_long_text_is_judged_by_all_of_it(spark, model):
     rng = random.Random(14)
     assert verdicts(spark, model, [f"{sentence(rng, 'aa', 3000)} {sentence(rng, 'cc', 40_000)}"])[0].lang == "cc"

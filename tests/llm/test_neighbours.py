@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from dunlin.llm.neighbours import EXHAUSTIVE, BinaryCoder, SubstringTables, VectorIndex, recall
+from dunlin.llm.neighbours import EXHAUSTIVE, BinaryCoder, Effort, SubstringTables, VectorIndex, recall
 from tests.llm.corpus import documents
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -12,7 +12,8 @@ SCHEMA = "vec_id long, embedding array<float>"
 def brute_force(vectors: dict[int, list[float]], query_ids, k: int = 10) -> list[tuple[int, int, int, float]]:
     result = []
     for query in query_ids:
-        ranked = sorted((math.dist(vectors[query], vectors[other]), other) for other in vectors.keys() - {query})
+        others = (other for other in vectors.keys() - {query} if len(vectors[other]) == len(vectors[query]))
+        ranked = sorted((math.dist(vectors[query], vectors[other]), other) for other in others)
         result += [(query, rank, vec_id, score) for rank, (score, vec_id) in enumerate(ranked[:k], 1)]
     return result
 
@@ -63,6 +64,26 @@ def test_odd_vectors_take_no_part(spark):
     assert_same(VectorIndex.build(rows).search(rows), brute_force(vectors, vectors))
 
 
+def test_vectors_of_every_length_find_their_own_kind(spark):
+    rng = np.random.default_rng(3)
+    vectors = dict(enumerate(rng.normal(size=length).astype("f4").tolist() for length in [8] * 90 + [3] * 70 + [5, 5, 1]))
+    rows = documents(spark, list(vectors.items()), SCHEMA)
+    index = VectorIndex.build(rows, shard_rows=60)
+    assert set(index.coders) == {3, 8}
+    assert_same(exact := index.search(rows, margin=EXHAUSTIVE), brute_force(vectors, vectors))
+    assert recall(index.search(rows), exact) >= 0.9
+
+
+def test_probing_passes_over_most_of_a_clustered_index(spark):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(200, 64))[np.arange(4000) % 200] + 0.2 * rng.normal(size=(4000, 64))
+    rows = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+    index, queries, effort = VectorIndex.build(rows), rows.filter("vec_id % 101 = 0"), Effort(spark)
+    assert recall(index.search(queries, effort=effort), index.search(queries, margin=EXHAUSTIVE)) >= 0.9
+    probed, reranked = effort.shares()
+    assert 0 < reranked < 0.02 and probed < 0.25
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0, 2.0])]], ids=["no rows", "only the query"])
 def test_nothing_to_find(spark, rows):
     vectors = documents(spark, rows, SCHEMA)

@@ -7,10 +7,17 @@ from dunlin.llm.sampling import bounded_sample
 
 def test_copies_of_a_drawn_row_change_nothing(spark):
     def drawn(rows):
-        return bounded_sample(rows, "key", F.col("kind"), rows_per_stratum=100, seed=0).collect()
+        return bounded_sample(rows, "key", F.col("kind"), rows_per_stratum=100, total_rows=1000, seed=0).collect()
 
     rows = spark.range(4000).selectExpr("id AS key", "id % 2 AS kind")
     sample = drawn(rows)
     assert len(sample) == 200 and min(Counter(row.kind for row in sample).values()) > 70
     copies = spark.range(2000).select(F.lit(sample[0].key), F.lit(sample[0].kind))
     assert drawn(rows.union(copies)) == sample
+
+
+def test_large_strata_give_way_when_there_are_very_many(spark, as_if_large):
+    rows = spark.range(7100).selectExpr("id AS key", "if(id < 1100, id, -1 - id % 2) AS kind")
+    sample = bounded_sample(rows, "key", F.col("kind"), rows_per_stratum=500, total_rows=1300, seed=0)
+    sizes = Counter(row.kind for row in sample.collect())
+    assert sizes.total() == 1300 and len(sizes) == 1102 and min(sizes[-1], sizes[-2]) > 70

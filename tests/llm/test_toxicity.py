@@ -1,13 +1,16 @@
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from dunlin.llm import gru
-from dunlin.llm.toxicity import ToxicityModel
-from tests.llm.corpus import documents, odd_rows, prose
+from dunlin.llm.arrays import GOLDEN
+from dunlin.llm.toxicity import EmbeddingSizes, ToxicityModel
+from tests.llm.corpus import documents, odd_rows, prose, words_of
 
 LABELS = "doc_id long, toxic int"
 
@@ -29,6 +32,58 @@ def model(spark):
     return ToxicityModel.fit(documents(spark, rows + odd_rows()), labels, sample_docs=200)
 
 
+def logistic(values):
+    return 1 / (1 + np.exp(-values))
+
+
+def plain_score(model: ToxicityModel, text: str | None) -> float:
+    """The network written out for one word, one direction and one window at a time."""
+    weights, shared = model.weights, EmbeddingSizes().shared
+    own_words, own_grams = ({one: row for row, one in enumerate(own.to_pylist())} for own in (model.words, model.grams))
+
+    def row(feature, key, own):
+        return own.get(feature, len(own) + (key * int(GOLDEN) % 2**64 >> 32) % shared)
+
+    def embedded(word):
+        if word is None:
+            return np.append(weights["words"][0], np.zeros(8))
+        spaced = f" {word} ".encode()
+        grams = (int.from_bytes(spaced[at : at + size]) for size in (3, 5) for at in range(len(spaced) - size + 1))
+        characters = sum((weights["grams"][row(gram, gram, own_grams)] for gram in grams), np.zeros(8))
+        return np.append(weights["words"][1 + row(word, xxhash.xxh3_64_intdigest(word.encode()), own_words)], characters)
+
+    def states(vectors, side):
+        state = np.zeros(8)
+        for vector in vectors:
+            driven = (weights["input"][side] @ vector + weights["gate_bias"][side, :, 0]).reshape(3, 8)
+            carried = (weights["recurrent"][side] @ state).reshape(3, 8)
+            keep, reset = logistic(driven[:2] + carried[:2])
+            yield (state := keep * state + (1 - keep) * np.tanh(driven[2] + reset * carried[2]))
+
+    words, logits = [word.lower().strip(string.punctuation) for word in words_of(text)], []
+    for start in range(0, max(len(words) - 8, 1), 24):
+        vectors = list(map(embedded, (words[start : start + 32] + [None] * 32)[:32]))
+        outputs = np.hstack([list(states(vectors, 0)), list(states(vectors[::-1], 1))[::-1]])
+        logits.append(np.average(outputs @ weights["output"], weights=np.exp(outputs @ weights["attention"])))
+    return logistic(max(logits) + weights["output_bias"][0])
+
+
+def test_scores_are_those_of_the_network_written_out(spark, model):
+    rng = random.Random(20)
+    texts = [make(rng, words) for words in (1, 31, 32, 33, 56, 57, 150) for make in (prose, insulting)]
+    rows = documents(spark, [*enumerate([*texts, "GROBNIK!, ... (é)"]), *odd_rows(long_words=500)])
+    for text, score in rows.select("text", model.score(F.col("text"))).collect():
+        assert score == pytest.approx(plain_score(model, text), rel=1e-3)
+
+
+def test_features_without_an_embedding_of_their_own_are_still_learned():
+    rng, is_toxic = random.Random(21), np.arange(500) % 4 == 0
+    texts = pa.array([insulting(rng, 60) if toxic else prose(rng, 60, 500) for toxic in is_toxic])
+    model = ToxicityModel.train(texts[:400], is_toxic[:400], EmbeddingSizes(telling=0, frequent=0))
+    assert len(model.words) == len(model.grams) == 0
+    assert ((model.score_texts(texts[400:]) > 0.5) == is_toxic[400:]).all()
+
+
 def test_gradients_agree_with_finite_differences():
     rng = np.random.default_rng(0)
     weights = {name: rng.normal(size=value.shape) for name, value in gru.initial_weights(3, 2, rng).items()}
