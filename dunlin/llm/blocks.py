@@ -30,6 +30,7 @@ class Blocks:
 
     docs: DataFrame
     text_bytes: int
+    count: int
     tasks: int
 
     @classmethod
@@ -40,7 +41,7 @@ class Blocks:
         cores = docs.sparkSession.sparkContext.defaultParallelism
         count = max(math.ceil(text_bytes / block_bytes), cores)
         block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
-        return cls(docs.withColumn("block", block), text_bytes, max(math.ceil(count / BLOCKS_PER_TASK), cores))
+        return cls(docs.withColumn("block", block), text_bytes, count, max(math.ceil(count / BLOCKS_PER_TASK), cores))
 
     def map(self, visit: Callable[[pa.Table], Columns], columns: str) -> DataFrame:
         """The columns that `visit` makes of each block, and the number of the `block`."""

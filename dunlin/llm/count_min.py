@@ -10,6 +10,8 @@ one is divided into shards, and a key has all its counters in one shard.
    smallest counter at each of the block's addresses, in the order received.
 3. A second pass over the blocks reads the answers.
 
+Sketches and answers travel through relays (`relay`), so no shuffle has a row for each pair of a block and a shard.
+
 Counters only ever gain from collisions, so no count is underestimated, up to `MAX_COUNT`.
 """
 
@@ -24,8 +26,7 @@ from pyspark.sql import DataFrame
 
 from dunlin.llm.arrays import GOLDEN, packed, runs, unpacked
 from dunlin.llm.blocks import Blocks, Columns
-from dunlin.llm.dealing import deal
-from dunlin.llm.documents import save
+from dunlin.llm.relay import PARCELS, Inquiry
 
 MAX_COUNT = 2**16 - 1
 COUNTERS_PER_KEY = 4
@@ -61,13 +62,13 @@ class CountMin:
             visit: Makes the result from a block, that second value and the estimates.
             columns: The columns that `visit` returns, as DDL.
         """
-        sketches = blocks.map(lambda docs: self._sketch(parse(docs)[0]), "shard int, addresses binary, counts binary")
-        by_shard = deal(sketches, "shard", self.shards).groupBy("shard")
-        answers = save(by_shard.applyInArrow(lambda parts: self._merge(parts), "block int, shard int, counts binary"))
+        inquiry = Inquiry.between(blocks, self.shards, "addresses binary, counts binary", "counts binary")
+        sketches = blocks.map(lambda docs: inquiry.ask(docs, self._sketch(parse(docs)[0])), PARCELS)
+        answers = inquiry.answered(sketches, self._merge)
 
         def second_pass(docs: pa.Table, own_answers: pa.Table) -> Columns:
             keys, parsed = parse(docs)
-            estimates, _ = unpacked(own_answers.sort_by("shard")["counts"], np.uint16)
+            estimates, _ = unpacked(inquiry.read(own_answers)["counts"], np.uint16)
             _, entries = np.unique(self._addresses(keys), return_inverse=True)
             return visit(docs, parsed, estimates[entries])
 

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from dunlin.llm.arrays import changes, covered, lists, offsets_of, packed, runs, unpacked, window_hashes
 from dunlin.llm.blocks import BLOCK_BYTES, Blocks, Columns
 from dunlin.llm.count_min import CountMin
-from dunlin.llm.dealing import deal
-from dunlin.llm.documents import save
+from dunlin.llm.relay import PARCELS, Inquiry
 from dunlin.llm.words import TYPICAL_WORD_BYTES, Words
 
 _DIGEST = np.dtype([("high", "u8"), ("low", "u8")])
+_SUSPECTS = "digests binary, doc_ids binary, starts binary, repeats binary"
 
 
 def remove_repeated_windows(
@@ -44,16 +44,15 @@ def remove_repeated_windows(
     """
     blocks = Blocks.of(docs, block_bytes)
     sketch = sketch or CountMin.sized_for(blocks.text_bytes / TYPICAL_WORD_BYTES)
-    suspects = sketch.scan(
-        blocks,
-        partial(_window_keys, window),
-        partial(_suspects, window, sketch.shards),
-        "shard int, digests binary, doc_ids binary, starts binary, repeats binary",
-    )
-    by_digest = deal(suspects, "shard", sketch.shards).groupBy("shard")
-    repeats = save(by_digest.applyInArrow(_later_occurrences, "block int, starts binary"))
+    inquiry = Inquiry.between(blocks, sketch.shards, _SUSPECTS, "starts binary")
+
+    def ask_about_suspects(block: pa.Table, words: Words, estimates: np.ndarray) -> Columns:
+        return inquiry.ask(block, _suspects(window, sketch.shards, block, words, estimates))
+
+    suspects = sketch.scan(blocks, partial(_window_keys, window), ask_about_suspects, PARCELS)
+    repeats = inquiry.answered(suspects, _later_occurrences)
     columns = "doc_id long, n_words long, n_removed long, text string"
-    return blocks.map_with(repeats, partial(_remove, window), columns).drop("block")
+    return blocks.map_with(repeats, partial(_remove, window, inquiry), columns).drop("block")
 
 
 def _window_keys(window: int, docs: pa.Table) -> tuple[np.ndarray, Words]:
@@ -108,12 +107,12 @@ def _later_occurrences(suspects: pa.Table) -> pa.Table:
     is_later[order] = ~changes(digests["high"][order], digests["low"][order])
     later = packed(starts[is_later], np.diff(offsets_of(is_later)[offsets_of(sizes)]))
     answers = [later, suspects["repeats"].cast(pa.binary())]
-    return pa.concat_tables(pa.table({"block": suspects["block"], "starts": answer}) for answer in answers)
+    return pa.concat_tables(suspects.select(["block", "shard"]).append_column("starts", answer) for answer in answers)
 
 
-def _remove(window: int, docs: pa.Table, repeats: pa.Table) -> Columns:
+def _remove(window: int, inquiry: Inquiry, docs: pa.Table, repeats: pa.Table) -> Columns:
     words = Words.of(docs["text"])
-    starts, _ = unpacked(repeats["starts"], np.uint32)
+    starts, _ = unpacked(inquiry.read(repeats)["starts"], np.uint32)
     stays = ~covered(starts, starts + window, len(words.codes))
     kept = np.diff(offsets_of(stays)[offsets_of(words.counts)])
     kept_words = lists(words.vocabulary.cast(pa.string()).take(words.codes[stays]), kept)
