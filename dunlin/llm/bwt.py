@@ -13,7 +13,7 @@ and its longest common prefix (LCP) with either neighbour from the smallest LCP
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import urlparse
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -27,6 +27,9 @@ BUFFER_ROWS = 1 << 16
 # One sorted suffix: the symbol before it, its LCP with the suffix above it, and where it starts.
 ROW = np.dtype([("bwt", "u4"), ("lcp", "u4"), ("suffix", "u4")])
 
+# File systems that Hadoop and Arrow call by different names.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 @dataclass(frozen=True)
 class WorkFolder:
@@ -48,12 +51,22 @@ class WorkFolder:
         return self.files.open_output_stream(f"{self.path}/{name}")
 
 
+def arrow_uri(location: str) -> str:
+    """Arrow's name for a location that Hadoop has qualified. A bare path is refused, as each machine has its own."""
+    scheme, separator, rest = location.partition(":/")
+    if not separator:
+        raise ValueError(f"{location} names no file system")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:/{quote(rest, safe='/:@')}"
+
+
 @contextmanager
 def work_folder(parent: str) -> Iterator[WorkFolder]:
-    """A new folder within `parent`, a path or URI, that is removed at the end of the block."""
-    files, root = fs.FileSystem.from_uri(parent) if urlparse(parent).scheme else (fs.LocalFileSystem(), parent)
-    path = f"{root}/{uuid4().hex}"
-    files.create_dir(path)
+    """A new folder within `parent`, a location that Hadoop has qualified. It is removed at the end of the block."""
+    try:
+        files, root = fs.FileSystem.from_uri(arrow_uri(parent))
+        files.create_dir(path := f"{root}/{uuid4().hex}")
+    except (OSError, ValueError, NotImplementedError) as error:
+        raise OSError(f"suffixes are sorted through files under {parent}, where Arrow can't write: {error}") from error
     try:
         yield WorkFolder(files, path)
     finally:

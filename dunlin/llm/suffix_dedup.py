@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.llm import arrays, bwt
@@ -30,6 +30,7 @@ from dunlin.llm.blocks import BLOCK_BYTES, Blocks, Columns
 from dunlin.llm.count_min import CountMin
 from dunlin.llm.documents import save, saved
 from dunlin.operators.joins import lookup_join
+from dunlin.sources.files import qualified
 from dunlin.sources.scratch import new_scratch_folder
 
 SYMBOL_BYTES = 8
@@ -67,20 +68,30 @@ def remove_repeated_bytes(
     Returns:
         `doc_id`, `n_bytes`, `spans` (the maximal removed runs, as half-open byte ranges) and `kept`, the remaining
         bytes. They are binary, since a run may begin or end within a character.
+
+    Raises:
+        OSError: Before any job runs, if Arrow can't write under the session's checkpoint folder.
     """
     if span < SYMBOL_BYTES:
         raise ValueError(f"span must be at least {SYMBOL_BYTES}")
+    search = partial(_search, span, collection_size, _folder_for_passes(docs.sparkSession))
     blocks = Blocks.of(docs, block_bytes)
     segments = CountMin.sized_for(3 * blocks.text_bytes / span).scan(
         blocks, partial(_segments, span), partial(_cut_out, span), "start long, anchor long, lead int, content binary"
     )
-    search = partial(_search, span, collection_size, new_scratch_folder(docs.sparkSession, "bwt"))
     segments = segments.withColumnRenamed("block", "origin").withColumn("copies", F.lit(1))
     repeats = _repeated_windows(segments, search, span, collection_size, _BANDS)
     columns = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     return blocks.map_with(repeats.withColumnRenamed("origin", "block"), partial(_remove, span), columns).drop("block")
 
 
+def _folder_for_passes(spark: SparkSession) -> str:
+    """A new folder on shared storage, tried once as the tasks will use it."""
+    folder = qualified(spark, new_scratch_folder(spark, "bwt"))
+    with bwt.work_folder(folder):
+        return folder
+
+
 def _segments(span: int, docs: pa.Table) -> tuple[np.ndarray, _Segments]:
     content, sizes = unpacked(docs["text"])
     firsts = offsets_of(sizes)[:-1]

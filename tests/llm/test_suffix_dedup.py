@@ -23,11 +23,29 @@ def test_the_transform_is_that_of_sorted_suffixes(tmp_path_factory, strings, buf
         for (suffix, start), (above, _) in zip(suffixes, [([], 0), *suffixes])
     ]
     parent = tmp_path_factory.mktemp("passes")
-    with bwt.work_folder(parent.as_uri()) as folder:
+    with bwt.work_folder(f"file:{parent}") as folder:
         assert bwt.sort_suffixes(np.array(symbols, np.int64), folder, buffer_rows).tolist() == expected
     assert not list(parent.iterdir())
 
 
+@pytest.mark.parametrize(
+    ("location", "uri"),
+    [
+        ("s3a://bucket/run 1/bwt", "s3://bucket/run%201/bwt"),
+        ("hdfs://namenode:8020/checkpoints", "hdfs://namenode:8020/checkpoints"),
+        ("file:/mnt/shared/100%", "file:/mnt/shared/100%25"),
+    ],
+)
+def test_hadoop_locations_are_renamed_for_arrow(location, uri):
+    assert bwt.arrow_uri(location) == uri
+
+
+@pytest.mark.parametrize("parent", ["/on/every/machine", "unheard://of/storage"])
+def test_passes_need_a_known_file_system(parent):
+    with pytest.raises(OSError, match=parent), bwt.work_folder(parent):
+        pass
+
+
 def brute_force(rows, span):
     texts = [(doc_id, text.encode()) for doc_id, text in with_id(rows)]
     counts = Counter(text[start : start + span] for _, text in texts for start in range(len(text) - span + 1))
