@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 
 from dunlin.llm.dealing import deal
 from dunlin.llm.documents import saved
-from dunlin.sources.files import list_names
+from dunlin.sources.files import broadcast_limit, list_names
 from dunlin.sources.scratch import new_scratch_folder
 
-# Bounds the directory, and so its broadcast. With the default bucket size it is reached at 128 TiB of keys, from
-# where buckets grow instead of splitting.
+# Bounds the directory. With the default bucket size it is reached at 128 TiB of keys, from where buckets grow instead
+# of splitting.
 MAX_DEPTH = 22
-# Bounds the other broadcast. A hash that isn't among so many of the heaviest has less than that share of a batch.
+# Bounds a broadcast. A hash that isn't among so many of the heaviest has less than that share of a batch.
 MAX_HOT_HASHES = 1 << 16
 
 _ENTRY_BYTES = 64
+_SLOT_BYTES = 80
 _ENTRY = ["hash", "key", "best", "copies"]
 _PAGE = """hash long, link int, key string, digest binary, best struct<rank: long, id: long>, copies long,
     key_bytes long, generation string, bucket long"""
@@ -67,7 +68,7 @@ class HashIndex:
         if not list_names(self.spark, f"{self.folder}/buckets"):
             return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{_PAGE}>>)) LIMIT 0")
         pages = self.spark.read.schema(_PAGE).parquet(f"{self.folder}/buckets")
-        return pages.join(F.broadcast(self.directory()), ["generation", "bucket"], "left_semi")
+        return pages.join(self.directory(), ["generation", "bucket"], "left_semi")
 
     def insert(self, batch: DataFrame, sizes: DataFrame) -> None:
         """Add rows of `key`, `rank` and `id`.
@@ -82,7 +83,7 @@ class HashIndex:
         with saved(loads) as loads:
             directory, depth = self._split_overfull(loads)
             with saved(self._renew_touched(directory, depth, loads, generation)) as directory:
-                current = F.broadcast(directory.select("generation", "bucket"))
+                current = _lookup(directory.select("generation", "bucket"), depth)
                 outdated = stored.join(current, ["generation", "bucket"], "left_anti").select(*_ENTRY)
                 entries = outdated.unionByName(self._as_entries(batch, loads))
                 pages = _merge_by_owner(entries, directory, depth).withColumn("generation", F.lit(generation))
@@ -108,7 +109,7 @@ class HashIndex:
         directory = self._first_directory()
         for _ in range(depth):
             doubled = directory.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("bit"))
-            directory = doubled.join(F.broadcast(overfull), "bucket", "left").selectExpr(
+            directory = doubled.join(_lookup(overfull, depth), "bucket", "left").selectExpr(
                 "2 * slot + bit AS slot",
                 "if(splits, 2 * bucket + bit, bucket) AS bucket",
                 "if(splits, depth + 1, depth) AS depth",
@@ -118,10 +119,10 @@ class HashIndex:
     def _renew_touched(self, directory: DataFrame, depth: int, loads: DataFrame, generation: str) -> DataFrame:
         """A bucket keeps its files if it existed before and gets no key."""
         slots = loads.filter("new > 0").select(_prefix(depth).alias("slot")).distinct()
-        touched = directory.join(F.broadcast(slots), "slot").select("bucket")
+        touched = directory.join(_lookup(slots, depth), "slot").select("bucket")
         before = self.directory().select("bucket", "generation").distinct()
-        untouched = before.join(F.broadcast(touched), "bucket", "left_anti")
-        return directory.join(F.broadcast(untouched), "bucket", "left").fillna({"generation": generation})
+        untouched = before.join(_lookup(touched, depth), "bucket", "left_anti")
+        return directory.join(_lookup(untouched, depth), "bucket", "left").fillna({"generation": generation})
 
     def _as_entries(self, batch: DataFrame, loads: DataFrame) -> DataFrame:
         """The batch, with copies that would swamp their owner combined before they are sent."""
@@ -137,6 +138,11 @@ def digest_of(key: Column) -> Column:
     return F.unhex(F.sha2(key, 256))
 
 
+def _lookup(slots: DataFrame, depth: int) -> DataFrame:
+    """Up to one row per slot, to be broadcast if so many fit the session's threshold, and shuffled otherwise."""
+    return slots.hint("broadcast" if 2**depth * _SLOT_BYTES <= broadcast_limit(slots.sparkSession) else "merge")
+
+
 def _prefix(depth: int) -> Column:
     return F.shiftrightunsigned("hash", 64 - depth) if depth else F.lit(0).cast("long")
 
@@ -148,7 +154,7 @@ def _combined(entries: DataFrame, *within: str) -> DataFrame:
 def _merge_by_owner(entries: DataFrame, directory: DataFrame, depth: int) -> DataFrame:
     """Send entries to the task of their bucket's first slot, which compares the keys and numbers each chain."""
     first_slot = F.expr(f"int(shiftleft(bucket, {depth} - depth) - {2**depth}) AS owner")
-    routed = entries.withColumn("slot", _prefix(depth)).join(F.broadcast(directory), "slot")
+    routed = entries.withColumn("slot", _prefix(depth)).join(_lookup(directory, depth), "slot")
     owned = deal(routed.select(*_ENTRY, "bucket", first_slot), "owner", 2**depth)
     chain = Window.partitionBy("hash", "owner", "bucket").orderBy("key")
     return _combined(owned, "owner", "bucket").select(

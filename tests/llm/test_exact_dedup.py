@@ -42,6 +42,12 @@ def test_agrees_with_brute_force(spark, hash_bits):
     assert set(chains.values()) == {1} and (max(link for _, link in chains) > 1) == (hash_bits == 3)
 
 
+def test_a_directory_too_large_to_broadcast_is_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    groups = duplicate_groups(documents(spark, corpus()), HashIndex(spark, bucket_bytes=50_000))
+    assert bag(groups, *COLUMNS) == brute_force(corpus())
+
+
 def test_the_directory_doubles_as_batches_arrive(spark, tmp_path):
     def index() -> HashIndex:
         return HashIndex(spark, str(tmp_path / "index"), bucket_bytes=4700)
