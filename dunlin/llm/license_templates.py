@@ -1,51 +1,79 @@
-"""The licence wordings that a scan looks for unless it is given others. Licences go by their SPDX identifiers."""
+"""The licence wordings that a scan looks for unless it is given others. Licences go by their SPDX identifiers.
+
+Related licences are worded almost alike, so a wording has the phrases that tell it apart, such as its version, in
+double square brackets. A passage must have these *marks* to match.
+"""
+
+import re
 
 # Not a licence, but the usual way of saying that none is granted.
 ALL_RIGHTS_RESERVED = "LicenseRef-all-rights-reserved"
 
-# Common ways to lead up to the name of a licence in a one-line notice.
+MARK = r"\[\[([^\]]+)\]\]"
+
+# Common ways to lead up to the name of a licence in a one-line notice. Without its "under", a name is only mentioned.
 _LEAD_INS = (
-    "Licensed under",
-    "Released under",
-    "Distributed under the terms of",
-    "This work is licensed under",
-    "This project is licensed under",
-    "Text is available under",
+    "Licensed [[under]]",
+    "Released [[under]]",
+    "Distributed [[under]] the terms of",
+    "This work is licensed [[under]]",
+    "This project is licensed [[under]]",
+    "Text is available [[under]]",
 )
 
-# The names by which notices call each licence.
+# What an identifier follows in file headers and metadata.
+_TAGS = ("SPDX-License-[[Identifier: {}]]", "[[License: {}]]")
+
+# The conditions of the Creative Commons licences by their codes, and the versions in use.
+_CC_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+# The GNU licences: abbreviation, version, name and the date in the title.
+_GNU = (
+    ("AGPL", "3.0", "[[GNU Affero]] General Public License", "19 November [[2007]]"),
+    ("GFDL", "1.1", "GNU [[Free Documentation]] License", "March [[2000]]"),
+    ("GFDL", "1.2", "GNU [[Free Documentation]] License", "November [[2002]]"),
+    ("GFDL", "1.3", "GNU [[Free Documentation]] License", "3 November [[2008]]"),
+    ("GPL", "1.0", "[[GNU General]] Public License", "February [[1989]]"),
+    ("GPL", "2.0", "[[GNU General]] Public License", "June [[1991]]"),
+    ("GPL", "3.0", "[[GNU General]] Public License", "29 June [[2007]]"),
+    ("LGPL", "2.0", "[[GNU Library]] General Public License", "June [[1991]]"),
+    ("LGPL", "2.1", "[[GNU Lesser]] General Public License", "February [[1999]]"),
+    ("LGPL", "3.0", "[[GNU Lesser]] General Public License", "29 June [[2007]]"),
+)
+
+# The names by which notices call the other licences.
 _NAMES = {
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3", "the GNU AGPLv3"),
-    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 license"),
-    "BSD-2-Clause": ("the BSD 2-Clause License", "the Simplified BSD License"),
-    "BSD-3-Clause": ("the BSD 3-Clause License", "the New BSD License"),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-NC-ND-4.0": (
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-    ),
-    "CC-BY-NC-SA-4.0": (
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC0-1.0": ("CC0 1.0", "the CC0 1.0 Universal Public Domain Dedication"),
-    "GPL-2.0": ("the GNU General Public License, version 2", "the GNU GPLv2"),
-    "GPL-3.0": ("the GNU General Public License, version 3", "the GNU GPLv3"),
-    "ISC": ("the ISC License",),
-    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3", "the GNU LGPLv3"),
-    "MIT": ("the MIT License",),
-    "MPL-2.0": ("the Mozilla Public License, version 2.0",),
+    "Apache-1.1": ("the [[Apache]] License, Version [[1.1]]",),
+    "Apache-2.0": ("the [[Apache]] License, Version [[2.0]]", "the [[Apache 2.0]] license"),
+    "Artistic-2.0": ("the [[Artistic]] License [[2.0]]",),
+    "BSD-2-Clause": ("the [[BSD]] [[2-Clause]] License", "the [[Simplified BSD]] License"),
+    "BSD-3-Clause": ("the [[BSD]] [[3-Clause]] License", "the [[New BSD]] License"),
+    "BSL-1.0": ("the [[Boost]] Software License, Version [[1.0]]",),
+    "CC0-1.0": ("[[CC0]] 1.0", "the [[CC0]] 1.0 Universal Public Domain Dedication"),
+    "EPL-1.0": ("the [[Eclipse]] Public License [[1.0]]",),
+    "EPL-2.0": ("the [[Eclipse]] Public License [[2.0]]",),
+    "ISC": ("the [[ISC]] License",),
+    "MIT": ("the [[MIT]] License",),
+    "MPL-1.1": ("the [[Mozilla]] Public License, version [[1.1]]",),
+    "MPL-2.0": ("the [[Mozilla]] Public License, version [[2.0]]",),
 }
 
-# The standard headers and granting clauses, as their publishers word them.
-_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}
-Public License as published by the Free Software Foundation, either version {} of the License, or (at your option)
+# The standard headers, granting clauses and titles, as their publishers word them. A whole text is known by these.
+_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {}
+as published by the Free Software Foundation, either [[version {}]] of the License, or (at your option)
 any later version."""
 
+_GNU_DOCUMENT_HEADER = """Permission is granted to copy, distribute and/or modify this document under the terms of the
+{}, [[Version {}]] or any later version published by the Free Software Foundation."""
+
 _BSD_CLAUSES = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met:
 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
@@ -53,34 +81,83 @@ disclaimer.
 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution."""
 
-_WORDINGS = {
-    "AGPL-3.0": _GNU_HEADER.format("Affero General", 3),
-    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
+_WORDINGS = (
+    ("Apache-1.1", "The [[Apache Software]] License, Version [[1.1]]"),
+    ("Apache-2.0", "[[Apache]] License Version [[2.0]], January [[2004]]"),
+    (
+        "Apache-2.0",
+        """Licensed under the [[Apache]] License, [[Version 2.0]] (the "License"); you may not use this file except
         in compliance with the License. You may obtain a copy of the License at
         http://www.apache.org/licenses/LICENSE-2.0""",
-    "BSD-2-Clause": _BSD_CLAUSES,
-    "BSD-3-Clause": f"""{_BSD_CLAUSES}
-        3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+    ),
+    (
+        "Artistic-1.0-Perl",
+        """The "[[Artistic]] License" Preamble The intent of this document is to state the conditions under which a
+        Package may be copied""",
+    ),
+    ("BSD-2-Clause", _BSD_CLAUSES),
+    (
+        "BSD-3-Clause",
+        f"""{_BSD_CLAUSES}
+        3. Neither the name of the copyright holder nor the names of its contributors may be used to [[endorse]] or
         promote products derived from this software without specific prior written permission.""",
-    "GPL-2.0": _GNU_HEADER.format("General", 2),
-    "GPL-3.0": _GNU_HEADER.format("General", 3),
-    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+    ),
+    ("BSL-1.0", "[[Boost]] Software License - Version [[1.0]] - August 17th, [[2003]]"),
+    ("CC0-1.0", "Creative Commons [[Legal Code CC0]] 1.0 Universal"),
+    (
+        "ISC",
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
-    "LGPL-2.1": _GNU_HEADER.format("Lesser General", 2.1),
-    "LGPL-3.0": _GNU_HEADER.format("Lesser General", 3),
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+    ),
+    ("MIT", "The [[MIT License (MIT)]]"),
+    (
+        "MIT",
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including
         without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies
         of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following
         conditions: The above copyright notice and this permission notice shall be included in all copies or
         substantial portions of the Software.""",
-    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+    ),
+    ("MPL-1.1", "[[MOZILLA]] PUBLIC LICENSE [[Version 1.1]] 1. [[Definitions]]."),
+    (
+        "MPL-1.1",
+        """The contents of this file are subject to the [[Mozilla]] Public License [[Version 1.1]] (the "License"); you
+        may not use this file except in compliance with the License.""",
+    ),
+    ("MPL-2.0", "[[Mozilla]] Public License [[Version 2.0]] 1. [[Definitions]]"),
+    (
+        "MPL-2.0",
+        """This Source Code Form is subject to the terms of the [[Mozilla]] Public License, [[v. 2.0]]. If a copy of
         the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
-    "Unlicense": "This is free and unencumbered software released into the public domain.",
-    ALL_RIGHTS_RESERVED: "All rights reserved.",
-}
-
-TEMPLATES = (
-    *_WORDINGS.items(),
-    *((license, f"{lead_in} {name}") for license, names in _NAMES.items() for name in names for lead_in in _LEAD_INS),
+    ),
+    ("Unlicense", "This is free and [[unencumbered]] software released into the public domain."),
+    (ALL_RIGHTS_RESERVED, "All rights reserved."),
 )
+
+
+def unmarked(wording: str) -> str:
+    """A wording as its publisher has it."""
+    return re.sub(MARK, r"\1", wording)
+
+
+def _standard_templates() -> tuple[tuple[str, str], ...]:
+    wordings = list(_WORDINGS)
+    names = [(license, name) for license, own_names in _NAMES.items() for name in own_names]
+    for abbreviation, version, name, date in _GNU:
+        license, number = f"{abbreviation}-{version}", version.removesuffix(".0")
+        header = _GNU_DOCUMENT_HEADER if abbreviation == "GFDL" else _GNU_HEADER
+        wordings += [(license, header.format(name, number)), (license, f"{name} [[Version {number}]], {date}")]
+        names += [(license, f"the {name}, version [[{number}]]"), (license, f"the GNU [[{abbreviation}v{number}]]")]
+    for code, conditions in _CC_CONDITIONS.items():
+        for version, scope in _CC_VERSIONS.items():
+            license = f"CC-{code}-{version}"
+            title = conditions if version == "4.0" else conditions.replace("NoDerivatives", "NoDerivs")
+            names.append((license, f"[[CC {code} {version}]]"))
+            names.append((license, f"a Creative Commons [[{title} {version}]] {scope} License"))
+    wordings += [(license, f"{lead_in} {name}") for license, name in names for lead_in in _LEAD_INS]
+    identifiers = sorted({license for license, _ in wordings} - {ALL_RIGHTS_RESERVED})
+    return (*wordings, *((license, tag.format(license)) for license in identifiers for tag in _TAGS))
+
+
+TEMPLATES = _standard_templates()

@@ -1,7 +1,9 @@
 """Finding licence texts and notices by the Dice coefficient of their word bigrams, with DataFrame operations only.
 
 A notice is a small part of its document, so each *passage* is compared: every run of consecutive *pieces*, which end
-where a line or a sentence does. These bounds spare nearly all comparisons, and none loses a match:
+where a line, a sentence or a clause does. Two versions of a licence may differ in one bigram of forty, so a match must
+also have the template's *marks*, such as its version number, word for word. These bounds spare nearly all comparisons,
+and none loses a match:
 
 - Dice is at most 2 * min(a, b) / (a + b) for sets of sizes a and b, so a passage meets only templates of similar size.
 - A match shares most of a template's bigrams, so it contains one of the template's longest.
@@ -16,14 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.llm.documents import identified
-from dunlin.llm.license_templates import TEMPLATES
+from dunlin.llm.license_templates import ALL_RIGHTS_RESERVED, MARK, TEMPLATES
 from dunlin.llm.words import SPACES
 
 # Spellings that count as the same, and the one that is kept.
 _SPELLINGS = {"licence": "license", "https": "http"}
 
-# Up to the first end of a line or sentence after a word. So blank lines and bare comment marks go with what follows.
-_PIECE = r"(?s)\G[^\p{L}\p{N}]*+.+?(?:\n|[.!?](?=\s)|\z)"
+# Up to the first end of a line, sentence or clause after a word. Blank lines and comment signs go with what follows.
+_PIECE = r"(?s)\G[^\p{L}\p{N}]*+.+?(?:\n|[.!?,;:](?=\s)| (?=[-|(])|[–—]|\z)"
 
 
 def license_matches(
@@ -35,10 +37,11 @@ def license_matches(
 
     Args:
         docs: The documents.
-        templates: Pairs of a licence's name and one of its wordings. They are broadcast.
+        templates: Pairs of a licence's name and one of its wordings, with any marks in double square brackets. They
+            are broadcast.
         threshold: The least Dice coefficient of a match; above 0 and at most 1.
     """
-    return _matches(docs, templates, threshold).groupBy("doc_id", "passage").agg(*_closest())
+    return _matches(docs, templates, threshold).groupBy("doc_id", "passage").agg(*_first_by(-F.col("dice")))
 
 
 def scan_licenses(
@@ -47,7 +50,8 @@ def scan_licenses(
     """Per document: the closest `license` with its `dice`, all `licenses` found, and the number of passages matched.
 
     Of overlapping passages that match by the same words, only the one that clears the threshold by the most bigrams
-    counts. So a notice counts once, and the first two clauses of BSD-3-Clause aren't taken for BSD-2-Clause.
+    counts. So a notice counts once, and the first two clauses of BSD-3-Clause aren't taken for BSD-2-Clause. Many
+    licences begin by reserving all rights, so that is a document's `license` only if it grants none.
 
     A document without a match, such as a null or empty one, has a null licence and coefficient and an empty list. A
     text of any length is searched whole, and ties go to the first licence by name. Rows that share an id are
@@ -56,7 +60,8 @@ def scan_licenses(
     found = _notices(_matches(docs, templates, threshold)).drop("passage")
     everything = found.unionByName(identified(docs).select("doc_id"), allowMissingColumns=True)
     licenses = F.sort_array(F.collect_set("license")).alias("licenses")
-    return everything.groupBy("doc_id").agg(*_closest(), licenses, F.count("license").alias("n_passages"))
+    closest = _first_by(F.col("license") == ALL_RIGHTS_RESERVED, -F.col("dice"))
+    return everything.groupBy("doc_id").agg(*closest, licenses, F.count("license").alias("n_passages"))
 
 
 def _matches(docs: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
@@ -74,10 +79,11 @@ def _matches(docs: DataFrame, templates: Sequence[tuple[str, str]], threshold: f
         return _has_cue(bigrams, cues) & (F.try_divide(2 * familiar, F.size(bigrams) + familiar) >= threshold)
 
     size, template_size = F.size("bigrams"), F.size("template_bigrams")
-    by_size = F.broadcast(known.select("license", "template_bigrams", F.explode("size_classes").alias("size_class")))
+    by_size = F.broadcast(known.drop("cues").withColumn("size_class", F.explode("size_classes")))
     is_within_reach = 2 * F.least(size, template_size) / (size + template_size) >= threshold
-    passages = passages.filter(could_match(F.col("bigrams")))
-    candidates = passages.join(by_size, (_size_class(size) == F.col("size_class")) & is_within_reach)
+    has_marks = F.forall("marks", lambda mark: F.col("spelled").contains(mark))
+    passages = passages.filter(could_match(F.col("bigrams"))).withColumn("spelled", _spelled(F.col("passage")))
+    candidates = passages.join(by_size, (_size_class(size) == F.col("size_class")) & is_within_reach & has_marks)
     shared = F.array_intersect("bigrams", "template_bigrams")
     dice = 2 * F.size(shared) / (size + template_size)
     scores = {"shared": shared, "dice": dice, "margin": (dice - threshold) * (size + template_size)}
@@ -95,22 +101,35 @@ def _notices(matches: DataFrame) -> DataFrame:
         return F.when(F.exists(kept, is_rival), kept).otherwise(F.concat(F.array(match), kept))
 
     rank = F.struct(-F.col("margin"), -F.size("shared"))
-    ranked = F.sort_array(F.collect_list(F.struct(rank, "license", "first", "last", "dice", "passage", "shared")))
+    # Only equality matters from here on, so a text's matches are gathered without any of its words.
+    hashed = [F.xxhash64("passage").alias("passage"), F.transform("shared", lambda one: F.xxhash64(one)).alias("shared")]
+    ranked = F.sort_array(F.collect_list(F.struct(rank, "license", "first", "last", "dice", *hashed)))
     texts = matches.groupBy("doc_id", "fingerprint").agg(ranked.alias("ranked"))
     kept = F.aggregate("ranked", F.slice("ranked", 1, 0), keep_unrivalled)
     return texts.select("doc_id", F.inline(kept)).select("doc_id", "passage", "license", "dice").distinct()
 
 
-def _closest() -> list[Column]:
-    order = F.when(F.col("dice").isNotNull(), F.struct(-F.col("dice"), "license"))
-    return [F.min_by("license", order).alias("license"), F.max("dice").alias("dice")]
+def _first_by(*order: Column) -> list[Column]:
+    """Aggregates: the `license` and `dice` of the match that comes first in this order, and then by name."""
+    place = F.when(F.col("dice").isNotNull(), F.struct(*order, "license"))
+    return [F.min_by(name, place).alias(name) for name in ("license", "dice")]
 
 
-def _words(text: Column) -> Column:
+def _normalised(text: Column) -> Column:
     text = F.lower(text)
     for variant, spelling in _SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(spelling))
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+    return text
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(_normalised(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _spelled(text: Column) -> Column:
+    """Words and version numbers, each between two spaces. "v2.0" and "v. 2" are spelled alike, but not like "v2.1"."""
+    parts = F.regexp_extract_all(_normalised(text), F.lit(r"\p{L}+|\p{N}+(?:\.\p{N}+)*"), 0)
+    return F.replace(F.concat(F.lit(" "), F.array_join(parts, " "), F.lit(" ")), F.lit(".0 "), F.lit(" "))
 
 
 def _bigrams(words: Column) -> Column:
@@ -229,7 +248,8 @@ def _templates(spark: SparkSession, templates: Sequence[tuple[str, str]], thresh
     listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     rows = spark.range(0, 1, numPartitions=1).select(F.explode(listed).alias("pair"))
     name, bigrams = F.col("pair")[0], F.array_distinct(_bigrams(_words(F.col("pair")[1])))
-    rows = rows.select(name.alias("license"), bigrams.alias("template_bigrams"))
+    marks = F.transform(F.regexp_extract_all(F.col("pair")[1], F.lit(MARK)), _spelled)
+    rows = rows.select(name.alias("license"), bigrams.alias("template_bigrams"), marks.alias("marks"))
     size, ratio = F.size("template_bigrams"), threshold / (2 - threshold)
     # A match has at least this many bigrams, and at least this many of them are the template's.
     fewest = F.greatest(F.floor(size * ratio), F.lit(1))

@@ -3,36 +3,67 @@ import re
 import textwrap
 from collections import Counter
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import pytest
 
-from dunlin.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
+from dunlin.llm.license_templates import ALL_RIGHTS_RESERVED, MARK, TEMPLATES, unmarked
 from dunlin.llm.licenses import license_matches, scan_licenses
 from tests.llm.corpus import bag, documents, edited, odd_rows, prose, with_id
 
+WORDINGS = [(name, unmarked(text)) for name, text in TEMPLATES]
+
+# The whole texts that Debian and its derivatives install, by file name.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+WHOLE_TEXTS = {name: name for name in "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 LGPL-2.1 MPL-1.1 MPL-2.0".split()}
+WHOLE_TEXTS |= {name: f"{name}.0" for name in "GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-3".split()}
+WHOLE_TEXTS |= {"Artistic": "Artistic-1.0-Perl", "BSD": "BSD-3-Clause"}
+
 
 def bigrams(text):
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("https", "http"))))
+    return frozenset(pairwise(re.findall(r"[^\W_]+", text.lower().replace("https", "http"))))
+
+
+def unpunctuated(text):
+    """The text as a single piece."""
+    return " ".join(re.findall(r"[^\W_]+(?:\.\d+)*", text))
+
+
+def spelled(text):
+    parts = re.findall(r"[^\W\d_]+|\d+(?:\.\d+)*", text.lower())
+    return f" {' '.join(part.removesuffix('.0') for part in parts)} "
+
+
+KNOWN = [(name, bigrams(text), list(map(spelled, re.findall(MARK, text)))) for name, text in TEMPLATES]
+
+
+def closest(passage):
+    """The licence and coefficient of the closest template whose marks the passage has, by trying them all."""
+    own, words = bigrams(passage), spelled(passage)
+    eligible = ((name, other) for name, other, marks in KNOWN if all(map(words.__contains__, marks)))
+    distance, name = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in eligible)
+    return name, -distance
+
+
+def longest_wording(license):
+    return max((text for name, text in WORDINGS if name == license), key=len)
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_pruning_loses_no_match(spark, threshold):
     rng = random.Random(6)
     # Without punctuation, a text is its only passage.
-    plain = [" ".join(re.findall(r"[^\W_]+", text)) for _, text in TEMPLATES]
+    plain = [unpunctuated(text) for _, text in WORDINGS]
     rows = list(enumerate(f"{edited(rng, text, rng.randrange(3))} {prose(rng, rng.randrange(4))}" for text in plain))
-    known, expected = [(name, bigrams(text)) for name, text in TEMPLATES], Counter()
-    for doc_id, own in ((doc_id, bigrams(text)) for doc_id, text in rows):
-        distance, name = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in known)
-        if -distance >= threshold:
-            expected[doc_id, name, -distance] += 1
+    matches = ((doc_id, *closest(text)) for doc_id, text in rows)
+    expected = Counter(match for match in matches if match[-1] >= threshold)
     assert expected
     assert bag(license_matches(documents(spark, rows), threshold=threshold), "doc_id", "license", "dice") == expected
 
 
 def test_notices_are_found_wherever_they_stand(spark):
     rng = random.Random(7)
-    grant = textwrap.fill(" ".join(next(text for name, text in TEMPLATES if name == "MIT").split()), 60)
+    grant = textwrap.fill(" ".join(longest_wording("MIT").split()), 60)
     header = textwrap.indent(grant.replace("The above", "\n\nThe above"), "# ", lambda line: True)
     rows = [
         (1, f"{prose(rng, 20_000)}\nReleased under the MIT License."),
@@ -58,7 +89,7 @@ def test_notices_of_many_lines_are_found_inside_prose(spark):
     rng = random.Random(8)
     notices = [
         (name, notice)
-        for name, text in TEMPLATES
+        for name, text in WORDINGS
         if "\n" in text
         for notice in (text, " ".join(text.split()), textwrap.fill(text, 45), "\n\n".join(text.split()))
     ]
@@ -69,26 +100,25 @@ def test_notices_of_many_lines_are_found_inside_prose(spark):
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
-def test_every_run_of_lines_and_sentences_is_compared(spark, threshold):
-    rng = random.Random(9)
-    known, rows, expected = [(name, bigrams(text)) for name, text in TEMPLATES], [], set()
-    for doc_id, (_, text) in enumerate(TEMPLATES[:20]):
-        notice = textwrap.wrap(edited(rng, " ".join(re.findall(r"[^\W_]+", text)), doc_id % 3), rng.randrange(20, 70))
+def test_every_run_of_lines_sentences_and_clauses_is_compared(spark, threshold):
+    rng, rows, expected = random.Random(9), [], set()
+    for doc_id, (_, text) in enumerate(WORDINGS[:20]):
+        notice = textwrap.wrap(edited(rng, unpunctuated(text), doc_id % 3), rng.randrange(20, 70))
         lines = [prose(rng, 200), prose(rng, 1), *notice, prose(rng, 2), prose(rng, 30)]
         lines = [line for line in lines for _ in range(rng.choice([1, 1, 1, 4]))]
-        pieces = [line + rng.choice(["\n", ". ", "!\r\n", "\n#\n"]) for line in lines]
+        pieces = [line + rng.choice(["\n", ". ", "!\r\n", "\n#\n", ", ", " - ", " ("]) for line in lines]
         rows.append((doc_id, "".join(pieces)))
-        for own in {frozenset(bigrams("".join(pieces[a:b]))) for a, b in combinations(range(len(pieces) + 1), 2)}:
-            distance, name = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in known)
-            if -distance >= threshold:
-                expected.add((doc_id, own, name, -distance))
+        for passage in ("".join(pieces[a:b]) for a, b in combinations(range(len(pieces) + 1), 2)):
+            name, dice = closest(passage)
+            if dice >= threshold:
+                expected.add((doc_id, bigrams(passage), name, dice))
     found = license_matches(documents(spark, rows), threshold=threshold).collect()
     assert expected
-    assert {(row.doc_id, frozenset(bigrams(row.passage)), row.license, row.dice) for row in found} == expected
+    assert {(row.doc_id, bigrams(row.passage), row.license, row.dice) for row in found} == expected
 
 
 def test_overlapping_passages_count_as_one_notice(spark):
-    bsd, mit = (next(text for name, text in TEMPLATES if name == wanted) for wanted in ("BSD-3-Clause", "MIT"))
+    bsd, mit = map(longest_wording, ("BSD-3-Clause", "MIT"))
     # The holder and the garbled notices are made up for the test.
     rows = [
         (1, bsd.replace("the copyright holder", "Nobody Ltd")),
@@ -105,6 +135,39 @@ def test_overlapping_passages_count_as_one_notice(spark):
     }
 
 
+def test_everyday_notices_name_their_own_licence_and_version(spark):
+    notices = {
+        "This work is licensed under the Apache License, Version 1.1": "Apache-1.1",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0",
+        "# SPDX-License-Identifier: LGPL-2.1-only": "LGPL-2.1",
+        "License: MIT": "MIT",
+        "This project is licensed under the MIT License - see the LICENSE file for details": "MIT",
+        "Released under the ISC license (see COPYING).": "ISC",
+        "Unless noted otherwise, text is available under CC BY-SA 3.0; other terms may apply.": "CC-BY-SA-3.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivs 2.5 Generic License.": "CC-BY-ND-2.5",
+        "Licensed under the GNU Lesser General Public License, version 3.0": "LGPL-3.0",
+        "All rights reserved. Released under the New BSD Licence.": "BSD-3-Clause",
+        # Versions and licences that are made up for the test, and a mere mention.
+        "This work is licensed under the Apache License, Version 3.0": None,
+        "This work is licensed under the GNU General Public License, version 2.7": None,
+        "SPDX-License-Identifier: Nobody": None,
+        "This project is licensed under the\nNobody License": None,
+        "Our lawyer, who knows one text, the GNU General Public License, version 3, was away.": None,
+    }
+    found = scan_licenses(documents(spark, list(enumerate(notices)))).orderBy("doc_id").collect()
+    assert dict(zip(notices, (row.license for row in found))) == notices
+
+
+@pytest.mark.skipif(not all((SYSTEM_TEXTS / name).exists() for name in WHOLE_TEXTS), reason="no system licence texts")
+def test_whole_licences_state_themselves_and_no_other(spark):
+    texts = [(SYSTEM_TEXTS / name).read_text("utf-8") for name in WHOLE_TEXTS]
+    found = scan_licenses(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    stated = [(row.license, set(row.licenses) - {ALL_RIGHTS_RESERVED}) for row in found]
+    assert stated == [(license, {license}) for license in WHOLE_TEXTS.values()]
+
+
 def test_own_templates_and_ties(spark):
     templates = [("b", "for internal use only"), ("a", "For internal use only!"), ("no bigram", "only")]
     (found,) = scan_licenses(documents(spark, [(1, "for internal use only")] * 2), templates).collect()
