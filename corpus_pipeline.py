@@ -5,6 +5,8 @@ last return the columns that they were given, whatever their names, and every st
 of any length are read whole.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dunlin.llm.documents import read_table, save
@@ -19,9 +21,15 @@ from dunlin.llm.queries import MIX, SEQUENCE_TOKENS, checksummed_pieces
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop the texts that are clearly in none of them.
 
-    Null and empty texts go, as do ties between languages. A row's own `lang`, null or not, doesn't decide.
+    Null and empty texts go, as do ties between languages. A row's own `lang`, null or not, doesn't decide, and
+    repeated rows share one fate. If no text with a letter has a label, nothing can be judged: all rows stay, and a
+    warning is logged.
     """
-    return LanguageModel.fit(docs).accepted(docs)
+    model = LanguageModel.fit(docs)
+    if not model.dictionaries:
+        logging.getLogger(__name__).warning("No document has a language label to learn from, so none is rejected.")
+        return docs
+    return model.accepted(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +51,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out and repeat documents until every source, the null one too, has its share of the words.
 
-    A repeated document keeps its id. Texts without words and rows without an id go.
+    A repeated document keeps its id, and repeated rows are separate documents. Equal quotients favour the first
+    source in code-point order, then its first shard. Texts without words and rows without an id go.
     """
     return apply_mix(docs, mix_sources(docs, **MIX))
 
@@ -51,7 +60,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every piece of every document, with its place in a training sequence.
 
-    Repeated rows are packed each, a null or empty text is its end mark alone, and rows without an id go.
+    Of equally long pieces, that of the smaller id and piece number is placed first. Repeated rows are packed each, a
+    null or empty text is its end mark alone, and rows without an id go.
     """
     return pack_pieces(checksummed_pieces(docs), docs.count(), SEQUENCE_TOKENS)
 
