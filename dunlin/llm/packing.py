@@ -26,8 +26,8 @@ def pack_pieces(pieces: DataFrame, documents: int, capacity: int = 2048, shard_d
     """Add to each piece its `sequence_id` and its `offset` there. A sequence has no gaps, and no piece is cut.
 
     Among pieces of equal length, that of the smaller `doc_id` and `piece` goes first, so the same pieces are always
-    packed the same way. Repeated pieces are packed each, further columns such as the ids are carried along, and no
-    rows give no rows.
+    packed the same way. Repeated pieces are packed each, and no rows give no rows. Further columns such as the ids are
+    carried along, but for a `sequence_id` or `offset`, as from an earlier packing, which the new ones replace.
 
     Args:
         pieces: Rows of `doc_id`, `piece` and a `length` from 1 to `capacity`, as `token_pieces` makes them.

@@ -2,6 +2,7 @@ import math
 import os
 import random
 from collections import Counter
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -41,6 +42,25 @@ def test_bins_are_gapless_and_never_overfull(lengths):
     assert sum(total <= 15 for total in filled.values()) <= 1
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 30), max_size=40))
+def test_bins_are_those_found_by_trying_every_pair(lengths):
+    unpacked, expected = sorted(lengths, reverse=True), []
+    while unpacked:
+        chosen = []
+        for length in list(unpacked):
+            if sum(chosen) + length <= 30:
+                chosen.append(unpacked.pop(unpacked.index(length)))
+        better = [pair for pair in combinations(unpacked, 2) if chosen[-1] < sum(pair) <= 30 - sum(chosen[:-1])]
+        if better and len(chosen) > 1:
+            pair = max(better, key=lambda pair: (sum(pair), pair[1]))
+            unpacked = sorted((Counter([*unpacked, chosen.pop()]) - Counter(pair)).elements(), reverse=True)
+            chosen += pair
+        expected.append(sorted(chosen))
+    bins, _ = best_two_fit(np.array(lengths, np.int64), 30)
+    assert [sorted(np.array(lengths)[bins == number]) for number in range(bins.max(initial=-1) + 1)] == expected
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 300)

@@ -69,6 +69,12 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir):
     assert bag(corpus_pipeline.run(spark, str(data_dir / "sf0.001"))) == Counter(map(tuple, packed))
 
 
+def test_a_corpus_without_labels_passes_the_language_stage_with_a_warning(spark, caplog):
+    docs = documents(spark, [(*row, None, None, None) for row in odd_rows(long_words=50)], SCHEMA)
+    assert bag(corpus_pipeline.keep_identified_languages(spark, docs, "")) == bag(docs)
+    assert "none is rejected" in caplog.text
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_stages_take_odd_rows_and_no_rows(spark, name, stage):
     docs = documents(spark, [(*row, *["xx" if n % 2 else None] * 2, None) for n, row in enumerate(odd_rows())], SCHEMA)
