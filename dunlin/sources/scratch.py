@@ -2,7 +2,7 @@
 
 import tempfile
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,12 +65,12 @@ def scratch_scope() -> Iterator[None]:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, parquet_options: Mapping[str, str] | None = None) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that a long-running application doesn't pile up copies."""
     with closing(TemporaryFolder(rows.sparkSession, scratch_root(rows.sparkSession), "rows")) as folder:
-        yield _copy_to(folder.location, rows)
+        yield _copy_to(folder.location, rows, **parquet_options or {})
 
 
-def _copy_to(folder: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.mode("append").parquet(folder, partitionBy=list(partition_by) or None)
+def _copy_to(folder: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
+    rows.write.options(**options).mode("append").parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
