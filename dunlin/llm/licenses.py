@@ -102,7 +102,7 @@ def _notices(matches: DataFrame) -> DataFrame:
 
     rank = F.struct(-F.col("margin"), -F.size("shared"))
     # Only equality matters from here on, so a text's matches are gathered without any of its words.
-    hashed = [F.xxhash64("passage").alias("passage"), F.transform("shared", lambda one: F.xxhash64(one)).alias("shared")]
+    hashed = map(F.expr, ["xxhash64(passage) AS passage", "transform(shared, bigram -> xxhash64(bigram)) AS shared"])
     ranked = F.sort_array(F.collect_list(F.struct(rank, "license", "first", "last", "dice", *hashed)))
     texts = matches.groupBy("doc_id", "fingerprint").agg(ranked.alias("ranked"))
     kept = F.aggregate("ranked", F.slice("ranked", 1, 0), keep_unrivalled)

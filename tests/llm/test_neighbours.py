@@ -66,7 +66,7 @@ def test_odd_vectors_take_no_part(spark):
 
 def test_vectors_of_every_length_find_their_own_kind(spark):
     rng = np.random.default_rng(3)
-    vectors = dict(enumerate(rng.normal(size=length).astype("f4").tolist() for length in [8] * 90 + [3] * 70 + [5, 5, 1]))
+    vectors = dict(enumerate(rng.normal(size=n).astype("f4").tolist() for n in [8] * 90 + [3] * 70 + [5, 5, 1]))
     rows = documents(spark, list(vectors.items()), SCHEMA)
     index = VectorIndex.build(rows, shard_rows=60)
     assert set(index.coders) == {3, 8}

@@ -56,7 +56,7 @@ def test_document_licenses(spark, source_dir, docs):
 
 def test_repeated_bytes(spark, source_dir, docs):
     cleaned = test_suffix_dedup.brute_force([(doc["doc_id"], doc["text"]) for doc in docs], 400)
-    expected = [(one, size, size - len(kept), len(spans), sha256(kept).hexdigest()) for one, size, spans, kept in cleaned]
+    expected = [(one, n, n - len(kept), len(spans), sha256(kept).hexdigest()) for one, n, spans, kept in cleaned]
     assert bag(queries.repeated_bytes(spark, source_dir)) == Counter(expected)
     assert any(0 < removed < size for _, size, removed, *_ in expected)
 

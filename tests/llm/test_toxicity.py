@@ -50,7 +50,8 @@ def plain_score(model: ToxicityModel, text: str | None) -> float:
         spaced = f" {word} ".encode()
         grams = (int.from_bytes(spaced[at : at + size]) for size in (3, 5) for at in range(len(spaced) - size + 1))
         characters = sum((weights["grams"][row(gram, gram, own_grams)] for gram in grams), np.zeros(8))
-        return np.append(weights["words"][1 + row(word, xxhash.xxh3_64_intdigest(word.encode()), own_words)], characters)
+        word_row = 1 + row(word, xxhash.xxh3_64_intdigest(word.encode()), own_words)
+        return np.append(weights["words"][word_row], characters)
 
     def states(vectors, side):
         state = np.zeros(8)
