@@ -67,10 +67,10 @@ def sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.nd
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every window of `width` values."""
-    return sliding(values.astype(np.uint64, copy=False), width, _hash_pair)
+    return sliding(values.astype(np.uint64, copy=False), width, hash_pair)
 
 
-def _hash_pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def hash_pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     mixed = first * GOLDEN
     mixed += second
     mixed ^= mixed >> np.uint64(29)

@@ -7,34 +7,32 @@ thus gives the tightest such bound, which its whole branch inherits.
 
 The frontier starts as all frequent words, and is expanded in waves, highest bound first:
 
-1. The wave's branches grow word by word for as long as they stay frequent.
+1. The wave's branches grow by a word, and those that are still frequent then grow to their full length.
 2. Their phrases are scored with the counts known so far, which can only overestimate. For those that might still be
    among the best, the missing parts are counted and the score is made exact.
 3. Once a language has enough surviving phrases, the last one's score is its bar. Branches whose bound is below the bar
    leave the frontier. Those that could tie stay, and the search ends when none is left.
 
 The best phrases mostly begin with rare words, so the common words that make up most of a large corpus are never
-expanded. All counts are partial aggregates, and all that is broadcast is key filters and lookups of checked size.
+expanded. The frontier, the scores and the bars are tables; `phrase_counts` does the counting. All that is broadcast is
+filters of bounded size and lookups of checked size.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlin.functions.numbers import WIDE_INTEGER
-from dunlin.llm.documents import save, saved, whole_text
-from dunlin.llm.words import between_spaces, folded
+from dunlin.llm.documents import save
+from dunlin.llm.phrase_counts import PhraseFilter, SplitCorpus
 from dunlin.operators.joins import lookup_join
-from dunlin.operators.key_filter import KeyFilter
 from dunlin.operators.ranking import top_rows
 from dunlin.operators.sizing import shuffle_partitions
 
-# No phrase reaches across these.
-PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
-UNKNOWN_LANGUAGE = "und"
 SCORE_UNIT = 1000
+# Many branches yield no phrase. A first wave without so many for each place above the bar would set a poor one or none.
+BRANCHES_PER_PLACE = 8
 
 _PHRASE = ["lang", "phrase"]
 _RESULT = "lang string, rank long, phrase string, a long, l long, r long, n long, score long"
@@ -62,7 +60,7 @@ class PhraseMiner:
         min_count: The fewest occurrences of a phrase, overlapping ones included.
         max_words: The most words in a phrase. The fewest are two.
         wave_shares: The shares of a language's text, rarest words first, after which the frontier is pruned. They
-            change no result. Each wave reads the split corpus two or three times.
+            change no result. Each wave reads the split corpus three or four times.
     """
 
     min_count: int = 100
@@ -79,86 +77,56 @@ class PhraseMiner:
 
         A phrase that only ever occurs inside one longer phrase is dropped for it. Of equally weak cuts the first
         counts, and equal scores rank by count, then by the phrase's bytes. Null texts have no words, a null `lang` is
-        `UNKNOWN_LANGUAGE`, and repeated rows count each time. No id is needed. Without frequent phrases, as in an
+        `und`, and repeated rows count each time. No id is needed. Without frequent phrases, as in an
         empty table, there are no rows.
         """
         best, expanded = docs.sparkSession.createDataFrame([], _RESULT).limit(0), []
-        with saved(_pieces(docs)) as pieces:
-            contexts, words = self._contexts(pieces), save(self._frequent_words(pieces))
+        with SplitCorpus.of(docs) as corpus:
+            words = save(self._frequent_words(corpus.word_counts()))
             frontier, counts = words, words.select(*_PHRASE, "a")
-            while upcoming := frontier.groupBy("wave").count().orderBy("wave").first():
-                wave, branches = upcoming
-                grown = self._grow(contexts, frontier.filter(F.col("wave") == wave))
+            while upcoming := frontier.groupBy("wave").agg(F.count("*"), F.sum("a")).orderBy("wave").first():
+                wave, branches, places = upcoming
+                grown = self._grow(corpus, frontier.filter(F.col("wave") == wave), places)
                 counts = counts.union(grown.select(*counts.columns))
-                scored = self._score(grown.filter("survives"), counts, best, contexts)
+                scored = self._score(grown.filter("survives"), counts, best, corpus)
                 best = save(self._leading(scored.unionByName(best.drop("rank"))))
                 frontier = self._reaching_bar(words.filter(F.col("wave") > wave), best)
                 expanded.append(branches)
         return Collocations(best, expanded)
 
-    @property
-    def _words(self) -> list[str]:
-        return [f"word_{offset}" for offset in range(self.max_words)]
-
-    def _contexts(self, pieces: DataFrame) -> DataFrame:
-        """Every place where a phrase can begin, with the word `before` it and the words from there on, or nulls."""
-        places = pieces.filter("size(words) > 1").withColumn("place", F.expr("explode(sequence(0, size(words) - 2))"))
-        named = enumerate(["before", *self._words], start=-1)
-        return places.select("lang", *(F.get("words", F.col("place") + offset).alias(name) for offset, name in named))
-
-    def _frequent_words(self, pieces: DataFrame) -> DataFrame:
+    def _frequent_words(self, counted: DataFrame) -> DataFrame:
         """The first frontier: each word's count `a`, its language's `n`, its bound as `score`, and its `wave`."""
-        counted = pieces.select("lang", F.explode("words").alias("phrase")).groupBy(*_PHRASE).count()
         # The rare words of a language become one row without a phrase, which keeps their part of its total.
         if_frequent = F.when(F.col("count") >= self.min_count, F.col("phrase")).alias("phrase")
         words = save(counted.groupBy("lang", if_frequent).agg(F.sum("count").alias("a")))
 
         # A language of n words has at most the square root of 2n different counts, so these windows stay small.
-        text_by_count = words.groupBy("lang", "a").agg(F.sum("a").alias("all"), F.expr("a * count(phrase) AS frequent"))
-        language = Window.partitionBy("lang")
-        total, rarer = F.sum("all").over(language), F.sum("frequent").over(language.orderBy("a")) - F.col("frequent")
-        wave = sum(((rarer >= total * share).cast("int") for share in self.wave_shares), F.lit(0))
-        waves = text_by_count.select("lang", "a", total.alias("n"), wave.alias("wave"))
+        by_count = words.groupBy("lang", "a").agg(F.sum("a").alias("text"), F.count("phrase").alias("branches"))
+        language, branches = Window.partitionBy("lang"), F.col("branches")
+        rarer = language.orderBy("a").rowsBetween(Window.unboundedPreceding, -1)
+        total, rarer_text = F.sum("text").over(language), F.zeroifnull(F.sum(branches * F.col("a")).over(rarer))
+        wave = sum(((rarer_text >= total * share).cast("int") for share in self.wave_shares), F.lit(0))
+        wave = F.when(F.sum(branches).over(rarer) >= BRANCHES_PER_PLACE * (self.top - 1), wave).otherwise(0)
+        waves = by_count.select("lang", "a", total.alias("n"), wave.alias("wave"))
         placed = lookup_join(words.filter("phrase IS NOT NULL"), waves, ["lang", "a"], "inner")
         return placed.withColumn("score", _score(left="a", right="a"))
 
-    def _grow(self, contexts: DataFrame, roots: DataFrame) -> DataFrame:
-        """All frequent phrases that begin with one of these words, with `a`, `n` and whether each `survives`."""
-
-        def frequent_extensions(places: DataFrame, prefixes: DataFrame, size: int) -> DataFrame:
-            # Hashes are cheaper to count than words, and a collision only adds a phrase for the exact count to drop.
-            longer = self._beginning_with(places, prefixes, size).filter(F.isnotnull(self._words[size]))
-            counted = longer.groupBy(_key(*self._words[: size + 1])).count()
-            return save(counted.filter(F.col("count") >= self.min_count).drop("count"))
-
-        levels = [frequent_extensions(contexts, roots.select(_key("phrase")), 1)]
-        with saved(self._beginning_with(contexts, levels[0], 2)) as occurrences:
-            for size in range(2, self.max_words):
-                levels.append(frequent_extensions(occurrences, levels[-1], size))
-            phrases = self._count(occurrences, reduce(DataFrame.union, levels)).filter(F.col("a") >= self.min_count)
-            rooted = phrases.withColumn("root", F.substring_index("phrase", " ", 1))
-            own = lookup_join(rooted, roots.selectExpr("lang", "phrase AS root", "n"), ["lang", "root"], "inner")
-            return save(own.drop("root"))
-
-    def _beginning_with(self, contexts: DataFrame, keys: DataFrame, size: int) -> DataFrame:
-        """At least the places whose first `size` words have one of these keys; of any prefix, all places or none."""
-        return KeyFilter.of(keys).passing(contexts, _key(*self._words[:size]))
-
-    def _count(self, contexts: DataFrame, keys: DataFrame) -> DataFrame:
-        """Exact counts `a` of at least the phrases with these keys.
+    def _grow(self, corpus: SplitCorpus, roots: DataFrame, places: int) -> DataFrame:
+        """All frequent phrases that begin with one of these words, with `a`, `n` and whether each `survives`.
 
         A longer phrase with the same count exists just if a phrase always has the same word before it, or always the
-        same after it. So whether it `survives` is known without visiting any other branch.
+        same after it. So whether it survives is known without visiting any other branch.
         """
-        size, words = F.col("size"), F.array(*self._words)
-        sized = contexts.withColumn("size", F.explode(F.lit(list(range(2, self.max_words + 1)))))
-        own_words = [F.when(size > offset, F.col(name)) for offset, name in enumerate(self._words)]
-        found = KeyFilter.of(keys).passing(sized.filter(F.get(words, size - 1).isNotNull()), _key(*own_words))
-        phrases = found.groupBy("lang", "size", F.concat_ws(" ", *own_words).alias("phrase"))
-        is_part = (size < self.max_words) & (_never_varies(F.col("before")) | _never_varies(F.get(words, size)))
-        return phrases.agg(F.count("*").alias("a"), (~is_part).alias("survives"))
-
-    def _score(self, phrases: DataFrame, counts: DataFrame, best: DataFrame, contexts: DataFrame) -> DataFrame:
+        frequent = PhraseFilter.of(roots)
+        for sizes in filter(None, (range(2, 3), range(3, self.max_words + 1))):
+            frequent |= corpus.frequent_extensions(frequent, sizes, self.min_count, places)
+        phrases = corpus.count(frequent, self.max_words).filter(F.col("a") >= self.min_count)
+        survives = (F.col("size") == self.max_words) | ~F.col("is_embedded")
+        rooted = phrases.withColumns({"root": F.substring_index("phrase", " ", 1), "survives": survives})
+        own = lookup_join(rooted, roots.selectExpr("lang", "phrase AS root", "n"), ["lang", "root"], "inner")
+        return save(own.drop("root", "is_embedded"))
+
+    def _score(self, phrases: DataFrame, counts: DataFrame, best: DataFrame, corpus: SplitCorpus) -> DataFrame:
         """Exact scores of all the phrases that can reach their language's bar."""
         cuts = phrases.withColumn("cut", F.expr("explode(sequence(1, size - 1))")).selectExpr(
             *_PHRASE,
@@ -172,10 +140,8 @@ class PhraseMiner:
         at_best = F.min(_score(left="l", right="coalesce(r, a)")).over(Window.partitionBy(*_PHRASE))
         cuts = save(self._reaching_bar(cuts.withColumn("score", at_best), best))
 
-        unknown = cuts.filter("r IS NULL").select("lang", F.split("rest", " ").alias("words"))
-        if not unknown.isEmpty():
-            places = self._beginning_with(contexts, unknown.select(_key(F.slice("words", 1, 2))), 2)
-            rests = save(self._count(places, unknown.select(_key("words"))).select(*counts.columns))
+        if unknown := PhraseFilter.of(cuts.filter("r IS NULL").selectExpr("lang", "rest AS phrase")):
+            rests = save(corpus.count(unknown, self.max_words - 1).select(*counts.columns))
             cuts = _with_count(cuts, "rest", rests, "counted").withColumn("r", F.coalesce("r", "counted"))
         weakest = F.min(F.struct(_score(left="l", right="r").alias("score"), "cut", "l", "r")).alias("weakest")
         return cuts.groupBy(*_PHRASE, "a", "n").agg(weakest).select(*_PHRASE, "a", "n", "weakest.*").drop("cut")
@@ -194,28 +160,10 @@ class PhraseMiner:
         return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
-def _pieces(docs: DataFrame) -> DataFrame:
-    """`lang` and `words` of every stretch between two piece ends."""
-    text = folded(whole_text(), "\t" + PIECE_ENDS, " " + "\n" * len(PIECE_ENDS))
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
-    pieces = docs.select(lang, F.explode(F.split(text, "\n")).alias("piece")).filter("piece <> ''")
-    return pieces.select("lang", between_spaces(F.col("piece")).alias("words"))
-
-
-def _key(*words: Column | str) -> Column:
-    """The hash of a phrase in its language. It is the same for an array of words, and nulls are passed over."""
-    return F.xxhash64("lang", *words).alias("key")
-
-
 def _score(left: str, right: str) -> Column:
     """The score of a cut, rounded down. Its products may pass 64 bits."""
     return F.expr(f"CAST(a AS {WIDE_INTEGER}) * n * {SCORE_UNIT} div (CAST({left} AS {WIDE_INTEGER}) * {right})")
 
 
-def _never_varies(word: Column) -> Column:
-    """Aggregate: whether all rows have one and the same word. Comparing 64-bit hashes spares Spark a sort."""
-    return F.bool_and(word.isNotNull()) & (F.min(F.xxhash64(word)) == F.max(F.xxhash64(word)))
-
-
 def _with_count(cuts: DataFrame, part: str, counts: DataFrame, name: str) -> DataFrame:
     return lookup_join(cuts, counts.toDF("lang", part, name), ["lang", part])

@@ -49,11 +49,11 @@ def save(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def saved(rows: DataFrame) -> Iterator[DataFrame]:
+def saved(rows: DataFrame, parquet_options: Mapping[str, str] | None = None) -> Iterator[DataFrame]:
     """`save` for the length of a block."""
     with ExitStack() as stack:
         with _configured(rows.sparkSession, _WHILE_SAVING):
-            copy = stack.enter_context(materialized(rows))
+            copy = stack.enter_context(materialized(rows, parquet_options))
         yield copy
 
 

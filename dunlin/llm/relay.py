@@ -66,17 +66,17 @@ class Route:
     def deliver(self, parcels: DataFrame) -> DataFrame:
         """Relay newly bundled parcels until each one's `stop` is the receiver of all its rows."""
         for hop in range(1, len(self.widths)):
-            parcels = self.at_stops(parcels, lambda rows, stop, hop=hop: self.bundle(rows, stop, hop))
+            parcels = self.at_stops(parcels, lambda rows, stop, hop=hop: self.bundle(rows, stop, hop), PARCELS)
         return parcels
 
-    def at_stops(self, parcels: DataFrame, send_on: Callable[[pa.Table, int], pa.Table]) -> DataFrame:
-        """The parcels that `send_on` makes of each stop's rows and number."""
+    def at_stops(self, parcels: DataFrame, work: Callable[[pa.Table, int], pa.Table], columns: str) -> DataFrame:
+        """The columns that `work` makes of each stop's rows and number."""
 
         def visit(key, arrived):
-            return send_on(self.open(arrived), key[0].as_py())
+            return work(self.open(arrived), key[0].as_py())
 
         by_stop = deal(parcels.select("stop", "parcel"), "stop", self.receivers).groupBy("stop")
-        return by_stop.applyInArrow(visit, PARCELS)
+        return by_stop.applyInArrow(visit, columns)
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,7 @@ class Inquiry:
     def answered(self, parcels: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
         """Let each shard `answer` all its questions at once. Gives notes for `Blocks.map_with`, on shared storage."""
         arrived = self.outward.deliver(parcels)
-        replies = self.outward.at_stops(arrived, lambda rows, shard: self.homeward.bundle(answer(rows), shard))
+        replies = self.outward.at_stops(arrived, lambda rows, shard: self.homeward.bundle(answer(rows), shard), PARCELS)
         return save(self.homeward.deliver(replies).withColumnRenamed("stop", "block"))
 
     def read(self, notes: pa.Table) -> pa.Table:

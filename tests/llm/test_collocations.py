@@ -77,6 +77,14 @@ def test_every_phrase_is_right_even_if_nothing_can_be_broadcast_or_filtered(spar
     assert mine(spark, corpus, miner)[0] == brute_force(corpus, miner)
 
 
+def test_small_sheets_and_relayed_counts_change_nothing(spark, corpus, monkeypatch):
+    monkeypatch.setattr("dunlin.llm.phrase_counts.SHEET_BYTES", 2000)
+    monkeypatch.setattr("dunlin.llm.phrase_counts.SHARD_KEYS", 10_000)
+    monkeypatch.setattr("dunlin.llm.relay.FAN_OUT", 4)
+    miner = PhraseMiner(min_count=6, top=1000, wave_shares=())
+    assert mine(spark, corpus, miner)[0] == brute_force(corpus, miner)
+
+
 def test_a_branch_that_can_only_tie_the_bar_is_expanded(spark):
     # Both pairs score 1000 * 75 / 20. The later wave's wins by its count, though the bar was set before.
     rows = [(1, "rare pair. " * 5 + "pair. " * 15 + "other. " * 10, "aa"), (2, "usual words. " * 20, "aa")]
