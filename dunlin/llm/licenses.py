@@ -7,7 +7,8 @@ and none loses a match:
 
 - Dice is at most 2 * min(a, b) / (a + b) for sets of sizes a and b, so a passage meets only templates of similar size.
 - A match shares most of a template's bigrams, so it contains one of the template's longest.
-- A passage shares no more bigrams with one template than with all of them together.
+- A passage shares no more bigrams with one template than with all of them together. The same count for its whole text
+  limits the size of any passage there, to a few words around a one-line notice.
 - A run whose first or last piece adds no bigram scores as it does without that piece, so the shorter run stands for it.
 """
 
@@ -72,12 +73,16 @@ def _matches(docs: DataFrame, templates: Sequence[tuple[str, str]], threshold: f
     listed = known.collect()
     cues = sorted({cue for template in listed for cue in template.cues})
     vocabulary = sorted({bigram for template in listed for bigram in template.template_bigrams})
-    passages = _passages(docs, cues, most=max((template.most for template in listed), default=0))
+
+    def count_familiar(bigrams: Column) -> Column:
+        return F.size(F.array_distinct(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary))))
 
     def could_match(bigrams: Column) -> Column:
-        familiar = F.size(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary)))
+        familiar = count_familiar(bigrams)
         return _has_cue(bigrams, cues) & (F.try_divide(2 * familiar, F.size(bigrams) + familiar) >= threshold)
 
+    within_text = F.ceil(count_familiar(_bigrams(_words(F.col("text")))) * (2 - threshold) / threshold)
+    passages = _passages(docs, cues, F.least(within_text, F.lit(max((one.most for one in listed), default=0))))
     size, template_size = F.size("bigrams"), F.size("template_bigrams")
     by_size = F.broadcast(known.drop("cues").withColumn("size_class", F.explode("size_classes")))
     is_within_reach = 2 * F.least(size, template_size) / (size + template_size) >= threshold
@@ -149,14 +154,14 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.flatten(F.transform(F.array(value), use))
 
 
-def _passages(docs: DataFrame, cues: list[str], most: int) -> DataFrame:
+def _passages(docs: DataFrame, cues: list[str], most: Column) -> DataFrame:
     """Every passage of up to `most` distinct `bigrams` that begins within reach of a cue.
 
     It runs from the piece number `first` to number `last` of the text that `doc_id` and `fingerprint` name.
     """
     cued = identified(docs).filter(_has_cue(_bigrams(_words(F.col("text"))), cues))
-    cued = cued.withColumn("fingerprint", F.xxhash64("text"))
-    stretches = _once(_pieces("text", cues), lambda pieces: _stretches(pieces, most))
+    cued = cued.withColumns({"fingerprint": F.xxhash64("text"), "most": most})
+    stretches = _once(_pieces("text", cues), lambda pieces: _stretches(pieces, F.col("most")))
     starts = cued.select("doc_id", "fingerprint", F.inline(stretches))
     stretch = F.col("stretch")
 
@@ -197,7 +202,7 @@ def _pieces(text: str, cues: list[str]) -> Column:
     return _once(F.regexp_extract_all(text, F.lit(_PIECE), 0), described)
 
 
-def _stretches(pieces: Column, most: int) -> Column:
+def _stretches(pieces: Column, most: Column) -> Column:
     """From each piece, number `first`, the longest `stretch` that needs it and has up to `most` distinct bigrams.
 
     Its length is found by doubling and then halving a step. Stretches without a cue are left out.
