@@ -36,6 +36,17 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    """How many rows all shuffles of a plan write. Adaptive execution must be off."""
+
+    def written(node) -> int:
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 def files_under(folder: str) -> dict[Path, int]:
     """Every file with the time at which it was written."""
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}

@@ -7,16 +7,18 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import EVERYTHING, Period
-from dunlin.plans import daily, restatement
+from dunlin.plans import daily, history, restatement
 from dunlin.plans.backfill import backfill
 from dunlin.plans.maintenance import run_weekly_maintenance
 from dunlin.quality.queries import dq_contacts
 from dunlin.reports import queries as reports
 from dunlin.settings import Settings
+from dunlin.sources import scratch
 from dunlin.sources.table import Changes
 from dunlin.sources.warehouse import TRANSLATED_CONTACTS
 from dunlin.stages import contacts
 from tests.feeds import at, call, debt, delivery, feb, portfolio, receipt
+from tests.support import rows_shuffled
 
 
 def stored(table, *columns):
@@ -169,3 +171,31 @@ def test_dashboard_indicators(spark, feeds):
     (row,) = reports.kpi_due_buckets(spark, raw.source_dir).collect()
     assert (row.vencimiento, row.contactabilidad, row.conversion, row.tasa_cierre) == ("VCTO_09", 75, 33.33, 400)
     assert (row.efectividad, row.intensidad, row.cd_porcentaje, row.ci_porcentaje) == (75, 3.67, 66.67, 33.33)
+
+
+def test_a_days_payments_shuffle_no_more_when_the_history_is_tripled(loader_of, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    months, day = [date(2025, month, 3) for month in (12, 11, 10)], Period.day(feb(17))
+
+    def shuffled_with(n_months: int) -> int:
+        clients = [(str(number + 1), months[number // 500]) for number in range(500 * n_months)]
+        loader = loader_of(
+            calendario=[portfolio(f"{opens}", opens) for opens in months],
+            asignacion_raw=[delivery(client, client, f"{opens}") for client, opens in clients],
+            tran_deuda_raw=[debt(client, client, opens) for client, opens in clients],
+            contactos_bot=[call(client, opens) for client, opens in clients],
+            pagos_raw=[receipt(client, day.first) for client, _ in clients[:10]],
+        )
+        loader, copies = replace(loader, closes=False), []
+        for load in (loader.assignments, loader.debts, loader.contacts):
+            load()
+        history.BILLS.renew(loader.warehouse.debts)
+        history.LAST_CALLS.renew(loader.warehouse.contacts)
+        with monkeypatch.context() as patch:
+            copy_to = scratch._copy_to
+            patch.setattr(scratch, "_copy_to", lambda folder, rows, *_: copies.append(rows) or copy_to(folder, rows))
+            payments = loader.facts.derive_payments(day)
+        assert payments.count() == 10
+        return sum(map(rows_shuffled, [*copies, payments]))
+
+    assert 0 < shuffled_with(1) == shuffled_with(3) < 500
