@@ -1,12 +1,18 @@
 """Sizes that decide on broadcasts, buckets and splitting. They affect the speed of a job, never its result."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dunlin.sources.files import broadcast_limit, input_bytes
 
 CROWDED_GROUP_ROWS = "spark.dunlin.crowdedGroupRows"
 KEY_FILTER_WORDS = "spark.dunlin.keyFilterWords"
-TABLE_BUCKETS = "spark.dunlin.tableBuckets"
+BUCKET_BYTES = "spark.dunlin.bucketBytes"
+MIN_BUCKETS = "spark.dunlin.minBuckets"
+
+# The largest power of two that Spark accepts as a number of buckets.
+MAX_BUCKETS = 2**16
 
 
 def crowded_group_rows(spark: SparkSession) -> int:
@@ -19,9 +25,11 @@ def key_filter_words(spark: SparkSession) -> int:
     return int(spark.conf.get(KEY_FILTER_WORDS, str(2**21)))
 
 
-def table_buckets(spark: SparkSession) -> int:
-    """The buckets a day of a new table. A merge has one task for each, so by default there is one per core."""
-    return int(spark.conf.get(TABLE_BUCKETS, None) or spark.sparkContext.defaultParallelism)
+def buckets_for(spark: SparkSession, size: int, enough: int = MAX_BUCKETS) -> int:
+    """The buckets that a day of so many stored bytes needs, or else `enough`, rounded up to a power of two."""
+    needed = math.ceil(size / int(spark.conf.get(BUCKET_BYTES, str(128 << 20))))
+    count = max(min(needed, enough), int(spark.conf.get(MIN_BUCKETS, "1")), 1)
+    return min(1 << (count - 1).bit_length(), MAX_BUCKETS)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

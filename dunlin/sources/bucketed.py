@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Collection, Iterable
 from datetime import date
 from hashlib import sha256
 
@@ -10,11 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import Period
-from dunlin.operators.sizing import table_buckets
-from dunlin.sources.files import list_names, publish_file, qualified
+from dunlin.operators.sizing import buckets_for
+from dunlin.sources.files import folder_bytes, input_bytes, list_names, qualified
 from dunlin.sources.table import Table
 
-_BUCKETS_MARK = "_buckets-"
+# A merge's task takes its bucket of every day concerned. Beyond so many days, more and shorter tasks repay a shuffle.
+MAX_DAYS_IN_PLACE = 31
+# A day that is being written is expected to be as large as the largest of so many of the latest ones.
+RECENT_DAYS = 7
+
+# Spark puts a file's bucket into its name.
+_BUCKET_IN_NAME = re.compile(r"_(\d+)\.c\d+\.")
 
 
 class BucketedTable(Table):
@@ -24,68 +31,99 @@ class BucketedTable(Table):
     the rows. A merge shuffles only the batch: each task joins its share with one stored bucket and writes that bucket
     back. A filter on a clustering column skips row groups, by their ranges or else by their Bloom filters.
 
-    Spark keeps bucket layouts in its catalog, so writers enter the folder there as an external table. A catalog may
-    last no longer than its application; the number of buckets, which the first write fixes, is therefore noted in
-    the folder. Days that were stored before there was such a note stay without buckets, and are merged by a shuffle.
-    The files are plain Parquet, and `read` needs no catalog.
+    Each day has as many buckets as its size calls for, so files neither get tiny on a large cluster nor huge as the
+    business grows. A day that has outgrown its buckets is dealt anew by the next merge that touches it.
+
+    Spark keeps bucket layouts in its catalog, so writers enter the folder there as an external table, once for each
+    number of buckets. Nothing depends on that catalog lasting: the files are plain Parquet, and show their own layout.
     """
 
-    @property
-    def bucket_keys(self) -> list[str]:
-        return [key for key in self.spec.keys if key != self.spec.partition]
-
-    def buckets(self) -> int:
-        """The number of buckets a day, or 0 for a table that was begun without any. For writers only."""
-        names = list_names(self.spark, self.path)
-        if marks := [name for name in names if name.startswith(_BUCKETS_MARK)]:
-            return int(marks[0].removeprefix(_BUCKETS_MARK))
-        count = 0 if any("=" in name for name in names) else table_buckets(self.spark)
-        publish_file(self.spark, self.path, f"{_BUCKETS_MARK}{count}", b"")
-        return count
-
-    def in_catalog(self, days: Iterable[date] = ()) -> str:
-        """The table's name in the catalog, which afterwards knows these days and learns of all that are written."""
-        spark, buckets = self.spark, self.buckets()
-        root = qualified(spark, self.root)
-        database = f"dunlin_{sha256(root.encode()).hexdigest()[:12]}"
-        name = f"{database}.{self.spec.name}_{buckets}"
+    def buckets(self, day: date) -> int:
+        """The number of buckets that a stored day is divided into, or 0 if it was written without any.
+
+        It is always a power of two. So if the upper half has no files, the day is just as well a day of half as many.
+        """
+        files = [name for name in list_names(self.spark, self.folder(day)) if not name.startswith(("_", "."))]
+        found = [_BUCKET_IN_NAME.search(name) for name in files]
+        return 1 << max(int(match[1]) for match in found).bit_length() if found and all(found) else 0
+
+    def in_catalog(self, days: Iterable[date] = (), buckets: int = 0) -> str:
+        """The table's name in the catalog, which afterwards knows these days.
+
+        The entry without `buckets` is the one for readers. It suits days of any layout, and learns of every write.
+        """
+        spark, name = self.spark, self._catalog_name(buckets)
         if not spark.catalog.tableExists(name):
+            root, database = qualified(spark, self.root), name.partition(".")[0]
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(f'{root}/_catalog')}")
             spark.sql(f"CREATE TABLE {name} {self._definition(buckets)} LOCATION {_quoted(f'{root}/{self.spec.name}')}")
         if partitions := " ".join(map(self._partition_clause, days)):
+            # This also makes the session forget which files it has seen there before.
             spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
         return name
 
+    def _catalog_name(self, buckets: int) -> str:
+        root = qualified(self.spark, self.root)
+        return f"dunlin_{sha256(root.encode()).hexdigest()[:12]}.{self.spec.name}_{buckets}"
+
     def _definition(self, buckets: int) -> str:
-        options = {
-            "partitionOverwriteMode": "dynamic",
-            "parquet.bloom.filter.adaptive.enabled": "true",
-            **{f"parquet.bloom.filter.enabled#{name}": "true" for name in self.spec.clustered_by},
-        }
+        options = {"partitionOverwriteMode": "dynamic", "parquet.bloom.filter.adaptive.enabled": "true"}
+        for name in self.spec.clustered_by:
+            # Each candidate is half as large as the one before, so that a small file can get a filter of a kilobyte.
+            options[f"parquet.bloom.filter.candidates.number#{name}"] = "11"
+            options[f"parquet.bloom.filter.enabled#{name}"] = "true"
         listed = ", ".join(f"'{option}' = '{value}'" for option, value in options.items())
         layout = f"PARTITIONED BY ({self.spec.partition})"
         if buckets:
-            layout += f" CLUSTERED BY ({', '.join(self.bucket_keys)})"
+            layout += f" CLUSTERED BY ({', '.join(self.spec.bucket_keys)})"
             layout += f" SORTED BY ({', '.join(self.spec.clustered_by)}) INTO {buckets} BUCKETS"
         return f"({self.spec.schema}) USING parquet OPTIONS ({listed}) {layout}"
 
     def _partition_clause(self, day: date) -> str:
         return f"PARTITION ({self.spec.partition} = '{day.isoformat()}')"
 
-    def _for_merge(self, days: list[date]) -> tuple[DataFrame, list[str]]:
-        if not self.buckets():
-            return super()._for_merge(days)
-        stored = self.spark.table(self.in_catalog(days)).filter(F.col(self.spec.partition).isin(days))
-        return stored.select(*self.schema.names), self.bucket_keys
-
-    def _grouped_by_day(self, rows: DataFrame, period: Period) -> DataFrame:
-        bucket = F.pmod(F.hash(*self.bucket_keys), F.lit(self.buckets() or 1))
-        return rows.withColumn("_bucket", bucket).hint("rebalance", self.spec.partition, "_bucket")
-
-    def _write(self, rows: DataFrame) -> None:
+    def _largest(self, days: Iterable[date]) -> int:
+        return max((folder_bytes(self.spark, self.folder(day)) for day in days), default=0)
+
+    def _outgrow(self, buckets: int, days: list[date], batch: DataFrame) -> bool:
+        """Whether one of the days, or its share of the batch, would fill so many buckets to over twice their size."""
+        return buckets_for(self.spark, max(self._largest(days), input_bytes(batch) // len(days))) > 2 * buckets
+
+    def _may_stay_in_place(self, days: list[date]) -> bool:
+        return 0 < len(days) <= MAX_DAYS_IN_PLACE
+
+    def _for_merge(self, days: list[date], batch: DataFrame) -> tuple[DataFrame, int]:
+        layouts = {day: self.buckets(day) for day in days} if self._may_stay_in_place(days) else {}
+        buckets = max(layouts.values(), default=0)
+        if not buckets or self._outgrow(buckets, days, batch):
+            return super()._for_merge(days, batch)
+        staying = [day for day in days if layouts[day] == buckets]
+        stored = self.spark.table(self.in_catalog(staying, buckets)).filter(F.col(self.spec.partition).isin(staying))
+        # Spark sees that a union's parts are partitioned alike only once their columns have lost the table's name.
+        stored = stored.select(*(F.col(name).alias(f"_{name}") for name in self.schema.names))
+        if coarser := [day for day in days if day not in staying]:
+            stored = stored.union(self.read_days(coarser).repartition(buckets, *self.spec.bucket_keys))
+        return stored.toDF(*self.schema.names), buckets
+
+    def _dealt(self, rows: DataFrame, days: Collection[date], period: Period) -> tuple[DataFrame, int]:
+        """An estimate that is too low does no harm: the rebalancing shares a large bucket among many tasks."""
+        stored = self.days()
+        if expected := self._largest({*stored[-RECENT_DAYS:], *set(days).intersection(stored)}):
+            buckets = buckets_for(self.spark, expected)
+        else:
+            # All that is known of a table's first rows is what they are made from, which may be far more.
+            buckets = buckets_for(self.spark, input_bytes(rows), enough=self.spark.sparkContext.defaultParallelism)
+        bucket = F.pmod(F.hash(*self.spec.bucket_keys), F.lit(buckets))
+        return rows.withColumn("_bucket", bucket).hint("rebalance", self.spec.partition, "_bucket"), buckets
+
+    def _write(self, rows: DataFrame, buckets: int) -> None:
         partition = self.spec.partition
         in_catalog_order = rows.select(*(name for name in rows.columns if name != partition), partition)
-        in_catalog_order.write.insertInto(self.in_catalog(), overwrite=True)
+        in_catalog_order.write.insertInto(self.in_catalog(buckets=buckets), overwrite=True)
+
+    def _announce(self, days: Collection[date]) -> None:
+        if self.spark.catalog.tableExists(self._catalog_name(buckets=0)):
+            self.in_catalog(days)
 
     def _clear(self, day: date) -> None:
         statement = f"INSERT OVERWRITE {self.in_catalog()} {self._partition_clause(day)} TABLE {{nothing}}"

@@ -28,6 +28,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return f",{listed[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:] if len(paths) else []
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def modification_times(spark: SparkSession, folder: str) -> dict[str, float]:
     """When each of a folder's entries last changed, in seconds on the file system's clock."""
     file_system, path = _locate(spark, folder)

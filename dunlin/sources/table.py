@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from datetime import date
@@ -22,7 +22,7 @@ from dunlin.functions.dates import EVERYTHING, Period
 from dunlin.operators.merge import ACTION, INSERTED, MATCHED, UNTOUCHED, merge_rows, take
 from dunlin.sources.files import list_names, publish_file
 from dunlin.sources.lease import sole_writer
-from dunlin.sources.scratch import materialized
+from dunlin.sources.scratch import materialize, scratch_scope
 
 _DELETED = "deleted"
 
@@ -51,6 +51,10 @@ class TableSpec:
     incidental: tuple[str, ...] = ()
     clustered_by: tuple[str, ...] = ()
 
+    @property
+    def bucket_keys(self) -> list[str]:
+        return [key for key in self.keys if key != self.partition]
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -135,28 +139,30 @@ class Table:
         """
         if update is None:
             update = take(*(name for name in self.schema.names if name not in self.spec.keys + self.spec.insert_only))
-
-        def merge_into(days: list[date], incoming: DataFrame) -> Changes:
-            stored, buckets = self._for_merge(days) if days else (self.empty(), [])
-            merged = merge_rows(stored, incoming, self.spec.keys, update, corrections=corrections, bucketed_by=buckets)
+        period, batch = within or EVERYTHING, self._conform(batch)
+        with self.writing(), scratch_scope():
+            days = self.days(period)
+            if days and not within:
+                batch = materialize(batch)
+                changes = batch if corrections is None else batch.unionByName(corrections, allowMissingColumns=True)
+                days = self._days_touched(changes, days)
+            elif self._may_stay_in_place(days):
+                # Only a written copy tells whether the stored buckets are enough for the batch.
+                batch = materialize(batch)
+            stored, buckets = self._for_merge(days, batch)
+            placed_by = self.spec.bucket_keys if buckets else ()
+            merged = merge_rows(stored, batch, self.spec.keys, update, corrections=corrections, bucketed_by=placed_by)
             if restating is not None:
                 is_gone = restating & (F.col(ACTION) == UNTOUCHED)
                 merged = merged.withColumn(ACTION, F.when(is_gone, _DELETED).otherwise(F.col(ACTION)))
-            return self._overwrite(merged if buckets else self._grouped_by_day(merged, period), days)
+            if not buckets:
+                merged, buckets = self._dealt(merged, days, period)
+            return self._overwrite(merged, buckets, days)
 
-        period, batch = within or EVERYTHING, self._conform(batch)
-        with self.writing():
-            stored_days = self.days(period)
-            if within or not stored_days:
-                return merge_into(stored_days, batch)
-            with materialized(batch) as copy:
-                changes = copy if corrections is None else copy.unionByName(corrections, allowMissingColumns=True)
-                return merge_into(self._days_touched(changes, stored_days), copy)
-
-    def rewrite(self, rows: DataFrame, days: Iterable[date]) -> Changes:
+    def rewrite(self, rows: DataFrame, days: Collection[date]) -> Changes:
         """Make the rows all that these days hold."""
         with self.writing():
-            return self._overwrite(self._grouped_by_day(rows.withColumn(ACTION, F.lit(INSERTED)), EVERYTHING), days)
+            return self._overwrite(*self._dealt(rows.withColumn(ACTION, F.lit(INSERTED)), days, EVERYTHING), days)
 
     def replace(self, rows: DataFrame, period: Period = EVERYTHING, where: Column | None = None) -> Changes:
         """Delete a period's rows, or those that meet a condition, and put `rows` of that period in their place."""
@@ -169,7 +175,7 @@ class Table:
                 stored = self.read_days(days)
                 deleted = dict(stored.filter(outdated).groupBy(partition).count().collect())
                 result = result.unionByName(stored.filter(~outdated), allowMissingColumns=True)
-            written = self._overwrite(self._grouped_by_day(result, period), deleted)
+            written = self._overwrite(*self._dealt(result, days, period), deleted)
         return Changes(inserted=written.inserted, deleted=sum(deleted.values()))
 
     def delete(self, period: Period, where: Column | None = None) -> Changes:
@@ -201,17 +207,22 @@ class Table:
             touched = touched.union(stored.join(batch.select(dated_by).distinct(), dated_by).select(partition))
         return sorted({day for (day,) in touched.distinct().collect()}.intersection(days))
 
-    def _for_merge(self, days: list[date]) -> tuple[DataFrame, list[str]]:
-        """The rows of some days, and the keys by which they are bucketed, if they are."""
-        return self.read_days(days), []
+    def _may_stay_in_place(self, days: list[date]) -> bool:
+        """Whether a merge into these days may be able to leave their rows unshuffled."""
+        return False
+
+    def _for_merge(self, days: list[date], batch: DataFrame) -> tuple[DataFrame, int]:
+        """The rows of some days, and the number of buckets that they come in, or else 0."""
+        return self.read_days(days), 0
 
-    def _grouped_by_day(self, rows: DataFrame, period: Period) -> DataFrame:
-        """Keep each task from writing a small file for every day. A large day is still shared among many tasks."""
-        if period.is_one_day:
-            return rows
-        return rows.hint("rebalance", self.spec.partition)
+    def _dealt(self, rows: DataFrame, days: Collection[date], period: Period) -> tuple[DataFrame, int]:
+        """The rows that replace some stored days, as the writing tasks should get them, and their buckets a day.
 
-    def _overwrite(self, rows: DataFrame, outdated_days: Iterable[date]) -> Changes:
+        No task writes a small file for every day. A large day is still shared among many tasks.
+        """
+        return rows if period.is_one_day else rows.hint("rebalance", self.spec.partition), 0
+
+    def _overwrite(self, rows: DataFrame, buckets: int, outdated_days: Iterable[date]) -> Changes:
         """Make the rows, each marked with its `ACTION`, all that their own days and the outdated days hold."""
         partition, action = self.spec.partition, F.col(ACTION)
         # Measured in the writing stage, whose tasks count once even if they are retried.
@@ -225,16 +236,20 @@ class Table:
         ).filter(stays)
         # Entered once more, to find out whether the hold on the table has lapsed during a long preparation.
         with self.writing():
-            self._write(self._conform(rows))
+            self._write(self._conform(rows), buckets)
             written = observation.get
+            self._announce(filled := set(map(date.fromisoformat, written["days"])))
             # A dynamic overwrite passes over the days that are left without rows.
-            for day in set(outdated_days) - set(map(date.fromisoformat, written["days"])):
+            for day in set(outdated_days) - filled:
                 self._clear(day)
         return Changes(written["inserted"], written["updated"], written["deleted"])
 
-    def _write(self, rows: DataFrame) -> None:
+    def _write(self, rows: DataFrame, buckets: int) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.spec.partition).parquet(self.path)
 
+    def _announce(self, days: Collection[date]) -> None:
+        """Tell those who don't list the table's folder that these days were written."""
+
     def _clear(self, day: date) -> None:
         self.empty().drop(self.spec.partition).write.mode("overwrite").parquet(self.folder(day))

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from dunlin.operators.sizing import CROWDED_GROUP_ROWS, TABLE_BUCKETS
+from dunlin.operators.sizing import CROWDED_GROUP_ROWS, MIN_BUCKETS
 from dunlin.plans.loads import Loader
 from dunlin.session import build_session
 from dunlin.settings import DEFAULTS
@@ -18,7 +18,7 @@ from tests.feeds import messy_feeds, write_feeds
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     config = {
         "spark.sql.shuffle.partitions": "8",
-        TABLE_BUCKETS: "3",
+        MIN_BUCKETS: "2",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Not UTC, to show that no result depends on it.

@@ -7,8 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from dunlin.operators.sizing import TABLE_BUCKETS
+from dunlin.functions.dates import Period
+from dunlin.operators.sizing import BUCKET_BYTES, MAX_BUCKETS, MIN_BUCKETS, buckets_for
+from dunlin.sources import bucketed
 from dunlin.sources.bucketed import BucketedTable
+from dunlin.sources.files import folder_bytes
 from dunlin.sources.table import Changes, TableSpec
 from tests.feeds import feb
 from tests.support import plan_of, rows_scanned
@@ -29,22 +32,41 @@ def batch(spark):
     return spark.createDataFrame([(1, 1, feb(1), "x", 5), (2, 2, feb(2), "y", 6), (1, 2, feb(2), "z", 7)], SCHEMA)
 
 
+@pytest.fixture
+def plans(monkeypatch):
+    """The plan of each write so far."""
+    seen, write = [], BucketedTable._write
+
+    def watched(table, rows, buckets):
+        seen.append(plan_of(rows))
+        write(table, rows, buckets)
+
+    monkeypatch.setattr(BucketedTable, "_write", watched)
+    return seen
+
+
+def stays_in_place(plan):
+    above_stored, *stored = re.split(r"(FileScan parquet spark_catalog.*)", plan)
+    return "SortMergeJoin" in above_stored and "Exchange" not in above_stored and "Bucketed: true" in stored[0]
+
+
+def layout(table):
+    return [table.buckets(day) for day in table.days()]
+
+
 def assert_merges(table, batch, **options):
     assert table.merge(batch, **options) == Changes(inserted=1, updated=2)
     assert sorted(table.read().filter("amount > 1").collect()) == sorted(batch.collect())
     assert table.read().count() == 60_001
 
 
-def test_a_merge_shuffles_only_the_batch(spark, warehouse, rows, batch, monkeypatch):
-    table, plans, write = warehouse.table(SPEC), [], BucketedTable._write
+def test_a_merge_shuffles_only_the_batch(spark, warehouse, rows, batch, plans):
+    table = warehouse.table(SPEC)
     table.merge(rows)
-    monkeypatch.setattr(table, "_write", lambda merged: plans.append(plan_of(merged)) or write(table, merged))
     corrections = spark.createDataFrame([(4, 4, feb(1), None, -1), (9, 9, feb(1), None, -1)], SCHEMA)
     assert_merges(table, batch, corrections=corrections)
     assert table.read().filter("amount < 0").select("client", "day").collect() == [(4, feb(1))]
-
-    above_stored, stored, _ = re.split(r"(FileScan parquet spark_catalog.*)", plans[0])
-    assert "SortMergeJoin" in above_stored and "Exchange" not in above_stored and "Bucketed: true" in stored
+    assert stays_in_place(plans[-1])
 
 
 def test_buckets_stay_even_and_sorted_although_one_client_has_a_third_of_the_rows(warehouse, rows, batch):
@@ -52,8 +74,8 @@ def test_buckets_stay_even_and_sorted_although_one_client_has_a_third_of_the_row
     table.merge(rows)
     table.merge(batch)
     files = [pq.read_table(file, partitioning=None)["client"].to_pylist() for file in table.read().inputFiles()]
-    assert len(files) == 2 * table.buckets()
-    assert all(clients == sorted(clients) and len(clients) == pytest.approx(10_000, rel=0.05) for clients in files)
+    assert len(files) == sum(layout(table)) == 4
+    assert all(clients == sorted(clients) and len(clients) == pytest.approx(15_000, rel=0.05) for clients in files)
 
 
 def test_lookups_skip_row_groups_by_their_ranges_or_bloom_filters(warehouse, rows, batch, configure):
@@ -67,16 +89,98 @@ def test_lookups_skip_row_groups_by_their_ranges_or_bloom_filters(warehouse, row
     assert 2 <= rows_scanned(stored.filter("alias = md5('20000')")) < 6000
 
 
-def test_the_layout_outlives_the_catalog_and_the_setting(spark, warehouse, rows, batch, configure):
+def test_the_layout_outlives_the_catalog_and_the_setting(spark, warehouse, rows, batch, configure, plans):
+    configure({MIN_BUCKETS: 4})
     table = warehouse.table(SPEC)
     table.merge(rows)
-    spark.sql(f"DROP TABLE {table.in_catalog()}")
-    configure({TABLE_BUCKETS: 5})
+    spark.sql(f"DROP TABLE {table.in_catalog(buckets=4)}")
+    configure({MIN_BUCKETS: 1})
     assert_merges(warehouse.table(SPEC), batch)
-    assert table.buckets() == 3
+    assert layout(table) == [4, 4] and stays_in_place(plans[-1])
 
 
-def test_a_table_that_was_begun_without_buckets_can_still_be_merged(warehouse, rows, batch):
+def test_days_that_were_written_without_buckets_get_them_in_their_next_merge(warehouse, rows, batch):
     warehouse.table(replace(SPEC, clustered_by=())).merge(rows)
-    assert_merges(warehouse.table(SPEC), batch)
-    assert warehouse.table(SPEC).buckets() == 0
+    table = warehouse.table(SPEC)
+    assert layout(table) == [0, 0]
+    assert_merges(table, batch)
+    assert layout(table) == [2, 2]
+
+
+def test_buckets_double_with_the_size(spark, configure):
+    configure({BUCKET_BYTES: 100, MIN_BUCKETS: 1})
+    assert [buckets_for(spark, size) for size in (0, 100, 101, 400, 401, 2**63)] == [1, 1, 2, 4, 8, MAX_BUCKETS]
+    assert buckets_for(spark, 2**63, enough=6) == 8
+
+
+def test_a_new_day_is_sized_by_those_before_it(spark, warehouse, rows, configure):
+    table = warehouse.table(SPEC)
+    table.merge(rows.filter(rows.day == feb(1)))
+    configure({BUCKET_BYTES: folder_bytes(spark, table.folder(feb(1))) // 7})
+    table.merge(rows.filter(rows.day == feb(2)))
+    assert layout(table) == [2, 8]
+
+
+def test_outgrown_days_are_dealt_anew_once_and_then_stay_in_place(spark, warehouse, rows, batch, configure, plans):
+    table = warehouse.table(SPEC)
+    table.merge(rows)
+    configure({BUCKET_BYTES: folder_bytes(spark, table.folder(feb(1))) // 7})
+    assert_merges(table, batch)
+    assert layout(table) == [8, 8] and not stays_in_place(plans[-1])
+    assert table.merge(batch) == Changes(updated=3)
+    assert layout(table) == [8, 8] and stays_in_place(plans[-1])
+
+
+def test_a_large_batch_is_not_squeezed_through_a_small_days_buckets(warehouse, rows, configure, plans):
+    table = warehouse.table(SPEC)
+    table.merge(rows.filter("item < 20"))
+    configure({BUCKET_BYTES: 50_000})
+    assert table.merge(rows, within=Period(feb(1), feb(2))) == Changes(inserted=59_960, updated=40)
+    assert not stays_in_place(plans[-1])
+
+
+def test_a_merge_of_very_many_days_is_spread_by_day(warehouse, rows, batch, plans, monkeypatch):
+    monkeypatch.setattr(bucketed, "MAX_DAYS_IN_PLACE", 1)
+    table = warehouse.table(SPEC)
+    table.merge(rows)
+    assert_merges(table, batch, within=Period(feb(1), feb(2)))
+    assert "REBALANCE" in plans[-1]
+
+
+def test_days_of_different_layouts_are_read_and_merged_together(spark, warehouse, rows, batch, configure, plans):
+    table = warehouse.table(SPEC)
+    published = table.in_catalog()
+    for day, buckets in ((feb(1), 2), (feb(2), 8)):
+        configure({MIN_BUCKETS: buckets})
+        table.merge(rows.filter(rows.day == day))
+    assert layout(table) == [2, 8]
+    assert spark.table(published).select("client", "item").distinct().count() == 30_000
+
+    assert_merges(table, batch)
+    assert layout(table) == [8, 8] and stays_in_place(plans[-1]) and len(table.read().inputFiles()) == 16
+    assert spark.table(published).count() == 60_001
+    assert table.merge(rows) == Changes(updated=60_000)
+
+
+@pytest.mark.parametrize("bucket", [0, 1, 3])
+def test_a_day_whose_upper_buckets_are_empty_passes_for_one_of_fewer(warehouse, rows, configure, plans, bucket):
+    configure({MIN_BUCKETS: 16})
+    table, sparse = warehouse.table(SPEC), rows.filter(f"pmod(hash(client, item), 16) = {bucket}")
+    stored = table.merge(sparse).inserted
+    configure({MIN_BUCKETS: 1})
+    assert layout(table) == [bucket + 1] * 2
+    assert table.merge(rows) == Changes(inserted=60_000 - stored, updated=stored) and stays_in_place(plans[-1])
+
+
+def test_a_merge_sees_what_another_session_wrote_since_the_last(spark, warehouse, rows, batch):
+    table, other = warehouse.table(SPEC), spark.newSession()
+    table.merge(rows)
+    assert spark.table(table.in_catalog(table.days(), buckets=2)).count() == 60_000
+    BucketedTable(other, warehouse.root, SPEC).merge(other.createDataFrame([(5, 5, feb(1), "x", 1)], SCHEMA))
+    assert_merges(table, batch)
+
+
+def test_the_bloom_filters_of_a_small_file_are_small(spark, warehouse, batch):
+    table = warehouse.table(SPEC)
+    table.merge(batch)
+    assert folder_bytes(spark, table.folder(feb(1))) < 10_000
