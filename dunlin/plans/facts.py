@@ -50,6 +50,10 @@ class Facts:
         """One assignment per client and portfolio, which stands for the client there."""
         return assignments.client_cases(self.raw["asignacion_raw"], self.calendar, self.today)
 
+    def cases_during(self, period: Period) -> DataFrame:
+        """The cases that can hold calls of a period."""
+        return contacts.open_during(self.cases, period)
+
     @cached_property
     def listings(self) -> DataFrame:
         """The usable raw rows of the debt files."""
@@ -83,7 +87,7 @@ class Facts:
     def contact_days(self, *more_totals: Column, period: Period = EVERYTHING) -> DataFrame:
         """Totals of the calls per client, day, channel and portfolio in force."""
         days = contacts.call_days(self.calls_in(period), *more_totals)
-        return contacts.with_portfolios(days, contacts.open_during(self.cases, period))
+        return contacts.with_portfolios(days, self.cases_during(period))
 
     def flagged_contact_days(self, period: Period = EVERYTHING) -> DataFrame:
         """The contact days with their numbers of first calls, `primeras`, and of best calls, `mejores`."""
@@ -242,6 +246,14 @@ class StagedFacts(Facts):
         # An account that a reload added may share number 1 with the one that had it before.
         return keep_first(leads, ["cod_luna", "archivo", "fecha_cierre"], ["fecha_carga", "cod_cuenta"])
 
+    def cases_during(self, period: Period) -> DataFrame:
+        cases = super().cases_during(period)
+        if not period.first:
+            return cases
+        # The calendar is kept by hand. As literals, its few names reach the scan, which skips all closed portfolios.
+        in_force = contacts.open_during(self.calendar, period).select("archivo").collect()
+        return cases.filter(F.col("archivo").isin([name for (name,) in in_force]))
+
     @cached_property
     def debts(self) -> DataFrame:
         return self.warehouse.debts.read()

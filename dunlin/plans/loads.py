@@ -224,7 +224,8 @@ class Loader:
             debts = debts.filter(utc_day("creado_el") <= F.col("fecha_deuda"))
         # On the last day with calls, the month's final figures are those to date, and cheaper to get.
         nothing_later = period.is_one_day and calls_until == period.last
-        rows = stage_contacts(calls, facts.cases, debts, period, hindsight=self.hindsight or nothing_later)
+        cases = facts.cases_during(period.whole_months())
+        rows = stage_contacts(calls, cases, debts, period, hindsight=self.hindsight or nothing_later)
         return _stamped(rows.filter(_on_channel(channel)), F.col("fecha_gestion"))
 
 

@@ -18,7 +18,7 @@ from dunlin.sources.table import Changes
 from dunlin.sources.warehouse import TRANSLATED_CONTACTS
 from dunlin.stages import contacts
 from tests.feeds import at, call, debt, delivery, feb, portfolio, receipt
-from tests.support import rows_shuffled
+from tests.support import rows_scanned, rows_shuffled
 
 
 def stored(table, *columns):
@@ -199,3 +199,17 @@ def test_a_days_payments_shuffle_no_more_when_the_history_is_tripled(loader_of,
         return sum(map(rows_shuffled, [*copies, payments]))
 
     assert 0 < shuffled_with(1) == shuffled_with(3) < 500
+
+
+def test_a_days_calls_scan_only_the_portfolios_in_force(loader_of, configure):
+    closed = [portfolio(f"closed {n}", date(2025, 11, n), fecha_cierre=date(2026, 1, 31)) for n in (3, 4, 5)]
+    portfolios = [*closed, portfolio("open", date(2025, 10, 1)), portfolio("future", feb(20))]
+    loader = loader_of(
+        calendario=portfolios,
+        asignacion_raw=[delivery(str(n), str(n), file["archivo"]) for file in portfolios for n in range(1, 101)],
+    )
+    loader.assignments()
+    configure({"spark.sql.adaptive.enabled": False})
+    cases = loader.facts.cases_during(Period(feb(1), feb(17)))
+    assert cases.groupBy("archivo").count().collect() == [("open", 100)]
+    assert rows_scanned(cases) <= 100 + len(portfolios)
