@@ -8,7 +8,7 @@ from contextlib import ExitStack, closing, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from dunlin.session import is_single_machine
-from dunlin.sources.files import TemporaryFolder
+from dunlin.sources.files import TemporaryFolder, qualified
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -49,10 +49,22 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     This cuts the lineage like `checkpoint()`, but the copy is columnar and Spark knows its size. It lasts as long as
     the `scratch_scope` around the call, or else the application.
     """
-    folder = TemporaryFolder(rows.sparkSession, scratch_root(rows.sparkSession), "rows")
-    if _scopes.open:
-        _scopes.open[-1].callback(folder.close)
-    return _copy_to(folder.location, rows, partition_by)
+    return _copy_to(_folder_in_scope(rows.sparkSession).location, rows, partition_by)
+
+
+def materialize_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """`materialize` for rows that several passes group or join by one key. They are shuffled here and never again.
+
+    Spark learns of buckets only from its catalog, so the copy is an external table of the current database while it
+    is being opened.
+    """
+    spark, folder = rows.sparkSession, _folder_in_scope(rows.sparkSession)
+    name, writer = f"dunlin_{folder.name}".replace("-", "_"), rows.repartition(buckets, key).write
+    try:
+        writer.bucketBy(buckets, key).saveAsTable(name, "parquet", path=qualified(spark, folder.location))
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 @contextmanager
@@ -71,6 +83,13 @@ def materialized(rows: DataFrame, parquet_options: Mapping[str, str] | None = No
         yield _copy_to(folder.location, rows, **parquet_options or {})
 
 
+def _folder_in_scope(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, scratch_root(spark), "rows")
+    if _scopes.open:
+        _scopes.open[-1].callback(folder.close)
+    return folder
+
+
 def _copy_to(folder: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     rows.write.options(**options).mode("append").parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from dunlin.functions.dates import Period
 from dunlin.sources import scratch
 from dunlin.sources.raw import SchemaMismatch
-from dunlin.sources.scratch import materialize, materialized, scratch_root, scratch_scope
+from dunlin.sources.scratch import materialize, materialize_in_buckets, materialized, scratch_root, scratch_scope
 from dunlin.sources.table import Changes, TableSpec
 from tests.feeds import feb
+from tests.support import executed_plan
 
 SCHEMA = "key string, day date, amount bigint, origin string"
 
@@ -130,3 +131,15 @@ def test_a_single_machine_falls_back_on_a_temporary_folder(monkeypatch, tmp_path
     folders = [None]
     context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
     assert Path(scratch_root(SimpleNamespace(conf={}, sparkContext=context))).parent == tmp_path
+
+
+def test_a_copy_in_buckets_is_grouped_without_a_shuffle_and_leaves_nothing_behind(spark):
+    tables = spark.catalog.listTables()
+    with scratch_scope():
+        copy = materialize_in_buckets(spark.range(100).selectExpr("id % 10 AS key"), "key", 4)
+        assert dict(copy.groupBy("key").count().collect()) == dict.fromkeys(range(10), 10)
+        assert "Exchange" not in executed_plan(copy.groupBy("key").count())
+        assert spark.catalog.listTables() == tables
+        files = [Path(file.removeprefix("file://")) for file in copy.inputFiles()]
+        assert 1 < len(files) <= 4 and files[0].exists()
+    assert not files[0].parent.exists()
