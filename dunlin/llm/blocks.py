@@ -7,12 +7,12 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.llm.arrays import arrow_schema
-from dunlin.llm.dealing import deal
-from dunlin.llm.documents import identified
+from dunlin.llm.documents import identified, save_in_buckets
+from dunlin.operators.sizing import MAX_BUCKETS
 
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_TASK = 8
@@ -26,12 +26,14 @@ class Blocks:
 
     As that order never changes, a place within a block names the same word or byte in every pass, also after a task
     is retried. Copies of a text and the documents of a source are spread over all blocks.
+
+    The texts are shuffled once, into buckets of several blocks on shared storage. Every pass reads them where they
+    lie, and only the notes that are addressed to a block travel.
     """
 
     docs: DataFrame
     text_bytes: int
     count: int
-    tasks: int
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Self:
@@ -41,7 +43,9 @@ class Blocks:
         cores = docs.sparkSession.sparkContext.defaultParallelism
         count = max(math.ceil(text_bytes / block_bytes), cores)
         block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
-        return cls(docs.withColumn("block", block), text_bytes, count, max(math.ceil(count / BLOCKS_PER_TASK), cores))
+        # Hashing fills the buckets unevenly, so each core gets at least two.
+        buckets = min(max(math.ceil(count / BLOCKS_PER_TASK), 2 * cores), MAX_BUCKETS)
+        return cls(save_in_buckets(docs.withColumn("block", block), "block", buckets), text_bytes, count)
 
     def map(self, visit: Callable[[pa.Table], Columns], columns: str) -> DataFrame:
         """The columns that `visit` makes of each block, and the number of the `block`."""
@@ -50,7 +54,7 @@ class Blocks:
         def run(key, docs):
             return _numbered(visit(_in_order(docs)), schema, key)
 
-        return self._grouped(self.docs).applyInArrow(run, f"{columns}, block int")
+        return self.docs.groupBy("block").applyInArrow(run, f"{columns}, block int")
 
     def map_with(self, notes: DataFrame, visit: Callable[[pa.Table, pa.Table], Columns], columns: str) -> DataFrame:
         """As `map`, but `visit` also gets the rows of `notes` that are addressed to its `block`."""
@@ -59,10 +63,7 @@ class Blocks:
         def run(key, docs, own_notes):
             return _numbered(visit(_in_order(docs), own_notes), schema, key)
 
-        return self._grouped(self.docs).cogroup(self._grouped(notes)).applyInArrow(run, f"{columns}, block int")
-
-    def _grouped(self, rows: DataFrame) -> GroupedData:
-        return deal(rows, "block", self.tasks).groupBy("block")
+        return self.docs.groupBy("block").cogroup(notes.groupBy("block")).applyInArrow(run, f"{columns}, block int")
 
 
 def _in_order(docs: pa.Table) -> pa.Table:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.operators.ranking import keep_first
-from dunlin.sources.scratch import materialize, materialized
+from dunlin.sources.scratch import materialize, materialize_in_buckets, materialized
 
 # Once rows are on shared storage, the shuffle files behind them are dead weight, so Spark may delete them at once.
 _WHILE_SAVING = {
@@ -48,6 +48,12 @@ def save(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def save_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """`save` such that grouping by the key needs no further shuffle."""
+    with _configured(rows.sparkSession, _WHILE_SAVING):
+        return materialize_in_buckets(rows, key, buckets)
+
+
 @contextmanager
 def saved(rows: DataFrame, parquet_options: Mapping[str, str] | None = None) -> Iterator[DataFrame]:
     """`save` for the length of a block."""
