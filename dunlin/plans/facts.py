@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.functions.dates import EVERYTHING, Period
+from dunlin.functions.dates import EVERYTHING, Period, utc_day
 from dunlin.operators.joins import lookup_join, narrow_to
 from dunlin.operators.ranking import keep_first
 from dunlin.plans import history
@@ -64,9 +64,12 @@ class Facts:
         """One assessed row per debt key."""
         return debts.stage_debts(self.raw["tran_deuda_raw"], self.assignments, self.calendar, numbered=False)
 
-    def debt_sightings(self, period: Period = EVERYTHING) -> DataFrame:
-        """The assessed debts dated in a period, possibly repeated."""
-        return debts.assess_listings(self.raw["tran_deuda_raw"], self.assignments, self.calendar, period)
+    def debt_sightings(self, period: Period = EVERYTHING, *, hindsight: bool = True) -> DataFrame:
+        """Each account's days with debt in a period, possibly repeated, with their assignment and measurability.
+
+        Without hindsight, a debt counts only if it had been loaded by the end of its day.
+        """
+        return debts.assess_days(debts.listed_months(_dated_in(self.listings, period, hindsight)), self.assignments)
 
     @cached_property
     def calls(self) -> DataFrame:
@@ -129,6 +132,12 @@ class Facts:
         """The payments that reach a portfolio, with their client."""
         return payments.trace_payments(self.received_payments, payments.bill_claims(self.bills, self.assignments))
 
+    def sightings_and_payments(self) -> tuple[DataFrame, DataFrame]:
+        """All `debt_sightings` and `traced_payments`, from a single pass over the debts."""
+        bills = materialize(debts.listed_months(self.listings, "nro_documento"))
+        traced = payments.trace_payments(self.received_payments, payments.bill_claims(bills, self.assignments))
+        return debts.assess_days(bills, self.assignments), traced
+
     @cached_property
     def payments(self) -> DataFrame:
         """The traced payments, attributed and scored."""
@@ -209,8 +218,8 @@ class _SharedFacts(Facts):
     def bills(self) -> DataFrame:
         return self.debts
 
-    def debt_sightings(self, period: Period = EVERYTHING) -> DataFrame:
-        return self.debts.filter(period.holds("fecha_deuda"))
+    def debt_sightings(self, period: Period = EVERYTHING, *, hindsight: bool = True) -> DataFrame:
+        return _dated_in(self.debts, period, hindsight)
 
     def debts_loaded_in(self, period: Period) -> DataFrame:
         return self.debts.filter(period.holds("fecha_proceso"))
@@ -258,8 +267,11 @@ class StagedFacts(Facts):
     def debts(self) -> DataFrame:
         return self.warehouse.debts.read()
 
-    def debt_sightings(self, period: Period = EVERYTHING) -> DataFrame:
-        return self.warehouse.debts.read(period)
+    def debt_sightings(self, period: Period = EVERYTHING, *, hindsight: bool = True) -> DataFrame:
+        return _dated_in(self.warehouse.debts.read(period), period, hindsight)
+
+    def sightings_and_payments(self) -> tuple[DataFrame, DataFrame]:
+        return self.debts, self.payments
 
     def debts_loaded_in(self, period: Period) -> DataFrame:
         return history.debts_loaded_in(self.warehouse.debts, period)
@@ -329,3 +341,8 @@ def open_facts(spark: SparkSession, source_dir: str, settings: Settings) -> Fact
     if settings.warehouse_dir is None:
         return Facts(raw, settings.today)
     return StagedFacts(raw, settings.today, Warehouse(spark, settings.warehouse_dir))
+
+
+def _dated_in(listed: DataFrame, period: Period, hindsight: bool) -> DataFrame:
+    dated = listed.filter(period.holds("fecha_deuda"))
+    return dated if hindsight else dated.filter(utc_day("creado_el") <= F.col("fecha_deuda"))

@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.functions.dates import EVERYTHING, Period, utc_day, utc_day_sql
+from dunlin.functions.dates import EVERYTHING, Period, utc_day_sql
 from dunlin.functions.labels import first_match
 from dunlin.operators.joins import narrow_to
 from dunlin.operators.merge import take
@@ -219,9 +219,7 @@ class Loader:
         facts = self.facts
         # Both channels are read in any case, since either may have made the day's first call.
         calls = facts.calls_in(Period(last=calls_until))
-        debts = facts.debt_sightings(period)
-        if not self.hindsight:
-            debts = debts.filter(utc_day("creado_el") <= F.col("fecha_deuda"))
+        debts = facts.debt_sightings(period, hindsight=self.hindsight)
         # On the last day with calls, the month's final figures are those to date, and cheaper to get.
         nothing_later = period.is_one_day and calls_until == period.last
         cases = facts.cases_during(period.whole_months())

@@ -108,7 +108,8 @@ def manageability_report(spark: SparkSession, source_dir: str, settings: Setting
 def collection_funnel(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each portfolio's clients through the states assigned, with debt, called, reached, promised and paid."""
     facts = open_facts(spark, source_dir, settings)
-    return portfolios.funnel(facts.cases, facts.debt_sightings(), facts.contact_days(), facts.traced_payments)
+    sightings, traced = facts.sightings_and_payments()
+    return portfolios.funnel(facts.cases, sightings, facts.contact_days(), traced)
 
 
 def portfolio_daily_coverage(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

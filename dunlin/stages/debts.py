@@ -10,10 +10,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.functions.dates import Period, days_of, utc_day
+from dunlin.functions.dates import days_of, month_start, utc_day
 from dunlin.functions.labels import all_present, first_match
 from dunlin.operators.groups import Groups
 from dunlin.operators.ranking import keep_first
+from dunlin.operators.sweep import sweep
 
 # A debt file is named with this prefix and its day and month (DDMM).
 FILE_PREFIX = "TRAN_DEUDA_"
@@ -69,10 +70,25 @@ def account_holders(assignments: DataFrame) -> DataFrame:
     return keep_first(assignments, ["cod_cuenta", "fecha_asignacion"], ["archivo", "cod_luna"])
 
 
-def assess_listings(listings: DataFrame, assignments: DataFrame, calendar: DataFrame, period: Period) -> DataFrame:
-    """The usable raw rows dated in a period, repeats included, with the assignment and flags of the stage."""
-    dated = usable_listings(listings).filter(period.holds("fecha_deuda")).withColumn("_as_of", F.col("fecha_deuda"))
-    return _assessed(_accounts(dated, listings), assignments, calendar)
+def listed_months(dated: DataFrame, *per: str) -> DataFrame:
+    """One row per account, month `mes` and value of `per`: its first load time, and a bit for each day as `dias`.
+
+    An open bill is listed day after day, so these rows are far fewer than the listings.
+    """
+    months = dated.groupBy("cod_cuenta", *per, month_start("fecha_deuda").alias("mes"))
+    return months.agg(F.min("creado_el").alias("creado_el"), F.expr("bit_or(1 << (day(fecha_deuda) - 1)) AS dias"))
+
+
+def assess_days(months: DataFrame, assignments: DataFrame) -> DataFrame:
+    """One row per account and day of its `listed_months`, with the assignment and measurability of the stage.
+
+    An account has no more of them than the calendar has days, so none can crowd a task, however many bills it has.
+    """
+    accounts = months.groupBy("cod_cuenta", "mes").agg(F.bit_or("dias").alias("dias")).repartition("cod_cuenta")
+    listed = accounts.withColumn("_offset", F.expr("explode(sequence(0, 30))")).filter("bit_get(dias, _offset) = 1")
+    days = listed.selectExpr("cod_cuenta", "date_add(mes, _offset) AS fecha_deuda")
+    holders = _holders(assignments).repartition("cod_cuenta")
+    return _with_measurability(sweep(days, holders, ["cod_cuenta"], "fecha_deuda", since="fecha_asignacion"))
 
 
 def stage_debts(
@@ -113,12 +129,9 @@ def _deliveries() -> Column:
     return F.count("*").alias("entregas")
 
 
-def _accounts(dated: DataFrame, listings: DataFrame) -> Groups:
-    return Groups.of(dated, ["cod_cuenta"], sized_by=listings.filter("cod_cuenta IS NOT NULL"))
-
-
 def _by_account(dated: DataFrame, listings: DataFrame, hindsight: bool, per: Sequence[str] = ()) -> Groups:
-    return _accounts(dated, listings).map(partial(_fold_versions, hindsight=hindsight, per=per))
+    accounts = Groups.of(dated, ["cod_cuenta"], sized_by=listings.filter("cod_cuenta IS NOT NULL"))
+    return accounts.map(partial(_fold_versions, hindsight=hindsight, per=per))
 
 
 def _assessed(debts: Groups, assignments: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -152,14 +165,17 @@ def _holders(assignments: DataFrame) -> DataFrame:
     )
 
 
-def _with_flags(debts: DataFrame, calendar: DataFrame) -> DataFrame:
-    flagged = debts.selectExpr(
+def _with_measurability(held: DataFrame) -> DataFrame:
+    return held.selectExpr(
         "* EXCEPT (fecha_asignacion)",
         "archivo_cartera IS NOT NULL AS es_gestionable",
         "fecha_trandeuda <=> fecha_deuda AS es_medible",
     )
+
+
+def _with_flags(debts: DataFrame, calendar: DataFrame) -> DataFrame:
     on_opening_day = F.array_contains(days_of(calendar, "fecha_asignacion"), utc_day("creado_el"))
-    return flagged.withColumns(
+    return _with_measurability(debts).withColumns(
         {
             "monto_gestionable": F.expr("if(es_gestionable, monto_exigible, 0)"),
             "monto_medible": F.expr("if(es_medible, monto_exigible, 0)"),

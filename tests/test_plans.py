@@ -11,6 +11,7 @@ from dunlin.quality.suites import check_all
 from dunlin.reports.calls import channel_daily, operator_ranking
 from dunlin.reports.debts import daily_dashboard
 from dunlin.reports.kpi import dashboard_days
+from dunlin.reports.queries import collection_funnel
 from dunlin.settings import DEFAULTS
 from dunlin.sources import scratch
 from dunlin.stages.contacts import stage_contacts
@@ -50,8 +51,16 @@ def test_calls_are_shuffled_once(facts, hindsight):
     assert shuffles_carrying("timestamp_gestion", contacts) == 1
 
 
+def test_the_funnel_does_not_read_the_debt_feed_again_once_its_bills_are_summarised(spark, messy_dir):
+    assert not [file for file in collection_funnel(spark, messy_dir).inputFiles() if "tran_deuda_raw" in file]
+
+
+def test_days_with_debt_travel_as_months(facts):
+    assert shuffles_carrying("fecha_deuda", facts.debt_sightings()) == 0
+
+
 def test_as_of_joins_compare_no_ranges(facts):
-    for stage in (facts.debts, facts.traced_payments, facts.payments):
+    for stage in (facts.debts, facts.debt_sightings(), facts.traced_payments, facts.payments):
         assert not re.search("Join condition: .* [<>]=? ", plan_of(stage, "formatted"))
 
 

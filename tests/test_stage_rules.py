@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from dunlin.functions.dates import Period
 from dunlin.plans.facts import Facts
 from dunlin.stages.contacts import stage_contacts
 from dunlin.stages.debts import date_listings
@@ -68,6 +69,31 @@ def test_debt_is_measurable_only_on_its_portfolios_measuring_day(facts_of):
     }
 
 
+def test_an_account_is_sighted_once_on_each_day_with_debt_under_that_days_portfolio(facts_of):
+    january_31 = date(2026, 1, 31)
+    facts = facts_of(
+        calendario=[portfolio("P", feb(1), fecha_trandeuda=feb(1)), portfolio("Q", feb(10), fecha_trandeuda=feb(11))],
+        asignacion_raw=[delivery("1", "A", "P"), delivery("2", "A", "Q")],
+        tran_deuda_raw=[
+            *(debt("A", bill, day) for bill in "BC" for day in (january_31, feb(1), feb(9), feb(10))),
+            debt("A", "late", feb(13), archivo="TRAN_DEUDA_1102.txt"),
+        ],
+    )
+
+    def sighted(rows):
+        return sorted(map(tuple, rows.select("fecha_deuda", "cod_luna", "archivo_cartera", "es_medible").collect()))
+
+    expected = [
+        (january_31, None, None, False),
+        (feb(1), "1", "P", True),
+        (feb(9), "1", "P", False),
+        (feb(10), "2", "Q", False),
+        (feb(11), "2", "Q", True),
+    ]
+    assert sighted(facts.debt_sightings()) == sighted(facts.sightings_and_payments()[0]) == expected
+    assert sighted(facts.debt_sightings(Period(feb(9), feb(11)), hindsight=False)) == expected[2:4]
+
+
 def test_each_portfolio_and_channel_has_its_own_best_call(facts_of):
     facts = facts_of(
         calendario=[portfolio("P", feb(2)), portfolio("Q", feb(3)), portfolio("over", feb(2), fecha_cierre=feb(9))],
