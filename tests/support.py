@@ -1,12 +1,16 @@
 """Comparing results with each other and with their SQL statements."""
 
 import math
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dunlin.sources.raw import RAW_SCHEMAS
 
@@ -47,6 +51,28 @@ def rows_shuffled(rows: DataFrame) -> int:
     return written(rows._jdf.queryExecution().executedPlan())
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Tell Spark, once in each job of a block, that the machine with all shuffle output has left the cluster."""
+    context, status = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    host, struck, done = context.env().blockManager().blockManagerId().host(), set(), Event()
+
+    def strike() -> None:
+        while not done.wait(0.002):
+            if running := set(status.getActiveJobsIds()) - struck:
+                context.dagScheduler().workerRemoved("worker", host, "removed by a test")
+                struck.update(running)
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield
+        finally:
+            done.set()
+    striking.result()
+    assert struck, "no job lost anything"
+
+
 def files_under(folder: str) -> dict[Path, int]:
     """Every file with the time at which it was written."""
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
