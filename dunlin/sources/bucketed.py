@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import Period
-from dunlin.operators.sizing import buckets_for
+from dunlin.operators.sizing import buckets_for, tasks_for
 from dunlin.sources.files import folder_bytes, input_bytes, list_names, qualified
 from dunlin.sources.table import Table
 
@@ -89,13 +89,18 @@ class BucketedTable(Table):
         """Whether one of the days, or its share of the batch, would fill so many buckets to over twice their size."""
         return buckets_for(self.spark, max(self._largest(days), input_bytes(batch) // len(days))) > 2 * buckets
 
+    def _pile_up(self, buckets: int, days: list[date], batch: DataFrame) -> bool:
+        """Whether several days and the batch are together too much for one task per bucket."""
+        size = sum(folder_bytes(self.spark, self.folder(day)) for day in days) + input_bytes(batch)
+        return len(days) > 1 and tasks_for(self.spark, size) > buckets
+
     def _may_stay_in_place(self, days: list[date]) -> bool:
         return 0 < len(days) <= MAX_DAYS_IN_PLACE
 
     def _for_merge(self, days: list[date], batch: DataFrame) -> tuple[DataFrame, int]:
         layouts = {day: self.buckets(day) for day in days} if self._may_stay_in_place(days) else {}
         buckets = max(layouts.values(), default=0)
-        if not buckets or self._outgrow(buckets, days, batch):
+        if not buckets or self._outgrow(buckets, days, batch) or self._pile_up(buckets, days, batch):
             return super()._for_merge(days, batch)
         staying = [day for day in days if layouts[day] == buckets]
         stored = self.spark.table(self.in_catalog(staying, buckets)).filter(F.col(self.spec.partition).isin(staying))

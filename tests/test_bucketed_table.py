@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dunlin.functions.dates import Period
-from dunlin.operators.sizing import BUCKET_BYTES, MAX_BUCKETS, MIN_BUCKETS, buckets_for
+from dunlin.operators.sizing import BUCKET_BYTES, MAX_BUCKETS, MIN_BUCKETS, TASK_BYTES, buckets_for
 from dunlin.sources import bucketed
 from dunlin.sources.bucketed import BucketedTable
 from dunlin.sources.files import folder_bytes
@@ -147,6 +147,14 @@ def test_a_merge_of_very_many_days_is_spread_by_day(warehouse, rows, batch, plan
     assert "REBALANCE" in plans[-1]
 
 
+def test_days_that_together_overfill_a_task_are_spread_by_day(spark, warehouse, rows, batch, configure, plans):
+    table = warehouse.table(SPEC)
+    table.merge(rows)
+    configure({TASK_BYTES: folder_bytes(spark, table.folder(feb(1))) * 2 // 3})
+    assert_merges(table, batch)
+    assert "REBALANCE" in plans[-1] and layout(table) == [2, 2]
+
+
 def test_days_of_different_layouts_are_read_and_merged_together(spark, warehouse, rows, batch, configure, plans):
     table = warehouse.table(SPEC)
     published = table.in_catalog()
