@@ -42,6 +42,7 @@ class Groups:
         """Group the rows. `sized_by` may give cheaper rows with the same keys and similar group sizes.
 
         If those have a column `GROUP_ROWS`, each stands for so many rows, and nothing has to be sampled.
+        Rows that are given as their own `sized_by` count as stored: they are read again rather than copied.
         With `lots`, which the keys must decide, the ordinary groups are dealt in those, and so must be what is joined.
         """
         keys = list(keys)
@@ -49,8 +50,10 @@ class Groups:
         grouping, deal = ([LOT, *keys], lots.deal) if lots else (keys, lambda part: part.repartition(*keys))
         if not hashes:
             return cls(grouping, deal(rows), lots=lots)
-        # Parted in one pass, since the crowded rows are read several times and no scan can filter by a hash.
-        parted = materialize(rows.withColumn("_crowded", F.xxhash64(*keys).isin(hashes)), partition_by=["_crowded"])
+        parted = rows.withColumn("_crowded", F.xxhash64(*keys).isin(hashes))
+        if sized_by is not rows:
+            # Parted in one pass, since the crowded rows are read several times and no scan can filter by a hash.
+            parted = materialize(parted, partition_by=["_crowded"])
         ordinary, crowded = (parted.filter(condition).drop("_crowded") for condition in ("NOT _crowded", "_crowded"))
         return cls(grouping, deal(ordinary), crowded.withColumn(LOT, lots.number) if lots else crowded, lots)
 
@@ -111,7 +114,7 @@ def number_rows(
     Without `sized_by`, the rows are written out first, since finding their crowded groups reads them once more.
     """
     if sized_by is None:
-        rows = materialize(rows)
+        rows = sized_by = materialize(rows)
     return Groups.of(rows, keys, sized_by).numbered(name, order).rows
 
 

@@ -2,11 +2,14 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from dunlin.operators.groups import number_rows
 from dunlin.operators.lots import Lots
-from dunlin.operators.sizing import LOT_ROWS
+from dunlin.operators.sizing import CROWDED_GROUP_ROWS, LOT_ROWS
+from dunlin.sources import scratch
 from dunlin.sources.table import Changes, Table
 from tests.feeds import call, feb
 from tests.support import plan_of
@@ -26,6 +29,20 @@ def shuffled(monkeypatch):
     return seen
 
 
+@pytest.fixture
+def rows_copied(monkeypatch, tmp_path):
+    """Counts the rows of all scratch copies so far."""
+    monkeypatch.setattr(scratch, "scratch_root", lambda spark: str(tmp_path))
+    return lambda: sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+
+@pytest.fixture
+def skewed(spark, configure):
+    """Key 0 is crowded, with 1,000 of 3,000 rows."""
+    configure({CROWDED_GROUP_ROWS: 100})
+    return spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+
+
 def calls_on(*days):
     return [call(str(client), feb(day)) for client in range(1, 21) for day in days]
 
@@ -47,3 +64,9 @@ def test_finished_contacts_are_shuffled_neither_by_a_load_nor_by_a_full_reload(l
     shuffles = [columns for write in shuffled for columns in write]
     assert sum("timestamp_gestion" in columns for columns in shuffles) == 2
     assert not [columns for columns in shuffles if "nivel_2" in columns]
+
+
+def test_numbering_stored_rows_copies_only_the_crowded_groups(skewed, rows_copied):
+    numbered = number_rows(skewed, ["key"], ["id"], "place", sized_by=skewed)
+    assert numbered.filter("place = if(key = 0, id div 3, 0) + 1").count() == numbered.count() == 3000
+    assert rows_copied() == 1000
