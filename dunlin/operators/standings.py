@@ -19,11 +19,11 @@ def rank_on_entry(
     league is cut into ranges of the order, each of which adds the counts of those before it.
 
     Args:
-        standings: Rows that are cheap to read twice.
+        standings: Rows that are cheap to read several times.
         order: Best first. It must leave no ties within a league.
         held: The numbers of the first and the last day on which a standing holds.
         days: The day numbers on which standings can begin. There should be few, such as those of a month.
     """
     counts = {f"_holding_{day}": F.lit(day).between(*held).cast("int") for day in days}
-    counted = Groups.of(standings, league).with_running_sums(counts, order).rows
+    counted = Groups.of(standings, league, sized_by=standings).with_running_sums(counts, order).rows
     return counted.select(*standings.columns, F.get(F.array(*counts), held[0] - days.start).alias(name))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dunlin.operators.groups import number_rows
 from dunlin.operators.lots import Lots
 from dunlin.operators.sizing import CROWDED_GROUP_ROWS, LOT_ROWS
+from dunlin.operators.standings import rank_on_entry
 from dunlin.sources import scratch
 from dunlin.sources.table import Changes, Table
 from tests.feeds import call, feb
@@ -70,3 +71,9 @@ def test_numbering_stored_rows_copies_only_the_crowded_groups(skewed, rows_copie
     numbered = number_rows(skewed, ["key"], ["id"], "place", sized_by=skewed)
     assert numbered.filter("place = if(key = 0, id div 3, 0) + 1").count() == numbered.count() == 3000
     assert rows_copied() == 1000
+
+
+def test_ranking_standings_copies_only_the_crowded_leagues(skewed, rows_copied):
+    ranked = rank_on_entry(skewed, ["key"], ["id"], (F.lit(1), F.lit(1)), range(1, 2), "place")
+    assert ranked.filter("place = if(key = 0, id div 3, 0) + 1").count() == ranked.count() == 3000
+    assert rows_copied() == 1000
