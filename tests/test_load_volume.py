@@ -10,6 +10,7 @@ from dunlin.operators.groups import number_rows
 from dunlin.operators.lots import Lots
 from dunlin.operators.sizing import CROWDED_GROUP_ROWS, LOT_ROWS
 from dunlin.operators.standings import rank_on_entry
+from dunlin.plans.restatement import translate_contacts
 from dunlin.sources import scratch
 from dunlin.sources.table import Changes, Table
 from tests.feeds import call, feb
@@ -77,3 +78,10 @@ def test_ranking_standings_copies_only_the_crowded_leagues(skewed, rows_copied):
     ranked = rank_on_entry(skewed, ["key"], ["id"], (F.lit(1), F.lit(1)), range(1, 2), "place")
     assert ranked.filter("place = if(key = 0, id div 3, 0) + 1").count() == ranked.count() == 3000
     assert rows_copied() == 1000
+
+
+def test_stored_calls_are_translated_without_a_shuffle(loader_of, shuffled):
+    loader = loader_of(contactos_bot=calls_on(1, 2, 3))
+    loader.contacts()
+    assert translate_contacts(loader) == Changes(inserted=60)
+    assert not [columns for columns in shuffled[-1] if "cod_luna" in columns]
