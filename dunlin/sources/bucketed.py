@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dunlin.functions.dates import Period
 from dunlin.operators.sizing import buckets_for, tasks_for
 from dunlin.sources.files import folder_bytes, input_bytes, list_names, qualified
-from dunlin.sources.table import Table
+from dunlin.sources.table import COMPRESSION, Table
 
 # A merge's task takes its bucket of every day concerned. Beyond so many days, more and shorter tasks repay a shuffle.
 MAX_DAYS_IN_PLACE = 31
@@ -67,7 +67,11 @@ class BucketedTable(Table):
         return f"dunlin_{sha256(root.encode()).hexdigest()[:12]}.{self.spec.name}_{buckets}"
 
     def _definition(self, buckets: int) -> str:
-        options = {"partitionOverwriteMode": "dynamic", "parquet.bloom.filter.adaptive.enabled": "true"}
+        options = {
+            "compression": COMPRESSION,
+            "partitionOverwriteMode": "dynamic",
+            "parquet.bloom.filter.adaptive.enabled": "true",
+        }
         for name in self.spec.clustered_by:
             # Each candidate is half as large as the one before, so that a small file can get a filter of a kilobyte.
             options[f"parquet.bloom.filter.candidates.number#{name}"] = "11"

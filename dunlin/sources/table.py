@@ -26,6 +26,8 @@ from dunlin.sources.files import list_names, publish_file
 from dunlin.sources.lease import sole_writer
 from dunlin.sources.scratch import materialize, scratch_scope
 
+COMPRESSION = "zstd"
+
 _DELETED = "deleted"
 
 
@@ -264,7 +266,7 @@ class Table:
 
     def _write(self, rows: DataFrame, buckets: int) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.spec.partition).parquet(self.path)
+        writer.partitionBy(self.spec.partition).parquet(self.path, compression=COMPRESSION)
 
     def _announce(self, days: Collection[date]) -> None:
         """Tell those who don't list the table's folder that these days were written."""

@@ -12,7 +12,7 @@ from dunlin.operators.sizing import CROWDED_GROUP_ROWS, LOT_ROWS
 from dunlin.operators.standings import rank_on_entry
 from dunlin.plans.restatement import translate_contacts
 from dunlin.sources import scratch
-from dunlin.sources.table import Changes, Table
+from dunlin.sources.table import Changes, Table, TableSpec
 from tests.feeds import call, feb
 from tests.support import plan_of
 
@@ -85,3 +85,10 @@ def test_stored_calls_are_translated_without_a_shuffle(loader_of, shuffled):
     loader.contacts()
     assert translate_contacts(loader) == Changes(inserted=60)
     assert not [columns for columns in shuffled[-1] if "cod_luna" in columns]
+
+
+@pytest.mark.parametrize("clustered_by", [(), ("id",)], ids=["plain", "bucketed"])
+def test_tables_are_stored_with_zstandard(spark, warehouse, clustered_by):
+    table = warehouse.table(TableSpec("ids", "id bigint, day date", "day", ("id", "day"), clustered_by=clustered_by))
+    table.merge(spark.range(100).withColumn("day", F.lit(feb(1))))
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in table.read().inputFiles()} == {"ZSTD"}
