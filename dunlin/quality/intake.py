@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dunlin.functions.dates import utc_day
 from dunlin.functions.labels import all_present, first_match
 from dunlin.functions.text import is_integer
+from dunlin.operators.sizing import spread_if_large
 from dunlin.sources.raw import RawInputs
 from dunlin.stages.assignments import delivered_name
 from dunlin.stages.calls import PLAUSIBLE_DAYS
@@ -74,6 +75,7 @@ def repeated_keys(deliveries: DataFrame, listings: DataFrame, receipts: DataFram
 
 
 def _repeats(name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
-    versions = rows.filter(all_present(*keys)).groupBy(*rows.columns).count()
+    # Nearly all keys occur once, so counting before the shuffle would only fill memory.
+    versions = spread_if_large(rows.filter(all_present(*keys)), *keys).groupBy(*rows.columns).count()
     per_key = versions.groupBy(*keys).agg(F.sum("count").alias("filas"), F.count("*").alias("versiones"))
     return per_key.filter("filas > 1").select(F.lit(name), "*")
