@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dunlin.functions.dates import EVERYTHING, Period, utc_day
 from dunlin.operators.joins import lookup_join, narrow_to
 from dunlin.operators.ranking import keep_first
+from dunlin.operators.sizing import spread_if_large
 from dunlin.plans import history
 from dunlin.quality.totals import CONTACT_CHECKS, DEBT_CHECKS, PAYMENT_CHECKS
 from dunlin.settings import Settings
@@ -93,7 +94,7 @@ class Facts:
     def contact_days(self, *more_totals: Column, period: Period = EVERYTHING) -> DataFrame:
         """Totals of the calls per client, day, channel and portfolio in force."""
         days = contacts.call_days(self.calls_in(period), *more_totals)
-        return contacts.with_portfolios(days, self.cases_during(period))
+        return contacts.with_portfolios(spread_if_large(days, "cod_luna"), self.cases_during(period))
 
     def flagged_contact_days(self, period: Period = EVERYTHING) -> DataFrame:
         """The contact days with their numbers of first calls, `primeras`, and of best calls, `mejores`."""

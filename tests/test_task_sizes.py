@@ -29,3 +29,7 @@ def sized_shuffles(spark, messy_dir, configure):
 
 def test_repeated_keys(sized_shuffles):
     assert ("cod_cuenta", "nro_documento", "archivo") in sized_shuffles("repeated_keys", "tran_deuda_raw")
+
+
+def test_contact_load_summary(sized_shuffles):
+    assert ("cod_luna",) in sized_shuffles("contact_load_summary", "contactos_bot")
