@@ -105,7 +105,8 @@ class Facts:
     @cached_property
     def measured_contact_days(self) -> DataFrame:
         """The flagged contact days with their number of measurable calls, `medibles`."""
-        days = contacts.with_measurability(self.flagged_contact_days(), self.debt_sightings())
+        days = spread_if_large(self.flagged_contact_days(), *calls.CLIENT_DAY)
+        days = contacts.with_measurability(days, self.debt_sightings())
         return days.withColumn("medibles", F.expr("if(es_gestion_medible, total_gestiones, 0)"))
 
     def call_history(self, period: Period = EVERYTHING) -> payments.CallHistory:

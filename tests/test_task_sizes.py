@@ -33,3 +33,7 @@ def test_repeated_keys(sized_shuffles):
 
 def test_contact_load_summary(sized_shuffles):
     assert ("cod_luna",) in sized_shuffles("contact_load_summary", "contactos_bot")
+
+
+def test_contact_daily_metrics(sized_shuffles):
+    assert {("cod_luna",), ("cod_luna", "fecha_gestion")} <= sized_shuffles("contact_daily_metrics", "contactos_bot")
