@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dunlin.functions.numbers import exact_mean, exact_sum, percent, sums
 from dunlin.functions.text import listing
 from dunlin.operators.joins import lookup_join
+from dunlin.operators.sizing import spread_if_large
 
 # A case is a client in a portfolio.
 CASE = ["cod_luna", "archivo"]
@@ -126,8 +127,7 @@ def daily_coverage(cases: DataFrame, contact_days: DataFrame, today: date) -> Da
         "archivo", "clientes_asignados", "posexplode(sequence(fecha_asignacion, last_day)) AS (offset, fecha)"
     )
     client_days = (
-        contact_days.filter("tiene_asignacion")
-        .repartition("cod_luna")
+        spread_if_large(contact_days.filter("tiene_asignacion").repartition("cod_luna"), "cod_luna")
         .groupBy("cod_luna", F.col("archivo_cartera").alias("archivo"), F.col("fecha_gestion").alias("fecha"))
         .agg(F.sum("total_gestiones").alias("gestiones"))
         .withColumn("is_first", F.col("fecha") == F.min("fecha").over(Window.partitionBy(*CASE)))

@@ -37,3 +37,7 @@ def test_contact_load_summary(sized_shuffles):
 
 def test_contact_daily_metrics(sized_shuffles):
     assert {("cod_luna",), ("cod_luna", "fecha_gestion")} <= sized_shuffles("contact_daily_metrics", "contactos_bot")
+
+
+def test_portfolio_daily_coverage(sized_shuffles):
+    assert ("cod_luna",) in sized_shuffles("portfolio_daily_coverage", "contactos_bot")
