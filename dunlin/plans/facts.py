@@ -289,12 +289,11 @@ class StagedFacts(Facts):
         return self.contacts_in(period).groupBy(*keys).agg(*contacts.day_totals(), *more_totals)
 
     def flagged_contact_days(self, period: Period = EVERYTHING) -> DataFrame:
-        return self.contact_days(
-            F.expr("count_if(es_primera_gestion_dia) AS primeras"),
-            F.expr("count_if(es_mejor_gestion_bot_dia OR es_mejor_gestion_humano_dia) AS mejores"),
-            F.expr("count_if(es_gestion_medible) AS medibles"),
-            period=period,
-        )
+        return self.contact_days(*_flag_counts(), period=period)
+
+    def flagged_client_days(self, period: Period = EVERYTHING) -> DataFrame:
+        """The flagged contact days with all of a client's portfolios in one row."""
+        return contacts.call_days(self.contacts_in(period), *_flag_counts())
 
     @cached_property
     def measured_contact_days(self) -> DataFrame:
@@ -348,6 +347,14 @@ def open_facts(spark: SparkSession, source_dir: str, settings: Settings) -> Fact
     return StagedFacts(raw, settings.today, Warehouse(spark, settings.warehouse_dir))
 
 
+def _flag_counts() -> list[Column]:
+    return [
+        F.expr("count_if(es_primera_gestion_dia) AS primeras"),
+        F.expr("count_if(es_mejor_gestion_bot_dia OR es_mejor_gestion_humano_dia) AS mejores"),
+        F.expr("count_if(es_gestion_medible) AS medibles"),
+    ]
+
+
 def _dated_in(listed: DataFrame, period: Period, hindsight: bool) -> DataFrame:
     dated = listed.filter(period.holds("fecha_deuda"))
     return dated if hindsight else dated.filter(utc_day("creado_el") <= F.col("fecha_deuda"))

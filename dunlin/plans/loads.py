@@ -217,8 +217,8 @@ class Loader:
     def _close_contacts(self, period: Period, channel: str | None, outcome: Outcome) -> None:
         if self.closes:
             CONTACT_CHECKS.store(self.warehouse.contacts)
-            stored = StagedFacts(self.raw, self.today, self.warehouse).flagged_contact_days(period)
-            _report(outcome, contact_summary(stored.filter(_on_channel(channel))))
+            stored = StagedFacts(self.raw, self.today, self.warehouse).flagged_client_days(period)
+            _report(outcome, contact_summary(stored.filter(_on_channel(channel)), per_client=True))
 
     def _staged_contacts(self, period: Period, channel: str | None, calls_until: date | None) -> Groups:
         facts = self.facts

@@ -40,11 +40,14 @@ def daily_metrics(contact_days: DataFrame) -> DataFrame:
     )
 
 
-def load_summary(contact_days: DataFrame) -> DataFrame:
-    """Staged calls, clients, best calls and promised money per day and channel."""
+def load_summary(contact_days: DataFrame, *, per_client: bool = False) -> DataFrame:
+    """Staged calls, clients, best calls and promised money per day and channel.
+
+    `per_client` says that a client has one row per day and channel, so that clients needn't be told apart again.
+    """
     return contact_days.groupBy("fecha_gestion", "canal_origen").agg(
         *sums("total_gestiones"),
-        F.count_distinct("cod_luna").alias("clientes_unicos"),
+        (F.count if per_client else F.count_distinct)("cod_luna").alias("clientes_unicos"),
         F.sum("mejores").alias("mejores_gestiones"),
         F.try_divide(F.sum("suma_weight"), F.sum("con_weight")).alias("weight_promedio"),
         F.sum("compromisos").alias("total_compromisos"),

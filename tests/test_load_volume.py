@@ -1,6 +1,7 @@
 """What the loads move between tasks, and how much of it one task gets. All ids are made up for the tests."""
 
 import re
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,10 +11,11 @@ from dunlin.operators.groups import number_rows
 from dunlin.operators.lots import Lots
 from dunlin.operators.sizing import CROWDED_GROUP_ROWS, LOT_ROWS
 from dunlin.operators.standings import rank_on_entry
+from dunlin.plans import loads
 from dunlin.plans.restatement import translate_contacts
 from dunlin.sources import scratch
 from dunlin.sources.table import Changes, Table, TableSpec
-from tests.feeds import call, feb
+from tests.feeds import call, delivery, feb, portfolio
 from tests.support import plan_of
 
 
@@ -49,6 +51,11 @@ def calls_on(*days):
     return [call(str(client), feb(day)) for client in range(1, 21) for day in days]
 
 
+def shuffled_columns(rows):
+    inputs = re.findall(r"\) Exchange\nInput.*", plan_of(rows, "formatted"))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def test_lots_are_even_and_hold_few_days(spark, configure):
     configure({LOT_ROWS: 500})
     day = "date_add(DATE '2026-02-01', int(if(id < 20000, 0, id % 20 + 1))) AS day"
@@ -92,3 +99,22 @@ def test_tables_are_stored_with_zstandard(spark, warehouse, clustered_by):
     table = warehouse.table(TableSpec("ids", "id bigint, day date", "day", ("id", "day"), clustered_by=clustered_by))
     table.merge(spark.range(100).withColumn("day", F.lit(feb(1))))
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in table.read().inputFiles()} == {"ZSTD"}
+
+
+def test_the_summary_of_a_contact_load_shuffles_its_clients_once(loader_of, monkeypatch):
+    shuffles, report = [], loads._report
+
+    def watched(outcome, summary):
+        shuffles.extend(shuffled_columns(summary))
+        report(outcome, summary)
+
+    monkeypatch.setattr(loads, "_report", watched)
+    loader = loader_of(
+        calendario=[portfolio(name, feb(1)) for name in "AB"],
+        asignacion_raw=[delivery("1", "a", name) for name in "AB"],
+        contactos_bot=calls_on(1),
+    )
+    (day,) = replace(loader, from_raw=True).contacts().summary
+    assert (day["total_gestiones"], day["clientes_unicos"], day["mejores_gestiones"]) == (21, 20, 21)
+    (clients,) = [columns for columns in shuffles if "cod_luna" in columns]
+    assert "archivo_cartera" not in clients
