@@ -17,6 +17,9 @@ HORIZON_DAYS = 90
 DUE_BUCKETS = {"VCTO_05": 5, "VCTO_09": 9, "VCTO_13": 13, "VCTO_17": 17, "VCTO_21": 21, "VCTO_25": 25}
 NEAREST_BUCKETS = tuple(DUE_BUCKETS)[:4]
 
+_DAYS_TO_DUE = "date_diff(fecha_vencimiento_cliente, fecha_gestion)"
+_IN_A_BUCKET = f"{_DAYS_TO_DUE} BETWEEN 1 AND {max(DUE_BUCKETS.values())}"
+
 # Outcomes that mean the client, or else someone near the client, was reached. Any character may join the words.
 DIRECT_OUTCOMES = "(?s)CONTACTO.DIRECTO|HABLA.TITULAR"
 INDIRECT_OUTCOMES = "(?s)CONTACTO.INDIRECTO|TERCERO"
@@ -48,21 +51,40 @@ def due_bucket_indicators(contact_days: DataFrame, payments: DataFrame | None =
     """
     spark = contact_days.sparkSession
     if payments is None:
-        return spark.sql(_indicators_sql("{days}", None), days=contact_days)
-    return spark.sql(_indicators_sql("{days}", "{payments}"), days=contact_days, payments=payments)
+        return spark.sql(_indicators_sql("{days}", "bigint(NULL)"), days=contact_days)
+    days, paid = f"{{days}} LEFT JOIN {_paid_promises('{payments}')}", "if(is_paid, total_gestiones, 0)"
+    return spark.sql(_indicators_sql(days, paid), days=contact_days, payments=payments)
 
 
 def dashboard_sql(contacts: str, payments: str, today: str) -> str:
-    """`due_bucket_indicators` as a statement over the named staged tables. `today` is a SQL expression."""
-    contact_days = f"""(
-        SELECT cod_luna, archivo_cartera, fecha_gestion, canal_origen, tipo_cartera, fecha_vencimiento_cliente,
+    """`due_bucket_indicators` as a statement over the named staged tables. `today` is a SQL expression.
+
+    Only the count of paid calls needs to know the clients, so all other totals are reduced where they are read.
+    """
+    cell = "fecha_gestion, canal_origen, tipo_cartera, fecha_vencimiento_cliente"
+    shown = f"fecha_gestion >= date_sub({today}, {HORIZON_DAYS}) AND {_IN_A_BUCKET}"
+    cells = f"""(
+        SELECT {cell},
             count(*) AS total_gestiones, count_if(es_contacto_efectivo) AS contactos_efectivos,
             count_if(es_compromiso) AS compromisos, sum(weight_original) AS suma_weight,
             count(weight_original) AS con_weight, {", ".join(_outcome_counts())}
         FROM {contacts}
-        WHERE fecha_gestion >= date_sub({today}, {HORIZON_DAYS})
-        GROUP BY ALL)"""
-    return _indicators_sql(contact_days, payments)
+        WHERE {shown}
+        GROUP BY ALL)
+    LEFT JOIN (
+        SELECT {cell}, count(*) AS paid_calls
+        FROM {contacts} LEFT SEMI JOIN {_paid_promises(payments)}
+        WHERE {shown}
+        GROUP BY ALL) USING ({cell})"""
+    return _indicators_sql(cells, "coalesce(paid_calls, 0)")
+
+
+def _paid_promises(payments: str) -> str:
+    """The right side of a join: the days for which the client had promised one of its payments to that portfolio."""
+    return f"""(
+        SELECT DISTINCT {plain_integer_sql("cod_luna")} AS cod_luna, id_archivo_asignacion AS archivo_cartera,
+            fecha_compromiso AS fecha_gestion, true AS is_paid
+        FROM {payments}) USING (cod_luna, archivo_cartera, fecha_gestion)"""
 
 
 def _outcome_counts() -> list[str]:
@@ -74,16 +96,13 @@ def _outcome_counts() -> list[str]:
     ]
 
 
-def _indicators_sql(contact_days: str, payments: str | None) -> str:
-    """The indicators' one definition. It is SQL because a lasting view can't be made of a DataFrame."""
-    days_to_due = "date_diff(fecha_vencimiento_cliente, fecha_gestion)"
-    bucket = " ".join(f"WHEN {days_to_due} <= {most} THEN '{name}'" for name, most in DUE_BUCKETS.items())
+def _indicators_sql(totals: str, paid: str) -> str:
+    """The indicators' one definition. It is SQL because a lasting view can't be made of a DataFrame.
+
+    `paid` is the number of calls in a row of the `totals` that were made on the day of a paid promise.
+    """
+    bucket = " ".join(f"WHEN {_DAYS_TO_DUE} <= {most} THEN '{name}'" for name, most in DUE_BUCKETS.items())
     counts = "total_gestiones contactos_efectivos compromisos useful direct indirect suma_weight con_weight".split()
-    # The days for which the client had promised one of its payments to that portfolio.
-    paid_promises = f"""LEFT JOIN (
-        SELECT DISTINCT {plain_integer_sql("cod_luna")} AS cod_luna, id_archivo_asignacion AS archivo_cartera,
-            fecha_compromiso AS fecha_gestion, true AS is_paid
-        FROM {payments}) USING (cod_luna, archivo_cartera, fecha_gestion)"""
     return f"""
         SELECT cartera, vencimiento, dia_calendario, canal_origen,
             bigint(year(dia_calendario)) AS anio,
@@ -103,9 +122,9 @@ def _indicators_sql(contact_days: str, payments: str | None) -> str:
         FROM (
             SELECT tipo_cartera AS cartera, CASE {bucket} END AS vencimiento, fecha_gestion AS dia_calendario,
                 canal_origen, {", ".join(f"sum({name}) AS {name}" for name in counts)},
-                sum({"if(is_paid, total_gestiones, 0)" if payments else "bigint(NULL)"}) AS paid
-            FROM {contact_days} {paid_promises if payments else ""}
-            WHERE {days_to_due} BETWEEN 1 AND {max(DUE_BUCKETS.values())}
+                sum({paid}) AS paid
+            FROM {totals}
+            WHERE {_IN_A_BUCKET}
             GROUP BY ALL)"""
 
 

@@ -13,6 +13,7 @@ from dunlin.operators.sizing import CROWDED_GROUP_ROWS, LOT_ROWS
 from dunlin.operators.standings import rank_on_entry
 from dunlin.plans import loads
 from dunlin.plans.restatement import translate_contacts
+from dunlin.reports.kpi import dashboard_sql
 from dunlin.sources import scratch
 from dunlin.sources.table import Changes, Table, TableSpec
 from tests.feeds import call, delivery, feb, portfolio
@@ -118,3 +119,28 @@ def test_the_summary_of_a_contact_load_shuffles_its_clients_once(loader_of, monk
     assert (day["total_gestiones"], day["clientes_unicos"], day["mejores_gestiones"]) == (21, 20, 21)
     (clients,) = [columns for columns in shuffles if "cod_luna" in columns]
     assert "archivo_cartera" not in clients
+
+
+def test_the_dashboard_view_shuffles_clients_once_and_without_their_totals(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    contacts = spark.range(12, numPartitions=2).selectExpr(
+        "id % 4 AS cod_luna",
+        "if(id < 8, 'A', 'B') AS archivo_cartera",
+        "date_add(DATE '2026-02-01', int(id div 8)) AS fecha_gestion",
+        "'BOT' AS canal_origen",
+        "if(id < 8, 'TEMPRANA', 'OTRAS') AS tipo_cartera",
+        "DATE '2026-02-04' AS fecha_vencimiento_cliente",
+        "true AS es_contacto_efectivo",
+        "id < 4 AS es_compromiso",
+        "id AS weight_original",
+        "'TERCERO' AS nivel_1",
+    )
+    payments = spark.range(2).selectExpr(
+        "'1' AS cod_luna", "'A' AS id_archivo_asignacion", "DATE '2026-02-01' AS fecha_compromiso"
+    )
+    stored = {"contacts": scratch.materialize(contacts), "payments": scratch.materialize(payments)}
+    view = spark.sql(dashboard_sql("{contacts}", "{payments}", "DATE '2026-02-28'"), **stored)
+    (clients,) = [columns for columns in shuffled_columns(view) if {"cod_luna", "tipo_cartera"} <= columns]
+    assert not clients & {"count", "sum", "total_gestiones"}
+    totals = view.select("dia_calendario", "total_gestiones", "total_pagos_efectivos")
+    assert sorted(totals.collect()) == [(feb(1), 8, 2), (feb(2), 4, 0)]
