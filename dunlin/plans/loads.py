@@ -27,7 +27,7 @@ from dunlin.sources.warehouse import Warehouse
 from dunlin.stages.assignments import delivered_name, stage_assignments
 from dunlin.stages.calls import selected_channels
 from dunlin.stages.contacts import contacts_in_lots, stage_contacts_lite
-from dunlin.stages.debts import debts_per_load, stage_debts
+from dunlin.stages.debts import debt_lots, debts_per_load, stage_debts
 
 # The stages as logs and reports name them, in the order in which they run.
 ASSIGNMENT_STAGE, DEBT_STAGE, CONTACT_STAGE, PAYMENT_STAGE = STAGES = ["ASIGNACION", "DEUDAS", "GESTIONES", "PAGOS"]
@@ -116,10 +116,11 @@ class Loader:
             if period.first:
                 assigned = narrow_to(assigned, listings.select("cod_cuenta"))
             is_whole = _is_full(period, file_filter) or not table.days()
-            debts = stage_debts(listings, assigned, calendar, hindsight=self.hindsight, numbered=is_whole)
+            lots = debt_lots(listings) if is_whole else None
+            debts = stage_debts(listings, assigned, calendar, hindsight=self.hindsight, numbered=is_whole, lots=lots)
             rows = _stamped(debts, F.col("fecha_proceso"))
             if is_whole:
-                outcome.changes = table.merge(rows, within=EVERYTHING, restating=True)
+                outcome.changes = table.merge(rows, within=EVERYTHING, restating=True, lots=lots)
             else:
                 outcome.changes = self._merge_debts(rows, restate)
             if self.closes:

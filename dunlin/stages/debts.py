@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dunlin.functions.dates import days_of, month_start, utc_day
 from dunlin.functions.labels import all_present, first_match
 from dunlin.operators.groups import Groups
+from dunlin.operators.lots import Lots
 from dunlin.operators.ranking import keep_first
 from dunlin.operators.sweep import sweep
 
@@ -91,8 +92,21 @@ def assess_days(months: DataFrame, assignments: DataFrame) -> DataFrame:
     return _with_measurability(sweep(days, holders, ["cod_cuenta"], "fecha_deuda", since="fecha_asignacion"))
 
 
+def debt_lots(listings: DataFrame) -> Lots:
+    """The lots for the debts of these raw rows. They go by bill as well, so that no account can crowd one."""
+    files = listings.groupBy("archivo", utc_day("creado_el").alias("_loaded"))
+    sizes = date_listings(files.agg(F.min("creado_el").alias("creado_el"), _deliveries()))
+    return Lots.of(sizes.filter("fecha_deuda IS NOT NULL"), "fecha_deuda", "cod_cuenta, nro_documento", "entregas")
+
+
 def stage_debts(
-    listings: DataFrame, assignments: DataFrame, calendar: DataFrame, *, hindsight: bool = True, numbered: bool = True
+    listings: DataFrame,
+    assignments: DataFrame,
+    calendar: DataFrame,
+    *,
+    hindsight: bool = True,
+    numbered: bool = True,
+    lots: Lots | None = None,
 ) -> DataFrame:
     """The rows of the staged table: one per debt key, under the account's latest assignment up to the debt's date.
 
@@ -102,11 +116,12 @@ def stage_debts(
             keeps the load time of its first day and can't fall under a portfolio that opened after that; later
             corrections change only its amounts and process date.
         numbered: Whether to add `secuencia_activacion`, which numbers an account's debts among these listings.
+        lots: The `debt_lots` to return the rows in. They are dealt before they get their flags and derived amounts.
     """
     debts = _by_account(usable_listings(listings), listings, hindsight)
     if numbered:
         debts = debts.numbered("secuencia_activacion", DEBT_ORDER)
-    return _assessed(debts, assignments, calendar).drop("entregas")
+    return _assessed(debts, assignments, calendar, lots).drop("entregas")
 
 
 def debts_per_load(listings: DataFrame, assignments: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -134,9 +149,9 @@ def _by_account(dated: DataFrame, listings: DataFrame, hindsight: bool, per: Seq
     return accounts.map(partial(_fold_versions, hindsight=hindsight, per=per))
 
 
-def _assessed(debts: Groups, assignments: DataFrame, calendar: DataFrame) -> DataFrame:
-    held = debts.as_of_join(_holders(assignments), "_as_of", since="fecha_asignacion")
-    return _with_flags(held.rows.drop("_as_of"), calendar)
+def _assessed(debts: Groups, assignments: DataFrame, calendar: DataFrame, lots: Lots | None = None) -> DataFrame:
+    held = debts.as_of_join(_holders(assignments), "_as_of", since="fecha_asignacion").rows.drop("_as_of")
+    return _with_flags(lots.deal(held) if lots else held, calendar)
 
 
 def _fold_versions(listings: DataFrame, hindsight: bool, per: Sequence[str]) -> DataFrame:

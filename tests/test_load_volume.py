@@ -16,7 +16,7 @@ from dunlin.plans.restatement import translate_contacts
 from dunlin.reports.kpi import dashboard_sql
 from dunlin.sources import scratch
 from dunlin.sources.table import Changes, Table, TableSpec
-from tests.feeds import call, delivery, feb, portfolio
+from tests.feeds import call, debt, delivery, feb, portfolio
 from tests.support import plan_of
 
 
@@ -144,3 +144,15 @@ def test_the_dashboard_view_shuffles_clients_once_and_without_their_totals(spark
     assert not clients & {"count", "sum", "total_gestiones"}
     totals = view.select("dia_calendario", "total_gestiones", "total_pagos_efectivos")
     assert sorted(totals.collect()) == [(feb(1), 8, 2), (feb(2), 4, 0)]
+
+
+def test_finished_debts_are_shuffled_neither_by_a_load_nor_by_a_full_reload(loader_of, configure, shuffled):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+
+    def load(*days):
+        listings = [debt("a", str(bill), feb(day)) for bill in range(20) for day in days]
+        return replace(loader_of(tran_deuda_raw=listings), closes=False).debts()
+
+    assert load(1, 2, 3) == Changes(inserted=60)
+    assert load(2, 3, 4) == Changes(inserted=20, updated=40, deleted=20)
+    assert not [columns for write in shuffled for columns in write if "tipo_activacion" in columns]
