@@ -47,7 +47,7 @@ class Groups:
         """
         keys = list(keys)
         hashes = _crowded_hashes(rows if sized_by is None else sized_by, keys)
-        grouping, deal = ([LOT, *keys], lots.deal) if lots else (keys, lambda part: part.repartition(*keys))
+        grouping, deal = ([*keys, LOT], lots.deal) if lots else (keys, lambda part: part.repartition(*keys))
         if not hashes:
             return cls(grouping, deal(rows), lots=lots)
         parted = rows.withColumn("_crowded", F.xxhash64(*keys).isin(hashes))

@@ -20,7 +20,10 @@ LOT = "_lot"
 
 @dataclass(frozen=True)
 class Lots:
-    """Rows that are dealt alike meet without another shuffle in windows and joins with `LOT` among their keys."""
+    """Rows that are dealt alike meet without another shuffle in windows and joins with `LOT` among their keys.
+
+    It should be the last key. A sort settles most comparisons by its first key alone, and a task has just one lot.
+    """
 
     number: Column
     count: int

@@ -147,7 +147,7 @@ class Table:
         if update is None:
             update = take(*(name for name in self.schema.names if name not in self.spec.keys + self.spec.insert_only))
         placing = [LOT] if lots else []
-        period, batch, keys = within or EVERYTHING, self._conform(batch, *placing), [*placing, *self.spec.keys]
+        period, batch, keys = within or EVERYTHING, self._conform(batch, *placing), [*self.spec.keys, *placing]
         with self.writing(), scratch_scope():
             days = self.days(period)
             if days and not within:

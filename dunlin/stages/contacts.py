@@ -72,7 +72,7 @@ def with_measurability(rows: DataFrame, debts: DataFrame, lots: Lots | None = No
     """Add to the result of `with_portfolios` whether the client had debt that day, and so whether its calls count."""
     debt_days, keys = debts.select(plain_integer("cod_luna"), "fecha_deuda").toDF(*CLIENT_DAY), CLIENT_DAY
     if lots:
-        rows, debt_days, keys = lots.deal(rows), lots.deal(debt_days), [LOT, *keys]
+        rows, debt_days, keys = lots.deal(rows), lots.deal(debt_days), [*keys, LOT]
     assigned, indebted = F.col("tiene_asignacion"), F.isnotnull("_indebted")
     kinds = {"ASIGNACION_Y_DEUDA": assigned & indebted, "SOLO_ASIGNACION": assigned, "SOLO_DEUDA": indebted}
     flags = {

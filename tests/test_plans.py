@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from dunlin.functions.dates import Period
+from dunlin.operators.lots import LOT
 from dunlin.plans.facts import open_facts
 from dunlin.quality.suites import check_all
 from dunlin.reports.calls import channel_daily, operator_ranking
@@ -14,7 +15,7 @@ from dunlin.reports.kpi import dashboard_days
 from dunlin.reports.queries import collection_funnel
 from dunlin.settings import DEFAULTS
 from dunlin.sources import scratch
-from dunlin.stages.contacts import stage_contacts
+from dunlin.stages.contacts import contacts_in_lots, stage_contacts
 from dunlin.stages.debts import stage_debts
 from tests.feeds import MESSY_DAYS, feb
 from tests.support import plan_of
@@ -30,6 +31,10 @@ def shuffles_carrying(column, rows):
     return sum(f"{column}#" in inputs for inputs in re.findall(r"\) Exchange\nInput.*", plan_of(rows, "formatted")))
 
 
+def sort_keys(rows):
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"\bSort \[(.*)\]", plan_of(rows))]
+
+
 def test_debts_are_deduplicated_numbered_and_assigned_in_one_shuffle(facts):
     debts = stage_debts(facts.raw["tran_deuda_raw"], facts.assignments, facts.calendar)
     assert shuffles_carrying("nro_documento", debts) == 1
@@ -100,3 +105,8 @@ def test_a_period_of_debts_or_payments_is_picked_at_the_scan(facts):
     week = Period(feb(21), feb(28))
     assert "GreaterThanOrEqual(creado_el" in plan_of(facts.debts_loaded_in(week), "formatted")
     assert "GreaterThanOrEqual(fecha_pago" in plan_of(facts.received_payments_in(week), "formatted")
+
+
+def test_the_calls_of_a_lot_are_sorted_by_client_first(facts):
+    contacts = contacts_in_lots(facts.calls, facts.cases, facts.debt_sightings()).rows
+    assert {keys[0] for keys in sort_keys(contacts) if LOT in keys} == {"cod_luna"}
