@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dunlin.operators.joins import join_on, lookup_join, narrow_to
 from dunlin.operators.lots import LOT, Lots
 from dunlin.operators.ranking import Ordering
-from dunlin.operators.sizing import crowded_group_rows, shuffle_partitions
+from dunlin.operators.sizing import crowded_group_rows, shuffle_partitions, spread_if_large
 from dunlin.operators.sweep import sweep, sweep_in_ranges
 from dunlin.sources.scratch import materialize
 
@@ -66,6 +66,10 @@ class Groups:
         crowded = None if self.crowded is None else transform(self.crowded)
         return replace(self, ordinary=transform(self.ordinary), crowded=crowded)
 
+    def spread(self) -> Groups:
+        """Give the shuffle of groups that were just formed as many tasks as the files behind them call for."""
+        return replace(self, ordinary=spread_if_large(self.ordinary, *self.keys))
+
     def numbered(self, name: str, order: Ordering, within: Sequence[str] = ()) -> Groups:
         """Number the rows of each group from 1, separately for each value of the columns `within`."""
         keys = [*self.keys, *within]

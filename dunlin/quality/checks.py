@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dunlin.functions.labels import as_condition, band
 from dunlin.functions.numbers import percent, sums
+from dunlin.operators.groups import Groups
 
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
 MIN_SUCCESS_RATE = 95
@@ -58,18 +59,29 @@ def evaluate(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return judge(measure(rows, checks), checks)
 
 
-def measure(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
-    """Each check's total under its name, per value of the columns `by`. These must not divide a check's groups."""
+def measure(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = (), *, stored: bool = False) -> DataFrame:
+    """Each check's total under its name, per value of the columns `by`. These must not divide a check's groups.
+
+    `stored` says that the rows come from files, in no useful partitioning. Nested groups then share one shuffle.
+    """
     grouped = sorted((check for check in checks if check.per), key=lambda check: -len(check.per))
     if any(not set(coarse.per) <= set(fine.per) for fine, coarse in zip(grouped, grouped[1:])):
         raise ValueError("checks that are evaluated together must have nested groups")
     keys = dict.fromkeys([*by, *(grouped[0].per if grouped else ())])
     totals = sums(*(check.name for check in checks))
     measured = rows.select(*keys, *(check.measure.cast("long").alias(check.name) for check in checks))
-    for check in grouped:
-        measured = measured.groupBy(*dict.fromkeys([*by, *check.per])).agg(*totals)
-        measured = measured.withColumn(check.name, (F.col(check.name) != 1).cast("long"))
-    return measured.groupBy(*by).agg(*totals)
+
+    def per_group(part: DataFrame) -> DataFrame:
+        for check in grouped:
+            part = part.groupBy(*dict.fromkeys([*by, *check.per])).agg(*totals)
+            part = part.withColumn(check.name, (F.col(check.name) != 1).cast("long"))
+        return part
+
+    if stored and len(grouped) > 1:
+        groups = Groups.of(measured, grouped[-1].per, sized_by=measured).spread().map(per_group).rows
+    else:
+        groups = per_group(measured)
+    return groups.groupBy(*by).agg(*totals)
 
 
 def judge(totals: DataFrame, checks: Sequence[Check]) -> DataFrame:

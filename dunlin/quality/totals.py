@@ -24,8 +24,8 @@ class StagedChecks:
     checks: Callable[[], list[Check]]
     dated_by: str
 
-    def measure(self, rows: DataFrame, *by: str) -> DataFrame:
-        return measure(rows.withColumn("is_staged", F.lit(True)), self.checks(), by)
+    def measure(self, rows: DataFrame, *by: str, stored: bool = False) -> DataFrame:
+        return measure(rows.withColumn("is_staged", F.lit(True)), self.checks(), by, stored=stored)
 
     def store(self, table: Table) -> None:
         """Measure the days that have been written since the last time, and keep their totals."""
@@ -40,7 +40,9 @@ class StagedChecks:
         checks = self.checks()
         columns = ", ".join([f"{self.dated_by} date", *(f"{check.name} bigint" for check in checks)])
         recipe = repr([(check.name, check.measure, check.per) for check in checks])
-        return DailySummary("calidad", columns, lambda rows: self.measure(rows, "dia", self.dated_by), recipe)
+        return DailySummary(
+            "calidad", columns, lambda rows: self.measure(rows, "dia", self.dated_by, stored=True), recipe
+        )
 
 
 DEBT_CHECKS = StagedChecks(rules.debt_checks, "fecha_proceso")

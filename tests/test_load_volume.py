@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from dunlin.operators.groups import number_rows
 from dunlin.operators.lots import Lots
-from dunlin.operators.sizing import CROWDED_GROUP_ROWS, LOT_ROWS
+from dunlin.operators.sizing import CROWDED_GROUP_ROWS, LOT_ROWS, TASK_BYTES
 from dunlin.operators.standings import rank_on_entry
 from dunlin.plans import loads
 from dunlin.plans.restatement import translate_contacts
+from dunlin.quality.checks import exactly_one, measure, no_rows_where
 from dunlin.reports.kpi import dashboard_sql
 from dunlin.sources import scratch
 from dunlin.sources.table import Changes, Table, TableSpec
 from tests.feeds import call, debt, delivery, feb, portfolio
-from tests.support import plan_of
+from tests.support import plan_of, rows_shuffled
 
 
 @pytest.fixture
@@ -156,3 +157,17 @@ def test_finished_debts_are_shuffled_neither_by_a_load_nor_by_a_full_reload(load
     assert load(1, 2, 3) == Changes(inserted=60)
     assert load(2, 3, 4) == Changes(inserted=20, updated=40, deleted=20)
     assert not [columns for write in shuffled for columns in write if "tipo_activacion" in columns]
+
+
+@pytest.mark.parametrize("crowded_rows", [10**9, 100], ids=["even", "crowded"])
+def test_nested_checks_on_stored_rows_share_one_shuffle(skewed, configure, crowded_rows):
+    configure({"spark.sql.adaptive.enabled": False, CROWDED_GROUP_ROWS: crowded_rows, TASK_BYTES: 500})
+    rows = skewed.selectExpr("key", "if(id = 3, 0, id) AS id")
+    checks = [
+        exactly_one("repeated", ["key", "id"]),
+        exactly_one("leaderless", ["key"], where="id = key AND id <> 1"),
+        no_rows_where("late", "id >= 2990"),
+    ]
+    totals = measure(rows, checks, stored=True)
+    assert rows_shuffled(totals) < 3300
+    assert totals.collect() == [(1, 2, 10)]
