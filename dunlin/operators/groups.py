@@ -41,7 +41,7 @@ class Groups:
     ) -> Groups:
         """Group the rows. `sized_by` may give cheaper rows with the same keys and similar group sizes.
 
-        If those have a column `GROUP_ROWS`, each stands for so many rows, and nothing has to be sampled.
+        If those have a column `GROUP_ROWS`, each stands for so many rows.
         Rows that are given as their own `sized_by` count as stored: they are read again rather than copied.
         With `lots`, which the keys must decide, the ordinary groups are dealt in those, and so must be what is joined.
         """
@@ -125,20 +125,26 @@ def number_rows(
 def _crowded_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
     """Key hashes of the groups that outweigh an average shuffle partition, so at most one per partition.
 
-    Unless given, sizes come from a sample. A wrong estimate only sends a group down the other of two exact paths.
+    Sizes come from a sample. A wrong estimate only sends a group down the other of two exact paths.
     """
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
     smallest = crowded_group_rows(spark)
-    if GROUP_ROWS not in rows.columns:
-        fraction = min(1.0, SAMPLE_PER_CROWDED_GROUP / smallest)
-        rows = rows.select(*keys).sample(fraction, seed=0).withColumn(GROUP_ROWS, F.lit(1 / fraction))
+    rows = _size_sample(rows, keys, min(1.0, SAMPLE_PER_CROWDED_GROUP / smallest))
     groups = rows.withColumn("key_hash", F.xxhash64(*keys)).rollup("key_hash").agg(F.sum(GROUP_ROWS).alias("size"))
     sizes = dict(groups.orderBy(F.desc("size")).take(partitions + 1))
     limit = max(smallest, sizes.pop(None, 0) / partitions)
     return [key_hash for key_hash, size in sizes.items() if size > limit]
 
 
+def _size_sample(rows: DataFrame, keys: list[str], fraction: float) -> DataFrame:
+    """Few rows whose `GROUP_ROWS` add up to about each large group's size. The larger a row, the likelier it is."""
+    if GROUP_ROWS not in rows.columns:
+        return rows.select(*keys).sample(fraction, seed=0).withColumn(GROUP_ROWS, F.lit(1 / fraction))
+    drawn = rows.select(*keys, GROUP_ROWS).filter(F.rand(seed=0) < F.col(GROUP_ROWS) * fraction)
+    return drawn.withColumn(GROUP_ROWS, F.greatest(GROUP_ROWS, F.lit(1 / fraction)))
+
+
 def _number_by_ranges(rows: DataFrame, keys: list[str], order: Ordering, name: str) -> DataFrame:
     """Sort the rows into balanced ranges, number each range by itself and add the rows of the ranges before it."""
     # The input partition is the last range key, so that even a mass of identical rows is shared out.

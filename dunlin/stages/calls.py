@@ -114,9 +114,11 @@ def sequence_calls(calls: DataFrame, day_totals: DataFrame | None = None, lots:
         "es_mejor_gestion_bot_dia": F.expr(f"canal_origen = '{BOT}' AND secuencia_gestion = _best_bot"),
         "es_mejor_gestion_humano_dia": F.expr(f"canal_origen = '{AGENT}' AND secuencia_gestion = _best_agent"),
     }
-    # The labels are cheaper to derive a second time than to shuffle.
+    # The labels are cheaper to derive a second time than to shuffle, and so is a document that just spells the id.
+    narrow = calls.drop(*labels).withColumn("document", F.expr("nullif(document, string(cod_luna))"))
     return (
-        Groups.of(calls.drop(*labels), CLIENT_DAY, sized_by=sizes, lots=lots)
+        Groups.of(narrow, CLIENT_DAY, sized_by=sizes, lots=lots)
+        .map(lambda rows: rows.withColumn("document", F.expr("coalesce(document, string(cod_luna))")))
         .numbered("secuencia_gestion", in_time, within=["canal_origen"])
         .with_aggregates(winners)
         .map(lambda rows: rows.withColumns(labels | flags).drop(*winners))

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from dunlin.operators.groups import number_rows
+from dunlin.operators.groups import GROUP_ROWS, Groups, number_rows
 from dunlin.operators.lots import Lots
 from dunlin.operators.sizing import CROWDED_GROUP_ROWS, LOT_ROWS, TASK_BYTES
 from dunlin.operators.standings import rank_on_entry
@@ -17,6 +17,7 @@ from dunlin.quality.checks import exactly_one, measure, no_rows_where
 from dunlin.reports.kpi import dashboard_sql
 from dunlin.sources import scratch
 from dunlin.sources.table import Changes, Table, TableSpec
+from dunlin.stages.calls import sequence_calls
 from tests.feeds import call, debt, delivery, feb, portfolio
 from tests.support import plan_of, rows_shuffled
 
@@ -171,3 +172,18 @@ def test_nested_checks_on_stored_rows_share_one_shuffle(skewed, configure, crowd
     totals = measure(rows, checks, stored=True)
     assert rows_shuffled(totals) < 3300
     assert totals.collect() == [(1, 2, 10)]
+
+
+def test_crowded_groups_are_found_without_shuffling_the_size_of_every_small_one(spark, monkeypatch):
+    sizes = spark.range(50_000).selectExpr("id AS key", f"if(id = 7, 200000, 2) AS {GROUP_ROWS}")
+    totalled, rollup = [], type(sizes).rollup
+    monkeypatch.setattr(type(sizes), "rollup", lambda rows, key: totalled.append(rows.count()) or rollup(rows, key))
+    assert Groups.of(sizes.select("key"), ["key"], sized_by=sizes).crowded.collect() == [(7,)]
+    assert 0 < sum(totalled) < 500
+
+
+def test_documents_keep_their_spelling_and_order_through_the_shuffle(loader_of):
+    spellings = [" 7", "+7", "007", "7", "7 "]
+    calls = loader_of(contactos_bot=[call(document, feb(1)) for document in reversed(spellings)]).facts.calls
+    numbered = sequence_calls(calls).rows.select("secuencia_gestion", "document")
+    assert sorted(numbered.collect()) == list(enumerate(spellings, 1))
