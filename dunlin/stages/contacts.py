@@ -224,21 +224,27 @@ def _final_figures(days: DataFrame) -> DataFrame:
 
     The days travel through the ranking inside their month's row, as a bit each and an array of running weights.
     Unlike a window and a collected list, those come from the same hash aggregate as the totals, without a sort.
+    The array keeps only the days with calls, which for most clients are few.
     """
-    running_weights = ", ".join(f"sum(if(_day <= {day}, _weight, 0))" for day in range(1, 32))
+    called = "bit_or(shiftleft(1, _day - 1))"
+    running_weights = ", ".join(
+        f"if(bit_get({called}, {day - 1}) = 1, array(sum(if(_day <= {day}, _weight, 0))), array())"
+        for day in range(1, 32)
+    )
     months = (
         days.selectExpr("*", "day(fecha_gestion) AS _day", "zeroifnull(mejor_weight) AS _weight")
         .groupBy("cod_luna", "canal_origen", "mes", *PORTFOLIO_DEFAULTS)
         .agg(
             *(total.alias(name) for name, total in month_totals().items()),
-            F.expr("bit_or(shiftleft(1, _day - 1)) AS _called"),
-            F.expr(f"array({running_weights}) AS _running"),
+            F.expr(f"{called} AS _called"),
+            F.expr(f"concat({running_weights}) AS _running"),
         )
     )
     return (
         number_rows(months, LEAGUE, league_order(), RANK)
-        .selectExpr("*", "posexplode(_running) AS (_offset, weight_hasta_hoy)")
+        .withColumn("_offset", F.explode(F.lit(list(range(31)))))
         .filter("bit_get(_called, _offset) = 1")
+        .withColumn("weight_hasta_hoy", F.expr("_running[bit_count(_called & (shiftleft(1, _offset) - 1))]"))
         .selectExpr("* EXCEPT (_called, _running, _offset)", "date_add(mes, _offset) AS fecha_gestion")
     )
 

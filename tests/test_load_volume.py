@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import replace
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +19,7 @@ from dunlin.reports.kpi import dashboard_sql
 from dunlin.sources import scratch
 from dunlin.sources.table import Changes, Table, TableSpec
 from dunlin.stages.calls import sequence_calls
+from dunlin.stages.contacts import stage_contacts
 from tests.feeds import call, debt, delivery, feb, portfolio
 from tests.support import plan_of, rows_shuffled
 
@@ -187,3 +189,14 @@ def test_documents_keep_their_spelling_and_order_through_the_shuffle(loader_of):
     calls = loader_of(contactos_bot=[call(document, feb(1)) for document in reversed(spellings)]).facts.calls
     numbered = sequence_calls(calls).rows.select("secuencia_gestion", "document")
     assert sorted(numbered.collect()) == list(enumerate(spellings, 1))
+
+
+def test_a_month_is_ranked_with_the_running_weights_of_just_its_days_with_calls(loader_of, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "scratch_root", lambda spark: str(tmp_path))
+    weights = {date(2026, 1, 1): 5, date(2026, 1, 2): None, date(2026, 1, 17): -7, date(2026, 1, 31): 30}
+    facts = loader_of(contactos_bot=[call("1", day, weight=weight) for day, weight in weights.items()]).facts
+    contacts = stage_contacts(facts.calls, facts.cases, facts.debt_sightings())
+    running = dict(contacts.select("fecha_gestion", "weight_acumulado_mes_canal").collect())
+    assert running == dict(zip(weights, [5, 5, -2, 28]))
+    copies = [row for file in tmp_path.rglob("*.parquet") for row in pq.read_table(file).to_pylist()]
+    assert [row["_running"] for row in copies if "_running" in row] == [[5, 5, -2, 28]]
