@@ -229,6 +229,14 @@ class _SharedFacts(Facts):
     def debts_loaded_in(self, period: Period) -> DataFrame:
         return self.debts.filter(period.holds("fecha_proceso"))
 
+    @cached_property
+    def payments(self) -> DataFrame:
+        return materialize(super().payments)
+
+    @cached_property
+    def traced_payments(self) -> DataFrame:
+        return self.payments
+
     def shared(self, period: Period = EVERYTHING) -> Facts:
         return self
 

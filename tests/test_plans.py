@@ -110,3 +110,9 @@ def test_a_period_of_debts_or_payments_is_picked_at_the_scan(facts):
 def test_the_calls_of_a_lot_are_sorted_by_client_first(facts):
     contacts = contacts_in_lots(facts.calls, facts.cases, facts.debt_sightings()).rows
     assert {keys[0] for keys in sort_keys(contacts) if LOT in keys} == {"cod_luna"}
+
+
+def test_jobs_that_share_their_facts_trace_and_attribute_the_payments_once(facts):
+    shared = facts.shared()
+    assert shared.traced_payments.count() == facts.traced_payments.count() > 0
+    assert "Exchange" not in plan_of(shared.payments) + plan_of(shared.traced_payments)
