@@ -28,7 +28,7 @@ def _account_days(debts: DataFrame) -> DataFrame:
         F.count_if("con_calendario").alias("deudas_con_calendario"),
         *(_if_any(exact_sum, name).alias(name) for name in ("monto_exigible", "monto_gestionable", "monto_medible")),
     )
-    is_first = F.expr("fecha_deuda = min(fecha_deuda) OVER (PARTITION BY fecha_proceso, cod_cuenta)")
+    is_first = F.expr("fecha_deuda = min(fecha_deuda) OVER (PARTITION BY cod_cuenta, fecha_proceso)")
     return accounts.withColumn("is_first", is_first)
 
 

@@ -156,7 +156,9 @@ def _assessed(debts: Groups, assignments: DataFrame, calendar: DataFrame, lots:
 
 def _fold_versions(listings: DataFrame, hindsight: bool, per: Sequence[str]) -> DataFrame:
     first_day_latest = F.expr("max_by(creado_el, struct(-unix_date(fecha_proceso), creado_el)) AS first_day_latest")
-    versions = listings.groupBy(*DEBT_KEY, *per).agg(latest_version().alias("latest"), first_day_latest, _deliveries())
+    # Grouped in this order, the rows come out all but sorted for their numbering and their as-of join.
+    key = dict.fromkeys(["cod_cuenta", "fecha_deuda", *DEBT_KEY, *per])
+    versions = listings.groupBy(*key).agg(latest_version().alias("latest"), first_day_latest, _deliveries())
     loaded = "latest.creado_el" if hindsight else "first_day_latest"
     return versions.select(
         *DEBT_KEY,

@@ -5,12 +5,12 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from dunlin.functions.dates import Period
+from dunlin.functions.dates import EVERYTHING, Period
 from dunlin.operators.lots import LOT
 from dunlin.plans.facts import open_facts
 from dunlin.quality.suites import check_all
 from dunlin.reports.calls import channel_daily, operator_ranking
-from dunlin.reports.debts import daily_dashboard
+from dunlin.reports.debts import daily_dashboard, load_summary
 from dunlin.reports.kpi import dashboard_days
 from dunlin.reports.queries import collection_funnel
 from dunlin.settings import DEFAULTS
@@ -116,3 +116,9 @@ def test_jobs_that_share_their_facts_trace_and_attribute_the_payments_once(facts
     shared = facts.shared()
     assert shared.traced_payments.count() == facts.traced_payments.count() > 0
     assert "Exchange" not in plan_of(shared.payments) + plan_of(shared.traced_payments)
+
+
+def test_debts_stay_in_the_order_of_account_and_day_from_one_sort_to_the_next(facts):
+    sorts = sort_keys(load_summary(facts.debts_per_load(EVERYTHING), facts.calendar, EVERYTHING))
+    assert {keys[0] for keys in sorts if "cod_cuenta" in keys} == {"cod_cuenta"}
+    assert {keys[1] for keys in sorts if "nro_documento" in keys} == {"fecha_deuda"}
